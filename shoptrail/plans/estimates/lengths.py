@@ -1,0 +1,55 @@
+"""Estimates how long and how deep sessions are."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.operators.distribution import length_histograms
+from shoptrail.operators.sampling import SEED, sample_whole_sessions
+from shoptrail.operators.selection import Selection
+from shoptrail.operators.sessions import timed_sessions
+from shoptrail.sources.tables import read_log, read_tasks, read_users
+from shoptrail.sources.tasks import find_task
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+# An estimated quantile is at most one in so many sessions away from the true one.
+QUANTILE_ACCURACY = 5000
+
+
+def daily_length_quantiles(log: DataFrame) -> DataFrame:
+    """Per start day and measure, the number of timed sessions and their quantiles."""
+    measures = ["visit_length", "step_length"]
+    sketches = (F.percentile_approx(name, list(QUANTILES.values()), QUANTILE_ACCURACY).alias(name) for name in measures)
+    return (
+        timed_sessions(log)
+        .groupBy(F.col("start_time").cast("date").alias("start_date"))
+        .agg(F.count("*").alias("session_count"), *sketches)
+        .unpivot(["start_date", "session_count"], measures, "measure", "values")
+        .select(
+            "start_date",
+            "measure",
+            "session_count",
+            *(F.col("values")[place].alias(name) for place, name in enumerate(QUANTILES)),
+        )
+    )
+
+
+def approx_session_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Estimates daily percentiles of visit length and step length, finer than the fixed buckets."""
+    return daily_length_quantiles(read_log(spark, source))
+
+
+def approx_report_preview(
+    spark: SparkSession, source: str, task_id: int | None = None, fraction: float = 0.1, seed: int = SEED
+) -> DataFrame:
+    """Previews a task's distribution report from a tenth of its sessions, chosen before any shuffle."""
+    tasks = [find_task(read_tasks(spark, source), task_id)]
+    chosen = sample_whole_sessions(read_log(spark, source), fraction, seed)
+    histograms = length_histograms(Selection(tasks).passing(chosen, read_users(spark, source)), tasks)
+    return histograms.select(
+        "task_id",
+        "measure",
+        "bucket",
+        F.col("total_sessions").alias("sampled_sessions"),
+        F.try_divide("session_count", "total_sessions").alias("approx_share"),
+    )

@@ -1,0 +1,141 @@
+"""A partitioned Parquet table that takes upserts safely.
+
+Plain Parquet cannot be rewritten in place: a job that stops halfway has destroyed its own input. So each
+merge writes the partitions that it changes to a new folder, and then publishes a small commit file that
+says which folder holds each partition. Readers follow the latest commit and never see a half-made merge::
+
+    <table>/data/version-<random>/part=2024-03-08/*.parquet
+    <table>/commits/0000000007.json
+
+A merge that must not be applied twice gives its *batch* a name. Commits list these names, and a batch that
+is listed is skipped. A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shoptrail.storage.files import Location, OwnFolder, empty_frame
+from shoptrail.storage.scratch import scratch_tables
+
+# A superseded folder is kept for this many commits, so that queries in flight can finish.
+RETAINED_COMMITS = 10
+
+_PARTITION = "part"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    batches: list[str] = field(default_factory=list)
+    folders: dict[str, str] = field(default_factory=dict)
+
+
+class MergeTable:
+    """``partition`` maps a row to a day, an hour or a bucket: something with a bounded number of values."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+        self.path = path
+        self._spark = spark
+        self._schema = StructType.fromDDL(schema)
+        self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._own_folders: dict[OwnFolder, int] = {}
+
+    def batches(self) -> list[str]:
+        """The names of the batches that have been applied, in order."""
+        return self._latest().batches
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some partitions, or of all."""
+        paths = [
+            f"{self.path}/data/{folder}/{_PARTITION}={partition}"
+            for partition, folder in self._latest().folders.items()
+            if partitions is None or partition in partitions
+        ]
+        if not paths:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the rows fall."""
+        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
+
+    def load(self, rows: DataFrame) -> None:
+        """Writes the first content. Does nothing if the table has been written before."""
+        if self._latest().number == 0:
+            self.replace(None, rows, ())
+
+    def replace(self, batch: str | None, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Makes ``rows`` the content of ``partitions``, unless this batch has been applied."""
+        latest = self._latest()
+        if batch in latest.batches:
+            return
+        folder = OwnFolder(self._spark, f"{self.path}/data", "version")
+        typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
+        (
+            rows.select(*typed, self._partition.alias(_PARTITION))
+            .hint("rebalance", _PARTITION)
+            .write.mode("append")
+            .partitionBy(_PARTITION)
+            .parquet(folder.path)
+        )
+        folders = {partition: name for partition, name in latest.folders.items() if partition not in partitions}
+        for name in Location(self._spark, folder.path).names():
+            if name.startswith(f"{_PARTITION}="):
+                folders[name.removeprefix(f"{_PARTITION}=")] = folder.name
+        commit = _Commit(latest.number + 1, [*latest.batches, batch] if batch else latest.batches, folders)
+        self._commit_file(f"{commit.number:010d}.json").publish_text(json.dumps(asdict(commit)))
+        self._own_folders[folder] = commit.number
+        self._remove_superseded(commit)
+
+    def upsert(
+        self,
+        batch: str | None,
+        changes: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        keys_move: bool = False,
+    ) -> None:
+        """Merges changes into the partitions that they touch, unless this batch has been applied.
+
+        ``merge`` gets the changes together with the stored rows of the same keys, and returns the new rows
+        of those keys. Without it the changes replace the stored rows. Set ``keys_move`` if a key can be
+        stored in another partition than its change falls in; the key columns are then searched for it.
+        """
+        if batch in self.batches():
+            return
+        with scratch_tables(self._spark) as keep:
+            changes = keep(changes)
+            changed_keys = changes.select(*keys)
+            touched = self.partitions_of(changes)
+            if not touched:
+                return
+            if keys_move:
+                touched |= self.partitions_of(self.read().join(changed_keys, list(keys), "left_semi"))
+            stored = self.read(touched)
+            if merge is not None:
+                matched = stored.join(changed_keys, list(keys), "left_semi")
+                changes = merge(matched.unionByName(changes, allowMissingColumns=True))
+            unchanged = stored.join(changed_keys, list(keys), "left_anti")
+            self.replace(batch, unchanged.unionByName(changes.select(self._schema.names)), touched)
+
+    def _commit_file(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/commits/{name}")
+
+    def _latest(self) -> _Commit:
+        names = [name for name in self._commit_file("").names() if name.endswith(".json")]
+        return _Commit(**json.loads(self._commit_file(names[-1]).read_text())) if names else _Commit()
+
+    def _remove_superseded(self, commit: _Commit) -> None:
+        """Frees the folders that this writer made and that no recent commit uses."""
+        in_use = set(commit.folders.values())
+        for folder, last_used in list(self._own_folders.items()):
+            if folder.name in in_use:
+                self._own_folders[folder] = commit.number
+            elif commit.number - last_used >= RETAINED_COMMITS:
+                folder.remove()
+                del self._own_folders[folder]

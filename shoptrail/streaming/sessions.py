@@ -1,0 +1,61 @@
+"""Sessions that grow, and close, while their actions stream in."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.functions.actions import is_payment
+from shoptrail.operators.sessions import merged_extent, single_steps
+from shoptrail.operators.stretches import idle_slot, number_stretches
+from shoptrail.plans.upkeep.session_table import SessionTable
+from shoptrail.schemas import LOG
+from shoptrail.sources.tables import stream_table
+from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.scratch import output_folder
+from shoptrail.streaming.feed import on_time_actions
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
+
+_STRETCHES = """
+    session_id string, start_time timestamp_ntz, end_time timestamp_ntz, user_id long, step_length long,
+    paid boolean
+"""
+
+
+def stream_session_rollup(
+    spark: SparkSession, source: str, output: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Keeps the session table current from the log. The table is the state, so no row is ever too late."""
+    log = stream_table(spark, source, LOG, options.files_per_batch)
+    folder = output_folder(spark, output)
+    sessions = SessionTable(spark, folder)
+    run_stream(log, folder, "session_rollup", sessions.add_log_rows, options)
+    return sessions.read().drop("feed_steps")
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    numbered = number_stretches(pieces, "session_id", "stretch")
+    return numbered.groupBy("session_id", "stretch").agg(*merged_extent(), F.bool_or("paid").alias("paid"))
+
+
+def stream_session_timeouts(
+    spark: SparkSession, source: str, output: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Keeps one row per stretch of a live session; more than 30 idle minutes end a stretch.
+
+    Each batch is merged with the stored stretches of its sessions. Open stretches are therefore visible
+    at once, and an action that arrives out of order can join two of them.
+    """
+    actions = on_time_actions(spark, source, options, F.col("session_id").isNotNull())
+    folder = output_folder(spark, output)
+    table = MergeTable(spark, f"{folder}/session_stretch", _STRETCHES, F.col("start_time").cast("date"))
+
+    def store(batch: str, rows: DataFrame) -> None:
+        pieces = (
+            single_steps(rows)
+            .groupBy("session_id", idle_slot(F.col("start_time")))
+            .agg(*merged_extent(), F.bool_or(is_payment()).alias("paid"))
+        )
+        table.upsert(batch, pieces, ["session_id"], _join_pieces, keys_move=True)
+
+    needed = actions.select("session_id", "user_id", "action_time", "pay_category_ids")
+    run_stream(needed, folder, "session_timeouts", store, options)
+    return table.read()

@@ -1,0 +1,149 @@
+"""Keeps the results of one task live while the log streams in.
+
+A session can begin to pass long after its first action, and can stop passing when a smaller ``user_id``
+arrives. So every in-range session is stored with its current verdict, and no row is dropped for being late.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.functions.logic import all_of, sums
+from shoptrail.operators.distribution import length_histograms
+from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.mentions import COUNTS, count_mentions, leading_categories
+from shoptrail.operators.selection import Selection, merged_facts
+from shoptrail.operators.sessions import with_visit_length
+from shoptrail.schemas import LOG, LONG, PROFILE_COLUMNS, TEXT, TOP_CATEGORIES, schema_of
+from shoptrail.sources.tables import read_tasks, read_users, stream_table
+from shoptrail.sources.tasks import Task, find_task
+from shoptrail.storage.files import read_or_empty
+from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.results import TaskTable, result_tables
+from shoptrail.storage.scratch import output_folder, scratch_tables
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
+
+_SESSIONS = """
+    session_id string, user_id long, start_time timestamp_ntz, end_time timestamp_ntz, step_length long,
+    keyword_hits long, category_hits long, passing boolean, reversed_in string
+"""
+_TOTALS = "category_id long, click_count long, order_count long, pay_count long"
+_MENTIONS = schema_of(session_id=TEXT, category_id=LONG, **dict.fromkeys(COUNTS, LONG), batch=TEXT)
+_HISTOGRAMS = schema_of(task_id=LONG, measure=TEXT, bucket=TEXT, session_count=LONG, total_sessions=LONG)
+
+
+class LiveSessions:
+    """The in-range sessions of a task. ``reversed_in`` names the batch that overturned a stored verdict."""
+
+    def __init__(self, spark: SparkSession, folder: str, task: Task, users: DataFrame):
+        self.selection = Selection([task])
+        self._filters = self.selection.conditions[task.task_id].values()
+        self._profiles = users.select("user_id", *PROFILE_COLUMNS, F.lit(True).alias("known"))
+        self._table = MergeTable(spark, f"{folder}/session", _SESSIONS, F.col("start_time").cast("date"))
+
+    def read(self) -> DataFrame:
+        """All sessions so far, with ``passing`` as it stands now."""
+        return with_visit_length(self._table.read())
+
+    def add(self, batch: str, rows: DataFrame) -> None:
+        """Extends the sessions of a batch of log rows and judges them anew."""
+
+        def judge(parts: DataFrame) -> DataFrame:
+            merged = parts.groupBy("session_id").agg(*merged_facts(), F.max("passing").alias("passed"))
+            verdict = F.coalesce(all_of([F.col("known"), *self._filters]), F.lit(False))
+            return (
+                lookup_join(merged, self._profiles, ["user_id"], "left")
+                .withColumn("passing", verdict)
+                .withColumn("reversed_in", F.when(F.col("passing") != F.col("passed"), batch))
+            )
+
+        self._table.upsert(batch, self.selection.sessions(rows), ["session_id"], judge, keys_move=True)
+
+
+class LiveCategoryCounts:
+    """The mentions per category in the sessions that pass now.
+
+    A batch adds its own mentions where their session passes. Earlier mentions are only added or taken
+    back for the few sessions whose verdict the batch overturned.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, sessions: LiveSessions):
+        self._spark = spark
+        self._sessions = sessions
+        self._mentions_path = f"{folder}/session_mention"
+        self._totals = MergeTable(spark, f"{folder}/category_total", _TOTALS, F.lit("all"))
+
+    def read(self) -> DataFrame:
+        """One row per category that a passing session mentions."""
+        return self._totals.read().where(F.greatest(*COUNTS) > 0)
+
+    def add(self, batch: str, rows: DataFrame) -> None:
+        """Takes in a batch of log rows. Each step is skipped or overwritten if the batch is repeated."""
+        self._sessions.add(batch, rows)
+        counts = count_mentions(self._sessions.selection.in_any_range(rows), "session_id")
+        counts.write.mode("overwrite").parquet(f"{self._mentions_path}/batch={batch}")
+
+        mentions, sessions = read_or_empty(self._spark, self._mentions_path, _MENTIONS), self._sessions.read()
+        signs = ("session_id", F.when(F.col("passing"), 1).otherwise(-1).alias("sign"))
+        is_new = F.col("batch") == batch
+        with scratch_tables(self._spark) as keep:
+            overturned = keep(sessions.where(F.col("reversed_in") == batch).select(*signs))
+            new = lookup_join(mentions.where(is_new), sessions.where("passing").select(*signs), ["session_id"])
+            earlier = lookup_join(mentions.where(~is_new), overturned, ["session_id"])
+            changes = (
+                new.unionByName(earlier)
+                .groupBy("category_id")
+                .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in COUNTS))
+            )
+            self._totals.upsert(
+                batch, changes, ["category_id"], lambda parts: parts.groupBy("category_id").agg(*sums(*COUNTS))
+            )
+
+
+def _of_task(rows: DataFrame, task: Task) -> DataFrame:
+    return rows.withColumn("task_id", F.lit(task.task_id).cast("long"))
+
+
+def stream_task_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = CATCH_UP,
+    task_id: int | None = None,
+) -> DataFrame:
+    """Keeps a task's visit-length and step-length histograms stored and current as its sessions grow."""
+    task = find_task(read_tasks(spark, source), task_id)
+    log = stream_table(spark, source, LOG, options.files_per_batch)
+    folder, job = output_folder(spark, output), f"report_of_task_{task.task_id}"
+    sessions = LiveSessions(spark, f"{folder}/{job}", task, read_users(spark, source))
+    report = TaskTable(spark, f"{folder}/session_length_histogram", _HISTOGRAMS)
+
+    def update(batch: str, rows: DataFrame) -> None:
+        sessions.add(batch, rows)
+        passing = _of_task(sessions.read().where("passing"), task)
+        report.replace(length_histograms(passing, [task]), [task.task_id])
+
+    run_stream(sessions.selection.in_any_range(log), folder, job, update, options)
+    return report.read(task.task_id)
+
+
+def stream_task_top_categories(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    options: StreamOptions = CATCH_UP,
+    task_id: int | None = None,
+) -> DataFrame:
+    """Keeps a task's rows in ``top10_category`` current, and returns them with their ranks."""
+    task = find_task(read_tasks(spark, source), task_id)
+    log = stream_table(spark, source, LOG, options.files_per_batch)
+    folder, job = output_folder(spark, output), f"categories_of_task_{task.task_id}"
+    sessions = LiveSessions(spark, f"{folder}/{job}", task, read_users(spark, source))
+    counts = LiveCategoryCounts(spark, f"{folder}/{job}", sessions)
+    ranking = result_tables(spark, folder)[TOP_CATEGORIES]
+
+    def update(batch: str, rows: DataFrame) -> None:
+        counts.add(batch, rows)
+        ranking.replace(leading_categories(_of_task(counts.read(), task), ["task_id"]), [task.task_id])
+
+    run_stream(sessions.selection.in_any_range(log), folder, job, update, options)
+    return leading_categories(ranking.read(task.task_id), ["task_id"])
