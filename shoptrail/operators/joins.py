@@ -1,4 +1,4 @@
-"""A many-to-few join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -23,3 +23,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         rows = rows.where(present)
     packed = lookup.where(present).select(F.struct(*keys).alias("_lookup_key"), *others)
     return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:
+    """An inner join for keys that can repeat on both sides.
+
+    Such a key makes much output from little input, which adaptive execution cannot see coming. So its
+    right rows are dealt into tiles of about ``tile_rows``, and each tile is joined by a task of its own.
+    """
+    tiles = right.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    own_tile = F.pmod(F.xxhash64(*right.columns), "_tiles")
+    return (
+        lookup_join(left, tiles, [key])
+        .withColumn("_tile", every_tile)
+        .join(lookup_join(right, tiles, [key]).withColumn("_tile", own_tile), [key, "_tile"])
+        .drop("_tile", "_tiles")
+    )

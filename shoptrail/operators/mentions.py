@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import MENTION_KINDS, log_date, mentioned_ids
 from shoptrail.functions.lists import comma_list
 from shoptrail.functions.logic import sums
-from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.ranking import first_per_group, top_per_group
 
 COUNTS = tuple(f"{kind}_count" for kind in MENTION_KINDS)
 TOP_SIZE = 10
@@ -75,3 +75,14 @@ def ranking_as_text(leaders: DataFrame, name: str) -> DataFrame:
     """One row per task with the ids of its leading categories in ranking order, joined by commas."""
     ranked = F.sort_array(F.collect_list(F.struct(*popularity_order())))
     return leaders.groupBy("task_id").agg(comma_list(ranked["category_id"]).alias(name))
+
+
+def home_categories(log: DataFrame) -> DataFrame:
+    """For each product, the category under which it is clicked most; ties go to the lower one."""
+    pairs = (
+        log.select(F.col("click_product_id").alias("product_id"), F.col("click_category_id").alias("category_id"))
+        .where(F.col("product_id").isNotNull() & F.col("category_id").isNotNull())
+        .groupBy("product_id", "category_id")
+        .count()
+    )
+    return first_per_group(pairs, ["product_id"], [F.desc("count"), "category_id"]).drop("count")

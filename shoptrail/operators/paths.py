@@ -57,3 +57,14 @@ def product_moves(log: DataFrame) -> DataFrame:
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
+
+
+def browsed_together(moves: DataFrame) -> DataFrame:
+    """Product moves as an undirected graph: each edge in both directions, with the weight of both."""
+    ends = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
+    return (
+        moves.where(F.col("source").isNotNull())
+        .select(F.inline(ends), "weight")
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight"))
+    )

@@ -42,19 +42,21 @@ class Timeline:
     def previous(self, rows: DataFrame, name: str) -> DataFrame:
         """Adds the row before, as a struct of all columns but the keys; null for the first row of a key."""
         row = F.struct(*(column for column in rows.columns if column not in self.keys))
-        last_row = F.max_by(name, F.struct(*self.order))
-        return self._scan(rows.withColumn(name, row), name, last_row, _last_known, frame_end=-1)
+        return self._scan(rows.withColumn(name, row), name, self._last_in_slice(name), _last_known, frame_end=-1)
 
     def fill(self, rows: DataFrame, name: str) -> DataFrame:
         """Replaces the nulls of a column by the last value before them."""
-        last_value = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*self.order)))
-        return self._scan(rows, name, last_value, _last_known, frame_end=Window.currentRow)
+        return self._scan(rows, name, self._last_in_slice(name), _last_known, frame_end=Window.currentRow)
 
     def running_total(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Adds the sum of an integer ``value`` up to and including each row."""
         values = rows.withColumn(name, value.cast("long"))
         return self._scan(values, name, F.sum(name), F.sum, frame_end=Window.currentRow)
 
+    def _last_in_slice(self, name: str) -> Column:
+        last = F.max_by if self.ascending else F.min_by
+        return last(name, F.when(F.col(name).isNotNull(), F.struct(*self.order)))
+
     def _scan(
         self, rows: DataFrame, name: str, summary: Column, fold: Callable[[str], Column], frame_end: int
     ) -> DataFrame:

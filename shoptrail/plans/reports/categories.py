@@ -10,11 +10,12 @@ from shoptrail.operators.mentions import (
     TOP_SIZE,
     count_daily_mentions,
     count_mentions,
+    home_categories,
     leading_categories,
     mentions,
     popularity_order,
 )
-from shoptrail.operators.ranking import first_per_group, rank_all, top_per_group
+from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.sessions import roll_up, with_profiles
 from shoptrail.sources.tables import read_log, read_users
 
@@ -73,17 +74,6 @@ def daily_category_rank_moves(spark: SparkSession, source: str) -> DataFrame:
     return rank_moves(read_log(spark, source))
 
 
-def home_categories(log: DataFrame) -> DataFrame:
-    """For each product, the category under which it is clicked most; ties go to the lower one."""
-    pairs = (
-        log.select(F.col("click_product_id").alias("product_id"), F.col("click_category_id").alias("category_id"))
-        .where(F.col("product_id").isNotNull() & F.col("category_id").isNotNull())
-        .groupBy("product_id", "category_id")
-        .count()
-    )
-    return first_per_group(pairs, ["product_id"], [F.desc("count"), "category_id"]).drop("count")
-
-
 def leading_products(log: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """The most popular products of each category, with ``product_rank``."""
     products = count_mentions(log, subject="product").join(home_categories(log), "product_id")
