@@ -1,8 +1,7 @@
 """The paths that sessions take through pages or products.
 
 A path is a session's timed actions that have such an item, ordered by time and then by the item's id.
-Rows with the same time and item are neighbours in it, so they are held as one *step* with a number of
-``copies``. That is exact, and shrinks resent rows before they are shuffled.
+Rows with the same time and item are neighbours in it, so one *step* may stand for several ``copies``.
 """
 
 from collections.abc import Sequence
@@ -11,25 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_between
+from shoptrail.functions.logic import sums
 from shoptrail.operators.sessions import timed_actions
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.skew import Lane, SessionLanes
 
 
-def path_steps(log: DataFrame, item: str, keys: Sequence[str] = ("session_id",)) -> DataFrame:
-    """One row per session, ``time`` and item, with its ``copies``."""
-    return timed_actions(log, *keys, item).groupBy(*keys, "time", item).agg(F.count("*").alias("copies"))
+def path_steps(log: DataFrame, lane: Lane, item: str, keys: Sequence[str] = ("session_id",)) -> DataFrame:
+    """The steps of all paths: the keys, ``time``, the item and ``copies``."""
+    return lane.with_copies(timed_actions(log, item).select(*keys, "time", item))
 
 
-def with_previous_step(steps: DataFrame, item: str) -> DataFrame:
-    """Adds the step before as the struct ``previous``, which is null at the start of a path."""
-    return Timeline.by_time(["session_id"], "time", item).previous(steps, "previous")
+def steps_with_previous(log: DataFrame, lane: Lane, item: str) -> DataFrame:
+    """Each step with the one before it as the struct ``previous``, which is null at the start of a path."""
+    return lane.timeline(["session_id"], "time", item).previous(path_steps(log, lane, item), "previous")
 
 
-def page_moves(steps: DataFrame) -> DataFrame:
-    """The moves along paths of pages: ``session_id``, ``from_page``, ``to_page``, ``moves`` and ``seconds``.
+def page_moves(log: DataFrame, lane: Lane) -> DataFrame:
+    """One row per session, ``from_page`` and ``to_page``, with the number of ``moves`` and their ``seconds``.
 
-    Each step is reached by one move, from a null page if it is the first, and its further copies are
-    moves from its page to itself.
+    Each step but the first is reached by one move, and its further copies are moves from its page to itself.
     """
     page = F.col("page_id")
     arrival = F.struct(
@@ -39,9 +38,11 @@ def page_moves(steps: DataFrame) -> DataFrame:
     )
     repeats = F.struct(page.alias("from_page"), (F.col("copies") - 1).alias("moves"), F.lit(0).alias("seconds"))
     return (
-        with_previous_step(steps, "page_id")
+        steps_with_previous(log, lane, "page_id")
         .select("session_id", page.alias("to_page"), F.inline(F.array(arrival, repeats)))
-        .where(F.col("moves") > 0)
+        .where(F.col("from_page").isNotNull() & (F.col("moves") > 0))
+        .groupBy("session_id", "from_page", "to_page")
+        .agg(*sums("moves", "seconds"))
     )
 
 
@@ -50,9 +51,12 @@ def product_moves(log: DataFrame) -> DataFrame:
 
     The first click of a session is a move from a null source, so every clicked product is a target.
     """
-    steps = with_previous_step(path_steps(log, "click_product_id"), "click_product_id")
+    product = "click_product_id"
+    clicks = log.where(F.col(product).isNotNull())
     return (
-        steps.select(F.col("previous.click_product_id").alias("source"), F.col("click_product_id").alias("target"))
+        SessionLanes(clicks)
+        .run(clicks, lambda rows, lane: steps_with_previous(rows, lane, product))
+        .select(F.col("previous")[product].alias("source"), F.col(product).alias("target"))
         .where(~F.col("source").eqNullSafe(F.col("target")))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
@@ -61,10 +65,5 @@ def product_moves(log: DataFrame) -> DataFrame:
 
 def browsed_together(moves: DataFrame) -> DataFrame:
     """Product moves as an undirected graph: each edge in both directions, with the weight of both."""
-    ends = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    return (
-        moves.where(F.col("source").isNotNull())
-        .select(F.inline(ends), "weight")
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    edges = moves.where(F.col("source").isNotNull()).select("source", "target", "weight")
+    return edges.union(edges.select("target", "source", "weight")).groupBy("source", "target").agg(*sums("weight"))

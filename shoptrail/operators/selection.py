@@ -3,11 +3,11 @@
 The date range cuts *actions*, so a session that straddles it is shortened. All other filters judge whole
 *sessions*, and a passing session brings along all its in-range actions.
 
-Task parameters enter the plan as literals, so that date ranges prune the scan of the log. Tasks with equal
-dates share their sessions: until the filters are applied, rows carry a ``range_id`` and no ``task_id``.
+Date ranges enter the plan as literals, so that they prune the scan of the log. Tasks with equal dates share
+their sessions: until the filters are applied, rows carry a ``range_id`` and no ``task_id``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,54 +17,80 @@ from shoptrail.functions.logic import all_of, any_of, total_of
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.mentions import count_mentions
 from shoptrail.operators.sessions import merged_extent, single_steps, with_profiles, with_visit_length
+from shoptrail.sources.tables import small_frame
 from shoptrail.sources.tasks import TASKS_PER_PASS, Task
 
 FILTERS = ("age", "professional", "city", "sex", "keywords", "categories")
 SESSION_KEY = ("range_id", "session_id")
 
+# What a task asks of a session, as columns beside it. A null is an unset filter.
+_DEMANDS = {
+    "task_id": "long",
+    "start_age": "int",
+    "end_age": "int",
+    "professionals": "array<string>",
+    "cities": "array<string>",
+    "wanted_sex": "string",
+    "keyword_bit": "int",
+    "category_bit": "int",
+}
 
-def _label(rows: DataFrame, name: str, cases: Mapping[int, Column]) -> DataFrame:
-    """One copy of each row for every case that it meets, with the case's number in column ``name``."""
-    if len(cases) == 1:
-        ((number, condition),) = cases.items()
-        return rows.where(condition).withColumn(name, F.lit(number).cast("long"))
-    numbers = F.array(*(F.when(condition, number) for number, condition in cases.items()))
-    return rows.withColumn(name, F.explode(F.array_compact(numbers.cast("array<bigint>"))))
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
+
+def _demands(task: Task, bit: int) -> tuple:
+    bits = (None if values is None else bit for values in (task.keywords, task.category_ids))
+    return task.task_id, task.start_age, task.end_age, task.professionals, task.cities, task.sex, *bits
+
+
+def filters_set_by(task: Task) -> list[str]:
+    """The names of the filters that the task sets."""
+    ages = None if task.start_age is None else task.end_age
+    values = (ages, task.professionals, task.cities, task.sex, task.keywords, task.category_ids)
+    return [name for name, value in zip(FILTERS, values, strict=True) if value is not None]
+
+
+def filter_verdicts() -> dict[str, Column]:
+    """For each filter, whether a session with its profile meets the task that :meth:`Selection.by_task` added.
+
+    An unset filter passes everything, as does one age bound alone. A null fails a filter that is set.
+    """
+    start_age, end_age = F.col("start_age"), F.col("end_age")
+    return {
+        "age": start_age.isNull() | end_age.isNull() | F.col("age").between(start_age, end_age),
+        "professional": F.isnull("professionals") | F.array_contains("professionals", F.col("professional")),
+        "city": F.isnull("cities") | F.array_contains("cities", F.col("city")),
+        "sex": F.isnull("wanted_sex") | (F.col("sex") == F.col("wanted_sex")),
+        "keywords": F.isnull("keyword_bit") | (F.bit_get("keyword_hits", "keyword_bit") == 1),
+        "categories": F.isnull("category_bit") | (F.bit_get("category_hits", "category_bit") == 1),
+    }
 
 
 def _hits(column: str, wanted: Iterable[Sequence | None]) -> Column:
     """A bit mask of the lists that hold the column's value."""
     bits = (
-        F.when(F.col(column).isin(list(values)), F.lit(1 << bit).cast("long")).otherwise(0)
+        F.when(F.col(column).isin(values), F.lit(1 << bit).cast("long")).otherwise(0)
         for bit, values in enumerate(wanted)
         if values
     )
     return total_of(bits).cast("long")
 
 
-def _conditions(task: Task, bit: int) -> dict[str, Column]:
-    """The filters that a task sets, over sessions with profiles. One age bound alone sets nothing."""
-    conditions = {}
-    if task.start_age is not None and task.end_age is not None:
-        conditions["age"] = F.col("age").between(task.start_age, task.end_age)
-    if task.professionals is not None:
-        conditions["professional"] = F.col("professional").isin(list(task.professionals))
-    if task.cities is not None:
-        conditions["city"] = F.col("city").isin(list(task.cities))
-    if task.sex is not None:
-        conditions["sex"] = F.col("sex") == task.sex
-    if task.keywords is not None:
-        conditions["keywords"] = F.bit_get("keyword_hits", F.lit(bit)) == 1
-    if task.category_ids is not None:
-        conditions["categories"] = F.bit_get("category_hits", F.lit(bit)) == 1
-    return conditions
-
-
 def merged_facts() -> list[Column]:
     """Aggregates that merge parts of a session into all that the filters and reports need of it."""
     return [*merged_extent(), *(F.bit_or(name).alias(name) for name in ("keyword_hits", "category_hits"))]
 
 
+def _without_overlaps(ranges: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    merged: list[tuple[str, str]] = []
+    for first, last in sorted(ranges):
+        if merged and first <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], last))
+        elif first <= last:
+            merged.append((first, last))
+    return merged
+
+
 class Selection:
     """The filters of up to ``TASKS_PER_PASS`` tasks, as DataFrame transformations."""
 
@@ -80,16 +106,36 @@ class Selection:
         return self._ranges.index(task.date_range)
 
     @cached_property
-    def _within(self) -> dict[int, Column]:
-        return {number: F.col("date").between(*bounds) for number, bounds in enumerate(self._ranges)}
+    def _in_own_range(self) -> Column:
+        sides = (F.lit([bounds[side] for bounds in self._ranges]).cast("array<string>") for side in (0, 1))
+        return F.col("date").between(*(F.get(side, "range_id") for side in sides))
 
     def in_any_range(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``date`` some task asks for. Dates are compared as text."""
-        return rows.where(any_of(self._within.values()))
+        return rows.where(any_of(F.col("date").between(*bounds) for bounds in _without_overlaps(self._ranges)))
 
     def by_range(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every date range that holds it, with ``range_id``."""
-        return _label(self.in_any_range(rows), "range_id", self._within)
+        rows = self.in_any_range(rows)
+        if len(self._ranges) <= 1:
+            return rows.withColumn("range_id", F.lit(0))
+        every_range = F.explode(F.sequence(F.lit(0), F.lit(len(self._ranges) - 1)))
+        return rows.withColumn("range_id", every_range).where(self._in_own_range)
+
+    def by_task(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row for every task of its ``range_id``, with ``task_id`` and the task's demands.
+
+        The demands of a lone task are literals, which lets Spark filter the users before joining them.
+        """
+        if len(self.tasks) == 1:
+            values = zip(_DEMANDS.items(), _demands(self.tasks[0], 0), strict=True)
+            return rows.withColumns({name: F.lit(value).cast(kind) for (name, kind), value in values})
+        demands = small_frame(
+            rows.sparkSession,
+            [(self.range_id(task), *_demands(task, bit)) for bit, task in enumerate(self.tasks)],
+            ", ".join(f"{name} {kind}" for name, kind in {"range_id": "int", **_DEMANDS}.items()),
+        )
+        return rows.join(F.broadcast(demands), "range_id")
 
     def sessions(self, log: DataFrame, *merges: Column) -> DataFrame:
         """One row per date range and session. Further ``merges`` must accept their own output as input.
@@ -105,45 +151,22 @@ class Selection:
             }
         )
         if len(self._ranges) > 1:
-            parts = parts.groupBy("date", "session_id").agg(*merged_facts(), *merges)
+            parts = parts.groupBy("date", "session_id").agg(*merged_facts(), *merges).repartition("session_id")
         return with_visit_length(self.by_range(parts).groupBy(*SESSION_KEY).agg(*merged_facts(), *merges))
 
-    @cached_property
-    def conditions(self) -> dict[int, dict[str, Column]]:
-        """By task id, the filters that the task sets."""
-        return {task.task_id: _conditions(task, bit) for bit, task in enumerate(self.tasks)}
-
-    def meets(self, name: str) -> Column:
-        """Whether a session meets one filter of the task in its ``task_id``; true if that is unset."""
-        verdict = F.lit(True)
-        for task_id, conditions in self.conditions.items():
-            if name in conditions:
-                verdict = F.when(F.col("task_id") == task_id, conditions[name]).otherwise(verdict)
-        return verdict
-
-    def by_task(self, rows: DataFrame, filters: Sequence[str] = ()) -> DataFrame:
-        """One copy of each row for every task of its ``range_id`` whose named filters it meets."""
-        cases = {}
-        for task in self.tasks:
-            conditions = self.conditions[task.task_id]
-            applied = [conditions[name] for name in filters if name in conditions]
-            cases[task.task_id] = all_of([F.col("range_id") == self.range_id(task), *applied])
-        return _label(rows, "task_id", cases)
-
-    def passing(self, log: DataFrame, users: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
-        """One row per task and session whose user is known and which meets the task's filters."""
-        return self.by_task(with_profiles(self.sessions(log), users), filters)
-
-    def actions(self, rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    def passing(self, sessions: DataFrame, users: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
+        """One row per task and session whose user is known and which meets the task's named filters."""
+        verdicts = filter_verdicts()
+        candidates = self.by_task(with_profiles(sessions, users))
+        return candidates.where(all_of(verdicts[name] for name in filters)).select("task_id", *sessions.columns)
+
+    def actions(self, rows: DataFrame, sessions: DataFrame, join: Join = lookup_join) -> DataFrame:
         """Joins dated rows to the given sessions of date ranges, where the date lies in the range.
 
         The ranges are told apart after the join, so each row is shuffled once however many hold it.
         """
-        first, last = (
-            F.get(F.lit([bounds[side] for bounds in self._ranges]).cast("array<string>"), "range_id")
-            for side in (0, 1)
-        )
-        return lookup_join(self.in_any_range(rows), sessions, ["session_id"]).where(F.col("date").between(first, last))
+        joined = join(self.in_any_range(rows), sessions, ["session_id"])
+        return joined.where(self._in_own_range) if len(self._ranges) > 1 else joined
 
     def session_mentions(self, log: DataFrame, sessions: DataFrame) -> DataFrame:
         """The mention counts per task, given session, category and logged day."""
@@ -155,8 +178,7 @@ class Selection:
 
         The bound allows a broadcast, so the log is not shuffled. A session may be listed more than once.
         """
-        wanted = F.broadcast(shortlist.select("task_id", "session_id").distinct())
-        in_range = any_of(
-            (F.col("task_id") == task.task_id) & F.col("date").between(*task.date_range) for task in self.tasks
-        )
-        return self.in_any_range(log).join(wanted, "session_id").where(in_range)
+        ranges = F.map_from_arrays(F.lit(self.task_ids), F.lit([self.range_id(task) for task in self.tasks]))
+        range_id = ranges.cast("map<long, int>")[F.col("task_id")]
+        wanted = shortlist.select("task_id", "session_id").distinct().withColumn("range_id", range_id)
+        return self.actions(log, F.broadcast(wanted), DataFrame.join)

@@ -75,5 +75,9 @@ def timed_actions(log: DataFrame, *required: str) -> DataFrame:
 
 
 def with_profiles(rows: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
-    """Adds the age, occupation, city and sex of each row's user. By default unknown users drop out."""
-    return lookup_join(rows, users.select("user_id", *PROFILE_COLUMNS), ["user_id"], how)
+    """Adds the age, occupation, city and sex of each row's user.
+
+    Rows of unknown users drop out, unless ``how`` is ``"left"``; their ``known`` is then null.
+    """
+    profiles = users.select("user_id", *PROFILE_COLUMNS, F.lit(True).alias("known"))
+    return lookup_join(rows, profiles, ["user_id"], how)

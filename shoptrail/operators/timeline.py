@@ -23,17 +23,20 @@ def _last_known(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``. ``slice`` must never fall along that order."""
+    """Rows grouped by ``keys`` and sorted by ``order``.
+
+    ``slice`` must never fall along that order. It may be left out where every key is known to be small.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice: Column
+    slice: Column | None
     ascending: bool = True
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> "Timeline":
+    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str, sliced: bool = True) -> "Timeline":
         """Rows in order of a wall-clock time. A null time lies before all others."""
-        return cls(keys, [time, *tie_breakers], slot_number(F.col(time), SLICE_SECONDS))
+        return cls(keys, [time, *tie_breakers], slot_number(F.col(time), SLICE_SECONDS) if sliced else None)
 
     def backwards(self) -> "Timeline":
         """The same rows from last to first."""
@@ -62,6 +65,9 @@ class Timeline:
     ) -> DataFrame:
         """Replaces column ``name`` by its ``fold`` over the earlier rows; ``summary`` folds a whole slice."""
         direction = F.asc if self.ascending else F.desc
+        if self.slice is None:
+            whole_key = Window.partitionBy(*self.keys).orderBy(*map(direction, self.order))
+            return rows.withColumn(name, fold(name).over(whole_key.rowsBetween(Window.unboundedPreceding, frame_end)))
         earlier_slices = (
             Window.partitionBy(*self.keys)
             .orderBy(direction("_slice"))
@@ -88,7 +94,13 @@ class Timeline:
 
 
 def asof_join(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str, forward: bool = False
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    row_time: str,
+    event_time: str,
+    forward: bool = False,
+    sliced: bool = True,
 ) -> DataFrame:
     """Adds to each row the columns of its key's latest event at or before ``row_time``, or nulls.
 
@@ -100,7 +112,7 @@ def asof_join(
     marks = events.select(
         *keys, F.col(event_time).alias("_time"), F.lit(0).alias("_turn"), F.struct(*event_columns).alias("_event")
     )
-    timeline = Timeline.by_time(keys, "_time", "_turn")
+    timeline = Timeline.by_time(keys, "_time", "_turn", sliced=sliced)
     if forward:
         timeline = timeline.backwards()
     return (

@@ -35,7 +35,7 @@ def reach_of_tasks(sketches: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     ranges = small_frame(
         sketches.sparkSession,
         [(selection.range_id(task), task.task_id, task.start_date, task.end_date) for task in tasks],
-        "range_id long, task_id long, start_date date, end_date date",
+        "range_id int, task_id long, start_date date, end_date date",
     )
     reach = selection.by_range(sketches).groupBy("range_id").agg(*estimates)
     return ranges.join(reach, "range_id", "left").drop("range_id").fillna(0)

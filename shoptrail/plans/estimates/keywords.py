@@ -1,47 +1,16 @@
 """Finds the frequent keywords without shuffling their long tail."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_search
+from shoptrail.operators.skew import frequent_values
 from shoptrail.sources.tables import read_log
 
-# The sketch errs by at most about 3.5 / TRACKED_KEYWORDS of all searches.
-TRACKED_KEYWORDS = 10_000
-
-# The sketches of the scan tasks are merged in this many groups first, so that no task merges them all.
-MERGE_GROUPS = 256
-
-
-def frequent_keywords(log: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The keywords whose estimated count is at least ``min_share`` of all searches, in one pass."""
-    tracked = F.lit(TRACKED_KEYWORDS)
-    most_possible = F.lit(math.ceil(1 / min_share))
-    return (
-        log.where(is_search())
-        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("search_keyword"), tracked).alias("sketch"),
-            F.count("*").alias("searches"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-            F.sum("searches").alias("total_searches"),
-        )
-        .where(F.col("total_searches") > 0)
-        .select(
-            F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)).alias(
-                "search_keyword", "approx_count"
-            ),
-            "total_searches",
-        )
-        .where(F.col("approx_count") >= F.col("total_searches") * min_share)
-    )
 
+def approx_heavy_keywords(spark: SparkSession, source: str, min_share: float = 0.0015) -> DataFrame:
+    """The keywords that make up a noticeable share of all searches, with their estimated counts.
 
-def approx_heavy_keywords(spark: SparkSession, source: str) -> DataFrame:
-    """Every keyword above 0.2% of all searches and none below 0.1%, with its estimated count."""
-    return frequent_keywords(read_log(spark, source))
+    With the default cut and the sketch's error, that is every keyword above 0.2% and none below 0.1%.
+    """
+    frequent = frequent_values(read_log(spark, source).where(is_search()), "search_keyword", min_share)
+    return frequent.toDF("search_keyword", "approx_count", "total_searches")

@@ -43,9 +43,9 @@ def approx_report_preview(
     spark: SparkSession, source: str, task_id: int | None = None, fraction: float = 0.1, seed: int = SEED
 ) -> DataFrame:
     """Previews a task's distribution report from a tenth of its sessions, chosen before any shuffle."""
-    tasks = [find_task(read_tasks(spark, source), task_id)]
-    chosen = sample_whole_sessions(read_log(spark, source), fraction, seed)
-    histograms = length_histograms(Selection(tasks).passing(chosen, read_users(spark, source)), tasks)
+    selection = Selection([find_task(read_tasks(spark, source), task_id)])
+    chosen = selection.sessions(sample_whole_sessions(read_log(spark, source), fraction, seed))
+    histograms = length_histograms(selection.passing(chosen, read_users(spark, source)), selection.tasks)
     return histograms.select(
         "task_id",
         "measure",

@@ -7,52 +7,58 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search
 from shoptrail.operators.paths import path_steps
-from shoptrail.operators.selection import FILTERS, SESSION_KEY, Selection
-from shoptrail.operators.sessions import with_profiles
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.selection import SESSION_KEY, Selection
+from shoptrail.operators.skew import Lane, SessionLanes
 from shoptrail.sources.tables import read_log, read_tasks, read_users, small_frame
 from shoptrail.sources.tasks import Task, for_all_tasks, task_id_frame
 from shoptrail.storage.scratch import materialize
 
+_PATH_KEY = ("session_id", "task_id")
 
-def _numbered_views(actions: DataFrame, longest_flow: int) -> DataFrame:
+
+def _numbered_views(actions: DataFrame, lane: Lane, longest_flow: int) -> DataFrame:
     """The page views of each session with their ``position`` in its path.
 
     A run of copies longer than the longest flow matches exactly the flows that a run of that length
     does, so it takes up no more positions than that.
     """
-    steps = path_steps(actions, "page_id", SESSION_KEY).withColumn("copies", F.least("copies", F.lit(longest_flow)))
-    counted = Timeline.by_time(SESSION_KEY, "time", "page_id").running_total(steps, F.col("copies"), "last")
+    steps = path_steps(actions, lane, "page_id", _PATH_KEY).withColumn("copies", F.least("copies", F.lit(longest_flow)))
+    counted = lane.timeline(_PATH_KEY, "time", "page_id").running_total(steps, F.col("copies"), "last")
     positions = F.sequence(F.col("last") - F.col("copies") + 1, "last")
-    return counted.select(*SESSION_KEY, "page_id", F.explode(positions).alias("position"))
+    return counted.select(*_PATH_KEY, "page_id", F.explode(positions).alias("position"))
 
 
-def flow_conversion(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Per task and step of its page flow, the sessions that visit the pages so far directly in a row.
+def _depth_reached(views: DataFrame, flows: DataFrame) -> DataFrame:
+    """How many of its task's first pages each session visits directly in a row, if any.
 
     A view of the flow's n-th page supports an attempt that began n - 1 positions earlier. An attempt
     reaches as far as its supported steps run from 1 without a gap, so no path is ever held in one piece.
     """
+    step_no = F.col("step_no")
+    attempt = Window.partitionBy(*_PATH_KEY, F.col("position") - step_no).orderBy(step_no)
+    return (
+        views.join(F.broadcast(flows), ["task_id", "page_id"])
+        .withColumn("supported", F.row_number().over(attempt))
+        .where(F.col("supported") == step_no)
+        .groupBy(*_PATH_KEY)
+        .agg(F.max(step_no).alias("depth"))
+    )
+
+
+def flow_conversion(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """Per task and step of its page flow, the sessions that visit the pages so far directly in a row."""
     selection = Selection([task for task in tasks if task.page_flow])
-    flow_steps = [
-        (task.task_id, selection.range_id(task), step_no, page_id)
-        for task in selection.tasks
-        for step_no, page_id in enumerate(task.page_flow, start=1)
-    ]
-    flows = small_frame(log.sparkSession, flow_steps, "task_id long, range_id long, step_no int, page_id long")
+    flow_steps = [(task.task_id, *step) for task in selection.tasks for step in enumerate(task.page_flow, start=1)]
+    flows = small_frame(log.sparkSession, flow_steps, "task_id long, step_no int, page_id long")
     longest_flow = max((len(task.page_flow) for task in selection.tasks), default=1)
 
-    passing = materialize(selection.passing(log, users).select("task_id", *SESSION_KEY))
-    views = _numbered_views(selection.actions(log, passing.select(*SESSION_KEY).distinct()), longest_flow)
-    unbroken = F.filter(F.sort_array(F.collect_list("step_no")), lambda step_no, place: step_no == place + 1)
+    def follow(rows: DataFrame, lane: Lane) -> DataFrame:
+        passing = selection.passing(selection.sessions(rows), users).select("task_id", *SESSION_KEY)
+        return _depth_reached(_numbered_views(selection.actions(rows, passing, lane.join), lane, longest_flow), flows)
+
     reached = (
-        views.join(F.broadcast(flows), ["range_id", "page_id"])
-        .groupBy("task_id", "session_id", F.col("position") - F.col("step_no"))
-        .agg(F.size(unbroken).alias("depth"))
-        .where(F.col("depth") > 0)
-        .groupBy("task_id", "session_id")
-        .agg(F.max("depth").alias("depth"))
-        .join(passing, ["task_id", "session_id"], "left_semi")
+        SessionLanes(selection.in_any_range(log))
+        .run(log, follow)
         .select("task_id", F.explode(F.sequence(F.lit(1), "depth")).alias("step_no"))
         .groupBy("task_id", "step_no")
         .agg(F.count("*").alias("session_count"))
@@ -86,7 +92,7 @@ def funnel_counts(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> Da
         {name: F.when(applies, time) for name, applies in stages.items()}
     )
     ends = [F.min("search").alias("search"), *(F.max(name).alias(name) for name in ("click", "order", "payment"))]
-    sessions = selection.by_task(with_profiles(selection.sessions(actions, *ends), users), FILTERS)
+    sessions = selection.passing(selection.sessions(actions, *ends), users)
     passing = materialize(
         sessions.select("task_id", *SESSION_KEY, *stages).withColumnsRenamed(
             {"search": "first_search", "click": "last_click", "order": "last_order", "payment": "last_payment"}
@@ -97,14 +103,19 @@ def funnel_counts(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> Da
         .select(*SESSION_KEY, "first_search", "last_payment")
         .distinct()
     )
-    middles = (
-        selection.actions(actions.where(is_click() | is_order()).select("date", "session_id", "click", "order"), buyers)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.min(F.when(F.col("click") >= F.col("first_search"), F.col("click"))).alias("early_click"),
-            F.max(F.when(F.col("order") <= F.col("last_payment"), F.col("order"))).alias("late_order"),
+
+    def middle_stages(rows: DataFrame, lane: Lane) -> DataFrame:
+        return (
+            selection.actions(rows.select("date", "session_id", "click", "order"), buyers, lane.join)
+            .groupBy(*SESSION_KEY)
+            .agg(
+                F.min(F.when(F.col("click") >= F.col("first_search"), F.col("click"))).alias("early_click"),
+                F.max(F.when(F.col("order") <= F.col("last_payment"), F.col("order"))).alias("late_order"),
+            )
         )
-    )
+
+    clicks_and_orders = selection.in_any_range(actions).where(is_click() | is_order())
+    middles = SessionLanes(clicks_and_orders).run(clicks_and_orders, middle_stages)
     return (
         passing.join(middles, list(SESSION_KEY), "left")
         .unionByName(task_id_frame(log.sparkSession, tasks), allowMissingColumns=True)

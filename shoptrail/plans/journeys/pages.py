@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_time, is_payment
-from shoptrail.operators.paths import page_moves, path_steps
+from shoptrail.operators.paths import page_moves
+from shoptrail.operators.skew import SessionLanes
 from shoptrail.sources.tables import read_log
 
 
 def transition_figures(log: DataFrame) -> DataFrame:
     """Per pair of pages: moves, distinct sessions, share of the moves from that page, and mean wait."""
     pairs = (
-        page_moves(path_steps(log, "page_id"))
-        .where(F.col("from_page").isNotNull())
+        SessionLanes(log)
+        .run(log, page_moves)
         .groupBy("from_page", "to_page")
-        .agg(
-            F.sum("moves").alias("move_count"),
-            F.count_distinct("session_id").alias("session_count"),
-            F.sum("seconds").alias("seconds"),
-        )
+        .agg(F.sum("moves").alias("move_count"), F.count("*").alias("session_count"), F.sum("seconds").alias("seconds"))
     )
     moves = F.col("move_count")
     share = moves / F.sum(moves).over(Window.partitionBy("from_page"))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search, keyword
+from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search
 from shoptrail.functions.clock import DAY, plus_seconds
 from shoptrail.functions.logic import any_of, sums
 from shoptrail.operators.payments import listed_products, with_next_payment
 from shoptrail.operators.sessions import timed_actions
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.skew import Lane, SessionLanes
+from shoptrail.operators.timeline import asof_join
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.scratch import materialize
 
@@ -20,19 +21,22 @@ def credit_last_search(log: DataFrame) -> DataFrame:
     in one second the smallest keyword wins.
     """
     outcomes = {"click_actions": is_click(), "order_actions": is_order(), "pay_actions": is_payment()}
-    seconds = (
-        timed_actions(log.where(any_of([is_search(), *outcomes.values()])), "session_id")
-        .groupBy("session_id", "time")
-        .agg(
-            F.min(keyword()).alias("search_keyword"),
-            *(F.count_if(applies).alias(name) for name, applies in outcomes.items()),
+
+    def credit(rows: DataFrame, lane: Lane) -> DataFrame:
+        kinds = (applies.alias(name) for name, applies in outcomes.items())
+        actions = timed_actions(rows.where(any_of(outcomes.values()))).select("session_id", "time", *kinds)
+        winners = (
+            timed_actions(rows.where(is_search()))
+            .groupBy("session_id", F.col("time").alias("search_time"))
+            .agg(F.min("search_keyword").alias("search_keyword"))
         )
-    )
+        return asof_join(lane.with_copies(actions), winners, ["session_id"], "time", "search_time", sliced=lane.is_hot)
+
     credited = (
-        Timeline.by_time(["session_id"], "time")
-        .fill(materialize(seconds), "search_keyword")
+        SessionLanes(log)
+        .run(log, credit)
         .groupBy("search_keyword")
-        .agg(*sums(*outcomes))
+        .agg(*(F.sum(F.when(F.col(name), F.col("copies"))).alias(name) for name in outcomes))
     )
     searches = (
         timed_actions(log.where(is_search()), "session_id")

@@ -11,7 +11,8 @@ from shoptrail.functions.lists import comma_list, ids
 from shoptrail.operators.cooccurrence import LARGE_BASKET, MIN_TOGETHER, top_partners
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.mentions import TOP_SIZE
-from shoptrail.plans.mining.support import shuffle_partitions, support_for
+from shoptrail.operators.skew import shuffle_partitions
+from shoptrail.plans.mining.support import support_for
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.scratch import materialize
 

@@ -12,10 +12,10 @@ from shoptrail.functions.lists import comma_list
 from shoptrail.functions.logic import sums
 from shoptrail.operators.graphs.walks import DENSE_STATES, success_chances
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.paths import path_steps, with_previous_step
+from shoptrail.operators.paths import path_steps, steps_with_previous
 from shoptrail.operators.sessions import timed_actions
-from shoptrail.operators.timeline import Timeline
-from shoptrail.plans.mining.support import shuffle_partitions, support_for
+from shoptrail.operators.skew import Lane, SessionLanes, shuffle_partitions
+from shoptrail.plans.mining.support import support_for
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.scratch import materialize
 
@@ -23,29 +23,33 @@ from shoptrail.storage.scratch import materialize
 LONGEST_PATTERN = 4
 
 
-def _short_paths(visits: DataFrame) -> DataFrame:
+def _page_visits(log: DataFrame, lane: Lane) -> DataFrame:
+    """The paths with each run of the same page reduced to its first step."""
+    steps = steps_with_previous(log, lane, "page_id")
+    return steps.where(~F.col("page_id").eqNullSafe(F.col("previous.page_id"))).select("session_id", "time", "page_id")
+
+
+def _short_paths(visits: DataFrame, lane: Lane) -> DataFrame:
     """Each session's pages in order, thinned to a length that depends only on the number of distinct pages.
 
     If a path contains the pattern a, b, c, d, it does so with the first a, the first b after that, the
     last d and the last c before that. So the path is cut wherever a page occurs for the first or the last
     time, and between two cuts only the first and the last visit of each page are needed.
     """
-    place = F.struct("time", "page_id")
-    cuts = (
-        visits.groupBy("session_id", "page_id")
-        .agg(F.array(F.min("time"), F.max("time")).alias("ends"))
-        .withColumn("time", F.explode("ends"))
-        .groupBy("session_id")
-        .agg(F.collect_list(place).alias("cuts"))
+    time, ends = F.col("time"), [F.min("time").alias("first"), F.max("time").alias("last")]
+    marked = (
+        lane.join(visits, visits.groupBy("session_id", "page_id").agg(*ends), ["session_id", "page_id"])
+        .select(*visits.columns, ((time == F.col("first")) | (time == F.col("last"))).alias("is_cut"))
     )
-    cuts_before = F.size(F.filter("cuts", lambda cut: cut < place))
+    in_order = F.sort_array(F.collect_list(F.struct("time", "page_id")))
     return (
-        lookup_join(visits, cuts, ["session_id"])
-        .groupBy("session_id", "page_id", cuts_before, F.array_contains("cuts", place))
-        .agg(F.array_distinct(F.array(F.min("time"), F.max("time"))).alias("ends"))
-        .withColumn("time", F.explode("ends"))
+        lane.timeline(["session_id"], "time", "page_id")
+        .running_total(marked, F.col("is_cut"), "cuts_so_far")
+        .groupBy("session_id", "page_id", "cuts_so_far", "is_cut")
+        .agg(*ends)
+        .withColumn("time", F.explode(F.array_distinct(F.array("first", "last"))))
         .groupBy("session_id")
-        .agg(F.transform(F.sort_array(F.collect_list(place)), lambda visit: F.array(visit.page_id)).alias("sequence"))
+        .agg(F.transform(in_order, lambda visit: F.array(visit.page_id)).alias("sequence"))
         .select("sequence")
     )
 
@@ -55,13 +59,12 @@ def page_patterns(log: DataFrame, min_support: Fraction = Fraction("0.05")) -> D
 
     A run of the same page counts as one visit. Rare pages are dropped before any path is gathered.
     """
-    steps = with_previous_step(path_steps(log, "page_id"), "page_id")
-    arrivals = steps.where(~F.col("page_id").eqNullSafe(F.col("previous.page_id")))
-    visits = materialize(arrivals.select("session_id", "time", "page_id"))
+    lanes = SessionLanes(log)
+    visits = materialize(lanes.run(log, _page_visits))
     path_count = visits.select("session_id").distinct().count()
     needed = max(1, math.ceil(min_support * path_count))
     common = visits.groupBy("page_id").agg(F.count_distinct("session_id").alias("paths")).where(F.col("paths") >= needed)
-    paths = materialize(_short_paths(lookup_join(visits, materialize(common), ["page_id"], "left_semi")))
+    paths = materialize(lanes.run(lookup_join(visits, materialize(common), ["page_id"], "left_semi"), _short_paths))
     miner = PrefixSpan(minSupport=support_for(needed, paths.count()), maxPatternLength=LONGEST_PATTERN)
     return (
         miner.findFrequentSequentialPatterns(paths.repartition(shuffle_partitions(log)))
@@ -80,23 +83,15 @@ def frequent_page_paths(spark: SparkSession, source: str) -> DataFrame:
     return page_patterns(read_log(spark, source))
 
 
-def _departures(log: DataFrame) -> DataFrame:
-    """How often a page is left for each ``target``, or for the end if that is null, before any payment."""
-    first_payments = (
-        timed_actions(log.where(is_payment()), "session_id").groupBy("session_id").agg(F.min("time").alias("paid_at"))
-    )
-    steps = materialize(
-        lookup_join(path_steps(log, "page_id"), first_payments, ["session_id"], "left")
+def _steps_before_payment(log: DataFrame, lane: Lane) -> DataFrame:
+    """The steps before each session's first payment, with the ``next`` one and whether the session ``pays``."""
+    first_payments = timed_actions(log.where(is_payment())).groupBy("session_id").agg(F.min("time").alias("paid_at"))
+    steps = (
+        lane.join(path_steps(log, lane, "page_id"), first_payments, ["session_id"], "left")
         .where(F.col("paid_at").isNull() | (F.col("time") < F.col("paid_at")))
         .select("session_id", "time", "page_id", "copies", F.col("paid_at").isNotNull().alias("pays"))
     )
-    return (
-        Timeline.by_time(["session_id"], "time", "page_id")
-        .backwards()
-        .previous(steps, "next")
-        .groupBy(F.col("page_id").alias("source"), F.col("next.page_id").alias("target"))
-        .agg(F.sum("copies").alias("views"), F.count("*").alias("weight"), F.count_if("pays").alias("paying"))
-    )
+    return lane.timeline(["session_id"], "time", "page_id").backwards().previous(steps, "next")
 
 
 def payment_chances(log: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
@@ -104,7 +99,12 @@ def payment_chances(log: DataFrame, dense_states: int = DENSE_STATES) -> DataFra
 
     A move from a page to itself only delays the outcome, so such moves are left out of the chain.
     """
-    departures = materialize(_departures(log))
+    departures = materialize(
+        SessionLanes(log)
+        .run(log, _steps_before_payment)
+        .groupBy(F.col("page_id").alias("source"), F.col("next.page_id").alias("target"))
+        .agg(F.sum("copies").alias("views"), F.count("*").alias("weight"), F.count_if("pays").alias("paying"))
+    )
     ends, leaves = F.col("target").isNull(), ~F.col("target").eqNullSafe(F.col("source"))
     pages = departures.groupBy("source").agg(
         *sums("views"),

@@ -1,13 +1,6 @@
-"""Settings for Spark's pattern miners."""
-
-from pyspark.sql import DataFrame
+"""Thresholds for Spark's pattern miners."""
 
 
 def support_for(needed: int, rows: int) -> float:
     """The minimum support that means ``needed`` of ``rows``. The miners take its ceiling, in doubles."""
     return min(1.0, (needed - 0.5) / max(rows, 1))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's width of a shuffle. The miners would otherwise use as few tasks as the input has files."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from shoptrail.functions.actions import is_payment
 from shoptrail.functions.clock import MINUTE, midnight, plus_seconds, seconds_between
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.sessions import ACTION_COUNTS, action_counts, timed_actions, with_profiles
+from shoptrail.operators.skew import Lane, SessionLanes
 from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.plans.models.classifier import fit_classifier, with_probability
 from shoptrail.sources.tables import read_log, read_users
@@ -24,12 +25,12 @@ _FEATURES = (
 )
 
 
-def first_minutes(log: DataFrame) -> DataFrame:
+def first_minutes(log: DataFrame, lane: Lane) -> DataFrame:
     """What each session that has not paid within its first minute did in it, and when it paid after all.
 
     Even the user is taken from that minute, so nothing that happens later can reach the features.
     """
-    actions, time = timed_actions(log, "session_id"), F.col("time")
+    actions, time = timed_actions(log), F.col("time")
     sessions = (
         actions.groupBy("session_id")
         .agg(F.min(time).alias("start_time"), F.min(F.when(is_payment(), time)).alias("paid_at"))
@@ -37,7 +38,7 @@ def first_minutes(log: DataFrame) -> DataFrame:
         .where(F.col("paid_at").isNull() | (F.col("paid_at") > F.col("minute_end")))
     )
     return (
-        lookup_join(actions, sessions, ["session_id"])
+        lane.join(actions, sessions, ["session_id"])
         .where(time <= F.col("minute_end"))
         .groupBy(sessions.columns)
         .agg(
@@ -69,7 +70,8 @@ def predict_session_payment(
 ) -> DataFrame:
     """Learns from the sessions before the cutoff, stores the model, and scores the sessions from then on."""
     paid_in_time = F.coalesce(F.col("paid_at") < midnight(cutoff), F.lit(False))
-    minutes = first_minutes(read_log(spark, source)).withColumn(
+    log = read_log(spark, source)
+    minutes = SessionLanes(log).run(log, first_minutes).withColumn(
         "known_outcome", F.when(F.col("minute_end") < midnight(cutoff), paid_in_time)
     )
     examples = materialize(_with_user_features(materialize(minutes), read_users(spark, source)))

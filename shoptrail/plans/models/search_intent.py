@@ -14,6 +14,7 @@ from shoptrail.functions.clock import MINUTE, midnight, plus_seconds, seconds_be
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.operators.sessions import timed_actions
+from shoptrail.operators.skew import Lane, SessionLanes
 from shoptrail.operators.timeline import asof_join
 from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.sources.tables import read_log
@@ -24,24 +25,30 @@ CLICK_WITHIN_SECONDS = 5 * MINUTE
 # Unseen examples that are added to a term's total, so that rare terms vote with less force.
 SMOOTHING = 3
 
+# A category with less of a term's clicks than this is noise.
+MIN_SHARE = 0.03
+
+# Votes are whole numbers, so that their sums and ties do not depend on the order of adding.
+VOTES_PER_TERM = 1_000_000
+
 _WORD = r"[\p{L}\p{N}]+"
 
 
-def searches_with_clicks(log: DataFrame) -> DataFrame:
+def searches_with_clicks(log: DataFrame, lane: Lane) -> DataFrame:
     """The distinct searches that a click follows within five minutes, with the first such click's category."""
-    searches = materialize(
-        timed_actions(log.where(is_search()), "session_id")
+    searches = (
+        timed_actions(log.where(is_search()))
         .select("session_id", F.col("time").alias("search_time"), "search_keyword")
         .distinct()
     )
     clicks = (
-        timed_actions(log, "session_id", "click_category_id")
+        timed_actions(log, "click_category_id")
         .groupBy("session_id", F.col("time").alias("click_time"))
         .agg(F.min("click_category_id").alias("clicked_category_id"))
     )
     from_next_second = searches.withColumn("earliest", plus_seconds(F.col("search_time"), 1))
     return (
-        asof_join(from_next_second, clicks, ["session_id"], "earliest", "click_time", forward=True)
+        asof_join(from_next_second, clicks, ["session_id"], "earliest", "click_time", forward=True, sliced=lane.is_hot)
         .where(seconds_between(F.col("search_time"), F.col("click_time")) <= CLICK_WITHIN_SECONDS)
         .select(*searches.columns, "clicked_category_id")
     )
@@ -62,19 +69,21 @@ def learn_votes(examples: DataFrame) -> DataFrame:
         .count()
     )
     totals = counts.groupBy("term").agg((F.sum("count") + SMOOTHING).alias("total"))
-    vote = (F.col("count") / F.col("total")) ** 2
-    return lookup_join(counts, totals, ["term"]).select("term", "category_id", vote.alias("vote"))
+    shares = lookup_join(counts, totals, ["term"]).withColumn("share", F.col("count") / F.col("total"))
+    is_general = F.col("term") == ""
+    fallback = first_per_group(shares.where(is_general), ["term"], [F.desc("share"), "category_id"])
+    vote = F.ceil(F.col("share") ** 2 * VOTES_PER_TERM)
+    telling = shares.where(~is_general & (F.col("share") >= MIN_SHARE))
+    return telling.unionByName(fallback).select("term", "category_id", vote.alias("vote"))
 
 
 def predict_categories(keywords: DataFrame, votes: DataFrame) -> DataFrame:
     """The category with most votes for each distinct ``search_keyword``."""
-    is_general = F.col("term") == ""
-    fallback = first_per_group(votes.where(is_general), ["term"], [F.desc("vote"), "category_id"])
     terms = keywords.select("search_keyword").distinct().select("search_keyword", _terms())
     tally = (
-        lookup_join(terms, votes.where(~is_general).unionByName(fallback), ["term"])
+        lookup_join(terms, votes, ["term"])
         .groupBy("search_keyword", F.col("category_id").alias("predicted_category_id"))
-        .agg(F.sum(F.col("vote").cast("decimal(18, 15)")).alias("vote"))
+        .agg(F.sum("vote").alias("vote"))
     )
     return first_per_group(tally, ["search_keyword"], [F.desc("vote"), "predicted_category_id"]).drop("vote")
 
@@ -83,7 +92,8 @@ def predict_search_category(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learns from the searches before the cutoff, stores the model, and predicts for those from then on."""
-    examples = materialize(searches_with_clicks(read_log(spark, source)))
+    log = read_log(spark, source)
+    examples = materialize(SessionLanes(log).run(log, searches_with_clicks))
     is_past = F.col("search_time") < midnight(cutoff)
     path = f"{output_folder(spark, output)}/search_category_model"
     votes = learn_votes(examples.where(is_past))

@@ -1,10 +1,9 @@
 """The sessions of the whole log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click
-from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.sampling import flatten_summaries
 from shoptrail.operators.sessions import INTEREST_COLUMNS, SUMMARY_COLUMNS, interests, roll_up, with_profiles
 from shoptrail.schemas import PROFILE_COLUMNS
@@ -33,15 +32,17 @@ def sessions_with_users(spark: SparkSession, source: str) -> DataFrame:
 
 
 def click_profiles(log: DataFrame) -> DataFrame:
-    """The clicks per session and category, and their share of the session's clicks."""
+    """The clicks per session and category, and their share of the session's clicks.
+
+    The window sees one row per category, however many clicks a session has.
+    """
     clicks = (
         log.where(F.col("session_id").isNotNull() & is_click())
         .groupBy("session_id", F.col("click_category_id").alias("category_id"))
         .agg(F.count("*").alias("click_count"))
     )
-    totals = clicks.groupBy("session_id").agg(F.sum("click_count").alias("session_clicks"))
-    share = F.col("click_count") / F.col("session_clicks")
-    return lookup_join(clicks, totals, ["session_id"]).select(*clicks.columns, share.alias("click_share"))
+    share = F.col("click_count") / F.sum("click_count").over(Window.partitionBy("session_id"))
+    return clicks.withColumn("click_share", share)
 
 
 def session_category_clicks(spark: SparkSession, source: str) -> DataFrame:

@@ -1,16 +1,25 @@
 """The four analyses of a batch of tasks, as one graph of lazy DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail import schemas
 from shoptrail.operators.distribution import length_shares
 from shoptrail.operators.mentions import TOP_SIZE, clicks_on_leaders, leading_categories, leading_sessions
 from shoptrail.operators.sampling import SAMPLE_SIZE, SEED, draw_sample, summarise_sample
 from shoptrail.operators.selection import SESSION_KEY, Selection
+from shoptrail.schemas import (
+    RESULT_SCHEMAS,
+    SESSION_DETAIL,
+    SESSION_SAMPLE,
+    SESSION_STATS,
+    TOP_CATEGORIES,
+    TOP_SESSIONS,
+)
+from shoptrail.session import run_together
 from shoptrail.sources.tables import read_log, read_tasks, read_users
 from shoptrail.sources.tasks import Task, for_all_tasks
 from shoptrail.storage.results import TaskTable
@@ -50,7 +59,7 @@ class Analysis:
     @cached_property
     def passing(self) -> DataFrame:
         """One row per task and passing session."""
-        sessions = self.selection.passing(self.log, self.users)
+        sessions = self.selection.passing(self.selection.sessions(self.log), self.users)
         return self._keep(
             sessions.select("task_id", *SESSION_KEY, "user_id", "start_time", "visit_length", "step_length")
         )
@@ -79,31 +88,24 @@ class Analysis:
     def actions_of(self, shortlist: DataFrame) -> DataFrame:
         """The in-range actions of sampled or top sessions, each once, in the shape of the detail table."""
         actions = self.selection.actions_of_shortlist(self.log, shortlist)
-        return actions.select(schemas.RESULT_SCHEMAS[schemas.SESSION_DETAIL].names)
+        return actions.select(RESULT_SCHEMAS[SESSION_DETAIL].names)
 
-    def results(self, names: Iterable[str] = tuple(schemas.RESULT_SCHEMAS)) -> dict[str, DataFrame]:
-        """The rows of the named result tables, in their column order."""
-        names = list(names)
+    def sample_summaries(self, detail: DataFrame | None = None) -> DataFrame:
+        """The stored form of the sample. A detail table that is at hand saves a scan of the log."""
+        if detail is None:
+            return summarise_sample(self.actions_of(self.sample))
+        return summarise_sample(detail.join(F.broadcast(self.sample), self.sample.columns, "left_semi"))
+
+    def result(self, name: str) -> DataFrame:
+        """The rows of one result table, in its column order."""
         builders = {
-            schemas.SESSION_STATS: lambda: length_shares(self.passing, self.tasks),
-            schemas.SESSION_SAMPLE: lambda: self._sample_summaries(schemas.SESSION_DETAIL in names),
-            schemas.SESSION_DETAIL: lambda: self._detail,
-            schemas.TOP_CATEGORIES: lambda: self.top_categories,
-            schemas.TOP_SESSIONS: lambda: self.top_sessions,
+            SESSION_STATS: lambda: length_shares(self.passing, self.tasks),
+            SESSION_SAMPLE: self.sample_summaries,
+            SESSION_DETAIL: lambda: self.actions_of(self.sample.union(self.top_sessions.select(self.sample.columns))),
+            TOP_CATEGORIES: lambda: self.top_categories,
+            TOP_SESSIONS: lambda: self.top_sessions,
         }
-        return {name: builders[name]().select(schemas.RESULT_SCHEMAS[name].names) for name in names}
-
-    @cached_property
-    def _detail(self) -> DataFrame:
-        shortlist = self.sample.unionByName(self.top_sessions.select(self.sample.columns))
-        return self._keep(self.actions_of(shortlist))
-
-    def _sample_summaries(self, from_detail: bool) -> DataFrame:
-        """The detail table holds the sample's actions, so where it is built anyway it saves a scan."""
-        if from_detail:
-            drawn = self.sample.hint("broadcast")
-            return summarise_sample(self._detail.join(drawn, self.sample.columns, "left_semi"))
-        return summarise_sample(self.actions_of(self.sample))
+        return builders[name]().select(RESULT_SCHEMAS[name].names)
 
 
 def store_results(
@@ -114,11 +116,21 @@ def store_results(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> None:
     """Analyses a batch of tasks and replaces their rows in the given result tables."""
-    reuses_nothing = list(tables) in ([schemas.SESSION_STATS], [schemas.TOP_CATEGORIES])
+    task_ids = [task.task_id for task in tasks]
+    reuses_nothing = list(tables) in ([SESSION_STATS], [TOP_CATEGORIES])
+    sample_from_detail = SESSION_SAMPLE in tables and SESSION_DETAIL in tables
     with caching() as cache:
         analysis = Analysis(log, users, tasks, settings, None if reuses_nothing else cache)
-        for name, rows in analysis.results(tables).items():
-            tables[name].replace(rows, analysis.selection.task_ids)
+        run_together(
+            log.sparkSession,
+            [
+                partial(table.replace, analysis.result(name), task_ids)
+                for name, table in tables.items()
+                if not (name == SESSION_SAMPLE and sample_from_detail)
+            ],
+        )
+        if sample_from_detail:
+            tables[SESSION_SAMPLE].replace(analysis.sample_summaries(tables[SESSION_DETAIL].read(task_ids)), task_ids)
 
 
 def across_tasks(

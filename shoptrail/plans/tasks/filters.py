@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.logic import all_of, sums
-from shoptrail.operators.selection import FILTERS, SESSION_KEY, Selection
+from shoptrail.functions.logic import all_of
+from shoptrail.operators.selection import SESSION_KEY, Selection, filter_verdicts, filters_set_by
 from shoptrail.operators.sessions import with_profiles
+from shoptrail.operators.skew import Lane, SessionLanes
 from shoptrail.plans.tasks.analysis import Analysis, across_tasks
 from shoptrail.schemas import ACTION_COLUMNS
 from shoptrail.sources.tables import read_log, read_tasks, read_users
 from shoptrail.sources.tasks import decode_tasks, find_task, task_id_frame
-from shoptrail.storage.scratch import materialize
 
 SELECTED_COLUMNS = ("task_id", "session_id", "user_id", "visit_length", "step_length")
 
@@ -32,10 +32,15 @@ def actions_in_date_range(spark: SparkSession, source: str, task_id: int | None
 
 def filtered_session_actions(spark: SparkSession, source: str, task_id: int | None = None) -> DataFrame:
     """All in-range actions of a task's passing sessions, unchanged, as the base for further analysis."""
-    log = read_log(spark, source)
     selection = Selection([find_task(read_tasks(spark, source), task_id)])
-    passing = selection.passing(log, read_users(spark, source)).select("task_id", *SESSION_KEY)
-    return selection.actions(log, passing).select("task_id", F.col("date").alias("log_date"), *ACTION_COLUMNS)
+    log, users = selection.in_any_range(read_log(spark, source)), read_users(spark, source)
+
+    def of_passing_sessions(rows: DataFrame, lane: Lane) -> DataFrame:
+        passing = selection.passing(selection.sessions(rows), users)
+        return selection.actions(rows, passing.select("task_id", *SESSION_KEY), lane.join)
+
+    actions = SessionLanes(log).run(log, of_passing_sessions)
+    return actions.select("task_id", F.col("date").alias("log_date"), *ACTION_COLUMNS)
 
 
 def passing_session_detail(spark: SparkSession, source: str, task_id: int | None = None) -> DataFrame:
@@ -45,26 +50,28 @@ def passing_session_detail(spark: SparkSession, source: str, task_id: int | None
 
 def _filter_breakdown(analysis: Analysis) -> DataFrame:
     selection, log = analysis.selection, analysis.log
-    sessions = materialize(selection.sessions(log).select("range_id", "user_id", "keyword_hits", "category_hits"))
-    sizes = [
-        selection.by_range(log.groupBy("date").agg(F.count("*").alias("actions_in_range"))).drop("date"),
-        sessions.groupBy("range_id").agg(F.count("*").alias("sessions_in_range")),
-    ]
-    meets = {name: selection.meets(name) for name in FILTERS}
-    known = (
-        selection.by_task(with_profiles(sessions, analysis.users))
-        .select("task_id", *(condition.alias(name) for name, condition in meets.items()))
+    known, verdicts = F.col("known"), filter_verdicts()
+    session_counts = (
+        selection.by_task(with_profiles(selection.sessions(log), analysis.users, "left"))
         .groupBy("task_id")
         .agg(
-            F.count("*").alias("known_sessions"),
-            *(F.count_if(name).alias(f"by_{name}") for name in FILTERS),
-            F.count_if(all_of(map(F.col, FILTERS))).alias("passing_sessions"),
+            F.count("*").alias("sessions_in_range"),
+            F.count_if(known).alias("known_sessions"),
+            *(F.count_if(known & verdict).alias(f"by_{name}") for name, verdict in verdicts.items()),
+            F.count_if(all_of([known, *verdicts.values()])).alias("passing_sessions"),
         )
     )
-    counts = task_id_frame(log.sparkSession, analysis.tasks)
-    for part in [*(selection.by_task(size).drop("range_id") for size in sizes), known]:
-        counts = counts.unionByName(part, allowMissingColumns=True)
-    return counts.groupBy("task_id").agg(*sums(*counts.drop("task_id").columns)).fillna(0)
+    action_counts = (
+        selection.by_task(selection.by_range(log.groupBy("date").count()))
+        .groupBy("task_id")
+        .agg(F.sum("count").alias("actions_in_range"))
+    )
+    return (
+        task_id_frame(log.sparkSession, analysis.tasks)
+        .join(action_counts, "task_id", "left")
+        .join(session_counts, "task_id", "left")
+        .fillna(0)
+    )
 
 
 def task_filter_breakdown(spark: SparkSession, source: str) -> DataFrame:
@@ -76,9 +83,8 @@ def _sessions_meeting(spark: SparkSession, source: str, name: str) -> DataFrame:
     """For the tasks that set one filter, the sessions of known users that meet it, whatever the others say."""
 
     def meeting(analysis: Analysis) -> DataFrame:
-        conditions = analysis.selection.conditions
-        selection = Selection([task for task in analysis.tasks if name in conditions[task.task_id]])
-        return selection.passing(analysis.log, analysis.users, [name]).select(*SELECTED_COLUMNS)
+        selection = Selection([task for task in analysis.tasks if name in filters_set_by(task)])
+        return selection.passing(selection.sessions(analysis.log), analysis.users, [name]).select(*SELECTED_COLUMNS)
 
     return across_tasks(spark, source, meeting)
 

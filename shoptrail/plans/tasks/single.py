@@ -38,7 +38,7 @@ def _run(
     all_tables = result_tables(spark, output_folder(spark, output))
     tables = {name: all_tables[name] for name in names}
     store_results(log, users, [task], tables, Settings(seed=seed))
-    return {name: table.read(task.task_id) for name, table in tables.items()}
+    return {name: table.read([task.task_id]) for name, table in tables.items()}
 
 
 def top_session_detail(results: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search, log_date
 from shoptrail.functions.lists import has_junk
 from shoptrail.functions.logic import any_of, sums, total_of
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.sessions import with_profiles
 from shoptrail.schemas import ACTION_COLUMNS, ID_LIST_COLUMNS
 from shoptrail.sources.tables import read_log, read_users
 from shoptrail.storage.files import read_or_empty
@@ -39,7 +39,7 @@ def count_defects(log: DataFrame, users: DataFrame) -> DataFrame:
     )
     # Every signed-in row is taken for unknown until the much smaller table of users and days is looked up.
     return (
-        lookup_join(per_user, users.select("user_id", F.lit(True).alias("known")), ["user_id"], "left")
+        with_profiles(per_user, users, "left")
         .withColumn("unknown_user", F.when(F.col("known").isNull(), F.col("unknown_user")))
         .groupBy("log_date")
         .agg(*sums(*affected_rows))

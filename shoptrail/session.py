@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Opens a Spark session with the settings that suit these jobs, and keeps it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. Splitting skewed joins is what keeps a hot session or user off a single task.
@@ -17,3 +19,10 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
     """Opens a session. The master, memory and checkpoint folder come from ``settings`` or the cluster."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Submits independent writes at once, as none of them fills the cluster. Raises if any fails."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            outcome.result()

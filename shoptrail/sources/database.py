@@ -31,13 +31,14 @@ class Database:
         self._options = dict(options)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, **overrides: str) -> "Database":
         """The database that the session's configuration names."""
-        settings = spark.conf.getAll.items()
-        return cls(
-            spark,
-            {key.removeprefix(SETTING_PREFIX): value for key, value in settings if key.startswith(SETTING_PREFIX)},
-        )
+        configured = {
+            key.removeprefix(SETTING_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTING_PREFIX)
+        }
+        return cls(spark, configured | overrides)
 
     def read(self, table: str) -> DataFrame:
         """A table. Filters on it are evaluated by the database."""

@@ -40,12 +40,12 @@ class Task:
     end_date: date
     start_age: int | None = None
     end_age: int | None = None
-    professionals: Sequence[str] | None = None
-    cities: Sequence[str] | None = None
+    professionals: list[str] | None = None
+    cities: list[str] | None = None
     sex: str | None = None
-    keywords: Sequence[str] | None = None
-    category_ids: Sequence[int] | None = None
-    page_flow: Sequence[int] | None = None
+    keywords: list[str] | None = None
+    category_ids: list[int] | None = None
+    page_flow: list[int] | None = None
 
     @property
     def date_range(self) -> tuple[str, str]:

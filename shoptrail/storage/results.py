@@ -18,10 +18,10 @@ class TaskTable:
         self._path = path
         self._schema = schema
 
-    def read(self, task_id: int | None = None) -> DataFrame:
-        """The rows of one task, or of all."""
+    def read(self, task_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some tasks, or of all."""
         rows = read_or_empty(self._spark, self._path, self._schema)
-        return rows if task_id is None else rows.where(F.col("task_id") == task_id)
+        return rows if task_ids is None else rows.where(F.col("task_id").isin(*task_ids))
 
     def replace(self, rows: DataFrame, task_ids: Sequence[int]) -> None:
         """Makes ``rows`` the whole content of the table for these tasks, also where they are none."""

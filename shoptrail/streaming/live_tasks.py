@@ -11,9 +11,9 @@ from shoptrail.functions.logic import all_of, sums
 from shoptrail.operators.distribution import length_histograms
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.mentions import COUNTS, count_mentions, leading_categories
-from shoptrail.operators.selection import Selection, merged_facts
-from shoptrail.operators.sessions import with_visit_length
-from shoptrail.schemas import LOG, LONG, PROFILE_COLUMNS, TEXT, TOP_CATEGORIES, schema_of
+from shoptrail.operators.selection import Selection, filter_verdicts, merged_facts
+from shoptrail.operators.sessions import with_profiles, with_visit_length
+from shoptrail.schemas import LOG, LONG, TEXT, TOP_CATEGORIES, schema_of
 from shoptrail.sources.tables import read_tasks, read_users, stream_table
 from shoptrail.sources.tasks import Task, find_task
 from shoptrail.storage.files import read_or_empty
@@ -36,8 +36,7 @@ class LiveSessions:
 
     def __init__(self, spark: SparkSession, folder: str, task: Task, users: DataFrame):
         self.selection = Selection([task])
-        self._filters = self.selection.conditions[task.task_id].values()
-        self._profiles = users.select("user_id", *PROFILE_COLUMNS, F.lit(True).alias("known"))
+        self._users = users
         self._table = MergeTable(spark, f"{folder}/session", _SESSIONS, F.col("start_time").cast("date"))
 
     def read(self) -> DataFrame:
@@ -49,9 +48,9 @@ class LiveSessions:
 
         def judge(parts: DataFrame) -> DataFrame:
             merged = parts.groupBy("session_id").agg(*merged_facts(), F.max("passing").alias("passed"))
-            verdict = F.coalesce(all_of([F.col("known"), *self._filters]), F.lit(False))
+            verdict = F.coalesce(all_of([F.col("known"), *filter_verdicts().values()]), F.lit(False))
             return (
-                lookup_join(merged, self._profiles, ["user_id"], "left")
+                self.selection.by_task(with_profiles(merged, self._users, "left"))
                 .withColumn("passing", verdict)
                 .withColumn("reversed_in", F.when(F.col("passing") != F.col("passed"), batch))
             )
@@ -123,7 +122,7 @@ def stream_task_report(
         report.replace(length_histograms(passing, [task]), [task.task_id])
 
     run_stream(sessions.selection.in_any_range(log), folder, job, update, options)
-    return report.read(task.task_id)
+    return report.read([task.task_id])
 
 
 def stream_task_top_categories(
@@ -146,4 +145,4 @@ def stream_task_top_categories(
         ranking.replace(leading_categories(_of_task(counts.read(), task), ["task_id"]), [task.task_id])
 
     run_stream(sessions.selection.in_any_range(log), folder, job, update, options)
-    return leading_categories(ranking.read(task.task_id), ["task_id"])
+    return leading_categories(ranking.read([task.task_id]), ["task_id"])
