@@ -4,18 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import get_args
 
 from shoptrail.jobs import Job, all_jobs
 from shoptrail.session import open_session
 from shoptrail.sources.tables import SchemaMismatch
 from shoptrail.sources.tasks import TaskError
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions
-
-
-def _seconds(text: str) -> timedelta | None:
-    return None if text == "none" else timedelta(seconds=float(text))
+from shoptrail.streaming.runner import StreamOptions
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
@@ -26,11 +22,8 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     flag = "--" + option.name.replace("_", "-")
     kind, *_ = get_args(option.annotation) or (option.annotation,)
     if kind is StreamOptions:
-        parser.add_argument("--interval", type=_seconds, help="keep running, with a batch every so many seconds")
+        parser.add_argument("--interval", type=float, help="keep running, with a batch every so many seconds")
         parser.add_argument("--files-per-batch", type=int, help="the most new files to take at once")
-        parser.add_argument(
-            "--max-queue-delay", type=_seconds, default=CATCH_UP.max_queue_delay, help="in seconds, or none"
-        )
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     else:
@@ -58,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(argv)
     if hasattr(given, "interval"):
-        given.options = StreamOptions(given.interval, given.files_per_batch, given.max_queue_delay)
+        given.options = StreamOptions(given.interval, given.files_per_batch)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
 

@@ -22,8 +22,8 @@ class Bucket:
 
     def holds(self) -> Column:
         """Whether a session falls in the bucket."""
-        value = F.col(self.measure)
-        return value >= self.low if self.high is None else value.between(self.low, self.high)
+        bounds = f">= {self.low}" if self.high is None else f"BETWEEN {self.low} AND {self.high}"
+        return F.expr(f"{self.measure} {bounds}")
 
 
 # The report's buckets in column order: seconds for visits, rows for steps. A session of zero seconds or
@@ -47,9 +47,9 @@ BUCKETS = (
 )
 
 
-def two_decimal_share(part: Column, whole: Column) -> Column:
-    """``part / whole`` rounded half up to two decimals, or null if ``whole`` is 0.
+def two_decimal_share(part: str, whole: str) -> Column:
+    """Column ``part`` over column ``whole``, rounded half up to two decimals, or null if ``whole`` is 0.
 
     Integer arithmetic keeps exact halves exact: 3 of 40 is 0.08, though the double 0.075 lies just below.
     """
-    return F.when(whole > 0, F.call_function("div", part * 200 + whole, whole * 2) / 100)
+    return F.expr(f"(200 * {part} + {whole}) DIV nullif(2 * {whole}, 0) / 100")

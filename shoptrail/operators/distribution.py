@@ -22,11 +22,10 @@ def _bucket_counts(sessions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
 def length_shares(sessions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """One row per task: ``session_count`` and each bucket's share of it, null without sessions."""
-    total = F.col("total_sessions")
     return _bucket_counts(sessions, tasks).select(
         "task_id",
-        total.alias("session_count"),
-        *(two_decimal_share(F.col(bucket.name), total).alias(f"{bucket.name}_ratio") for bucket in BUCKETS),
+        F.col("total_sessions").alias("session_count"),
+        *(two_decimal_share(bucket.name, "total_sessions").alias(f"{bucket.name}_ratio") for bucket in BUCKETS),
     )
 
 

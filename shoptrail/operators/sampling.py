@@ -32,15 +32,13 @@ def hourly_quotas(sessions: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     per hour of the calendar, however many sessions there are.
     """
     task, day = Window.partitionBy("task_id"), Window.partitionBy("task_id", "start_date")
-    opens_day = F.col("start_hour") == F.min("start_hour").over(day)
     share = F.col("hour_sessions") / F.col("day_sessions")
     return (
         sessions_per_hour(sessions)
-        .repartition("task_id")
-        .withColumns({"day_sessions": F.sum("hour_sessions").over(day), "opens_day": opens_day})
-        .withColumn("per_day", F.floor(size / F.count_if("opens_day").over(task)))
+        .withColumn("per_day", F.floor(size / F.size(F.collect_set("start_date").over(task))))
+        .withColumn("day_sessions", F.sum("hour_sessions").over(day))
+        .select(*_STRATUM, "hour_sessions", "day_sessions", "per_day")
         .withColumn("quota", F.least(F.floor(share * F.col("per_day")), F.col("hour_sessions")))
-        .drop("opens_day")
     )
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.lists import ids
 from shoptrail.functions.logic import total_of
+from shoptrail.operators.sampling import SEED
 from shoptrail.operators.sessions import ACTION_COUNTS, action_counts, roll_up, timed_sessions
 from shoptrail.sources.tables import read_log, small_frame
 from shoptrail.storage.scratch import caching, materialize, output_folder
 
 MEASURES = ("visit_length", "step_length", *ACTION_COUNTS)
-RESTARTS = 3
 
 # Keeps a measure that hardly varies from making its slightest change look extreme.
 VARIANCE_FLOOR = 0.01
@@ -24,11 +24,12 @@ def _learn_centres(sessions: DataFrame, clusters: int) -> list[list[float]]:
     with caching() as cache:
         point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
         points = cache(sessions.groupBy(*MEASURES).count().select(point.alias("features"), "count"))
-        if points.isEmpty():
-            return []
-        models = [KMeans(k=clusters, seed=seed, weightCol="count", tol=0.01).fit(points) for seed in range(RESTARTS)]
-        best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+        first = points.take(clusters + 1)
+        if len(first) <= clusters:
+            return sorted(row.features.toArray().tolist() for row in first)
+        # Each seeding step finds at least one new candidate, and the fit fails if there are too few.
+        model = KMeans(k=clusters, initSteps=clusters, seed=SEED, weightCol="count", tol=0.01).fit(points)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def _distance_to(centre: list[float]) -> Column:

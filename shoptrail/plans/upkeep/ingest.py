@@ -87,7 +87,7 @@ def merge_once(table: MergeTable, actions: DataFrame, merge: Callable[[str, Data
     journal is written first, and an entry only counts once the table has committed its batch. Feeds may
     therefore overlap in any way, and the job may stop at any point.
     """
-    spark = actions.sparkSession
+    spark = table.spark
     journal = f"{table.path}/merged_messages"
     batch = f"feed-{uuid.uuid4().hex}"
     with scratch_tables(spark) as keep:

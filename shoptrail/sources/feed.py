@@ -7,6 +7,7 @@ trimmed. A message that is delivered again repeats its whole row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import action_time
 from shoptrail.functions.clock import HOUR, plus_seconds
 from shoptrail.functions.lists import is_id
 from shoptrail.functions.logic import any_of
@@ -58,7 +59,10 @@ def feed_actions(messages: DataFrame) -> DataFrame:
     return well_formed(messages.distinct())
 
 
-def is_on_time(time: Column) -> Column:
-    """Whether an action's time is at most two hours from when the queue got it, either way."""
-    received = F.col("received_at")
-    return time.between(plus_seconds(received, -ON_TIME_SECONDS), plus_seconds(received, ON_TIME_SECONDS))
+def on_time_actions(messages: DataFrame) -> DataFrame:
+    """The well-formed lines that are not replayed history, with their ``time``. Redeliveries stay.
+
+    An action is on time if its time is at most two hours from when the queue got it, either way.
+    """
+    bounds = (plus_seconds(F.col("received_at"), side * ON_TIME_SECONDS) for side in (-1, 1))
+    return well_formed(messages).withColumn("time", action_time()).where(F.col("time").between(*bounds))

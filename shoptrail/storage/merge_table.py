@@ -40,7 +40,7 @@ class MergeTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         self.path = path
-        self._spark = spark
+        self.spark = spark
         self._schema = StructType.fromDDL(schema)
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
         self._own_folders: dict[OwnFolder, int] = {}
@@ -49,6 +49,10 @@ class MergeTable:
         """The names of the batches that have been applied, in order."""
         return self._latest().batches
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(self._latest().folders)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
         paths = [
@@ -57,8 +61,8 @@ class MergeTable:
             if partitions is None or partition in partitions
         ]
         if not paths:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+            return empty_frame(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows fall."""
@@ -74,7 +78,7 @@ class MergeTable:
         latest = self._latest()
         if batch in latest.batches:
             return
-        folder = OwnFolder(self._spark, f"{self.path}/data", "version")
+        folder = OwnFolder(self.spark, f"{self.path}/data", "version")
         typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
         (
             rows.select(*typed, self._partition.alias(_PARTITION))
@@ -84,7 +88,7 @@ class MergeTable:
             .parquet(folder.path)
         )
         folders = {partition: name for partition, name in latest.folders.items() if partition not in partitions}
-        for name in Location(self._spark, folder.path).names():
+        for name in Location(self.spark, folder.path).names():
             if name.startswith(f"{_PARTITION}="):
                 folders[name.removeprefix(f"{_PARTITION}=")] = folder.name
         commit = _Commit(latest.number + 1, [*latest.batches, batch] if batch else latest.batches, folders)
@@ -106,14 +110,13 @@ class MergeTable:
         of those keys. Without it the changes replace the stored rows. Set ``keys_move`` if a key can be
         stored in another partition than its change falls in; the key columns are then searched for it.
         """
-        if batch in self.batches():
-            return
-        with scratch_tables(self._spark) as keep:
+        with scratch_tables(self.spark) as keep:
+            # Even a repeated batch is computed: a stream only saves its state when its rows are read.
             changes = keep(changes)
-            changed_keys = changes.select(*keys)
             touched = self.partitions_of(changes)
-            if not touched:
+            if batch in self.batches() or not touched:
                 return
+            changed_keys = changes.select(*keys)
             if keys_move:
                 touched |= self.partitions_of(self.read().join(changed_keys, list(keys), "left_semi"))
             stored = self.read(touched)
@@ -124,7 +127,7 @@ class MergeTable:
             self.replace(batch, unchanged.unionByName(changes.select(self._schema.names)), touched)
 
     def _commit_file(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/commits/{name}")
+        return Location(self.spark, f"{self.path}/commits/{name}")
 
     def _latest(self) -> _Commit:
         names = [name for name in self._commit_file("").names() if name.endswith(".json")]

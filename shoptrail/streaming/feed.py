@@ -1,37 +1,18 @@
-"""Reads the raw feed as a stream."""
+"""Loads the raw feed as it arrives."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_time
-from shoptrail.functions.clock import hour_start, plus_seconds, to_seconds
+from shoptrail.functions.clock import hour_start, plus_seconds
 from shoptrail.plans.upkeep.ingest import IngestedFeed
 from shoptrail.schemas import FEED
-from shoptrail.sources.feed import ON_TIME_SECONDS, is_on_time, well_formed
+from shoptrail.sources.feed import ON_TIME_SECONDS
 from shoptrail.sources.tables import stream_table
 from shoptrail.storage.scratch import output_folder
 from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 
-def on_time_actions(spark: SparkSession, source: str, options: StreamOptions, wanted: Column) -> DataFrame:
-    """The stream of well-formed actions that are ``wanted`` and not replayed history, each message once.
-
-    ``time`` is the wall-clock time. ``event_time`` is the same reading taken as UTC, because watermarks
-    need an instant. An on-time action lies within two hours of its arrival, so two of them that arrive in
-    order are at most four hours out of order; the watermark allows that on top of the queue's delay.
-    """
-    actions = (
-        well_formed(stream_table(spark, source, FEED, options.files_per_batch))
-        .withColumn("time", action_time())
-        .where(wanted & is_on_time(F.col("time")))
-        .withColumn("event_time", F.timestamp_seconds(to_seconds(F.col("time"))))
-    )
-    if options.max_queue_delay is not None:
-        seconds = 2 * ON_TIME_SECONDS + int(options.max_queue_delay.total_seconds()) + 1
-        actions = actions.withWatermark("event_time", f"{seconds} seconds")
-    return actions.dropDuplicates(["message_id", "event_time"])
-
-
 def _load_figures(store: IngestedFeed) -> DataFrame:
     accepted, time = F.col("status").isNull(), F.col("time")
     messages = (
@@ -58,5 +39,5 @@ def stream_feed_ingest(
     messages = stream_table(spark, source, FEED, options.files_per_batch)
     folder = output_folder(spark, output)
     store = IngestedFeed(spark, folder)
-    run_stream(messages, folder, "feed_ingest", lambda _, rows: store.add(rows), options)
+    run_stream(messages, f"{folder}/feed_ingest", lambda _, rows: store.add(rows), options)
     return _load_figures(store)

@@ -1,17 +1,18 @@
 """Sessions that grow, and close, while their actions stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_payment
 from shoptrail.operators.sessions import merged_extent, single_steps
 from shoptrail.operators.stretches import idle_slot, number_stretches
+from shoptrail.plans.upkeep.ingest import merge_once
 from shoptrail.plans.upkeep.session_table import SessionTable
-from shoptrail.schemas import LOG
+from shoptrail.schemas import FEED, LOG
+from shoptrail.sources.feed import on_time_actions
 from shoptrail.sources.tables import stream_table
 from shoptrail.storage.merge_table import MergeTable
 from shoptrail.storage.scratch import output_folder
-from shoptrail.streaming.feed import on_time_actions
 from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 _STRETCHES = """
@@ -27,13 +28,16 @@ def stream_session_rollup(
     log = stream_table(spark, source, LOG, options.files_per_batch)
     folder = output_folder(spark, output)
     sessions = SessionTable(spark, folder)
-    run_stream(log, folder, "session_rollup", sessions.add_log_rows, options)
+    run_stream(log, f"{folder}/session_rollup", sessions.add_log_rows, options)
     return sessions.read().drop("feed_steps")
 
 
+def _summarise(parts: DataFrame, group: str | Column) -> DataFrame:
+    return parts.groupBy("session_id", group).agg(*merged_extent(), F.bool_or("paid").alias("paid"))
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
-    numbered = number_stretches(pieces, "session_id", "stretch")
-    return numbered.groupBy("session_id", "stretch").agg(*merged_extent(), F.bool_or("paid").alias("paid"))
+    return _summarise(number_stretches(pieces, "session_id", "stretch"), "stretch")
 
 
 def stream_session_timeouts(
@@ -42,20 +46,19 @@ def stream_session_timeouts(
     """Keeps one row per stretch of a live session; more than 30 idle minutes end a stretch.
 
     Each batch is merged with the stored stretches of its sessions. Open stretches are therefore visible
-    at once, and an action that arrives out of order can join two of them.
+    at once, and an action that arrives out of order can join two of them, however long they have been closed.
     """
-    actions = on_time_actions(spark, source, options, F.col("session_id").isNotNull())
-    folder = output_folder(spark, output)
-    table = MergeTable(spark, f"{folder}/session_stretch", _STRETCHES, F.col("start_time").cast("date"))
-
-    def store(batch: str, rows: DataFrame) -> None:
-        pieces = (
-            single_steps(rows)
-            .groupBy("session_id", idle_slot(F.col("start_time")))
-            .agg(*merged_extent(), F.bool_or(is_payment()).alias("paid"))
-        )
+    actions = (
+        on_time_actions(stream_table(spark, source, FEED, options.files_per_batch))
+        .where(F.col("session_id").isNotNull())
+        .select("message_id", "received_at", "session_id", "user_id", "action_time", is_payment().alias("paid"))
+    )
+    path = f"{output_folder(spark, output)}/session_stretch"
+    table = MergeTable(spark, path, _STRETCHES, F.col("start_time").cast("date"))
+
+    def extend(batch: str, new_actions: DataFrame) -> None:
+        pieces = _summarise(single_steps(new_actions), idle_slot(F.col("start_time")))
         table.upsert(batch, pieces, ["session_id"], _join_pieces, keys_move=True)
 
-    needed = actions.select("session_id", "user_id", "action_time", "pay_category_ids")
-    run_stream(needed, folder, "session_timeouts", store, options)
+    run_stream(actions, path, lambda _, rows: merge_once(table, rows.distinct(), extend), options)
     return table.read()

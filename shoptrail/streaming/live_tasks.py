@@ -112,8 +112,9 @@ def stream_task_report(
     """Keeps a task's visit-length and step-length histograms stored and current as its sessions grow."""
     task = find_task(read_tasks(spark, source), task_id)
     log = stream_table(spark, source, LOG, options.files_per_batch)
-    folder, job = output_folder(spark, output), f"report_of_task_{task.task_id}"
-    sessions = LiveSessions(spark, f"{folder}/{job}", task, read_users(spark, source))
+    folder = output_folder(spark, output)
+    state = f"{folder}/live_report/{task.task_id}"
+    sessions = LiveSessions(spark, state, task, read_users(spark, source))
     report = TaskTable(spark, f"{folder}/session_length_histogram", _HISTOGRAMS)
 
     def update(batch: str, rows: DataFrame) -> None:
@@ -121,7 +122,7 @@ def stream_task_report(
         passing = _of_task(sessions.read().where("passing"), task)
         report.replace(length_histograms(passing, [task]), [task.task_id])
 
-    run_stream(sessions.selection.in_any_range(log), folder, job, update, options)
+    run_stream(sessions.selection.in_any_range(log), state, update, options)
     return report.read([task.task_id])
 
 
@@ -135,14 +136,15 @@ def stream_task_top_categories(
     """Keeps a task's rows in ``top10_category`` current, and returns them with their ranks."""
     task = find_task(read_tasks(spark, source), task_id)
     log = stream_table(spark, source, LOG, options.files_per_batch)
-    folder, job = output_folder(spark, output), f"categories_of_task_{task.task_id}"
-    sessions = LiveSessions(spark, f"{folder}/{job}", task, read_users(spark, source))
-    counts = LiveCategoryCounts(spark, f"{folder}/{job}", sessions)
+    folder = output_folder(spark, output)
+    state = f"{folder}/live_categories/{task.task_id}"
+    sessions = LiveSessions(spark, state, task, read_users(spark, source))
+    counts = LiveCategoryCounts(spark, state, sessions)
     ranking = result_tables(spark, folder)[TOP_CATEGORIES]
 
     def update(batch: str, rows: DataFrame) -> None:
         counts.add(batch, rows)
         ranking.replace(leading_categories(_of_task(counts.read(), task), ["task_id"]), [task.task_id])
 
-    run_stream(sessions.selection.in_any_range(log), folder, job, update, options)
+    run_stream(sessions.selection.in_any_range(log), state, update, options)
     return leading_categories(ranking.read([task.task_id]), ["task_id"])

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import HOUR, MINUTE, seconds_between, slot_number
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.payments import listed_products, with_next_payment
+from shoptrail.plans.upkeep.ingest import merge_once
+from shoptrail.schemas import FEED
+from shoptrail.sources.feed import on_time_actions
+from shoptrail.sources.tables import stream_table
 from shoptrail.storage.merge_table import MergeTable
-from shoptrail.storage.scratch import output_folder, scratch_tables
-from shoptrail.streaming.feed import on_time_actions
+from shoptrail.storage.scratch import output_folder
 from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 PAYMENT_SECONDS = 30 * MINUTE
@@ -33,7 +36,6 @@ class OrderBook:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self._orders = MergeTable(
             spark, f"{folder}/ordered_product", _ORDERS, slot_number(F.col("order_time"), _PARTITION_SECONDS)
         )
@@ -45,22 +47,23 @@ class OrderBook:
         """One row per message and ordered product, with a null ``pay_time`` while it is unpaid."""
         return self._orders.read()
 
-    def add(self, batch: str, actions: DataFrame) -> None:
-        """Stores a batch's orders and payments, and settles the orders of the hours around them."""
-        with scratch_tables(self._spark) as keep:
-            actions = keep(actions)
-            new_orders = listed_products(actions, "order", "message_id", "session_id")
-            new_payments = listed_products(actions, "pay", "session_id")
-            self._payments.upsert(batch, new_payments, new_payments.columns)
+    def add(self, actions: DataFrame) -> None:
+        """Stores the orders and payments of new messages, and settles the orders of the hours around them."""
+        merge_once(self._orders, actions.distinct(), self._settle)
 
-            paid_in = self._payments.partitions_of(new_payments)
-            touched = self._orders.partitions_of(new_orders) | paid_in | _shifted(paid_in, -1)
-            if touched:
-                orders = keep(self._orders.read(touched).drop("pay_time").unionByName(new_orders))
-                payments = self._payments.read(touched | _shifted(touched, 1))
-                matches = with_next_payment(orders.select(*_ORDER_KEY).distinct(), payments, "session_id")
-                prompt = matches.where(seconds_between(F.col("order_time"), F.col("pay_time")) <= PAYMENT_SECONDS)
-                self._orders.replace(batch, lookup_join(orders, prompt, _ORDER_KEY, "left"), touched)
+    def _settle(self, batch: str, actions: DataFrame) -> None:
+        new_orders = listed_products(actions, "order", "message_id", "session_id")
+        new_payments = listed_products(actions, "pay", "session_id")
+        self._payments.upsert(None, new_payments, new_payments.columns)
+
+        paid_in = self._payments.partitions_of(new_payments)
+        touched = self._orders.partitions_of(new_orders) | paid_in | _shifted(paid_in, -1)
+        if touched:
+            orders = self._orders.read(touched).drop("pay_time").unionByName(new_orders)
+            payments = self._payments.read(touched | _shifted(touched, 1))
+            matches = with_next_payment(orders.select(*_ORDER_KEY).distinct(), payments, "session_id")
+            prompt = matches.where(seconds_between(F.col("order_time"), F.col("pay_time")) <= PAYMENT_SECONDS)
+            self._orders.replace(batch, lookup_join(orders, prompt, _ORDER_KEY, "left"), touched)
 
 
 def stream_order_payments(
@@ -68,9 +71,12 @@ def stream_order_payments(
 ) -> DataFrame:
     """Keeps every ordered product with its first payment in the same session within 30 minutes, if any."""
     lists_products = F.col("order_product_ids").isNotNull() | F.col("pay_product_ids").isNotNull()
-    actions = on_time_actions(spark, source, options, F.col("session_id").isNotNull() & lists_products)
-    folder = output_folder(spark, output)
+    actions = (
+        on_time_actions(stream_table(spark, source, FEED, options.files_per_batch))
+        .where(F.col("session_id").isNotNull() & lists_products)
+        .select("message_id", "received_at", "session_id", "time", "order_product_ids", "pay_product_ids")
+    )
+    folder = f"{output_folder(spark, output)}/order_book"
     book = OrderBook(spark, folder)
-    needed = actions.select("message_id", "session_id", "time", "order_product_ids", "pay_product_ids")
-    run_stream(needed, folder, "order_payments", book.add, options)
+    run_stream(actions, folder, lambda _, rows: book.add(rows), options)
     return book.read()

@@ -1,73 +1,47 @@
 """Starts a stream and hands its batches to a job."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-
-logger = logging.getLogger(__name__)
-
-_REPORT_EVERY_SECONDS = 10
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream is run.
-
-    ``interval``: start a batch this often and run until stopped. Without it the job works off all that
-    has arrived and returns.
+    """How a stream is run. No result depends on it.
 
-    ``files_per_batch``: the most new files to take at once. Without it a batch takes all that are waiting,
-    and their order is of no account.
+    ``interval``: start a batch every so many seconds and run until stopped. Without it the job works off
+    all that has arrived and returns.
 
-    ``max_queue_delay``: how far a message's first delivery may lag behind those of earlier batches, by
-    ``received_at``. Jobs with a watermark keep their state this long. ``None`` keeps it for ever.
+    ``files_per_batch``: the most new files to take at once, for working off a large backlog in steps.
     """
 
-    interval: timedelta | None = None
+    interval: float | None = None
     files_per_batch: int | None = None
-    max_queue_delay: timedelta | None = timedelta(days=3)
 
 
 CATCH_UP = StreamOptions()
 
 
-def _report_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
-    """Logs the rows that newer batches left out as too old, and returns the last batch looked at."""
-    for progress in query.recentProgress:
-        if progress.batchId > after_batch and progress.numInputRows:
-            after_batch = progress.batchId
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                logger.warning(
-                    "Batch %d took %d rows beyond max_queue_delay for redeliveries", progress.batchId, dropped
-                )
-    return after_batch
-
-
 def run_stream(
-    stream: DataFrame, folder: str, job: str, handle: Callable[[str, DataFrame], None], options: StreamOptions
+    stream: DataFrame, folder: str, handle: Callable[[str, DataFrame], None], options: StreamOptions
 ) -> None:
     """Calls ``handle`` with a name for each batch and its new or updated rows.
 
-    After a stop, Spark repeats the unfinished batch with the same rows, and it gets the same name.
+    The checkpoint lies in ``folder``. After a stop, Spark repeats the unfinished batch with the same rows,
+    and it gets the same name.
     """
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoints/{job}")
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(lambda rows, number: handle(f"batch-{number}", rows))
     )
     if options.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{options.interval.total_seconds()} seconds")
+        writer = writer.trigger(processingTime=f"{options.interval} seconds")
     query = writer.start()
     try:
-        reported, finished = -1, False
-        while not finished:
-            finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
-            reported = _report_dropped_rows(query, reported)
+        query.awaitTermination()
     finally:
         query.stop()

@@ -1,47 +1,123 @@
 """Live counts per time window.
 
-Spark's state holds the counts of the open windows. Every batch passes on those that changed, and they
-replace the stored ones, so the tables include the latest hours without waiting for the watermark.
+Spark's state holds the message ids and the counts of the last day or so, bounded by a watermark. Every batch
+passes on the counts that changed, and they replace the stored ones, so the tables include the latest hours.
+
+A message from beyond the watermark is not lost. Spark leaves it out, but the job sees that it arrived, and
+counts the days that it can belong to again from the feed.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_order, is_payment, is_search
-from shoptrail.functions.clock import from_seconds
+from shoptrail.functions.clock import DAY, HOUR, from_seconds, hour_start, midnight, plus_seconds, to_seconds
+from shoptrail.functions.logic import any_of, sums
 from shoptrail.operators.mentions import COUNTS, TOP_SIZE, count_mentions
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.sources.tables import read_users
+from shoptrail.schemas import FEED
+from shoptrail.sources.feed import ON_TIME_SECONDS, on_time_actions
+from shoptrail.sources.tables import read_feed, read_users, stream_table
 from shoptrail.storage.merge_table import MergeTable
-from shoptrail.storage.scratch import output_folder
-from shoptrail.streaming.feed import on_time_actions
+from shoptrail.storage.scratch import output_folder, scratch_tables
 from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
-_CATEGORY_HOURS = "hour_start timestamp_ntz, category_id long, click_count long, order_count long, pay_count long"
-_TRENDS = "window_start timestamp_ntz, keyword_rank int, search_keyword string, search_count long"
-_USER_HOURS = "hour_start timestamp_ntz, user_id long, city string, action_count long, pay_actions long"
+WATERMARK_DAYS = 1
+
+# How far the start of a window of one hour can lie from the arrival of an on-time action in it.
+_REACH_SECONDS = ON_TIME_SECONDS + HOUR
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class WindowedCount:
+    """Keeps a table, stored by the day of its ``window_start``, current from the feed.
+
+    ``count`` aggregates the ``wanted`` actions by a window over ``event_time``, and must count each of them.
+    ``prepare`` turns counts into rows of the table. These replace the stored rows with the same ``keys``,
+    or are combined with them by ``merge``.
+    """
+
+    name: str
+    columns: str
+    keys: Sequence[str]
+    wanted: Column
+    count: Step
+    prepare: Step = lambda counts: counts
+    merge: Step | None = None
+
+    def run(self, spark: SparkSession, source: str, output: str | None, options: StreamOptions) -> DataFrame:
+        """Runs the stream and returns the table."""
+        messages = stream_table(spark, source, FEED, options.files_per_batch)
+        path, schema = f"{output_folder(spark, output)}/{self.name}", f"window_start timestamp_ntz, {self.columns}"
+        table = MergeTable(spark, path, schema, F.col("window_start").cast("date"))
+
+        def store(batch: str, rows: DataFrame) -> None:
+            with scratch_tables(spark) as keep:
+                rows, is_count = keep(rows), F.col("arrival_hour").isNull()
+                closed_days = _closed_days_reached(table, rows.where(~is_count))
+                table.upsert(batch, self.prepare(rows.where(is_count)), self.keys, self.merge)
+            if closed_days:
+                table.replace(None, self._recount(read_feed(spark, source), closed_days), closed_days)
+
+        arrivals = messages.select(hour_start(F.col("received_at")).alias("arrival_hour"))
+        run_stream(self._counts(messages).unionByName(arrivals, allowMissingColumns=True), path, store, options)
+        return table.read()
+
+    def _counts(self, messages: DataFrame) -> DataFrame:
+        """Serves for streams and tables alike. Watermarks need an instant, so the wall clock is taken as UTC."""
+        actions = (
+            on_time_actions(messages)
+            .where(self.wanted)
+            .withColumn("event_time", F.timestamp_seconds(to_seconds(F.col("time"))))
+            .withWatermark("event_time", f"{WATERMARK_DAYS} days")
+            .dropDuplicates(["message_id", "event_time"])
+        )
+        start = from_seconds(F.unix_seconds("window.start"))
+        return self.count(actions).withColumn("window_start", start).drop("window")
+
+    def _recount(self, feed: DataFrame, days: set[str]) -> DataFrame:
+        starts = [midnight(date.fromisoformat(day)) for day in days]
+        nearby = any_of(
+            F.col("received_at").between(plus_seconds(start, -_REACH_SECONDS), plus_seconds(start, DAY + _REACH_SECONDS))
+            for start in starts
+        )
+        return self.prepare(self._counts(feed.where(nearby)).where(F.col("window_start").cast("date").isin(*days)))
 
 
-def _window_start(name: str) -> Column:
-    return from_seconds(F.unix_seconds("window.start")).alias(name)
+def _closed_days_reached(table: MergeTable, arrivals: DataFrame) -> set[str]:
+    """The days that the arrivals can belong to and that the watermark may have reached already."""
+    stored_days = table.partitions()
+    if not stored_days:
+        return set()
+    last_closed = date.fromisoformat(max(stored_days)) - timedelta(days=WATERMARK_DAYS)
+    extremes = F.array(*(plus_seconds(F.col("arrival_hour"), side * _REACH_SECONDS) for side in (-1, 1)))
+    reached = table.partitions_of(arrivals.select(F.explode(extremes).alias("window_start")))
+    return {day for day in reached if day <= last_closed.isoformat()}
 
 
 def stream_hourly_category_counts(
     spark: SparkSession, source: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keeps the clicks, orders and payments per hour and category current from the live feed."""
-    actions = on_time_actions(spark, source, options, is_click() | is_order() | is_payment())
-    counts = count_mentions(actions, F.window("event_time", "1 hour")).select(
-        _window_start("hour_start"), "category_id", *COUNTS
+    counts = WindowedCount(
+        name="hourly_category_count",
+        columns=", ".join(f"{name} long" for name in ("category_id", *COUNTS)),
+        keys=["window_start", "category_id"],
+        wanted=is_click() | is_order() | is_payment(),
+        count=lambda actions: count_mentions(actions, F.window("event_time", "1 hour")),
     )
-    folder = output_folder(spark, output)
-    table = MergeTable(spark, f"{folder}/hourly_category_count", _CATEGORY_HOURS, F.col("hour_start").cast("date"))
+    return counts.run(spark, source, output, options).withColumnRenamed("window_start", "hour_start")
 
-    def store(batch: str, updated: DataFrame) -> None:
-        table.upsert(batch, updated, ["hour_start", "category_id"])
 
-    run_stream(counts, folder, "hourly_category_counts", store, options)
-    return table.read()
+def _count_searches(actions: DataFrame) -> DataFrame:
+    window = F.window("event_time", "1 hour", "15 minutes")
+    return actions.groupBy(window, "search_keyword").agg(F.count("*").alias("search_count"))
 
 
 def _most_searched(counts: DataFrame) -> DataFrame:
@@ -62,20 +138,21 @@ def stream_trending_keywords(
     Counts only grow, so a window's new top ten lie among its old top ten and the ten best keywords that
     the batch changed. Nothing more needs to be stored.
     """
-    counts = (
-        on_time_actions(spark, source, options, is_search())
-        .groupBy(F.window("event_time", "60 minutes", "15 minutes"), "search_keyword")
-        .agg(F.count("*").alias("search_count"))
-        .select(_window_start("window_start"), "search_keyword", "search_count")
+    trends = WindowedCount(
+        name="trending_keyword",
+        columns="keyword_rank int, search_keyword string, search_count long",
+        keys=["window_start"],
+        wanted=is_search(),
+        count=_count_searches,
+        prepare=_most_searched,
+        merge=_merge_trends,
     )
-    folder = output_folder(spark, output)
-    table = MergeTable(spark, f"{folder}/trending_keyword", _TRENDS, F.col("window_start").cast("date"))
+    return trends.run(spark, source, output, options)
 
-    def store(batch: str, updated: DataFrame) -> None:
-        table.upsert(batch, _most_searched(updated), ["window_start"], _merge_trends)
 
-    run_stream(counts, folder, "trending_keywords", store, options)
-    return table.read()
+def _count_per_user(actions: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("action_count"), F.count_if(is_payment()).alias("pay_actions")
+    return actions.groupBy(F.window("event_time", "1 hour"), "user_id").agg(*counts)
 
 
 def stream_city_traffic(
@@ -85,26 +162,18 @@ def stream_city_traffic(
 
     The stream counts per hour and user, and only then looks up the city: a busy account is one row by then.
     """
-    cities = read_users(spark, source).where(F.col("city").isNotNull()).select("user_id", "city")
-    counts = (
-        on_time_actions(spark, source, options, F.col("user_id").isNotNull())
-        .groupBy(F.window("event_time", "1 hour"), "user_id")
-        .agg(F.count("*").alias("action_count"), F.count_if(is_payment()).alias("pay_actions"))
-        .select(_window_start("hour_start"), "user_id", "action_count", "pay_actions")
+    cities = read_users(spark, source).select("user_id", "city")
+    user_hours = WindowedCount(
+        name="hourly_user_traffic",
+        columns="user_id long, city string, action_count long, pay_actions long",
+        keys=["window_start", "user_id"],
+        wanted=F.col("user_id").isNotNull(),
+        count=_count_per_user,
+        prepare=lambda counts: counts.join(cities, "user_id", "left"),
     )
-    folder = output_folder(spark, output)
-    table = MergeTable(spark, f"{folder}/hourly_user_traffic", _USER_HOURS, F.col("hour_start").cast("date"))
-
-    def store(batch: str, updated: DataFrame) -> None:
-        table.upsert(batch, updated.join(cities, "user_id"), ["hour_start", "user_id"])
-
-    run_stream(counts, folder, "city_traffic", store, options)
     return (
-        table.read()
-        .groupBy("hour_start", "city")
-        .agg(
-            F.sum("action_count").alias("action_count"),
-            F.count("*").alias("user_count"),
-            F.sum("pay_actions").alias("pay_actions"),
-        )
+        user_hours.run(spark, source, output, options)
+        .where(F.col("city").isNotNull())
+        .groupBy(F.col("window_start").alias("hour_start"), "city")
+        .agg(*sums("action_count"), F.count("*").alias("user_count"), *sums("pay_actions"))
     )

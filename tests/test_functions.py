@@ -78,5 +78,5 @@ def test_a_very_long_list_is_read_whole(evaluate):
 
 def test_exact_halves_go_up(spark):
     fractions = small_frame(spark, [(3, 40), (29, 200), (1, 3), (0, 0)], "part long, whole long")
-    shares = fractions.withColumn("share", two_decimal_share(F.col("part"), F.col("whole")))
+    shares = fractions.withColumn("share", two_decimal_share("part", "whole"))
     assert rows(shares) == [(0, 0, None), (1, 3, 0.33), (3, 40, 0.08), (29, 200, 0.15)]

@@ -105,6 +105,6 @@ def test_a_tiled_join_equals_a_plain_one(spark):
 
 def test_lanes_part_the_crawler_from_all_other_sessions(spark, odd_shop):
     log = read_log(spark, odd_shop)
-    marked = SessionLanes(log).run(log, lambda part, lane: part.select("session_id", F.lit(lane.is_hot)))
+    marked = SessionLanes(log).run(log, lambda part, lane: part.select("session_id", F.lit(lane.is_hot).alias("hot")))
     sessions = [session for (session,) in rows(log, "session_id") if session is not None]
     assert Counter(rows(marked)) == Counter((session, session == "crawler") for session in sessions)

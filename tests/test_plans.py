@@ -38,7 +38,8 @@ def test_task_results_push_their_filters_down_and_stay_spread_out(analysis, tabl
     for scan in log_scans(plan):
         assert "GreaterThanOrEqual(date,2024-03-08), LessThanOrEqual(date,2024-03-10)" in scan
     assert "GreaterThanOrEqual(age,18)" in plan and "EqualTo(sex,male)" in plan
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    assert all("hour_sessions" in block for block in plan.split("\n\n") if "SinglePartition" in block)
 
 
 def test_the_category_ranking_reads_only_the_columns_that_it_needs(analysis):

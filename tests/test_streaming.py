@@ -2,7 +2,6 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
 
 import pytest
 
@@ -36,13 +35,13 @@ STREAMS = [
 def stopping_after_second_batch(run_stream):
     """Stops when the batch has been stored but Spark has not noted that, so a restart repeats it."""
 
-    def run(stream, folder, job, handle, options):
+    def run(stream, folder, handle, options):
         def handle_and_stop(batch, batch_rows):
             handle(batch, batch_rows)
             if batch == "batch-1":
                 raise OSError("stopped by the test")
 
-        run_stream(stream, folder, job, handle_and_stop, options)
+        run_stream(stream, folder, handle_and_stop, options)
 
     return run
 
@@ -96,17 +95,17 @@ def test_a_payment_settles_orders_across_batches_and_partitions(spark, shop, out
     assert rows(matched, "product_id", "pay_time") == [(1, at(1790)), (2, None), (3, at(5))]
 
 
-@pytest.mark.parametrize(("delay", "clicks", "warned"), [(timedelta(0), 3, True), (None, 4, False)])
-def test_the_watermark_spares_on_time_actions_and_reports_what_it_leaves_out(
-    spark, shop, output, caplog, delay, clicks, warned
-):
-    source = shop(feed=[message(1, action("a", 7200, click_category_id=1), delay=-7200)])
-    add_file(source, FEED, [message(2, action("a", 0, click_category_id=1), delay=0)])
-    slowest, very_old = action("a", -7200, click_category_id=1), action("a", -30 * DAY, click_category_id=1)
-    add_file(source, FEED, [message(3, slowest, delay=7200), message(0, very_old)])
-    options = StreamOptions(files_per_batch=1, max_queue_delay=delay)
-    assert windows.stream_hourly_category_counts(spark, source, output, options).count() == clicks
-    assert ("max_queue_delay" in caplog.text) == warned
+def test_state_is_dropped_behind_the_watermark_but_no_message_is(spark, shop, output):
+    old, older, recent = (action("a", second, click_category_id=1) for second in (0, -DAY // 2 - 1, 30 * DAY))
+    source = shop(feed=[message(1, old), message(2, recent)])
+    windows.stream_hourly_category_counts(spark, source, output)
+    for operator in (0, 1):
+        state = spark.read.format("statestore").option("operatorId", operator)
+        assert state.load(f"{output}/hourly_category_count/checkpoint").count() == 1
+
+    add_file(source, FEED, [message(1, old), message(3, old), message(4, older, delay=7200), message(2, recent)])
+    counts = windows.stream_hourly_category_counts(spark, source, output)
+    assert rows(counts, "hour_start", "click_count") == [(at(-13 * 3600), 1), (at(0), 2), (at(30 * DAY), 1)]
 
 
 def test_a_live_stream_takes_new_files_until_it_is_stopped(spark, shop, output):
@@ -119,7 +118,7 @@ def test_a_live_stream_takes_new_files_until_it_is_stopped(spark, shop, output):
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        options = StreamOptions(interval=timedelta(seconds=0.5))
+        options = StreamOptions(interval=0.5)
         running = pool.submit(live_sessions.stream_session_rollup, spark, source, output, options)
         try:
             wait_for_steps(1)
