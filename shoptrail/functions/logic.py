@@ -1,4 +1,4 @@
-"""Combining any number of columns."""
+"""General helpers for putting column expressions together."""
 
 import operator
 from collections.abc import Iterable
@@ -26,3 +26,12 @@ def total_of(terms: Iterable[Column]) -> Column:
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up each named column under its own name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for a ``withColumn`` that is followed by filters on it.
+
+    The optimizer copies a plain expression into every filter that mentions it, which doubles the cost of
+    parsing text. It does not look through a generator.
+    """
+    return F.explode(F.array(value))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ranking import first_per_group
-from shoptrail.storage.scratch import materialize, scratch_tables
+from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 # A level that leaves more than this share of its nodes unmerged is the last.
 SETTLED_SHARE = 0.9
@@ -22,26 +21,37 @@ def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     return lookup_join(rows, communities, [column]).withColumn(column, F.col("_community")).drop("_community")
 
 
-def _sweep(edges: DataFrame, members: DataFrame, total_weight: float, only_upwards: bool) -> DataFrame:
+def _sweep(links: DataFrame, members: DataFrame, total_weight: float, only_upwards: bool) -> DataFrame:
     """Moves all nodes at once. Allowing only moves to larger communities keeps pairs from trading places."""
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    staying = members.select(F.col("node").alias("source"), F.col("community").alias("target"), F.lit(0).alias("weight"))
-    options = (
-        _relabel(edges.where(F.col("source") != F.col("target")), "target", members)
-        .unionByName(staying)
-        .groupBy(F.col("source").alias("node"), F.col("target").alias("option"))
-        .agg(*sums("weight"))
+    neighbours = lookup_join(members.select(F.col("node").alias("target"), "community"), volumes, ["community"])
+    volume, stays = F.col("volume"), F.col("stays")
+    expected_weight = F.col("degree") / total_weight * (volume - F.when(stays, F.col("degree")).otherwise(0))
+    choice = F.struct(volume, "community")
+    moves = F.greatest("best", "own") if only_upwards else F.col("best")
+    return (
+        lookup_join(links, neighbours, ["target"])
+        .groupBy("source", "degree", "community", "volume")
+        .agg(*sums("weight"), F.bool_or(F.col("source") == F.col("target")).alias("stays"))
+        .groupBy(F.col("source").alias("node"), "degree")
+        .agg(
+            F.max_by(choice, F.struct(F.col("weight") - expected_weight, "community")).alias("best"),
+            F.max(F.when(stays, choice)).alias("own"),
+        )
+        .select("node", "degree", moves["community"].alias("community"))
     )
-    options = lookup_join(options, volumes.toDF("option", "option_volume"), ["option"])
-    options = lookup_join(options, lookup_join(members, volumes, ["community"]), ["node"])
-    if only_upwards:
-        larger = F.col("option_volume") - F.col("volume")
-        options = options.where((larger > 0) | ((larger == 0) & (F.col("option") <= F.col("community"))))
-    stays = F.col("option") == F.col("community")
-    others = F.col("option_volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total_weight)
-    best = first_per_group(options.withColumn("gain", gain), ["node"], [F.desc("gain"), "option"])
-    return best.select("node", F.col("option").alias("community"), "degree")
+
+
+def _group_nodes(edges: DataFrame, sweeps: int, keep: Keep) -> DataFrame:
+    """One level: every node starts as a community of its own. A loop without weight lets it stay there."""
+    degrees = keep(edges.groupBy("source").agg(F.sum("weight").alias("degree")))
+    (total_weight,) = degrees.agg(F.sum("degree")).first()
+    loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
+    links = keep(lookup_join(edges.where(F.col("source") != F.col("target")), degrees, ["source"]).unionByName(loops))
+    members = degrees.select(F.col("source").alias("node"), "degree", F.col("source").alias("community"))
+    for sweep in range(sweeps):
+        members = keep(_sweep(links, members, total_weight, only_upwards=sweep % 2 == 0))
+    return members
 
 
 def find_communities(edges: DataFrame, sweeps: int = 3, max_levels: int = 6) -> DataFrame:
@@ -50,16 +60,10 @@ def find_communities(edges: DataFrame, sweeps: int = 3, max_levels: int = 6) ->
         assigned = None
         for _ in range(max_levels):
             edges = keep(edges)
-            members = keep(
-                edges.groupBy(F.col("source").alias("node"), F.col("source").alias("community")).agg(
-                    F.sum("weight").alias("degree")
-                )
-            )
-            node_count, total_weight = members.agg(F.count("*"), F.sum("degree")).first()
-            for sweep in range(sweeps):
-                members = keep(_sweep(edges, members, total_weight, only_upwards=sweep % 2 == 0))
+            members = _group_nodes(edges, sweeps, keep)
             assigned = members if assigned is None else _relabel(assigned, "community", members)
-            if members.select("community").distinct().count() >= SETTLED_SHARE * node_count:
+            node_count, community_count = members.agg(F.count("*"), F.count_distinct("community")).first()
+            if community_count >= SETTLED_SHARE * node_count:
                 break
             merged = _relabel(_relabel(edges, "source", members), "target", members)
             edges = merged.groupBy("source", "target").agg(*sums("weight"))

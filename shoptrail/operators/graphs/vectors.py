@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import total_of
-from shoptrail.operators.graphs.walks import with_shares
+from shoptrail.operators.graphs.walks import with_loops, with_shares
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.storage.scratch import materialize, scratch_tables
 
-DIMENSIONS = 32
+DIMENSIONS = 16
+
+# How much a node's own vector weighs in a step, beside 1 for all its neighbours together.
+OWN_WEIGHT = 0.5
 
 
 def _dot(left: str, right: str) -> Column:
@@ -25,11 +28,11 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
     return with_length.select("node", scaled.cast("array<float>").alias("vector"))
 
 
-def node_vectors(edges: DataFrame, steps: int = 4, seed: int = 0) -> DataFrame:
+def node_vectors(edges: DataFrame, steps: int = 3, seed: int = 0) -> DataFrame:
     """A unit ``vector`` per ``node``, close to those of nodes from which short walks reach the same places.
 
     This is a random projection of the walks (Chen et al., 2019): every node starts with a random vector,
-    and then repeatedly takes the weighted mean of its neighbours'. Edges must be given in both directions.
+    and then repeatedly mixes in those of its neighbours. Edges must be given in both directions.
     """
     random_vector = F.array(*(F.xxhash64("target", F.lit(seed), F.lit(axis)) / 2.0**63 for axis in range(DIMENSIONS)))
     mean = F.array(*(F.sum(F.col("vector")[axis] * F.col("share")) for axis in range(DIMENSIONS)))
@@ -38,7 +41,7 @@ def node_vectors(edges: DataFrame, steps: int = 4, seed: int = 0) -> DataFrame:
         return _unit_length(neighbours.groupBy(F.col("source").alias("node")).agg(mean.alias("vector")))
 
     with scratch_tables(edges.sparkSession) as keep:
-        links = keep(with_shares(edges))
+        links = keep(with_loops(with_shares(edges), edges.select("source").distinct().toDF("node"), OWN_WEIGHT))
         vectors = average(links.withColumn("vector", random_vector))
         for _ in range(steps - 1):
             vectors = average(lookup_join(links, keep(vectors).withColumnRenamed("node", "target"), ["target"]))

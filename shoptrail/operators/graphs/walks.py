@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.logic import sums
 from shoptrail.operators.joins import lookup_join
 from shoptrail.sources.tables import small_frame
 from shoptrail.storage.scratch import materialize, scratch_tables
@@ -20,37 +21,53 @@ def with_shares(edges: DataFrame) -> DataFrame:
     return lookup_join(edges, totals, ["source"]).withColumn("share", F.col("weight") / F.col("_total")).drop("_total")
 
 
+def with_loops(links: DataFrame, nodes: DataFrame, share: float) -> DataFrame:
+    """Adds a link from each ``node`` to itself, which carries the node's own values through a step."""
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(share).alias("share"))
+    return links.select(loops.columns).union(loops)
+
+
+def _push(links: DataFrame, active: DataFrame, damping: float, threshold: float) -> DataFrame:
+    """Adds each ``pending`` amount above the threshold to its node's ``score``, and passes it on damped."""
+    pending, is_loop = F.col("pending"), F.col("source") == F.col("target")
+    pushed = F.when(F.abs(pending) > threshold, pending).otherwise(0)
+    return (
+        lookup_join(links, active.withColumnRenamed("node", "source"), ["source"])
+        .where(is_loop | (pushed != 0))
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.sum(F.when(is_loop, F.col("score") + pushed).otherwise(0)).alias("score"),
+            F.sum(F.when(is_loop, pending - pushed).otherwise(pushed * damping * F.col("share"))).alias("pending"),
+        )
+    )
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, within a relative ``tolerance`` of its limit.
 
     Dead ends and random jumps both spread evenly, so the scores are proportional to the solution of
-    ``x = jump + damping * inflow(x)`` for any constant ``jump``. Steps thus need no global sum and can be
-    chained. If no score moves by more than ``e * jump`` in a step, all are within a factor ``1 ± e``.
+    ``x = jump + damping * inflow(x)`` for any constant ``jump``. Each node keeps what it still lacks to meet
+    that equation as ``pending``. Once none lacks more than ``e * jump``, all are within a factor ``1 ± e``,
+    so later steps only involve the few nodes that do.
     """
-    node, score = F.col("node"), F.col("score")
-    # A loop without weight keeps every node in the result, and hands on its score of the step before.
-    loops = nodes.select(node.alias("source"), node.alias("target"), F.lit(0.0).alias("share"))
+    score, pending = F.col("score"), F.col("pending")
     with scratch_tables(nodes.sparkSession) as keep:
-        links = keep(with_shares(edges).select(loops.columns).union(loops).withColumnRenamed("source", "node"))
-        scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+        links = keep(with_loops(with_shares(edges), nodes, 0.0))
+        jump = 1.0
+        state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(jump).alias("pending"))
         while True:
+            # Scaling the scores to a sum of 1 can double their error.
+            allowed = jump * tolerance / (2 + tolerance)
+            is_active = F.abs(pending) > allowed / 2
+            active = state.where(is_active)
             for _ in range(STEPS_PER_CHECK):
-                scores = (
-                    lookup_join(links, scores.select("node", "score"), ["node"])
-                    .groupBy("target")
-                    .agg(
-                        (jump + damping * F.sum(score * F.col("share"))).alias("score"),
-                        F.max(F.when(node == F.col("target"), score)).alias("before"),
-                    )
-                    .withColumnRenamed("target", "node")
-                )
-            scores = keep(scores)
-            change = score - F.col("before")
-            total, drift, largest = scores.agg(F.sum(score), F.avg(change), F.max(F.abs(change))).first()
-            if total is None or largest <= jump * tolerance / 2:
-                return materialize(scores.select("node", (score / total).alias("score")))
-            # Choosing the constant that holds the total steady removes the slowest part of the error.
-            jump -= drift
+                active = _push(links, active, damping, allowed / 2)
+            state = keep(state.where(~is_active).union(active).groupBy("node").agg(*sums("score", "pending")))
+            total, drift, largest = state.agg(F.sum(score), F.avg(pending), F.max(F.abs(pending))).first()
+            if total is None or largest <= allowed:
+                return materialize(state.select("node", (score / total).alias("score")))
+            # What all nodes lack alike would take longest to settle, and goes away by choosing another constant.
+            state, jump = state.withColumn("pending", pending - drift), jump - drift
 
 
 def _solve_as_matrix(states: DataFrame, moves: DataFrame) -> DataFrame:
@@ -77,7 +94,7 @@ def _solve_by_steps(states: DataFrame, moves: DataFrame, tolerance: float) -> Da
                 later = lookup_join(moves, ended.withColumnRenamed("node", "target"), ["target"]).select(
                     "source", success * F.col("share"), failure * F.col("share")
                 )
-                ended = states.union(later).groupBy("node").agg(F.sum(success), F.sum(failure)).toDF(*states.columns)
+                ended = states.union(later).groupBy("node").agg(*sums("success", "failure"))
             ended = keep(ended)
             unsettled = (success > 0) & (1 - success - failure > success * tolerance)
             hopeful, open_states = ended.agg(F.count_if(success > 0), F.count_if(unsettled)).first()

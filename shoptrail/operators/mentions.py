@@ -71,10 +71,10 @@ def leading_sessions(clicks: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     return top_per_group(clicks, ["task_id", "category_id"], order, size, "session_rank")
 
 
-def ranking_as_text(leaders: DataFrame, name: str) -> DataFrame:
-    """One row per task with the ids of its leading categories in ranking order, joined by commas."""
-    ranked = F.sort_array(F.collect_list(F.struct(*popularity_order())))
-    return leaders.groupBy("task_id").agg(comma_list(ranked["category_id"]).alias(name))
+def ranking_as_text() -> Column:
+    """An aggregate over the few leading categories of a group: their ids in ranking order, joined by commas."""
+    entries = F.collect_list(F.when(F.col("category_id").isNotNull(), F.struct(*popularity_order())))
+    return comma_list(F.sort_array(entries)["category_id"])
 
 
 def home_categories(log: DataFrame) -> DataFrame:

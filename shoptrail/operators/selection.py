@@ -1,6 +1,6 @@
 """Selects the sessions of a batch of tasks in one pass over the log.
 
-The date range cuts *actions*, so a session that straddles it is shortened. All other filters judge whole
+The date range cuts *actions*, so a session that straddles it is shortened. All other filters test whole
 *sessions*, and a passing session brings along all its in-range actions.
 
 Date ranges enter the plan as literals, so that they prune the scan of the log. Tasks with equal dates share

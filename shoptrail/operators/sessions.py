@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search, keyword
 from shoptrail.functions.clock import seconds_between
+from shoptrail.functions.logic import computed_once
 from shoptrail.operators.joins import lookup_join
 from shoptrail.schemas import PROFILE_COLUMNS
 
@@ -71,7 +72,7 @@ def timed_actions(log: DataFrame, *required: str) -> DataFrame:
     """The rows with a valid ``time`` and a value in each of the ``required`` columns."""
     for name in required:
         log = log.where(F.col(name).isNotNull())
-    return log.withColumn("time", action_time()).where(F.col("time").isNotNull())
+    return log.withColumn("time", computed_once(action_time())).where(F.col("time").isNotNull())
 
 
 def with_profiles(rows: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:

@@ -22,6 +22,9 @@ from shoptrail.storage.scratch import materialize
 # _short_paths keeps exactly the patterns up to this length.
 LONGEST_PATTERN = 4
 
+# A prefix is only mined within one task once the paths that continue it hold no more pages than this.
+PAGES_PER_TASK = 1_000_000
+
 
 def _page_visits(log: DataFrame, lane: Lane) -> DataFrame:
     """The paths with each run of the same page reduced to its first step."""
@@ -63,9 +66,14 @@ def page_patterns(log: DataFrame, min_support: Fraction = Fraction("0.05")) -> D
     visits = materialize(lanes.run(log, _page_visits))
     path_count = visits.select("session_id").distinct().count()
     needed = max(1, math.ceil(min_support * path_count))
-    common = visits.groupBy("page_id").agg(F.count_distinct("session_id").alias("paths")).where(F.col("paths") >= needed)
-    paths = materialize(lanes.run(lookup_join(visits, materialize(common), ["page_id"], "left_semi"), _short_paths))
-    miner = PrefixSpan(minSupport=support_for(needed, paths.count()), maxPatternLength=LONGEST_PATTERN)
+    reach = visits.groupBy("page_id").agg(F.count_distinct("session_id").alias("paths"))
+    common = materialize(reach.where(F.col("paths") >= needed))
+    paths = materialize(lanes.run(lookup_join(visits, common, ["page_id"], "left_semi"), _short_paths))
+    miner = PrefixSpan(
+        minSupport=support_for(needed, paths.count()),
+        maxPatternLength=LONGEST_PATTERN,
+        maxLocalProjDBSize=PAGES_PER_TASK,
+    )
     return (
         miner.findFrequentSequentialPatterns(paths.repartition(shuffle_partitions(log)))
         .where(F.size("sequence") > 1)

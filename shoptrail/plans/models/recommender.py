@@ -40,7 +40,7 @@ def click_history(log: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _profiles(history: DataFrame, width: int) -> DataFrame:
-    """One row per user: the ``places`` and ``interests`` of their modelled categories, and how many they have ``seen``."""
+    """Per user: the ``places`` and ``interests`` of their modelled categories, and how many they have ``seen``."""
     entries = F.collect_list(F.when(F.col("place") < width, F.struct("place", "interest")))
     return history.groupBy("user_id").agg(
         entries["place"].alias("places"), entries["interest"].alias("interests"), F.count("*").alias("seen")
@@ -68,14 +68,16 @@ def _learn_weights(profiles: DataFrame, width: int) -> np.ndarray:
 
 
 def _best_modelled(profiles: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
+    """Each user's best unseen modelled categories, with scores between -1 and 1."""
     shared = profiles.sparkSession.sparkContext.broadcast(weights)
 
     def best_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             interests = np.zeros((len(batch), len(shared.value)))
             interests[batch["places"].value_parent_indices(), batch["places"].flatten()] = batch["interests"].flatten()
-            # Cutting off the last digits lets equal scores fall in order of popularity, whatever the partitioning.
-            scores = np.where(interests > 0, -np.inf, np.tanh(interests @ shared.value).round(10))
+            # Without their last digits, equal scores fall in order of popularity whatever the partitioning.
+            predicted = np.around(interests @ shared.value, 10)
+            scores = np.where(interests > 0, -np.inf, predicted / (1 + np.abs(predicted)))
             places = np.argsort(-scores, axis=1, kind="stable")[:, :size]
             users = batch["user_id"].to_numpy().repeat(places.shape[1])
             best = np.take_along_axis(scores, places, axis=1)
@@ -110,8 +112,8 @@ def recommend_categories(
     profiles = materialize(_profiles(history, width))
 
     path = f"{output_folder(spark, output)}/category_recommender"
-    learned = small_frame(spark, enumerate(_learn_weights(profiles, width).tolist()), "place long, weights array<double>")
-    model = catalogue.join(learned, "place", "left")
+    learned = enumerate(_learn_weights(profiles, width).tolist())
+    model = catalogue.join(small_frame(spark, learned, "place long, weights array<double>"), "place", "left")
     model.write.mode("overwrite").parquet(path)
 
     stored = spark.read.schema(model.schema).parquet(path)

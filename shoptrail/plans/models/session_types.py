@@ -11,7 +11,7 @@ from shoptrail.functions.logic import total_of
 from shoptrail.operators.sampling import SEED
 from shoptrail.operators.sessions import ACTION_COUNTS, action_counts, roll_up, timed_sessions
 from shoptrail.sources.tables import read_log, small_frame
-from shoptrail.storage.scratch import caching, materialize, output_folder
+from shoptrail.storage.scratch import materialize, output_folder
 
 MEASURES = ("visit_length", "step_length", *ACTION_COUNTS)
 
@@ -21,14 +21,13 @@ VARIANCE_FLOOR = 0.01
 
 def _learn_centres(sessions: DataFrame, clusters: int) -> list[list[float]]:
     """K-means over the distinct points, weighted by their sessions; there are far fewer points than sessions."""
-    with caching() as cache:
-        point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
-        points = cache(sessions.groupBy(*MEASURES).count().select(point.alias("features"), "count"))
-        first = points.take(clusters + 1)
-        if len(first) <= clusters:
-            return sorted(row.features.toArray().tolist() for row in first)
-        # Each seeding step finds at least one new candidate, and the fit fails if there are too few.
-        model = KMeans(k=clusters, initSteps=clusters, seed=SEED, weightCol="count", tol=0.01).fit(points)
+    point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
+    points = materialize(sessions.groupBy(*MEASURES).count()).select(point.alias("features"), "count")
+    first = points.take(clusters + 1)
+    if len(first) <= clusters:
+        return sorted(row.features.toArray().tolist() for row in first)
+    # Each seeding step finds at least one new candidate, and the fit fails if there are too few.
+    model = KMeans(k=clusters, initSteps=clusters, seed=SEED, weightCol="count", tol=0.01).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

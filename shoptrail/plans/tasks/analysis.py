@@ -23,7 +23,7 @@ from shoptrail.session import run_together
 from shoptrail.sources.tables import read_log, read_tasks, read_users
 from shoptrail.sources.tasks import Task, for_all_tasks
 from shoptrail.storage.results import TaskTable
-from shoptrail.storage.scratch import Keep, caching
+from shoptrail.storage.scratch import Keep, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -119,8 +119,8 @@ def store_results(
     task_ids = [task.task_id for task in tasks]
     reuses_nothing = list(tables) in ([SESSION_STATS], [TOP_CATEGORIES])
     sample_from_detail = SESSION_SAMPLE in tables and SESSION_DETAIL in tables
-    with caching() as cache:
-        analysis = Analysis(log, users, tasks, settings, None if reuses_nothing else cache)
+    with scratch_tables(log.sparkSession) as keep:
+        analysis = Analysis(log, users, tasks, settings, None if reuses_nothing else keep)
         run_together(
             log.sparkSession,
             [

@@ -37,7 +37,8 @@ def refresh(
 
 def _key_figures(tables: Mapping[str, TaskTable], moment: str) -> DataFrame:
     counts = tables[SESSION_STATS].read().select("task_id", F.col("session_count").alias(f"sessions_{moment}"))
-    return counts.join(ranking_as_text(tables[TOP_CATEGORIES].read(), f"top_{moment}"), "task_id", "left")
+    rankings = tables[TOP_CATEGORIES].read().groupBy("task_id").agg(ranking_as_text().alias(f"top_{moment}"))
+    return counts.join(rankings, "task_id", "left")
 
 
 def refresh_stale_tasks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

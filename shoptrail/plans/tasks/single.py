@@ -6,11 +6,13 @@ midway, replaces this task's rows and leaves those of other tasks alone.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import hour_label
+from shoptrail.functions.logic import sums
 from shoptrail.operators.mentions import leading_categories, leading_sessions, ranking_as_text
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sampling import SAMPLE_SIZE, SEED, draw_order
@@ -47,20 +49,26 @@ def top_session_detail(results: Mapping[str, DataFrame]) -> DataFrame:
     return detail.join(results[TOP_SESSIONS], ["task_id", "session_id"], "left_semi").select(detail.columns)
 
 
-def summarise_results(results: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of key figures for each task in the stored results."""
-    sampled = results[SESSION_SAMPLE].groupBy("task_id").agg(F.count("*").alias("sampled_sessions"))
-    top_sessions = (
-        results[TOP_SESSIONS]
-        .groupBy("task_id")
-        .agg(F.count("*").alias("top_session_rows"), F.sum("click_count").alias("top_session_clicks"))
-    )
+def summarise_results(results: Mapping[str, DataFrame], **counted: DataFrame) -> DataFrame:
+    """One row of key figures for each task in the stored results, and the number of its ``counted`` rows."""
+    one = F.lit(1)
+    parts = [
+        results[SESSION_STATS].select("task_id", "session_count"),
+        results[SESSION_SAMPLE].select("task_id", one.alias("sampled_sessions")),
+        results[TOP_CATEGORIES],
+        results[TOP_SESSIONS].select(
+            "task_id", one.alias("top_session_rows"), F.col("click_count").alias("top_session_clicks")
+        ),
+        *(rows.select("task_id", one.alias(name)) for name, rows in counted.items()),
+    ]
     return (
-        results[SESSION_STATS]
-        .select("task_id", "session_count")
-        .join(sampled, "task_id", "left")
-        .join(ranking_as_text(results[TOP_CATEGORIES], "top_category_ids"), "task_id", "left")
-        .join(top_sessions, "task_id", "left")
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("task_id")
+        .agg(
+            *sums("session_count", "sampled_sessions"),
+            ranking_as_text().alias("top_category_ids"),
+            *sums("top_session_rows", "top_session_clicks", *counted),
+        )
         .fillna(0)
     )
 
@@ -70,12 +78,7 @@ def run_task(
 ) -> DataFrame:
     """Writes all five result tables of a task and returns one row of key figures read back from them."""
     results = _run(spark, source, output, task_id, RESULT_SCHEMAS, seed)
-    return summarise_results(results).withColumns(
-        {
-            "top_detail_rows": top_session_detail(results).agg(F.count("*")).scalar(),
-            "detail_rows": results[SESSION_DETAIL].agg(F.count("*")).scalar(),
-        }
-    )
+    return summarise_results(results, top_detail_rows=top_session_detail(results), detail_rows=results[SESSION_DETAIL])
 
 
 def session_stats_report(

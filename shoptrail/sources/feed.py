@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import action_time
 from shoptrail.functions.clock import HOUR, plus_seconds
 from shoptrail.functions.lists import is_id
-from shoptrail.functions.logic import any_of
+from shoptrail.functions.logic import any_of, computed_once
 from shoptrail.schemas import INPUT_SCHEMAS, LOG, LONG
 
 ACCEPTED = "ok"
@@ -38,10 +38,8 @@ def parse_lines(messages: DataFrame) -> DataFrame:
     typed = {
         column.name: F.when(is_accepted(), fields[column.name].try_cast(column.dataType)) for column in _LOG_SCHEMA
     }
-    # Exploding one element splits each line once. As a plain column, the split would be copied into
-    # every field that a later filter mentions.
-    split = messages.withColumn("_fields", F.explode(F.array(F.split("line", "\t"))))
-    return split.withColumn("status", status).withColumns(typed).drop("_fields")
+    split = messages.withColumn("_fields", computed_once(F.split("line", "\t")))
+    return split.withColumn("status", computed_once(status)).withColumns(typed).drop("_fields")
 
 
 def is_accepted() -> Column:
@@ -65,4 +63,5 @@ def on_time_actions(messages: DataFrame) -> DataFrame:
     An action is on time if its time is at most two hours from when the queue got it, either way.
     """
     bounds = (plus_seconds(F.col("received_at"), side * ON_TIME_SECONDS) for side in (-1, 1))
-    return well_formed(messages).withColumn("time", action_time()).where(F.col("time").between(*bounds))
+    timed = well_formed(messages).withColumn("time", computed_once(action_time()))
+    return timed.where(F.col("time").between(*bounds))

@@ -11,15 +11,16 @@ class Location:
     """A path on the cluster's file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = path
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder."""
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file."""
         return self._system.isFile(self._path)
 
     def names(self) -> list[str]:
@@ -29,38 +30,34 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Creates a small file that appears whole or not at all, and refuses to replace one."""
-        draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft._path, False)
-        try:
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(self._text)
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(self.path)
 
 
-class OwnFolder:
-    """A folder with a fresh random name, made by this run. Nothing else can be removed through this class."""
+class OwnFolder(Location):
+    """A folder with a fresh random name, made by this run. Only such folders can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
-        self.path = f"{parent.rstrip('/')}/{self.name}"
-        self._location = Location(spark, self.path)
-        self._location._system.mkdirs(self._location._path)
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self._system.mkdirs(self._path)
 
     def remove(self) -> None:
-        self._location._system.delete(self._location._path, True)
+        """Removes the folder now."""
+        self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self._location._system.deleteOnExit(self._location._path)
+        """Removes the folder when the application ends."""
+        self._system.deleteOnExit(self._path)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results that are used more than once.
 
-Both ways of keeping them survive the loss of an executor: cached frames keep their lineage, and
-materialized ones lie in the shared folder that ``spark.checkpoint.dir`` names.
+They are written as Parquet to the shared folder that ``spark.checkpoint.dir`` names. Unlike cached frames,
+they outlive a lost executor, take no memory from the jobs, and keep the plans that build on them short.
 """
 
 import logging
@@ -46,7 +46,7 @@ def _write_and_read(rows: DataFrame, folder: OwnFolder, spark: SparkSession) ->
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once into a scratch table that lasts until the application ends.
 
-    Besides cutting the lineage, this lets later reads prune columns and tells Spark the true size.
+    Later reads prune its columns, and Spark knows its true size when it plans a join.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "shoptrail-scratch")
@@ -65,15 +65,3 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
             return _write_and_read(rows, folder, spark)
 
         yield keep
-
-
-@contextmanager
-def caching() -> Iterator[Keep]:
-    """Gives a function that caches frames until the block ends."""
-    with ExitStack() as cleanup:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            cleanup.callback(rows.unpersist)
-            return rows.persist()
-
-        yield keep

@@ -44,9 +44,9 @@ class LiveSessions:
         return with_visit_length(self._table.read())
 
     def add(self, batch: str, rows: DataFrame) -> None:
-        """Extends the sessions of a batch of log rows and judges them anew."""
+        """Extends the sessions of a batch of log rows and applies the filters anew."""
 
-        def judge(parts: DataFrame) -> DataFrame:
+        def decide(parts: DataFrame) -> DataFrame:
             merged = parts.groupBy("session_id").agg(*merged_facts(), F.max("passing").alias("passed"))
             verdict = F.coalesce(all_of([F.col("known"), *filter_verdicts().values()]), F.lit(False))
             return (
@@ -55,7 +55,7 @@ class LiveSessions:
                 .withColumn("reversed_in", F.when(F.col("passing") != F.col("passed"), batch))
             )
 
-        self._table.upsert(batch, self.selection.sessions(rows), ["session_id"], judge, keys_move=True)
+        self._table.upsert(batch, self.selection.sessions(rows), ["session_id"], decide, keys_move=True)
 
 
 class LiveCategoryCounts:

@@ -82,14 +82,15 @@ class WindowedCount:
         return self.count(actions).withColumn("window_start", start).drop("window")
 
     def _recount(self, feed: DataFrame, days: set[str]) -> DataFrame:
-        starts = [midnight(date.fromisoformat(day)) for day in days]
-        nearby = any_of(
-            F.col("received_at").between(plus_seconds(start, -_REACH_SECONDS), plus_seconds(start, DAY + _REACH_SECONDS))
-            for start in starts
-        )
+        nearby = any_of(_received_near(date.fromisoformat(day)) for day in days)
         return self.prepare(self._counts(feed.where(nearby)).where(F.col("window_start").cast("date").isin(*days)))
 
 
+def _received_near(day: date) -> Column:
+    first, last = (plus_seconds(midnight(day), seconds) for seconds in (-_REACH_SECONDS, DAY + _REACH_SECONDS))
+    return F.col("received_at").between(first, last)
+
+
 def _closed_days_reached(table: MergeTable, arrivals: DataFrame) -> set[str]:
     """The days that the arrivals can belong to and that the watermark may have reached already."""
     stored_days = table.partitions()

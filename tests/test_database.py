@@ -36,7 +36,8 @@ def one_category(spark):
 
 
 def table_names(database):
-    return {name.lower() for name, kind in rows(database.read("sys.systables"), "TABLENAME", "TABLETYPE") if kind == "T"}
+    listed = rows(database.read("sys.systables"), "TABLENAME", "TABLETYPE")
+    return {name.lower() for name, kind in listed if kind == "T"}
 
 
 def test_the_database_gets_the_same_rows_as_parquet(spark, database, shop, output):

@@ -61,7 +61,7 @@ def test_sketches_stay_close_for_large_audiences(spark):
 
 
 def test_heavy_keywords_are_all_found(spark, source):
-    exact = dict(sql(source, "SELECT search_keyword, count(*) FROM user_visit_action WHERE search_keyword <> '' GROUP BY 1"))
+    exact = dict(sql(source, "SELECT keyword, count(*) FROM actions WHERE is_search GROUP BY 1", "actions"))
     total = sum(exact.values())
     found = rows(keywords.approx_heavy_keywords(spark, source))
     assert {keyword for keyword, count in exact.items() if count > 0.002 * total} <= {row[0] for row in found}

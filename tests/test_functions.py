@@ -55,8 +55,8 @@ def test_the_hour_that_the_session_zone_skips_is_an_ordinary_hour(evaluate):
 
 def test_id_lists_agree_with_a_token_by_token_reading(evaluate):
     chance = random.Random(0)
-    near_the_limits = [sign * 2**63 + step * 10**power for sign in (1, -1) for step in (-1, 0, 1) for power in range(20)]
-    tokens = ["", "x", " 1", "1 ", "1\n", "+1", "-", "1-", "1.5", "１", "0", "-0", "0" * 30 + "7", *map(str, near_the_limits)]
+    huge = [sign * 2**63 + step * 10**power for sign in (1, -1) for step in (-1, 0, 1) for power in range(20)]
+    tokens = ["", "x", " 1", "1 ", "1\n", "+1", "-", "1-", "1.5", "１", "0", "-0", "0" * 30 + "7", *map(str, huge)]
     texts = {*tokens, *(",".join(chance.choices(tokens, k=4)) for _ in range(500))}
 
     def read(text):
@@ -65,7 +65,8 @@ def test_id_lists_agree_with_a_token_by_token_reading(evaluate):
 
     assert evaluate(lists.ids, texts) == {text: read(text) for text in texts}
     assert evaluate(lists.has_id, texts) == {text: bool(read(text)) for text in texts}
-    assert evaluate(lists.has_junk, texts) == {text: text != "" and len(read(text)) <= text.count(",") for text in texts}
+    with_junk = {text for text in texts if text and len(read(text)) <= text.count(",")}
+    assert evaluate(lists.has_junk, texts) == {text: text in with_junk for text in texts}
     assert evaluate(lists.is_id, tokens) == {token: bool(read(token)) for token in tokens}
 
 

@@ -110,7 +110,8 @@ def test_payment_chances_are_those_of_the_solved_chain(spark, shop, dense_states
         source,
         """SELECT page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY place), paid_at IS NOT NULL
            FROM page_views
-           LEFT JOIN (SELECT session_id, min(time) AS paid_at FROM actions WHERE is_payment GROUP BY 1) USING (session_id)
+           LEFT JOIN (SELECT session_id, min(time) AS paid_at FROM actions WHERE is_payment GROUP BY 1)
+           USING (session_id)
            WHERE paid_at IS NULL OR time < paid_at""",
         "actions",
         "page_views",

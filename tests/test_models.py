@@ -72,7 +72,7 @@ def test_recommendations_beat_the_most_popular_categories(spark, medium_shop, ou
         "actions",
     ):
         (past if is_past else future)[user_id].add(category)
-    for user_id, category in rows(recommender.recommend_categories(spark, medium_shop, output), "user_id", "category_id"):
+    for user_id, _, category, _ in rows(recommender.recommend_categories(spark, medium_shop, output)):
         recommended[user_id].add(category)
     assert {user_id: len(chosen - past[user_id]) for user_id, chosen in recommended.items()} == dict.fromkeys(past, 10)
 
@@ -94,7 +94,8 @@ def test_recommendations_reach_beyond_the_modelled_categories(spark, shop, outpu
 
 
 def test_the_forecast_beats_a_constant(spark, medium_shop):
-    hours = dict(sql(medium_shop, "SELECT date_trunc('hour', start_time), count(*) FROM sessions GROUP BY 1", "sessions"))
+    starts_per_hour = "SELECT date_trunc('hour', start_time), count(*) FROM sessions GROUP BY 1"
+    hours = dict(sql(medium_shop, starts_per_hour, "sessions"))
     week = rows(forecast.forecast_hourly_sessions(spark, medium_shop))
     assert [actual for _, actual, _ in week] == [hours.get(hour, 0) for hour, _, _ in week]
     constant = sum(count for hour, count in hours.items() if hour and hour < week[0][0]) / (21 * 24)

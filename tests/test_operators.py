@@ -99,7 +99,7 @@ def test_a_lookup_join_is_split_where_a_plain_join_is_not(spark, configure):
 
 
 def test_a_tiled_join_equals_a_plain_one(spark):
-    left, right = (spark.range(60).select((F.col("id") ** 2 % 4).alias("key"), F.col("id").alias(side)) for side in "ab")
+    left, right = (spark.range(60).selectExpr("id * id % 4 AS key", f"id AS {side}") for side in "ab")
     assert rows(join_in_tiles(left, right, "key", tile_rows=4)) == rows(left.join(right, "key"))
 
 

@@ -49,7 +49,8 @@ def test_the_category_ranking_reads_only_the_columns_that_it_needs(analysis):
 
 
 def test_top_lists_are_cut_before_their_shuffle(analysis):
-    assert re.search(r"click_count#\d+L DESC.*row_number\(\), 10, Partial", physical_plan(analysis.result(TOP_SESSIONS)))
+    plan = physical_plan(analysis.result(TOP_SESSIONS))
+    assert re.search(r"click_count#\d+L DESC.*row_number\(\), 10, Partial", plan)
 
 
 def test_all_tasks_share_one_scan_of_the_log(spark, small_shop):

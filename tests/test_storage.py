@@ -11,7 +11,7 @@ from shoptrail.sources.tables import small_frame
 from shoptrail.storage import merge_table
 from shoptrail.storage.files import Location
 from shoptrail.storage.merge_table import MergeTable
-from shoptrail.storage.scratch import caching, scratch_tables, shared_folder
+from shoptrail.storage.scratch import scratch_tables, shared_folder
 from tests.support.compare import data_files, rows
 from tests.support.results import stopped_at
 
@@ -82,14 +82,11 @@ def test_a_published_file_is_never_replaced(spark, output):
     assert Location(spark, f"{output}/note").read_text() == "first"
 
 
-def test_scratch_tables_and_caches_end_with_their_block(spark):
-    with scratch_tables(spark) as keep, caching() as cache:
+def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_block(spark):
+    with scratch_tables(spark) as keep:
         (file,) = (Path(urlparse(name).path) for name in keep(spark.range(0, 3, 1, 1)).inputFiles())
-        cached = cache(spark.range(17))
         assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
-        assert cached.storageLevel.useMemory
     assert not file.parent.exists()
-    assert not cached.storageLevel.useMemory
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -62,18 +62,18 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, shop, output, monk
 
 
 def test_a_session_counts_from_when_it_passes_until_it_fails(spark, shop, output):
-    log = [action("a", user_id=5, click_category_id=1), action("b", user_id=5, search_keyword="tea", click_category_id=2)]
-    source = shop(log=log, users=[user(5)], tasks=[task(keywords=["tea"])])
+    log = [action("a", click_category_id=1), action("b", search_keyword="tea", click_category_id=2)]
+    source = shop(log=log, users=[user(1)], tasks=[task(keywords=["tea"])])
 
     def ranking():
         return rows(live_tasks.stream_task_top_categories(spark, source, output), "category_id", "click_count")
 
     assert ranking() == [(2, 1)]
-    add_file(source, LOG, [action("a", user_id=5, search_keyword="tea", click_category_id=1)])
+    add_file(source, LOG, [action("a", search_keyword="tea", click_category_id=1)])
     with stopped_at(TaskTable, "replace"):
         ranking()
     assert ranking() == [(1, 2), (2, 1)]
-    add_file(source, LOG, [action("a", user_id=4, click_category_id=2)])
+    add_file(source, LOG, [action("a", user_id=0, click_category_id=2)])
     with stopped_at(Location, "publish_text", lambda _, commit: '"all"' in commit):
         ranking()
     assert ranking() == [(2, 1)]
@@ -89,7 +89,8 @@ def test_an_action_out_of_order_joins_two_stretches(spark, shop, output):
 def test_a_payment_settles_orders_across_batches_and_partitions(spark, shop, output):
     first = [message(1, action("a", -10, order_product_ids="1,2")), message(2, action("a", 5, pay_product_ids="3"))]
     source = shop(feed=first)
-    add_file(source, FEED, [message(3, action("a", 1790, pay_product_ids="1")), message(4, action("a", 1791, pay_product_ids="2"))])
+    just_in_time, too_late = action("a", 1790, pay_product_ids="1"), action("a", 1791, pay_product_ids="2")
+    add_file(source, FEED, [message(3, just_in_time), message(4, too_late)])
     add_file(source, FEED, [message(5, action("a", -5, order_product_ids="3"))])
     matched = orders.stream_order_payments(spark, source, output, FILE_BY_FILE)
     assert rows(matched, "product_id", "pay_time") == [(1, at(1790)), (2, None), (3, at(5))]

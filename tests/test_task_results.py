@@ -7,7 +7,14 @@ import pytest
 
 from shoptrail.operators.sampling import draw_sample, hourly_quotas
 from shoptrail.plans.tasks import filters, lengths, rankings, samples, single
-from shoptrail.schemas import RESULT_SCHEMAS, SESSION_DETAIL, SESSION_SAMPLE, SESSION_STATS, TOP_CATEGORIES, TOP_SESSIONS
+from shoptrail.schemas import (
+    RESULT_SCHEMAS,
+    SESSION_DETAIL,
+    SESSION_SAMPLE,
+    SESSION_STATS,
+    TOP_CATEGORIES,
+    TOP_SESSIONS,
+)
 from shoptrail.sources.tables import small_frame
 from shoptrail.sources.tasks import TASKS_PER_PASS, TaskError
 from shoptrail.storage.results import result_tables
@@ -35,7 +42,13 @@ def test_the_five_tables_of_the_worked_example(spark, shop, output):
         (1, "s3", "2024-01-01 09:00:00", None, None),
         (1, "s4", "2024-01-01 23:59:00", None, "0"),
     ]
-    assert stored[TOP_CATEGORIES] == [(1, 0, 1, 0, 0), (1, 1, 3, 1, 0), (1, 2, 0, 2, 0), (1, 3, 0, 0, 1), (1, 12, 1, 1, 1)]
+    assert stored[TOP_CATEGORIES] == [
+        (1, 0, 1, 0, 0),
+        (1, 1, 3, 1, 0),
+        (1, 2, 0, 2, 0),
+        (1, 3, 0, 0, 1),
+        (1, 12, 1, 1, 1),
+    ]
     assert stored[TOP_SESSIONS] == [(1, 0, "s4", 1), (1, 1, "s1", 1), (1, 1, "s2", 2), (1, 12, "s1", 1)]
     assert Counter(row[2] for row in stored[SESSION_DETAIL]) == {"s1": 4, "s2": 3, "s3": 1, "s4": 3}
 
