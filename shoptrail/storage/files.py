@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark reaches."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
