@@ -154,11 +154,14 @@ class Selection:
             parts = parts.groupBy("date", "session_id").agg(*merged_facts(), *merges).repartition("session_id")
         return with_visit_length(self.by_range(parts).groupBy(*SESSION_KEY).agg(*merged_facts(), *merges))
 
+    def meeting(self, profiled: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
+        """One row per task and session with a profile that meets the task's named filters."""
+        verdicts = filter_verdicts()
+        return self.by_task(profiled).where(all_of(verdicts[name] for name in filters))
+
     def passing(self, sessions: DataFrame, users: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
         """One row per task and session whose user is known and which meets the task's named filters."""
-        verdicts = filter_verdicts()
-        candidates = self.by_task(with_profiles(sessions, users))
-        return candidates.where(all_of(verdicts[name] for name in filters)).select("task_id", *sessions.columns)
+        return self.meeting(with_profiles(sessions, users), filters).select("task_id", *sessions.columns)
 
     def actions(self, rows: DataFrame, sessions: DataFrame, join: Join = lookup_join) -> DataFrame:
         """Joins dated rows to the given sessions of date ranges, where the date lies in the range.

@@ -7,12 +7,13 @@ So a quick pass finds the few hot sessions, and the same analysis is planned onc
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.timeline import Timeline, asof_join
 
 # The sketch errs by at most about 3.5 / TRACKED_VALUES of all rows, so smaller shares cannot be told apart.
 TRACKED_VALUES = 10_000
@@ -55,6 +56,7 @@ class Lane:
 
     holds: Column
     is_hot: bool
+    tasks: int
 
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Joins a table of few rows per session. There are at most 1,000 hot sessions, so their part is broadcast."""
@@ -69,21 +71,27 @@ class Lane:
 
     def timeline(self, keys: Sequence[str], time: str, *tie_breakers: str) -> Timeline:
         """Rows in order of time. Only hot sessions are cut into slices."""
-        return Timeline.by_time(keys, time, *tie_breakers, sliced=self.is_hot)
+        sliced = Timeline.by_time(keys, time, *tie_breakers)
+        return replace(sliced, tasks=self.tasks) if self.is_hot else replace(sliced, slice=None)
+
+    def asof_join(
+        self, rows: DataFrame, events: DataFrame, row_time: str, event_time: str, forward: bool = False
+    ) -> DataFrame:
+        """An as-of join within each session."""
+        return asof_join(rows, events, ["session_id"], row_time, event_time, forward, self.timeline)
 
 
 class SessionLanes:
     """A session is hot if it alone would half fill one task of a shuffle. No result depends on which are."""
 
     def __init__(self, log: DataFrame):
-        share = max(0.5 / shuffle_partitions(log), SMALLEST_SHARE)
-        self._hot = [row.session_id for row in frequent_values(log, "session_id", share).collect()]
+        session, tasks = F.col("session_id"), shuffle_partitions(log)
+        found = frequent_values(log, "session_id", max(0.5 / tasks, SMALLEST_SHARE))
+        if hot_ids := [row.session_id for row in found.collect()]:
+            self._lanes = [Lane(~session.isin(hot_ids), False, tasks), Lane(session.isin(hot_ids), True, tasks)]
+        else:
+            self._lanes = [Lane(session.isNotNull(), False, tasks)]
 
     def run(self, rows: DataFrame, analysis: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
         """The results of an analysis that looks at each session by itself, over the rows that have a session."""
-        session = F.col("session_id")
-        if not self._hot:
-            return analysis(rows.where(session.isNotNull()), Lane(session.isNotNull(), is_hot=False))
-        hot = session.isin(self._hot)
-        ordinary = analysis(rows.where(~hot), Lane(~hot, is_hot=False))
-        return ordinary.unionByName(analysis(rows.where(hot), Lane(hot, is_hot=True)))
+        return reduce(DataFrame.unionByName, (analysis(rows.where(lane.holds), lane) for lane in self._lanes))

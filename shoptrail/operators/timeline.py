@@ -26,17 +26,19 @@ class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``.
 
     ``slice`` must never fall along that order. It may be left out where every key is known to be small.
+    ``tasks`` fixes over how many tasks the slices are spread; Spark would go by their compressed size.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice: Column | None
     ascending: bool = True
+    tasks: int | None = None
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str, sliced: bool = True) -> "Timeline":
+    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> "Timeline":
         """Rows in order of a wall-clock time. A null time lies before all others."""
-        return cls(keys, [time, *tie_breakers], slot_number(F.col(time), SLICE_SECONDS) if sliced else None)
+        return cls(keys, [time, *tie_breakers], slot_number(F.col(time), SLICE_SECONDS))
 
     def backwards(self) -> "Timeline":
         """The same rows from last to first."""
@@ -85,12 +87,10 @@ class Timeline:
             .withColumns({name: fold(name).over(earlier_slices), "_real": F.lit(False)})
             .where(F.col(name).isNotNull())
         )
-        return (
-            sliced.unionByName(inherited, allowMissingColumns=True)
-            .withColumn(name, fold(name).over(within_slice))
-            .where("_real")
-            .drop("_slice", "_real")
-        )
+        seeded = sliced.unionByName(inherited, allowMissingColumns=True)
+        if self.tasks:
+            seeded = seeded.repartition(self.tasks, *self.keys, "_slice")
+        return seeded.withColumn(name, fold(name).over(within_slice)).where("_real").drop("_slice", "_real")
 
 
 def asof_join(
@@ -100,7 +100,7 @@ def asof_join(
     row_time: str,
     event_time: str,
     forward: bool = False,
-    sliced: bool = True,
+    timeline_of: Callable[..., Timeline] = Timeline.by_time,
 ) -> DataFrame:
     """Adds to each row the columns of its key's latest event at or before ``row_time``, or nulls.
 
@@ -112,7 +112,7 @@ def asof_join(
     marks = events.select(
         *keys, F.col(event_time).alias("_time"), F.lit(0).alias("_turn"), F.struct(*event_columns).alias("_event")
     )
-    timeline = Timeline.by_time(keys, "_time", "_turn", sliced=sliced)
+    timeline = timeline_of(keys, "_time", "_turn")
     if forward:
         timeline = timeline.backwards()
     return (

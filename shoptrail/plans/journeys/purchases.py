@@ -1,56 +1,16 @@
-"""Which searches lead to purchases, and which orders are never paid."""
+"""Which orders are never paid."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search
+from shoptrail.functions.actions import action_time
 from shoptrail.functions.clock import DAY, plus_seconds
-from shoptrail.functions.logic import any_of
 from shoptrail.operators.payments import listed_products, with_next_payment
 from shoptrail.operators.sessions import timed_actions
-from shoptrail.operators.skew import Lane, SessionLanes
-from shoptrail.operators.timeline import asof_join
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.scratch import materialize
 
 
-def credit_last_search(log: DataFrame) -> DataFrame:
-    """Per keyword: its searches and sessions, and the clicks, orders and payments that follow it.
-
-    An action is credited to its session's latest search in the same second or earlier. Among searches
-    in one second the smallest keyword wins.
-    """
-    outcomes = {"click_actions": is_click(), "order_actions": is_order(), "pay_actions": is_payment()}
-
-    def credit(rows: DataFrame, lane: Lane) -> DataFrame:
-        kinds = (applies.alias(name) for name, applies in outcomes.items())
-        actions = timed_actions(rows.where(any_of(outcomes.values()))).select("session_id", "time", *kinds)
-        winners = (
-            timed_actions(rows.where(is_search()))
-            .groupBy("session_id", F.col("time").alias("search_time"))
-            .agg(F.min("search_keyword").alias("search_keyword"))
-        )
-        return asof_join(lane.with_copies(actions), winners, ["session_id"], "time", "search_time", sliced=lane.is_hot)
-
-    credited = (
-        SessionLanes(log)
-        .run(log, credit)
-        .groupBy("search_keyword")
-        .agg(*(F.sum(F.when(F.col(name), F.col("copies"))).alias(name) for name in outcomes))
-    )
-    searches = (
-        timed_actions(log.where(is_search()), "session_id")
-        .groupBy("search_keyword")
-        .agg(F.count("*").alias("search_count"), F.count_distinct("session_id").alias("session_count"))
-    )
-    return searches.join(credited, "search_keyword", "left").fillna(0)
-
-
-def search_keyword_outcomes(spark: SparkSession, source: str) -> DataFrame:
-    """Credits clicks, orders and payments to the last search before them, to see which keywords sell."""
-    return credit_last_search(read_log(spark, source))
-
-
 def overdue_products(log: DataFrame, grace_seconds: int = DAY) -> DataFrame:
     """The ordered products that their user did not pay for within the grace period, in any session.
 

@@ -15,7 +15,6 @@ from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.operators.sessions import timed_actions
 from shoptrail.operators.skew import Lane, SessionLanes
-from shoptrail.operators.timeline import asof_join
 from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.scratch import materialize, output_folder
@@ -48,7 +47,7 @@ def searches_with_clicks(log: DataFrame, lane: Lane) -> DataFrame:
     )
     from_next_second = searches.withColumn("earliest", plus_seconds(F.col("search_time"), 1))
     return (
-        asof_join(from_next_second, clicks, ["session_id"], "earliest", "click_time", forward=True, sliced=lane.is_hot)
+        lane.asof_join(from_next_second, clicks, "earliest", "click_time", forward=True)
         .where(seconds_between(F.col("search_time"), F.col("click_time")) <= CLICK_WITHIN_SECONDS)
         .select(*searches.columns, "clicked_category_id")
     )

@@ -1,4 +1,4 @@
--- uses: runnable_tasks, task_actions, judged_sessions, passing_sessions
+-- uses: runnable_tasks, task_actions, known_sessions, passing_sessions
 SELECT t.task_id,
   (SELECT count(*) FROM task_actions a WHERE a.task_id = t.task_id) AS actions_in_range,
   (SELECT count(DISTINCT session_id) FROM task_actions a WHERE a.task_id = t.task_id) AS sessions_in_range,
@@ -10,5 +10,5 @@ SELECT t.task_id,
   count(s.session_id) FILTER (s.by_keywords IS NOT FALSE) AS by_keywords,
   count(s.session_id) FILTER (s.by_categories IS NOT FALSE) AS by_categories,
   (SELECT count(*) FROM passing_sessions p WHERE p.task_id = t.task_id) AS passing_sessions
-FROM runnable_tasks t LEFT JOIN judged_sessions s USING (task_id)
+FROM runnable_tasks t LEFT JOIN known_sessions s USING (task_id)
 GROUP BY t.task_id

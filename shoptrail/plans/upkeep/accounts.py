@@ -1,8 +1,4 @@
-"""Applies the inserts, updates and deletes of accounts, which arrive late and repeated.
-
-Changes take effect in order of ``changed_at`` and then ``change_id``. A delete closes the account, and any
-other change sets its whole profile. A row of the user table is treated as a change before all others.
-"""
+"""Keeps the user table current, and keeps its history."""
 
 from itertools import pairwise
 from math import inf
@@ -10,13 +6,12 @@ from math import inf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ranking import first_per_group
+from shoptrail.operators.accounts import as_states, latest_states, profile_versions, with_profile_at_start
 from shoptrail.operators.sessions import timed_sessions
-from shoptrail.operators.timeline import Timeline, asof_join
-from shoptrail.schemas import ACCOUNT_COLUMNS, PROFILE_COLUMNS
+from shoptrail.schemas import ACCOUNT_COLUMNS
 from shoptrail.sources.tables import read_log, read_user_changes, read_users
 from shoptrail.storage.merge_table import MergeTable
-from shoptrail.storage.scratch import materialize, output_folder
+from shoptrail.storage.scratch import output_folder
 
 USER_BUCKETS = 16
 
@@ -26,19 +21,6 @@ _SCHEMA = """
 """
 
 
-def _as_states(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("closed", F.col("change_type") == "delete").drop("change_type")
-
-
-def _latest(states: DataFrame) -> DataFrame:
-    return first_per_group(states, ["user_id"], [F.desc_nulls_last("changed_at"), F.desc("change_id")])
-
-
-def closed_accounts(changes: DataFrame) -> DataFrame:
-    """The ids of the accounts whose last change is a delete."""
-    return _latest(_as_states(changes)).where("closed").select("user_id")
-
-
 class UserTable:
     """The current accounts. Closed ones stay as markers, so that an older update cannot bring them back."""
 
@@ -58,7 +40,7 @@ class UserTable:
 
     def apply(self, changes: DataFrame) -> None:
         """Merges changes. Only the latest of a user counts, so any order and any repetition will do."""
-        self._table.upsert(None, _latest(_as_states(changes)), ["user_id"], _latest)
+        self._table.upsert(None, latest_states(as_states(changes)), ["user_id"], latest_states)
 
 
 def _in_order_of_arrival(changes: DataFrame, batches: int) -> list[DataFrame]:
@@ -78,38 +60,6 @@ def upsert_user_info(spark: SparkSession, source: str, output: str | None = None
     return table.read()
 
 
-def _profile_events(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per user and ``changed_at``, with the ``profile`` from then on; it is null after a delete."""
-    profile = F.struct(*PROFILE_COLUMNS)
-    deciding = first_per_group(_as_states(changes), ["user_id", "changed_at"], [F.desc("change_id")])
-    events = deciding.select("user_id", "changed_at", "change_id", F.when(~F.col("closed"), profile).alias("profile"))
-    return events.unionByName(users.select("user_id", profile.alias("profile")), allowMissingColumns=True)
-
-
-def profile_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per user and unbroken period with the same profile, from ``valid_from`` up to ``valid_to``."""
-    history = Timeline.by_time(["user_id"], "changed_at")
-    profile = F.col("profile")
-    turning_points = materialize(
-        history.previous(_profile_events(users, changes), "before")
-        .where(~profile.eqNullSafe(F.col("before.profile")))
-        .select("user_id", "changed_at", "profile")
-    )
-    numbered = materialize(history.running_total(turning_points, profile.isNotNull(), "version"))
-    return (
-        history.backwards()
-        .previous(numbered, "after")
-        .where(profile.isNotNull())
-        .select(
-            "user_id",
-            F.col("version").cast("int"),
-            F.col("changed_at").alias("valid_from"),
-            F.col("after.changed_at").alias("valid_to"),
-            "profile.*",
-        )
-    )
-
-
 def user_profile_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stores and returns each user's profiles as dated versions, so that old tasks can be rerun on them."""
     path = f"{output_folder(spark, output)}/user_profile_history"
@@ -118,17 +68,7 @@ def user_profile_history(spark: SparkSession, source: str, output: str | None =
     return spark.read.schema(versions.schema).parquet(path)
 
 
-def with_profile_at_start(sessions: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
-    """The timed sessions whose user's account existed at their start, with the profile of that moment."""
-    starts = sessions.where(F.col("user_id").isNotNull()).select("session_id", "user_id", "start_time")
-    return (
-        asof_join(starts, _profile_events(users, changes), ["user_id"], "start_time", "changed_at")
-        .where(F.col("profile").isNotNull())
-        .select(*starts.columns, "change_id", "profile.*")
-    )
-
-
 def sessions_with_profile_at_start(spark: SparkSession, source: str) -> DataFrame:
     """Gives each session the profile that its user had when it began, instead of an outdated snapshot."""
-    sessions = timed_sessions(read_log(spark, source))
+    sessions = timed_sessions(read_log(spark, source)).select("session_id", "user_id", "start_time")
     return with_profile_at_start(sessions, read_users(spark, source), read_user_changes(spark, source))

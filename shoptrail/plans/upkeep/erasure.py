@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import log_date
 from shoptrail.functions.logic import sums
+from shoptrail.operators.accounts import closed_accounts
 from shoptrail.operators.joins import lookup_join
-from shoptrail.plans.upkeep.accounts import closed_accounts
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log, read_user_changes
 from shoptrail.storage.scratch import materialize, output_folder

@@ -9,7 +9,7 @@ WITH documents AS (
                       'keywords', 'categoryIds', 'targetPageFlow']) AS key
     FROM documents
   )
-), judged AS (
+), checked AS (
   SELECT task_id,
     first(fault ORDER BY stage, key LIKE 'end%') FILTER (fault IS NOT NULL) AS problem,
     map(list(key), list(value)) AS given
@@ -38,4 +38,4 @@ SELECT task_id, problem IS NULL AS runnable, problem,
     IF regexp_full_match(t, '-?[0-9]+') AND try_cast(t AS BIGINT) IS NOT NULL] AS category_ids,
   [t::BIGINT FOR t IN string_split(p['targetPageFlow'], ',')
     IF regexp_full_match(t, '-?[0-9]+') AND try_cast(t AS BIGINT) IS NOT NULL] AS page_flow
-FROM (SELECT *, CASE WHEN problem IS NULL THEN given END AS p FROM judged)
+FROM (SELECT *, CASE WHEN problem IS NULL THEN given END AS p FROM checked)

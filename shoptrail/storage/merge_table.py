@@ -43,6 +43,7 @@ class MergeTable:
         self.spark = spark
         self._schema = StructType.fromDDL(schema)
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._seen = _Commit()
         self._own_folders: dict[OwnFolder, int] = {}
 
     def batches(self) -> list[str]:
@@ -92,7 +93,7 @@ class MergeTable:
             if name.startswith(f"{_PARTITION}="):
                 folders[name.removeprefix(f"{_PARTITION}=")] = folder.name
         commit = _Commit(latest.number + 1, [*latest.batches, batch] if batch else latest.batches, folders)
-        self._commit_file(f"{commit.number:010d}.json").publish_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
         self._own_folders[folder] = commit.number
         self._remove_superseded(commit)
 
@@ -126,12 +127,17 @@ class MergeTable:
             unchanged = stored.join(changed_keys, list(keys), "left_anti")
             self.replace(batch, unchanged.unionByName(changes.select(self._schema.names)), touched)
 
-    def _commit_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/commits/{name}")
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{number:010d}.json")
 
     def _latest(self) -> _Commit:
-        names = [name for name in self._commit_file("").names() if name.endswith(".json")]
-        return _Commit(**json.loads(self._commit_file(names[-1]).read_text())) if names else _Commit()
+        """Commits are numbered without gaps, so only those after the last one seen need looking for."""
+        number = self._seen.number
+        while self._commit_file(number + 1).exists():
+            number += 1
+        if number > self._seen.number:
+            self._seen = _Commit(**json.loads(self._commit_file(number).read_text()))
+        return self._seen
 
     def _remove_superseded(self, commit: _Commit) -> None:
         """Frees the folders that this writer made and that no recent commit uses."""

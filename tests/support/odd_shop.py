@@ -2,9 +2,8 @@
 
 import random
 
-from tests.support.shop import action, at, change, line_of, task, user
+from tests.support.shop import DAY, action, at, change, line_of, task, user
 
-DAY = 86_400
 BIGGEST = 2**63 - 1
 
 USER_IDS = [-3, 0, BIGGEST, *range(1, 25)]

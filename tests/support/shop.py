@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail.schemas import FEED, INPUT_SCHEMAS, LOG, TASKS, USER_CHANGES, USERS
 
+DAY = 86_400
 NOON = datetime(2024, 3, 9, 12)
 
 

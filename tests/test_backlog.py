@@ -1,14 +1,18 @@
 """Working off the task table, and refreshing it after late actions."""
 
+import pytest
+
+from shoptrail.plans.journeys import funnels
+from shoptrail.plans.tasks import comparisons, filters, lengths, rankings
 from shoptrail.plans.tasks.backlog import FINISHED, REJECTED, run_task_backlog
-from shoptrail.plans.tasks.refresh import refresh
+from shoptrail.plans.tasks.refresh import refresh, refresh_stale_tasks
 from shoptrail.plans.tasks.single import run_task
 from shoptrail.schemas import LOG, SESSION_STATS, TOP_CATEGORIES, TOP_SESSIONS
 from shoptrail.sources.tables import read_log, read_tasks, read_users
 from shoptrail.storage.results import TaskTable, result_tables
 from tests.support.compare import assert_matches_definition, data_files, rows
 from tests.support.results import WORKED_LOG, WORKED_USERS, stopped_at, stored_results
-from tests.support.shop import action, frame, task, user
+from tests.support.shop import DAY, action, frame, task, user
 
 
 def files_of_task(output, task_id):
@@ -37,15 +41,31 @@ def test_a_restart_skips_finished_tasks_and_completes_the_rest(spark, shop, outp
 
 
 def test_a_refresh_rewrites_only_stale_tasks_and_can_empty_them(spark, shop, output):
-    log = [action("old", -86_400, click_category_id=1), action("new", 0, click_category_id=2)]
+    log = [action("old", -DAY, click_category_id=1), action("new", 0, click_category_id=2)]
     source = shop(log=log, users=[user(1)], tasks=[task(1, last="2024-03-08"), task(2, first="2024-03-09")])
     run_task_backlog(spark, source, output)
     untouched = files_of_task(output, 1)
 
-    late = frame(spark, LOG, [action("new", 5, user_id=0), action(None, -86_400)])
+    late = frame(spark, LOG, [action("new", 5, user_id=0), action(None, -DAY)])
     tables = {name: result_tables(spark, output)[name] for name in (SESSION_STATS, TOP_CATEGORIES)}
     for _ in range(2):
         refresh(read_log(spark, source), late, read_users(spark, source), read_tasks(spark, source), tables)
         assert rows(tables[SESSION_STATS].read(), "task_id", "session_count") == [(1, 1), (2, 0)]
         assert rows(tables[TOP_CATEGORIES].read()) == [(1, 1, 1, 0, 0)]
         assert files_of_task(output, 1) == untouched
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        comparisons.top_category_growth,
+        filters.task_filter_breakdown,
+        funnels.page_flow_conversion,
+        funnels.purchase_funnel,
+        lengths.session_length_histograms,
+        rankings.top_session_actions,
+        refresh_stale_tasks,
+    ],
+)
+def test_without_a_runnable_task_there_are_no_rows(spark, shop, job):
+    assert job(spark, shop(log=WORKED_LOG, users=WORKED_USERS, tasks=[task(1, "never")])).isEmpty()

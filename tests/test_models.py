@@ -11,9 +11,8 @@ from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log
 from tests.support.compare import rows, sql
 from tests.support.odd_shop import odd_tables
-from tests.support.shop import action, frame
+from tests.support.shop import DAY, action, frame
 
-DAY = 86_400
 CUTOFF = f"TIMESTAMP '{DEFAULT_CUTOFF}'"
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_in_tiles, lookup_join
 from shoptrail.operators.ranking import rank_all
-from shoptrail.operators.skew import SessionLanes
-from shoptrail.operators.timeline import Timeline, asof_join
+from shoptrail.operators.skew import Lane, SessionLanes
+from shoptrail.operators.timeline import asof_join
 from shoptrail.sources.tables import read_log, small_frame
 from tests.support.compare import rows
 from tests.support.plans import physical_plan
@@ -27,11 +27,11 @@ def random_events(seed, count=400):
     return [(key, at(second), chance.choice([None] * 5 + [chance.randrange(9)])) for key, second in sorted(moments)]
 
 
-@pytest.mark.parametrize("sliced", [True, False])
+@pytest.mark.parametrize("is_hot", [True, False])
 @pytest.mark.parametrize("ascending", [True, False])
-def test_a_timeline_equals_a_window_over_whole_keys(spark, sliced, ascending):
+def test_a_timeline_equals_a_window_over_whole_keys(spark, is_hot, ascending):
     events = small_frame(spark, [*random_events(1), (0, None, 5)], EVENTS)
-    timeline = Timeline.by_time(["key"], "time", sliced=sliced)
+    timeline = Lane(F.lit(True), is_hot, tasks=3).timeline(["key"], "time")
     timeline = timeline if ascending else timeline.backwards()
     whole = Window.partitionBy("key").orderBy(F.asc("time") if ascending else F.desc("time"))
 

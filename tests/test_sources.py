@@ -8,7 +8,7 @@ from shoptrail.schemas import LOG, TASKS, USERS
 from shoptrail.sources.tables import SchemaMismatch, read_log, read_table, stream_table
 from shoptrail.streaming.live_sessions import stream_session_rollup
 from tests.support.compare import assert_matches_definition, rows
-from tests.support.shop import action, frame
+from tests.support.shop import DAY, action, frame
 
 
 @pytest.mark.parametrize("read", [read_table, stream_table])
@@ -20,7 +20,7 @@ def test_missing_and_mistyped_columns_are_refused(spark, output, read):
 
 
 def test_a_log_partitioned_by_day_keeps_its_dates_as_text(spark, output):
-    log = frame(spark, LOG, [action("a"), action("b", 86_400)])
+    log = frame(spark, LOG, [action("a"), action("b", DAY)])
     log.withColumn("extra", F.lit(1)).write.partitionBy("date").parquet(f"{output}/{LOG}.parquet")
     assert rows(read_log(spark, output)) == rows(log)
 

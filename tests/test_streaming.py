@@ -14,9 +14,8 @@ from shoptrail.streaming.runner import StreamOptions
 from tests.support.compare import assert_matches_definition, rows
 from tests.support.odd_shop import odd_tables
 from tests.support.results import stopped_at
-from tests.support.shop import action, add_file, at, message, task, user
+from tests.support.shop import DAY, action, add_file, at, message, task, user
 
-DAY = 86_400
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
 STREAMS = [

@@ -20,9 +20,7 @@ from shoptrail.sources.tasks import TASKS_PER_PASS, TaskError
 from shoptrail.storage.results import result_tables
 from tests.support.compare import rows
 from tests.support.results import WORKED_LOG, WORKED_USERS, stored_results
-from tests.support.shop import action, at, task, user
-
-DAY = 86_400
+from tests.support.shop import DAY, action, at, task, user
 
 
 def starts(spark, seconds):

@@ -18,9 +18,7 @@ from shoptrail.storage.files import Location
 from tests.support.compare import assert_matches_definition, data_files, rows
 from tests.support.plans import physical_plan
 from tests.support.results import stopped_at
-from tests.support.shop import action, add_file, at, change, frame, message, user
-
-DAY = 86_400
+from tests.support.shop import DAY, action, add_file, at, change, frame, message, user
 
 
 def test_the_typed_log_loads_again_without_doubling_and_is_read_by_day(spark, shop, output):
