@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import MINUTE
 from shoptrail.operators.timeline import Timeline, asof_join
 
 # The sketch errs by at most about 3.5 / TRACKED_VALUES of all rows, so smaller shares cannot be told apart.
@@ -71,7 +72,7 @@ class Lane:
 
     def timeline(self, keys: Sequence[str], time: str, *tie_breakers: str) -> Timeline:
         """Rows in order of time. Only hot sessions are cut into slices."""
-        sliced = Timeline.by_time(keys, time, *tie_breakers)
+        sliced = Timeline.by_time(keys, time, *tie_breakers, width=MINUTE)
         return replace(sliced, tasks=self.tasks) if self.is_hot else replace(sliced, slice=None)
 
     def asof_join(

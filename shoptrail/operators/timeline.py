@@ -1,6 +1,6 @@
 """Order-dependent operators that never send all the rows of one key to one task.
 
-A window over a session or a user would. Here the rows of a key are cut into slices, usually of ten
+A window over a session or a user would. Here the rows of a key are cut into slices, usually of some
 minutes. Each slice is summarised in one row, a window over these summaries works out what every slice
 inherits from those before it, and that value is fed into the slice's own window as a first, hidden row.
 The largest group is then one slice of one key, or one summary per slice.
@@ -36,9 +36,9 @@ class Timeline:
     tasks: int | None = None
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> "Timeline":
-        """Rows in order of a wall-clock time. A null time lies before all others."""
-        return cls(keys, [time, *tie_breakers], slot_number(F.col(time), SLICE_SECONDS))
+    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str, width: int = SLICE_SECONDS) -> "Timeline":
+        """Rows in order of a wall-clock time, in slices of ``width`` seconds. A null time lies before all others."""
+        return cls(keys, [time, *tie_breakers], slot_number(F.col(time), width))
 
     def backwards(self) -> "Timeline":
         """The same rows from last to first."""

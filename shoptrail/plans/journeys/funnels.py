@@ -65,8 +65,7 @@ def flow_conversion(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) ->
     )
     step_before = F.lag("session_count").over(Window.partitionBy("task_id").orderBy("step_no"))
     return (
-        flows.drop("range_id")
-        .join(reached, ["task_id", "step_no"], "left")
+        flows.join(reached, ["task_id", "step_no"], "left")
         .fillna({"session_count": 0})
         .withColumn("conversion", F.try_divide("session_count", step_before))
     )
@@ -78,46 +77,52 @@ def page_flow_conversion(spark: SparkSession, source: str) -> DataFrame:
     return for_all_tasks(read_tasks(spark, source), lambda tasks: flow_conversion(log, users, tasks))
 
 
-def funnel_counts(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Per task, the sessions that search, then click, then order, then pay; the same second will do.
+def _outer_stages(log: DataFrame, selection: Selection) -> DataFrame:
+    """The sessions with the times of their first search and of their last click, order and payment."""
+    stages = {
+        "first_search": (F.min, is_search()),
+        "last_click": (F.max, is_click()),
+        "last_order": (F.max, is_order()),
+        "last_payment": (F.max, is_payment()),
+    }
+    times = log.withColumns({name: F.when(applies, action_time()) for name, (_, applies) in stages.items()})
+    return selection.sessions(times, *(extreme(name).alias(name) for name, (extreme, _) in stages.items()))
 
-    The funnel is worked from both ends with plain minima and maxima. One pass finds the first search
-    and the last payment. A second, only over sessions that order after searching, finds the first click
-    after that search and the last order before that payment; the chain is whole if these are in order.
-    """
-    selection = Selection(tasks)
-    time = F.col("time")
-    stages = {"search": is_search(), "click": is_click(), "order": is_order(), "payment": is_payment()}
-    actions = log.withColumn("time", action_time()).withColumns(
-        {name: F.when(applies, time) for name, applies in stages.items()}
-    )
-    ends = [F.min("search").alias("search"), *(F.max(name).alias(name) for name in ("click", "order", "payment"))]
-    sessions = selection.passing(selection.sessions(actions, *ends), users)
-    passing = materialize(
-        sessions.select("task_id", *SESSION_KEY, *stages).withColumnsRenamed(
-            {"search": "first_search", "click": "last_click", "order": "last_order", "payment": "last_payment"}
-        )
-    )
-    buyers = (
-        passing.where(F.col("last_order") >= F.col("first_search"))
-        .select(*SESSION_KEY, "first_search", "last_payment")
-        .distinct()
-    )
 
-    def middle_stages(rows: DataFrame, lane: Lane) -> DataFrame:
+def _inner_stages(log: DataFrame, selection: Selection, sessions: DataFrame) -> DataFrame:
+    """Where an order follows a search: the first click after the search and the last order before a payment."""
+    time, search, payment = F.col("time"), F.col("first_search"), F.col("last_payment")
+    buyers = sessions.where(F.col("last_order") >= search).select(*SESSION_KEY, search, payment).distinct()
+
+    def of_lane(rows: DataFrame, lane: Lane) -> DataFrame:
+        kinds = is_click().alias("is_click"), is_order().alias("is_order")
         return (
-            selection.actions(rows.select("date", "session_id", "click", "order"), buyers, lane.join)
+            selection.actions(timed_actions(rows).select("date", "session_id", time, *kinds), buyers, lane.join)
             .groupBy(*SESSION_KEY)
             .agg(
-                F.min(F.when(F.col("click") >= F.col("first_search"), F.col("click"))).alias("early_click"),
-                F.max(F.when(F.col("order") <= F.col("last_payment"), F.col("order"))).alias("late_order"),
+                F.min(F.when(F.col("is_click") & (time >= search), time)).alias("early_click"),
+                F.max(F.when(F.col("is_order") & (time <= payment), time)).alias("late_order"),
             )
         )
 
-    clicks_and_orders = selection.in_any_range(actions).where(is_click() | is_order())
-    middles = SessionLanes(clicks_and_orders).run(clicks_and_orders, middle_stages)
+    clicks_and_orders = selection.in_any_range(log).where(is_click() | is_order())
+    return SessionLanes(clicks_and_orders).run(clicks_and_orders, of_lane)
+
+
+def funnel_counts(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """Per task, the sessions that search, then click, then order, then pay; the same second will do.
+
+    The funnel is worked from both ends with plain minima and maxima, so no session is sorted. The chain
+    is whole if the earliest click that can be part of it is not after the latest such order.
+    """
+    selection = Selection(tasks)
+    passing = materialize(
+        selection.passing(_outer_stages(log, selection), users).select(
+            "task_id", *SESSION_KEY, "first_search", "last_click", "last_order", "last_payment"
+        )
+    )
     return (
-        passing.join(middles, list(SESSION_KEY), "left")
+        passing.join(_inner_stages(log, selection, passing), list(SESSION_KEY), "left")
         .unionByName(task_id_frame(log.sparkSession, tasks), allowMissingColumns=True)
         .groupBy("task_id")
         .agg(

@@ -40,10 +40,8 @@ def _short_paths(visits: DataFrame, lane: Lane) -> DataFrame:
     time, and between two cuts only the first and the last visit of each page are needed.
     """
     time, ends = F.col("time"), [F.min("time").alias("first"), F.max("time").alias("last")]
-    marked = (
-        lane.join(visits, visits.groupBy("session_id", "page_id").agg(*ends), ["session_id", "page_id"])
-        .select(*visits.columns, ((time == F.col("first")) | (time == F.col("last"))).alias("is_cut"))
-    )
+    with_ends = lane.join(visits, visits.groupBy("session_id", "page_id").agg(*ends), ["session_id", "page_id"])
+    marked = with_ends.select(*visits.columns, time.isin(F.col("first"), F.col("last")).alias("is_cut"))
     in_order = F.sort_array(F.collect_list(F.struct("time", "page_id")))
     return (
         lane.timeline(["session_id"], "time", "page_id")

@@ -39,7 +39,10 @@ DEFAULT_SETTINGS = Settings()
 
 
 class Analysis:
-    """``keep`` is applied to the stages that several results share; by default they stay lazy."""
+    """The stages from the log to the five results, each built when it is first asked for.
+
+    ``keep`` is applied to the stages that several results share; by default they stay lazy.
+    """
 
     def __init__(
         self,

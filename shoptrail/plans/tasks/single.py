@@ -44,9 +44,9 @@ def _run(
 
 
 def top_session_detail(results: Mapping[str, DataFrame]) -> DataFrame:
-    """The stored detail rows that belong to top sessions."""
-    detail = results[SESSION_DETAIL]
-    return detail.join(results[TOP_SESSIONS], ["task_id", "session_id"], "left_semi").select(detail.columns)
+    """The stored detail rows of one task that belong to its top sessions, of which there are at most 100."""
+    detail, top = results[SESSION_DETAIL], F.broadcast(results[TOP_SESSIONS])
+    return detail.join(top, ["task_id", "session_id"], "left_semi").select(detail.columns)
 
 
 def summarise_results(results: Mapping[str, DataFrame], **counted: DataFrame) -> DataFrame:

@@ -27,14 +27,8 @@ class TaskTable:
         """Makes ``rows`` the whole content of the table for these tasks, also where they are none."""
         partitions = [f"{self._path}/task_id={task_id}" for task_id in task_ids]
         old_files = {partition: Location(self._spark, partition).names() for partition in partitions}
-        (
-            rows.select(self._schema.names)
-            .hint("rebalance", "task_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("task_id")
-            .parquet(self._path)
-        )
+        writer = rows.select(self._schema.names).write.partitionBy("task_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
         # A dynamic overwrite leaves a partition alone if it gets no rows, which would keep stale results.
         for partition, files in old_files.items():
             if files and files == Location(self._spark, partition).names():
