@@ -13,6 +13,14 @@ from shoptrail.sources.tables import SchemaMismatch
 from shoptrail.sources.tasks import TaskError
 from shoptrail.streaming.runner import StreamOptions
 
+_HELP = {
+    "output": "the folder for the job's tables (default: a new one under spark.checkpoint.dir)",
+    "task_id": "the task to run (default: the runnable task with the lowest id)",
+    "seed": "the seed of the random draw (default: %(default)s)",
+    "cutoff": "the first day that is predicted and not learned from (default: %(default)s)",
+    "strict": "fail on a bad time or id instead of skipping it",
+}
+
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
@@ -20,15 +28,16 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = "--" + option.name.replace("_", "-")
+    text = _HELP.get(option.name, "default: %(default)s")
     kind, *_ = get_args(option.annotation) or (option.annotation,)
     if kind is StreamOptions:
         parser.add_argument("--interval", type=float, help="keep running, with a batch every so many seconds")
         parser.add_argument("--files-per-batch", type=int, help="the most new files to take at once")
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=text)
     else:
         reader = date.fromisoformat if kind is date else kind
-        parser.add_argument(flag, type=reader, default=option.default, help="default: %(default)s")
+        parser.add_argument(flag, type=reader, default=option.default, help=text)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,11 +1,13 @@
 """Rankings without gaps or ties. Every ``order`` must end in a column that tells the rows apart."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.joins import lookup_join
+from shoptrail.sources.tables import small_frame
 from shoptrail.storage.scratch import materialize
 
 
@@ -26,17 +28,23 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str
     return top_per_group(rows, groups, order, 1, "_rank").drop("_rank")
 
 
-def rank_all(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Ranks every row of each group from 1, by ascending ``order``, however large a group is.
+def rank_all(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Ranks all rows from 1, however many there are.
 
-    The rows are sorted into ranges, and each range continues counting where the one before it stopped.
-    The ranges are stored first because Spark samples their bounds anew each time that it computes them.
+    The rows are sorted into ranges, one per task, and each range continues counting where the one before it
+    stopped. They are stored first because Spark samples their bounds anew each time that it computes them.
     """
-    sort_keys = {f"_sort_{place}": column for place, column in enumerate(order)}
-    ranges = materialize(
-        rows.withColumns(sort_keys)
-        .repartitionByRange(*groups, *sort_keys)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    counted = Timeline(groups, list(sort_keys), F.col("_range")).running_total(ranges, F.lit(1), name)
-    return counted.select(*rows.columns, F.col(name).cast("int").alias(name))
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = sorted(ranges.groupBy("_range").count().collect())
+    ends = accumulate(size for _, size in sizes)
+    starts = [(number, end - size) for (number, size), end in zip(sizes, ends, strict=True)]
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    offsets = F.broadcast(small_frame(rows.sparkSession, starts, "_range int, _before long"))
+    return ranges.join(offsets, "_range").select(*rows.columns, rank.cast("int").alias(name))
+
+
+def rank_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Ranks all rows of each group from 1, however large a group is."""
+    ranked = materialize(rank_all(rows, [*groups, *order], name))
+    firsts = ranked.groupBy(*groups).agg(F.min(name).alias("_first"))
+    return lookup_join(ranked, firsts, groups).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

@@ -117,7 +117,7 @@ class Selection:
     def by_range(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every date range that holds it, with ``range_id``."""
         rows = self.in_any_range(rows)
-        if len(self._ranges) <= 1:
+        if len(self.tasks) <= 1:
             return rows.withColumn("range_id", F.lit(0))
         every_range = F.explode(F.sequence(F.lit(0), F.lit(len(self._ranges) - 1)))
         return rows.withColumn("range_id", every_range).where(self._in_own_range)

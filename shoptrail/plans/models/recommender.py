@@ -105,7 +105,7 @@ def recommend_categories(
 ) -> DataFrame:
     """Learns from the clicks before the cutoff, stores the model, and lists ten unclicked categories per user."""
     clicks = materialize(click_history(read_log(spark, source), cutoff))
-    by_popularity = rank_all(clicks.groupBy("category_id").count(), [], [-F.col("count"), F.col("category_id")], "rank")
+    by_popularity = rank_all(clicks.groupBy("category_id").count(), [F.desc("count"), "category_id"], "rank")
     catalogue = materialize(by_popularity.select("category_id", (F.col("rank") - 1).cast("long").alias("place")))
     width = min(catalogue.count(), modelled)
     history = lookup_join(clicks, catalogue, ["category_id"])

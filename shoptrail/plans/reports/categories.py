@@ -15,7 +15,7 @@ from shoptrail.operators.mentions import (
     mentions,
     popularity_order,
 )
-from shoptrail.operators.ranking import rank_all, top_per_group
+from shoptrail.operators.ranking import rank_all, rank_per_group, top_per_group
 from shoptrail.operators.sessions import roll_up, with_profiles
 from shoptrail.sources.tables import read_log, read_users
 
@@ -41,7 +41,7 @@ def category_events(spark: SparkSession, source: str) -> DataFrame:
 
 def category_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Every mentioned category with its clicks, orders, payments and rank."""
-    return rank_all(count_mentions(read_log(spark, source)), [], popularity_order(), "category_rank")
+    return rank_all(count_mentions(read_log(spark, source)), popularity_order(), "category_rank")
 
 
 def leaders_by_city(log: DataFrame, users: DataFrame, size: int = TOP_SIZE) -> DataFrame:
@@ -58,7 +58,7 @@ def top_categories_per_city(spark: SparkSession, source: str) -> DataFrame:
 
 def rank_moves(log: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """Each logged day's leading categories, with their place in the full ranking of the day before."""
-    ranked = rank_all(count_daily_mentions(log), ["log_date"], popularity_order(), "category_rank")
+    ranked = rank_per_group(count_daily_mentions(log), ["log_date"], popularity_order(), "category_rank")
     day_before = ranked.select(
         F.date_add("log_date", 1).alias("log_date"), "category_id", F.col("category_rank").alias("previous_rank")
     )
@@ -108,7 +108,7 @@ def rank_with_and_without_robots(log: DataFrame) -> DataFrame:
         .withColumn("robot_clicks", F.col("raw_click_count") - F.col("click_count"))
     )
     raw_order = [*(-F.col(f"raw_{name}") for name in COUNTS), F.col("category_id")]
-    ranked = rank_all(rank_all(counts, [], popularity_order(), "clean_rank"), [], raw_order, "raw_rank")
+    ranked = rank_all(rank_all(counts, popularity_order(), "clean_rank"), raw_order, "raw_rank")
     return ranked.select("category_id", *COUNTS, "robot_clicks", "clean_rank", "raw_rank")
 
 

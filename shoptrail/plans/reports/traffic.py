@@ -1,13 +1,14 @@
 """How busy the shop is, by day and by second."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, HOUR, from_seconds, to_seconds
+from shoptrail.functions.clock import HOUR, from_seconds, to_seconds
 from shoptrail.functions.logic import sums
 from shoptrail.operators.sessions import action_counts, timed_sessions
-from shoptrail.operators.timeline import Timeline
-from shoptrail.sources.tables import read_log
+from shoptrail.sources.tables import read_log, small_frame
 from shoptrail.storage.scratch import materialize
 
 
@@ -58,25 +59,27 @@ def daily_session_report(spark: SparkSession, source: str) -> DataFrame:
 def hourly_peaks(sessions: DataFrame) -> DataFrame:
     """For each hour in which a session starts, the most sessions open in one second, and when first.
 
-    A sweep over the seconds in which the number changes. Every start also marks the first second of its
-    hour, because the peak may consist of sessions that were open already.
+    Each hour is swept by itself, over the at most 3,600 seconds in which the number changes. It begins
+    with the sessions that earlier hours left open, which one small row per hour is enough to tell.
     """
-    start, end = to_seconds(F.col("start_time")), to_seconds(F.col("end_time"))
-    events = [(start, 1, 1), (end + 1, -1, 0), (F.floor(start / HOUR) * HOUR, 0, 0)]
-    rows = [F.struct(second, F.lit(change), F.lit(starts)) for second, change, starts in events]
-    changes = (
-        sessions.select(F.inline(F.array(*rows)).alias("second", "change", "starts"))
-        .groupBy("second")
-        .agg(*sums("change", "starts"))
+    second, change = F.col("second"), F.col("change")
+    opens, closes = to_seconds(F.col("start_time")), to_seconds(F.col("end_time")) + 1
+    changes = materialize(
+        sessions.select(F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("second", "change"))
+        .groupBy((F.floor(second / HOUR) * HOUR).alias("hour"), second)
+        .agg(*sums("change"), F.count_if(change > 0).alias("starts"))
     )
-    sweep = Timeline([], ["second"], F.floor(F.col("second") / DAY))
+    balances = sorted(changes.groupBy("hour").agg(F.sum(change)).collect())
+    open_after = accumulate(balance for _, balance in balances)
+    carried = [(hour, hour, total - balance, 0) for (hour, balance), total in zip(balances, open_after, strict=True)]
     return (
-        sweep.running_total(materialize(changes), F.col("change"), "open")
-        .groupBy(from_seconds(F.floor(F.col("second") / HOUR) * HOUR).alias("hour_start"))
+        changes.union(small_frame(sessions.sparkSession, carried, "hour long, second long, change long, starts long"))
+        .withColumn("open", F.sum(change).over(Window.partitionBy("hour").orderBy(second)))
+        .groupBy(from_seconds(F.col("hour")).alias("hour_start"))
         .agg(
             F.sum("starts").alias("started_sessions"),
             F.max("open").alias("peak_sessions"),
-            from_seconds(F.max_by("second", F.struct("open", -F.col("second")))).alias("peak_time"),
+            from_seconds(F.max_by(second, F.struct("open", -second))).alias("peak_time"),
         )
         .where(F.col("started_sessions") > 0)
     )

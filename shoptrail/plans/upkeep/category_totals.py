@@ -30,7 +30,8 @@ class DailyCategoryCounts:
 
     def leaders(self, first: date, last: date, size: int = TOP_SIZE) -> DataFrame:
         """The most popular categories from one day to another, inclusive."""
-        return leading_categories(self.read().where(F.col("log_date").between(first, last)), [], size)
+        days = {day for day in self._table.partitions() if first <= date.fromisoformat(day) <= last}
+        return leading_categories(self._table.read(days), [], size)
 
     def load(self, log: DataFrame) -> None:
         """Builds the table from the log, unless it exists."""

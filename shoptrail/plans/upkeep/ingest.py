@@ -37,11 +37,13 @@ class IngestedFeed:
 
     The tables are their own record of what has been loaded. A load that stopped halfway is completed by
     repeating it, and a message may be delivered again after any length of time.
+    The actions have the log's columns, and other jobs can read them as the log of ``source``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._actions_path = f"{folder}/feed_action"
+        self.source = f"{folder}/ingested"
+        self._actions_path = f"{self.source}/{LOG}.parquet"
         self._quarantine_path = f"{folder}/feed_quarantine"
 
     def actions(self) -> DataFrame:
@@ -67,7 +69,7 @@ class IngestedFeed:
     ) -> None:
         stored = read_or_empty(self._spark, path, schema).where(F.col("received_date").isin(days))
         new = rows.join(stored, "message_id", "left_anti").select(schema.names)
-        new.hint("rebalance", *partitions).write.mode("append").partitionBy(partitions).parquet(path)
+        new.write.mode("append").partitionBy(partitions).parquet(path)
 
 
 def ingest_action_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -41,6 +41,7 @@ ID_LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids"
 ACCOUNT_COLUMNS = tuple(_ACCOUNT)
 PROFILE_COLUMNS = ("age", "professional", "city", "sex")
 
+# The names of the shop's tables.
 LOG = "user_visit_action"
 USERS = "user_info"
 TASKS = "task"
@@ -64,6 +65,7 @@ INPUT_SCHEMAS = {
     USER_CHANGES: schema_of(change_id=LONG, changed_at=TIME, change_type=TEXT, user_id=LONG, **_ACCOUNT),
 }
 
+# The names of the tables from which the web platform reads a task's results.
 SESSION_STATS = "session_aggr_stat"
 SESSION_SAMPLE = "session_random_extract"
 SESSION_DETAIL = "session_detail"

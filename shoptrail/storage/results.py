@@ -29,11 +29,14 @@ class TaskTable:
         old_files = {partition: Location(self._spark, partition).names() for partition in partitions}
         writer = rows.select(self._schema.names).write.partitionBy("task_id")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
-        # A dynamic overwrite leaves a partition alone if it gets no rows, which would keep stale results.
+        # A dynamic overwrite leaves a partition alone if it gets no rows. That would keep stale results,
+        # and would leave a new table without any file to tell other readers its columns.
         for partition, files in old_files.items():
-            if files and files == Location(self._spark, partition).names():
-                nothing = empty_frame(self._spark, self._schema).drop("task_id")
-                nothing.write.mode("overwrite").parquet(partition)
+            if files == Location(self._spark, partition).names() and (files or not self._has_partitions()):
+                empty_frame(self._spark, self._schema).drop("task_id").write.mode("overwrite").parquet(partition)
+
+    def _has_partitions(self) -> bool:
+        return any(name.startswith("task_id=") for name in Location(self._spark, self._path).names())
 
 
 def result_tables(spark: SparkSession, folder: str) -> dict[str, TaskTable]:

@@ -27,19 +27,22 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _tuples((result.select(*columns) if columns else result).toArrow())
 
 
-def _run(source: str, statement: str, definitions: tuple[str, ...] = ()) -> pa.Table:
+def _run(source: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             path = Path(source) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        for name in definitions:
-            connection.execute(f"CREATE VIEW {name} AS {sql_definition(name)}")
         return connection.sql(statement).to_arrow_table()
 
 
-def sql(source: str, statement: str, *definitions: str) -> list[tuple]:
-    """The sorted rows of a DuckDB statement over the input tables and the named definitions."""
-    return _tuples(_run(source, statement, definitions))
+def sql(source: str, statement: str) -> list[tuple]:
+    """The sorted rows of a DuckDB statement over the input tables."""
+    return _tuples(_run(source, statement))
+
+
+def defined(source: str, name: str) -> list[tuple]:
+    """The sorted rows of one of the library's SQL definitions."""
+    return sql(source, sql_definition(name))
 
 
 def assert_matches_definition(result: DataFrame | pa.Table, source: str, name: str) -> None:

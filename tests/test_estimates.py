@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import frequent_values
 from shoptrail.plans.estimates import audiences, keywords, session_lengths
 from shoptrail.sources.tasks import Task
-from tests.support.compare import rows, sql
+from tests.support.compare import defined, rows
 
 
 @pytest.fixture(params=["medium_shop", "odd_shop"])
@@ -18,29 +18,14 @@ def source(request):
 
 
 def test_the_reach_of_every_task(spark, source, output):
-    exact = sql(
-        source,
-        """SELECT task_id, count(DISTINCT user_id), count(DISTINCT session_id)
-           FROM runnable_tasks LEFT JOIN task_actions USING (task_id) GROUP BY ALL""",
-        "runnable_tasks",
-        "task_actions",
-    )
-    estimated = rows(audiences.approx_task_reach(spark, source, output), "task_id", "approx_users", "approx_sessions")
-    assert estimated == [(task_id, *(pytest.approx(n, rel=0.05) for n in counts)) for task_id, *counts in exact]
+    assert rows(audiences.approx_task_reach(spark, source, output)) == [
+        (*dated_task, pytest.approx(users, rel=0.05), pytest.approx(sessions, rel=0.05))
+        for *dated_task, users, sessions in defined(source, "exact_task_reach")
+    ]
 
 
 def test_the_overlap_of_the_top_categories(spark, source):
-    exact = sql(
-        source,
-        """WITH top AS (
-             SELECT category_id, list_distinct(list(user_id)) AS users
-             FROM category_ranking LEFT JOIN user_visit_action ON category_id = click_category_id
-             WHERE category_rank <= 10 GROUP BY ALL)
-           SELECT a.category_id, b.category_id, list_unique(a.users || b.users), len(list_intersect(a.users, b.users))
-           FROM top a JOIN top b ON a.category_id < b.category_id""",
-        "category_ranking",
-    )
-    assert rows(audiences.approx_category_overlap(spark, source)) == exact
+    assert rows(audiences.approx_category_overlap(spark, source)) == defined(source, "exact_category_overlap")
 
 
 def test_sketches_stay_close_for_large_audiences(spark):
@@ -61,7 +46,7 @@ def test_sketches_stay_close_for_large_audiences(spark):
 
 
 def test_heavy_keywords_are_all_found(spark, source):
-    exact = dict(sql(source, "SELECT keyword, count(*) FROM actions WHERE is_search GROUP BY 1", "actions"))
+    exact = dict(defined(source, "exact_keyword_counts"))
     total = sum(exact.values())
     found = rows(keywords.approx_heavy_keywords(spark, source))
     assert {keyword for keyword, count in exact.items() if count > 0.002 * total} <= {row[0] for row in found}
@@ -79,13 +64,7 @@ def test_a_heavy_value_stands_out_of_a_tail_far_longer_than_the_sketch(spark, co
 
 
 def test_quantiles_lie_at_the_right_places(spark, source):
-    days = sql(
-        source,
-        """SELECT start_time::DATE, measure, list_sort(list(size))
-           FROM (UNPIVOT sessions ON visit_length, step_length INTO NAME measure VALUE size)
-           WHERE start_time IS NOT NULL GROUP BY ALL""",
-        "sessions",
-    )
+    days = defined(source, "sorted_daily_lengths")
     estimated = rows(session_lengths.approx_session_quantiles(spark, source))
     assert [row[:3] for row in estimated] == [(day, measure, len(sizes)) for day, measure, sizes in days]
     for (_, _, count, *quantiles), (_, _, sizes) in zip(estimated, days, strict=True):
@@ -94,7 +73,7 @@ def test_quantiles_lie_at_the_right_places(spark, source):
 
 
 def test_the_preview_is_near_the_full_report(spark, medium_shop):
-    exact = sql(medium_shop, "FROM session_length_histograms WHERE task_id = 2", "session_length_histograms")
+    exact = [bar for bar in defined(medium_shop, "session_length_histograms") if bar[0] == 2]
     preview = rows(session_lengths.approx_report_preview(spark, medium_shop, task_id=2))
     shares = defaultdict(float)
     for (*bar, sampled, share), (*exact_bar, count, total) in zip(preview, exact, strict=True):

@@ -13,7 +13,7 @@ from shoptrail.operators.graphs.components import connected_components
 from shoptrail.plans.mining import fraud, page_paths, products
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log, small_frame
-from tests.support.compare import rows, sql
+from tests.support.compare import defined, rows
 from tests.support.odd_shop import odd_tables
 from tests.support.shop import action, frame
 
@@ -73,7 +73,7 @@ def test_scripted_pairs_include_copies_and_the_exact_threshold(spark):
 def test_scripted_pairs_are_all_right_and_at_most_one_in_twenty_is_missed(spark, request, tables):
     source = request.getfixturevalue(tables)
     found = rows(fraud.scripted_session_pairs(spark, source))
-    exact = sql(source, "FROM suspect_session_pairs", "suspect_session_pairs")
+    exact = defined(source, "suspect_session_pairs")
     assert Counter(found) <= Counter(exact)
     assert len(found) >= 0.95 * len(exact) > 0
 
@@ -81,12 +81,7 @@ def test_scripted_pairs_are_all_right_and_at_most_one_in_twenty_is_missed(spark,
 def test_click_ranks_are_those_of_the_solved_walk(spark, shop):
     traps = clicks("cycle", [0, 50, 51, 50]) + clicks("dead end", [0, 60]) + clicks("alone", [70, 70])
     source = shop(log=odd_tables()["log"] + traps)
-    moves = sql(
-        source,
-        """SELECT lag(click_product_id) OVER (PARTITION BY session_id ORDER BY time, click_product_id), click_product_id
-           FROM actions WHERE session_id IS NOT NULL AND time IS NOT NULL AND click_product_id IS NOT NULL""",
-        "actions",
-    )
+    moves = defined(source, "consecutive_product_clicks")
     names = sorted({target for _, target in moves})
     weights = np.zeros((len(names), len(names)))
     for origin, target in moves:
@@ -106,16 +101,7 @@ def test_click_ranks_are_those_of_the_solved_walk(spark, shop):
 def test_payment_chances_are_those_of_the_solved_chain(spark, shop, dense_states):
     hopeless = [action("lost", second, page_id=page) for second, page in enumerate([3, 40, 41, 40])]
     source = shop(log=odd_tables()["log"] + hopeless)
-    moves = sql(
-        source,
-        """SELECT page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY place), paid_at IS NOT NULL
-           FROM page_views
-           LEFT JOIN (SELECT session_id, min(time) AS paid_at FROM actions WHERE is_payment GROUP BY 1)
-           USING (session_id)
-           WHERE paid_at IS NULL OR time < paid_at""",
-        "actions",
-        "page_views",
-    )
+    moves = defined(source, "views_before_payment")
     views = Counter(page for page, _, _ in moves)
     names = sorted(views)
     walk, pays = np.zeros((len(names), len(names))), np.zeros(len(names))

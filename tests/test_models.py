@@ -6,15 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.plans.models import DEFAULT_CUTOFF, forecast, payment, recommender, returns, search_intent, session_types
+from shoptrail.plans.models import forecast, payment, recommender, returns, search_intent, session_types
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log
-from tests.support.compare import rows, sql
+from tests.support.compare import defined, rows
 from tests.support.odd_shop import odd_tables
 from tests.support.shop import DAY, action, frame
 
-CUTOFF = f"TIMESTAMP '{DEFAULT_CUTOFF}'"
-
 
 def area_under_curve(scored):
     """The chance that a true example scores above a false one."""
@@ -24,24 +22,13 @@ def area_under_curve(scored):
 
 def test_payments_are_predicted_from_the_first_minute(spark, medium_shop, output):
     scored = rows(payment.predict_session_payment(spark, medium_shop, output))
-    assert [row[:2] for row in scored] == sql(
-        medium_shop,
-        f"""SELECT session_id, bool_or(is_payment) FROM actions WHERE session_id IS NOT NULL AND time IS NOT NULL
-            GROUP BY 1 HAVING min(time) >= {CUTOFF}
-              AND (min(time) FILTER (is_payment) <= min(time) + INTERVAL 60 SECOND) IS NOT TRUE""",
-        "actions",
-    )
+    assert [row[:2] for row in scored] == defined(medium_shop, "held_out_payments")
     assert area_under_curve(scored) > 0.65
 
 
 def test_returns_are_predicted_from_earlier_habits(spark, medium_shop, output):
     scored = rows(returns.predict_user_return(spark, medium_shop, output))
-    assert [row[:2] for row in scored] == sql(
-        medium_shop,
-        f"""SELECT user_id, bool_or(time >= {CUTOFF} AND time < {CUTOFF} + INTERVAL 7 DAY)
-            FROM actions WHERE user_id IS NOT NULL GROUP BY 1 HAVING min(time) < {CUTOFF}""",
-        "actions",
-    )
+    assert [row[:2] for row in scored] == defined(medium_shop, "held_out_returns")
     assert area_under_curve(scored) > 0.75
 
 
@@ -49,27 +36,14 @@ def test_returns_are_predicted_from_earlier_habits(spark, medium_shop, output):
 def test_search_categories_are_predicted_from_the_text(spark, request, output, tables, accuracy):
     source = request.getfixturevalue(tables)
     predicted = rows(search_intent.predict_search_category(spark, source, output))
-    assert [row[:4] for row in predicted] == sql(
-        source,
-        f"""SELECT s.session_id, s.time, s.keyword, first(c.click_category_id ORDER BY c.time, c.click_category_id)
-            FROM actions s JOIN actions c USING (session_id)
-            WHERE s.is_search AND c.is_click AND s.time >= {CUTOFF}
-              AND date_diff('second', s.time, c.time) BETWEEN 1 AND 300
-            GROUP BY ALL""",
-        "actions",
-    )
+    assert [row[:4] for row in predicted] == defined(source, "held_out_searches")
     assert None not in {row[4] for row in predicted}
     assert np.mean([clicked == guess for *_, clicked, guess in predicted]) >= accuracy
 
 
 def test_recommendations_beat_the_most_popular_categories(spark, medium_shop, output):
     past, future, recommended = defaultdict(set), defaultdict(set), defaultdict(set)
-    for user_id, category, is_past in sql(
-        medium_shop,
-        f"""SELECT user_id, click_category_id, time < {CUTOFF} FROM actions
-            WHERE user_id IS NOT NULL AND is_click AND time IS NOT NULL""",
-        "actions",
-    ):
+    for user_id, category, is_past in defined(medium_shop, "clicked_categories"):
         (past if is_past else future)[user_id].add(category)
     for user_id, _, category, _ in rows(recommender.recommend_categories(spark, medium_shop, output)):
         recommended[user_id].add(category)
@@ -93,11 +67,10 @@ def test_recommendations_reach_beyond_the_modelled_categories(spark, shop, outpu
 
 
 def test_the_forecast_beats_a_constant(spark, medium_shop):
-    starts_per_hour = "SELECT date_trunc('hour', start_time), count(*) FROM sessions GROUP BY 1"
-    hours = dict(sql(medium_shop, starts_per_hour, "sessions"))
+    hours = dict(defined(medium_shop, "hourly_session_starts"))
     week = rows(forecast.forecast_hourly_sessions(spark, medium_shop))
     assert [actual for _, actual, _ in week] == [hours.get(hour, 0) for hour, _, _ in week]
-    constant = sum(count for hour, count in hours.items() if hour and hour < week[0][0]) / (21 * 24)
+    constant = sum(count for hour, count in hours.items() if hour < week[0][0]) / (21 * 24)
     assert sum(abs(actual - guess) for _, actual, guess in week) < 0.6 * sum(abs(row[1] - constant) for row in week)
 
 
@@ -112,10 +85,10 @@ def test_the_forecast_beats_a_constant(spark, medium_shop):
 )
 def test_later_rows_change_no_prediction(spark, shop, odd_shop, job, columns):
     tables = odd_tables()
-    sessions = sql(odd_shop, "SELECT session_id, start_time FROM sessions WHERE start_time IS NOT NULL", "sessions")
+    sessions = [session for session, *_ in defined(odd_shop, "session_measures")]
     later = [
         action(session, 8 * DAY + 40_000, user_id=number % 9 - 3, click_category_id=number % 20, pay_category_ids="1")
-        for number, (session, _) in enumerate([*sessions, ("newcomer", None)])
+        for number, session in enumerate([*sessions, "newcomer"])
     ]
     changed = shop(log=tables["log"] + later, users=tables["users"])
     before = rows(job(spark, odd_shop), *columns)
@@ -124,13 +97,7 @@ def test_later_rows_change_no_prediction(spark, shop, odd_shop, job, columns):
 
 def test_clusters_are_tight_and_every_session_is_at_its_nearest_centre(spark, medium_shop, output):
     assigned = rows(session_types.cluster_sessions(spark, medium_shop, output))
-    measures = sql(
-        medium_shop,
-        """SELECT session_id, date_diff('second', min(time), max(time)), count(*), count(keyword),
-             count(click_category_id), count(*) FILTER (is_order), count(*) FILTER (is_payment)
-           FROM actions WHERE session_id IS NOT NULL GROUP BY 1 HAVING count(time) > 0""",
-        "actions",
-    )
+    measures = defined(medium_shop, "session_measures")
     points = np.log1p([row[1:] for row in measures])
     centres = rows(spark.read.parquet(f"{output}/session_cluster_centre"))
     distances = np.linalg.norm(points[:, None] - np.array([centre[1:-1] for centre in centres]), axis=2)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_in_tiles, lookup_join
-from shoptrail.operators.ranking import rank_all
+from shoptrail.operators.ranking import rank_all, rank_per_group
 from shoptrail.operators.skew import Lane, SessionLanes
 from shoptrail.operators.timeline import asof_join
 from shoptrail.sources.tables import read_log, small_frame
@@ -57,13 +57,16 @@ def test_an_asof_join_finds_the_nearest_event_on_one_side(spark, forward):
     assert rows(joined) == [(*probe, *nearest(*probe)) for probe in sorted(probes)]
 
 
-@pytest.mark.parametrize("groups", [[], ["group"]])
-def test_ranks_run_on_across_ranges(spark, configure, groups):
+def test_ranks_run_on_across_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     scores = spark.range(2000).withColumns({"group": F.col("id") % 3, "score": F.hash("id") % 5})
-    order = [-F.col("score"), F.col("id")]
-    expected = scores.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    assert rows(rank_all(scores, groups, order, "rank")) == rows(expected)
+    order = [F.desc("score"), "id"]
+
+    def expected(*groups):
+        return rows(scores.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))))
+
+    assert rows(rank_all(scores, order, "rank")) == expected()
+    assert rows(rank_per_group(scores, ["group"], order, "rank")) == expected("group")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

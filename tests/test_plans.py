@@ -13,6 +13,8 @@ from shoptrail.schemas import LOG, RESULT_SCHEMAS, TOP_CATEGORIES, TOP_SESSIONS
 from shoptrail.sources.tables import read_log, read_users
 from shoptrail.sources.tasks import Task
 from tests.support.plans import physical_plan
+from tests.support.results import WORKED_LOG, WORKED_USERS
+from tests.support.shop import task
 
 TASK = Task(1, date(2024, 3, 8), date(2024, 3, 10), start_age=18, end_age=60, sex="male")
 
@@ -57,6 +59,11 @@ def test_all_tasks_share_one_scan_of_the_log(spark, small_shop):
     assert len(log_scans(physical_plan(filter_sessions(spark, small_shop)))) == 1
 
 
+def test_tasks_with_equal_dates_are_still_joined_by_key(spark, shop):
+    source = shop(log=WORKED_LOG, users=WORKED_USERS, tasks=[task(1, sex=["male"]), task(2, sex=["female"])])
+    assert "NestedLoop" not in physical_plan(filter_sessions(spark, source))
+
+
 def test_the_rollup_is_one_shuffle_of_partial_sessions(spark, small_shop):
     plan = physical_plan(session_rollup(spark, small_shop))
     assert operators(plan).count("Exchange") == 1

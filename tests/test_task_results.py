@@ -17,7 +17,6 @@ from shoptrail.schemas import (
 )
 from shoptrail.sources.tables import small_frame
 from shoptrail.sources.tasks import TASKS_PER_PASS, TaskError
-from shoptrail.storage.results import result_tables
 from tests.support.compare import rows
 from tests.support.results import WORKED_LOG, WORKED_USERS, stored_results
 from tests.support.shop import DAY, action, at, task, user
@@ -150,10 +149,10 @@ def test_a_rerun_replaces_only_its_own_rows_even_with_nothing(spark, shop, outpu
     assert stored_results(spark, output) == of_task_two | {SESSION_STATS: empty_report + of_task_two[SESSION_STATS]}
 
 
-def test_stored_tables_have_their_declared_columns(spark, output):
-    for name, table in result_tables(spark, output).items():
-        assert table.read().schema == RESULT_SCHEMAS[name]
-    assert [len(schema) for schema in RESULT_SCHEMAS.values()] == [17, 5, 12, 5, 4]
+def test_any_reader_finds_the_declared_columns_even_without_rows(spark, empty_shop, output):
+    single.run_task(spark, empty_shop, output)
+    for name, schema in RESULT_SCHEMAS.items():
+        assert spark.read.parquet(f"{output}/{name}").columns == [*schema.names[1:], "task_id"]
 
 
 def test_an_unknown_task_fails_before_any_write(spark, shop, output):

@@ -48,6 +48,13 @@ def test_a_stopped_ingest_is_completed_and_a_repeated_one_adds_nothing(spark, od
     assert data_files(output) == files
 
 
+def test_ingested_actions_serve_as_a_log(spark, output):
+    actions = [action("a", search_keyword='"as is" '), action(None, DAY, date="someday", order_category_ids="")]
+    store = IngestedFeed(spark, output)
+    store.add(frame(spark, FEED, [message(number, row) for number, row in enumerate(actions)]))
+    assert rows(read_log(spark, store.source)) == rows(frame(spark, LOG, actions))
+
+
 def test_the_quarantine_keeps_the_raw_line(spark, output):
     # Both lines are broken on purpose.
     messages = [message(1, action("a", page_id="")), message(2, action("a", search_keyword="stray\ttab"))]
