@@ -15,14 +15,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     partition of a hot key over many tasks. It can only split, though, if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. That fails just where it is needed: the
     lookup is usually an aggregate over the same key, and another such aggregate often follows. Joining on
-    the keys packed into a struct keeps Spark from reusing a partitioning across the join.
+    a hash of the keys as well keeps Spark from reusing a partitioning across the join, and sorts faster.
     """
-    others = [name for name in lookup.columns if name not in keys]
-    present = all_of(F.col(key).isNotNull() for key in keys)
-    if how in ("inner", "left_semi"):
-        rows = rows.where(present)
-    packed = lookup.where(present).select(F.struct(*keys).alias("_lookup_key"), *others)
-    return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
+    same_keys = all_of(F.col(key) == F.col(other) for key, other in renamed.items())
+    # Equal numbers only hash alike if they have the same type.
+    aligned = lookup.withColumns({renamed[key]: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    return rows.join(aligned.drop(*keys), same_hash & same_keys, how).drop(*renamed.values())
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:
