@@ -3,15 +3,15 @@
 Sets stay one row per item throughout, so even a crawler's set is never held in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_in_tiles, lookup_join
 from shoptrail.storage.scratch import materialize
 
-# Two sets of similarity s share a band with probability 1 - (1 - s**4)**24, which is 99.86% at s = 0.7.
+# Two sets of similarity s share a band with a probability of about 1 - (1 - s**4)**24: 99.8% at s = 0.7.
 BANDS = 24
-HASHES_PER_BAND = 4
+BINS_PER_BAND = 4
 
 
 def _fingerprints(items: DataFrame, min_size: int) -> DataFrame:
@@ -22,10 +22,19 @@ def _fingerprints(items: DataFrame, min_size: int) -> DataFrame:
 
 
 def _candidates(items: DataFrame) -> DataFrame:
-    """The pairs of sets ``a < b`` that agree in a whole band of their MinHash signatures."""
-    minima = [F.min(F.xxhash64(F.lit(number), "item")) for number in range(BANDS * HASHES_PER_BAND)]
-    bands = F.array(*(F.xxhash64(*minima[band::BANDS]) for band in range(BANDS)))
-    buckets = materialize(items.groupBy("set").agg(bands.alias("bands")).select("set", F.explode("bands")))
+    """The pairs of sets ``a < b`` that agree in a whole band of their signatures.
+
+    A band deals the items into bins and takes the smallest hash of each (Li et al., 2012). Its minima thus
+    come from different items, and one item that is in most sets cannot bring them into one bucket.
+    """
+    hashes = {f"hash_{band}": F.xxhash64(F.lit(band), "item") for band in range(BANDS)}
+
+    def bucket(name: str) -> Column:
+        in_bin = (f"min({name}) FILTER (WHERE pmod({name}, {BINS_PER_BAND}) = {bin_})" for bin_ in range(BINS_PER_BAND))
+        return F.xxhash64(*map(F.expr, in_bin))
+
+    signatures = items.withColumns(hashes).groupBy("set").agg(F.array(*map(bucket, hashes)).alias("buckets"))
+    buckets = materialize(signatures.select("set", F.explode("buckets")))
     pairs = join_in_tiles(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), "bucket")
     return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 

@@ -1,5 +1,7 @@
 """Learns what sessions are usually like: their main types, and how far each one is from the usual."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,13 +10,16 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.lists import ids
 from shoptrail.functions.logic import total_of
-from shoptrail.operators.sampling import SEED
 from shoptrail.operators.sessions import ACTION_COUNTS, action_counts, roll_up, timed_sessions
+from shoptrail.session import run_together
 from shoptrail.sources.tables import read_log, small_frame
 from shoptrail.storage.scratch import materialize, output_folder
 
 MEASURES = ("visit_length", "step_length", *ACTION_COUNTS)
 
+# K-means can get stuck in a poor solution, so the best of several is taken.
+RESTARTS = 3
+
 # Keeps a measure that hardly varies from making its slightest change look extreme.
 VARIANCE_FLOOR = 0.01
 
@@ -27,8 +32,10 @@ def _learn_centres(sessions: DataFrame, clusters: int) -> list[list[float]]:
     if len(first) <= clusters:
         return sorted(row.features.toArray().tolist() for row in first)
     # Each seeding step finds at least one new candidate, and the fit fails if there are too few.
-    model = KMeans(k=clusters, initSteps=clusters, seed=SEED, weightCol="count", tol=0.01).fit(points)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    tries = [KMeans(k=clusters, initSteps=clusters, seed=seed, weightCol="count", tol=0.01) for seed in range(RESTARTS)]
+    models = run_together(sessions.sparkSession, [partial(kmeans.fit, points) for kmeans in tries])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _distance_to(centre: list[float]) -> Column:

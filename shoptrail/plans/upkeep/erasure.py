@@ -9,6 +9,7 @@ from shoptrail.operators.accounts import closed_accounts
 from shoptrail.operators.joins import lookup_join
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log, read_user_changes
+from shoptrail.storage.files import Location
 from shoptrail.storage.scratch import materialize, output_folder
 
 CLEANED_FOLDER = "without_closed_accounts"
@@ -39,11 +40,13 @@ def _erasure_report(log: DataFrame, cleaned: DataFrame, accounts: DataFrame) ->
 def erase_closed_accounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Writes a copy of the log without closed accounts and reports what was removed per logged day.
 
-    The copy goes to ``<output>/without_closed_accounts``, which must not exist yet: the job never
-    replaces a log, so it cannot destroy the one that it reads.
+    The copy goes to ``<output>/without_closed_accounts``. An unfinished copy there is replaced, but a
+    finished one fails the job, which therefore cannot destroy a log that it is reading.
     """
     log = read_log(spark, source)
     accounts = materialize(closed_accounts(read_user_changes(spark, source)))
     folder = f"{output_folder(spark, output)}/{CLEANED_FOLDER}"
-    without_accounts(log, accounts).write.parquet(f"{folder}/{LOG}.parquet")
+    path = f"{folder}/{LOG}.parquet"
+    is_finished = Location(spark, f"{path}/_SUCCESS").exists()
+    without_accounts(log, accounts).write.mode("errorifexists" if is_finished else "overwrite").parquet(path)
     return _erasure_report(log, read_log(spark, folder), accounts)

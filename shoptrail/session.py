@@ -24,8 +24,8 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
-    """Submits independent writes at once, as none of them fills the cluster. Raises if any fails."""
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Submits independent Spark actions at once, where none of them fills the cluster. Raises if any fails."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            outcome.result()
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
