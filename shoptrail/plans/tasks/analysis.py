@@ -1,6 +1,6 @@
 """The four analyses of a batch of tasks, as one graph of lazy DataFrames."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -23,7 +23,7 @@ from shoptrail.session import run_together
 from shoptrail.sources.tables import read_log, read_tasks, read_users
 from shoptrail.sources.tasks import Task, for_all_tasks
 from shoptrail.storage.results import TaskTable
-from shoptrail.storage.scratch import Keep, scratch_tables
+from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,17 @@ class Settings:
 
 DEFAULT_SETTINGS = Settings()
 
+# The stages of an analysis that are read more than once, for the sample, for the top sessions, and for all results.
+SHARED_BY_SAMPLE = ("passing",)
+SHARED_BY_RANKINGS = ("session_mentions", "top_categories")
+SHARED_BY_ALL = (*SHARED_BY_SAMPLE, *SHARED_BY_RANKINGS, "sample", "top_sessions")
+
 
 class Analysis:
     """The stages from the log to the five results, each built when it is first asked for.
 
-    ``keep`` is applied to the stages that several results share; by default they stay lazy.
+    The stages named in ``shared`` are computed once and stored with ``keep``. The others stay lazy, so that
+    Spark drops from them whatever a result does not need.
     """
 
     def __init__(
@@ -50,43 +56,48 @@ class Analysis:
         users: DataFrame,
         tasks: Sequence[Task],
         settings: Settings = DEFAULT_SETTINGS,
-        keep: Keep | None = None,
+        shared: Collection[str] = (),
+        keep: Keep = materialize,
     ):
         self.log = log
         self.users = users
         self.tasks = tasks
         self.selection = Selection(tasks)
         self._settings = settings
-        self._keep = keep or (lambda rows: rows)
+        self._shared = shared
+        self._keep = keep
+
+    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._keep(rows) if name in self._shared else rows
 
     @cached_property
     def passing(self) -> DataFrame:
         """One row per task and passing session."""
         sessions = self.selection.passing(self.selection.sessions(self.log), self.users)
-        return self._keep(
-            sessions.select("task_id", *SESSION_KEY, "user_id", "start_time", "visit_length", "step_length")
-        )
+        columns = ("task_id", *SESSION_KEY, "user_id", "start_time", "visit_length", "step_length")
+        return self._stage("passing", sessions.select(*columns))
 
     @cached_property
     def session_mentions(self) -> DataFrame:
         """The mention counts per task, passing session, category and day."""
-        return self._keep(self.selection.session_mentions(self.log, self.passing))
+        return self._stage("session_mentions", self.selection.session_mentions(self.log, self.passing))
 
     @cached_property
     def sample(self) -> DataFrame:
         """The ids of the drawn sessions."""
-        return self._keep(draw_sample(self.passing, self._settings.sample_size, self._settings.seed))
+        return self._stage("sample", draw_sample(self.passing, self._settings.sample_size, self._settings.seed))
 
     @cached_property
     def top_categories(self) -> DataFrame:
         """Each task's most popular categories."""
-        return self._keep(leading_categories(self.session_mentions, ["task_id"], self._settings.top_size))
+        leaders = leading_categories(self.session_mentions, ["task_id"], self._settings.top_size)
+        return self._stage("top_categories", leaders)
 
     @cached_property
     def top_sessions(self) -> DataFrame:
         """The sessions with most clicks in each top category."""
         clicks = clicks_on_leaders(self.session_mentions, self.top_categories)
-        return self._keep(leading_sessions(clicks, self._settings.top_size))
+        return self._stage("top_sessions", leading_sessions(clicks, self._settings.top_size))
 
     def actions_of(self, shortlist: DataFrame) -> DataFrame:
         """The in-range actions of sampled or top sessions, each once, in the shape of the detail table."""
@@ -111,6 +122,13 @@ class Analysis:
         return builders[name]().select(RESULT_SCHEMAS[name].names)
 
 
+def _shared_by(results: Collection[str]) -> Collection[str]:
+    if SESSION_DETAIL in results:
+        return SHARED_BY_ALL
+    sessions = SHARED_BY_SAMPLE if SESSION_SAMPLE in results or len(results) > 1 else ()
+    return (*sessions, *(SHARED_BY_RANKINGS if TOP_SESSIONS in results else ()))
+
+
 def store_results(
     log: DataFrame,
     users: DataFrame,
@@ -120,10 +138,9 @@ def store_results(
 ) -> None:
     """Analyses a batch of tasks and replaces their rows in the given result tables."""
     task_ids = [task.task_id for task in tasks]
-    reuses_nothing = list(tables) in ([SESSION_STATS], [TOP_CATEGORIES])
     sample_from_detail = SESSION_SAMPLE in tables and SESSION_DETAIL in tables
     with scratch_tables(log.sparkSession) as keep:
-        analysis = Analysis(log, users, tasks, settings, None if reuses_nothing else keep)
+        analysis = Analysis(log, users, tasks, settings, _shared_by(tables), keep)
         run_together(
             log.sparkSession,
             [
@@ -137,8 +154,8 @@ def store_results(
 
 
 def across_tasks(
-    spark: SparkSession, source: str, stage: Callable[[Analysis], DataFrame], keep: Keep | None = None
+    spark: SparkSession, source: str, stage: Callable[[Analysis], DataFrame], shared: Collection[str] = ()
 ) -> DataFrame:
     """One stage of the analysis for every runnable task of a source."""
     log, users = read_log(spark, source), read_users(spark, source)
-    return for_all_tasks(read_tasks(spark, source), lambda tasks: stage(Analysis(log, users, tasks, keep=keep)))
+    return for_all_tasks(read_tasks(spark, source), lambda tasks: stage(Analysis(log, users, tasks, shared=shared)))

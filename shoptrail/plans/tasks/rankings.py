@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
 from shoptrail.operators.mentions import COUNTS, clicks_on_leaders, popularity_order
-from shoptrail.plans.tasks.analysis import Analysis, across_tasks
-from shoptrail.storage.scratch import materialize
+from shoptrail.plans.tasks.analysis import SHARED_BY_RANKINGS, Analysis, across_tasks
 
 
 def category_metrics(spark: SparkSession, source: str) -> DataFrame:
@@ -50,13 +49,13 @@ def top_category_session_clicks(spark: SparkSession, source: str) -> DataFrame:
         spark,
         source,
         lambda analysis: clicks_on_leaders(analysis.session_mentions, analysis.top_categories),
-        materialize,
+        SHARED_BY_RANKINGS,
     )
 
 
 def top_session_actions(spark: SparkSession, source: str) -> DataFrame:
     """All in-range actions of every task's top sessions, each once however many lists hold the session."""
-    return across_tasks(spark, source, lambda analysis: analysis.actions_of(analysis.top_sessions), materialize)
+    return across_tasks(spark, source, lambda analysis: analysis.actions_of(analysis.top_sessions), SHARED_BY_RANKINGS)
 
 
 def _rankings(analysis: Analysis) -> DataFrame:
@@ -70,4 +69,4 @@ def _rankings(analysis: Analysis) -> DataFrame:
 
 def all_tasks_rankings(spark: SparkSession, source: str) -> DataFrame:
     """Every task's top ten categories with their top ten sessions; a category without clicks gets rank 0."""
-    return across_tasks(spark, source, _rankings, materialize)
+    return across_tasks(spark, source, _rankings, SHARED_BY_RANKINGS)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.sampling import hourly_quotas, sessions_per_hour
-from shoptrail.plans.tasks.analysis import across_tasks
-from shoptrail.storage.scratch import materialize
+from shoptrail.plans.tasks.analysis import SHARED_BY_SAMPLE, across_tasks
 
 
 def hourly_session_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -19,9 +18,9 @@ def hourly_sample_quotas(spark: SparkSession, source: str) -> DataFrame:
 
 def stratified_session_sample(spark: SparkSession, source: str) -> DataFrame:
     """The ids of the sessions drawn for every task."""
-    return across_tasks(spark, source, lambda analysis: analysis.sample, materialize)
+    return across_tasks(spark, source, lambda analysis: analysis.sample, SHARED_BY_SAMPLE)
 
 
 def sampled_session_actions(spark: SparkSession, source: str) -> DataFrame:
     """All in-range actions of the sessions drawn for every task."""
-    return across_tasks(spark, source, lambda analysis: analysis.actions_of(analysis.sample), materialize)
+    return across_tasks(spark, source, lambda analysis: analysis.actions_of(analysis.sample), SHARED_BY_SAMPLE)
