@@ -16,8 +16,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their rank from 1.
 
-    Spark applies a literal limit on ``row_number`` before the shuffle too, so that each task passes on at
-    most ``limit`` rows of even the largest group.
+    Spark applies a limit of up to 1,000 on ``row_number`` before the shuffle too, so that each task passes
+    on at most ``limit`` rows of even the largest group.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= limit)

@@ -1,8 +1,9 @@
 """The category and session rankings of all runnable tasks, stage by stage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import is_click, is_order, is_payment
 from shoptrail.functions.logic import sums
 from shoptrail.operators.mentions import COUNTS, clicks_on_leaders, popularity_order
 from shoptrail.plans.tasks.analysis import SHARED_BY_RANKINGS, Analysis, across_tasks
@@ -19,23 +20,27 @@ def visited_categories(spark: SparkSession, source: str) -> DataFrame:
     return category_metrics(spark, source).select("task_id", "category_id")
 
 
-def _one_count(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return category_metrics(spark, source).select("task_id", "category_id", name).where(F.col(name) > 0)
+def _one_count(spark: SparkSession, source: str, is_kind: Column, name: str) -> DataFrame:
+    def count(analysis: Analysis) -> DataFrame:
+        per_session = analysis.selection.session_mentions(analysis.log.where(is_kind), analysis.passing)
+        return per_session.where(F.col(name) > 0).groupBy("task_id", "category_id").agg(*sums(name))
+
+    return across_tasks(spark, source, count)
 
 
 def category_click_counts(spark: SparkSession, source: str) -> DataFrame:
     """The clicks per task and clicked category."""
-    return _one_count(spark, source, "click_count")
+    return _one_count(spark, source, is_click(), "click_count")
 
 
 def category_order_counts(spark: SparkSession, source: str) -> DataFrame:
     """The order mentions per task and ordered category."""
-    return _one_count(spark, source, "order_count")
+    return _one_count(spark, source, is_order(), "order_count")
 
 
 def category_pay_counts(spark: SparkSession, source: str) -> DataFrame:
     """The payment mentions per task and paid category."""
-    return _one_count(spark, source, "pay_count")
+    return _one_count(spark, source, is_payment(), "pay_count")
 
 
 def categories_sorted(spark: SparkSession, source: str) -> DataFrame:
