@@ -1,5 +1,7 @@
 """Random walks along weighted edges: where they stay, and where they end."""
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +57,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         links = keep(with_loops(with_shares(edges), nodes, 0.0))
         jump = 1.0
         state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(jump).alias("pending"))
-        while True:
+        for check in itertools.count():
             # Scaling the scores to a sum of 1 can double their error.
             allowed = jump * tolerance / (2 + tolerance)
             is_active = F.abs(pending) > allowed / 2
@@ -66,8 +68,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             total, drift, largest = state.agg(F.sum(score), F.avg(pending), F.max(F.abs(pending))).first()
             if total is None or largest <= allowed:
                 return materialize(state.select("node", (score / total).alias("score")))
-            # What all nodes lack alike would take longest to settle, and goes away by choosing another constant.
-            state, jump = state.withColumn("pending", pending - drift), jump - drift
+            if check == 0:
+                # What all nodes lack alike would take longest to settle, and goes away with another constant.
+                state, jump = state.withColumn("pending", pending - drift), jump - drift
 
 
 def _solve_as_matrix(states: DataFrame, moves: DataFrame) -> DataFrame:

@@ -18,11 +18,8 @@ from shoptrail.storage.scratch import materialize, output_folder
 # The ids of the site's pages that show a wish to buy.
 TELLING_PAGES = {"saw_cart": 5, "saw_checkout": 6, "saw_ratings": 9}
 
-_FEATURES = (
-    *ACTION_COUNTS,
-    *TELLING_PAGES,
-    *("steps", "idle_share", "signed_in", "past_paid", "past_unpaid", "age_band", "sex"),
-)
+_USER_FEATURES = ("signed_in", "past_paid", "past_unpaid", "age_band", "sex")
+_FEATURES = ("steps", "idle_share", *ACTION_COUNTS, *TELLING_PAGES, *_USER_FEATURES)
 
 
 def first_minutes(log: DataFrame, lane: Lane) -> DataFrame:
@@ -69,11 +66,10 @@ def predict_session_payment(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learns from the sessions before the cutoff, stores the model, and scores the sessions from then on."""
-    paid_in_time = F.coalesce(F.col("paid_at") < midnight(cutoff), F.lit(False))
     log = read_log(spark, source)
-    minutes = SessionLanes(log).run(log, first_minutes).withColumn(
-        "known_outcome", F.when(F.col("minute_end") < midnight(cutoff), paid_in_time)
-    )
+    paid_in_time = F.coalesce(F.col("paid_at") < midnight(cutoff), F.lit(False))
+    known_outcome = F.when(F.col("minute_end") < midnight(cutoff), paid_in_time)
+    minutes = SessionLanes(log).run(log, first_minutes).withColumn("known_outcome", known_outcome)
     examples = materialize(_with_user_features(materialize(minutes), read_users(spark, source)))
     model = f"{output_folder(spark, output)}/session_payment_model"
     fit_classifier(examples.where(F.col("known_outcome").isNotNull()), _FEATURES, "known_outcome", model)

@@ -36,8 +36,8 @@ class IngestedFeed:
     """The accepted actions, stored by logged day, and the quarantined lines.
 
     The tables are their own record of what has been loaded. A load that stopped halfway is completed by
-    repeating it, and a message may be delivered again after any length of time.
-    The actions have the log's columns, and other jobs can read them as the log of ``source``.
+    repeating it, and a message may be delivered again after any length of time. The actions have the log's
+    columns, and other jobs can read them as the log of ``source``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
