@@ -11,7 +11,11 @@ from shoptrail.operators.joins import lookup_join
 from shoptrail.sources.tables import small_frame
 from shoptrail.storage.scratch import materialize, scratch_tables
 
-STEPS_PER_CHECK = 10
+# So many steps are chained into one plan before their result is stored and tested for convergence.
+STEPS_PER_CHECK = 6
+
+# PageRank adjusts its constant only at the first checks. After those its error can only shrink, so it must end.
+RECENTRED_CHECKS = 3
 
 # Up to this many states, a chain is solved as one matrix of at most 8 MB.
 DENSE_STATES = 1000
@@ -30,18 +34,18 @@ def with_loops(links: DataFrame, nodes: DataFrame, share: float) -> DataFrame:
 
 
 def _push(links: DataFrame, active: DataFrame, damping: float, threshold: float) -> DataFrame:
-    """Adds each ``pending`` amount above the threshold to its node's ``score``, and passes it on damped."""
+    """Several steps that each add ``pending`` amounts above the threshold to the ``score`` and pass them on."""
     pending, is_loop = F.col("pending"), F.col("source") == F.col("target")
     pushed = F.when(F.abs(pending) > threshold, pending).otherwise(0)
-    return (
-        lookup_join(links, active.withColumnRenamed("node", "source"), ["source"])
-        .where(is_loop | (pushed != 0))
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.sum(F.when(is_loop, F.col("score") + pushed).otherwise(0)).alias("score"),
-            F.sum(F.when(is_loop, pending - pushed).otherwise(pushed * damping * F.col("share"))).alias("pending"),
-        )
+    carries_something = is_loop | (pushed != 0)
+    received = (
+        F.sum(F.when(is_loop, F.col("score") + pushed).otherwise(0)).alias("score"),
+        F.sum(F.when(is_loop, pending - pushed).otherwise(pushed * damping * F.col("share"))).alias("pending"),
     )
+    for _ in range(STEPS_PER_CHECK):
+        sent = lookup_join(links, active.withColumnRenamed("node", "source"), ["source"]).where(carries_something)
+        active = sent.groupBy(F.col("target").alias("node")).agg(*received)
+    return active
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -61,14 +65,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             # Scaling the scores to a sum of 1 can double their error.
             allowed = jump * tolerance / (2 + tolerance)
             is_active = F.abs(pending) > allowed / 2
-            active = state.where(is_active)
-            for _ in range(STEPS_PER_CHECK):
-                active = _push(links, active, damping, allowed / 2)
+            active = _push(links, state.where(is_active), damping, allowed / 2)
             state = keep(state.where(~is_active).union(active).groupBy("node").agg(*sums("score", "pending")))
             total, drift, largest = state.agg(F.sum(score), F.avg(pending), F.max(F.abs(pending))).first()
             if total is None or largest <= allowed:
                 return materialize(state.select("node", (score / total).alias("score")))
-            if check == 0:
+            if check < RECENTRED_CHECKS:
                 # What all nodes lack alike would take longest to settle, and goes away with another constant.
                 state, jump = state.withColumn("pending", pending - drift), jump - drift
 
