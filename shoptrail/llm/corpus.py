@@ -22,12 +22,14 @@ def content_key(docs: DataFrame, *also: str) -> Column:
     return F.xxhash64(*(docs[name] for name in ("text", *also)))
 
 
-def join_decisions(docs: DataFrame, decisions: DataFrame, how: str, *also: str) -> DataFrame:
-    """Joins documents to a stored, narrow table on its ``doc_id``, null included, and its ``content_key``.
-
-    The decisions are counted first. If they are few, they are broadcast and the texts stay where they are;
-    otherwise both sides are shuffled. The result is the same.
+def broadcast_if_few(decisions: DataFrame) -> DataFrame:
+    """Counts a stored, narrow table. If it is small, a join broadcasts it and leaves the texts where they are;
+    otherwise the join shuffles both sides. The result is the same.
     """
+    return F.broadcast(decisions) if decisions.count() <= BROADCAST_DECISIONS else decisions
+
+
+def join_decisions(docs: DataFrame, decisions: DataFrame, how: str, *also: str) -> DataFrame:
+    """Joins documents to a stored, narrow table on its ``doc_id``, null included, and its ``content_key``."""
     same_row = docs["doc_id"].eqNullSafe(decisions["doc_id"]) & (content_key(docs, *also) == decisions["content_key"])
-    few = decisions.count() <= BROADCAST_DECISIONS
-    return docs.join(F.broadcast(decisions) if few else decisions, same_row, how)
+    return docs.join(broadcast_if_few(decisions), same_row, how)

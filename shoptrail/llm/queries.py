@@ -3,13 +3,19 @@
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import read_documents
+from shoptrail.llm.corpus import read_benchmark, read_documents
+from shoptrail.llm.decontamination import contamination_report
+from shoptrail.llm.jaccard_join import similarity_classes
+from shoptrail.llm.language_id import identify_languages, train_language_model
 from shoptrail.llm.mixing import cycling_weights, plan_mix
+from shoptrail.llm.passages import repeated_passages
+from shoptrail.llm.pseudo_likelihood import score_documents, train_masked_model
 from shoptrail.llm.pseudonyms import pseudonymize
 from shoptrail.llm.repetition import judge_repetition
+from shoptrail.llm.secret_scan import PATTERNS, corpus_samples, find_secrets, fit_randomness
 from shoptrail.llm.token_files import ids_checksum, read_tokens, write_tokens
 from shoptrail.storage.scratch import output_folder
 
@@ -35,6 +41,11 @@ def pseudonymized_documents(spark: SparkSession, source: str) -> DataFrame:
     return pseudonymize(read_documents(spark, source), key)
 
 
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return similarity_classes(read_documents(spark, source))
+
+
 def store_and_digest_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Writes a token table, reads it back, and gives each document's ``start``, ``n_tokens`` and ``ids_crc32``.
 
@@ -53,7 +64,52 @@ def orc_token_ids(
     return store_and_digest_tokens(read_documents(spark, source), output, tokenizer_dir)
 
 
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds a test item of the benchmark, and which one it matches best."""
+    return contamination_report(read_documents(spark, source), read_benchmark(spark, source))
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """The secrets in each document, as ``kind:start:end`` with commas between them.
+
+    Those that the fixed patterns find are also counted by kind, and their list is digested as ``base_sha256``.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_documents(spark, source)
+    return find_secrets(docs, fit_randomness(corpus_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """How many words of each document go into a mix of the corpus's size, whose sources weigh 5, 2, 1 in turn."""
     docs = read_documents(spark, source)
     return plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS), seed=seed)
+
+
+def chained_passages(spark: SparkSession, source: str) -> DataFrame:
+    """The passages of 50 words or more that repeat, exactly or nearly, one in a document with a lower id."""
+    return repeated_passages(read_documents(spark, source))
+
+
+def masked_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked language model that is trained on the corpus itself."""
+    docs = read_documents(spark, source)
+    return score_documents(docs, train_masked_model(docs))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's predicted language. A quarter are ``held_out`` of training, so that accuracy can be measured."""
+    docs = read_documents(spark, source)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
