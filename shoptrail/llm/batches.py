@@ -22,6 +22,8 @@ def text_or_empty(column: str = "text") -> Column:
 
 def small_slices(column: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]:
     """Cuts a string or binary column into slices of about ``batch_bytes``. No value is ever cut."""
+    # Once glibc has freed a block this large, it reuses the kernels' temporary arrays instead of mapping each anew.
+    np.empty(30 << 20, np.uint8)
     sizes = pc.binary_length(column).to_numpy().astype(np.int64)
     bounds = equal_runs((np.cumsum(sizes) - sizes) // batch_bytes).tolist()
     return [slice(start, end) for start, end in zip(bounds, bounds[1:], strict=False)]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shoptrail.llm.kernels.arrays import bounds_of, owners, ranges, scramble, unpack
+from shoptrail.llm.kernels.arrays import bounds_of, ranges, scramble, unpack
 
 # Tables for bytes.translate that tell which bytes of UTF-8 belong to a word.
 _NOT_SPACE = bytes(chr(byte) not in " \t\n\v\f\r" for byte in range(256))
@@ -23,6 +23,20 @@ def mark_bytes(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, however long. It reads eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = scramble(blocks[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    owner, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    block = blocks[starts[owner] + skipped] & _LOW_BYTES.take(lengths[owner] - skipped, mode="clip")
+    np.add.at(hashes, owner, scramble(scramble(block) + skipped.view(np.uint64) * _ODD))
+    return scramble(hashes)
+
+
 class Words(NamedTuple):
     """The words of some texts, as ranges of their bytes. ``bounds`` divides the words among the texts."""
 
@@ -47,18 +61,8 @@ class Words(NamedTuple):
         return self.strings().dictionary_encode().indices.to_numpy() + 1
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, the same in every batch. It reads eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        blocks = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = scramble(blocks[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
-
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skipped = long[owners(further)], 8 * ranges(1, further)
-        block = blocks[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        np.add.at(hashes, word, scramble(scramble(block) + skipped.astype(np.uint64) * _ODD))
-        return scramble(hashes)
+        """A 64-bit hash of each word, the same in every batch."""
+        return hash_ranges(self.data, self.starts, self.ends - self.starts)
 
     def character_span(self, text: int, first: int, last: int) -> tuple[int, int]:
         """In code points of its text, where the word ``first`` starts and the word ``last`` ends."""
