@@ -2,182 +2,166 @@
 
 A word that training has seen scores its log frequency in each language. Any other word scores the mean log
 frequency of its longest n-grams that training has seen. A language that lacks a word or n-gram gets a fixed low
-frequency for it. A text's scores are the sums over all its words, on top of each language's share of the training
-texts. A *word* is a run of letters in lower case.
+frequency for it. A text's scores are the sums over all its words. A *word* is a run of letters in lower case, and
+has a space on each side for its n-grams.
 
-The model is two tables that hold every word and n-gram. Its most frequent words, which make up most of any text,
-are broadcast and scored in the scan; all others are scored by joins. Which way a word takes changes no result.
+The classifier is fitted on a bounded sample of the labelled rows and keeps every word and n-gram of it. That bounds
+what is broadcast, and predicting is one scan without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import per_text, share, text_or_empty
-from shoptrail.llm.counting import count_keys, least_frequent_count
-from shoptrail.llm.kernels.arrays import lists, reduce_runs, structs
-from shoptrail.llm.kernels.words import folded_words, split_words
-from shoptrail.operators.joins import lookup_join
-from shoptrail.storage.scratch import materialize, scratch_tables
+from shoptrail.llm.counting import count_keys
+from shoptrail.llm.kernels.arrays import bounds_of, owners, ranges, reduce_runs, structs
+from shoptrail.llm.kernels.words import Words, folded_words, window_hashes
+from shoptrail.operators.ranking import top_per_group
+from shoptrail.storage.scratch import scratch_tables
 
 UNDETERMINED = "und"
 
-# More labels than this are refused, as they are hardly languages and every word has a score for each.
-_MAX_LANGUAGES = 1000
-# What a language lacks counts as if the largest language had it so many times.
+# More labels than this are refused: they are hardly languages, and every word has a score for each.
+_MAX_LANGUAGES = 250
+# What a language lacks counts as if the language with most text had it so many times.
 _UNSEEN_COUNT = 0.1
-_MAX_BROADCAST_WORD = 40
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``words`` and ``ngrams`` have each ``feature`` with its count ``n`` and its ``scores``, one per language."""
-
-    languages: list[str]
-    log_priors: list[float]
-    longest_ngram: int
-    words: DataFrame
-    ngrams: DataFrame
-
-
-def _with_ngrams(words: DataFrame, longest: int) -> DataFrame:
-    """Repeats each row for every n-gram of its ``word``, which is padded with a space on each side."""
-    characters, size = F.col("characters"), F.col("size")
-    return (
-        words.withColumn("characters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.size(characters)))))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.size(characters) - size + 1)))
-        .select(*words.columns, "size", F.array_join(F.slice(characters, F.col("place"), size), "").alias("feature"))
-        .where(F.col("feature") != " ")
-    )
-
-
-def _log_frequencies(counts: DataFrame, languages: int) -> DataFrame:
-    """Turns counts by ``language``, ``size`` and ``feature`` into a stored table of the model."""
-    totals = counts.groupBy("size", "language").agg(F.sum("n").alias("total"))
-    totals = totals.withColumn("unseen", F.log(_UNSEEN_COUNT / F.max("total").over(Window.partitionBy("size"))))
-    scores = [
-        F.max(F.when(F.col("language") == number, F.log(F.col("n") / F.col("total"))).otherwise(F.col("unseen")))
-        for number in range(languages)
-    ]
-    by_feature = counts.join(F.broadcast(totals), ["size", "language"]).groupBy("feature")
-    return materialize(by_feature.agg(F.sum("n").alias("n"), F.array(*scores).alias("scores")))
-
-
-def _labelled_words(batch: pa.RecordBatch) -> pa.Table:
-    words = folded_words(batch["text"], digits=False)
-    return pa.table({"language": np.repeat(batch["language"].to_numpy(), words.counts()), "word": words.strings()})
-
-
-def train_language_model(docs: DataFrame, longest_ngram: int = 4) -> LanguageModel:
-    """Learns from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
-
-    Without any such row, the model knows only ``und``.
+class SampleBounds:
+    """Each language is learned from its distinct texts of lowest hash: at most ``texts_per_language``, and no more
+    once they fill the language's equal share of ``total_bytes``. Texts are always taken whole.
     """
-    labelled = docs.select("lang", text_or_empty()).where(F.col("lang").isNotNull())
-    labels = dict(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()) or {UNDETERMINED: 1}
-    if len(labels) > _MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values")
-    languages = sorted(labels)
-    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("short").alias("language")
 
-    with scratch_tables(docs.sparkSession) as keep:
-        words = keep(count_keys(labelled.select(number, "text"), _labelled_words, "language short, word string"))
-        ngrams = _with_ngrams(words, longest_ngram).groupBy("language", "size", "feature").agg(F.sum("n").alias("n"))
-        whole_words = words.select("language", F.lit(0).alias("size"), F.col("word").alias("feature"), "n")
-        tables = [_log_frequencies(counts, len(languages)) for counts in (whole_words, keep(ngrams))]
-    log_priors = [log(labels[language] / sum(labels.values())) for language in languages]
-    return LanguageModel(languages, log_priors, longest_ngram, *tables)
+    texts_per_language: int = 1000
+    total_bytes: int = 16 << 20
 
 
-class _FrequentWords:
-    """The part of a model that is scored in the scan."""
+class _Table(NamedTuple):
+    """Hashed words, or n-grams of one size, with a row of log frequencies per language."""
 
-    def __init__(self, words: pa.Table, languages: int):
-        self._hashes = pd.Index(split_words(words["feature"].combine_chunks()).hashes())
-        scores = words["scores"].combine_chunks().flatten().to_numpy().reshape(-1, languages)
-        self._scores = np.vstack([scores, np.zeros(languages)]).T.copy()
+    features: pd.Index
+    scores: np.ndarray
 
-    def score(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's summed ``scores`` of these words, and its ``other_words``."""
-        words = folded_words(texts, digits=False)
-        found = self._hashes.get_indexer(words.hashes())
-        sums = np.stack([reduce_runs(np.add, scores[found], words.bounds, np.float64) for scores in self._scores], 1)
-        others = np.flatnonzero(found < 0)
-        return structs(
-            has_letter=pc.match_substring_regex(texts, r"\pL"),
-            n_words=words.counts(),
-            scores=lists(sums.ravel(), len(self._scores) * np.arange(len(texts) + 1)),
-            other_words=lists(words.strings().take(others), np.searchsorted(others, words.bounds)),
-        )
 
+class LanguageModel(NamedTuple):
+    """The languages in order of code points. Table 0 has whole words, and table n the n-grams."""
 
-def _frequent_words(model: LanguageModel, broadcast_scores: int) -> _FrequentWords:
-    least = least_frequent_count(model.words, broadcast_scores // max(len(model.languages), 4))
-    frequent = model.words.where((F.col("n") >= least) & (F.octet_length("feature") <= _MAX_BROADCAST_WORD))
-    return _FrequentWords(frequent.select("feature", "scores").toArrow(), len(model.languages))
+    languages: list[str]
+    tables: list[_Table]
 
 
-def _each_language(model: LanguageModel) -> list[Column]:
-    return [F.col("scores")[number] for number in range(len(model.languages))]
+def _ngrams(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of some words, and the bounds of the words among them. A lone space is no n-gram."""
+    lengths = words.ends[chosen] - words.starts[chosen] + 1
+    spaced = words.data.take(ranges(words.starts[chosen], lengths), mode="clip")
+    spaced[np.cumsum(lengths) - 1] = ord(" ")
+    characters = np.frombuffer((b" " + spaced.tobytes()).decode().encode("utf-32-le"), "<u4")
+    spaces, bare = np.flatnonzero(characters == ord(" ")), int(size == 1)
+    counts = np.maximum(np.diff(spaces) + 2 - size - 2 * bare, 0)
+    return window_hashes(characters, size)[ranges(spaces[:-1] + bare, counts)].view(np.int64), bounds_of(counts)
 
 
-def _word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``scores`` of distinct words that come with those of the model, or null. A word is left out if training
-    has seen none of its letters.
+def _labelled_features(batch: pa.RecordBatch, longest_ngram: int) -> pa.Table:
+    words = folded_words(batch["text"], digits=False)
+    language, every_word = np.repeat(batch["language"].to_numpy(), words.counts()), np.arange(len(words.starts))
+    tables = [pa.table({"size": np.zeros_like(language), "language": language, "hash": words.hashes().view(np.int64)})]
+    for size in range(1, longest_ngram + 1):
+        hashes, bounds = _ngrams(words, every_word, size)
+        of_ngram = np.repeat(language, np.diff(bounds))
+        tables.append(pa.table({"size": np.full_like(of_ngram, size), "language": of_ngram, "hash": hashes}))
+    return pa.concat_tables(tables)
+
+
+def _log_frequencies(counts: pa.Table, languages: int) -> _Table:
+    language, count = counts["language"].to_numpy(), counts["n"].to_numpy()
+    features, numbers = np.unique(counts["hash"].to_numpy(), return_inverse=True)
+    totals = np.bincount(language, count, minlength=languages)
+    scores = np.full((languages, len(features)), np.log(_UNSEEN_COUNT / totals.max(initial=1)), np.float32)
+    scores[language, numbers] = np.log(count / totals[language])
+    return _Table(pd.Index(features), scores)
+
+
+def train_language_model(
+    docs: DataFrame, bounds: SampleBounds = SampleBounds(), longest_ngram: int = 5
+) -> LanguageModel:
+    """Learns from the ``text`` and ``lang`` of rows that have both. Copies of a text count once.
+
+    The model does not depend on the order or partitioning of the rows. Without such rows it knows no language.
     """
-    unseen = _with_ngrams(words.where(F.isnull("scores")).select("word"), model.longest_ngram)
-    means = F.array(*map(F.avg, _each_language(model))).alias("scores")
-    by_size = lookup_join(unseen, model.ngrams, ["feature"]).groupBy("word", "size").agg(means)
-    backed_off = by_size.groupBy("word").agg(F.max_by("scores", "size").alias("scores"))
-    return words.where(F.isnotnull("scores")).unionByName(backed_off)
-
-
-def _predictions(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Picks the best language from each row's ``scores`` and ``other_scores``."""
-    totals = [
-        prior + F.col("scores")[number] + F.zeroifnull(F.col("other_scores")[number])
-        for number, prior in enumerate(model.log_priors)
-    ]
-    ranked = rows.withColumn("totals", F.array(*totals)).withColumn("best", F.array_max("totals"))
-    best = F.col("best")
-    language = F.lit(model.languages)[F.array_position("totals", best).cast("int") - 1]
-    odds = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp((total - best) / F.sqrt("n_words")))
-    determined = F.col("has_letter") & (F.col("n_words") > 0) & (language != UNDETERMINED)
-    return ranked.select(
-        "doc_id",
-        F.when(determined, language).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(determined, 1 / odds).otherwise(0.0).alias("score"),
-    )
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_scores: int = 2_000_000) -> DataFrame:
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("key"))
+    with scratch_tables(docs.sparkSession) as keep:
+        distinct = labelled.select("lang", "key", F.octet_length("text").alias("bytes")).distinct()
+        lowest = keep(top_per_group(distinct, ["lang"], ["key"], bounds.texts_per_language, "rank"))
+        languages = sorted(lang for (lang,) in lowest.select("lang").distinct().limit(_MAX_LANGUAGES + 1).collect())
+        if len(languages) > _MAX_LANGUAGES:
+            raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values")
+        if not languages:
+            return LanguageModel([], [])
+
+        bytes_before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("rank")) - F.col("bytes")
+        drawn = lowest.withColumn("fits", bytes_before * len(languages) < bounds.total_bytes).where("fits")
+        sample = labelled.join(F.broadcast(drawn), ["lang", "key"], "left_semi").distinct()
+        number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("short").alias("language")
+        features = partial(_labelled_features, longest_ngram=longest_ngram)
+        counts = count_keys(sample.select(number, text_or_empty()), features, "size short, language short, hash long")
+        counts = counts.toArrow()
+    by_size = (counts.filter(pc.field("size") == size) for size in range(longest_ngram + 1))
+    return LanguageModel(languages, [_log_frequencies(of_size, len(languages)) for of_size in by_size])
+
+
+def _word_scores(words: Words, model: LanguageModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of words with their scores in each language: first the known ones, then those that n-grams of each
+    size settle. A word none of whose letters training has seen is in no group.
+    """
+    found = model.tables[0].features.get_indexer(words.hashes().view(np.int64))
+    known, waiting = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+    yield known, model.tables[0].scores.take(found[known], axis=1)
+    for size in range(len(model.tables) - 1, 0, -1):
+        hashes, bounds = _ngrams(words, waiting, size)
+        found = model.tables[size].features.get_indexer(hashes)
+        seen = reduce_runs(np.add, found >= 0, bounds)
+        found, counts = found[found >= 0], seen[seen > 0]
+        sums = np.add.reduceat(model.tables[size].scores.take(found, axis=1), bounds_of(counts)[:-1], axis=1)
+        yield waiting[seen > 0], sums / counts
+        waiting = waiting[seen == 0]
+
+
+def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+    words = folded_words(texts, digits=False)
+    text, totals = owners(words.counts()), np.zeros((len(model.languages), len(texts)))
+    for group, by_language in _word_scores(words, model):
+        of_group = text[group]
+        totals += [np.bincount(of_group, scores, minlength=len(texts)) for scores in by_language]
+
+    odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts(), 1))).sum(axis=0)
+    has_letter = pc.match_substring_regex(texts, r"\pL")
+    best = pa.array(model.languages).take(totals.argmax(axis=0))
+    return structs(lang_pred=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, 1 / odds, 0.0))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Gives each row, from its text alone, the best language as ``lang_pred`` and a ``score`` from 0 to 1.
 
-    The score is that language's share of a softmax over the scores, each divided by the square root of the number
-    of words, since a text's words are far from independent. At most ``broadcast_scores`` numbers are broadcast.
+    The score is that language's share of a softmax over the languages' sums, each divided by the square root of the
+    number of words, since a text's words are far from independent.
 
-    A text that is null or has no letter is ``und`` with the score 0. A tie goes to the first language by code point.
-    Texts of any length are scored whole. Repeated rows and rows without an id are scored like any other.
+    A text that is null or has no letter is ``und`` with the score 0, as is any text if the model knows no language.
+    A tie goes to the first language by code point. Texts of any length are scored whole. Repeated rows and rows
+    without an id are scored like any other.
     """
-    frequent = share(docs.sparkSession, _frequent_words(model, broadcast_scores))
-    scan = per_text(
-        lambda texts: frequent.value.score(texts),
-        "has_letter boolean, n_words long, scores array<double>, other_words array<string>",
-    )
-    with scratch_tables(docs.sparkSession) as keep:
-        scanned = docs.select("doc_id", scan.alias("scan"))
-        rows = keep(scanned.select("doc_id", "scan.*", F.monotonically_increasing_id().alias("row")))
-        frequent.destroy()
-        others = rows.select("row", F.explode("other_words").alias("word"))
-        known = model.words.select(F.col("feature").alias("word"), "scores")
-        scores = _word_scores(keep(others.select("word").distinct().join(known, "word", "left")), model)
-        sums = F.array(*map(F.sum, _each_language(model))).alias("other_scores")
-        joined = rows.join(lookup_join(others, scores, ["word"]).groupBy("row").agg(sums), "row", "left")
-        return materialize(_predictions(joined, model))
+    if not model.languages:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = share(docs.sparkSession, model)
+    identified = per_text(lambda texts: _identify(texts, shared.value), "lang_pred string, score double")
+    return docs.select("doc_id", identified.alias("identified")).select("doc_id", "identified.*")
