@@ -1,6 +1,6 @@
 """Finds training documents that hold a test item of a benchmark, verbatim, edited or loosely paraphrased.
 
-1. The words of the whole corpus are counted. An item's *seeds* are its rare n-grams: those whose words would
+1. The items' words are counted in the whole corpus. An item's *seeds* are its rare n-grams: those whose words would
    hardly ever meet by chance, and that few other items have. Rarity is not judged by an n-gram's own count, as
    that would hide just the items that have leaked most widely.
 2. The seeds are joined to every n-gram of the corpus in a broadcast hash join. A benchmark of any size is taken in
@@ -32,6 +32,7 @@ from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 # Frequencies are shares of the corpus and so many more words, lest every word of a tiny corpus seem common.
 _PRIOR_WORDS = 100_000
+_FILTER_SLOTS = 1 << 20
 
 _MATCHES = "doc_id long, content_key long, item_id long, start long, end long, score long, similarity double"
 
@@ -65,14 +66,27 @@ def _word_hashes(texts: pa.Array) -> pa.ListArray:
     return lists(words.hashes().view(np.int64), words.bounds)
 
 
+def _corpus_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """How often the corpus has each ``word`` of the items. A filter of fixed size lumps most other words into one."""
+    slots = items.select(F.explode("words").alias("word")).select(F.pmod("word", F.lit(_FILTER_SLOTS))).distinct()
+    marked = np.zeros(_FILTER_SLOTS, bool)
+    marked[slots.toArrow()[0].to_numpy()] = True
+    wanted = share(docs.sparkSession, marked)
+
+    def keys_of(batch: pa.RecordBatch) -> pa.Table:
+        words = _word_hashes(batch["text"]).values.to_numpy()
+        return pa.table({"word": words * wanted.value[words & (_FILTER_SLOTS - 1)]})
+
+    return count_keys(docs.select(text_or_empty()), keys_of, "word long")
+
+
 def _seeded_items(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules, keep: Keep) -> DataFrame:
     """A stored table of the distinct items, with their ``words`` as hashes and the positions of their ``seeds``."""
     hashed = benchmark.select(F.col("item_id").cast("long"), per_text(_word_hashes, "array<long>").alias("words"))
     distinct = hashed.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = keep(distinct.withColumn("item", F.monotonically_increasing_id()))
 
-    texts = docs.select(text_or_empty())
-    counts = keep(count_keys(texts, lambda batch: pa.table({"word": _word_hashes(batch["text"]).values}), "word long"))
+    counts = keep(_corpus_counts(docs, items))
     total = _PRIOR_WORDS + (counts.agg(F.sum("n")).first()[0] or 0)
     words = lookup_join(items.select("item", F.posexplode("words").alias("position", "word")), counts, ["word"], "left")
 

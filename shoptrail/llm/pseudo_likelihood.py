@@ -50,10 +50,10 @@ class TrainingSettings:
     embedding_size: int = 16
     hidden_size: int = 32
     output_groups: int = 64
-    mask_rate: float = 0.1
+    mask_rate: float = 0.05
     phases: int = 4
     shard_examples: int = 300_000
-    batch_size: int = 1024
+    batch_size: int = 2048
     learning_rate: float = 0.1
     seed: int = 0
 
