@@ -1,7 +1,7 @@
 """Finds and removes passages that repeat, exactly or with edits, what a document with a lower id has.
 
-1. Each document's minimizer k-mers are its *seeds*. A seed is joined to its *source*, the lowest document that has
-   it, so a passage in a million documents makes a million matches and not their square.
+1. A document's *seeds* are its minimizer k-mers and its two ends. A seed is joined to its *source*, the lowest
+   document that has it, so a passage in a million documents makes a million matches and not their square.
 2. A document's matches that lie close together form a *region*. The words around them are fetched from the
    document and from each source, as four-byte hashes; no text is shuffled for that.
 3. For each region and source, shared k-mers are chained in order with gap costs through a Fenwick tree. The words
@@ -57,12 +57,25 @@ def _one_text_per_id(docs: DataFrame, keep: Keep) -> DataFrame:
     return keep(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
 
 
+def _end_seeds(kmers: np.ndarray, bounds: np.ndarray, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first and the last ``min_words`` of each text, placed at its outermost k-mers.
+
+    They lead a copy to its original where the minimizers lead elsewhere, as they do in a common header or footer.
+    """
+    long, inner = np.diff(bounds) >= settings.min_words, np.arange(settings.min_words - settings.seed_words + 1)
+    first, last = bounds[:-1][long], bounds[1:][long] - settings.seed_words
+    spanned = np.concatenate([first[:, None] + inner, last[:, None] - inner])
+    return spanned[:, 0], kmers[spanned] @ (2 * inner + 1).view(np.uint64)
+
+
 def _seeds(batches: Iterable[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(batch["text"])
         kmers = scramble(window_hashes(words.hashes(), settings.seed_words))
-        chosen = minimizers(kmers, words.bounds, settings.seed_words, settings.seed_window)
-        text, seeds = np.searchsorted(words.bounds, chosen, "right") - 1, kmers[chosen].view(np.int64)
+        lowest = minimizers(kmers, words.bounds, settings.seed_words, settings.seed_window)
+        ends, end_seeds = _end_seeds(kmers, words.bounds, settings)
+        chosen, seeds = np.concatenate([lowest, ends]), np.concatenate([kmers[lowest], end_seeds]).view(np.int64)
+        text = np.searchsorted(words.bounds, chosen, "right") - 1
         earliest = np.zeros(len(seeds), bool)
         earliest[np.unique(seeds + text, return_index=True)[1]] = True
         found = {"seed": seeds, "position": (chosen - words.bounds[text]).astype(np.int32), "earliest": earliest}
@@ -83,6 +96,8 @@ def _excerpt_requests(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
     both_sides = F.array(
         F.struct(F.col("doc_id").alias("holder"), position.alias("held_at")), F.struct("holder", "held_at")
     )
+    # Of a seed that recurs in its source only the earliest place is known, so the source may go on for longer.
+    held_until = F.greatest(F.max("held_at"), F.min("held_at") + F.max(position) - F.min(position))
     return (
         matches.where(F.col("doc_id") != F.col("holder"))
         .withColumn("opens", F.when(near, None).otherwise(position))
@@ -94,7 +109,7 @@ def _excerpt_requests(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
             F.min(position).alias("first"),
             F.max(position).alias("last"),
             F.greatest(F.min("held_at") - settings.reach, F.lit(0)).alias("start"),
-            (F.max("held_at") + settings.seed_words + settings.reach).alias("end"),
+            (held_until + settings.seed_words + settings.reach).alias("end"),
         )
     )
 
