@@ -124,11 +124,11 @@ class WindowNetwork:
         np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (by_sum @ layers.hidden.T).ravel())
         return result
 
-    def trained(self, weights: np.ndarray, examples: np.ndarray, batch_size: int, learning_rate: float) -> np.ndarray:
-        """The weights after one pass of Adagrad over the examples, in their order."""
+    def trained(self, weights: np.ndarray, examples: np.ndarray, steps: int, learning_rate: float) -> np.ndarray:
+        """The weights after one pass of Adagrad over the examples, in their order and in so many steps."""
         weights, squares = weights.copy(), np.ones_like(weights)
-        for start in range(0, len(examples), batch_size):
-            step = self.gradient(weights, examples[start : start + batch_size])
+        for batch in np.array_split(examples, min(steps, len(examples))):
+            step = self.gradient(weights, batch)
             squares += step * step
             step *= learning_rate
             weights -= np.divide(step, np.sqrt(squares), out=step)

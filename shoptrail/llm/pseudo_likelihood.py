@@ -42,7 +42,8 @@ _WEIGHTS_PER_BLOCK = 4096
 @dataclass(frozen=True)
 class TrainingSettings:
     """The network sees ``side_words`` on each side. Up to ``vocabulary_size`` words that occur twice or more are
-    tokens of their own. It is trained on ``mask_rate`` of all positions, about ``shard_examples`` to a task.
+    tokens of their own. It is trained on ``mask_rate`` of all positions, about ``shard_examples`` to a task, which
+    takes them in ``shard_steps`` batches. So the network gets as many updates from a small corpus as from a large one.
     """
 
     side_words: int = 2
@@ -53,7 +54,7 @@ class TrainingSettings:
     mask_rate: float = 0.05
     phases: int = 4
     shard_examples: int = 300_000
-    batch_size: int = 2048
+    shard_steps: int = 80
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -139,7 +140,7 @@ def _train_phase(examples: DataFrame, count: int, model: MaskedModel, settings:
         in_order = pa.Table.from_batches(shard).sort_by("key")["examples"].combine_chunks()
         rows = unpack(in_order, "<u2")[0].reshape(-1, 2 * network.side + 1)
         shuffled = rows[np.random.default_rng(settings.seed).permutation(len(rows))]
-        weights = network.trained(weights, shuffled, settings.batch_size, settings.learning_rate)
+        weights = network.trained(weights, shuffled, settings.shard_steps, settings.learning_rate)
         blocks = pack(weights, np.append(np.arange(0, len(weights), _WEIGHTS_PER_BLOCK), len(weights)))
         numbers = np.arange(len(blocks))
         yield pa.record_batch({"block": numbers, "examples": np.full_like(numbers, len(rows)), "weights": blocks})
