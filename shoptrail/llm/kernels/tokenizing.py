@@ -1,74 +1,118 @@
-"""Turns batches of texts into token ids with the ``tokenizers`` library."""
+"""Turns batches of texts into token ids with the ``tokenizers`` library.
+
+Most of a tokenizer's time goes into words that it has seen before. So texts are cut into *pieces* at places that no
+token can cross, and the library is only asked about pieces that the worker does not remember.
+"""
 
 import json
-from array import array
+import string
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shoptrail.llm.kernels.arrays import lists, unpack
-from shoptrail.llm.kernels.words import mark_bytes
-
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_LENGTH = 40
+from shoptrail.llm.kernels.arrays import bounds_of, lists, pack, ranges, unpack
+from shoptrail.llm.kernels.words import hash_ranges, mark_bytes
 
 # The bytes with which Unicode's white space beyond ASCII begins in UTF-8.
 _SPACE_LEAD_BYTES = {0xC2, 0xE1, 0xE2, 0xE3}
+_ASCII_LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_PIECES_PER_CALL = 256
 
 
-def _word_openers(definition: dict) -> bytes:
-    """Marks the bytes that, after a space, prove that no token reaches back beyond that space.
-
-    That holds for the standard byte-level splitting, which gives a space to the word after it. For any other
-    tokenizer no byte is marked, so that it gets each text in one piece.
+def _splits_at_words(definition: dict) -> bool:
+    """Whether a tokenizer has the standard byte-level splitting, which gives a space to the word after it and
+    parts letters from punctuation, and no added token that could span such a place.
     """
-    splitting, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    standard = (
+    splitting = definition["pre_tokenizer"] or {}
+    return (
         splitting.get("type") == "ByteLevel"
         and splitting.get("use_regex", True)
         and not (splitting["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(
+            set(token["content"]) & set(" ,.") or token["lstrip"] or token["rstrip"]
+            for token in definition["added_tokens"]
+        )
     )
-    unsure = _SPACE_LEAD_BYTES | {token["content"].encode()[0] for token in added}
-    return bytes(bool(standard) and byte > ord(" ") and byte not in unsure for byte in range(256))
+
+
+class _Memory:
+    """The ids of recent pieces, in about 100 MB. A piece has one slot, picked by its 64-bit hash."""
+
+    SLOTS = 1 << 22
+    CAPACITY = 1 << 23
+
+    def __init__(self):
+        self.entries = np.zeros(self.SLOTS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+        self.ids, self.used = np.empty(self.CAPACITY, np.int32), 0
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (self.SLOTS - 1)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Stores the ids of new pieces, beyond the capacity if need be, and returns their entries."""
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], ids])
+        self.ids[self.used : self.used + len(ids)] = ids
+        entries = np.empty(len(hashes), self.entries.dtype)
+        entries["hash"], entries["start"], entries["count"] = hashes, self.used + bounds_of(counts)[:-1], counts
+        self.entries[self.slots(hashes)] = entries
+        self.used += len(ids)
+        return entries
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for each whole text, but asks it only once about a frequent word."""
+    """Gives the ids that a tokenizer gives for each whole text. Unknown kinds of tokenizer get each text uncut."""
 
     def __init__(self, definition: str, end_id: int, special_tokens_as_text: bool):
-        self._definition = definition
-        self._end_id = end_id
-        self._special_tokens_as_text = special_tokens_as_text
-        self._word_openers = _word_openers(json.loads(definition))
+        self._definition, self._end_id, self._special_tokens_as_text = definition, end_id, special_tokens_as_text
+        parsed = json.loads(definition)
+        self._splits_at_words = _splits_at_words(parsed)
+        unsure = _SPACE_LEAD_BYTES | {token["content"].encode()[0] for token in parsed["added_tokens"]}
+        self._opens_word = bytes(byte > ord(" ") and byte not in unsure for byte in range(256))
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+        self._memory: _Memory | None = None
 
-    def _tokenize(self, piece: str) -> bytes:
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Cuts between texts, before the space that leads a word, and between a letter and a comma or full stop."""
+        cut = np.zeros(len(data) + 1, bool)
+        if self._splits_at_words:
+            cut[:-2] = (data[:-1] == ord(" ")) & mark_bytes(data[1:], self._opens_word)
+            cut[1:-1] |= mark_bytes(data[:-1], _ASCII_LETTER) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        cut[text_bounds] = True
+        return np.flatnonzero(cut)
+
+    def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.encode_special_tokens = self._special_tokens_as_text
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids = array("i", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self._known) >= _REMEMBERED_PIECES:
-                self._known.clear()
-            self._known[piece] = ids
-        return ids
+        ids, counts = [], np.zeros(len(pieces), np.int64)
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[first : first + _PIECES_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+        return np.array(ids, np.int32), counts
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, followed by the end id."""
-        data, bounds = unpack(texts)
-        opens_piece = np.zeros(len(data) + 1, bool)
-        opens_piece[:-2] = (data[:-1] == ord(" ")) & mark_bytes(data[1:], self._word_openers)
-        opens_piece[bounds] = True
-        cuts = np.flatnonzero(opens_piece)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-
-        distinct, known = pieces.dictionary_encode(), self._known.get
-        encoded = [known(piece) or self._tokenize(piece) for piece in distinct.dictionary.to_numpy(False)]
-        ids, piece_bounds = unpack(pa.array(encoded, pa.large_binary()).take(distinct.indices), np.int32)
-        text_bounds = piece_bounds[np.searchsorted(cuts, bounds)]
-        return lists(np.insert(ids, text_bounds[1:], self._end_id), text_bounds + np.arange(len(text_bounds)))
+        if self._memory is None or self._memory.used > _Memory.CAPACITY:
+            self._memory = _Memory()
+        data, text_bounds = unpack(texts)
+        cuts = self._cuts(data, text_bounds)
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        hashes = hash_ranges(data, starts, lengths)
+        entries = self._memory.entries.take(self._memory.slots(hashes))
+
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        new_hashes, examples, numbers = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[examples]
+        pieces = pack(data[ranges(starts[new], lengths[new])], bounds_of(lengths[new])).cast(pa.string())
+        entries[missed] = self._memory.add(new_hashes, *self._tokenize(pieces.to_numpy(False).tolist()))[numbers]
+
+        ids = self._memory.ids[ranges(entries["start"], entries["count"])]
+        bounds = bounds_of(entries["count"])[np.searchsorted(cuts, text_bounds)]
+        return lists(np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
