@@ -5,11 +5,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from shoptrail.jobs import Job, all_jobs
 from shoptrail.session import open_session
-from shoptrail.sources.tables import SchemaMismatch
+from shoptrail.sources.tables import SchemaMismatch, settings_for
 from shoptrail.sources.tasks import TaskError
 from shoptrail.streaming.runner import StreamOptions
 
@@ -18,6 +18,8 @@ _HELP = {
     "task_id": "the task to run (default: the runnable task with the lowest id)",
     "seed": "the seed of the random draw (default: %(default)s)",
     "cutoff": "the first day that is predicted and not learned from (default: %(default)s)",
+    "typed_log": "an output folder of load_action_log, whose typed table is read instead of the raw log",
+    "direct": "insert straight into the result tables, for an account that may not create any",
     "strict": "fail on a bad time or id instead of skipping it",
 }
 
@@ -37,7 +39,8 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, action="store_true", help=text)
     else:
         reader = date.fromisoformat if kind is date else kind
-        parser.add_argument(flag, type=reader, default=option.default, help=text)
+        several = "+" if get_origin(option.annotation) is Sequence else None
+        parser.add_argument(flag, type=reader, nargs=several, default=option.default, help=text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -64,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
 
-    spark = open_session(f"shoptrail {given.job.__name__}")
+    spark = open_session(f"shoptrail {given.job.__name__}", settings_for(given.source))
     options = {option.name: getattr(given, option.name) for option in _options_of(given.job)}
     try:
         result = given.job(spark, given.source, **options)

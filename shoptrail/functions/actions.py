@@ -4,7 +4,7 @@ The log has no column for the kind of action. The payload decides, and a row wit
 of several kinds at once.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import valid_date, valid_time
@@ -13,6 +13,11 @@ from shoptrail.functions.lists import has_id, ids
 MENTION_KINDS = ("click", "order", "pay")
 
 
+def is_typed(log: DataFrame) -> bool:
+    """Whether a log's times and id lists have been parsed already, as in the typed log."""
+    return ("action_time", "timestamp_ntz") in log.dtypes
+
+
 def log_date() -> Column:
     """The day on which the server logged the row, or null if that is no valid date."""
     return valid_date(F.col("date"))
@@ -48,11 +53,7 @@ def is_payment() -> Column:
     return has_id(F.col("pay_category_ids"))
 
 
-def mentioned_ids(subject: str) -> Column:
+def mentioned_ids(subject: str, typed: bool = False) -> Column:
     """One array of ids for each of ``MENTION_KINDS``; ``subject`` is ``"category"`` or ``"product"``."""
-    clicked = F.col(f"click_{subject}_id")
-    return F.array(
-        F.when(clicked.isNotNull(), F.array(clicked)),
-        ids(F.col(f"order_{subject}_ids")),
-        ids(F.col(f"pay_{subject}_ids")),
-    )
+    clicked, lists = F.col(f"click_{subject}_id"), [F.col(f"{kind}_{subject}_ids") for kind in ("order", "pay")]
+    return F.array(F.when(clicked.isNotNull(), F.array(clicked)), *(lists if typed else map(ids, lists)))

@@ -1,88 +1,43 @@
-"""Each item's most frequent partners in baskets: exact, without pairing up the items of a huge basket.
+"""Each item's most frequent partners in baskets, counted exactly and in the same way for baskets of any size.
 
-In an ordinary basket an item has fewer than ``large_size`` partners, so these are counted directly and
-the work stays linear in the number of rows. Items in larger baskets are put into *classes* by which large
-baskets hold them. As far as those baskets go, the members of a class are interchangeable, and ties go to
-the lower id. So only the lowest few ids of a class can be anyone's best partners through large baskets
-alone, and it is enough to compare classes instead of items.
+Items that lie in just the same baskets are *twins*. They have the same partners, and ties go to the lower id, so one
+twin does the counting for all, and only the lowest few can be anyone's partner. The rest is a self-join on the basket
+in tiles, which spreads a large basket over many tasks, and a count that starts within each task. The work for a
+basket is the square of its items that are not twins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_in_tiles, lookup_join
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, scratch_tables
 
-LARGE_BASKET = 500
 MIN_TOGETHER = 2
 
 
 def _best(pairs: DataFrame, owner: str, size: int) -> DataFrame:
-    frequent = pairs.where(F.col("together") >= MIN_TOGETHER)
-    return top_per_group(frequent, [owner], [F.desc("together"), "partner"], size, "rank")
+    return top_per_group(pairs, [owner], [F.desc("together"), "partner"], size, "rank")
 
 
-def _count_directly(items: DataFrame) -> DataFrame:
-    return (
-        items.groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .withColumn("item", F.explode("items"))
-        .select("item", F.explode("items").alias("partner"))
-        .where(F.col("item") != F.col("partner"))
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("together"))
-    )
-
-
-def _shared_large_baskets() -> Column:
-    return F.greatest(F.size(F.array_intersect("item_class", "partner_class")), F.lit(0))
-
-
-def _partners_by_class(classes: DataFrame, size: int) -> DataFrame:
-    """For each item, the partners that would be best if there were only the large baskets.
-
-    One more than ``size`` is kept because an item can turn up among its own. Classes list their baskets
-    from small to large; two that share two baskets must share one that is not the last of either.
-    """
-
-    def with_meeting_points(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn("meeting", F.explode(F.slice(name, 1, F.size(name) - 1)))
-
-    classes = classes.where(F.size("item_class") >= MIN_TOGETHER)
-    lowest = top_per_group(classes, ["item_class"], ["item"], size + 1, "rank").select("item", "item_class")
-    met = join_in_tiles(
-        with_meeting_points(classes.select("item_class").distinct(), "item_class"),
-        with_meeting_points(lowest.toDF("partner", "partner_class"), "partner_class"),
-        "meeting",
-    )
-    overlaps = met.select("item_class", "partner", _shared_large_baskets().alias("together")).distinct()
-    partners = lookup_join(classes, _best(overlaps, "item_class", size + 1), ["item_class"])
-    return partners.where(F.col("item") != F.col("partner")).select("item", "partner")
-
-
-def _add_large_baskets(pairs: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    by_size = F.sort_array(F.collect_list(F.struct("basket_size", "basket")))
-    classes = materialize(items.groupBy("item").agg(by_size["basket"].alias("item_class")))
-    candidates = (
-        pairs.unionByName(_partners_by_class(classes, size).withColumn("together", F.lit(0)))
-        .groupBy("item", "partner")
-        .agg(F.sum("together").alias("together"))
-    )
-    for side in ("item", "partner"):
-        candidates = lookup_join(candidates, classes.toDF(side, f"{side}_class"), [side], "left")
-    return candidates.select("item", "partner", (F.col("together") + _shared_large_baskets()).alias("together"))
-
-
-def top_partners(items: DataFrame, size: int, large_size: int = LARGE_BASKET) -> DataFrame:
+def top_partners(items: DataFrame, size: int, tile_rows: int = 1000) -> DataFrame:
     """For each ``item``, the ``partner`` items that are ``together`` with it in most baskets, at least two.
 
     ``items`` has distinct rows of ``basket`` and ``item``. The result's ``rank`` runs from 1 to ``size``.
     """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("basket_size")).where(F.col("basket_size") > 1)
-    sized = materialize(lookup_join(items, sizes, ["basket"]))
-    is_large = F.col("basket_size") >= large_size
-    pairs = _count_directly(sized.where(~is_large))
-    if not sized.where(is_large).isEmpty():
-        pairs = _add_large_baskets(pairs, sized.where(is_large), size)
-    return _best(pairs, "item", size)
+    baskets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")))
+    with scratch_tables(items.sparkSession) as keep:
+        twins = keep(items.groupBy("item").agg(baskets.alias("baskets")))
+        # One more than size is kept throughout, because an item turns up among its own partners.
+        lowest = top_per_group(twins, ["baskets"], ["item"], size + 1, "rank")
+        members = keep(lookup_join(items, lowest, ["item"]))
+        counting = members.where(F.col("rank") == 1).select("basket", "baskets.*")
+        counts = (
+            join_in_tiles(counting, members.select("basket", F.col("item").alias("partner")), "basket", tile_rows)
+            .groupBy("high", "low", "partner")
+            .agg(F.count("*").alias("together"))
+            .where(F.col("together") >= MIN_TOGETHER)
+            .select(F.struct("high", "low").alias("baskets"), "partner", "together")
+        )
+        pairs = lookup_join(twins, _best(counts, "baskets", size + 1), ["baskets"]).drop("baskets")
+        return materialize(_best(pairs.where(F.col("item") != F.col("partner")), "item", size))

@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import BUCKETS, two_decimal_share
 from shoptrail.sources.tasks import Task, task_id_frame
 
 
-def _bucket_counts(sessions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+def _bucket_counts(sessions: DataFrame, tasks: Sequence[Task], weight: Column | int = 1) -> DataFrame:
     # A placeholder without lengths counts nowhere, but gives a task without sessions its row of zeros.
-    lengths = sessions.select("task_id", "visit_length", "step_length").unionByName(
-        task_id_frame(sessions.sparkSession, tasks), allowMissingColumns=True
+    lengths = sessions.select("task_id", "visit_length", "step_length", F.lit(weight).alias("weight")).unionByName(
+        task_id_frame(sessions.sparkSession, tasks).withColumn("weight", F.lit(0)), allowMissingColumns=True
     )
     return lengths.groupBy("task_id").agg(
-        F.count("step_length").alias("total_sessions"),
-        *(F.count_if(bucket.holds()).alias(bucket.name) for bucket in BUCKETS),
+        F.sum("weight").alias("total_sessions"),
+        *(F.sum(F.when(bucket.holds(), F.col("weight")).otherwise(0)).alias(bucket.name) for bucket in BUCKETS),
     )
 
 
@@ -29,11 +29,11 @@ def length_shares(sessions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     )
 
 
-def length_histograms(sessions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """One row per task and bucket, empty ones included, with its sessions and the task's total."""
+def length_histograms(sessions: DataFrame, tasks: Sequence[Task], weight: Column | int = 1) -> DataFrame:
+    """One row per task and bucket, empty ones included, with the summed ``weight`` of its sessions and the task's."""
     bars = F.array(
         *(F.struct(F.lit(bucket.measure), F.lit(bucket.label), F.col(bucket.name).alias("n")) for bucket in BUCKETS)
     )
-    return _bucket_counts(sessions, tasks).select(
+    return _bucket_counts(sessions, tasks, weight).select(
         "task_id", F.inline(bars).alias("measure", "bucket", "session_count"), "total_sessions"
     )

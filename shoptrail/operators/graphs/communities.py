@@ -1,9 +1,12 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Nodes join the neighbouring community to which they are tied more strongly than chance would have it.
-After a few sweeps the communities become the nodes of a smaller graph, and the same is done there.
+Nodes join the neighbouring community to which they are tied more strongly than chance would have it, for as long
+as that raises the modularity. Then the communities become the nodes of a smaller graph, and the same is done there,
+until a whole level gains nothing.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from shoptrail.functions.logic import sums
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
-# A level that leaves more than this share of its nodes unmerged is the last.
-SETTLED_SHARE = 0.9
+# A gain in modularity below this counts as none. Modularity is at most 1.
+MIN_GAIN = 0.005
 
 
 def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
@@ -22,12 +25,15 @@ def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
 
 
 def _sweep(links: DataFrame, members: DataFrame, total_weight: float, only_upwards: bool) -> DataFrame:
-    """Moves all nodes at once. Allowing only moves to larger communities keeps pairs from trading places."""
+    """Moves all nodes at once. Allowing only moves to larger communities keeps pairs from trading places.
+
+    ``gain`` sums to the modularity before the moves, less that of every node alone.
+    """
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     neighbours = lookup_join(members.select(F.col("node").alias("target"), "community"), volumes, ["community"])
     volume, stays = F.col("volume"), F.col("stays")
     expected_weight = F.col("degree") / total_weight * (volume - F.when(stays, F.col("degree")).otherwise(0))
-    choice = F.struct(volume, "community")
+    choice, attraction = F.struct(volume, "community"), F.col("weight") - expected_weight
     moves = F.greatest("best", "own") if only_upwards else F.col("best")
     return (
         lookup_join(links, neighbours, ["target"])
@@ -35,36 +41,43 @@ def _sweep(links: DataFrame, members: DataFrame, total_weight: float, only_upwar
         .agg(*sums("weight"), F.bool_or(F.col("source") == F.col("target")).alias("stays"))
         .groupBy(F.col("source").alias("node"), "degree")
         .agg(
-            F.max_by(choice, F.struct(F.col("weight") - expected_weight, "community")).alias("best"),
+            F.max_by(choice, F.struct(attraction, "community")).alias("best"),
             F.max(F.when(stays, choice)).alias("own"),
+            F.max(F.when(stays, attraction / total_weight)).alias("gain"),
         )
-        .select("node", "degree", moves["community"].alias("community"))
+        .select("node", "degree", moves["community"].alias("community"), "gain")
     )
 
 
-def _group_nodes(edges: DataFrame, sweeps: int, keep: Keep) -> DataFrame:
-    """One level: every node starts as a community of its own. A loop without weight lets it stay there."""
+def _group_nodes(edges: DataFrame, min_gain: float, keep: Keep) -> tuple[DataFrame, float]:
+    """One level's best grouping and its gain. Every node starts alone; a loop without weight lets it stay so."""
     degrees = keep(edges.groupBy("source").agg(F.sum("weight").alias("degree")))
     (total_weight,) = degrees.agg(F.sum("degree")).first()
     loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
     links = keep(lookup_join(edges.where(F.col("source") != F.col("target")), degrees, ["source"]).unionByName(loops))
+
     members = degrees.select(F.col("source").alias("node"), "degree", F.col("source").alias("community"))
-    for sweep in range(sweeps):
-        members = keep(_sweep(links, members, total_weight, only_upwards=sweep % 2 == 0))
-    return members
+    best, best_gain = members, 0.0
+    for sweep in itertools.count():
+        moved = keep(_sweep(links, members, total_weight, only_upwards=sweep % 2 == 0))
+        gain = moved.agg(F.sum("gain")).first()[0] or 0.0
+        settled = sweep > 0 and gain < best_gain + min_gain
+        if gain > best_gain:
+            best, best_gain = members, gain
+        if settled:
+            return best, best_gain
+        members = moved
 
 
-def find_communities(edges: DataFrame, sweeps: int = 3, max_levels: int = 6) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """The ``community`` of each ``node``. Edges have a ``weight`` and must be given in both directions."""
     with scratch_tables(edges.sparkSession) as keep:
         assigned = None
-        for _ in range(max_levels):
+        while True:
             edges = keep(edges)
-            members = _group_nodes(edges, sweeps, keep)
+            members, gain = _group_nodes(edges, min_gain, keep)
             assigned = members if assigned is None else _relabel(assigned, "community", members)
-            node_count, community_count = members.agg(F.count("*"), F.count_distinct("community")).first()
-            if community_count >= SETTLED_SHARE * node_count:
-                break
+            if gain < min_gain:
+                return materialize(assigned.select("node", "community"))
             merged = _relabel(_relabel(edges, "source", members), "target", members)
             edges = merged.groupBy("source", "target").agg(*sums("weight"))
-        return materialize(assigned.select("node", "community"))

@@ -3,70 +3,132 @@
 The vectors are a table like any other, so their number is not limited by the memory of one machine.
 """
 
+import itertools
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.logic import total_of
 from shoptrail.operators.graphs.walks import with_loops, with_shares
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.storage.scratch import materialize, scratch_tables
 
-DIMENSIONS = 16
+DIMENSIONS = 32
 
 # How much a node's own vector weighs in a step, beside 1 for all its neighbours together.
 OWN_WEIGHT = 0.5
 
+# A pass of the search hashes the vectors in so many ways. Each digit of a hash names the nearest of some random
+# directions, and vectors are compared in blocks of similar hashes.
+HASHES_PER_PASS = 5
+_DIRECTIONS = 16
+_DIGITS = 12
+_BLOCK_ROWS = 1000
+
+
+def _each_axis(expression: str) -> Column:
+    """An array of a SQL expression in which ``{0}`` is the axis."""
+    return F.expr(f"array({', '.join(expression.format(axis) for axis in range(DIMENSIONS))})")
 
-def _dot(left: str, right: str) -> Column:
-    return total_of(F.col(left)[axis].cast("double") * F.col(right)[axis] for axis in range(DIMENSIONS))
+
+def _random_vector(column: str, seed: int) -> Column:
+    """A vector of about unit length for each value of a column; zero for null."""
+    scale = math.sqrt(3 / DIMENSIONS) / 2.0**63
+    return _each_axis(f"if({column} IS NULL, 0, xxhash64({column}, {seed}, {{0}}) * {scale}D)")
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
-    scaled = F.array(*(F.col("vector")[axis] / F.col("length") for axis in range(DIMENSIONS)))
-    with_length = vectors.withColumn("length", F.sqrt(_dot("vector", "vector")))
-    return with_length.select("node", scaled.cast("array<float>").alias("vector"))
+    squares = " + ".join(f"vector[{axis}] * vector[{axis}]" for axis in range(DIMENSIONS))
+    scaled = _each_axis("float(vector[{0}] / length)").alias("vector")
+    return vectors.withColumn("length", F.sqrt(F.expr(squares))).select("node", scaled)
 
 
-def node_vectors(edges: DataFrame, steps: int = 3, seed: int = 0) -> DataFrame:
+def node_vectors(edges: DataFrame, labels: DataFrame, steps: int = 3, seed: int = 0) -> DataFrame:
     """A unit ``vector`` per ``node``, close to those of nodes from which short walks reach the same places.
 
     This is a random projection of the walks (Chen et al., 2019): every node starts with a random vector,
-    and then repeatedly mixes in those of its neighbours. Edges must be given in both directions.
+    and then repeatedly mixes in those of its neighbours. Edges must be given in both directions. A node with one or
+    two edges says little about itself, so the direction of its ``label``, if any, is added with equal weight.
     """
-    random_vector = F.array(*(F.xxhash64("target", F.lit(seed), F.lit(axis)) / 2.0**63 for axis in range(DIMENSIONS)))
-    mean = F.array(*(F.sum(F.col("vector")[axis] * F.col("share")) for axis in range(DIMENSIONS)))
 
     def average(neighbours: DataFrame) -> DataFrame:
-        return _unit_length(neighbours.groupBy(F.col("source").alias("node")).agg(mean.alias("vector")))
+        mean = _each_axis("sum(vector[{0}] * share)").alias("vector")
+        return _unit_length(neighbours.groupBy(F.col("source").alias("node")).agg(mean))
 
     with scratch_tables(edges.sparkSession) as keep:
         links = keep(with_loops(with_shares(edges), edges.select("source").distinct().toDF("node"), OWN_WEIGHT))
-        vectors = average(links.withColumn("vector", random_vector))
+        vectors = keep(average(links.withColumn("vector", _random_vector("target", seed))))
         for _ in range(steps - 1):
-            vectors = average(lookup_join(links, keep(vectors).withColumnRenamed("node", "target"), ["target"]))
-        return materialize(vectors)
-
-
-def nearest_neighbours(vectors: DataFrame, edges: DataFrame, size: int, passes: int = 2) -> DataFrame:
-    """For each ``source``, about the ``size`` targets of highest cosine ``similarity``, with their ``rank``.
-
-    The search starts from the edges, and each pass also tries the best neighbours of the best neighbours
-    (Dong et al., 2011). The work grows with the number of nodes, not with the number of their pairs.
+            vectors = keep(average(lookup_join(links, vectors.withColumnRenamed("node", "target"), ["target"])))
+        labelled = vectors.join(labels, "node", "left").withColumn("direction", _random_vector("label", seed + 1))
+        return materialize(_unit_length(labelled.withColumn("vector", _each_axis("vector[{0}] + direction[{0}]"))))
+
+
+def _compare_in_blocks(vectors: DataFrame, count: int, size: int, seed: int) -> DataFrame:
+    """One pass: under each hash, every node's ``size`` nearest in its block, if they reach the node's ``bar``."""
+    directions = np.random.default_rng(seed).normal(size=(HASHES_PER_PASS, DIMENSIONS, _DIGITS * _DIRECTIONS))
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch["vector"].flatten().to_numpy().reshape(len(batch), DIMENSIONS)
+            for number, projection in enumerate(directions.astype(np.float32)):
+                digits = (points @ projection).reshape(len(batch), _DIGITS, _DIRECTIONS).argmax(axis=2)
+                code = number * _DIRECTIONS**_DIGITS + digits @ _DIRECTIONS ** np.arange(_DIGITS)
+                yield batch.append_column("code", pa.array(code))
+
+    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = np.searchsorted(batch["code"].to_numpy(), np.arange(HASHES_PER_PASS + 1) * _DIRECTIONS**_DIGITS)
+            for start, end in itertools.pairwise(cuts):
+                yield from (batch[at : min(at + _BLOCK_ROWS, end)] for at in range(start, end, _BLOCK_ROWS))
+
+    def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            points, own = block["vector"].flatten().to_numpy().reshape(len(block), DIMENSIONS), np.arange(len(block))
+            cosines = points @ points.T
+            cosines[own, own] = -2
+            for _ in range(min(size, len(block) - 1)):
+                other = cosines.argmax(axis=1)
+                cosines[own, other] = -2
+                # Computed again for the pair alone, so that it is the same number in whichever block they meet.
+                similarity = (points.astype(np.float64) * points[other]).sum(axis=1).clip(max=1)
+                found = {"source": block["node"], "target": block["node"].take(other), "similarity": similarity}
+                yield pa.record_batch(found).filter(similarity >= block["bar"].to_numpy())
+
+    # The leading digits, as many as leave about a block for each value, choose the task; the others sort within it.
+    leading = round(math.log(max(count / _BLOCK_ROWS, 1), _DIRECTIONS))
+    return (
+        vectors.mapInArrow(hashed, "node long, vector array<float>, bar double, code long")
+        .repartition(F.floor(F.col("code") / _DIRECTIONS ** (_DIGITS - leading)))
+        .sortWithinPartitions("code", "node")
+        .mapInArrow(nearest, "source long, target long, similarity double")
+    )
+
+
+def nearest_neighbours(vectors: DataFrame, size: int, min_recall: float = 0.9) -> DataFrame:
+    """For each ``source``, the ``size`` targets of highest cosine ``similarity``, with their ``rank``.
+
+    Each pass searches with new hashes, independently of the others. Of the best pairs that it finds, the share that
+    earlier passes had found too therefore estimates their recall. The search goes on until that reaches
+    ``min_recall`` and every list is full. The work of a pass grows with the nodes, not with their pairs.
     """
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.select("source", "target").where(F.col("source") != F.col("target")).distinct()
-        for end in ("target", "source"):
-            pairs = lookup_join(pairs, vectors.toDF(end, f"{end}_vector"), [end])
-        cosine = F.least(_dot("source_vector", "target_vector"), F.lit(1.0))
-        scored = pairs.select("source", "target", cosine.alias("similarity"))
-        return top_per_group(scored, ["source"], [F.desc("similarity"), "target"], size, "rank")
-
+    count = vectors.count()
     with scratch_tables(vectors.sparkSession) as keep:
-        best = best_of(edges)
-        for _ in range(passes):
-            known = keep(best).select("source", "target")
-            further = lookup_join(known.toDF("source", "via"), known.toDF("via", "target"), ["via"])
-            best = best_of(known.unionByName(further.drop("via")))
-        return materialize(best)
+        best, barred = None, vectors.withColumn("bar", F.lit(-2.0))
+        for number in itertools.count():
+            found = _compare_in_blocks(barred, count, size, number).withColumn("first_pass", F.lit(number))
+            pairs = (found if best is None else found.union(best.select(found.columns))).groupBy("source", "target")
+            passes = F.min("first_pass").alias("first_pass"), (F.max("first_pass") == number).alias("found_now")
+            merged = pairs.agg(F.max("similarity").alias("similarity"), *passes)
+            best = keep(top_per_group(merged, ["source"], [F.desc("similarity"), "target"], size, "rank"))
+
+            again = F.col("found_now") & (F.col("first_pass") < number)
+            listed, found_now, found_again = best.agg(F.count("*"), F.count_if("found_now"), F.count_if(again)).first()
+            if listed == count * min(size, count - 1) and found_again >= min_recall * found_now:
+                return materialize(best.select("source", "target", "similarity", "rank"))
+            bars = best.where(F.col("rank") == size).select("source", "similarity").toDF("node", "bar")
+            barred = vectors.join(bars, "node", "left").fillna({"bar": -2.0})

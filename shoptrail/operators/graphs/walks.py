@@ -1,14 +1,12 @@
-"""Random walks along weighted edges: where they stay, and where they end."""
+"""Random walks along weighted edges: where they stay in the long run."""
 
 import itertools
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
 from shoptrail.operators.joins import lookup_join
-from shoptrail.sources.tables import small_frame
 from shoptrail.storage.scratch import materialize, scratch_tables
 
 # So many steps are chained into one plan before their result is stored and tested for convergence.
@@ -17,9 +15,6 @@ STEPS_PER_CHECK = 6
 # PageRank adjusts its constant only at the first checks. After those its error can only shrink, so it must end.
 RECENTRED_CHECKS = 3
 
-# Up to this many states, a chain is solved as one matrix of at most 8 MB.
-DENSE_STATES = 1000
-
 
 def with_shares(edges: DataFrame) -> DataFrame:
     """Adds each edge's ``share`` of the ``weight`` that leaves its source."""
@@ -73,50 +68,3 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             if check < RECENTRED_CHECKS:
                 # What all nodes lack alike would take longest to settle, and goes away with another constant.
                 state, jump = state.withColumn("pending", pending - drift), jump - drift
-
-
-def _solve_as_matrix(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Doubles the length of the walks at each turn. Nothing is subtracted, so zeros stay exact."""
-    exits, edges = states.orderBy("node").toArrow(), moves.toArrow()
-    names = exits["node"].to_numpy()
-    chance = exits["success"].to_numpy()
-    walk = np.zeros((len(names), len(names)))
-    walk[names.searchsorted(edges["source"]), names.searchsorted(edges["target"])] = edges["share"].to_numpy()
-    length = 1
-    while length < len(names) or walk.sum() > 1e-15:
-        chance, walk, length = chance + walk @ chance, walk @ walk, 2 * length
-    rows = zip(names.tolist(), chance.clip(max=1).tolist(), strict=True)
-    return small_frame(states.sparkSession, rows, "node long, chance double")
-
-
-def _solve_by_steps(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Lengthens the walks until those still under way are too few to matter."""
-    success, failure = F.col("success"), F.col("failure")
-    with scratch_tables(states.sparkSession) as keep:
-        ended, hopeful_before = states, None
-        while True:
-            for _ in range(STEPS_PER_CHECK):
-                later = lookup_join(moves, ended.withColumnRenamed("node", "target"), ["target"]).select(
-                    "source", success * F.col("share"), failure * F.col("share")
-                )
-                ended = states.union(later).groupBy("node").agg(*sums("success", "failure"))
-            ended = keep(ended)
-            unsettled = (success > 0) & (1 - success - failure > success * tolerance)
-            hopeful, open_states = ended.agg(F.count_if(success > 0), F.count_if(unsettled)).first()
-            if hopeful == hopeful_before and open_states == 0:
-                return materialize(ended.select("node", success.alias("chance")))
-            hopeful_before = hopeful
-
-
-def success_chances(
-    states: DataFrame, moves: DataFrame, tolerance: float = 1e-4, dense_states: int = DENSE_STATES
-) -> DataFrame:
-    """The ``chance`` that a walk from each ``node`` ends in success, after any number of moves.
-
-    ``states`` gives each node's probabilities of ending at once in ``success`` and in ``failure``, and
-    ``moves`` the probability (``share``) of going on from ``source`` to ``target``. Every walk must end.
-    """
-    states, moves = states.select("node", "success", "failure"), moves.select("source", "target", "share")
-    if states.count() <= dense_states:
-        return _solve_as_matrix(states, moves)
-    return _solve_by_steps(materialize(states), materialize(moves), tolerance)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import MENTION_KINDS, log_date, mentioned_ids
+from shoptrail.functions.actions import MENTION_KINDS, is_typed, log_date, mentioned_ids
 from shoptrail.functions.lists import comma_list
 from shoptrail.functions.logic import sums
 from shoptrail.operators.ranking import first_per_group, top_per_group
@@ -21,7 +21,7 @@ def mentions(log: DataFrame, subject: str = "category") -> DataFrame:
     """One row per mention: the action's columns, ``<subject>_id``, ``kind``, and ``COUNTS`` as 1 or 0."""
     place = F.col("_kind")
     return (
-        log.select("*", F.posexplode(mentioned_ids(subject)).alias("_kind", "_ids"))
+        log.select("*", F.posexplode(mentioned_ids(subject, is_typed(log))).alias("_kind", "_ids"))
         .withColumn(f"{subject}_id", F.explode("_ids"))
         .withColumn("kind", F.get(F.lit(list(MENTION_KINDS)), place))
         .withColumns({name: (place == index).cast("long") for index, name in enumerate(COUNTS)})
@@ -51,20 +51,6 @@ def leading_categories(counts: DataFrame, groups: Sequence[str], size: int = TOP
     return top_per_group(totals, groups, popularity_order(), size, "category_rank")
 
 
-def clicks_on_leaders(session_counts: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each session's clicks on its task's leading categories.
-
-    ``leaders`` comes from :func:`leading_categories` for one batch of tasks, which bounds its size.
-    """
-    keys = ["task_id", "category_id"]
-    return (
-        session_counts.where(F.col("click_count") > 0)
-        .join(F.broadcast(leaders.select(keys)), keys, "left_semi")
-        .groupBy(*keys, "session_id")
-        .agg(*sums("click_count"))
-    )
-
-
 def leading_sessions(clicks: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """The sessions with most clicks per task and category, with ``session_rank``; ties go to the lower id."""
     order = [F.desc("click_count"), "session_id"]

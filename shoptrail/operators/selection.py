@@ -4,7 +4,8 @@ The date range cuts *actions*, so a session that straddles it is shortened. All
 *sessions*, and a passing session brings along all its in-range actions.
 
 Date ranges enter the plan as literals, so that they prune the scan of the log. Tasks with equal dates share
-their sessions: until the filters are applied, rows carry a ``range_id`` and no ``task_id``.
+their sessions: until the filters are applied, rows carry a ``range_id`` and no ``task_id``. Mentions are not
+copied for each task either: they carry ``tasks``, a bit mask of the tasks that they count for.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -13,9 +14,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.logic import all_of, any_of, total_of
+from shoptrail.functions.logic import all_of, any_of, sums, total_of
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.mentions import count_mentions
+from shoptrail.operators.mentions import COUNTS, mentions
 from shoptrail.operators.sessions import merged_extent, single_steps, with_profiles, with_visit_length
 from shoptrail.sources.tables import small_frame
 from shoptrail.sources.tasks import TASKS_PER_PASS, Task
@@ -91,6 +92,10 @@ def _without_overlaps(ranges: Iterable[tuple[str, str]]) -> list[tuple[str, str]
     return merged
 
 
+def _sql_array(numbers: Iterable[int], kind: str) -> str:
+    return f"cast(array({', '.join(map(str, numbers))}) AS array<{kind}>)"
+
+
 class Selection:
     """The filters of up to ``TASKS_PER_PASS`` tasks, as DataFrame transformations."""
 
@@ -110,6 +115,27 @@ class Selection:
         sides = (F.lit([bounds[side] for bounds in self._ranges]).cast("array<string>") for side in (0, 1))
         return F.col("date").between(*(F.get(side, "range_id") for side in sides))
 
+    def _by_date(self, value_of: Callable[[list[int]], str]) -> Column:
+        """Looks up by ``date`` a SQL literal that depends on the ranges that hold it, in a binary search."""
+        # Each cut is a date, and whether it lies just after that date.
+        cuts = sorted({cut for first, last in self._ranges for cut in ((first, False), (last, True))})
+
+        def search(low: int, high: int) -> str:
+            if low == high:
+                passed = cuts[:low]
+                holds = ((first, False) in passed and (last, True) not in passed for first, last in self._ranges)
+                return value_of([number for number, inside in enumerate(holds) if inside])
+            day, after = cuts[middle := (low + high) // 2]
+            return f"if(date {'<=' if after else '<'} '{day}', {search(low, middle)}, {search(middle + 1, high)})"
+
+        return F.expr(search(0, len(cuts)))
+
+    def _task_mask(self, range_ids: list[int]) -> str:
+        return f"{sum(1 << bit for bit, task in enumerate(self.tasks) if self.range_id(task) in range_ids)}L"
+
+    def _task_bit(self) -> Column:
+        return F.expr(f"shiftleft(1L, int(array_position({_sql_array(self.task_ids, 'long')}, task_id)) - 1)")
+
     def in_any_range(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``date`` some task asks for. Dates are compared as text."""
         return rows.where(any_of(F.col("date").between(*bounds) for bounds in _without_overlaps(self._ranges)))
@@ -119,8 +145,7 @@ class Selection:
         rows = self.in_any_range(rows)
         if len(self.tasks) <= 1:
             return rows.withColumn("range_id", F.lit(0))
-        every_range = F.explode(F.sequence(F.lit(0), F.lit(len(self._ranges) - 1)))
-        return rows.withColumn("range_id", every_range).where(self._in_own_range)
+        return rows.withColumn("range_id", F.explode(self._by_date(lambda range_ids: _sql_array(range_ids, "int"))))
 
     def by_task(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every task of its ``range_id``, with ``task_id`` and the task's demands.
@@ -137,19 +162,26 @@ class Selection:
         )
         return rows.join(F.broadcast(demands), "range_id")
 
-    def sessions(self, log: DataFrame, *merges: Column) -> DataFrame:
-        """One row per date range and session. Further ``merges`` must accept their own output as input.
+    def steps(self, log: DataFrame) -> DataFrame:
+        """Each row that has a session, as a session of one step.
 
         Rather than gather a session's keywords and categories, which can be very many, two bit masks
-        record which tasks' lists they met. Ranges overlap, so where there are several the rows are
-        reduced to one per session and day before they are copied.
+        record which tasks' lists they met.
         """
-        parts = single_steps(log).withColumns(
+        return single_steps(log).withColumns(
             {
                 "keyword_hits": _hits("search_keyword", (task.keywords for task in self.tasks)),
                 "category_hits": _hits("click_category_id", (task.category_ids for task in self.tasks)),
             }
         )
+
+    def sessions(self, log: DataFrame, *merges: Column) -> DataFrame:
+        """One row per date range and session. Further ``merges`` must accept their own output as input.
+
+        Ranges overlap, so where there are several the rows are reduced to one per session and day before
+        they are copied.
+        """
+        parts = self.steps(log)
         if len(self._ranges) > 1:
             parts = parts.groupBy("date", "session_id").agg(*merged_facts(), *merges).repartition("session_id")
         return with_visit_length(self.by_range(parts).groupBy(*SESSION_KEY).agg(*merged_facts(), *merges))
@@ -171,10 +203,39 @@ class Selection:
         joined = join(self.in_any_range(rows), sessions, ["session_id"])
         return joined.where(self._in_own_range) if len(self._ranges) > 1 else joined
 
-    def session_mentions(self, log: DataFrame, sessions: DataFrame) -> DataFrame:
-        """The mention counts per task, given session, category and logged day."""
-        counts = count_mentions(log, "date", "session_id")
-        return self.actions(counts, sessions.select("task_id", *SESSION_KEY)).drop("range_id", "date")
+    def session_mentions(self, log: DataFrame, passing: DataFrame) -> DataFrame:
+        """Each mention in a passing session once, with the mask of the ``tasks`` that it counts for."""
+        if len(self.tasks) == 1:
+            passed = passing.select("session_id", F.lit(1).cast("long").alias("passed"))
+        else:
+            passed = passing.groupBy("session_id").agg(F.bit_or(self._task_bit()).alias("passed"))
+        in_range = self._by_date(self._task_mask).alias("in_range")
+        dated = mentions(self.in_any_range(log)).select("session_id", "category_id", *COUNTS, in_range)
+        return (
+            lookup_join(dated, passed, ["session_id"])
+            .select("session_id", "category_id", *COUNTS, F.col("passed").bitwiseAND(F.col("in_range")).alias("tasks"))
+            .where(F.col("tasks") != 0)
+        )
+
+    def _for_each_task(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row for every task in its mask ``tasks``, with ``task_id``."""
+        if len(self.tasks) == 1:
+            return rows.withColumn("task_id", F.lit(self.task_ids[0]).cast("long"))
+        every_task = F.posexplode(F.expr(_sql_array(self.task_ids, "long"))).alias("bit", "task_id")
+        return rows.select("*", every_task).where(F.bit_get("tasks", "bit") == 1)
+
+    def category_counts(self, session_mentions: DataFrame) -> DataFrame:
+        """The mention counts per task and category. They are summed per mask before they are copied."""
+        if len(self.tasks) > 1:
+            session_mentions = session_mentions.groupBy("category_id", "tasks").agg(*sums(*COUNTS))
+        return self._for_each_task(session_mentions).groupBy("task_id", "category_id").agg(*sums(*COUNTS))
+
+    def clicks_on_leaders(self, session_mentions: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Each session's clicks on each of its tasks' leading categories, of which there are a bounded number."""
+        led = leaders.groupBy("category_id").agg(F.bit_or(self._task_bit()).alias("led"))
+        clicks = session_mentions.where(F.col("click_count") > 0).join(F.broadcast(led), "category_id")
+        counted = clicks.withColumn("tasks", F.col("tasks").bitwiseAND(F.col("led"))).where(F.col("tasks") != 0)
+        return self._for_each_task(counted).groupBy("task_id", "category_id", "session_id").agg(*sums("click_count"))
 
     def actions_of_shortlist(self, log: DataFrame, shortlist: DataFrame) -> DataFrame:
         """The in-range actions of a bounded number of sessions per task, such as a sample or a top list.

@@ -9,7 +9,7 @@ serve for whole logs, single days and late additions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search, keyword
+from shoptrail.functions.actions import action_time, is_click, is_order, is_payment, is_search, is_typed, keyword
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.logic import computed_once
 from shoptrail.operators.joins import lookup_join
@@ -22,9 +22,10 @@ ACTION_COUNTS = ("searches", "clicks", "orders", "payments")
 
 def single_steps(log: DataFrame) -> DataFrame:
     """The rows that belong to a session, each with the start, end and length of a one-step session."""
+    time = F.col("action_time") if is_typed(log) else action_time()
     return (
         log.where(F.col("session_id").isNotNull())
-        .withColumns({"start_time": action_time(), "step_length": F.lit(1)})
+        .withColumns({"start_time": time, "step_length": F.lit(1)})
         .withColumn("end_time", F.col("start_time"))
     )
 

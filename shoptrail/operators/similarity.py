@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_in_tiles, lookup_join
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 # Two sets of similarity s share a band with a probability of about 1 - (1 - s**4)**24: 99.8% at s = 0.7.
 BANDS = 24
@@ -21,7 +21,7 @@ def _fingerprints(items: DataFrame, min_size: int) -> DataFrame:
     return sets.where(F.col("size") >= min_size)
 
 
-def _candidates(items: DataFrame) -> DataFrame:
+def _candidates(items: DataFrame, keep: Keep) -> DataFrame:
     """The pairs of sets ``a < b`` that agree in a whole band of their signatures.
 
     A band deals the items into bins and takes the smallest hash of each (Li et al., 2012). Its minima thus
@@ -34,7 +34,7 @@ def _candidates(items: DataFrame) -> DataFrame:
         return F.xxhash64(*map(F.expr, in_bin))
 
     signatures = items.withColumns(hashes).groupBy("set").agg(F.array(*map(bucket, hashes)).alias("buckets"))
-    buckets = materialize(signatures.select("set", F.explode("buckets")))
+    buckets = keep(signatures.select("set", F.explode("buckets")))
     pairs = join_in_tiles(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), "bucket")
     return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
@@ -56,19 +56,20 @@ def similar_sets(items: DataFrame, threshold: float, min_size: int) -> DataFrame
     ``items`` has the columns ``owner`` and ``item``. Every reported pair is measured exactly; with a
     threshold of 0.7 or more hardly any is missed. Equal sets are searched and measured only once.
     """
-    items = materialize(items.distinct())
-    owners = materialize(_fingerprints(items, min_size))
-    sets = owners.groupBy("fingerprint").agg(F.min("owner").alias("set"), F.max("size").alias("size"))
-    distinct_items = materialize(lookup_join(items.toDF("set", "item"), sets.drop("fingerprint"), ["set"]))
-
-    equal = sets.select("set", "set", "size", "size")
-    pairs = materialize(
-        _measure(_candidates(distinct_items), distinct_items)
-        .union(equal)
-        .withColumn("similarity", F.col("shared") / F.col("either"))
-        .where(F.col("similarity") >= threshold)
-    )
-    members = materialize(lookup_join(owners.drop("size"), sets, ["fingerprint"]).select("set", "owner"))
+    with scratch_tables(items.sparkSession) as keep:
+        items = keep(items.distinct())
+        owners = keep(_fingerprints(items, min_size))
+        sets = owners.groupBy("fingerprint").agg(F.min("owner").alias("set"), F.max("size").alias("size"))
+        distinct_items = keep(lookup_join(items.toDF("set", "item"), sets.drop("fingerprint"), ["set"]))
+
+        equal = sets.select("set", "set", "size", "size")
+        pairs = materialize(
+            _measure(_candidates(distinct_items, keep), distinct_items)
+            .union(equal)
+            .withColumn("similarity", F.col("shared") / F.col("either"))
+            .where(F.col("similarity") >= threshold)
+        )
+        members = materialize(lookup_join(owners.drop("size"), sets, ["fingerprint"]).select("set", "owner"))
     for side in ("a", "b"):
         pairs = join_in_tiles(pairs, members.toDF(side, f"member_{side}"), side)
     return pairs.where((F.col("a") != F.col("b")) | (F.col("member_a") < F.col("member_b"))).select(

@@ -14,11 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.timeline import Timeline, asof_join
 
-# The sketch errs by at most about 3.5 / TRACKED_VALUES of all rows, so smaller shares cannot be told apart.
+# No session of more rows than this setting names, or else HOT_ROWS, is left to one task.
+HOT_ROWS_SETTING = "spark.shoptrail.hotSessionRows"
+HOT_ROWS = 2_000_000
+
+# The log is sampled so that a session at the limit shows with about this many rows, give or take a seventh.
+SAMPLED_ROWS = 50
+
+# A table of few rows per session is broadcast for at most so many hot sessions.
+BROADCAST_SESSIONS = 1000
+
+# The sketch errs by at most about 3.5 / TRACKED_VALUES of all rows.
 TRACKED_VALUES = 10_000
-SMALLEST_SHARE = 0.001
 
 # The sketches of the scan tasks are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
@@ -56,12 +66,19 @@ class Lane:
     """Either the hot sessions or all others, with the way of joining and ordering that suits them."""
 
     holds: Column
-    is_hot: bool
+    hot_sessions: int
     tasks: int
 
+    @property
+    def is_hot(self) -> bool:
+        """Whether this is the lane of the hot sessions."""
+        return self.hot_sessions > 0
+
     def join(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Joins a table of few rows per session. There are at most 1,000 hot sessions, so their part is broadcast."""
+        """Joins a table of few rows per session. Its part for the hot sessions is broadcast if they are few."""
         part = lookup.where(self.holds)
+        if self.hot_sessions > BROADCAST_SESSIONS:
+            return lookup_join(rows, part, keys, how)
         return rows.join(F.broadcast(part) if self.is_hot else part, list(keys), how)
 
     def with_copies(self, rows: DataFrame) -> DataFrame:
@@ -82,16 +99,26 @@ class Lane:
         return asof_join(rows, events, ["session_id"], row_time, event_time, forward, self.timeline)
 
 
+def _hot_sessions(log: DataFrame, tasks: int) -> list[str]:
+    """Counts a sample of the rows. What is collected is about one id for every ``HOT_ROWS`` rows at the most."""
+    most_rows = int(log.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    limit = max(min(most_rows, log.count() / (2 * tasks)), SAMPLED_ROWS)
+    sample = log.select("session_id").where(F.col("session_id").isNotNull()).sample(SAMPLED_ROWS / limit, seed=0)
+    counts = sample.groupBy("session_id").count()
+    return [row.session_id for row in counts.where(F.col("count") >= SAMPLED_ROWS).collect()]
+
+
 class SessionLanes:
-    """A session is hot if it alone would half fill one task of a shuffle. No result depends on which are."""
+    """A session is hot if it has too many rows for a task, however small a share of the log that is, or if it alone
+    would half fill one task of a shuffle. No result depends on which are.
+    """
 
     def __init__(self, log: DataFrame):
         session, tasks = F.col("session_id"), shuffle_partitions(log)
-        found = frequent_values(log, "session_id", max(0.5 / tasks, SMALLEST_SHARE))
-        if hot_ids := [row.session_id for row in found.collect()]:
-            self._lanes = [Lane(~session.isin(hot_ids), False, tasks), Lane(session.isin(hot_ids), True, tasks)]
+        if hot := _hot_sessions(log, tasks):
+            self._lanes = [Lane(~session.isin(hot), 0, tasks), Lane(session.isin(hot), len(hot), tasks)]
         else:
-            self._lanes = [Lane(session.isNotNull(), False, tasks)]
+            self._lanes = [Lane(session.isNotNull(), 0, tasks)]
 
     def run(self, rows: DataFrame, analysis: Callable[[DataFrame, Lane], DataFrame]) -> DataFrame:
         """The results of an analysis that looks at each session by itself, over the rows that have a session."""

@@ -8,31 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.lists import comma_list, ids
-from shoptrail.operators.cooccurrence import LARGE_BASKET, MIN_TOGETHER, top_partners
+from shoptrail.operators.cooccurrence import MIN_TOGETHER, top_partners
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.mentions import TOP_SIZE
 from shoptrail.operators.skew import shuffle_partitions
 from shoptrail.plans.mining.support import support_for
 from shoptrail.sources.tables import read_log
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, scratch_tables
 
 
 def _basket_items(log: DataFrame, column: str) -> DataFrame:
     orders = log.where(F.col("session_id").isNotNull() & F.col(column).isNotNull())
-    items = orders.select(F.col("session_id").alias("basket"), F.explode(ids(F.col(column))).alias("item"))
-    return materialize(items.distinct())
+    return orders.select(F.col("session_id").alias("basket"), F.explode(ids(F.col(column))).alias("item")).distinct()
 
 
 def _common_items(items: DataFrame, min_baskets: int) -> DataFrame:
     return items.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
-def product_associations(log: DataFrame, size: int = TOP_SIZE, large_size: int = LARGE_BASKET) -> DataFrame:
+def product_associations(log: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """Each product's most frequent partners in baskets, with confidence and lift."""
-    items = _basket_items(log, "order_product_ids")
-    basket_count = items.select("basket").distinct().count()
-    common = materialize(_common_items(items, MIN_TOGETHER))
-    pairs = top_partners(lookup_join(items, common, ["item"], "left_semi"), size, large_size)
+    with scratch_tables(log.sparkSession) as keep:
+        items = keep(_basket_items(log, "order_product_ids"))
+        basket_count = items.select("basket").distinct().count()
+        common = materialize(_common_items(items, MIN_TOGETHER))
+        pairs = top_partners(lookup_join(items, common, ["item"], "left_semi"), size)
     for side in ("item", "partner"):
         pairs = lookup_join(pairs, common.toDF(side, f"{side}_baskets"), [side])
     confidence = F.col("together") / F.col("item_baskets")
@@ -56,22 +56,22 @@ def category_sets(log: DataFrame, min_support: Fraction = Fraction("0.002"), min
 
     Rare categories are dropped before the baskets are gathered, which bounds the length of each.
     """
-    items = _basket_items(log, "order_category_ids")
-    basket_count = items.select("basket").distinct().count()
-    needed = max(min_baskets, math.ceil(min_support * basket_count))
-    common = lookup_join(items, _common_items(items, needed), ["item"], "left_semi")
-    baskets = materialize(common.groupBy("basket").agg(F.collect_list("item").alias("items")).select("items"))
-    miner = FPGrowth(minSupport=support_for(needed, baskets.count()), numPartitions=shuffle_partitions(log))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            comma_list(F.sort_array("items")).alias("category_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("basket_count"),
-            (F.col("freq") / basket_count).alias("support"),
+    with scratch_tables(log.sparkSession) as keep:
+        items = keep(_basket_items(log, "order_category_ids"))
+        basket_count = items.select("basket").distinct().count()
+        needed = max(min_baskets, math.ceil(min_support * basket_count))
+        common = lookup_join(items, _common_items(items, needed), ["item"], "left_semi")
+        baskets = keep(common.groupBy("basket").agg(F.collect_list("item").alias("items")).select("items"))
+        miner = FPGrowth(minSupport=support_for(needed, baskets.count()), numPartitions=shuffle_partitions(log))
+        frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
+        return materialize(
+            frequent.select(
+                comma_list(F.sort_array("items")).alias("category_ids"),
+                F.size("items").alias("set_size"),
+                F.col("freq").alias("basket_count"),
+                (F.col("freq") / basket_count).alias("support"),
+            )
         )
-    )
 
 
 def frequent_category_sets(spark: SparkSession, source: str) -> DataFrame:

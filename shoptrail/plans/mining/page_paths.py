@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_payment
 from shoptrail.functions.lists import comma_list
 from shoptrail.functions.logic import sums
-from shoptrail.operators.graphs.walks import DENSE_STATES, success_chances
+from shoptrail.operators.graphs.chains import BLOCK_STATES, success_chances
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.paths import path_steps, steps_with_previous
 from shoptrail.operators.sessions import timed_actions
 from shoptrail.operators.skew import Lane, SessionLanes, shuffle_partitions
 from shoptrail.plans.mining.support import support_for
 from shoptrail.sources.tables import read_log
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, scratch_tables
 
 # _short_paths keeps exactly the patterns up to this length.
 LONGEST_PATTERN = 4
@@ -61,27 +61,27 @@ def page_patterns(log: DataFrame, min_support: Fraction = Fraction("0.05")) -> D
     A run of the same page counts as one visit. Rare pages are dropped before any path is gathered.
     """
     lanes = SessionLanes(log)
-    visits = materialize(lanes.run(log, _page_visits))
-    path_count = visits.select("session_id").distinct().count()
-    needed = max(1, math.ceil(min_support * path_count))
-    reach = visits.groupBy("page_id").agg(F.count_distinct("session_id").alias("paths"))
-    common = materialize(reach.where(F.col("paths") >= needed))
-    paths = materialize(lanes.run(lookup_join(visits, common, ["page_id"], "left_semi"), _short_paths))
-    miner = PrefixSpan(
-        minSupport=support_for(needed, paths.count()),
-        maxPatternLength=LONGEST_PATTERN,
-        maxLocalProjDBSize=PAGES_PER_TASK,
-    )
-    return (
-        miner.findFrequentSequentialPatterns(paths.repartition(shuffle_partitions(log)))
-        .where(F.size("sequence") > 1)
-        .select(
-            comma_list(F.flatten("sequence")).alias("pattern"),
-            F.size("sequence").alias("pattern_length"),
-            F.col("freq").alias("session_count"),
-            (F.col("freq") / path_count).alias("support"),
+    with scratch_tables(log.sparkSession) as keep:
+        visits = keep(lanes.run(log, _page_visits))
+        path_count = visits.select("session_id").distinct().count()
+        needed = max(1, math.ceil(min_support * path_count))
+        reach = visits.groupBy("page_id").agg(F.count_distinct("session_id").alias("paths"))
+        common = keep(reach.where(F.col("paths") >= needed))
+        paths = keep(lanes.run(lookup_join(visits, common, ["page_id"], "left_semi"), _short_paths))
+        miner = PrefixSpan(
+            minSupport=support_for(needed, paths.count()),
+            maxPatternLength=LONGEST_PATTERN,
+            maxLocalProjDBSize=PAGES_PER_TASK,
+        )
+        patterns = miner.findFrequentSequentialPatterns(paths.repartition(shuffle_partitions(log)))
+        return materialize(
+            patterns.where(F.size("sequence") > 1).select(
+                comma_list(F.flatten("sequence")).alias("pattern"),
+                F.size("sequence").alias("pattern_length"),
+                F.col("freq").alias("session_count"),
+                (F.col("freq") / path_count).alias("support"),
+            )
         )
-    )
 
 
 def frequent_page_paths(spark: SparkSession, source: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _steps_before_payment(log: DataFrame, lane: Lane) -> DataFrame:
     return lane.timeline(["session_id"], "time", "page_id").backwards().previous(steps, "next")
 
 
-def payment_chances(log: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def payment_chances(log: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Each page's views before a payment, and the chance that a memoryless walk from it ends in one.
 
     A move from a page to itself only delays the outcome, so such moves are left out of the chain.
@@ -116,18 +116,13 @@ def payment_chances(log: DataFrame, dense_states: int = DENSE_STATES) -> DataFra
         *sums("views"),
         F.sum(F.when(leaves, F.col("weight"))).alias("exits"),
         F.sum(F.when(ends, F.col("paying")).otherwise(0)).alias("paid"),
-        F.sum(F.when(ends, F.col("weight") - F.col("paying")).otherwise(0)).alias("left"),
     )
     exits = F.col("exits")
-    states = pages.select(
-        F.col("source").alias("node"),
-        "views",
-        (F.col("paid") / exits).alias("success"),
-        (F.col("left") / exits).alias("failure"),
-    )
-    moves = lookup_join(departures.where(leaves & ~ends), pages.select("source", "exits"), ["source"])
-    chances = success_chances(states, moves.withColumn("share", F.col("weight") / exits), dense_states=dense_states)
-    return states.select("node", "views").join(chances, "node").toDF("page_id", "views", "pay_chance")
+    onward = lookup_join(departures.where(leaves & ~ends), pages.select("source", "exits"), ["source"])
+    moves = onward.select("source", "target", (F.col("weight") / exits).alias("share"))
+    chances = success_chances(moves.union(pages.select("source", F.lit(None), F.col("paid") / exits)), block_states)
+    views = pages.select(F.col("source").alias("page_id"), "views")
+    return views.join(chances.toDF("page_id", "pay_chance"), "page_id")
 
 
 def page_payment_chance(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shoptrail.operators.mentions import home_categories
 from shoptrail.operators.paths import browsed_together, product_moves
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.sources.tables import read_log
-from shoptrail.storage.scratch import materialize, output_folder
+from shoptrail.storage.scratch import materialize, output_folder, scratch_tables
 
 
 def click_centrality(log: DataFrame) -> DataFrame:
@@ -66,11 +66,13 @@ def product_communities(spark: SparkSession, source: str) -> DataFrame:
 def similar_products(spark: SparkSession, source: str, output: str | None = None, size: int = 5) -> DataFrame:
     """Learns and stores a vector per product from the order of clicks, and lists its nearest alternatives.
 
+    Most products are clicked only once or twice, so the category under which they are clicked counts as well.
     A product that was never clicked next to another has nothing to learn from, and so no alternatives.
     """
-    edges = materialize(browsed_together(product_moves(read_log(spark, source))))
-    vectors = node_vectors(edges)
+    log = read_log(spark, source)
+    with scratch_tables(spark) as keep:
+        vectors = node_vectors(keep(browsed_together(product_moves(log))), home_categories(log).toDF("node", "label"))
     stored = vectors.withColumnRenamed("node", "product_id")
     stored.write.mode("overwrite").parquet(f"{output_folder(spark, output)}/product_vector")
-    nearest = nearest_neighbours(vectors, edges, size).select("source", "rank", "target", "similarity")
+    nearest = nearest_neighbours(vectors, size).select("source", "rank", "target", "similarity")
     return nearest.toDF("product_id", "similar_rank", "similar_product_id", "similarity")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, hour_start, midnight, plus_seconds
@@ -12,39 +12,40 @@ from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.scratch import materialize
 
-HISTORY_DAYS = 21
 FORECAST_HOURS = 7 * 24
 
+# A day weighs half as much for every so many days of its age. Weights are whole numbers, and none is 0.
+HALF_LIFE_DAYS = 56
+_FULL_WEIGHT = 10_000
 
-def _hours_from(spark: SparkSession, cutoff: date, first: int, end: int) -> DataFrame:
-    start = plus_seconds(midnight(cutoff), F.col("id") * HOUR)
-    day = start.cast("date")
-    return spark.range(first, end, numPartitions=1).select(
-        start.alias("hour_start"), day.alias("day"), F.weekday(day).alias("weekday"), F.hour(start).alias("hour")
-    )
+
+def _calendar(start: Column) -> dict[str, Column]:
+    return {"day": start.cast("date"), "weekday": F.weekday(start.cast("date")), "hour": F.hour(start)}
 
 
 def weekly_forecast(counts: DataFrame, cutoff: date) -> DataFrame:
-    """Forecasts the week from the cutoff out of the ``sessions`` per ``hour_start`` before it.
+    """Forecasts the week from the cutoff out of the ``sessions`` per ``hour_start`` of all days before it.
 
-    A day's total is the median of its weekday in the last three weeks, so that one sale is not taken for
-    the rhythm. The total is spread over the hours as the sessions of all those days were.
+    A day's total is the median of its weekday, weighted by age, so that one sale is not taken for the rhythm.
+    The total is spread over the hours as the sessions of all days were. A day without any session counts as a
+    gap in the log.
     """
-    spark = counts.sparkSession
-    first_day = counts.where(F.col("hour_start") < midnight(cutoff)).agg(F.min("hour_start").cast("date")).scalar()
+    start, weight = F.col("hour_start"), F.col("weight")
     history = (
-        _hours_from(spark, cutoff, -HISTORY_DAYS * 24, 0)
-        .where(F.col("day") >= first_day)
-        .join(counts, "hour_start", "left")
-        .fillna({"sessions": 0})
+        counts.where(start < midnight(cutoff))
+        .withColumns(_calendar(start))
+        .withColumn("weight", F.ceil(_FULL_WEIGHT * 0.5 ** (F.datediff(F.lit(cutoff), "day") / HALF_LIFE_DAYS)) + 1)
     )
-    days = history.groupBy("day", "weekday").agg(*sums("sessions"))
-    levels = days.groupBy("weekday").agg(F.median("sessions").alias("level"))
-    hours = history.groupBy("hour").agg(F.sum("sessions").alias("at_this_hour"))
-    level = F.coalesce("level", days.agg(F.median("sessions")).scalar())
-    share = F.try_divide("at_this_hour", days.agg(F.sum("sessions")).scalar())
+    days = history.groupBy("day", "weekday", "weight").agg(*sums("sessions"))
+    median = F.percentile("sessions", 0.5, weight)
+    levels = days.groupBy("weekday").agg(median.alias("level"))
+    hours = history.groupBy("hour").agg(F.sum(F.col("sessions") * weight).alias("at_this_hour"))
+    level = F.coalesce("level", days.agg(median).scalar())
+    share = F.try_divide("at_this_hour", hours.agg(F.sum("at_this_hour")).scalar())
     return (
-        _hours_from(spark, cutoff, 0, FORECAST_HOURS)
+        counts.sparkSession.range(0, FORECAST_HOURS, numPartitions=1)
+        .select(plus_seconds(midnight(cutoff), F.col("id") * HOUR).alias("hour_start"))
+        .withColumns(_calendar(start))
         .join(levels, "weekday", "left")
         .join(hours, "hour", "left")
         .join(counts, "hour_start", "left")

@@ -1,6 +1,8 @@
 """Predicts from a session's first minute whether it will go on to pay."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +15,15 @@ from shoptrail.operators.skew import Lane, SessionLanes
 from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.plans.models.classifier import fit_classifier, with_probability
 from shoptrail.sources.tables import read_log, read_users
-from shoptrail.storage.scratch import materialize, output_folder
+from shoptrail.storage.scratch import materialize, output_folder, scratch_tables
 
-# The ids of the site's pages that show a wish to buy.
-TELLING_PAGES = {"saw_cart": 5, "saw_checkout": 6, "saw_ratings": 9}
+# The ids of the pages that show a wish to buy, unless the caller names others: cart, checkout and ratings.
+TELLING_PAGES = (5, 6, 9)
 
-_USER_FEATURES = ("signed_in", "past_paid", "past_unpaid", "age_band", "sex")
-_FEATURES = ("steps", "idle_share", *ACTION_COUNTS, *TELLING_PAGES, *_USER_FEATURES)
+_FEATURES = ("steps", "idle_share", *ACTION_COUNTS, "signed_in", "past_paid", "past_unpaid", "age_band", "sex")
 
 
-def first_minutes(log: DataFrame, lane: Lane) -> DataFrame:
+def first_minutes(log: DataFrame, lane: Lane, pages: Sequence[int] = TELLING_PAGES) -> DataFrame:
     """What each session that has not paid within its first minute did in it, and when it paid after all.
 
     Even the user is taken from that minute, so nothing that happens later can reach the features.
@@ -43,7 +44,7 @@ def first_minutes(log: DataFrame, lane: Lane) -> DataFrame:
             F.count("*").alias("steps"),
             (F.min(seconds_between(time, F.col("minute_end"))) / MINUTE).alias("idle_share"),
             *action_counts(),
-            *(F.bool_or(F.col("page_id") == page).alias(name) for name, page in TELLING_PAGES.items()),
+            *(F.bool_or(F.col("page_id") == page).alias(f"saw_page_{page}") for page in pages),
         )
         .withColumns({name: F.log1p(name) for name in (*ACTION_COUNTS, "steps")})
     )
@@ -63,15 +64,22 @@ def _with_user_features(examples: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def predict_session_payment(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    telling_pages: Sequence[int] = TELLING_PAGES,
 ) -> DataFrame:
     """Learns from the sessions before the cutoff, stores the model, and scores the sessions from then on."""
     log = read_log(spark, source)
     paid_in_time = F.coalesce(F.col("paid_at") < midnight(cutoff), F.lit(False))
     known_outcome = F.when(F.col("minute_end") < midnight(cutoff), paid_in_time)
-    minutes = SessionLanes(log).run(log, first_minutes).withColumn("known_outcome", known_outcome)
-    examples = materialize(_with_user_features(materialize(minutes), read_users(spark, source)))
+    minutes = SessionLanes(log).run(log, partial(first_minutes, pages=telling_pages))
+    with scratch_tables(spark) as keep:
+        minutes = keep(minutes.withColumn("known_outcome", known_outcome))
+        examples = materialize(_with_user_features(minutes, read_users(spark, source)))
     model = f"{output_folder(spark, output)}/session_payment_model"
-    fit_classifier(examples.where(F.col("known_outcome").isNotNull()), _FEATURES, "known_outcome", model)
+    features = (*_FEATURES, *(f"saw_page_{page}" for page in telling_pages))
+    fit_classifier(examples.where(F.col("known_outcome").isNotNull()), features, "known_outcome", model)
     scored = with_probability(examples.where(F.col("start_time") >= midnight(cutoff)), model, "pay_probability")
     return scored.select("session_id", F.col("paid_at").isNotNull().alias("paid"), "pay_probability")

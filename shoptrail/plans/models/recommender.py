@@ -1,32 +1,27 @@
 """Recommends to each user the categories that the same clicks led other users to.
 
-The model predicts a user's interest in each category from their interest in all the others, by ridge
-regression in closed form (Steck, 2019). It needs only sums of products over the users, which every task
-adds up for its own. Unlike matrix factorisation, it never brings the users of a popular category together.
+The model is a sparse table of weights from each category to its most telling others. It is learned by a tiled
+self-join of the users' histories and applied by a join, so it covers any number of categories.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import midnight
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import join_in_tiles, lookup_join
 from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.sessions import timed_actions
 from shoptrail.plans.models import DEFAULT_CUTOFF
-from shoptrail.sources.tables import read_log, small_frame
-from shoptrail.storage.scratch import materialize, output_folder
+from shoptrail.sources.tables import read_log
+from shoptrail.storage.scratch import materialize, output_folder, scratch_tables
 
-# The most popular categories get learned weights, a matrix of at most 8 MB. Any others follow them in
-# every user's list, in order of popularity.
-MODELLED_CATEGORIES = 1000
+# Sums are taken in whole multiples of 1 / _UNIT, so that they and their ties do not depend on the order of adding.
+_UNIT = 1 << 24
 
-# The ridge penalty, as a multiple of the mean diagonal of the sums of products.
-PENALTY = 3.0
+# What a category says is discounted as if it had this many times the mean evidence more, all of it silent.
+SHRINKAGE = 1.0
 
 
 def click_history(log: DataFrame, cutoff: date) -> DataFrame:
@@ -39,60 +34,53 @@ def click_history(log: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _profiles(history: DataFrame, width: int) -> DataFrame:
-    """Per user: the ``places`` and ``interests`` of their modelled categories, and how many they have ``seen``."""
-    entries = F.collect_list(F.when(F.col("place") < width, F.struct("place", "interest")))
-    return history.groupBy("user_id").agg(
-        entries["place"].alias("places"), entries["interest"].alias("interests"), F.count("*").alias("seen")
+def _breadth(history: DataFrame) -> DataFrame:
+    return history.groupBy("user_id").agg(F.count("*").alias("seen"))
+
+
+def learn_weights(history: DataFrame, neighbours: int) -> DataFrame:
+    """For every ``category_id``, the ``neighbours`` other categories that its users are most interested in.
+
+    The ``weight`` is the slope of that interest on their interest in the category itself. Each user weighs the
+    same, so a shared account that has clicked everything says next to nothing.
+    """
+    interest = F.col("interest")
+    voices = lookup_join(history, _breadth(history), ["user_id"]).withColumn("voice", interest / F.col("seen") * _UNIT)
+    evidence = voices.groupBy("category_id").agg(F.sum(F.ceil(F.col("voice") * interest)).alias("evidence"))
+    together = (
+        join_in_tiles(voices.drop("interest"), history.withColumnRenamed("category_id", "other_id"), "user_id")
+        .where(F.col("category_id") != F.col("other_id"))
+        .groupBy("category_id", "other_id")
+        .agg(F.sum(F.ceil(F.col("voice") * interest)).alias("together"))
     )
+    strongest = top_per_group(together, ["category_id"], [F.desc("together"), "other_id"], neighbours, "rank")
+    weight = F.col("together") / (F.col("evidence") + SHRINKAGE * evidence.agg(F.avg("evidence")).scalar())
+    return lookup_join(strongest, evidence, ["category_id"]).select("category_id", "other_id", weight.alias("weight"))
 
 
-def _learn_weights(profiles: DataFrame, width: int) -> np.ndarray:
-    """Row i holds what interest in category i says about every other. Each user weighs the same."""
-
-    def sums_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            interests = np.zeros((len(batch), width))
-            interests[batch["places"].value_parent_indices(), batch["places"].flatten()] = batch["interests"].flatten()
-            total += interests.T @ (interests / batch["seen"].to_numpy()[:, None])
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
-
-    cells = profiles.mapInArrow(sums_of_products, "cell long, value double")
-    summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    products = np.zeros((width, width))
-    products.flat[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-    precision = np.linalg.inv(products + np.eye(width) * PENALTY * products.trace() / max(width, 1))
-    return np.eye(width) - precision / precision.diagonal()
-
-
-def _best_modelled(profiles: DataFrame, weights: np.ndarray, size: int) -> DataFrame:
-    """Each user's best unseen modelled categories, with scores between -1 and 1."""
-    shared = profiles.sparkSession.sparkContext.broadcast(weights)
-
-    def best_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            interests = np.zeros((len(batch), len(shared.value)))
-            interests[batch["places"].value_parent_indices(), batch["places"].flatten()] = batch["interests"].flatten()
-            # Without their last digits, equal scores fall in order of popularity whatever the partitioning.
-            predicted = np.around(interests @ shared.value, 10)
-            scores = np.where(interests > 0, -np.inf, predicted / (1 + np.abs(predicted)))
-            places = np.argsort(-scores, axis=1, kind="stable")[:, :size]
-            users = batch["user_id"].to_numpy().repeat(places.shape[1])
-            best = np.take_along_axis(scores, places, axis=1)
-            yield pa.record_batch({"user_id": users, "place": places.ravel(), "score": best.ravel()})
-
-    return profiles.mapInArrow(best_unseen, "user_id long, place long, score double").where(F.col("score") >= -1)
-
-
-def _best_of_the_rest(profiles: DataFrame, history: DataFrame, width: int, size: int) -> DataFrame:
-    """Unmodelled categories for users who run out of modelled ones. They score below any of those."""
-    last_needed = F.col("seen") + size - 1
-    places = profiles.where(last_needed >= width).select(
-        "user_id", F.explode(F.sequence(F.lit(width), last_needed)).alias("place")
+def best_unseen(history: DataFrame, weights: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
+    """Each user's ``size`` unclicked categories of highest ``score``; ties and gaps go to the most popular ones."""
+    votes = lookup_join(history, weights, ["category_id"]).select(
+        "user_id", F.col("other_id").alias("category_id"), F.ceil(F.col("interest") * F.col("weight") * _UNIT)
+    )
+    places = _breadth(history).select("user_id", F.explode(F.sequence(F.lit(1), F.col("seen") + size)).alias("place"))
+    popular = lookup_join(places, popularity, ["place"]).select("user_id", "category_id", F.lit(0))
+    clicked = history.select("user_id", "category_id", F.lit(-1).alias("vote"))
+    scored = (
+        clicked.union(votes)
+        .union(popular)
+        .groupBy("user_id", "category_id")
+        .agg((F.sum("vote") / _UNIT).alias("score"), (F.min("vote") >= 0).alias("is_new"))
+        .where("is_new")
     )
-    return places.join(history, ["user_id", "place"], "left_anti").withColumn("score", -1.0 - F.col("place"))
+    order = [F.desc("score"), "place"]
+    ranked = top_per_group(lookup_join(scored, popularity, ["category_id"]), ["user_id"], order, size, "rec_rank")
+    return ranked.select("user_id", "rec_rank", "category_id", "score")
+
+
+def _store(table: DataFrame, path: str) -> DataFrame:
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def recommend_categories(
@@ -101,24 +89,13 @@ def recommend_categories(
     output: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     size: int = 10,
-    modelled: int = MODELLED_CATEGORIES,
+    neighbours: int = 50,
 ) -> DataFrame:
     """Learns from the clicks before the cutoff, stores the model, and lists ten unclicked categories per user."""
-    clicks = materialize(click_history(read_log(spark, source), cutoff))
-    by_popularity = rank_all(clicks.groupBy("category_id").count(), [F.desc("count"), "category_id"], "rank")
-    catalogue = materialize(by_popularity.select("category_id", (F.col("rank") - 1).cast("long").alias("place")))
-    width = min(catalogue.count(), modelled)
-    history = lookup_join(clicks, catalogue, ["category_id"])
-    profiles = materialize(_profiles(history, width))
-
-    path = f"{output_folder(spark, output)}/category_recommender"
-    learned = enumerate(_learn_weights(profiles, width).tolist())
-    model = catalogue.join(small_frame(spark, learned, "place long, weights array<double>"), "place", "left")
-    model.write.mode("overwrite").parquet(path)
-
-    stored = spark.read.schema(model.schema).parquet(path)
-    weights = np.array([row.weights for row in stored.orderBy("place").limit(width).collect()])
-    candidates = _best_modelled(profiles, weights, size).unionByName(_best_of_the_rest(profiles, history, width, size))
-    named = lookup_join(candidates, stored.select("place", "category_id"), ["place"])
-    ranked = top_per_group(named, ["user_id"], [F.desc("score"), "place"], size, "rec_rank")
-    return ranked.select("user_id", "rec_rank", "category_id", "score")
+    model = f"{output_folder(spark, output)}/category_recommender"
+    with scratch_tables(spark) as keep:
+        history = keep(click_history(read_log(spark, source), cutoff))
+        by_users = rank_all(history.groupBy("category_id").count(), [F.desc("count"), "category_id"], "place")
+        popularity = _store(by_users.select("category_id", "place"), f"{model}/popularity")
+        weights = _store(learn_weights(history, neighbours), f"{model}/weight")
+        return materialize(best_unseen(history, weights, popularity, size))

@@ -24,7 +24,7 @@ CLICK_WITHIN_SECONDS = 5 * MINUTE
 # Unseen examples that are added to a term's total, so that rare terms vote with less force.
 SMOOTHING = 3
 
-# A category with less of a term's clicks than this is noise.
+# By default, a category with less of a term's clicks than this is taken for noise.
 MIN_SHARE = 0.03
 
 # Votes are whole numbers, so that their sums and ties do not depend on the order of adding.
@@ -60,7 +60,7 @@ def _terms() -> Column:
     return F.explode(terms).alias("term")
 
 
-def learn_votes(examples: DataFrame) -> DataFrame:
+def learn_votes(examples: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Each term's ``vote`` for each category: its squared share, so that one sure term beats several vague ones."""
     counts = (
         examples.select(_terms(), F.col("clicked_category_id").alias("category_id"))
@@ -72,7 +72,7 @@ def learn_votes(examples: DataFrame) -> DataFrame:
     is_general = F.col("term") == ""
     fallback = first_per_group(shares.where(is_general), ["term"], [F.desc("share"), "category_id"])
     vote = F.ceil(F.col("share") ** 2 * VOTES_PER_TERM)
-    telling = shares.where(~is_general & (F.col("share") >= MIN_SHARE))
+    telling = shares.where(~is_general & (F.col("share") >= min_share))
     return telling.unionByName(fallback).select("term", "category_id", vote.alias("vote"))
 
 
@@ -88,14 +88,21 @@ def predict_categories(keywords: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def predict_search_category(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """Learns from the searches before the cutoff, stores the model, and predicts for those from then on."""
+    """Learns from the searches before the cutoff, stores the model, and predicts for those from then on.
+
+    All searches are counted. A term then votes for the categories that have ``min_share`` of its clicks; 0 keeps all.
+    """
     log = read_log(spark, source)
     examples = materialize(SessionLanes(log).run(log, searches_with_clicks))
     is_past = F.col("search_time") < midnight(cutoff)
     path = f"{output_folder(spark, output)}/search_category_model"
-    votes = learn_votes(examples.where(is_past))
+    votes = learn_votes(examples.where(is_past), min_share)
     votes.write.mode("overwrite").parquet(path)
     predictions = predict_categories(examples.where(~is_past), spark.read.schema(votes.schema).parquet(path))
     return lookup_join(examples.where(~is_past), predictions, ["search_keyword"], "left")

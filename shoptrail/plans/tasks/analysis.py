@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.distribution import length_shares
-from shoptrail.operators.mentions import TOP_SIZE, clicks_on_leaders, leading_categories, leading_sessions
+from shoptrail.operators.mentions import TOP_SIZE, leading_categories, leading_sessions
 from shoptrail.operators.sampling import SAMPLE_SIZE, SEED, draw_sample, summarise_sample
 from shoptrail.operators.selection import SESSION_KEY, Selection
 from shoptrail.schemas import (
@@ -79,9 +79,14 @@ class Analysis:
 
     @cached_property
     def session_mentions(self) -> DataFrame:
-        """The mention counts per task, passing session, category and day."""
+        """The mentions of passing sessions, each once however many tasks it counts for."""
         return self._stage("session_mentions", self.selection.session_mentions(self.log, self.passing))
 
+    @cached_property
+    def category_counts(self) -> DataFrame:
+        """The mention counts per task and category."""
+        return self.selection.category_counts(self.session_mentions)
+
     @cached_property
     def sample(self) -> DataFrame:
         """The ids of the drawn sessions."""
@@ -90,14 +95,18 @@ class Analysis:
     @cached_property
     def top_categories(self) -> DataFrame:
         """Each task's most popular categories."""
-        leaders = leading_categories(self.session_mentions, ["task_id"], self._settings.top_size)
+        leaders = leading_categories(self.category_counts, ["task_id"], self._settings.top_size)
         return self._stage("top_categories", leaders)
 
+    @cached_property
+    def top_category_clicks(self) -> DataFrame:
+        """Each passing session's clicks on each top category."""
+        return self.selection.clicks_on_leaders(self.session_mentions, self.top_categories)
+
     @cached_property
     def top_sessions(self) -> DataFrame:
         """The sessions with most clicks in each top category."""
-        clicks = clicks_on_leaders(self.session_mentions, self.top_categories)
-        return self._stage("top_sessions", leading_sessions(clicks, self._settings.top_size))
+        return self._stage("top_sessions", leading_sessions(self.top_category_clicks, self._settings.top_size))
 
     def actions_of(self, shortlist: DataFrame) -> DataFrame:
         """The in-range actions of sampled or top sessions, each once, in the shape of the detail table."""

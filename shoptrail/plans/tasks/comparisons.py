@@ -34,7 +34,7 @@ def _distinctive_categories(analysis: Analysis) -> DataFrame:
     shop = _with_task_totals(selection.by_task(selection.by_range(daily_clicks)), "shop_clicks")
     clicks, expected = F.col("click_count"), F.col("expected_clicks")
     scored = (
-        _with_task_totals(analysis.session_mentions, "click_count")
+        _with_task_totals(analysis.category_counts, "click_count")
         .join(shop, ["task_id", "category_id"])
         .withColumn("expected_clicks", F.col("shop_clicks") / F.col("all_shop_clicks") * F.col("all_click_count"))
         .where(clicks > expected)
@@ -62,7 +62,7 @@ def _period_before(task: Task) -> Task:
 
 def _top_category_growth(analysis: Analysis) -> DataFrame:
     earlier = Analysis(analysis.log, analysis.users, [_period_before(task) for task in analysis.tasks])
-    before = earlier.session_mentions.groupBy("task_id", "category_id").agg(F.sum("click_count").alias("clicks_before"))
+    before = earlier.category_counts.select("task_id", "category_id", F.col("click_count").alias("clicks_before"))
     return (
         analysis.top_categories.select("task_id", "category_id", "category_rank", "click_count")
         .join(before, ["task_id", "category_id"], "left")

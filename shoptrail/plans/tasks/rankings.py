@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_order, is_payment
-from shoptrail.functions.logic import sums
-from shoptrail.operators.mentions import COUNTS, clicks_on_leaders, popularity_order
+from shoptrail.operators.mentions import popularity_order
 from shoptrail.plans.tasks.analysis import SHARED_BY_RANKINGS, Analysis, across_tasks
 
 
 def category_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Clicks, orders and payments of every category that a task's sessions mention."""
-    per_session = across_tasks(spark, source, lambda analysis: analysis.session_mentions)
-    return per_session.groupBy("task_id", "category_id").agg(*sums(*COUNTS))
+    return across_tasks(spark, source, lambda analysis: analysis.category_counts)
 
 
 def visited_categories(spark: SparkSession, source: str) -> DataFrame:
@@ -22,8 +20,9 @@ def visited_categories(spark: SparkSession, source: str) -> DataFrame:
 
 def _one_count(spark: SparkSession, source: str, is_kind: Column, name: str) -> DataFrame:
     def count(analysis: Analysis) -> DataFrame:
-        per_session = analysis.selection.session_mentions(analysis.log.where(is_kind), analysis.passing)
-        return per_session.where(F.col(name) > 0).groupBy("task_id", "category_id").agg(*sums(name))
+        of_kind = analysis.selection.session_mentions(analysis.log.where(is_kind), analysis.passing)
+        counts = analysis.selection.category_counts(of_kind.where(F.col(name) > 0))
+        return counts.select("task_id", "category_id", name)
 
     return across_tasks(spark, source, count)
 
@@ -50,12 +49,7 @@ def categories_sorted(spark: SparkSession, source: str) -> DataFrame:
 
 def top_category_session_clicks(spark: SparkSession, source: str) -> DataFrame:
     """Every passing session's clicks on each of its task's top ten categories."""
-    return across_tasks(
-        spark,
-        source,
-        lambda analysis: clicks_on_leaders(analysis.session_mentions, analysis.top_categories),
-        SHARED_BY_RANKINGS,
-    )
+    return across_tasks(spark, source, lambda analysis: analysis.top_category_clicks, SHARED_BY_RANKINGS)
 
 
 def top_session_actions(spark: SparkSession, source: str) -> DataFrame:

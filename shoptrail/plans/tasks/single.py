@@ -3,6 +3,9 @@
 Every job here first looks the task up, so an unknown or unrunnable one fails before anything is written.
 Without a ``task_id`` it is the runnable task with the lowest id. Running again, also after a stop
 midway, replaces this task's rows and leaves those of other tasks alone.
+
+``typed_log`` names an output folder of ``load_action_log``, to read the typed table there instead of the raw log.
+Jobs that store detail rows do not take it, as those keep the raw text.
 """
 
 from collections.abc import Iterable, Mapping
@@ -17,6 +20,7 @@ from shoptrail.operators.mentions import leading_categories, leading_sessions, r
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sampling import SAMPLE_SIZE, SEED, draw_order
 from shoptrail.plans.tasks.analysis import Settings, store_results
+from shoptrail.plans.upkeep.typed_log import read_typed_log
 from shoptrail.schemas import (
     RESULT_SCHEMAS,
     SESSION_DETAIL,
@@ -32,11 +36,18 @@ from shoptrail.storage.scratch import output_folder
 
 
 def _run(
-    spark: SparkSession, source: str, output: str | None, task_id: int | None, names: Iterable[str], seed: int = SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    task_id: int | None,
+    names: Iterable[str],
+    seed: int = SEED,
+    typed_log: str | None = None,
 ) -> dict[str, DataFrame]:
     """Stores some of the task's results and reads them back."""
     task = find_task(read_tasks(spark, source), task_id)
-    log, users = read_log(spark, source), read_users(spark, source)
+    log = read_log(spark, source) if typed_log is None else read_typed_log(spark, typed_log)
+    users = read_users(spark, source)
     all_tables = result_tables(spark, output_folder(spark, output))
     tables = {name: all_tables[name] for name in names}
     store_results(log, users, [task], tables, Settings(seed=seed))
@@ -82,35 +93,40 @@ def run_task(
 
 
 def session_stats_report(
-    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None, typed_log: str | None = None
 ) -> DataFrame:
     """Stores and returns the shares of a task's sessions in nine visit-length and six step-length buckets."""
-    return _run(spark, source, output, task_id, [SESSION_STATS])[SESSION_STATS]
+    return _run(spark, source, output, task_id, [SESSION_STATS], typed_log=typed_log)[SESSION_STATS]
 
 
 def session_sample_extract(
-    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None, seed: int = SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    task_id: int | None = None,
+    seed: int = SEED,
+    typed_log: str | None = None,
 ) -> DataFrame:
     """Stores and returns up to 100 random sessions of a task, drawn in proportion to hourly traffic."""
-    stored = _run(spark, source, output, task_id, [SESSION_SAMPLE], seed)[SESSION_SAMPLE]
+    stored = _run(spark, source, output, task_id, [SESSION_SAMPLE], seed, typed_log)[SESSION_SAMPLE]
     by_hour = stored.withColumn("start_hour", hour_label(F.col("start_time")))
     numbered = top_per_group(by_hour, ["start_hour"], draw_order(seed), SAMPLE_SIZE, "draw_no")
     return numbered.select("task_id", "start_hour", "draw_no", *stored.drop("task_id").columns)
 
 
 def top_categories(
-    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None, typed_log: str | None = None
 ) -> DataFrame:
     """Stores and returns the ten categories that a task's sessions clicked, ordered and paid for most."""
-    stored = _run(spark, source, output, task_id, [TOP_CATEGORIES])[TOP_CATEGORIES]
+    stored = _run(spark, source, output, task_id, [TOP_CATEGORIES], typed_log=typed_log)[TOP_CATEGORIES]
     return leading_categories(stored, ["task_id"])
 
 
 def top_sessions_per_category(
-    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None, typed_log: str | None = None
 ) -> DataFrame:
     """Stores and returns the ten sessions with most clicks in each of a task's top ten categories."""
-    return leading_sessions(_run(spark, source, output, task_id, [TOP_SESSIONS])[TOP_SESSIONS])
+    return leading_sessions(_run(spark, source, output, task_id, [TOP_SESSIONS], typed_log=typed_log)[TOP_SESSIONS])
 
 
 def session_detail_export(

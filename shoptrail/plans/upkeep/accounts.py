@@ -10,11 +10,10 @@ from shoptrail.operators.accounts import as_states, latest_states, profile_versi
 from shoptrail.operators.sessions import timed_sessions
 from shoptrail.schemas import ACCOUNT_COLUMNS
 from shoptrail.sources.tables import read_log, read_user_changes, read_users
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.commits import Store
+from shoptrail.storage.merge_table import PartTable
 from shoptrail.storage.scratch import output_folder
 
-USER_BUCKETS = 16
-
 _SCHEMA = """
     user_id long, username string, name string, age int, professional string, city string, sex string,
     changed_at timestamp_ntz, change_id long, closed boolean
@@ -25,8 +24,7 @@ class UserTable:
     """The current accounts. Closed ones stay as markers, so that an older update cannot bring them back."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
-        self._table = MergeTable(spark, f"{folder}/current_user", _SCHEMA, bucket)
+        self._table = PartTable(Store(spark, f"{folder}/current_user"), "account", _SCHEMA, latest_states)
 
     def read(self) -> DataFrame:
         """The open accounts, with the time of their last change."""
@@ -39,8 +37,8 @@ class UserTable:
         self._table.load(users.withColumns(unchanged))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merges changes. Only the latest of a user counts, so any order and any repetition will do."""
-        self._table.upsert(None, latest_states(as_states(changes)), ["user_id"], latest_states)
+        """Appends changes. Only the latest of a user counts, so any order and any repetition will do."""
+        self._table.append(latest_states(as_states(changes)))
 
 
 def _in_order_of_arrival(changes: DataFrame, batches: int) -> list[DataFrame]:

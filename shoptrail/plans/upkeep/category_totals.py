@@ -10,6 +10,7 @@ from shoptrail.operators.mentions import COUNTS, TOP_SIZE, count_daily_mentions,
 from shoptrail.plans.upkeep.ingest import merge_once
 from shoptrail.sources.feed import feed_actions
 from shoptrail.sources.tables import read_feed, read_log
+from shoptrail.storage.commits import Store
 from shoptrail.storage.merge_table import MergeTable
 from shoptrail.storage.scratch import output_folder
 
@@ -22,7 +23,8 @@ class DailyCategoryCounts:
     """The mentions per logged day and category, stored by day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergeTable(spark, f"{folder}/daily_category_count", _SCHEMA, F.col("log_date"))
+        self._store = Store(spark, f"{folder}/daily_category_count")
+        self._table = MergeTable(self._store, "count", _SCHEMA, F.col("log_date"))
 
     def read(self) -> DataFrame:
         """One row per day and category that was mentioned on it."""
@@ -39,11 +41,11 @@ class DailyCategoryCounts:
 
     def add_feed(self, messages: DataFrame) -> None:
         """Adds the messages that have not been counted, and rewrites only the days that they touch."""
-        merge_once(self._table, feed_actions(messages), self._add)
+        merge_once(self._store, feed_actions(messages), self._add)
 
-    def _add(self, batch: str, actions: DataFrame) -> None:
+    def _add(self, actions: DataFrame) -> None:
         counts = count_daily_mentions(actions)
-        self._table.upsert(batch, counts, _KEYS, lambda parts: parts.groupBy(*_KEYS).agg(*sums(*COUNTS)))
+        self._table.upsert(counts, _KEYS, lambda parts: parts.groupBy(*_KEYS).agg(*sums(*COUNTS)))
 
 
 def daily_category_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Removes the actions of closed accounts from the log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import log_date
@@ -8,29 +8,36 @@ from shoptrail.functions.logic import sums
 from shoptrail.operators.accounts import closed_accounts
 from shoptrail.operators.joins import lookup_join
 from shoptrail.schemas import LOG
-from shoptrail.sources.tables import read_log, read_user_changes
-from shoptrail.storage.files import Location
-from shoptrail.storage.scratch import materialize, output_folder
+from shoptrail.sources.tables import LOG_DATE, read_log, read_user_changes
+from shoptrail.storage.files import Location, empty_frame
+from shoptrail.storage.scratch import materialize, output_folder, scratch_tables
 
 CLEANED_FOLDER = "without_closed_accounts"
 
 
-def without_accounts(log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The log without the rows of these accounts, and without the signed-out rows of their sessions."""
-    their_sessions = lookup_join(log, accounts, ["user_id"], "left_semi").select("session_id").distinct()
-    signed_in = F.col("user_id").isNotNull()
-    other_users = lookup_join(log.where(signed_in), accounts, ["user_id"], "left_anti")
-    return other_users.union(lookup_join(log.where(~signed_in), their_sessions, ["session_id"], "left_anti"))
+def _tally(log: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows per day. Those of closed accounts are counted apart, by ``user_id`` and ``session_id``."""
+    marked = lookup_join(log, accounts.withColumn("closed", F.lit(True)), ["user_id"], "left")
+    of_closed = (F.when(F.col("closed"), F.col(name)).alias(name) for name in ("user_id", "session_id"))
+    return marked.groupBy("date", *of_closed).agg(F.count("*").alias("rows_before"))
 
 
-def _erasure_report(log: DataFrame, cleaned: DataFrame, accounts: DataFrame) -> DataFrame:
-    per_user = log.groupBy("date", "user_id").agg(F.count("*").alias("rows_before"))
-    before = lookup_join(per_user, accounts.withColumn("closed_id", F.col("user_id")), ["user_id"], "left")
-    after = cleaned.groupBy("date").agg(F.count("*").alias("rows_after"))
+def _owner(user_id: Column) -> Column:
+    """A row belongs to its user, or else to its session. One key for both lets one join find all rows to erase."""
+    return F.coalesce(F.concat(F.lit("user "), user_id.cast("string")), F.concat(F.lit("session "), "session_id"))
+
+
+def _without_closed(log: DataFrame, tally: DataFrame) -> DataFrame:
+    """The log without the rows of closed accounts, and without the signed-out rows of their sessions."""
+    owners = tally.select(F.explode(F.array(_owner(F.col("user_id")), _owner(F.lit(None)))).alias("owner")).distinct()
+    return lookup_join(log.withColumn("owner", _owner(F.col("user_id"))), owners, ["owner"], "left_anti").drop("owner")
+
+
+def _erasure_report(tally: DataFrame, cleaned: DataFrame) -> DataFrame:
     return (
-        before.unionByName(after, allowMissingColumns=True)
+        tally.unionByName(cleaned.groupBy("date").agg(F.count("*").alias("rows_after")), allowMissingColumns=True)
         .groupBy(log_date().alias("log_date"))
-        .agg(*sums("rows_before", "rows_after"), F.count_distinct("closed_id").alias("closed_users"))
+        .agg(*sums("rows_before", "rows_after"), F.count_distinct("user_id").alias("closed_users"))
         .fillna(0)
         .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
         .select("log_date", "rows_before", "rows_removed", "rows_after", "closed_users")
@@ -40,13 +47,19 @@ def _erasure_report(log: DataFrame, cleaned: DataFrame, accounts: DataFrame) ->
 def erase_closed_accounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Writes a copy of the log without closed accounts and reports what was removed per logged day.
 
-    The copy goes to ``<output>/without_closed_accounts``. An unfinished copy there is replaced, but a
-    finished one fails the job, which therefore cannot destroy a log that it is reading.
+    The copy goes to ``<output>/without_closed_accounts``, stored by day, and replaces an earlier one, so the job
+    can be repeated. It refuses to replace the log that it reads. Three columns of that are read twice, the rest once.
     """
     log = read_log(spark, source)
-    accounts = materialize(closed_accounts(read_user_changes(spark, source)))
     folder = f"{output_folder(spark, output)}/{CLEANED_FOLDER}"
-    path = f"{folder}/{LOG}.parquet"
-    is_finished = Location(spark, f"{path}/_SUCCESS").exists()
-    without_accounts(log, accounts).write.mode("errorifexists" if is_finished else "overwrite").parquet(path)
-    return _erasure_report(log, read_log(spark, folder), accounts)
+    copy = Location(spark, f"{folder}/{LOG}.parquet")
+    if copy.holds_any(log.inputFiles()):
+        raise ValueError(f"The cleaned log would replace its own input in {copy.path}")
+    with scratch_tables(spark) as keep:
+        tally = keep(_tally(log, closed_accounts(read_user_changes(spark, source))))
+        by_day = _without_closed(log, tally).withColumn(LOG_DATE, log_date()).write.partitionBy(LOG_DATE)
+        by_day.mode("overwrite").option("partitionOverwriteMode", "static").parquet(copy.path)
+        if not any(name.startswith(LOG_DATE) for name in copy.names()):
+            # Without any partition, readers need a file that tells them the columns.
+            empty_frame(spark, log.schema).write.mode("append").parquet(copy.path)
+        return materialize(_erasure_report(tally, read_log(spark, folder)))

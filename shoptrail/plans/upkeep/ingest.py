@@ -1,6 +1,5 @@
 """Loads the raw line feed into an action table and a quarantine, each message exactly once."""
 
-import uuid
 from collections.abc import Callable
 from datetime import date
 
@@ -9,17 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from shoptrail.functions.actions import log_date
+from shoptrail.functions.clock import HOUR, slot_number
 from shoptrail.schemas import ACTION_COLUMNS, INPUT_SCHEMAS, LOG, LONG, TEXT, TIME, schema_of
 from shoptrail.sources.feed import ACCEPTED, is_accepted, parse_lines
 from shoptrail.sources.tables import read_feed
+from shoptrail.storage.commits import Store
 from shoptrail.storage.files import read_or_empty
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.merge_table import PartTable
 from shoptrail.storage.scratch import output_folder, scratch_tables
 
 _LOG_TYPES = {column.name: column.dataType for column in INPUT_SCHEMAS[LOG]}
 _ACTIONS = schema_of(message_id=LONG, received_at=TIME, **_LOG_TYPES, log_date=DateType(), received_date=DateType())
 _QUARANTINE = schema_of(message_id=LONG, received_at=TIME, line=TEXT, status=TEXT, received_date=DateType())
-_JOURNAL = schema_of(message_id=LONG, received_date=DateType(), batch=TEXT)
+_JOURNAL = "message_id long, received_at timestamp_ntz"
+_JOURNAL_SLOT_SECONDS = 3 * HOUR
 
 
 def received_date() -> Column:
@@ -82,22 +84,18 @@ def ingest_action_feed(spark: SparkSession, source: str, output: str | None = No
     return accepted.unionByName(store.quarantine().select("message_id", "status"), allowMissingColumns=True)
 
 
-def merge_once(table: MergeTable, actions: DataFrame, merge: Callable[[str, DataFrame], None]) -> None:
-    """Calls ``merge`` with a new batch name and those feed actions that the table has not counted yet.
+def merge_once(store: Store, actions: DataFrame, merge: Callable[[DataFrame], None]) -> None:
+    """Calls ``merge`` with those feed actions, if any, that the store's tables have not counted yet.
 
-    A table of sums cannot tell which messages it holds, so their ids go into a journal beside it. The
-    journal is written first, and an entry only counts once the table has committed its batch. Feeds may
-    therefore overlap in any way, and the job may stop at any point.
+    A table of sums cannot tell which messages it holds, so their ids go into a journal, in the same commit.
+    Feeds may therefore overlap in any way, and the job may stop at any point. All deliveries of a message share
+    their time, so only those hours of the journal are read.
     """
-    spark = table.spark
-    journal = f"{table.path}/merged_messages"
-    batch = f"feed-{uuid.uuid4().hex}"
-    with scratch_tables(spark) as keep:
+    slot = slot_number(F.col("received_at"), _JOURNAL_SLOT_SECONDS)
+    journal = PartTable(store, "merged_message", _JOURNAL, lambda entries: entries, slot)
+    with scratch_tables(store.spark) as keep, store.commit():
         actions = keep(actions)
-        counted = read_or_empty(spark, journal, _JOURNAL).where(
-            F.col("batch").isin(table.batches()) & F.col("received_date").isin(received_dates(actions))
-        )
-        new = actions.join(counted, "message_id", "left_anti")
-        entries = new.select("message_id", received_date(), F.lit(batch).alias("batch"))
-        entries.write.mode("append").partitionBy("received_date", "batch").parquet(journal)
-        merge(batch, new)
+        new = actions.join(journal.read(journal.partitions_of(actions)), "message_id", "left_anti")
+        if not new.isEmpty():
+            journal.append(new)
+            merge(new)

@@ -8,7 +8,8 @@ from shoptrail.operators.sessions import INTEREST_COLUMNS, interests, merged_ext
 from shoptrail.plans.upkeep.ingest import merge_once, received_date, received_dates
 from shoptrail.sources.feed import feed_actions
 from shoptrail.sources.tables import read_feed, read_log
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.commits import Store
+from shoptrail.storage.merge_table import PartTable
 from shoptrail.storage.scratch import output_folder
 
 _SCHEMA = """
@@ -22,16 +23,17 @@ def _sessions_of(actions: DataFrame, from_feed: bool) -> DataFrame:
 
 
 def _combine(parts: DataFrame) -> DataFrame:
-    """Joins the stored part of each session with its new part."""
+    """Joins the parts of each session."""
     unions = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in INTEREST_COLUMNS]
     return with_visit_length(parts.groupBy("session_id").agg(*merged_extent(), *sums("feed_steps"), *unions))
 
 
 class SessionTable:
-    """Sessions stored by the day of their start, so that a batch rewrites only the days that it touches."""
+    """Sessions stored as the parts that each batch adds, so that a batch never has to find or rewrite old ones."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergeTable(spark, f"{folder}/session", _SCHEMA, F.col("start_time").cast("date"))
+        self.store = Store(spark, f"{folder}/session")
+        self._table = PartTable(self.store, "session", _SCHEMA, _combine)
 
     def read(self) -> DataFrame:
         """One row per session; ``feed_steps`` counts the steps that came from the feed."""
@@ -41,20 +43,14 @@ class SessionTable:
         """Builds the table from the log, unless it exists."""
         self._table.load(_sessions_of(log, from_feed=False))
 
-    def add_log_rows(self, batch: str, rows: DataFrame) -> None:
-        """Merges a named batch of log rows, unless it has been merged."""
-        self._upsert(batch, _sessions_of(rows, from_feed=False))
+    def add_log_rows(self, rows: DataFrame) -> None:
+        """Merges new log rows."""
+        self._table.append(_sessions_of(rows, from_feed=False))
 
     def add_feed(self, messages: DataFrame) -> None:
         """Merges the actions of those messages that have not been merged."""
-        merge_once(
-            self._table,
-            feed_actions(messages),
-            lambda batch, actions: self._upsert(batch, _sessions_of(actions, from_feed=True)),
-        )
-
-    def _upsert(self, batch: str, sessions: DataFrame) -> None:
-        self._table.upsert(batch, sessions, ["session_id"], _combine, keys_move=True)
+        actions = feed_actions(messages)
+        merge_once(self.store, actions, lambda new: self._table.append(_sessions_of(new, from_feed=True)))
 
 
 def merge_feed_into_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,17 +1,15 @@
 """Turns the raw text log into a typed table that is stored by day."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType
+from pyspark.sql.types import ArrayType, DateType, StructType
 
 from shoptrail.functions.actions import action_time, keyword, log_date
 from shoptrail.functions.lists import has_id, has_junk, ids
 from shoptrail.schemas import ID_LIST_COLUMNS, LONG, TEXT, TIME, schema_of
-from shoptrail.sources.tables import read_log
+from shoptrail.sources.tables import read_log, with_prunable_date
 from shoptrail.storage.files import read_or_empty
-from shoptrail.storage.scratch import output_folder
+from shoptrail.storage.scratch import output_folder, scratch_tables
 
 TYPED_LOG = "typed_action"
 
@@ -27,24 +25,31 @@ _SCHEMA = schema_of(
     **dict.fromkeys(ID_LIST_COLUMNS, ArrayType(LONG)),
 )
 
+# A stored row keeps the text of its date only if that is no valid date, since tasks compare dates as text.
+_STORED = StructType([*_SCHEMA, *schema_of(date=TEXT)])
+
 
 def _failing_if(bad: Column, name: str, value: Column) -> Column:
     message = F.concat(F.lit(f"Bad {name}: "), F.coalesce(F.col(name), F.lit("null")))
     return F.when(bad, F.raise_error(message)).otherwise(value)
 
 
-def typed_actions(log: DataFrame, strict: bool = False) -> DataFrame:
-    """The log with real dates, times and arrays. What cannot be read becomes null, as do empty values.
-
-    In ``strict`` mode, a row without a valid time or with junk in an id list fails the job instead.
-    """
+def _stored_form(log: DataFrame, strict: bool) -> DataFrame:
     time = action_time()
     lists = {name: F.when(has_id(F.col(name)), ids(F.col(name))) for name in ID_LIST_COLUMNS}
     if strict:
         time = _failing_if(time.isNull(), "action_time", time)
         lists = {name: _failing_if(has_junk(F.col(name)), name, value) for name, value in lists.items()}
     typed = {"log_date": log_date(), "action_time": time, "search_keyword": keyword(), **lists}
-    return log.withColumns(typed).select(_SCHEMA.names)
+    return log.withColumns(typed).withColumn("date", F.when(F.isnull("log_date"), F.col("date"))).select(_STORED.names)
+
+
+def typed_actions(log: DataFrame, strict: bool = False) -> DataFrame:
+    """The log with real dates, times and arrays. What cannot be read becomes null, as do empty values.
+
+    In ``strict`` mode, a row without a valid time or with junk in an id list fails the job instead.
+    """
+    return _stored_form(log, strict).drop("date")
 
 
 def normalize_actions(spark: SparkSession, source: str) -> DataFrame:
@@ -55,15 +60,21 @@ def normalize_actions(spark: SparkSession, source: str) -> DataFrame:
 def load_action_log(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Stores the typed log by day and reads it back. Loading a day again replaces it.
 
-    The log arrives in order of days, so each task writes few files and no shuffle is needed. Rows
-    without a valid date have a partition of their own.
+    The log arrives in order of days, so each task writes few files and no shuffle is needed. Rows without a valid
+    date belong to no day, so those of earlier loads stay, except where this load brings the very same rows again.
     """
     path = f"{output_folder(spark, output)}/{TYPED_LOG}"
-    writer = typed_actions(read_log(spark, source), strict).write.partitionBy("log_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    rows, undated = _stored_form(read_log(spark, source), strict), F.isnull("log_date")
+    with scratch_tables(spark) as keep:
+        if not (earlier := read_or_empty(spark, path, _STORED).where(undated)).isEmpty():
+            rows = rows.union(keep(earlier.exceptAll(rows.where(undated))))
+        rows.write.partitionBy("log_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return read_or_empty(spark, path, _SCHEMA)
 
 
-def read_days(spark: SparkSession, output: str, first: date, last: date) -> DataFrame:
-    """The stored actions from one day to another, inclusive. Files of other days are not opened."""
-    return read_or_empty(spark, f"{output}/{TYPED_LOG}", _SCHEMA).where(F.col("log_date").between(first, last))
+def read_typed_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`load_action_log` wrote to a folder, as a log for a task's report, sample and rankings.
+
+    A task opens only the files of its own days and the undated ones, and parses nothing.
+    """
+    return with_prunable_date(spark.read.schema(_STORED).parquet(f"{folder}/{TYPED_LOG}"))

@@ -22,7 +22,7 @@ _WRITE_OPTIONS = {"numPartitions": str(MAX_CONNECTIONS - 1), "batchsize": "5000"
 
 
 class Database:
-    """Reads tables over JDBC and appends to them exactly once."""
+    """Reads tables over JDBC and appends to them."""
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         if "url" not in options:
@@ -48,6 +48,23 @@ class Database:
         """The task table, whose columns are taken by position."""
         return self.read(TASKS).toDF(*INPUT_SCHEMAS[TASKS].names)
 
+    def quoted_columns(self, table: str) -> list[str]:
+        """The names of a table's columns, as they are written in this database's SQL."""
+        dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        return [dialect.quoteIdentifier(name) for name in self.read(table).columns]
+
+    def comparable(self, text_column: str) -> str:
+        """A text column in a form that SQL can compare. Derby cannot compare the type that Spark gives text."""
+        is_derby = self._options["url"].startswith("jdbc:derby:")
+        return f"CAST({text_column} AS VARCHAR(32672))" if is_derby else text_column
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        """How many rows meet a condition in the database's own SQL. The database counts them; none is fetched."""
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {condition}")
+            result.next()
+            return result.getLong(1)
+
     def create(self, table: str, rows: DataFrame) -> None:
         """Creates a table that holds the rows; fails if it exists."""
         self._write(table, rows, "errorifexists")
@@ -69,6 +86,14 @@ class Database:
                 for stage in made:
                     statement.executeUpdate(f"DROP TABLE {stage}")
 
+    def append_directly(self, tables: Mapping[str, DataFrame]) -> None:
+        """Appends rows to existing tables by column position, in batches, and creates no table.
+
+        Each task commits on its own. So a failure can leave some of the rows, and a retried task can double its own.
+        """
+        for table, rows in tables.items():
+            self._write(table, rows.toDF(*self.read(table).columns), "append")
+
     def _stage(self, table: str, rows: DataFrame, made: list[str]) -> str:
         """Fills a new table with the rows, and starts over if a retried task has inserted some twice."""
         expected = rows.count()
@@ -77,19 +102,13 @@ class Database:
             self.create(stage, rows.limit(0))
             made.append(stage)
             self._write(stage, rows, "append")
-            if self._count(stage) == expected:
+            if self.count(stage) == expected:
                 return stage
         raise RuntimeError(f"Could not stage exactly {expected} rows for {table}")
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         rows.write.format("jdbc").options(**{**_WRITE_OPTIONS, **self._options}, dbtable=table).mode(mode).save()
 
-    def _count(self, table: str) -> int:
-        with self._transaction() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
-
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         java = self._spark._jvm.java

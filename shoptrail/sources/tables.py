@@ -9,19 +9,29 @@ from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shoptrail.schemas import FEED, INPUT_SCHEMAS, LOG, TASKS, USER_CHANGES, USERS
 from shoptrail.storage.files import Location
 
 CATALOG_PREFIX = "catalog:"
 
+# The logs that the library writes are partitioned by this column, their valid date. The text of ``date`` would not
+# survive as a folder name: an empty one would come back as null.
+LOG_DATE = "log_date"
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it with another type."""
 
 
+def settings_for(source: str) -> dict[str, str]:
+    """What a new session needs in order to find the tables of a source: for catalog tables, the Hive metastore."""
+    return {"spark.sql.catalogImplementation": "hive"} if source.startswith(CATALOG_PREFIX) else {}
+
+
 def _catalog_name(source: str, table: str) -> str | None:
     if not source.startswith(CATALOG_PREFIX):
         return None
@@ -53,14 +63,23 @@ def _checked_path(spark: SparkSession, folder: str, table: str) -> str:
     return path
 
 
+def with_prunable_date(log: DataFrame) -> DataFrame:
+    """Lets a filter on the text ``date`` prune a log that is partitioned by ``log_date``. No value changes."""
+    day = F.col(LOG_DATE)
+    return log.where(day.isNotNull()).withColumn("date", day.cast("string")).union(log.where(day.isNull()))
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The declared columns of a table, in order. Raises :class:`SchemaMismatch` rather than guess."""
     schema = INPUT_SCHEMAS[table]
     if name := _catalog_name(source, table):
         rows = spark.table(name)
         _refuse(table, _mismatches(table, rows.schema))
-    else:
-        rows = spark.read.schema(schema).parquet(_checked_path(spark, source, table))
+        return rows.select(schema.names)
+    path = _checked_path(spark, source, table)
+    rows = spark.read.schema(schema).parquet(path)
+    if table == LOG and StructField(LOG_DATE, DateType()) in rows.schema.fields:
+        rows = with_prunable_date(rows)
     return rows.select(schema.names)
 
 

@@ -1,0 +1,110 @@
+"""Lets Parquet tables change together, one batch at a time, and survive a stop at any point.
+
+Plain Parquet cannot be rewritten in place: a job that stops halfway has destroyed its own input. So every change
+goes to a new folder, and a small commit file then says which folders make up each table. Readers follow the latest
+commit and never see half a batch::
+
+    <store>/data/<table>-<random>/*.parquet
+    <store>/commits/0000000007.json
+
+Batches that must not be applied twice are numbered upwards, and a commit keeps only the highest number. A store
+has one writer at a time.
+"""
+
+import json
+from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import SparkSession
+
+from shoptrail.storage.files import Location, OwnFolder
+
+# What a commit supersedes is kept for this many commits, so that queries in flight can finish.
+RETAINED_COMMITS = 10
+
+# The folders of a table, each with a label that the table gives it.
+Folders = list[tuple[str | int, str]]
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    last_batch: int = -1
+    tables: dict[str, Folders] = field(default_factory=dict)
+
+
+class Store:
+    """A folder of tables with one sequence of commits. A writer frees only what it made itself."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._draft: _Commit | None = None
+        self._own_folders: dict[OwnFolder, int] = {}
+        self._own_commits: deque[Callable[[], object]] = deque()
+
+    def has_applied(self, batch: int) -> bool:
+        """Whether a batch with this number or a higher one has been committed."""
+        return batch <= self._latest().last_batch
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table has ever been written."""
+        return table in self._latest().tables
+
+    def folders(self, table: str) -> Folders:
+        """What a table consists of. Within a commit, that includes the changes so far."""
+        return [(label, name) for label, name in self._latest().tables.get(table, [])]
+
+    def path_of(self, folder: str) -> str:
+        """Where a folder of a table lies."""
+        return f"{self.path}/data/{folder}"
+
+    @contextmanager
+    def commit(self, batch: int = -1) -> Iterator[None]:
+        """Publishes all changes of the block at once, or none if it fails. An inner block joins the outer one."""
+        if self._draft is not None:
+            yield
+            return
+        before = self._latest()
+        self._draft = replace(before, tables=dict(before.tables))
+        try:
+            yield
+            after = replace(self._draft, last_batch=max(batch, before.last_batch))
+        finally:
+            self._draft = None
+        if after != before:
+            self._publish(replace(after, number=before.number + 1))
+
+    def new_folder(self, table: str) -> OwnFolder:
+        """Within a commit, an empty folder for a table's new rows."""
+        folder = OwnFolder(self.spark, f"{self.path}/data", table)
+        self._own_folders[folder] = self._draft.number
+        return folder
+
+    def set_folders(self, table: str, folders: Folders) -> None:
+        """Within a commit, changes what a table consists of."""
+        self._draft.tables[table] = folders
+
+    def _latest(self) -> _Commit:
+        if self._draft is not None:
+            return self._draft
+        names = [name for name in Location(self.spark, f"{self.path}/commits").names() if name.endswith(".json")]
+        if not names:
+            return _Commit()
+        return _Commit(**json.loads(Location(self.spark, f"{self.path}/commits/{names[-1]}").read_text()))
+
+    def _publish(self, commit: _Commit) -> None:
+        file = Location(self.spark, f"{self.path}/commits/{commit.number:010d}.json")
+        self._own_commits.append(file.publish_text(json.dumps(asdict(commit))))
+        if len(self._own_commits) > RETAINED_COMMITS:
+            self._own_commits.popleft()()
+
+        in_use = {name for folders in commit.tables.values() for _, name in folders}
+        for folder, last_used in list(self._own_folders.items()):
+            if folder.name in in_use:
+                self._own_folders[folder] = commit.number
+            elif commit.number - last_used >= RETAINED_COMMITS:
+                folder.remove()
+                del self._own_folders[folder]

@@ -1,7 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark reaches."""
 
 import uuid
+from collections.abc import Callable, Iterable
 from contextlib import closing
+from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +38,22 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, text: str) -> None:
-        """Creates a small file that appears whole or not at all, and refuses to replace one."""
+    def publish_text(self, text: str) -> Callable[[], object]:
+        """Creates a small file that appears whole or not at all, and refuses to replace one.
+
+        Returns a function that removes the file again, so that only its maker can.
+        """
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.path)
+        return partial(self._system.delete, self._path, False)
+
+    def holds_any(self, files: Iterable[str]) -> bool:
+        """Whether one of the files, given as Spark's URIs, lies in this folder."""
+        folder = urlparse(self._system.makeQualified(self._path).toUri().toString())
+        return any(file[:2] == folder[:2] and file.path.startswith(f"{folder.path}/") for file in map(urlparse, files))
 
 
 class OwnFolder(Location):

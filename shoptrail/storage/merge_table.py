@@ -1,150 +1,153 @@
-"""A partitioned Parquet table that takes upserts safely.
+"""Two kinds of table that take upserts, within the commits of a :class:`~shoptrail.storage.commits.Store`.
 
-Plain Parquet cannot be rewritten in place: a job that stops halfway has destroyed its own input. So each
-merge writes the partitions that it changes to a new folder, and then publishes a small commit file that
-says which folder holds each partition. Readers follow the latest commit and never see a half-made merge::
-
-    <table>/data/version-<random>/part=2024-03-08/*.parquet
-    <table>/commits/0000000007.json
-
-A merge that must not be applied twice gives its *batch* a name. Commits list these names, and a batch that
-is listed is skipped. A table has one writer at a time.
+A :class:`MergeTable` rewrites the partitions that a batch touches. That suits small summaries whose keys name their
+partition. A :class:`PartTable` only appends a batch and merges on reading. That suits large tables in which a key
+can lie anywhere, as it never has to look for the key.
 """
 
-import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.storage.files import Location, OwnFolder, empty_frame
+from shoptrail.storage.commits import Store
+from shoptrail.storage.files import Location, empty_frame
 from shoptrail.storage.scratch import scratch_tables
 
-# A superseded folder is kept for this many commits, so that queries in flight can finish.
-RETAINED_COMMITS = 10
+# So many parts of one level are compacted into one of the next. A first load is above all levels.
+PARTS_PER_LEVEL = 8
+_LOADED = -1
 
 _PARTITION = "part"
 
+Merge = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    batches: list[str] = field(default_factory=list)
-    folders: dict[str, str] = field(default_factory=dict)
 
+class _Table:
+    """``partition`` maps a row to a day, an hour or the like."""
 
-class MergeTable:
-    """``partition`` maps a row to a day, an hour or a bucket: something with a bounded number of values."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
-        self.path = path
-        self.spark = spark
+    def __init__(self, store: Store, name: str, schema: str, partition: Column | None):
+        self._store = store
+        self._name = name
         self._schema = StructType.fromDDL(schema)
-        self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
-        self._seen = _Commit()
-        self._own_folders: dict[OwnFolder, int] = {}
+        self._partition = None if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the rows fall."""
+        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
+
+    def _partition_path(self, folder: str, partition: str) -> str:
+        return f"{self._store.path_of(folder)}/{_PARTITION}={partition}"
 
-    def batches(self) -> list[str]:
-        """The names of the batches that have been applied, in order."""
-        return self._latest().batches
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        spark = self._store.spark
+        return spark.read.schema(self._schema).parquet(*paths) if paths else empty_frame(spark, self._schema)
+
+    def _write(self, rows: DataFrame) -> str:
+        """Writes rows to a new folder and returns its name."""
+        folder = self._store.new_folder(self._name)
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
+        if self._partition is None:
+            writer = typed.write
+        else:
+            partitioned = typed.withColumn(_PARTITION, self._partition)
+            writer = partitioned.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.mode("append").parquet(folder.path)
+        return folder.name
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = Location(self._store.spark, self._store.path_of(folder)).names()
+        return [name.removeprefix(f"{_PARTITION}=") for name in names if name.startswith(f"{_PARTITION}=")]
+
+
+class MergeTable(_Table):
+    """A table whose every partition lies in one folder."""
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._latest().folders)
+        return {partition for partition, _ in self._store.folders(self._name)}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
-        paths = [
-            f"{self.path}/data/{folder}/{_PARTITION}={partition}"
-            for partition, folder in self._latest().folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return empty_frame(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which the rows fall."""
-        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
+        return self._read_paths(
+            [
+                self._partition_path(folder, partition)
+                for partition, folder in self._store.folders(self._name)
+                if partitions is None or partition in partitions
+            ]
+        )
 
     def load(self, rows: DataFrame) -> None:
         """Writes the first content. Does nothing if the table has been written before."""
-        if self._latest().number == 0:
-            self.replace(None, rows, ())
-
-    def replace(self, batch: str | None, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Makes ``rows`` the content of ``partitions``, unless this batch has been applied."""
-        latest = self._latest()
-        if batch in latest.batches:
-            return
-        folder = OwnFolder(self.spark, f"{self.path}/data", "version")
-        typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
-        (
-            rows.select(*typed, self._partition.alias(_PARTITION))
-            .hint("rebalance", _PARTITION)
-            .write.mode("append")
-            .partitionBy(_PARTITION)
-            .parquet(folder.path)
-        )
-        folders = {partition: name for partition, name in latest.folders.items() if partition not in partitions}
-        for name in Location(self.spark, folder.path).names():
-            if name.startswith(f"{_PARTITION}="):
-                folders[name.removeprefix(f"{_PARTITION}=")] = folder.name
-        commit = _Commit(latest.number + 1, [*latest.batches, batch] if batch else latest.batches, folders)
-        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
-        self._own_folders[folder] = commit.number
-        self._remove_superseded(commit)
-
-    def upsert(
-        self,
-        batch: str | None,
-        changes: DataFrame,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        keys_move: bool = False,
-    ) -> None:
-        """Merges changes into the partitions that they touch, unless this batch has been applied.
+        if not self._store.has_table(self._name):
+            self.replace(rows, ())
+
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Makes ``rows`` the content of ``partitions``."""
+        with self._store.commit():
+            folders, folder = dict(self._store.folders(self._name)), self._write(rows)
+            for partition in partitions:
+                folders.pop(partition, None)
+            folders |= dict.fromkeys(self._partitions_in(folder), folder)
+            self._store.set_folders(self._name, list(folders.items()))
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], merge: Merge | None = None) -> None:
+        """Merges changes into the partitions in which they fall.
 
         ``merge`` gets the changes together with the stored rows of the same keys, and returns the new rows
-        of those keys. Without it the changes replace the stored rows. Set ``keys_move`` if a key can be
-        stored in another partition than its change falls in; the key columns are then searched for it.
+        of those keys. Without it the changes replace the stored rows.
         """
-        with scratch_tables(self.spark) as keep:
-            # Even a repeated batch is computed: a stream only saves its state when its rows are read.
+        with scratch_tables(self._store.spark) as keep:
             changes = keep(changes)
-            touched = self.partitions_of(changes)
-            if batch in self.batches() or not touched:
-                return
-            changed_keys = changes.select(*keys)
-            if keys_move:
-                touched |= self.partitions_of(self.read().join(changed_keys, list(keys), "left_semi"))
-            stored = self.read(touched)
-            if merge is not None:
-                matched = stored.join(changed_keys, list(keys), "left_semi")
-                changes = merge(matched.unionByName(changes, allowMissingColumns=True))
-            unchanged = stored.join(changed_keys, list(keys), "left_anti")
-            self.replace(batch, unchanged.unionByName(changes.select(self._schema.names)), touched)
-
-    def _commit_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/commits/{number:010d}.json")
-
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so only those after the last one seen need looking for."""
-        number = self._seen.number
-        while self._commit_file(number + 1).exists():
-            number += 1
-        if number > self._seen.number:
-            self._seen = _Commit(**json.loads(self._commit_file(number).read_text()))
-        return self._seen
-
-    def _remove_superseded(self, commit: _Commit) -> None:
-        """Frees the folders that this writer made and that no recent commit uses."""
-        in_use = set(commit.folders.values())
-        for folder, last_used in list(self._own_folders.items()):
-            if folder.name in in_use:
-                self._own_folders[folder] = commit.number
-            elif commit.number - last_used >= RETAINED_COMMITS:
-                folder.remove()
-                del self._own_folders[folder]
+            if touched := self.partitions_of(changes):
+                stored, changed_keys = self.read(touched), changes.select(*keys)
+                if merge is not None:
+                    matched = stored.join(changed_keys, list(keys), "left_semi")
+                    changes = merge(matched.unionByName(changes, allowMissingColumns=True))
+                unchanged = stored.join(changed_keys, list(keys), "left_anti")
+                self.replace(unchanged.unionByName(changes.select(self._schema.names)), touched)
+
+
+class PartTable(_Table):
+    """A table that is the ``merge`` of its *parts*, each of which is merged in itself.
+
+    A batch is one more part, so it costs what it holds. Parts of similar age are compacted level by level: after n
+    batches there are O(log n) parts, and a row has been rewritten O(log n) times. The first load is never rewritten.
+    Rows that ``merge`` combines must share their partition.
+    """
+
+    def __init__(self, store: Store, name: str, schema: str, merge: Merge, partition: Column | None = None):
+        super().__init__(store, name, schema, partition)
+        self._merge = merge
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some partitions, or of all."""
+        return self._merged([folder for _, folder in self._store.folders(self._name)], partitions)
+
+    def load(self, rows: DataFrame) -> None:
+        """Writes the first content. Does nothing if the table has been written before."""
+        with self._store.commit():
+            if not self._store.has_table(self._name):
+                self._store.set_folders(self._name, [(_LOADED, self._write(rows))])
+
+    def append(self, rows: DataFrame) -> None:
+        """Adds a part."""
+        with self._store.commit():
+            parts = [*self._store.folders(self._name), (0, self._write(rows))]
+            while len(parts) >= PARTS_PER_LEVEL and parts[-PARTS_PER_LEVEL][0] == (level := parts[-1][0]):
+                compacted = self._write(self._merged([folder for _, folder in parts[-PARTS_PER_LEVEL:]]))
+                parts[-PARTS_PER_LEVEL:] = [(level + 1, compacted)]
+            self._store.set_folders(self._name, parts)
+
+    def _paths(self, folder: str, partitions: Collection[str] | None) -> list[str]:
+        if self._partition is None:
+            return [self._store.path_of(folder)]
+        if partitions is None:
+            return [self._partition_path(folder, partition) for partition in self._partitions_in(folder)]
+        paths = (self._partition_path(folder, partition) for partition in partitions)
+        return [path for path in paths if Location(self._store.spark, path).exists()]
+
+    def _merged(self, folders: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
+        rows = self._read_paths([path for folder in folders for path in self._paths(folder, partitions)])
+        return self._merge(rows).select(self._schema.names) if len(folders) > 1 else rows

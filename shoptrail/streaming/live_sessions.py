@@ -11,9 +11,10 @@ from shoptrail.plans.upkeep.session_table import SessionTable
 from shoptrail.schemas import FEED, LOG
 from shoptrail.sources.feed import on_time_actions
 from shoptrail.sources.tables import stream_table
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.commits import Store
+from shoptrail.storage.merge_table import PartTable
 from shoptrail.storage.scratch import output_folder
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions, exactly_once, run_stream
 
 _STRETCHES = """
     session_id string, start_time timestamp_ntz, end_time timestamp_ntz, user_id long, step_length long,
@@ -28,7 +29,7 @@ def stream_session_rollup(
     log = stream_table(spark, source, LOG, options.files_per_batch)
     folder = output_folder(spark, output)
     sessions = SessionTable(spark, folder)
-    run_stream(log, f"{folder}/session_rollup", sessions.add_log_rows, options)
+    run_stream(log, f"{folder}/session_rollup", exactly_once(sessions.store, sessions.add_log_rows), options)
     return sessions.read().drop("feed_steps")
 
 
@@ -45,20 +46,20 @@ def stream_session_timeouts(
 ) -> DataFrame:
     """Keeps one row per stretch of a live session; more than 30 idle minutes end a stretch.
 
-    Each batch is merged with the stored stretches of its sessions. Open stretches are therefore visible
-    at once, and an action that arrives out of order can join two of them, however long they have been closed.
+    Each batch adds its own stretches, which are joined to earlier ones when the table is read or compacted. Open
+    stretches are therefore visible at once, and an action that arrives out of order can join two of them, however
+    long they have been closed.
     """
     actions = (
         on_time_actions(stream_table(spark, source, FEED, options.files_per_batch))
         .where(F.col("session_id").isNotNull())
         .select("message_id", "received_at", "session_id", "user_id", "action_time", is_payment().alias("paid"))
     )
-    path = f"{output_folder(spark, output)}/session_stretch"
-    table = MergeTable(spark, path, _STRETCHES, F.col("start_time").cast("date"))
+    store = Store(spark, f"{output_folder(spark, output)}/session_stretch")
+    table = PartTable(store, "stretch", _STRETCHES, _join_pieces)
 
-    def extend(batch: str, new_actions: DataFrame) -> None:
-        pieces = _summarise(single_steps(new_actions), idle_slot(F.col("start_time")))
-        table.upsert(batch, pieces, ["session_id"], _join_pieces, keys_move=True)
+    def extend(new_actions: DataFrame) -> None:
+        table.append(_join_pieces(_summarise(single_steps(new_actions), idle_slot(F.col("start_time")))))
 
-    run_stream(actions, path, lambda _, rows: merge_once(table, rows.distinct(), extend), options)
+    run_stream(actions, store.path, lambda _, rows: merge_once(store, rows.distinct(), extend), options)
     return table.read()

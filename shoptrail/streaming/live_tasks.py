@@ -1,105 +1,56 @@
 """Keeps the results of one task live while the log streams in.
 
 A session can begin to pass long after its first action, and can stop passing when a smaller ``user_id``
-arrives. So every in-range session is stored with its current verdict, and no row is dropped for being late.
+arrives. So every in-range session stays in the stream's state, and no row is dropped for being late. A batch
+adds to the stored totals what its sessions count now, less what they counted before.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.logic import all_of, sums
+from shoptrail.functions.logic import sums
 from shoptrail.operators.distribution import length_histograms
-from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.mentions import COUNTS, count_mentions, leading_categories
-from shoptrail.operators.selection import Selection, filter_verdicts, merged_facts
-from shoptrail.operators.sessions import with_profiles, with_visit_length
-from shoptrail.schemas import LOG, LONG, TEXT, TOP_CATEGORIES, schema_of
+from shoptrail.operators.mentions import COUNTS, leading_categories, mentions
+from shoptrail.operators.selection import Selection
+from shoptrail.schemas import LOG, LONG, RESULT_SCHEMAS, TEXT, TOP_CATEGORIES, schema_of
 from shoptrail.sources.tables import read_tasks, read_users, stream_table
-from shoptrail.sources.tasks import Task, find_task
-from shoptrail.storage.files import read_or_empty
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.sources.tasks import find_task
+from shoptrail.storage.commits import Store
+from shoptrail.storage.merge_table import PartTable
 from shoptrail.storage.results import TaskTable, result_tables
 from shoptrail.storage.scratch import output_folder, scratch_tables
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions, exactly_once, run_stream
+from shoptrail.streaming.session_state import session_changes
 
-_SESSIONS = """
-    session_id string, user_id long, start_time timestamp_ntz, end_time timestamp_ntz, step_length long,
-    keyword_hits long, category_hits long, passing boolean, reversed_in string
-"""
-_TOTALS = "category_id long, click_count long, order_count long, pay_count long"
-_MENTIONS = schema_of(session_id=TEXT, category_id=LONG, **dict.fromkeys(COUNTS, LONG), batch=TEXT)
 _HISTOGRAMS = schema_of(task_id=LONG, measure=TEXT, bucket=TEXT, session_count=LONG, total_sessions=LONG)
 
 
-class LiveSessions:
-    """The in-range sessions of a task. ``reversed_in`` names the batch that overturned a stored verdict."""
-
-    def __init__(self, spark: SparkSession, folder: str, task: Task, users: DataFrame):
-        self.selection = Selection([task])
-        self._users = users
-        self._table = MergeTable(spark, f"{folder}/session", _SESSIONS, F.col("start_time").cast("date"))
-
-    def read(self) -> DataFrame:
-        """All sessions so far, with ``passing`` as it stands now."""
-        return with_visit_length(self._table.read())
-
-    def add(self, batch: str, rows: DataFrame) -> None:
-        """Extends the sessions of a batch of log rows and applies the filters anew."""
-
-        def decide(parts: DataFrame) -> DataFrame:
-            merged = parts.groupBy("session_id").agg(*merged_facts(), F.max("passing").alias("passed"))
-            verdict = F.coalesce(all_of([F.col("known"), *filter_verdicts().values()]), F.lit(False))
-            return (
-                self.selection.by_task(with_profiles(merged, self._users, "left"))
-                .withColumn("passing", verdict)
-                .withColumn("reversed_in", F.when(F.col("passing") != F.col("passed"), batch))
-            )
-
-        self._table.upsert(batch, self.selection.sessions(rows), ["session_id"], decide, keys_move=True)
+def _totals(store: Store, schema: str, counts: Sequence[str]) -> PartTable:
+    """A table in which the ``counts`` of otherwise equal rows add up."""
+    return PartTable(store, "total", schema, lambda rows: rows.groupBy(rows.drop(*counts).columns).agg(*sums(*counts)))
 
 
-class LiveCategoryCounts:
-    """The mentions per category in the sessions that pass now.
+def _follow(
+    changes: DataFrame,
+    store: Store,
+    add: Callable[[DataFrame], None],
+    publish: Callable[[], None],
+    options: StreamOptions,
+) -> None:
+    """Adds each batch of changes once. The result is published also for a repeated batch, in case a stop fell there."""
 
-    A batch adds its own mentions where their session passes. Earlier mentions are only added or taken
-    back for the few sessions whose verdict the batch overturned.
-    """
+    def add_whole(rows: DataFrame) -> None:
+        # A join may skip a side whose partner is empty, but the state is only saved if all changes are read.
+        with scratch_tables(store.spark) as keep:
+            add(keep(rows))
 
-    def __init__(self, spark: SparkSession, folder: str, sessions: LiveSessions):
-        self._spark = spark
-        self._sessions = sessions
-        self._mentions_path = f"{folder}/session_mention"
-        self._totals = MergeTable(spark, f"{folder}/category_total", _TOTALS, F.lit("all"))
+    def handle(batch: int, rows: DataFrame) -> None:
+        exactly_once(store, add_whole)(batch, rows)
+        publish()
 
-    def read(self) -> DataFrame:
-        """One row per category that a passing session mentions."""
-        return self._totals.read().where(F.greatest(*COUNTS) > 0)
-
-    def add(self, batch: str, rows: DataFrame) -> None:
-        """Takes in a batch of log rows. Each step is skipped or overwritten if the batch is repeated."""
-        self._sessions.add(batch, rows)
-        counts = count_mentions(self._sessions.selection.in_any_range(rows), "session_id")
-        counts.write.mode("overwrite").parquet(f"{self._mentions_path}/batch={batch}")
-
-        mentions, sessions = read_or_empty(self._spark, self._mentions_path, _MENTIONS), self._sessions.read()
-        signs = ("session_id", F.when(F.col("passing"), 1).otherwise(-1).alias("sign"))
-        is_new = F.col("batch") == batch
-        with scratch_tables(self._spark) as keep:
-            overturned = keep(sessions.where(F.col("reversed_in") == batch).select(*signs))
-            new = lookup_join(mentions.where(is_new), sessions.where("passing").select(*signs), ["session_id"])
-            earlier = lookup_join(mentions.where(~is_new), overturned, ["session_id"])
-            changes = (
-                new.unionByName(earlier)
-                .groupBy("category_id")
-                .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in COUNTS))
-            )
-            self._totals.upsert(
-                batch, changes, ["category_id"], lambda parts: parts.groupBy("category_id").agg(*sums(*COUNTS))
-            )
-
-
-def _of_task(rows: DataFrame, task: Task) -> DataFrame:
-    return rows.withColumn("task_id", F.lit(task.task_id).cast("long"))
+    run_stream(changes, store.path, handle, options)
 
 
 def stream_task_report(
@@ -111,18 +62,20 @@ def stream_task_report(
 ) -> DataFrame:
     """Keeps a task's visit-length and step-length histograms stored and current as its sessions grow."""
     task = find_task(read_tasks(spark, source), task_id)
-    log = stream_table(spark, source, LOG, options.files_per_batch)
+    selection, users = Selection([task]), read_users(spark, source)
+    log = selection.in_any_range(stream_table(spark, source, LOG, options.files_per_batch))
     folder = output_folder(spark, output)
-    state = f"{folder}/live_report/{task.task_id}"
-    sessions = LiveSessions(spark, state, task, read_users(spark, source))
+    store = Store(spark, f"{folder}/live_report/{task.task_id}")
+    totals = _totals(store, _HISTOGRAMS.toDDL(), ["session_count", "total_sessions"])
     report = TaskTable(spark, f"{folder}/session_length_histogram", _HISTOGRAMS)
 
-    def update(batch: str, rows: DataFrame) -> None:
-        sessions.add(batch, rows)
-        passing = _of_task(sessions.read().where("passing"), task)
-        report.replace(length_histograms(passing, [task]), [task.task_id])
+    def add(changes: DataFrame) -> None:
+        totals.append(length_histograms(selection.passing(changes, users), [task], F.col("sign")))
+
+    def publish() -> None:
+        report.replace(totals.read(), [task.task_id])
 
-    run_stream(sessions.selection.in_any_range(log), state, update, options)
+    _follow(session_changes(selection.steps(log)), store, add, publish, options)
     return report.read([task.task_id])
 
 
@@ -135,16 +88,21 @@ def stream_task_top_categories(
 ) -> DataFrame:
     """Keeps a task's rows in ``top10_category`` current, and returns them with their ranks."""
     task = find_task(read_tasks(spark, source), task_id)
-    log = stream_table(spark, source, LOG, options.files_per_batch)
+    selection, users = Selection([task]), read_users(spark, source)
+    log = selection.in_any_range(stream_table(spark, source, LOG, options.files_per_batch))
     folder = output_folder(spark, output)
-    state = f"{folder}/live_categories/{task.task_id}"
-    sessions = LiveSessions(spark, state, task, read_users(spark, source))
-    counts = LiveCategoryCounts(spark, state, sessions)
+    store = Store(spark, f"{folder}/live_categories/{task.task_id}")
+    totals = _totals(store, RESULT_SCHEMAS[TOP_CATEGORIES].toDDL(), COUNTS)
     ranking = result_tables(spark, folder)[TOP_CATEGORIES]
 
-    def update(batch: str, rows: DataFrame) -> None:
-        counts.add(batch, rows)
-        ranking.replace(leading_categories(_of_task(counts.read(), task), ["task_id"]), [task.task_id])
+    def add(changes: DataFrame) -> None:
+        counted = selection.passing(changes, users).select("task_id", "sign", F.inline("mentions"))
+        differences = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in COUNTS)
+        totals.append(counted.groupBy("task_id", "category_id").agg(*differences))
+
+    def publish() -> None:
+        mentioned = totals.read().where(F.greatest(*COUNTS) > 0)
+        ranking.replace(leading_categories(mentioned, ["task_id"]), [task.task_id])
 
-    run_stream(sessions.selection.in_any_range(log), state, update, options)
+    _follow(session_changes(selection.steps(log), mentions(log)), store, add, publish, options)
     return leading_categories(ranking.read([task.task_id]), ["task_id"])

@@ -10,14 +10,15 @@ from shoptrail.plans.upkeep.ingest import merge_once
 from shoptrail.schemas import FEED
 from shoptrail.sources.feed import on_time_actions
 from shoptrail.sources.tables import stream_table
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.commits import Store
+from shoptrail.storage.merge_table import PartTable
 from shoptrail.storage.scratch import output_folder
 from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 PAYMENT_SECONDS = 30 * MINUTE
 
 # At least PAYMENT_SECONDS, so that an order's payment lies in the order's partition or the next.
-_PARTITION_SECONDS = 6 * HOUR
+_PARTITION_SECONDS = 2 * HOUR
 
 _ORDERS = "message_id long, product_id long, session_id string, order_time timestamp_ntz, pay_time timestamp_ntz"
 _PAYMENTS = "session_id string, product_id long, pay_time timestamp_ntz"
@@ -28,20 +29,23 @@ def _shifted(partitions: set[str], by: int) -> set[str]:
     return {str(int(partition) + by) for partition in partitions}
 
 
+def _earliest_payments(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("message_id", *_ORDER_KEY).agg(F.min("pay_time").alias("pay_time"))
+
+
 class OrderBook:
     """Stored orders and payments, either of which may arrive first.
 
     A stream-to-stream join would pair each order with all its payments, and would hold back unpaid orders
     until the watermark has passed them. Here every order is listed at once, and settled by an as-of join.
+    A batch reads the hours around its own rows, and writes only new orders and those that it settles.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._orders = MergeTable(
-            spark, f"{folder}/ordered_product", _ORDERS, slot_number(F.col("order_time"), _PARTITION_SECONDS)
-        )
-        self._payments = MergeTable(
-            spark, f"{folder}/paid_product", _PAYMENTS, slot_number(F.col("pay_time"), _PARTITION_SECONDS)
-        )
+        by_order, by_payment = (slot_number(F.col(time), _PARTITION_SECONDS) for time in ("order_time", "pay_time"))
+        self._store = Store(spark, folder)
+        self._orders = PartTable(self._store, "ordered_product", _ORDERS, _earliest_payments, by_order)
+        self._payments = PartTable(self._store, "paid_product", _PAYMENTS, DataFrame.distinct, by_payment)
 
     def read(self) -> DataFrame:
         """One row per message and ordered product, with a null ``pay_time`` while it is unpaid."""
@@ -49,21 +53,23 @@ class OrderBook:
 
     def add(self, actions: DataFrame) -> None:
         """Stores the orders and payments of new messages, and settles the orders of the hours around them."""
-        merge_once(self._orders, actions.distinct(), self._settle)
+        merge_once(self._store, actions.distinct(), self._settle)
 
-    def _settle(self, batch: str, actions: DataFrame) -> None:
-        new_orders = listed_products(actions, "order", "message_id", "session_id")
+    def _settle(self, actions: DataFrame) -> None:
+        new_orders = listed_products(actions, "order", "message_id", "session_id").withColumn("is_new", F.lit(True))
         new_payments = listed_products(actions, "pay", "session_id")
-        self._payments.upsert(None, new_payments, new_payments.columns)
+        if paid_in := self._payments.partitions_of(new_payments):
+            self._payments.append(new_payments)
 
-        paid_in = self._payments.partitions_of(new_payments)
-        touched = self._orders.partitions_of(new_orders) | paid_in | _shifted(paid_in, -1)
-        if touched:
-            orders = self._orders.read(touched).drop("pay_time").unionByName(new_orders)
+        settled_in = paid_in | _shifted(paid_in, -1)
+        if touched := self._orders.partitions_of(new_orders) | settled_in:
+            stored = self._orders.read(settled_in).withColumnRenamed("pay_time", "stored_pay_time")
+            orders = stored.unionByName(new_orders, allowMissingColumns=True)
             payments = self._payments.read(touched | _shifted(touched, 1))
             matches = with_next_payment(orders.select(*_ORDER_KEY).distinct(), payments, "session_id")
             prompt = matches.where(seconds_between(F.col("order_time"), F.col("pay_time")) <= PAYMENT_SECONDS)
-            self._orders.replace(batch, lookup_join(orders, prompt, _ORDER_KEY, "left"), touched)
+            changed = F.col("is_new") | ~F.col("pay_time").eqNullSafe(F.col("stored_pay_time"))
+            self._orders.append(lookup_join(orders, prompt, _ORDER_KEY, "left").where(changed))
 
 
 def stream_order_payments(

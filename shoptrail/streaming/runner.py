@@ -5,6 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shoptrail.storage.commits import Store
+
+Handler = Callable[[int, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -23,18 +27,30 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
-def run_stream(
-    stream: DataFrame, folder: str, handle: Callable[[str, DataFrame], None], options: StreamOptions
-) -> None:
-    """Calls ``handle`` with a name for each batch and its new or updated rows.
+def exactly_once(store: Store, apply: Callable[[DataFrame], None]) -> Handler:
+    """A handler that commits what ``apply`` does to the store's tables as one, and only once for each batch."""
+
+    def handle(batch: int, rows: DataFrame) -> None:
+        if store.has_applied(batch):
+            # A stream only saves its state when its rows are read.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            with store.commit(batch):
+                apply(rows)
+
+    return handle
+
+
+def run_stream(stream: DataFrame, folder: str, handle: Handler, options: StreamOptions) -> None:
+    """Calls ``handle`` with the number of each batch and its new or updated rows.
 
-    The checkpoint lies in ``folder``. After a stop, Spark repeats the unfinished batch with the same rows,
-    and it gets the same name.
+    The checkpoint lies in ``folder``. After a stop, Spark repeats the unfinished batch with the same rows
+    and the same number.
     """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda rows, number: handle(f"batch-{number}", rows))
+        .foreachBatch(lambda rows, number: handle(number, rows))
     )
     if options.interval is None:
         writer = writer.trigger(availableNow=True)

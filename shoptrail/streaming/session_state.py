@@ -1,0 +1,84 @@
+"""Keeps each session's facts and mentions in Spark's keyed state, and tells how a batch changes them.
+
+A report can then take a session's old version out and put its new one in, at a cost that follows the batch and
+not the history. Tasks sum up their own rows first, so even a crawler reaches its key as a few rows per task.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoptrail.functions.clock import to_seconds
+from shoptrail.operators.mentions import COUNTS
+
+# How the facts of two parts of a session are merged. The hits of a single task are 0 or 1.
+_FACTS = {
+    "user_id": min,
+    "first_second": min,
+    "last_second": max,
+    "step_length": sum,
+    "keyword_hits": max,
+    "category_hits": max,
+}
+_LISTS = ("category_id", *COUNTS)
+_STATE = ", ".join([*(f"{name} long" for name in _FACTS), *(f"{name} array<long>" for name in _LISTS)])
+
+
+def _partial_sums(parts: DataFrame) -> DataFrame:
+    """Merges the rows of each session and category within a task, which a stream's own aggregate may not do here."""
+    keys, merges = ["session_id", "category_id"], {**_FACTS, **dict.fromkeys(COUNTS, sum)}
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(keys, use_threads=False)
+            merged = grouped.aggregate([(name, how.__name__) for name, how in merges.items()])
+            yield from merged.rename_columns([*keys, *merges]).to_batches()
+
+    typed = parts.select("session_id", *(F.col(name).cast("long") for name in ("category_id", *merges)))
+    return typed.mapInArrow(merge, ", ".join(f"{name} {kind}" for name, kind in typed.dtypes))
+
+
+def session_changes(steps: DataFrame, mentions: DataFrame | None = None) -> DataFrame:
+    """For each session that a batch extends, its version before with the ``sign`` -1, if any, and after with 1.
+
+    ``steps`` streams the one-step sessions of a single task, and ``mentions`` their mentions. A version has what the
+    filters and reports need of a session, and ``mentions`` as a list with the counts of each category.
+    """
+
+    def update(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.getOption
+        facts = [before[: len(_FACTS)]] if before else []
+        counts = {category: own for category, *own in zip(*before[len(_FACTS) :], strict=True)} if before else {}
+        for part in (part for batch in batches for part in batch["part"]):
+            values = [int(value) if value else None for value in part.split(",")]
+            facts.append(values[: len(_FACTS)])
+            category, *added = values[len(_FACTS) :]
+            if category is not None:
+                counts[category] = [sum(both) for both in zip(added, counts.get(category, (0, 0, 0)), strict=True)]
+
+        known = ([value for value in values if value is not None] for values in zip(*facts, strict=True))
+        merged = [merge(values) if values else None for merge, values in zip(_FACTS.values(), known, strict=True)]
+        after = (*merged, list(counts), *([own[kind] for own in counts.values()] for kind in range(len(COUNTS))))
+        state.update(after)
+        yield pd.DataFrame([(1, *after), (-1, *before)] if before else [(1, *after)], dtype=object)
+
+    seconds = {"first_second": to_seconds(F.col("start_time")), "last_second": to_seconds(F.col("end_time"))}
+    parts = steps.withColumns(seconds | dict.fromkeys(_LISTS, F.lit(None))).select("session_id", *_FACTS, *_LISTS)
+    if mentions is not None:
+        parts = parts.unionByName(mentions.select("session_id", *_LISTS), allowMissingColumns=True)
+
+    # Numbers go to pandas as text, since a null would turn a column of 64-bit ids into floats.
+    as_text = F.array_join(F.array(*_FACTS, *_LISTS).cast("array<string>"), ",", "").alias("part")
+    return (
+        _partial_sums(parts.where(F.col("session_id").isNotNull()))
+        .select("session_id", as_text)
+        .groupBy("session_id")
+        .applyInPandasWithState(update, f"sign long, {_STATE}", _STATE, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("visit_length", F.col("last_second") - F.col("first_second"))
+        .withColumn("mentions", F.arrays_zip(*_LISTS))
+        .drop("first_second", "last_second", *_LISTS)
+    )

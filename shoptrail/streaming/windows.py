@@ -3,28 +3,29 @@
 Spark's state holds the message ids and the counts of the last day or so, bounded by a watermark. Every batch
 passes on the counts that changed, and they replace the stored ones, so the tables include the latest hours.
 
-A message from beyond the watermark is not lost. Spark leaves it out, but the job sees that it arrived, and
-counts the days that it can belong to again from the feed.
+An action from behind the watermark is not lost. Spark leaves it out, but the job sees that it arrived, and
+counts its day again from the feed. Nothing is counted again while no action is that late.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_order, is_payment, is_search
-from shoptrail.functions.clock import DAY, HOUR, from_seconds, hour_start, midnight, plus_seconds, to_seconds
+from shoptrail.functions.clock import DAY, HOUR, from_seconds, midnight, plus_seconds, to_seconds
 from shoptrail.functions.logic import any_of, sums
 from shoptrail.operators.mentions import COUNTS, TOP_SIZE, count_mentions
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schemas import FEED
 from shoptrail.sources.feed import ON_TIME_SECONDS, on_time_actions
 from shoptrail.sources.tables import read_feed, read_users, stream_table
+from shoptrail.storage.commits import Store
 from shoptrail.storage.merge_table import MergeTable
 from shoptrail.storage.scratch import output_folder, scratch_tables
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions, exactly_once, run_stream
 
 WATERMARK_DAYS = 1
 
@@ -54,19 +55,21 @@ class WindowedCount:
     def run(self, spark: SparkSession, source: str, output: str | None, options: StreamOptions) -> DataFrame:
         """Runs the stream and returns the table."""
         messages = stream_table(spark, source, FEED, options.files_per_batch)
-        path, schema = f"{output_folder(spark, output)}/{self.name}", f"window_start timestamp_ntz, {self.columns}"
-        table = MergeTable(spark, path, schema, F.col("window_start").cast("date"))
+        store = Store(spark, f"{output_folder(spark, output)}/{self.name}")
+        schema = f"window_start timestamp_ntz, {self.columns}"
+        table = MergeTable(store, "count", schema, F.col("window_start").cast("date"))
 
-        def store(batch: str, rows: DataFrame) -> None:
+        def update(rows: DataFrame) -> None:
             with scratch_tables(spark) as keep:
-                rows, is_count = keep(rows), F.col("arrival_hour").isNull()
-                closed_days = _closed_days_reached(table, rows.where(~is_count))
-                table.upsert(batch, self.prepare(rows.where(is_count)), self.keys, self.merge)
-            if closed_days:
-                table.replace(None, self._recount(read_feed(spark, source), closed_days), closed_days)
-
-        arrivals = messages.select(hour_start(F.col("received_at")).alias("arrival_hour"))
-        run_stream(self._counts(messages).unionByName(arrivals, allowMissingColumns=True), path, store, options)
+                rows, is_count = keep(rows), F.col("time").isNull()
+                late_days = _days_behind_watermark(table, rows.where(~is_count))
+                table.upsert(self.prepare(rows.where(is_count)), self.keys, self.merge)
+            if late_days:
+                table.replace(self._recount(read_feed(spark, source), late_days), late_days)
+
+        times = on_time_actions(messages).where(self.wanted).select("time")
+        counts_and_times = self._counts(messages).unionByName(times, allowMissingColumns=True)
+        run_stream(counts_and_times, store.path, exactly_once(store, update), options)
         return table.read()
 
     def _counts(self, messages: DataFrame) -> DataFrame:
@@ -91,15 +94,17 @@ def _received_near(day: date) -> Column:
     return F.col("received_at").between(first, last)
 
 
-def _closed_days_reached(table: MergeTable, arrivals: DataFrame) -> set[str]:
-    """The days that the arrivals can belong to and that the watermark may have reached already."""
-    stored_days = table.partitions()
-    if not stored_days:
+def _days_behind_watermark(table: MergeTable, actions: DataFrame) -> set[str]:
+    """The days of the windows of those actions that Spark may have left out.
+
+    No earlier action lies beyond the end of the last stored window, which bounds the watermark to within an hour.
+    """
+    if not (stored_days := table.partitions()):
         return set()
-    last_closed = date.fromisoformat(max(stored_days)) - timedelta(days=WATERMARK_DAYS)
-    extremes = F.array(*(plus_seconds(F.col("arrival_hour"), side * _REACH_SECONDS) for side in (-1, 1)))
-    reached = table.partitions_of(arrivals.select(F.explode(extremes).alias("window_start")))
-    return {day for day in reached if day <= last_closed.isoformat()}
+    last_window = table.read([max(stored_days)]).agg(F.max("window_start")).scalar()
+    late = actions.where(F.col("time") <= plus_seconds(last_window, HOUR - WATERMARK_DAYS * DAY))
+    window_starts = F.array(plus_seconds(F.col("time"), 1 - HOUR), F.col("time"))
+    return table.partitions_of(late.select(F.explode(window_starts).alias("window_start")))
 
 
 def stream_hourly_category_counts(

@@ -1,7 +1,8 @@
 """A worked example for the task jobs, and ways to stop them and to look at what they stored."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -44,6 +45,18 @@ def stored_results(spark: SparkSession, output: str) -> dict[str, list[tuple]]:
     return {name: rows(table.read()) for name, table in result_tables(spark, output).items()}
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupts files on purpose for the length of the block, so that any scan of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 @contextmanager
 def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
     """Expects the block to be cut off at the first call of a method whose arguments satisfy ``when``."""

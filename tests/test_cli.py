@@ -2,6 +2,7 @@
 
 import pytest
 
+from shoptrail import cli
 from shoptrail.cli import main
 from shoptrail.jobs import all_jobs
 from tests.support.compare import assert_matches_definition
@@ -34,3 +35,14 @@ def test_an_unknown_task_ends_with_a_message(shop, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["top_categories", shop(), "--task-id", "404"])
     assert "Task 404 does not exist" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("source", "catalog"), [("catalog:shop", "hive"), ("/data/shop", None)])
+def test_only_a_catalog_source_asks_for_the_hive_metastore(monkeypatch, source, catalog):
+    def report_settings(_, settings):
+        raise SystemExit(settings)
+
+    monkeypatch.setattr(cli, "open_session", report_settings)
+    with pytest.raises(SystemExit) as asked:
+        main(["run_task", source, "--task-id", "1"])
+    assert asked.value.code.get("spark.sql.catalogImplementation") == catalog

@@ -40,9 +40,16 @@ def table_names(database):
     return {name.lower() for name, kind in listed if kind == "T"}
 
 
-def test_the_database_gets_the_same_rows_as_parquet(spark, database, shop, output):
+@pytest.mark.parametrize("direct", [False, True], ids=["staged", "direct"])
+def test_the_database_gets_the_same_rows_as_parquet_and_counts_them(spark, database, shop, output, monkeypatch, direct):
+    if direct:
+        monkeypatch.setattr(Database, "create", None)
     source = shop(log=[*WORKED_LOG, action("s1", search_keyword="茶'\"" * 20_000)], users=WORKED_USERS, tasks=[task(7)])
-    assert_matches_definition(run_task_with_database(spark, source, 7), source, "result_table_sizes")
+    read = Database.read
+    with monkeypatch.context() as patch:
+        # Rows that Spark fetched from a result table would go uncounted.
+        patch.setattr(Database, "read", lambda self, table: read(self, table).where(F.lit(table == TASKS)))
+        assert_matches_definition(run_task_with_database(spark, source, 7, direct), source, "result_table_sizes")
     run_task(spark, source, output)
     assert {name: rows(database.read(name)) for name in RESULT_SCHEMAS} == stored_results(spark, output)
     assert table_names(database) == {TASKS, *RESULT_SCHEMAS}
@@ -68,6 +75,12 @@ def test_earlier_rows_stay_and_a_failed_append_adds_none(database, one_category)
     assert table_names(database) == {TASKS, *RESULT_SCHEMAS}
 
 
+def test_a_direct_append_does_not_create_a_missing_table(database, one_category):
+    with pytest.raises(Exception, match="(?i)no_such_table"):
+        database.append_directly({"no_such_table": one_category})
+    assert table_names(database) == {TASKS, *RESULT_SCHEMAS}
+
+
 def test_a_task_that_commits_twice_doubles_no_rows(database, one_category, monkeypatch):
     write, repeats = Database._write, [2]
 

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import pairwise, permutations
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cooccurrence import top_partners
+from shoptrail.operators.graphs.communities import MIN_GAIN, find_communities
 from shoptrail.operators.graphs.components import connected_components
+from shoptrail.operators.mentions import home_categories
 from shoptrail.plans.mining import fraud, page_paths, products
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log, small_frame
@@ -37,17 +39,16 @@ def aisles(shop):
     return shop(log=log)
 
 
-@pytest.mark.parametrize("large_size", [2, 8, 1000])
-def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, large_size):
-    chance = random.Random(large_size)
-    baskets = [chance.sample(range(60), size) for size in [60, 50, 45, 20, 12, 9, *[2, 3, 4] * 8, 1]]
-    together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+def test_top_partners_in_sixteen_large_overlapping_baskets_are_those_of_brute_force(spark):
+    chance = random.Random(0)
+    baskets = [chance.sample(range(900), size) for size in [*range(520, 680, 10), *[2, 3, 4] * 8, 1]]
+    held = np.array([np.isin(range(900), basket) for basket in baskets], int)
     expected = []
-    for item in range(60):
-        partners = sorted((-count, other) for (one, other), count in together.items() if one == item and count > 1)
+    for item, counts in enumerate((held.T @ held).tolist()):
+        partners = sorted((-count, other) for other, count in enumerate(counts) if other != item and count > 1)
         expected += [(item, rank, other, -count) for rank, (count, other) in enumerate(partners[:5], 1)]
     items = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = top_partners(small_frame(spark, items, "basket long, item long"), 5, large_size)
+    found = top_partners(small_frame(spark, items, "basket long, item long"), 5, tile_rows=100)
     assert rows(found, "item", "rank", "partner", "together") == expected
 
 
@@ -97,8 +98,8 @@ def test_click_ranks_are_those_of_the_solved_walk(spark, shop):
     assert sum(row[2] for row in ranked) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("dense_states", [1000, 0], ids=["as a matrix", "by steps"])
-def test_payment_chances_are_those_of_the_solved_chain(spark, shop, dense_states):
+@pytest.mark.parametrize("block_states", [500, 4])
+def test_payment_chances_are_those_of_the_solved_chain(spark, shop, block_states):
     hopeless = [action("lost", second, page_id=page) for second, page in enumerate([3, 40, 41, 40])]
     source = shop(log=odd_tables()["log"] + hopeless)
     moves = defined(source, "views_before_payment")
@@ -112,11 +113,37 @@ def test_payment_chances_are_those_of_the_solved_chain(spark, shop, dense_states
             walk[names.index(page), names.index(following)] += 1 / views[page]
     limit = np.linalg.solve(np.eye(len(names)) - walk, pays)
 
-    chances = rows(page_paths.payment_chances(read_log(spark, source), dense_states))
+    chances = rows(page_paths.payment_chances(read_log(spark, source), block_states))
     assert chances == [(page, views[page], pytest.approx(limit[place], rel=1e-3)) for place, page in enumerate(names)]
     assert chances[-2:] == [(40, 2, 0.0), (41, 1, 0.0)]
 
 
+@pytest.mark.parametrize("pages", [1000, 1001])
+def test_a_crawler_that_loops_over_very_many_pages_is_solved_exactly(spark, pages):
+    laps = [action("crawler", second, page_id=second % pages) for second in range(10 * pages)]
+    buyer = [action("buyer", 0, page_id=0), action("buyer", 1, pay_category_ids="1")]
+    # Of eleven walks from page 0 one pays. Of ten from the last page one leaves, and nine come round to page 0.
+    from_first = (1 / 11) / (1 - 10 / 11 * 0.9)
+    assert rows(page_paths.payment_chances(frame(spark, LOG, laps + buyer))) == [
+        (0, 11, pytest.approx(from_first)),
+        *((page, 10, pytest.approx(0.9 * from_first)) for page in range(1, pages)),
+    ]
+
+
+def test_communities_grow_for_as_long_as_modularity_does(spark):
+    ring = [(node, (node + 1) % 3000) for node in range(3000)]
+    names = random.Random(0).sample(range(3000), 3000)
+    edges = [(names[a], names[b], 1) for link in ring for a, b in (link, link[::-1])]
+
+    def modularity(min_gain):
+        found = dict(rows(find_communities(small_frame(spark, edges, "source long, target long, weight long"), min_gain)))
+        inside = np.mean([found[source] == found[target] for source, target, _ in edges])
+        return inside - sum((size / 3000) ** 2 for size in Counter(found.values()).values())
+
+    best_possible = 1 - 2 / np.sqrt(3000)
+    assert modularity(0.9) < 0.7 and modularity(MIN_GAIN) > best_possible - 2 * MIN_GAIN
+
+
 def test_communities_are_the_planted_aisles(spark, aisles):
     assert rows(products.product_communities(spark, aisles)) == [
         *((aisle * 100 + shelf, aisle * 100, 30, aisle, aisle, 1.0) for aisle in range(6) for shelf in range(30)),
@@ -135,3 +162,23 @@ def test_similar_products_share_an_aisle_and_are_near_the_true_nearest(spark, ai
     cosines = np.array(vectors) @ np.array(vectors).T - 2 * np.eye(len(names))
     nearest = {(name, names[other]) for name, row in zip(names, cosines, strict=True) for other in row.argsort()[-5:]}
     assert len(nearest & {(product, other) for product, _, other, _ in similar}) >= 0.9 * len(nearest)
+
+
+def test_similar_products_of_a_real_shop_are_the_nearest_and_beat_the_most_clicked_neighbour(spark, medium_shop, output):
+    similar = rows(products.similar_products(spark, medium_shop, output))
+    names, vectors = map(np.array, zip(*rows(spark.read.parquet(f"{output}/product_vector")), strict=True))
+    listed = np.array([other for _, _, other, _ in similar]).reshape(len(names), 5)
+    true_nearest = names[np.argsort(-vectors[::10] @ vectors.T, axis=1)[:, 1:6]]
+    assert (listed[::10, :, None] == true_nearest[:, None]).any(axis=2).mean() >= 0.9
+
+    beside = Counter()
+    for move in defined(medium_shop, "consecutive_product_clicks"):
+        if move[0] not in (None, move[1]):
+            beside.update([move, move[::-1]])
+    most_clicked_beside = dict(pair for pair, _ in reversed(beside.most_common()))
+    category = dict(rows(home_categories(read_log(spark, medium_shop))))
+    ours, plain = (
+        np.mean([category.get(product) == category.get(other) for product, other in firsts])
+        for firsts in (zip(names, listed[:, 0], strict=True), most_clicked_beside.items())
+    )
+    assert ours > plain

@@ -1,6 +1,7 @@
 """The models on the held-out last week, and that they cannot see it."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.models import forecast, payment, recommender, returns, search_intent, session_types
 from shoptrail.schemas import LOG
-from shoptrail.sources.tables import read_log
+from shoptrail.sources.tables import read_log, small_frame
 from tests.support.compare import defined, rows
 from tests.support.odd_shop import odd_tables
-from tests.support.shop import DAY, action, frame
+from tests.support.shop import DAY, action, at, frame
 
 
 def area_under_curve(scored):
@@ -55,10 +56,18 @@ def test_recommendations_beat_the_most_popular_categories(spark, medium_shop, ou
     assert hits > 1.2 * popular_hits
 
 
-def test_recommendations_reach_beyond_the_modelled_categories(spark, shop, output):
+def test_a_rare_pair_is_recommended_among_very_many_categories(spark, shop, output):
+    histories = {user_id: [user_id % 1200] for user_id in range(3600)} | {-1: [5000, 5001], -2: [5000]}
+    log = [action("a", user_id=user_id, click_category_id=c) for user_id, seen in histories.items() for c in seen]
+    result = rows(recommender.recommend_categories(spark, shop(log=log), output, size=3))
+    assert [row[:3] for row in result[:3]] == [(-2, 1, 5001), (-2, 2, 0), (-2, 3, 1)]
+    assert len(result) == 3 * len(histories)
+
+
+def test_recommendations_end_only_when_the_candidates_do(spark, shop, output):
     histories = {1: range(8), 2: [0, 1, 2, 4], 3: [0, 1], 4: [7]}
     log = [action("a", user_id=user_id, click_category_id=c) for user_id, seen in histories.items() for c in seen]
-    result = rows(recommender.recommend_categories(spark, shop(log=log), output, size=5, modelled=2))
+    result = rows(recommender.recommend_categories(spark, shop(log=log), output, size=5))
     assert [(user_id, category) for user_id, _, category, _ in result] == [
         *((2, category) for category in (7, 3, 5, 6)),
         *((3, category) for category in (2, 4, 7, 3, 5)),
@@ -66,6 +75,15 @@ def test_recommendations_reach_beyond_the_modelled_categories(spark, shop, outpu
     ]
 
 
+def test_weeks_long_past_outvote_a_recent_sale(spark):
+    def forecast_from(days):
+        noons = [(at((1 - age) * DAY), 900 if age < 14 else 100) for age in range(days)]
+        counts = small_frame(spark, noons, "hour_start timestamp_ntz, sessions long")
+        return max(rows(forecast.weekly_forecast(counts, date(2024, 3, 11)), "forecast_sessions"))
+
+    assert forecast_from(21) == (900,) and forecast_from(70) == (100,)
+
+
 def test_the_forecast_beats_a_constant(spark, medium_shop):
     hours = dict(defined(medium_shop, "hourly_session_starts"))
     week = rows(forecast.forecast_hourly_sessions(spark, medium_shop))

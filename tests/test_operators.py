@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_in_tiles, lookup_join
 from shoptrail.operators.ranking import rank_all, rank_per_group
-from shoptrail.operators.skew import Lane, SessionLanes
+from shoptrail.operators.skew import BROADCAST_SESSIONS, HOT_ROWS_SETTING, Lane, SessionLanes
 from shoptrail.operators.timeline import asof_join
 from shoptrail.sources.tables import read_log, small_frame
 from tests.support.compare import rows
@@ -31,7 +31,7 @@ def random_events(seed, count=400):
 @pytest.mark.parametrize("ascending", [True, False])
 def test_a_timeline_equals_a_window_over_whole_keys(spark, is_hot, ascending):
     events = small_frame(spark, [*random_events(1), (0, None, 5)], EVENTS)
-    timeline = Lane(F.lit(True), is_hot, tasks=3).timeline(["key"], "time")
+    timeline = Lane(F.lit(True), int(is_hot), tasks=3).timeline(["key"], "time")
     timeline = timeline if ascending else timeline.backwards()
     whole = Window.partitionBy("key").orderBy(F.asc("time") if ascending else F.desc("time"))
 
@@ -111,3 +111,23 @@ def test_lanes_part_the_crawler_from_all_other_sessions(spark, odd_shop):
     marked = SessionLanes(log).run(log, lambda part, lane: part.select("session_id", F.lit(lane.is_hot).alias("hot")))
     sessions = [session for (session,) in rows(log, "session_id") if session is not None]
     assert Counter(rows(marked)) == Counter((session, session == "crawler") for session in sessions)
+
+
+def test_a_large_session_is_sliced_however_small_its_share(spark, configure):
+    configure({HOT_ROWS_SETTING: "300"})
+    session = F.when(F.col("id") % 2000 == 0, "large").otherwise(F.floor(F.col("id") / 20).cast("string"))
+    log = spark.range(2_000_000).select(session.alias("session_id"))
+
+    def sliced_sessions(part, lane):
+        return part.where(F.lit(lane.timeline(["session_id"], "time").slice is not None)).distinct()
+
+    assert rows(SessionLanes(log).run(log, sliced_sessions)) == [("large",)]
+
+
+def test_the_table_of_very_many_hot_sessions_is_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sessions = spark.range(5).toDF("session_id")
+    for count in (BROADCAST_SESSIONS, BROADCAST_SESSIONS + 1):
+        joined = Lane(F.lit(True), count, tasks=3).join(sessions, sessions.withColumn("x", F.lit(1)), ["session_id"])
+        assert ("Broadcast" in physical_plan(joined)) == (count == BROADCAST_SESSIONS)
+        assert rows(joined) == [(number, 1) for number in range(5)]

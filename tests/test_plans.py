@@ -1,6 +1,7 @@
 """The shape of the plans that matter most at scale."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from shoptrail.plans.tasks.filters import filter_sessions
 from shoptrail.schemas import LOG, RESULT_SCHEMAS, TOP_CATEGORIES, TOP_SESSIONS
 from shoptrail.sources.tables import read_log, read_users
 from shoptrail.sources.tasks import Task
+from tests.support.compare import rows
 from tests.support.plans import physical_plan
 from tests.support.results import WORKED_LOG, WORKED_USERS
 from tests.support.shop import task
@@ -55,6 +57,17 @@ def test_top_lists_are_cut_before_their_shuffle(analysis):
     assert re.search(r"click_count#\d+L DESC.*row_number\(\), 10, Partial", plan)
 
 
+def test_mentions_are_joined_before_they_are_summed(analysis):
+    plan = physical_plan(analysis.result(TOP_CATEGORIES))
+    assert "hashpartitioning(date" not in plan and operators(plan).count("Exchange") <= 7
+
+
+def test_stored_mentions_do_not_grow_with_equal_tasks(analysis):
+    many = Analysis(analysis.log, analysis.users, [replace(TASK, task_id=number) for number in range(63)])
+    assert many.session_mentions.count() == analysis.session_mentions.count() > 0
+    assert rows(many.category_counts.drop("task_id")) == sorted(rows(analysis.category_counts.drop("task_id")) * 63)
+
+
 def test_all_tasks_share_one_scan_of_the_log(spark, small_shop):
     assert len(log_scans(physical_plan(filter_sessions(spark, small_shop)))) == 1
 

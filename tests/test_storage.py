@@ -8,71 +8,86 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.sources.tables import small_frame
-from shoptrail.storage import merge_table
+from shoptrail.storage import commits, merge_table
+from shoptrail.storage.commits import Store
 from shoptrail.storage.files import Location
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.merge_table import MergeTable, PartTable
 from shoptrail.storage.scratch import scratch_tables, shared_folder
 from tests.support.compare import data_files, rows
 from tests.support.results import stopped_at
 
 SCHEMA = "key string, day long, amount long"
+FIRST_ROWS = [("a", 1, 10), ("b", 2, 20), ("c", None, 30)]
 
 
-def open_table(spark, output):
-    return MergeTable(spark, output, SCHEMA, F.col("day"))
+def summed(parts):
+    return parts.groupBy("key", "day").agg(F.sum("amount").alias("amount"))
 
 
-@pytest.fixture
-def table(spark, output):
-    table = open_table(spark, output)
-    table.load(small_frame(spark, [("a", 1, 10), ("b", 2, 20), ("c", None, 30)], SCHEMA))
-    return table
+class Amounts:
+    """The same sums in both kinds of table, in one store."""
 
+    def __init__(self, spark, output):
+        self.store = Store(spark, output)
+        self.rewritten = MergeTable(self.store, "rewritten", SCHEMA, F.col("day"))
+        self.appended = PartTable(self.store, "appended", SCHEMA, summed, F.col("day"))
+        for table in (self.rewritten, self.appended):
+            table.load(small_frame(spark, FIRST_ROWS, SCHEMA))
 
-@pytest.fixture
-def add(spark):
-    """Adds amounts; a key lives on its earliest day."""
+    def add(self, batch, *changes):
+        with self.store.commit(batch):
+            self.rewritten.upsert(small_frame(self.store.spark, changes, SCHEMA), ["key"], summed)
+            self.appended.append(small_frame(self.store.spark, changes, SCHEMA))
 
-    def merge(parts):
-        return parts.groupBy("key").agg(F.min("day").alias("day"), F.sum("amount").alias("amount"))
+    def read(self, days=None):
+        assert (found := rows(self.rewritten.read(days))) == rows(self.appended.read(days))
+        return found
 
-    return lambda table, batch, *changes: table.upsert(batch, small_frame(spark, changes, SCHEMA), ["key"], merge, True)
 
+def test_a_batch_rewrites_only_its_partitions_or_nothing(spark, output):
+    amounts = Amounts(spark, output)
+    untouched, loaded = amounts.rewritten.read(["1"]).inputFiles(), amounts.appended.read().inputFiles()
+    amounts.add(0, ("b", 2, 1), ("c", None, 1), ("d", 4, 1))
+    assert amounts.read() == [("a", 1, 10), ("b", 2, 21), ("c", None, 31), ("d", 4, 1)]
+    assert amounts.read(["2", "3"]) == [("b", 2, 21)]
+    assert amounts.rewritten.read(["1"]).inputFiles() == untouched
+    assert set(loaded) < set(amounts.appended.read().inputFiles())
 
-def test_an_upsert_moves_rows_and_rewrites_only_their_partitions(table, add):
-    untouched = table.read(["1"]).inputFiles()
-    add(table, "first", ("b", 3, 1), ("c", 3, 1), ("d", 4, 1))
-    assert rows(table.read()) == [("a", 1, 10), ("b", 2, 21), ("c", 3, 31), ("d", 4, 1)]
-    assert table.read(["1"]).inputFiles() == untouched
 
-
-def test_a_batch_and_the_first_load_apply_once_even_for_a_new_writer(spark, table, add, output):
-    add(table, "first", ("a", 1, 1))
+def test_a_new_writer_knows_the_applied_batches_and_loads_nothing_again(spark, output):
+    Amounts(spark, output).add(7, ("a", 1, 1))
     files = data_files(output)
-    add(open_table(spark, output), "first", ("a", 1, 1))
-    open_table(spark, output).load(small_frame(spark, [("z", 1, 0)], SCHEMA))
+    reopened = Amounts(spark, output)
     assert data_files(output) == files
-    assert rows(table.read(["1"])) == [("a", 1, 11)]
+    assert [reopened.store.has_applied(batch) for batch in (6, 7, 8)] == [True, True, False]
+    assert reopened.read(["1"]) == [("a", 1, 11)]
 
 
-def test_a_merge_that_stops_before_its_commit_is_invisible(table, add):
-    before = rows(table.read())
-    with stopped_at(Location, "publish_text"):
-        add(table, "first", ("a", 1, 1))
-    assert rows(table.read()) == before
-    add(table, "first", ("a", 1, 1))
-    assert rows(table.read(["1"])) == [("a", 1, 11)]
+def test_a_batch_that_stops_before_its_commit_changes_no_table(spark, output):
+    amounts = Amounts(spark, output)
+    for owner, method in ((PartTable, "append"), (Location, "publish_text")):
+        with stopped_at(owner, method):
+            amounts.add(0, ("a", 1, 1))
+    assert amounts.read() == FIRST_ROWS and not amounts.store.has_applied(0)
+    amounts.add(0, ("a", 1, 1))
+    assert amounts.read(["1"]) == [("a", 1, 11)]
 
 
-def test_a_writer_frees_only_its_own_superseded_folders(spark, table, add, output, monkeypatch):
-    monkeypatch.setattr(merge_table, "RETAINED_COMMITS", 2)
+def test_commits_and_parts_stay_few_and_a_writer_frees_only_its_own(spark, output, monkeypatch):
+    monkeypatch.setattr(commits, "RETAINED_COMMITS", 2)
+    monkeypatch.setattr(merge_table, "PARTS_PER_LEVEL", 3)
+    PartTable(Store(spark, output), "sum", SCHEMA, summed).append(small_frame(spark, FIRST_ROWS, SCHEMA))
     of_first_writer = data_files(output)
-    second_writer = open_table(spark, output)
-    for batch in "wxyz":
-        add(second_writer, batch, ("a", 1, 1), ("b", 1, 0), ("c", 1, 0))
-    assert of_first_writer <= data_files(output)
-    assert len(list(Path(output, "data").iterdir())) == 3
-    assert rows(table.read()) == [("a", 1, 14), ("b", 1, 20), ("c", 1, 30)]
+
+    store = Store(spark, output)
+    table = PartTable(store, "sum", SCHEMA, summed)
+    for batch in range(19):
+        with store.commit(batch):
+            table.append(small_frame(spark, [("a", 1, 1)], SCHEMA))
+    assert rows(table.read()) == [("a", 1, 29), *FIRST_ROWS[1:]]
+    assert [level for level, _ in store.folders("sum")] == [2, 2, 0, 0]
+    assert of_first_writer <= data_files(output) and len(list(Path(output, "data").iterdir())) == 5
+    assert [file.stat().st_size < 300 for file in Path(output, "commits").glob("*.json")] == [True] * 3
 
 
 def test_a_published_file_is_never_replaced(spark, output):

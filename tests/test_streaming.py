@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.plans.upkeep.session_table import SessionTable
@@ -11,9 +12,9 @@ from shoptrail.storage.files import Location
 from shoptrail.storage.results import TaskTable
 from shoptrail.streaming import feed, live_sessions, live_tasks, orders, windows
 from shoptrail.streaming.runner import StreamOptions
-from tests.support.compare import assert_matches_definition, rows
+from tests.support.compare import assert_matches_definition, data_files, rows
 from tests.support.odd_shop import odd_tables
-from tests.support.results import stopped_at
+from tests.support.results import stopped_at, unreadable
 from tests.support.shop import DAY, action, add_file, at, message, task, user
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
@@ -37,7 +38,7 @@ def stopping_after_second_batch(run_stream):
     def run(stream, folder, handle, options):
         def handle_and_stop(batch, batch_rows):
             handle(batch, batch_rows)
-            if batch == "batch-1":
+            if batch == 1:
                 raise OSError("stopped by the test")
 
         run_stream(stream, folder, handle_and_stop, options)
@@ -60,6 +61,37 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, shop, output, monk
     assert_matches_definition(job(spark, source, output, FILE_BY_FILE), source, definition)
 
 
+@pytest.mark.parametrize(("module", "name", "definition"), STREAMS[4:], ids=[name for _, name, _ in STREAMS[4:]])
+def test_a_small_batch_neither_reads_nor_rewrites_thirty_stored_days(spark, shop, output, module, name, definition):
+    def shopping(session, second):
+        return action(session, second, click_category_id=second % 7, order_product_ids="1,2", pay_product_ids="1")
+
+    history = [shopping(f"s{number % 500}", number // 20 * DAY + number % 20) for number in range(600)]
+    source = shop(log=history, users=[user(1)], feed=[message(*numbered) for numbered in enumerate(history)])
+    job = getattr(module, name)
+    job(spark, source, output)
+    stored = data_files(output)
+
+    batch = [shopping("s0", 31 * DAY), shopping("new", 31 * DAY)]
+    add_file(source, LOG, batch)
+    add_file(source, FEED, [message(*numbered) for numbered in enumerate(batch, 600)])
+    # Only the few rows of a task's totals and results may be read.
+    with unreadable(file for file in stored if not file.parent.name.startswith(("total-", "task_id="))):
+        result = job(spark, source, output)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(output) - stored) <= 30
+    assert_matches_definition(result, source, definition)
+
+
+def test_batches_in_order_across_midnight_cause_no_recount(spark, shop, output, monkeypatch):
+    seconds = [0, DAY // 2 + 600, DAY // 2 - 60, DAY // 2 + 10_200]
+    messages = [message(number, action("a", second, click_category_id=1), 900) for number, second in enumerate(seconds)]
+    source = shop(feed=messages[:2])
+    add_file(source, FEED, [*messages[2:], message(9, action("replayed", -9 * DAY, click_category_id=1), 10 * DAY)])
+    monkeypatch.setattr(windows.WindowedCount, "_recount", None)
+    counts = windows.stream_hourly_category_counts(spark, source, output, FILE_BY_FILE)
+    assert_matches_definition(counts, source, "stream_hourly_category_counts")
+
+
 def test_a_session_counts_from_when_it_passes_until_it_fails(spark, shop, output):
     log = [action("a", click_category_id=1), action("b", search_keyword="tea", click_category_id=2)]
     source = shop(log=log, users=[user(1)], tasks=[task(keywords=["tea"])])
@@ -73,7 +105,7 @@ def test_a_session_counts_from_when_it_passes_until_it_fails(spark, shop, output
         ranking()
     assert ranking() == [(1, 2), (2, 1)]
     add_file(source, LOG, [action("a", user_id=0, click_category_id=2)])
-    with stopped_at(Location, "publish_text", lambda _, commit: '"all"' in commit):
+    with stopped_at(Location, "publish_text"):
         ranking()
     assert ranking() == [(2, 1)]
 

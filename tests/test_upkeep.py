@@ -1,33 +1,52 @@
 """What the upkeep jobs do when they are repeated, stopped, or fed in another order."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shoptrail.plans.tasks import single
+from shoptrail.plans.tasks.analysis import Analysis
 from shoptrail.plans.upkeep.accounts import UserTable, user_profile_history
 from shoptrail.plans.upkeep.category_totals import DailyCategoryCounts
 from shoptrail.plans.upkeep.erasure import CLEANED_FOLDER, erase_closed_accounts
 from shoptrail.plans.upkeep.ingest import IngestedFeed, ingest_action_feed
 from shoptrail.plans.upkeep.session_table import SessionTable
-from shoptrail.plans.upkeep.typed_log import load_action_log, read_days
-from shoptrail.schemas import FEED, LOG, USER_CHANGES, USERS
-from shoptrail.sources.tables import read_feed, read_log
+from shoptrail.plans.upkeep.typed_log import load_action_log, read_typed_log
+from shoptrail.schemas import FEED, LOG, SESSION_STATS, USER_CHANGES, USERS
+from shoptrail.sources.tables import read_feed, read_log, read_users
+from shoptrail.sources.tasks import Task
 from shoptrail.storage.files import Location
 from tests.support.compare import assert_matches_definition, data_files, rows
 from tests.support.plans import physical_plan
-from tests.support.results import stopped_at
-from tests.support.shop import DAY, action, add_file, at, change, frame, message, user
+from tests.support.results import stopped_at, unreadable
+from tests.support.shop import DAY, action, add_file, at, change, frame, message, task, user
 
 
-def test_the_typed_log_loads_again_without_doubling_and_is_read_by_day(spark, shop, output):
-    source = shop(log=[action("a"), action("a"), action("b", DAY), action("c", date="someday")])
+def test_the_typed_log_loads_again_without_doubling_and_loses_no_undated_row(spark, shop, output):
+    first = [action("a"), action("a"), action("bad", date="someday"), action("bad", date="someday")]
+    second = [action("b", DAY), action("worse", date=None)]
+    for log in (first, second, first):
+        stored = load_action_log(spark, shop(log=log), output, strict=True)
+    both = shop(log=first + second)
+    assert_matches_definition(stored, both, "typed_actions")
+    assert_matches_definition(load_action_log(spark, both, output), both, "typed_actions")
+
+
+def test_tasks_read_only_their_days_of_the_typed_log_and_get_the_same_results(spark, shop, odd_shop, output):
+    log = [*(row.asDict() for row in read_log(spark, odd_shop).collect()), action("odd", date="2024-03-09?")]
+    source = shop(log=log, users=[user(number) for number in range(9)], tasks=[task(1, "2024-03-08", "2024-03-10")])
     load_action_log(spark, source, output)
-    assert_matches_definition(load_action_log(spark, source, output, strict=True), source, "typed_actions")
-    one_day = read_days(spark, output, date(2024, 3, 10), date(2024, 3, 10))
-    assert rows(one_day, "session_id") == [("b",)]
-    assert "PartitionFilters: [isnotnull(log_date" in physical_plan(one_day)
+    other_days = [file for file in data_files(output) if not re.search("03-(08|09|10)|HIVE_DEFAULT", file.parent.name)]
+    with unreadable(other_days):
+        for name in ("session_stats_report", "session_sample_extract", "top_categories", "top_sessions_per_category"):
+            assert_matches_definition(getattr(single, name)(spark, source, typed_log=output), source, name)
+
+    sale = Task(1, date(2024, 3, 8), date(2024, 3, 10))
+    plan = physical_plan(Analysis(read_typed_log(spark, output), read_users(spark, source), [sale]).result(SESSION_STATS))
+    assert other_days and re.search("PartitionFilters: .*log_date.* >= 2024-03-08", plan) and "RLIKE" not in plan
 
 
 @pytest.mark.parametrize(("column", "value"), [("action_time", "noon"), ("pay_product_ids", "1,x")])
@@ -92,6 +111,17 @@ def test_a_feed_rewrites_only_its_days_and_counts_once(spark, output):
     assert rows(counts.leaders(date(2024, 3, 10), date(2024, 3, 11))) == [(1, 1, 1, 0, 2), (2, 2, 0, 0, 1)]
 
 
+def test_small_batches_leave_the_stored_sessions_and_users_alone(spark, output):
+    sessions, users = SessionTable(spark, output), UserTable(spark, output)
+    sessions.load(frame(spark, LOG, [action(f"s{day}", day * DAY) for day in range(30)]))
+    users.load(frame(spark, USERS, [user(number) for number in range(30)]))
+    with unreadable(data_files(output)):
+        sessions.add_feed(frame(spark, FEED, [message(1, action("s3", 31 * DAY))]))
+        users.apply(frame(spark, USER_CHANGES, [change(1, 0, 3, "delete")]))
+    assert rows(sessions.read().where("visit_length > 0"), "session_id", "step_length", "feed_steps") == [("s3", 2, 1)]
+    assert rows(users.read(), "user_id") == [(number,) for number in range(30) if number != 3]
+
+
 def test_an_older_update_does_not_reopen_a_closed_account(spark, output):
     table = UserTable(spark, output)
     table.load(frame(spark, USERS, [user(1), user(2), user(3)]))
@@ -120,13 +150,18 @@ def test_profile_versions_skip_idle_changes_and_leave_gaps_for_closures(spark, s
 def test_erasure_spares_other_users_and_finds_nothing_the_second_time(spark, shop, output):
     kept = [action("shared", user_id=2), action("shared", user_id=2), action(None, user_id=None)]
     erased = [action("shared", user_id=1), action("shared", user_id=None), action(None, user_id=1)]
+    kept.append(action("1", user_id=None, date=""))
     changes = [change(1, 0, 1, "delete"), change(2, 0, 2, "delete"), change(3, 1, 2)]
-    report = erase_closed_accounts(spark, shop(log=kept + erased, changes=changes), output)
-    assert rows(report) == [(date(2024, 3, 9), 6, 3, 3, 1)]
+    source = shop(log=kept + erased, changes=changes)
+    for _ in range(2):
+        assert rows(erase_closed_accounts(spark, source, output)) == [(date(2024, 3, 9), 6, 3, 3, 1), (None, 1, 0, 1, 0)]
 
     cleaned = f"{output}/{CLEANED_FOLDER}"
     assert rows(read_log(spark, cleaned)) == rows(frame(spark, LOG, kept))
+    earlier = read_log(spark, cleaned).where("date < '2024-03-09'")
+    with unreadable(file for file in data_files(output) if "2024-03-09" in file.parent.name):
+        assert rows(earlier, "session_id") == [("1",)]
     add_file(cleaned, USER_CHANGES, changes)
-    assert rows(erase_closed_accounts(spark, cleaned, f"{output}/again")) == [(date(2024, 3, 9), 3, 0, 3, 0)]
-    with pytest.raises(Exception, match="already exists"):
+    assert rows(erase_closed_accounts(spark, cleaned, f"{output}/again"), "rows_removed") == [(0,), (0,)]
+    with pytest.raises(ValueError, match="its own input"):
         erase_closed_accounts(spark, cleaned, output)
