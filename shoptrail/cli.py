@@ -19,6 +19,7 @@ _HELP = {
     "seed": "the seed of the random draw (default: %(default)s)",
     "cutoff": "the first day that is predicted and not learned from (default: %(default)s)",
     "typed_log": "an output folder of load_action_log, whose typed table is read instead of the raw log",
+    "database": "the catalog database to publish to (default: a new one)",
     "direct": "insert straight into the result tables, for an account that may not create any",
     "strict": "fail on a bad time or id instead of skipping it",
 }
@@ -67,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
 
-    spark = open_session(f"shoptrail {given.job.__name__}", settings_for(given.source))
+    spark = open_session(f"shoptrail {given.job.__name__}", settings_for(given.source, hasattr(given, "database")))
     options = {option.name: getattr(given, option.name) for option in _options_of(given.job)}
     try:
         result = given.job(spark, given.source, **options)

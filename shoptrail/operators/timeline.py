@@ -53,9 +53,9 @@ class Timeline:
         """Replaces the nulls of a column by the last value before them."""
         return self._scan(rows, name, self._last_in_slice(name), _last_known, frame_end=Window.currentRow)
 
-    def running_total(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Adds the sum of an integer ``value`` up to and including each row."""
-        values = rows.withColumn(name, value.cast("long"))
+    def running_total(self, rows: DataFrame, value: Column, name: str, kind: str = "long") -> DataFrame:
+        """Adds the sum of ``value`` up to and including each row, in the exact number type ``kind``."""
+        values = rows.withColumn(name, value.cast(kind))
         return self._scan(values, name, F.sum(name), F.sum, frame_end=Window.currentRow)
 
     def _last_in_slice(self, name: str) -> Column:

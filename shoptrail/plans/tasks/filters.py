@@ -10,7 +10,7 @@ from shoptrail.operators.skew import Lane, SessionLanes
 from shoptrail.plans.tasks.analysis import Analysis, across_tasks
 from shoptrail.schemas import ACTION_COLUMNS
 from shoptrail.sources.tables import read_log, read_tasks, read_users
-from shoptrail.sources.tasks import decode_tasks, find_task, task_id_frame
+from shoptrail.sources.tasks import Task, decode_tasks, find_task, task_id_frame
 
 SELECTED_COLUMNS = ("task_id", "session_id", "user_id", "visit_length", "step_length")
 
@@ -30,16 +30,22 @@ def actions_in_date_range(spark: SparkSession, source: str, task_id: int | None
     return Selection([find_task(read_tasks(spark, source), task_id)]).in_any_range(read_log(spark, source))
 
 
-def filtered_session_actions(spark: SparkSession, source: str, task_id: int | None = None) -> DataFrame:
-    """All in-range actions of a task's passing sessions, unchanged, as the base for further analysis."""
-    selection = Selection([find_task(read_tasks(spark, source), task_id)])
-    log, users = selection.in_any_range(read_log(spark, source)), read_users(spark, source)
+def actions_of_task(log: DataFrame, users: DataFrame, task: Task) -> DataFrame:
+    """The in-range log rows of a task's passing sessions."""
+    selection = Selection([task])
+    log = selection.in_any_range(log)
 
     def of_passing_sessions(rows: DataFrame, lane: Lane) -> DataFrame:
         passing = selection.passing(selection.sessions(rows), users)
         return selection.actions(rows, passing.select("task_id", *SESSION_KEY), lane.join)
 
-    actions = SessionLanes(log).run(log, of_passing_sessions)
+    return SessionLanes(log).run(log, of_passing_sessions)
+
+
+def filtered_session_actions(spark: SparkSession, source: str, task_id: int | None = None) -> DataFrame:
+    """All in-range actions of a task's passing sessions, unchanged, as the base for further analysis."""
+    task = find_task(read_tasks(spark, source), task_id)
+    actions = actions_of_task(read_log(spark, source), read_users(spark, source), task)
     return actions.select("task_id", F.col("date").alias("log_date"), *ACTION_COLUMNS)
 
 

@@ -1,37 +1,20 @@
--- uses: log_and_feed, runnable_tasks, task_figures
-WITH complete AS (
-  SELECT task_id, log_and_feed.*
-  FROM log_and_feed JOIN runnable_tasks ON date BETWEEN start_date::VARCHAR AND end_date::VARCHAR
-  WHERE session_id IS NOT NULL
-), passing_now AS (
-  SELECT task_id, session_id
-  FROM (
-    SELECT task_id, session_id, min(user_id) AS user_id,
-      list_distinct(list(keyword)) AS searched, list_distinct(list(click_category_id)) AS clicked
-    FROM complete
-    GROUP BY ALL
-  ) JOIN user_info u USING (user_id) JOIN runnable_tasks t USING (task_id)
-  WHERE (start_age + end_age IS NULL OR age BETWEEN start_age AND end_age)
-    AND (professionals IS NULL OR list_contains(professionals, professional))
-    AND (cities IS NULL OR list_contains(cities, city))
-    AND (t.sex IS NULL OR t.sex = u.sex)
-    AND (keywords IS NULL OR list_has_any(keywords, searched))
-    AND (category_ids IS NULL OR list_has_any(category_ids, clicked))
-), ranked AS (
+-- uses: task_actions_with_feed, passing_sessions_with_feed, task_figures
+WITH ranked AS (
   SELECT task_id, category_id, row_number() OVER (
       PARTITION BY task_id
       ORDER BY count_if(kind = 'click') DESC, count_if(kind = 'order') DESC, count_if(kind = 'pay') DESC, category_id
     ) AS place
   FROM (
-    SELECT task_id, unnest(mentioned, recursive := true) FROM complete SEMI JOIN passing_now USING (task_id, session_id)
+    SELECT task_id, unnest(mentioned, recursive := true)
+    FROM task_actions_with_feed SEMI JOIN passing_sessions_with_feed USING (task_id, session_id)
   )
   GROUP BY task_id, category_id
 )
 SELECT task_id,
-  (SELECT count(message_id) FROM complete r WHERE r.task_id = t.task_id) AS late_actions,
-  (SELECT count(message_id) > 0 FROM complete r WHERE r.task_id = t.task_id) AS stale,
+  (SELECT count(message_id) FROM task_actions_with_feed r WHERE r.task_id = t.task_id) AS late_actions,
+  (SELECT count(message_id) > 0 FROM task_actions_with_feed r WHERE r.task_id = t.task_id) AS stale,
   session_count AS sessions_before,
-  (SELECT count(*) FROM passing_now r WHERE r.task_id = t.task_id) AS sessions_after,
+  (SELECT count(*) FROM passing_sessions_with_feed r WHERE r.task_id = t.task_id) AS sessions_after,
   top_category_ids AS top_before,
   (SELECT string_agg(category_id, ',' ORDER BY place) FROM ranked r WHERE r.task_id = t.task_id AND place <= 10)
     AS top_after

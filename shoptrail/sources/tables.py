@@ -27,9 +27,9 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it with another type."""
 
 
-def settings_for(source: str) -> dict[str, str]:
-    """What a new session needs in order to find the tables of a source: for catalog tables, the Hive metastore."""
-    return {"spark.sql.catalogImplementation": "hive"} if source.startswith(CATALOG_PREFIX) else {}
+def settings_for(source: str, publishes: bool = False) -> dict[str, str]:
+    """What a new session needs for a job on a source: the Hive metastore, if it reads or publishes catalog tables."""
+    return {"spark.sql.catalogImplementation": "hive"} if publishes or source.startswith(CATALOG_PREFIX) else {}
 
 
 def _catalog_name(source: str, table: str) -> str | None:
@@ -75,9 +75,8 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     if name := _catalog_name(source, table):
         rows = spark.table(name)
         _refuse(table, _mismatches(table, rows.schema))
-        return rows.select(schema.names)
-    path = _checked_path(spark, source, table)
-    rows = spark.read.schema(schema).parquet(path)
+    else:
+        rows = spark.read.schema(schema).parquet(_checked_path(spark, source, table))
     if table == LOG and StructField(LOG_DATE, DateType()) in rows.schema.fields:
         rows = with_prunable_date(rows)
     return rows.select(schema.names)

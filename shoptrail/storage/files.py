@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark reaches."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from contextlib import closing
 from functools import partial
 from urllib.parse import urlparse
@@ -33,6 +33,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files lie below the folder, and their size."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:
@@ -68,6 +73,12 @@ class OwnFolder(Location):
         """Removes the folder now."""
         self._system.delete(self._path, True)
 
+    def remove_all_but(self, spared: Container[str]) -> None:
+        """Removes what this run wrote into the folder, except for the entries whose paths are ``spared``."""
+        for name in self.names():
+            if f"{self.path}/{name}" not in spared:
+                self._system.delete(self._path.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         """Removes the folder when the application ends."""
         self._system.deleteOnExit(self._path)

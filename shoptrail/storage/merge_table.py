@@ -121,6 +121,10 @@ class PartTable(_Table):
         super().__init__(store, name, schema, partition)
         self._merge = merge
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {name for _, folder in self._store.folders(self._name) for name in self._partitions_in(folder)}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
         return self._merged([folder for _, folder in self._store.folders(self._name)], partitions)

@@ -37,12 +37,15 @@ def test_an_unknown_task_ends_with_a_message(shop, capsys):
     assert "Task 404 does not exist" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("source", "catalog"), [("catalog:shop", "hive"), ("/data/shop", None)])
-def test_only_a_catalog_source_asks_for_the_hive_metastore(monkeypatch, source, catalog):
+@pytest.mark.parametrize(
+    ("job", "source", "catalog"),
+    [("run_task", "catalog:shop", "hive"), ("run_task", "/shop", None), ("publish_log_to_catalog", "/shop", "hive")],
+)
+def test_only_jobs_on_catalog_tables_ask_for_the_hive_metastore(monkeypatch, job, source, catalog):
     def report_settings(_, settings):
         raise SystemExit(settings)
 
     monkeypatch.setattr(cli, "open_session", report_settings)
     with pytest.raises(SystemExit) as asked:
-        main(["run_task", source, "--task-id", "1"])
+        main([job, source, "--task-id", "1"])
     assert asked.value.code.get("spark.sql.catalogImplementation") == catalog

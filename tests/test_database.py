@@ -5,14 +5,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.plans.tasks.deployed import run_task_with_database
+from shoptrail.plans.tasks.deployed import deliver_session_detail, run_task_with_database
 from shoptrail.plans.tasks.single import run_task
-from shoptrail.schemas import RESULT_SCHEMAS, TASKS, TOP_CATEGORIES
+from shoptrail.schemas import RESULT_SCHEMAS, SESSION_DETAIL, TASKS, TOP_CATEGORIES
 from shoptrail.sources.database import SETTING_PREFIX, Database
 from shoptrail.sources.tables import small_frame
 from shoptrail.sources.tasks import TaskError
 from shoptrail.storage.files import empty_frame
-from tests.support.compare import assert_matches_definition, rows
+from tests.support.compare import assert_matches_definition, defined, rows
 from tests.support.plans import physical_plan
 from tests.support.results import WORKED_LOG, WORKED_USERS, stored_results
 from tests.support.shop import action, frame, task
@@ -97,3 +97,10 @@ def test_a_task_that_commits_twice_doubles_no_rows(database, one_category, monke
 def test_a_missing_url_is_reported(spark):
     with pytest.raises(ValueError, match="spark.shoptrail.jdbc.url"):
         Database.from_settings(spark)
+
+
+def test_a_delivery_inserts_all_detail_rows_unchanged_and_creates_no_table(spark, database, odd_shop, monkeypatch):
+    monkeypatch.setattr(Database, "create", None)
+    assert_matches_definition(deliver_session_detail(spark, odd_shop), odd_shop, "delivered_top_sessions")
+    assert rows(database.read(SESSION_DETAIL)) == defined(odd_shop, "stored_details")
+    assert table_names(database) == {TASKS, *RESULT_SCHEMAS}

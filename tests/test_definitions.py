@@ -27,16 +27,19 @@ SHARED_DEFINITIONS = {
     "stream_task_top_categories": "top_categories",
 }
 
-# Estimated, learned or iterated results, which have test modules of their own.
+# Results that plain SQL does not state, such as estimated, learned or iterated ones. They have tests of their own.
 INEXACT = [
     *(name for name, job in JOBS.items() if ".estimates." in job.__module__ or ".models." in job.__module__),
+    "compact_action_table",
+    "keyword_spelling_corrections",
     "page_payment_chance",
     "product_click_rank",
     "product_communities",
     "scripted_session_pairs",
     "similar_products",
 ]
-EXACT = [name for name in JOBS if name not in INEXACT and name != "run_task_with_database"]
+NEED_A_DATABASE = ["deliver_session_detail", "run_task_with_database"]
+EXACT = [name for name in JOBS if name not in INEXACT + NEED_A_DATABASE]
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from shoptrail.plans.upkeep.session_table import SessionTable
 from shoptrail.schemas import FEED, LOG
 from shoptrail.storage.files import Location
 from shoptrail.storage.results import TaskTable
-from shoptrail.streaming import feed, live_sessions, live_tasks, orders, windows
+from shoptrail.streaming import blacklist, feed, live_sessions, live_tasks, orders, windows
 from shoptrail.streaming.runner import StreamOptions
 from tests.support.compare import assert_matches_definition, data_files, rows
 from tests.support.odd_shop import odd_tables
@@ -29,6 +29,7 @@ STREAMS = [
     (live_sessions, "stream_session_rollup", "session_rollup"),
     (live_tasks, "stream_task_report", "stream_task_report"),
     (live_tasks, "stream_task_top_categories", "top_categories"),
+    (blacklist, "stream_click_blacklist", "stream_click_blacklist"),
 ]
 
 
@@ -161,3 +162,19 @@ def test_a_live_stream_takes_new_files_until_it_is_stopped(spark, shop, output):
                 query.processAllAvailable()
                 query.stop()
         assert rows(running.result(), "visit_length") == [(60,)]
+
+
+def test_a_late_click_moves_a_block_earlier_and_rejects_clicks_that_were_accepted(spark, shop, output):
+    def click(number, second, category, user_id=1):
+        return message(number, action("s", second, user_id, click_category_id=category))
+
+    first = [click(1, 0, 7), click(2, DAY, 8), click(3, DAY + 1, 8), click(4, DAY + 2, 8), click(5, DAY, 8, None)]
+    source = shop(feed=first)
+    counts = "category_id", "accepted_clicks", "rejected_clicks", "blocked_users"
+    before = blacklist.stream_click_blacklist(spark, source, output, limit=2)
+    assert rows(before, *counts) == [(7, 1, 0, 0), (8, 3, 1, 1)]
+
+    add_file(source, FEED, [first[0], click(6, 5, 7), click(7, 5, 9), click(8, 6, 9), click(9, DAY + 3, 8)])
+    after = blacklist.stream_click_blacklist(spark, source, output, limit=2)
+    assert rows(after, *counts) == [(7, 2, 0, 1), (8, 1, 4, 0), (9, 1, 1, 0)]
+    assert rows(blacklist.ClickBlacklist(spark, output).blocked_users()) == [(1, at(5), 7)]
