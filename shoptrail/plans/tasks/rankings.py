@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_order, is_payment
-from shoptrail.operators.mentions import popularity_order
+from shoptrail.operators.mentions import COUNTS, popularity_order
 from shoptrail.plans.tasks.analysis import SHARED_BY_RANKINGS, Analysis, across_tasks
 
 

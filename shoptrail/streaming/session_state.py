@@ -64,7 +64,8 @@ def session_changes(steps: DataFrame, mentions: DataFrame | None = None) -> Data
         merged = [merge(values) if values else None for merge, values in zip(_FACTS.values(), known, strict=True)]
         after = (*merged, list(counts), *([own[kind] for own in counts.values()] for kind in range(len(COUNTS))))
         state.update(after)
-        yield pd.DataFrame([(1, *after), (-1, *before)] if before else [(1, *after)], dtype=object)
+        versions = [(1, *after), (-1, *before)] if before else [(1, *after)]
+        yield pd.DataFrame(versions, columns=["sign", *_FACTS, *_LISTS], dtype=object)
 
     seconds = {"first_second": to_seconds(F.col("start_time")), "last_second": to_seconds(F.col("end_time"))}
     parts = steps.withColumns(seconds | dict.fromkeys(_LISTS, F.lit(None))).select("session_id", *_FACTS, *_LISTS)
