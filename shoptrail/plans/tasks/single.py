@@ -93,7 +93,11 @@ def run_task(
 
 
 def session_stats_report(
-    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None, typed_log: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    task_id: int | None = None,
+    typed_log: str | None = None,
 ) -> DataFrame:
     """Stores and returns the shares of a task's sessions in nine visit-length and six step-length buckets."""
     return _run(spark, source, output, task_id, [SESSION_STATS], typed_log=typed_log)[SESSION_STATS]
@@ -115,7 +119,11 @@ def session_sample_extract(
 
 
 def top_categories(
-    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None, typed_log: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    task_id: int | None = None,
+    typed_log: str | None = None,
 ) -> DataFrame:
     """Stores and returns the ten categories that a task's sessions clicked, ordered and paid for most."""
     stored = _run(spark, source, output, task_id, [TOP_CATEGORIES], typed_log=typed_log)[TOP_CATEGORIES]
@@ -123,7 +131,11 @@ def top_categories(
 
 
 def top_sessions_per_category(
-    spark: SparkSession, source: str, output: str | None = None, task_id: int | None = None, typed_log: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    task_id: int | None = None,
+    typed_log: str | None = None,
 ) -> DataFrame:
     """Stores and returns the ten sessions with most clicks in each of a task's top ten categories."""
     return leading_sessions(_run(spark, source, output, task_id, [TOP_SESSIONS], typed_log=typed_log)[TOP_SESSIONS])
