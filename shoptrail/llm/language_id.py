@@ -91,6 +91,19 @@ def _log_frequencies(counts: pa.Table, languages: int) -> _Table:
     return _Table(pd.Index(features), scores)
 
 
+def lowest_keys(texts: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of each ``lang`` with the lowest hash ``key``, and their ``rank``.
+
+    A histogram with eight bins for each doubling of the key tells where they lie. So the task that ranks a language
+    reads hardly more than ``count`` rows, however common it is, and under 500 bins per language are broadcast.
+    """
+    binned = texts.withColumn("bin", F.floor(8 * F.log2(F.shiftright("key", 2) + (1 << 61) + 1)))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("bin")) - F.col("count")
+    needed = binned.groupBy("lang", "bin").count().withColumn("needed", before < count).where("needed")
+    contenders = binned.join(F.broadcast(needed), ["lang", "bin"], "left_semi").drop("bin")
+    return top_per_group(contenders, ["lang"], ["key"], count, "rank")
+
+
 def train_language_model(
     docs: DataFrame, bounds: SampleBounds = SampleBounds(), longest_ngram: int = 5
 ) -> LanguageModel:
@@ -101,14 +114,14 @@ def train_language_model(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("key"))
     with scratch_tables(docs.sparkSession) as keep:
-        distinct = labelled.select("lang", "key", F.octet_length("text").alias("bytes")).distinct()
-        lowest = keep(top_per_group(distinct, ["lang"], ["key"], bounds.texts_per_language, "rank"))
-        languages = sorted(lang for (lang,) in lowest.select("lang").distinct().limit(_MAX_LANGUAGES + 1).collect())
+        distinct = keep(labelled.select("lang", "key", F.octet_length("text").alias("bytes")).distinct())
+        languages = sorted(lang for (lang,) in distinct.select("lang").distinct().limit(_MAX_LANGUAGES + 1).collect())
         if len(languages) > _MAX_LANGUAGES:
             raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values")
         if not languages:
             return LanguageModel([], [])
 
+        lowest = keep(lowest_keys(distinct, bounds.texts_per_language))
         bytes_before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("rank")) - F.col("bytes")
         drawn = lowest.withColumn("fits", bytes_before * len(languages) < bounds.total_bytes).where("fits")
         sample = labelled.join(F.broadcast(drawn), ["lang", "key"], "left_semi").distinct()

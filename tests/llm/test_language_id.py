@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import read_documents
-from shoptrail.llm.language_id import SampleBounds, identify_languages, train_language_model
+from shoptrail.llm.language_id import SampleBounds, identify_languages, lowest_keys, train_language_model
 from shoptrail.llm.queries import document_languages
 from tests.llm.support import ODD_ROWS, corpus, prose, text
 from tests.support.compare import rows
@@ -83,3 +83,11 @@ def test_without_labels_nothing_is_determined(spark):
     model = train_language_model(corpus(spark, []))
     assert rows(identify_languages(corpus(spark, [(1, "words")]), model)) == [(1, "und", 0)]
     assert rows(identify_languages(corpus(spark, []), model)) == []
+
+
+def test_the_lowest_keys_of_common_and_rare_languages_are_those_of_a_full_sort(spark):
+    spread = [number * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for number in range(3000)]
+    keys = {"common": spread, "crowded": list(range(-40, 40)), "rare": [2**63 - 1, -(2**63)]}
+    texts = spark.createDataFrame([(lang, key) for lang in keys for key in keys[lang]], "lang string, key long")
+    expected = [(lang, key, rank) for lang in keys for rank, key in enumerate(sorted(keys[lang])[:50], 1)]
+    assert sorted(map(tuple, lowest_keys(texts, 50).select("lang", "key", "rank").collect())) == expected
