@@ -143,6 +143,20 @@ def _aligned_parts(ours: list[int], theirs: list[int], chain: Sequence[Anchor],
     yield Passage(start, end, source_start, source_end, matches)
 
 
+def extended(part: Passage, forwards: Sequence[list[int]], backwards: Sequence[list[int]]) -> Passage:
+    """Aligns onwards from both ends of a part. ``forwards`` has our words and theirs, ``backwards`` both reversed."""
+    ours, theirs = forwards
+    before = extend(*backwards, len(ours) - part.start, len(theirs) - part.source_start, _LOOK_AHEAD)
+    after = extend(*forwards, part.end, part.source_end, _LOOK_AHEAD)
+    return Passage(
+        part.start - before.ours,
+        part.end + after.ours,
+        part.source_start - before.theirs,
+        part.source_end + after.theirs,
+        part.matches + before.matches + after.matches,
+    )
+
+
 def aligned_passages(
     ours: np.ndarray, theirs: np.ndarray, settled: np.ndarray, gap_cost: float, max_gap: int
 ) -> Iterator[Passage]:
@@ -154,12 +168,4 @@ def aligned_passages(
     for chain in best_chains(shared_anchors(ours, theirs), gap_cost):
         for part in _aligned_parts(*forwards, chain, max_gap):
             if not settled[part.start : part.end].all():
-                before = extend(*backwards, len(ours) - part.start, len(theirs) - part.source_start, _LOOK_AHEAD)
-                after = extend(*forwards, part.end, part.source_end, _LOOK_AHEAD)
-                yield Passage(
-                    part.start - before.ours,
-                    part.end + after.ours,
-                    part.source_start - before.theirs,
-                    part.source_end + after.theirs,
-                    part.matches + before.matches + after.matches,
-                )
+                yield extended(part, forwards, backwards)

@@ -6,11 +6,13 @@
    document and from each source, as four-byte hashes; no text is shuffled for that.
 3. For each region and source, shared k-mers are chained in order with gap costs through a Fenwick tree. The words
    between and around the anchors of a chain are then aligned.
+4. A seed's source may hold only a fragment of a passage. So every *window* of a passage's least length that is still
+   unsettled is looked up in the whole corpus, and extended along its own lowest holder. No exact repeat is missed.
 
 A *word* is a run of characters other than ASCII white space, compared exactly.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -18,18 +20,20 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import per_text, small_batches, small_slices, text_or_empty, whole_groups
+from shoptrail.llm.batches import per_text, share, small_batches, small_slices, text_or_empty, whole_groups
 from shoptrail.llm.corpus import broadcast_if_few
 from shoptrail.llm.kernels.arrays import bounds_of, pack, ranges, reduce_runs, scramble
-from shoptrail.llm.kernels.chaining import aligned_passages, minimizers
-from shoptrail.llm.kernels.words import split_words, window_hashes
+from shoptrail.llm.kernels.chaining import Passage, aligned_passages, extended, minimizers
+from shoptrail.llm.kernels.words import ngram_starts, split_words, window_hashes
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 _PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_matches")
+_WINDOWS = "doc_id long, seed long, position int"
+_FILTER_SLOTS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -83,16 +87,19 @@ def _seeds(batches: Iterable[pa.RecordBatch], settings: PassageSettings) -> Iter
         yield pa.record_batch({"doc_id": batch["doc_id"].take(text), **found}).filter(long_enough)
 
 
-def _excerpt_requests(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
+def _sources(seeds: DataFrame) -> DataFrame:
+    """The lowest ``holder`` of each seed that occurs more than once, and its earliest place there."""
+    origin = F.min("doc_id").alias("holder"), F.min_by("position", "doc_id").alias("held_at")
+    sources = seeds.groupBy("seed").agg(*origin, F.count("*").alias("documents"))
+    return sources.where(F.col("documents") > 1).drop("documents")
+
+
+def _excerpt_requests(matches: DataFrame, seed_words: int, reach: int, *further: Column) -> DataFrame:
     """For each region, the words ``start`` to ``end`` that are needed from each ``holder``: its own document, and
     each source. ``first`` and ``last`` are the positions in the document of the outermost seeds that they share.
     """
-    origin = F.min("doc_id").alias("holder"), F.min_by("position", "doc_id").alias("held_at")
-    sources = seeds.where("earliest").groupBy("seed").agg(*origin, F.count("*").alias("documents"))
-    matches = lookup_join(seeds.drop("earliest"), sources.where(F.col("documents") > 1).drop("documents"), ["seed"])
-
     position, along = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
-    near = position - F.lag(position).over(along) <= 2 * settings.reach + settings.seed_words
+    near = position - F.lag(position).over(along) <= 2 * reach + seed_words
     both_sides = F.array(
         F.struct(F.col("doc_id").alias("holder"), position.alias("held_at")), F.struct("holder", "held_at")
     )
@@ -108,8 +115,9 @@ def _excerpt_requests(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
             F.count("*").alias("n_seeds"),
             F.min(position).alias("first"),
             F.max(position).alias("last"),
-            F.greatest(F.min("held_at") - settings.reach, F.lit(0)).alias("start"),
-            (held_until + settings.seed_words + settings.reach).alias("end"),
+            F.greatest(F.min("held_at") - reach, F.lit(0)).alias("start"),
+            (held_until + seed_words + reach).alias("end"),
+            *further,
         )
     )
 
@@ -119,7 +127,19 @@ def _packed_words(texts: pa.Array) -> pa.BinaryArray:
     return pack(words.hashes().astype("<u4"), words.bounds)
 
 
-def _passages_of_region(own: dict, sources: Iterable[dict], settings: PassageSettings) -> Iterator[tuple[int, ...]]:
+def _with_words(rows: DataFrame, texts: DataFrame, key: str, keep: Keep) -> DataFrame:
+    """Adds to stored rows the hashed ``words`` of the document that ``key`` names."""
+    named = broadcast_if_few(keep(rows.select(key).distinct()))
+    needed = texts.withColumnRenamed("doc_id", key).join(named, key, "left_semi")
+    return lookup_join(rows, needed.select(key, per_text(_packed_words, "binary").alias("words")), [key])
+
+
+def _passage_row(own: dict, source: dict, found: Passage) -> tuple[int, ...]:
+    there = source["holder"], source["start"] + found.source_start, source["start"] + found.source_end
+    return own["doc_id"], own["start"] + found.start, own["start"] + found.end, *there, found.matches
+
+
+def _chain_seeds(own: dict, sources: Iterable[dict], settings: PassageSettings) -> Iterator[tuple[int, ...]]:
     """Tries the sources in turn, leaving out those whose seeds lie in a passage that is already found."""
     ours, offset = np.frombuffer(own["words"], "<u4"), own["start"]
     settled = np.zeros(len(ours), bool)
@@ -130,19 +150,96 @@ def _passages_of_region(own: dict, sources: Iterable[dict], settings: PassageSet
         for found in aligned_passages(ours, theirs, settled, settings.gap_cost, settings.max_gap):
             if found.end - found.start >= settings.min_words and found.matches >= settings.min_matches:
                 settled[found.start : found.end] = True
-                there = source["holder"], source["start"] + found.source_start, source["start"] + found.source_end
-                yield own["doc_id"], offset + found.start, offset + found.end, *there, found.matches
+                yield _passage_row(own, source, found)
 
 
-def _align_regions(batches: Iterable[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    for regions in whole_groups(small_batches(batches, "words"), ["doc_id", "region"]):
-        found = [
-            passage
-            for _, excerpts in groupby(regions.to_pylist(), itemgetter("doc_id", "region"))
-            for passage in _passages_of_region(next(excerpts), excerpts, settings)
-        ]
-        columns = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
-        yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
+def _extend_windows(own: dict, sources: Iterable[dict], settings: PassageSettings) -> Iterator[tuple[int, ...]]:
+    """Makes a passage of each repeated window, unless it lies in those that are already made."""
+    ours, size = np.frombuffer(own["words"], "<u4").tolist(), settings.min_words
+    settled, ours_reversed = np.zeros(len(ours), bool), ours[::-1]
+    for source in sources:
+        theirs = np.frombuffer(source["words"], "<u4").tolist()
+        backwards = ours_reversed, theirs[::-1]
+        for window in source["windows"]:
+            here, there = window["position"] - own["start"], window["held_at"] - source["start"]
+            if not settled[here : here + size].all():
+                found = extended(Passage(here, here + size, there, there + size, size), (ours, theirs), backwards)
+                if found.matches >= settings.min_matches:
+                    settled[found.start : found.end] = True
+                    yield _passage_row(own, source, found)
+
+
+def _align_regions(requests: DataFrame, texts: DataFrame, passages_of: Callable, keep: Keep) -> DataFrame:
+    """The passages that ``passages_of`` finds between each region's own excerpt and those of its sources."""
+
+    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for regions in whole_groups(small_batches(batches, "words"), ["doc_id", "region"]):
+            found = [
+                passage
+                for _, excerpts in groupby(regions.to_pylist(), itemgetter("doc_id", "region"))
+                for passage in passages_of(next(excerpts), excerpts)
+            ]
+            columns = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
+            yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
+
+    excerpt = F.substring("words", 4 * F.col("start") + 1, 4 * (F.col("end") - F.col("start")))
+    return (
+        _with_words(requests, texts, "holder", keep)
+        .withColumn("words", excerpt)
+        .repartition("doc_id", "region")
+        .sortWithinPartitions("doc_id", "region", F.col("holder") != F.col("doc_id"), F.desc("n_seeds"), "holder")
+        .mapInArrow(align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
+    )
+
+
+def _covered(spans: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """How many of the words before each position lie in a span of their text."""
+    text, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
+    depth = np.zeros(bounds[-1] + 1, np.int64)
+    for edge, step in ("start", 1), ("end", -1):
+        np.add.at(depth, np.minimum(bounds[text] + flat.field(edge).to_numpy(), bounds[text + 1]), step)
+    return bounds_of(np.cumsum(depth) > 0)
+
+
+def _windows(batches: Iterable[pa.RecordBatch], size: int, choose: Callable) -> Iterator[pa.RecordBatch]:
+    """The hash and position of those windows of ``size`` words whose starts ``choose`` returns."""
+    for batch in small_batches(batches):
+        words = split_words(batch["text"])
+        hashes = scramble(window_hashes(words.hashes(), size)).view(np.int64)
+        starts = choose(batch, words.bounds, hashes, ngram_starts(words.bounds, size)[0])
+        text = np.searchsorted(words.bounds, starts, "right") - 1
+        position = (starts - words.bounds[text]).astype(np.int32)
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(text), "seed": hashes[starts], "position": position})
+
+
+def _unsettled_windows(texts: DataFrame, seeded: DataFrame, found: DataFrame, size: int, keep: Keep) -> DataFrame:
+    """The windows that lie in the ``seeded`` spans and have a word outside the passages ``found``."""
+
+    def spans(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+
+    def unsettled(batch: pa.RecordBatch, bounds: np.ndarray, _: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        inside, settled = _covered(batch["seeded"], bounds), _covered(batch["found"], bounds)
+        ends = starts + size
+        return starts[(inside[ends] - inside[starts] == size) & (settled[ends] - settled[starts] < size)]
+
+    marks = broadcast_if_few(keep(spans(seeded, "seeded").join(spans(found, "found"), "doc_id", "left")))
+    marked = texts.join(marks, "doc_id").select("doc_id", "seeded", "found", text_or_empty())
+    return keep(marked.mapInArrow(partial(_windows, size=size, choose=unsettled), _WINDOWS))
+
+
+def _window_matches(texts: DataFrame, sought: DataFrame, size: int) -> DataFrame:
+    """Joins windows to their lowest holder in the corpus. A filter of fixed size keeps most others from the shuffle."""
+    marked = np.zeros(_FILTER_SLOTS, bool)
+    marked[sought.select(F.pmod("seed", F.lit(_FILTER_SLOTS))).distinct().toArrow()[0].to_numpy()] = True
+    wanted = share(texts.sparkSession, marked)
+
+    def earliest(_: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        starts = starts[wanted.value[hashes[starts] & (_FILTER_SLOTS - 1)]]
+        return starts[np.unique(hashes[starts] + np.searchsorted(bounds, starts, "right"), return_index=True)[1]]
+
+    held = texts.select("doc_id", text_or_empty()).mapInArrow(partial(_windows, size=size, choose=earliest), _WINDOWS)
+    return lookup_join(sought, _sources(held), ["seed"])
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -161,20 +258,18 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
             seeds = texts.select("doc_id", text_or_empty()).mapInArrow(
                 partial(_seeds, settings=settings), "doc_id long, seed long, position int, earliest boolean"
             )
-            requests = keep(_excerpt_requests(keep_briefly(seeds), settings))
-
-        holders = broadcast_if_few(keep(requests.select("holder").distinct()))
-        needed = texts.withColumnRenamed("doc_id", "holder").join(holders, "holder", "left_semi")
-        words = needed.select("holder", per_text(_packed_words, "binary").alias("words"))
-        excerpt = F.substring("words", 4 * F.col("start") + 1, 4 * (F.col("end") - F.col("start")))
-        regions = (
-            lookup_join(requests, words, ["holder"])
-            .withColumn("words", excerpt)
-            .repartition("doc_id", "region")
-            .sortWithinPartitions("doc_id", "region", F.col("holder") != F.col("doc_id"), F.desc("n_seeds"), "holder")
-        )
-        schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
-        return materialize(regions.mapInArrow(partial(_align_regions, settings=settings), schema))
+            seeds = keep_briefly(seeds)
+            matches = lookup_join(seeds.drop("earliest"), _sources(seeds.where("earliest")), ["seed"])
+            requests = keep(_excerpt_requests(matches, settings.seed_words, settings.reach))
+        seeded = requests.where(F.col("holder") == F.col("doc_id"))
+        chained = keep(_align_regions(requests, texts, partial(_chain_seeds, settings=settings), keep))
+
+        size = settings.min_words
+        repeats = _window_matches(texts, _unsettled_windows(texts, seeded, chained, size, keep), size)
+        windows = F.sort_array(F.collect_list(F.struct("position", "held_at"))).alias("windows")
+        requests = keep(_excerpt_requests(repeats, size, settings.reach, windows))
+        exact = _align_regions(requests, texts, partial(_extend_windows, settings=settings), keep)
+        return materialize(chained.union(exact))
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:

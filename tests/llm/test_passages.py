@@ -67,6 +67,13 @@ def test_exact_fuzzy_and_reordered_passages_are_found_and_removed(spark):
     assert rows(remove_passages(docs, passages)) == rows(corpus(spark, [row[::2] for row in changed] + same))
 
 
+def test_a_passage_whose_fragments_lie_in_lower_documents_is_found(spark):
+    fragments = [OTHER[:39], OTHER[11:50], OTHER[21:], ["la"] * 25]
+    wholes = [OTHER, OTHER, ["la"] * 109, ["la"] * 109]
+    given = [(at, text(prose(200 + at, 30), part, prose(300 + at, 30))) for at, part in enumerate(fragments + wholes)]
+    assert rows(repeated_passages(corpus(spark, given))) == [(5, 30, 90, 4, 30, 90, 60), (7, 30, 139, 6, 30, 139, 109)]
+
+
 def test_a_passage_in_most_documents_and_stuttering_copies_stay_linear(spark):
     hot = [(number, text(prose(1000 + number, number % 7), OTHER)) for number in range(400)]
     stutters = [(500 + number, text(["la"] * 20_000, ["di", "da"] * 5000)) for number in range(2)]
