@@ -10,7 +10,7 @@ from shoptrail.llm.kernels.alignment import bridge, extend
 from shoptrail.llm.kernels.arrays import equal_runs
 from shoptrail.llm.kernels.words import ngram_starts, window_hashes
 
-# Within a pair of excerpts, matches can be much shorter than the seeds that single the pair out of a corpus.
+# Ten edits in 50 words always leave so many in a row.
 ANCHOR_WORDS = 4
 _LOOK_AHEAD = 8
 
@@ -55,6 +55,13 @@ def minimizers(kmers: np.ndarray, word_bounds: np.ndarray, kmer_words: int, wind
     return found[equal_runs(kmers[found], text_start, (found - text_start) // window)[:-1]]
 
 
+def common_words(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """How many words can be paired with an equal one of the other side. No alignment has more matches."""
+    ours, theirs = np.sort(ours), np.sort(theirs)
+    occurrence = np.arange(len(ours)) - ours.searchsorted(ours)
+    return np.count_nonzero(occurrence < theirs.searchsorted(ours, "right") - theirs.searchsorted(ours))
+
+
 def shared_anchors(ours: np.ndarray, theirs: np.ndarray) -> list[Anchor]:
     """The runs of shared k-mers, in our order. The n-th occurrence of a k-mer on our side is matched with the n-th
     on theirs, starting over if they have fewer, so that repetitive texts do not make quadratically many anchors.

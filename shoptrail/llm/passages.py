@@ -1,7 +1,7 @@
 """Finds and removes passages that repeat, exactly or with edits, what a document with a lower id has.
 
-1. A document's *seeds* are its minimizer k-mers and its two ends. A seed is joined to its *source*, the lowest
-   document that has it, so a passage in a million documents makes a million matches and not their square.
+1. A document's *seeds* are all its k-mers of a few words. A seed is joined to its *source*, the lowest document
+   that has it, so a passage in a million documents makes a million matches and not their square.
 2. A document's matches that lie close together form a *region*. The words around them are fetched from the
    document and from each source, as four-byte hashes; no text is shuffled for that.
 3. For each region and source, shared k-mers are chained in order with gap costs through a Fenwick tree. The words
@@ -25,15 +25,19 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import per_text, share, small_batches, small_slices, text_or_empty, whole_groups
 from shoptrail.llm.corpus import broadcast_if_few
-from shoptrail.llm.kernels.arrays import bounds_of, pack, ranges, reduce_runs, scramble
-from shoptrail.llm.kernels.chaining import Passage, aligned_passages, extended, minimizers
+from shoptrail.llm.kernels.arrays import bounds_of, owners, pack, ranges, reduce_runs, scramble
+from shoptrail.llm.kernels.chaining import Passage, aligned_passages, common_words, extended, minimizers
 from shoptrail.llm.kernels.words import ngram_starts, split_words, window_hashes
+from shoptrail.llm.seeding import SEED, match_seeds
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 _PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_matches")
 _WINDOWS = "doc_id long, seed long, position int"
-_FILTER_SLOTS = 1 << 23
+
+# A blocked Bloom filter: a hash's low bits name a 64-bit slot, and each further six name a bit in it.
+_FILTER_SLOTS = 1 << 20
+_FILTER_SHIFTS = range(20, 56, 6)
 
 
 @dataclass(frozen=True)
@@ -41,16 +45,17 @@ class PassageSettings:
     """A passage has ``min_words``, of which ``min_matches`` are aligned with equal words of its source, and nowhere
     differs from it for more than ``max_gap`` words. A chain pays ``gap_cost`` per word that it skips on either side.
 
-    A seed is the lowest of ``seed_window`` consecutive k-mers of ``seed_words``, so by default any 19 equal words in
-    a row share one. A passage is followed for ``reach`` words beyond its outermost seeds.
+    A seed is the lowest of ``seed_window`` consecutive k-mers of ``seed_words``. By default that is every run of four
+    words, and ten edits in 50 words always leave one. A passage is followed for ``reach`` words beyond its outermost
+    seeds.
     """
 
     min_words: int = 50
     min_matches: int = 40
     max_gap: int = 16
     gap_cost: float = 0.25
-    seed_words: int = 8
-    seed_window: int = 12
+    seed_words: int = 4
+    seed_window: int = 1
     reach: int = 64
 
 
@@ -61,30 +66,15 @@ def _one_text_per_id(docs: DataFrame, keep: Keep) -> DataFrame:
     return keep(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
 
 
-def _end_seeds(kmers: np.ndarray, bounds: np.ndarray, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the first and the last ``min_words`` of each text, placed at its outermost k-mers.
-
-    They lead a copy to its original where the minimizers lead elsewhere, as they do in a common header or footer.
-    """
-    long, inner = np.diff(bounds) >= settings.min_words, np.arange(settings.min_words - settings.seed_words + 1)
-    first, last = bounds[:-1][long], bounds[1:][long] - settings.seed_words
-    spanned = np.concatenate([first[:, None] + inner, last[:, None] - inner])
-    return spanned[:, 0], kmers[spanned] @ (2 * inner + 1).view(np.uint64)
-
-
-def _seeds(batches: Iterable[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        words = split_words(batch["text"])
-        kmers = scramble(window_hashes(words.hashes(), settings.seed_words))
-        lowest = minimizers(kmers, words.bounds, settings.seed_words, settings.seed_window)
-        ends, end_seeds = _end_seeds(kmers, words.bounds, settings)
-        chosen, seeds = np.concatenate([lowest, ends]), np.concatenate([kmers[lowest], end_seeds]).view(np.int64)
-        text = np.searchsorted(words.bounds, chosen, "right") - 1
-        earliest = np.zeros(len(seeds), bool)
-        earliest[np.unique(seeds + text, return_index=True)[1]] = True
-        found = {"seed": seeds, "position": (chosen - words.bounds[text]).astype(np.int32), "earliest": earliest}
-        long_enough = words.counts()[text] >= settings.min_matches
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(text), **found}).filter(long_enough)
+def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
+    words = split_words(batch["text"])
+    kmers = scramble(window_hashes(words.hashes(), settings.seed_words))
+    chosen, text = minimizers(kmers, words.bounds, settings.seed_words, settings.seed_window), owners(words.counts())
+    chosen = chosen[words.counts()[text[chosen]] >= settings.min_matches]
+    seeds, text = np.empty(len(chosen), SEED), text[chosen]
+    seeds["seed"], seeds["position"] = kmers[chosen], chosen - words.bounds[text]
+    seeds["doc_id"] = batch["doc_id"].to_numpy()[text]
+    return seeds
 
 
 def _sources(seeds: DataFrame) -> DataFrame:
@@ -94,26 +84,21 @@ def _sources(seeds: DataFrame) -> DataFrame:
     return sources.where(F.col("documents") > 1).drop("documents")
 
 
-def _excerpt_requests(matches: DataFrame, seed_words: int, reach: int, *further: Column) -> DataFrame:
-    """For each region, the words ``start`` to ``end`` that are needed from each ``holder``: its own document, and
-    each source. ``first`` and ``last`` are the positions in the document of the outermost seeds that they share.
+def _clusters(matches: DataFrame, seed_words: int, reach: int, *further: Column) -> DataFrame:
+    """A document's matches with one ``holder`` that lie close together, from its position ``first`` to ``last``,
+    and the words ``start`` to ``end`` that are needed from that holder.
     """
-    position, along = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
+    position, along = F.col("position"), Window.partitionBy("doc_id", "holder").orderBy("position")
     near = position - F.lag(position).over(along) <= 2 * reach + seed_words
-    both_sides = F.array(
-        F.struct(F.col("doc_id").alias("holder"), position.alias("held_at")), F.struct("holder", "held_at")
-    )
     # Of a seed that recurs in its source only the earliest place is known, so the source may go on for longer.
     held_until = F.greatest(F.max("held_at"), F.min("held_at") + F.max(position) - F.min(position))
     return (
         matches.where(F.col("doc_id") != F.col("holder"))
         .withColumn("opens", F.when(near, None).otherwise(position))
-        .withColumn("region", F.max("opens").over(along))
-        .select("doc_id", "region", "position", F.inline(both_sides))
-        .groupBy("doc_id", "region", "holder")
+        .withColumn("first", F.max("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "holder", "first")
         .agg(
             F.count("*").alias("n_seeds"),
-            F.min(position).alias("first"),
             F.max(position).alias("last"),
             F.greatest(F.min("held_at") - reach, F.lit(0)).alias("start"),
             (held_until + seed_words + reach).alias("end"),
@@ -122,6 +107,37 @@ def _excerpt_requests(matches: DataFrame, seed_words: int, reach: int, *further:
     )
 
 
+def _in_regions(clusters: DataFrame, gap: int) -> DataFrame:
+    """Gives the same ``region`` to clusters of a document that lie at most ``gap`` positions apart."""
+    first, along = F.col("first"), Window.partitionBy("doc_id").orderBy("first")
+    near = first - F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1)) <= gap
+    opened = clusters.withColumn("region", F.when(near, None).otherwise(first))
+    return opened.withColumn("region", F.max("region").over(along))
+
+
+def _region_spans(regions: DataFrame, seed_words: int, margin: int) -> DataFrame:
+    """The words ``start`` to ``end`` of each region in its own document, with a margin around its ``n_seeds``."""
+    return regions.groupBy("doc_id", "region").agg(
+        F.sum("n_seeds").alias("n_seeds"),
+        F.greatest(F.min("first") - margin, F.lit(0)).alias("start"),
+        (F.max("last") + seed_words + margin).alias("end"),
+    )
+
+
+def _excerpt_requests(clusters: DataFrame, seed_words: int, reach: int) -> DataFrame:
+    """For each region, the words that are needed from each ``holder``: its own document, and each source."""
+    regions = _in_regions(clusters, 2 * reach + seed_words)
+    own = _region_spans(regions, seed_words, reach).withColumn("holder", F.col("doc_id"))
+    return regions.unionByName(own, allowMissingColumns=True)
+
+
+def _seeded_spans(clusters: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Spans that hold every exactly repeated window, as all seeds of such a window have a source."""
+    step = 2 * settings.seed_window - 1
+    spans = _region_spans(_in_regions(clusters, step), settings.seed_words, 2 * (step - 1))
+    return spans.where((F.col("n_seeds") + 4) * step > settings.min_words - settings.seed_words)
+
+
 def _packed_words(texts: pa.Array) -> pa.BinaryArray:
     words = split_words(texts)
     return pack(words.hashes().astype("<u4"), words.bounds)
@@ -134,9 +150,9 @@ def _with_words(rows: DataFrame, texts: DataFrame, key: str, keep: Keep) -> Data
     return lookup_join(rows, needed.select(key, per_text(_packed_words, "binary").alias("words")), [key])
 
 
-def _passage_row(own: dict, source: dict, found: Passage) -> tuple[int, ...]:
+def _passage_row(offset: int, source: dict, found: Passage) -> tuple[int, ...]:
     there = source["holder"], source["start"] + found.source_start, source["start"] + found.source_end
-    return own["doc_id"], own["start"] + found.start, own["start"] + found.end, *there, found.matches
+    return source["doc_id"], offset + found.start, offset + found.end, *there, found.matches
 
 
 def _chain_seeds(own: dict, sources: Iterable[dict], settings: PassageSettings) -> Iterator[tuple[int, ...]]:
@@ -144,13 +160,15 @@ def _chain_seeds(own: dict, sources: Iterable[dict], settings: PassageSettings)
     ours, offset = np.frombuffer(own["words"], "<u4"), own["start"]
     settled = np.zeros(len(ours), bool)
     for source in sources:
-        if settled[source["first"] - offset : source["last"] - offset + settings.seed_words].all():
-            continue
+        first, after = source["first"] - offset, source["last"] - offset + settings.seed_words
+        near = slice(max(first - settings.reach, 0), after + settings.reach)
         theirs = np.frombuffer(source["words"], "<u4")
-        for found in aligned_passages(ours, theirs, settled, settings.gap_cost, settings.max_gap):
+        if settled[first:after].all() or common_words(ours[near], theirs) < settings.min_matches:
+            continue
+        for found in aligned_passages(ours[near], theirs, settled[near], settings.gap_cost, settings.max_gap):
             if found.end - found.start >= settings.min_words and found.matches >= settings.min_matches:
-                settled[found.start : found.end] = True
-                yield _passage_row(own, source, found)
+                settled[near][found.start : found.end] = True
+                yield _passage_row(offset + near.start, source, found)
 
 
 def _extend_windows(own: dict, sources: Iterable[dict], settings: PassageSettings) -> Iterator[tuple[int, ...]]:
@@ -166,7 +184,7 @@ def _extend_windows(own: dict, sources: Iterable[dict], settings: PassageSetting
                 found = extended(Passage(here, here + size, there, there + size, size), (ours, theirs), backwards)
                 if found.matches >= settings.min_matches:
                     settled[found.start : found.end] = True
-                    yield _passage_row(own, source, found)
+                    yield _passage_row(own["start"], source, found)
 
 
 def _align_regions(requests: DataFrame, texts: DataFrame, passages_of: Callable, keep: Keep) -> DataFrame:
@@ -183,11 +201,12 @@ def _align_regions(requests: DataFrame, texts: DataFrame, passages_of: Callable,
             yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
 
     excerpt = F.substring("words", 4 * F.col("start") + 1, 4 * (F.col("end") - F.col("start")))
+    own_then_best = F.col("holder") != F.col("doc_id"), F.desc("n_seeds"), "holder", "first"
     return (
         _with_words(requests, texts, "holder", keep)
         .withColumn("words", excerpt)
         .repartition("doc_id", "region")
-        .sortWithinPartitions("doc_id", "region", F.col("holder") != F.col("doc_id"), F.desc("n_seeds"), "holder")
+        .sortWithinPartitions("doc_id", "region", *own_then_best)
         .mapInArrow(align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
     )
 
@@ -230,12 +249,16 @@ def _unsettled_windows(texts: DataFrame, seeded: DataFrame, found: DataFrame, si
 
 def _window_matches(texts: DataFrame, sought: DataFrame, size: int) -> DataFrame:
     """Joins windows to their lowest holder in the corpus. A filter of fixed size keeps most others from the shuffle."""
-    marked = np.zeros(_FILTER_SLOTS, bool)
-    marked[sought.select(F.pmod("seed", F.lit(_FILTER_SLOTS))).distinct().toArrow()[0].to_numpy()] = True
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+    slots = sought.groupBy(F.pmod("seed", F.lit(_FILTER_SLOTS))).agg(F.bit_or(bits)).toArrow()
+    marked = np.zeros(_FILTER_SLOTS, np.int64)
+    marked[slots[0].to_numpy()] = slots[1].to_numpy()
     wanted = share(texts.sparkSession, marked)
 
     def earliest(_: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        starts = starts[wanted.value[hashes[starts] & (_FILTER_SLOTS - 1)]]
+        for shift in _FILTER_SHIFTS:
+            left = hashes[starts]
+            starts = starts[(wanted.value[left & (_FILTER_SLOTS - 1)] >> (left >> shift & 63)) & 1 == 1]
         return starts[np.unique(hashes[starts] + np.searchsorted(bounds, starts, "right"), return_index=True)[1]]
 
     held = texts.select("doc_id", text_or_empty()).mapInArrow(partial(_windows, size=size, choose=earliest), _WINDOWS)
@@ -250,24 +273,22 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     reported. Passages of a document may overlap; of several sources, the one with most seeds is tried first, then
     the lowest. Null and empty texts have no passages, and texts of any length are searched whole. Rows without an
     id take no part. Rows that share an id count as one document, with the greatest of their texts.
+
+    Every exact repeat is covered. An edited copy is compared with the lowest holder of each of its seeds, so it is
+    missed if all the seeds that it shares with its original also occur in still lower documents without the passage.
     """
     spark = docs.sparkSession
     with scratch_tables(spark) as keep:
         texts = _one_text_per_id(docs, keep)
-        with scratch_tables(spark) as keep_briefly:
-            seeds = texts.select("doc_id", text_or_empty()).mapInArrow(
-                partial(_seeds, settings=settings), "doc_id long, seed long, position int, earliest boolean"
-            )
-            seeds = keep_briefly(seeds)
-            matches = lookup_join(seeds.drop("earliest"), _sources(seeds.where("earliest")), ["seed"])
-            requests = keep(_excerpt_requests(matches, settings.seed_words, settings.reach))
-        seeded = requests.where(F.col("holder") == F.col("doc_id"))
+        matches = match_seeds(texts.select("doc_id", text_or_empty()), partial(_seeds, settings=settings))
+        clusters = keep(_clusters(matches, settings.seed_words, settings.reach))
+        requests = keep(_excerpt_requests(clusters, settings.seed_words, settings.reach))
         chained = keep(_align_regions(requests, texts, partial(_chain_seeds, settings=settings), keep))
 
-        size = settings.min_words
+        size, seeded = settings.min_words, _seeded_spans(clusters, settings)
         repeats = _window_matches(texts, _unsettled_windows(texts, seeded, chained, size, keep), size)
         windows = F.sort_array(F.collect_list(F.struct("position", "held_at"))).alias("windows")
-        requests = keep(_excerpt_requests(repeats, size, settings.reach, windows))
+        requests = keep(_excerpt_requests(keep(_clusters(repeats, size, settings.reach, windows)), size, settings.reach))
         exact = _align_regions(requests, texts, partial(_extend_windows, settings=settings), keep)
         return materialize(chained.union(exact))
 

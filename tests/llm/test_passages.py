@@ -12,7 +12,7 @@ from shoptrail.llm.kernels.arrays import scramble
 from shoptrail.llm.kernels.chaining import ANCHOR_WORDS, Anchor, chain_scores, minimizers
 from shoptrail.llm.passages import remove_passages, repeated_passages
 from shoptrail.llm.queries import chained_passages
-from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, prose, text, words_of
+from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, prose, text, words_of
 from tests.support.compare import rows
 
 SHARED, OTHER = prose(1, 120), prose(2, 60)
@@ -74,13 +74,29 @@ def test_a_passage_whose_fragments_lie_in_lower_documents_is_found(spark):
     assert rows(repeated_passages(corpus(spark, given))) == [(5, 30, 90, 4, 30, 90, 60), (7, 30, 139, 6, 30, 139, 109)]
 
 
+def test_evenly_and_randomly_edited_passages_are_found(spark):
+    originals = [prose(400 + number, 64) for number in range(40)]
+    evenly = [
+        ["changed" if place % (5 + number % 6) == 4 else word for place, word in enumerate(words)]
+        for number, words in enumerate(originals[:18])
+    ]
+    randomly = [edited(words, number, 9) for number, words in enumerate(originals[18:])]
+    parts = enumerate(originals + evenly + randomly)
+    docs = corpus(spark, [(at, text(prose(500 + at, 30), part, prose(600 + at, 30))) for at, part in parts])
+    assert set(rows(repeated_passages(docs), "doc_id", "source_doc_id")) == {(40 + at, at) for at in range(40)}
+
+
 def test_a_passage_in_most_documents_and_stuttering_copies_stay_linear(spark):
     hot = [(number, text(prose(1000 + number, number % 7), OTHER)) for number in range(400)]
     stutters = [(500 + number, text(["la"] * 20_000, ["di", "da"] * 5000)) for number in range(2)]
-    assert rows(repeated_passages(corpus(spark, hot + stutters))) == [
+    # Two documents happen to have the same word before the passage, which makes a longer repeat.
+    assert words_of(hot[236][1])[4:] == words_of(hot[120][1])
+    expected = [
         *((number, number % 7, number % 7 + 60, 0, 0, 60, 60) for number in range(1, 400)),
+        (236, 4, 65, 120, 0, 61, 61),
         (501, 0, 30_000, 500, 0, 30_000, 30_000),
     ]
+    assert rows(repeated_passages(corpus(spark, hot + stutters))) == sorted(expected)
 
 
 def test_a_real_corpus_loses_no_repeat_of_fifty_words_and_gets_no_false_passage(spark, medium_shop):
