@@ -1,7 +1,8 @@
 """Scores documents by masked pseudo-likelihood (Salazar et al., 2020) under a network trained on the corpus.
 
 1. All words of the corpus are counted. The frequent ones are tokens of their own. Any other word is predicted as
-   its *shape*, the kinds of its first and last character, and then as one of the corpus's rare words of that shape.
+   its *shape*, the kinds of its first and last character, and then by its own count among the rare words of that
+   shape. Those counts stay in a table, which is joined to the words that are scored.
 2. A fixed share of the positions of every distinct text is masked for training, so what the network sees grows with
    the corpus. In each of a few *phases*, tasks train copies of it on bounded shards of those examples, and the
    copies are averaged through a shuffle. Only one set of weights per phase is collected.
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import per_text, share, text_or_empty
 from shoptrail.llm.counting import count_keys, least_frequent_count
-from shoptrail.llm.kernels.arrays import pack, ranges, reduce_runs, scramble, structs, unpack
+from shoptrail.llm.kernels.arrays import lists, owners, pack, ranges, reduce_runs, scramble, structs, unpack
 from shoptrail.llm.kernels.window_network import WindowNetwork, windows
 from shoptrail.llm.kernels.words import Words, split_words
-from shoptrail.storage.scratch import scratch_tables
+from shoptrail.operators.joins import lookup_join
+from shoptrail.storage.scratch import materialize, scratch_tables
 
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", string.printable)
 _KIND_OF_BYTE = np.array(
@@ -37,6 +39,12 @@ _KIND_OF_BYTE = np.array(
 )
 _SHAPES = 64
 _WEIGHTS_PER_BLOCK = 4096
+# A word that was never seen is half as likely as one of its shape that was seen once.
+_UNSEEN_COUNT = 0.5
+# Logarithms are added as whole numbers of this unit, so that their sum does not depend on the order of the rows.
+_LOG_UNIT = 2.0**-26
+
+_SCORE = "n_words long, log_likelihood double, rare array<struct<word: long, times: int>>"
 
 
 @dataclass(frozen=True)
@@ -70,9 +78,8 @@ class Vocabulary:
 
     def __init__(self, frequent: pa.Table, rare: pa.Table):
         # Each shape counts one word more than the corpus has, which stands for those never seen.
-        shape_counts, shape_words = np.ones((2, _SHAPES), np.int64)
+        shape_counts = np.ones(_SHAPES, np.int64)
         shape_counts[rare["shape"].to_numpy()] += rare["n"].to_numpy()
-        shape_words[rare["shape"].to_numpy()] += rare["words"].to_numpy()
         frequent = frequent.sort_by("word")
         counts = np.concatenate([shape_counts, frequent["n"].to_numpy()])
         order = np.argsort(-counts, kind="stable")
@@ -80,7 +87,9 @@ class Vocabulary:
         self._words = pd.Index(frequent["word"].to_numpy())
         self._numbers = np.argsort(order).astype("<u2")
         self.counts = counts[order]
-        self.log_share_of_token = -np.log(np.concatenate([shape_words, np.ones(len(frequent))]))[order]
+        self.is_shape = order < _SHAPES
+        unseen_shares = _UNSEEN_COUNT / (self.counts - 1 + _UNSEEN_COUNT)
+        self.log_share_if_unseen = np.where(self.is_shape, np.log(unseen_shares), 0)
 
     def tokens(self, word_keys: np.ndarray) -> np.ndarray:
         """The token of each word."""
@@ -89,33 +98,39 @@ class Vocabulary:
 
 
 class MaskedModel(NamedTuple):
-    """A trained network with its vocabulary. Its size depends on the settings alone."""
+    """A trained network with its vocabulary, whose sizes depend on the settings alone, and a stored table with the
+    count ``n`` of every other ``word``.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
+    rare_counts: DataFrame
+
+    def for_tasks(self) -> tuple[Vocabulary, WindowNetwork, np.ndarray]:
+        """The parts that can be broadcast."""
+        return self.vocabulary, self.network, self.weights
 
 
-def _count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
+def _count_vocabulary(docs: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
     def keys_of(batch: pa.RecordBatch) -> pa.Table:
         return pa.table({"word": _word_keys(split_words(batch["text"]))})
 
-    with scratch_tables(docs.sparkSession) as keep:
-        counts = keep(count_keys(docs.select(text_or_empty()), keys_of, "word long"))
-        frequent = F.col("n") >= max(2, least_frequent_count(counts, size))
-        by_shape = counts.where(~frequent).groupBy(F.pmod("word", F.lit(_SHAPES)).alias("shape"))
-        rare = by_shape.agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-        return Vocabulary(counts.where(frequent).toArrow(), rare.toArrow())
+    counts = materialize(count_keys(docs.select(text_or_empty()), keys_of, "word long"))
+    frequent = F.col("n") >= max(2, least_frequent_count(counts, size))
+    rare = counts.where(~frequent)
+    by_shape = rare.groupBy(F.pmod("word", F.lit(_SHAPES)).alias("shape")).agg(F.sum("n").alias("n"))
+    return Vocabulary(counts.where(frequent).toArrow(), by_shape.toArrow()), rare
 
 
-def _masked_examples(texts: pa.Array, model: MaskedModel, settings: TrainingSettings) -> pa.BinaryArray:
+def _masked_examples(texts: pa.Array, vocabulary: Vocabulary, settings: TrainingSettings) -> pa.BinaryArray:
     """The windows of the masked positions of each text. Which those are depends on the text and the seed alone."""
     words = split_words(texts)
     keys = _word_keys(words)
     text_keys = scramble((reduce_runs(np.add, keys, words.bounds) + settings.seed).view(np.uint64))
     draws = scramble(ranges(text_keys.view(np.int64), words.counts()).view(np.uint64))
     masked = (draws >> np.uint64(32)) < np.uint64(settings.mask_rate * 2**32)
-    examples = windows(model.vocabulary.tokens(keys), words.bounds, model.network.side, model.network.edge)
+    examples = windows(vocabulary.tokens(keys), words.bounds, settings.side_words, len(vocabulary.counts))
     return pack(examples[masked], examples.shape[1] * np.searchsorted(np.flatnonzero(masked), words.bounds))
 
 
@@ -131,7 +146,7 @@ def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _train_phase(examples: DataFrame, count: int, model: MaskedModel, settings: TrainingSettings) -> np.ndarray:
     """The average of the copies that tasks train on their shards, weighted by the shards' sizes."""
-    shared = share(examples.sparkSession, model)
+    shared = share(examples.sparkSession, model.for_tasks())
 
     def train_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (shard := list(batches)):
@@ -161,12 +176,12 @@ def train_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSet
     """
     if settings.vocabulary_size + _SHAPES >= 1 << 16:
         raise ValueError("Tokens are stored in 16 bits, so vocabulary_size must be below 65,472")
-    vocabulary = _count_vocabulary(docs, settings.vocabulary_size)
+    vocabulary, rare_counts = _count_vocabulary(docs, settings.vocabulary_size)
     sizes = settings.side_words, settings.embedding_size, settings.hidden_size, settings.output_groups
     network = WindowNetwork(vocabulary.counts, *sizes)
-    model = MaskedModel(vocabulary, network, network.initial_weights(settings.seed))
+    model = MaskedModel(vocabulary, network, network.initial_weights(settings.seed), rare_counts)
 
-    untrained = share(docs.sparkSession, model)
+    untrained = share(docs.sparkSession, vocabulary)
     masked = per_text(lambda texts: _masked_examples(texts, untrained.value, settings), "binary").alias("examples")
     phase, count = F.pmod("key", F.lit(settings.phases)), F.length("examples") / (2 * (2 * settings.side_words + 1))
     with scratch_tables(docs.sparkSession) as keep:
@@ -179,13 +194,24 @@ def train_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSet
     return model
 
 
-def _score(texts: pa.Array, model: MaskedModel) -> pa.StructArray:
-    vocabulary, network, weights = model
+def _tallies(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text, each distinct ``word`` among its keys and how many ``times`` it occurs."""
+    codes, distinct = pd.factorize(keys)
+    pairs, times = np.unique(text << 32 | codes, return_counts=True)
+    tallies = structs(word=distinct[pairs & 0xFFFFFFFF], times=times.astype(np.int32))
+    return lists(tallies, np.searchsorted(pairs >> 32, np.arange(texts + 1)))
+
+
+def _score(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray) -> pa.StructArray:
+    """Each text's likelihood if none of its ``rare`` words had been seen, and those words."""
     words = split_words(texts)
-    tokens = vocabulary.tokens(_word_keys(words))
+    keys = _word_keys(words)
+    tokens = vocabulary.tokens(keys)
     of_tokens = network.log_probabilities(weights, windows(tokens, words.bounds, network.side, network.edge))
-    of_words = of_tokens + vocabulary.log_share_of_token[tokens]
-    return structs(n_words=words.counts(), log_likelihood=reduce_runs(np.add, of_words, words.bounds, np.float64))
+    of_texts = reduce_runs(np.add, of_tokens + vocabulary.log_share_if_unseen[tokens], words.bounds, np.float64)
+    is_rare = vocabulary.is_shape[tokens]
+    rare = _tallies(keys[is_rare], owners(words.counts())[is_rare], len(texts))
+    return structs(n_words=words.counts(), log_likelihood=of_texts, rare=rare)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -195,7 +221,15 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A null or empty text has 0 words, the likelihood 0 and no perplexity. Texts of any length are scored whole.
     Repeated rows and rows without an id are scored like any other.
     """
-    shared = share(docs.sparkSession, model)
-    score = per_text(lambda texts: _score(texts, shared.value), "n_words long, log_likelihood double")
-    scored = docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    shared = share(docs.sparkSession, model.for_tasks())
+    score = per_text(lambda texts: _score(texts, *shared.value), _SCORE).alias("score")
+    gain = F.rint(F.log(F.col("n") / _UNSEEN_COUNT) / _LOG_UNIT).cast("long").alias("gain")
+    with scratch_tables(docs.sparkSession) as keep:
+        row = F.monotonically_increasing_id().alias("row")
+        unseen = keep(docs.select("doc_id", score).select(row, "doc_id", "score.*"))
+        seen = lookup_join(unseen.select("row", F.inline("rare")), model.rare_counts.select("word", gain), ["word"])
+        gains = seen.groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+        likelihood = (F.col("log_likelihood") + F.zeroifnull("gain") * _LOG_UNIT).alias("log_likelihood")
+        scored = materialize(unseen.join(gains, "row", "left").select("doc_id", "n_words", likelihood))
+    shared.destroy()
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

@@ -62,6 +62,15 @@ def test_both_sides_are_learned_whatever_the_partitioning(spark):
     assert again.weights == pytest.approx(model.weights, abs=1e-6)
 
 
+def test_words_outside_the_vocabulary_are_scored_by_their_own_counts(spark):
+    docs = corpus(spark, [(1, text(["the"] * 100, ["often"] * 20, ["once"]))])
+    model = train_masked_model(docs, TrainingSettings(vocabulary_size=1))
+    probes = [(at, f"{word} the {word}") for at, word in [(1, "often"), (1, "often"), (2, "once"), (3, "never")]]
+    scored = rows(score_documents(corpus(spark, probes), model), "doc_id", "log_likelihood")
+    often, repeated, once, never = (likelihood for _, likelihood in scored)
+    assert [often - once, repeated - once, once - never] == pytest.approx(2 * np.log([20, 20, 2]), abs=1e-4)
+
+
 def test_odd_rows_are_learned_from_and_scored_whole(spark):
     docs = corpus(spark, ODD_ROWS)
     scored = rows(score_documents(docs, train_masked_model(docs, TrainingSettings(vocabulary_size=50))))
