@@ -2,7 +2,8 @@
 
 1. The items' words are counted in the whole corpus. An item's *seeds* are its rare n-grams: those whose words would
    hardly ever meet by chance, and that few other items have. Rarity is not judged by an n-gram's own count, as
-   that would hide just the items that have leaked most widely.
+   that would hide just the items that have leaked most widely. A long passage that many items share is seeded
+   once, through the shortest of them.
 2. The seeds are joined to every n-gram of the corpus in a broadcast hash join. A benchmark of any size is taken in
    blocks of bounded size, with one scan per block. No text is shuffled.
 3. The passage around each cluster of hits is aligned with its item by the Smith-Waterman algorithm.
@@ -40,7 +41,8 @@ _MATCHES = "doc_id long, content_key long, item_id long, start long, end long, s
 @dataclass(frozen=True)
 class ContaminationRules:
     """A seed has ``seed_words``, whose corpus frequencies multiply to at most ``max_chance``, and occurs in at most
-    ``max_items`` items. An item's ``min_seeds`` rarest n-grams are seeds in any case.
+    ``max_items`` items. An item's ``min_seeds`` rarest n-grams are seeds in any case. What more items share is a
+    template, unless it runs for ``passage_words``: then it is a passage, which one of them seeds as if it were its own.
 
     An alignment scores 2 for an equal word and -1 for one that is replaced, added or left out. It is a match if it
     scores as much as a verbatim ``min_share`` of the item; but ``sure_words`` always suffice, and fewer than
@@ -55,6 +57,7 @@ class ContaminationRules:
     min_words: int = 8
     sure_words: int = 13
     block_words: int = 1_000_000
+    passage_words: int = 25
 
     def least_score(self, item_words: int) -> float:
         """The score at which an alignment with an item of so many words is a match."""
@@ -80,6 +83,24 @@ def _corpus_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
     return count_keys(docs.select(text_or_empty()), keys_of, "word long")
 
 
+def _shared_passage_seeds(common: DataFrame, items: DataFrame, rules: ContaminationRules) -> DataFrame:
+    """The ``item`` and ``position`` of the seeds in long runs of ``common`` n-grams.
+
+    Each is kept only in the shortest item that has it in such a run, to which a quotation is most similar.
+    """
+    run = F.col("position") - F.row_number().over(Window.partitionBy("item").orderBy("position"))
+    of_run = Window.partitionBy("item", "run")
+    long = F.count("*").over(of_run) + rules.seed_words - 1 >= rules.passage_words
+    rarest = F.row_number().over(of_run.orderBy("log_chance", "position")) <= rules.min_seeds
+    seed = long & (rarest | (F.col("log_chance") <= log(rules.max_chance)))
+    in_passages = common.withColumn("run", run).withColumn("seed", seed).where("seed")
+
+    order = F.struct(F.size("words"), F.isnull("item_id"), "item_id", F.xxhash64("words")).alias("order")
+    ordered = in_passages.join(items.select("item", order), "item")
+    first = F.min_by(F.struct("item", "position"), F.struct("order", "position")).alias("first")
+    return ordered.groupBy("ngram").agg(first).select("first.*")
+
+
 def _seeded_items(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules, keep: Keep) -> DataFrame:
     """A stored table of the distinct items, with their ``words`` as hashes and the positions of their ``seeds``."""
     hashed = benchmark.select(F.col("item_id").cast("long"), per_text(_word_hashes, "array<long>").alias("words"))
@@ -98,8 +119,10 @@ def _seeded_items(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRul
 
     rarity_rank = F.row_number().over(Window.partitionBy("item").orderBy("template", "log_chance", "position"))
     rare = ~F.col("template") & (F.col("log_chance") <= log(rules.max_chance))
-    seeds = lookup_join(ngrams, templates, ["ngram"]).withColumn("seed", rare | (rarity_rank <= rules.min_seeds))
-    return keep(seeds.where("seed").groupBy("item").agg(F.collect_list("position").alias("seeds")).join(items, "item"))
+    judged = lookup_join(ngrams, templates, ["ngram"])
+    own = judged.withColumn("seed", rare | (rarity_rank <= rules.min_seeds)).where("seed").select("item", "position")
+    seeds = own.union(_shared_passage_seeds(judged.where("template"), items, rules))
+    return keep(seeds.groupBy("item").agg(F.collect_set("position").alias("seeds")).join(items, "item"))
 
 
 class _Block:

@@ -77,6 +77,14 @@ def test_verbatim_edited_and_partial_leaks_are_matched_in_any_block(spark):
     assert [row[4:] for row in found if row[0] in (2, 4, 5)] == [(60, 1.0), (39, 0.65), (26, 0.065)]
 
 
+def test_a_reading_passage_of_many_items_is_matched_without_its_questions(spark):
+    passage = prose(8, 80)
+    items = [(number, text(passage, prose(200 + number, 8 if number == 7 else 10))) for number in range(30)]
+    quotes = [passage, edited(passage, 2, 8), passage[30:50], passage[:7]]
+    docs = corpus(spark, [(number, text(BEFORE, quote, AFTER)) for number, quote in enumerate(quotes)])
+    assert rows(benchmark_matches(docs, benchmark(spark, items)), "doc_id", "item_id") == [(0, 7), (1, 7), (2, 7)]
+
+
 def test_a_leak_in_a_third_of_the_rows_goes_and_clean_rows_stay(spark):
     widespread = [(1000 + number, text(prose(1000 + number, 5), edited(ITEM, 1, 5))) for number in range(15)]
     kept = decontaminate(corpus(spark, LEAKS[:6] + LEAKS[7:] + widespread + CLEAN), benchmark(spark))
