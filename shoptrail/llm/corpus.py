@@ -17,6 +17,11 @@ def read_benchmark(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source}/benchmark.parquet")
 
 
+def read_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The table ``labels`` of a folder: ``quality`` and ``toxic``, each 0 or 1, for some values of ``doc_id``."""
+    return spark.read.parquet(f"{source}/labels.parquet")
+
+
 def content_key(docs: DataFrame, *also: str) -> Column:
     """Tells apart rows that share a ``doc_id``, or have none, by their text and optionally further columns."""
     return F.xxhash64(*(docs[name] for name in ("text", *also)))

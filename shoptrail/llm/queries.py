@@ -6,23 +6,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import read_benchmark, read_documents
+from shoptrail.llm.corpus import read_benchmark, read_documents, read_labels
 from shoptrail.llm.decontamination import contamination_report
+from shoptrail.llm.filter_audit import LABELS, audit_filters, standard_verdicts
 from shoptrail.llm.jaccard_join import similarity_classes
 from shoptrail.llm.language_id import identify_languages, train_language_model
+from shoptrail.llm.license_scan import scan_licenses
+from shoptrail.llm.license_texts import COMMON_NAMES, standard_templates
 from shoptrail.llm.mixing import cycling_weights, plan_mix
 from shoptrail.llm.passages import repeated_passages
 from shoptrail.llm.pseudo_likelihood import score_documents, train_masked_model
 from shoptrail.llm.pseudonyms import pseudonymize
 from shoptrail.llm.repetition import judge_repetition
 from shoptrail.llm.secret_scan import PATTERNS, corpus_samples, find_secrets, fit_randomness
+from shoptrail.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
 from shoptrail.llm.token_files import ids_checksum, read_tokens, write_tokens
-from shoptrail.storage.scratch import output_folder
+from shoptrail.storage.scratch import output_folder, scratch_tables
 
 logger = logging.getLogger(__name__)
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 0
 KEY_SETTING = "spark.shoptrail.pseudonyms.secret"
 TRIAL_KEY = "a public key for trial runs"
@@ -113,3 +118,49 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """The ``labels`` of the licenses that each document names or quotes, and as ``score`` its best match's similarity.
+
+    The places of the four most common names are also counted as ``n_base``, with their ``base_labels`` and the starts
+    of the first and the last.
+    """
+
+    def labels_of(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match["template_id"] < len(COMMON_NAMES))
+    return scan_licenses(read_documents(spark, source), standard_templates(spark)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels_of(base).alias("base_labels"),
+        labels_of(matches).alias("labels"),
+        F.zeroifnull(F.array_max(matches["similarity"])).alias("score"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document, and how usual that is.
+
+    The groups are digested as ``groups_sha256``, which is empty without tokens. ``tokenizer_dir`` defaults to the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair(os.path.join(folder, TOKENIZER_FILE), os.path.join(folder, PIECE_MODEL_FILE))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(read_documents(spark, source), pair)
+    with scratch_tables(spark) as keep:
+        digested = keep(aligned.withColumn("groups_sha256", digest).drop("groups"))
+        scored = score_links(digested, count_links(digested, pair))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What five common filters keep, remove and cost in each source, at each step of each of their 120 orders."""
+    verdicts = standard_verdicts(read_documents(spark, source), read_labels(spark, source))
+    return audit_filters(verdicts, "ABCDE", list(LABELS))

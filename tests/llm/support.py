@@ -18,7 +18,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 CLASHING = """
     kept measures n_words values kinds node bucket cell tile signature content_key copies class_id leads count row copy
     shard offset ids start end item_id score similarity spans hash key size weight group target seed position holder
-    words examples phase language lang_pred held_out rank bytes n
+    words examples phase language lang_pred held_out rank bytes n gram diagonal votes voted template_id label matches
+    a_ids groups missing part digest good toxic A E fold number family
 """.split()
 
 
@@ -78,9 +79,11 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
-def by_sql(name: str, docs: DataFrame) -> list[tuple]:
-    """The sorted rows of one of the library's SQL definitions over the documents."""
+def by_sql(name: str, docs: DataFrame, **further: DataFrame) -> list[tuple]:
+    """The sorted rows of one of the library's SQL definitions over the documents and any further tables."""
     with duckdb.connect() as connection:
+        for table, table_rows in further.items():
+            connection.register(table, table_rows.toArrow())
         connection.register("documents", docs.select("doc_id", "text", "lang", "source").toArrow())
         return in_order(connection.sql(sql_definition(name)).fetchall())
 
