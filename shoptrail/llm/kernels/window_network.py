@@ -1,28 +1,32 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
-The embeddings of the window go through one tanh layer. The output is a two-level softmax, first over groups of
-tokens and then within the token's group, which is exactly normalized at a fraction of a flat softmax's cost
-(Goodman, 2001).
+The embeddings of the window go through one tanh layer. The output is a hierarchical softmax, over groups of tokens,
+then over subgroups and at last over a subgroup's tokens, which is exactly normalized at a fraction of a flat softmax's
+cost (Goodman, 2001).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from shoptrail.llm.kernels.arrays import equal_runs, owners
+from shoptrail.llm.kernels.arrays import equal_runs, owners, ranges
 
 _SCORED_AT_ONCE = 8192
 
+# The most that the hidden units together, and the bias, may add to a logit. So no exponential leaves the range of floats.
+_LOGIT_LIMIT, _BIAS_LIMIT = 60, 20
+
 
 class Layers(NamedTuple):
-    """Views of one flat vector. ``outputs`` and ``output_bias`` have a row for each token, then for each group."""
+    """Views of one flat vector. ``outputs`` has a row for each group, subgroup and token, which ends in its bias."""
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     outputs: np.ndarray
-    output_bias: np.ndarray
 
 
 def windows(tokens: np.ndarray, bounds: np.ndarray, side: int, edge: int) -> np.ndarray:
@@ -37,99 +41,105 @@ class WindowNetwork:
     """The shape of a network; its weights are passed around as one flat vector.
 
     Tokens are numbered from the most frequent down, and ``counts`` has their positive frequencies. The number after
-    the last token marks the edge of a text. Examples are rows of :func:`windows`.
+    the last token marks the edge of a text. ``branches`` says into how many groups each level divides those of the level
+    before. Examples are rows of :func:`windows`.
     """
 
-    def __init__(self, counts: np.ndarray, side: int, embedding_size: int, hidden_size: int, groups: int):
+    def __init__(self, counts: np.ndarray, side: int, embedding_size: int, hidden_size: int, branches: Sequence[int]):
         self.side, self.edge, self._counts = side, len(counts), counts
         # Groups of equal summed square roots of frequency make the expected cost of a prediction about least.
         mass = np.cumsum(np.sqrt(counts))
-        self._group_bounds = equal_runs(np.ceil(mass / mass[-1] * groups))
-        outputs = len(counts) + len(self._group_bounds) - 1
+        finest = np.ceil(mass / mass[-1] * prod(branches)) - 1
+        self.levels = [equal_runs(finest // prod(branches[depth:])) for depth in range(len(branches) + 1)]
+        self.levels.append(np.arange(len(counts) + 1))
         self._shapes = Layers(
             (len(counts) + 1, embedding_size),
             (2 * side * embedding_size, hidden_size),
             (hidden_size,),
-            (outputs, hidden_size),
-            (outputs, 1),
+            (sum(len(bounds) - 1 for bounds in self.levels[1:]), hidden_size + 1),
         )
         self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
 
-    def _layers(self, weights: np.ndarray) -> Layers:
+    def layers(self, weights: np.ndarray) -> Layers:
+        """The parts of a flat vector."""
         return Layers(*map(np.reshape, np.split(weights, self._ends[:-1]), self._shapes))
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Weights that predict each token by its frequency alone, which training then improves on."""
         random, weights = np.random.default_rng(seed), np.zeros(self._ends[-1], np.float32)
-        layers = self._layers(weights)
+        layers = self.layers(weights)
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
-        group_counts = np.add.reduceat(self._counts, self._group_bounds[:-1])
-        layers.output_bias[:, 0] = np.log(np.concatenate([self._counts, group_counts]))
+        totals = [np.repeat(np.add.reduceat(self._counts, bounds[:-1]), np.diff(bounds)) for bounds in self.levels]
+        shares = ((own / parent)[bounds[:-1]] for bounds, (parent, own) in zip(self.levels[1:], pairwise(totals), strict=True))
+        layers.outputs[:, -1] = np.log(np.concatenate(list(shares)))
         return weights
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Each softmax that the sorted targets take part in: its examples, its outputs and the right ones."""
-        cuts = np.searchsorted(targets, self._group_bounds)
-        yield slice(None), slice(self.edge, None), owners(np.diff(cuts))
-        cuts, bounds = cuts.tolist(), self._group_bounds.tolist()
-        for first, after, low, high in zip(cuts, cuts[1:], bounds, bounds[1:], strict=False):
-            if after > first and high - low > 1:
-                yield slice(first, after), slice(low, high), targets[first:after] - low
+        """Each softmax that the sorted targets take part in: its examples, its outputs, and where the right ones lie in
+        a flattened matrix with a column per example.
+        """
+        offset = 0
+        for parents, children in pairwise(self.levels):
+            cuts, firsts = np.searchsorted(targets, parents), np.searchsorted(children, parents)
+            sizes, child = np.diff(cuts), owners(np.diff(children)).take(targets)
+            right = child * np.repeat(sizes, sizes) + ranges(-firsts[:-1] * sizes, sizes)
+            for (first, after), (low, high) in zip(pairwise(cuts.tolist()), pairwise((offset + firsts).tolist()), strict=True):
+                if after > first and high - low > 1:
+                    yield slice(first, after), slice(low, high), right[first:after]
+            offset += len(children) - 1
 
     @staticmethod
-    def _encode(layers: Layers, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(layers: Layers, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The inputs, the hidden units, and those again with a 1 for the bias."""
         inputs = layers.embeddings.take(examples[:, :-1], axis=0).reshape(len(examples), -1)
-        return inputs, np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-
-    @staticmethod
-    def _logits(layers: Layers, states: np.ndarray, outputs: slice) -> np.ndarray:
-        """One column per example, with 0 as its greatest value."""
-        logits = layers.outputs[outputs] @ states.T
-        logits += layers.output_bias[outputs]
-        logits -= logits.max(axis=0)
-        return logits
+        units = inputs @ layers.hidden
+        units += layers.hidden_bias
+        np.tanh(units, out=units)
+        return inputs, units, np.concatenate([units, np.ones_like(units[:, :1])], axis=1)
 
     def log_probabilities(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each example's token, given both its sides."""
-        layers, result = self._layers(weights), np.zeros(len(examples))
+        layers, result = self.layers(weights), np.zeros(len(examples))
+        in_order = np.argsort(examples[:, -1], kind="stable")
         for start in range(0, len(examples), _SCORED_AT_ONCE):
-            order = start + np.argsort(examples[start : start + _SCORED_AT_ONCE, -1], kind="stable")
-            part = examples.take(order, axis=0)
-            _, states = self._encode(layers, part)
+            order = in_order[start : start + _SCORED_AT_ONCE]
+            part, logarithms = examples.take(order, axis=0), np.zeros(len(order))
+            *_, states = self._encode(layers, part)
             for rows, outputs, right in self._choices(part[:, -1]):
-                logits = self._logits(layers, states[rows], outputs)
-                chosen = logits[right, np.arange(len(right))]
-                result[order[rows]] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+                logits = layers.outputs[outputs] @ states[rows].T
+                logarithms[rows] += logits.take(right) - np.log(np.add.reduce(np.exp(logits, out=logits)))
+            result[order] = logarithms
         return result
 
     def gradient(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
-        examples = examples[np.argsort(examples[:, -1], kind="stable")]
-        layers, slopes = self._layers(weights), self._layers(result := np.zeros_like(weights))
-        inputs, states = self._encode(layers, examples)
-        by_state = np.zeros_like(states)
+        examples = examples.take(np.argsort(examples[:, -1], kind="stable"), axis=0)
+        layers, slopes = self.layers(weights), self.layers(result := np.zeros_like(weights))
+        inputs, units, states = self._encode(layers, examples)
+        by_unit, unit_weights = np.zeros_like(units), layers.outputs[:, :-1]
         for rows, outputs, right in self._choices(examples[:, -1]):
-            errors = np.exp(self._logits(layers, states[rows], outputs))
-            errors /= errors.sum(axis=0)
-            errors[right, np.arange(len(right))] -= 1
-            slopes.outputs[outputs] = errors @ states[rows]
-            slopes.output_bias[outputs, 0] = errors.sum(axis=1)
-            by_state[rows] += errors.T @ layers.outputs[outputs]
-
-        by_sum = by_state * (1 - states * states)
-        slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ by_sum, by_sum.sum(axis=0)
-        width = layers.embeddings.shape[1]
-        cells = examples[:, :-1, None].astype(np.int64) * width + np.arange(width)
-        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (by_sum @ layers.hidden.T).ravel())
+            errors = layers.outputs[outputs] @ states[rows].T
+            errors /= np.add.reduce(np.exp(errors, out=errors))
+            errors.reshape(-1)[right] -= 1
+            np.matmul(errors, states[rows], out=slopes.outputs[outputs])
+            by_unit[rows] += errors.T @ unit_weights[outputs]
+
+        by_unit *= np.subtract(1, np.square(units, out=units), out=units)
+        slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ by_unit, np.ones_like(units[:, 0]) @ by_unit
+        cells = np.arange(layers.embeddings.size).reshape(layers.embeddings.shape).take(examples[:, :-1], axis=0)
+        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (by_unit @ layers.hidden.T).ravel())
         return result
 
     def trained(self, weights: np.ndarray, examples: np.ndarray, steps: int, learning_rate: float) -> np.ndarray:
         """The weights after one pass of Adagrad over the examples, in their order and in so many steps."""
         weights, squares = weights.copy(), np.ones_like(weights)
+        outputs, (units,) = self.layers(weights).outputs, self._shapes.hidden_bias
+        limits = np.tile(np.float32([_LOGIT_LIMIT / units] * units + [_BIAS_LIMIT]), (len(outputs), 1))
         for batch in np.array_split(examples, min(steps, len(examples))):
             step = self.gradient(weights, batch)
             squares += step * step
             step *= learning_rate
             weights -= np.divide(step, np.sqrt(squares), out=step)
+            np.maximum(np.minimum(outputs, limits, out=outputs), -limits, out=outputs)
         return weights

@@ -3,11 +3,13 @@
 1. All words of the corpus are counted. The frequent ones are tokens of their own. Any other word is predicted as
    its *shape*, the kinds of its first and last character, and then by its own count among the rare words of that
    shape. Those counts stay in a table, which is joined to the words that are scored.
-2. A fixed share of the positions of every distinct text is masked for training, so what the network sees grows with
-   the corpus. In each of a few *phases*, tasks train copies of it on bounded shards of those examples, and the
-   copies are averaged through a shuffle. Only one set of weights per phase is collected.
+2. Every position of every distinct text is masked and trained on. In each of a few *phases*, tasks train copies of the
+   network on bounded shards of the texts, and the copies are averaged through a shuffle. Only the averages are collected.
 3. Every word of every document is predicted from both sides, and the log-probabilities are summed.
 
+A network finds what it was trained on more likely than it is. So the texts are dealt into *folds*, and each fold is
+scored by a network that was trained on all the others (cross-fitting).
+
 A *word* is a run of characters other than ASCII white space.
 """
 
@@ -15,7 +17,9 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +30,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import per_text, share, text_or_empty
 from shoptrail.llm.counting import count_keys, least_frequent_count
-from shoptrail.llm.kernels.arrays import lists, owners, pack, ranges, reduce_runs, scramble, structs, unpack
+from shoptrail.llm.kernels.arrays import bounds_of, pack, reduce_runs, scramble, structs, unpack
 from shoptrail.llm.kernels.window_network import WindowNetwork, windows
 from shoptrail.llm.kernels.words import Words, split_words
-from shoptrail.operators.joins import lookup_join
+from shoptrail.llm.lookups import HEAD_KEYS, MISSING, Head, add_tail, head_and_tail
 from shoptrail.storage.scratch import materialize, scratch_tables
 
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", string.printable)
@@ -44,24 +48,26 @@ _UNSEEN_COUNT = 0.5
 # Logarithms are added as whole numbers of this unit, so that their sum does not depend on the order of the rows.
 _LOG_UNIT = 2.0**-26
 
-_SCORE = "n_words long, log_likelihood double, rare array<struct<word: long, times: int>>"
+_SCORE = f"n_words long, fold int, log_likelihood double, gain long, {MISSING}"
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """The network sees ``side_words`` on each side. Up to ``vocabulary_size`` words that occur twice or more are
-    tokens of their own. It is trained on ``mask_rate`` of all positions, about ``shard_examples`` to a task, which
-    takes them in ``shard_steps`` batches. So the network gets as many updates from a small corpus as from a large one.
+    tokens of their own. A task trains on about ``shard_examples`` positions, in batches of up to ``batch_examples`` and
+    in at least ``shard_steps``, so that a small corpus is learned too. With ``folds`` at 1, a single network is
+    trained on all texts and scores them all.
     """
 
     side_words: int = 2
     vocabulary_size: int = 16_000
     embedding_size: int = 16
     hidden_size: int = 32
-    output_groups: int = 64
-    mask_rate: float = 0.05
+    output_branches: tuple[int, ...] = (8, 16)
+    folds: int = 2
     phases: int = 4
-    shard_examples: int = 300_000
+    shard_examples: int = 2_000_000
+    batch_examples: int = 16_384
     shard_steps: int = 80
     learning_rate: float = 0.1
     seed: int = 0
@@ -98,8 +104,8 @@ class Vocabulary:
 
 
 class MaskedModel(NamedTuple):
-    """A trained network with its vocabulary, whose sizes depend on the settings alone, and a stored table with the
-    count ``n`` of every other ``word``.
+    """A vocabulary, a network and one row of ``weights`` for each fold, whose sizes depend on the settings alone, and a
+    stored table with the count ``n`` of every other ``word``.
     """
 
     vocabulary: Vocabulary
@@ -107,10 +113,6 @@ class MaskedModel(NamedTuple):
     weights: np.ndarray
     rare_counts: DataFrame
 
-    def for_tasks(self) -> tuple[Vocabulary, WindowNetwork, np.ndarray]:
-        """The parts that can be broadcast."""
-        return self.vocabulary, self.network, self.weights
-
 
 def _count_vocabulary(docs: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
     def keys_of(batch: pa.RecordBatch) -> pa.Table:
@@ -123,15 +125,16 @@ def _count_vocabulary(docs: DataFrame, size: int) -> tuple[Vocabulary, DataFrame
     return Vocabulary(counts.where(frequent).toArrow(), by_shape.toArrow()), rare
 
 
-def _masked_examples(texts: pa.Array, vocabulary: Vocabulary, settings: TrainingSettings) -> pa.BinaryArray:
-    """The windows of the masked positions of each text. Which those are depends on the text and the seed alone."""
+def _folds(tokens: np.ndarray, bounds: np.ndarray, folds: int) -> np.ndarray:
+    """The fold of each text. Texts that the network cannot tell apart are in the same one."""
+    digests = reduce_runs(np.add, scramble(tokens.astype(np.uint64) + np.uint64(1)), bounds, np.uint64)
+    return (scramble(digests) % np.uint64(folds)).astype(np.int32)
+
+
+def _tokenized(texts: pa.Array, vocabulary: Vocabulary, folds: int) -> pa.StructArray:
     words = split_words(texts)
-    keys = _word_keys(words)
-    text_keys = scramble((reduce_runs(np.add, keys, words.bounds) + settings.seed).view(np.uint64))
-    draws = scramble(ranges(text_keys.view(np.int64), words.counts()).view(np.uint64))
-    masked = (draws >> np.uint64(32)) < np.uint64(settings.mask_rate * 2**32)
-    examples = windows(vocabulary.tokens(keys), words.bounds, settings.side_words, len(vocabulary.counts))
-    return pack(examples[masked], examples.shape[1] * np.searchsorted(np.flatnonzero(masked), words.bounds))
+    tokens = vocabulary.tokens(_word_keys(words))
+    return structs(fold=_folds(tokens, words.bounds, folds), tokens=pack(tokens, words.bounds))
 
 
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,92 +147,101 @@ def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [block], "total": [total.tobytes()]})
 
 
-def _train_phase(examples: DataFrame, count: int, model: MaskedModel, settings: TrainingSettings) -> np.ndarray:
-    """The average of the copies that tasks train on their shards, weighted by the shards' sizes."""
-    shared = share(examples.sparkSession, model.for_tasks())
+def _train_phase(texts: DataFrame, examples: np.ndarray, model: MaskedModel, settings: TrainingSettings) -> np.ndarray:
+    """For each ``network``, which has so many ``examples`` among the texts, the average of the copies that tasks train
+    on their shards, weighted by the shards' sizes.
+    """
+    shared = share(texts.sparkSession, (model.network, model.weights))
+    block_bounds = np.append(np.arange(0, model.weights.shape[1], _WEIGHTS_PER_BLOCK), model.weights.shape[1])
 
     def train_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (shard := list(batches)):
+        if not (batches := list(batches)):
             return
-        _, network, weights = shared.value
-        in_order = pa.Table.from_batches(shard).sort_by("key")["examples"].combine_chunks()
-        rows = unpack(in_order, "<u2")[0].reshape(-1, 2 * network.side + 1)
-        shuffled = rows[np.random.default_rng(settings.seed).permutation(len(rows))]
-        weights = network.trained(weights, shuffled, settings.shard_steps, settings.learning_rate)
-        blocks = pack(weights, np.append(np.arange(0, len(weights), _WEIGHTS_PER_BLOCK), len(weights)))
-        numbers = np.arange(len(blocks))
-        yield pa.record_batch({"block": numbers, "examples": np.full_like(numbers, len(rows)), "weights": blocks})
-
-    shards = ceil(count / settings.shard_examples)
-    dealt = examples.repartitionById(shards, F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
+        (network, weights), shard = shared.value, pa.Table.from_batches(batches).sort_by("key")
+        number = shard["network"][0].as_py()
+        masked = windows(*unpack(shard["tokens"].combine_chunks(), "<u2"), network.side, network.edge)
+        shuffled = masked.take(np.random.default_rng(settings.seed).permutation(len(masked)), axis=0)
+        steps = max(settings.shard_steps, ceil(len(masked) / settings.batch_examples))
+        blocks = pack(network.trained(weights[number], shuffled, steps, settings.learning_rate), block_bounds)
+        numbers = number * len(blocks) + np.arange(len(blocks))
+        yield pa.record_batch({"block": numbers, "examples": np.full_like(numbers, len(masked)), "weights": blocks})
+
+    shards = -(-examples // settings.shard_examples)
+    first, count = (F.lit(values.tolist())[F.col("network")] for values in (bounds_of(shards), shards))
+    dealt = texts.repartitionById(int(shards.sum()), (first + F.pmod(F.xxhash64("key"), count)).cast("int"))
     copies = dealt.mapInArrow(train_copy, "block long, examples long, weights binary")
     totals = copies.repartition("block").mapInArrow(_sum_blocks, "block long, total binary").toArrow()
     shared.destroy()
-    return (unpack(totals.sort_by("block")["total"].combine_chunks(), np.float64)[0] / count).astype(np.float32)
+    sums = unpack(totals.sort_by("block")["total"].combine_chunks(), np.float64)[0]
+    weights, trained = model.weights.copy(), examples > 0
+    weights[trained] = sums.reshape(trained.sum(), -1) / examples[trained, None]
+    return weights
 
 
 def train_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> MaskedModel:
-    """Trains a model on all texts. Copies of a text give their examples once, and null or empty texts give none.
+    """Trains a model on every position of all texts. Copies of a text are trained on once, though all their words are
+    counted, and null or empty texts have no positions.
 
-    The result depends on the seed, not on the order or partitioning of the rows. Without any examples the model
-    predicts by frequency alone.
+    The result depends on the seed, not on the order or partitioning of the rows. A network that has no texts to learn
+    from, as with an empty table, predicts by frequency alone.
     """
     if settings.vocabulary_size + _SHAPES >= 1 << 16:
         raise ValueError("Tokens are stored in 16 bits, so vocabulary_size must be below 65,472")
     vocabulary, rare_counts = _count_vocabulary(docs, settings.vocabulary_size)
-    sizes = settings.side_words, settings.embedding_size, settings.hidden_size, settings.output_groups
-    network = WindowNetwork(vocabulary.counts, *sizes)
-    model = MaskedModel(vocabulary, network, network.initial_weights(settings.seed), rare_counts)
-
-    untrained = share(docs.sparkSession, vocabulary)
-    masked = per_text(lambda texts: _masked_examples(texts, untrained.value, settings), "binary").alias("examples")
-    phase, count = F.pmod("key", F.lit(settings.phases)), F.length("examples") / (2 * (2 * settings.side_words + 1))
+    sizes = settings.side_words, settings.embedding_size, settings.hidden_size, settings.output_branches
+    network, folds = WindowNetwork(vocabulary.counts, *sizes), settings.folds
+    model = MaskedModel(vocabulary, network, np.tile(network.initial_weights(settings.seed), (folds, 1)), rare_counts)
+
+    shared = share(docs.sparkSession, vocabulary)
+    tokenized = per_text(lambda texts: _tokenized(texts, shared.value, folds), "fold int, tokens binary").alias("text")
+    learners = F.array_remove(F.lit(list(range(folds))), F.col("fold")) if folds > 1 else F.array("fold")
+    key, count = F.xxhash64("tokens"), F.shiftright(F.length("tokens"), 1)
     with scratch_tables(docs.sparkSession) as keep:
-        distinct = docs.select(F.xxhash64("text").alias("key"), masked).distinct()
-        examples = keep(distinct.withColumns({"phase": phase, "count": count.cast("long")})).where(F.col("count") > 0)
-        for number, total in sorted(examples.groupBy("phase").sum("count").collect()):
-            of_phase = examples.where(F.col("phase") == number).select("key", "examples")
-            model = model._replace(weights=_train_phase(of_phase, total, model, settings))
-    untrained.destroy()
+        distinct = docs.select(tokenized).select("text.*").distinct()
+        texts = keep(distinct.withColumns({"key": key, "phase": F.pmod(key, F.lit(settings.phases)), "count": count}))
+        lessons = texts.where(F.col("count") > 0).withColumn("network", F.explode(learners))
+        for phase, totals in groupby(sorted(lessons.groupBy("phase", "network").sum("count").collect()), itemgetter(0)):
+            examples = np.zeros(folds, np.int64)
+            for _, number, total in totals:
+                examples[number] = total
+            of_phase = lessons.where(F.col("phase") == phase).select("network", "key", "tokens")
+            model = model._replace(weights=_train_phase(of_phase, examples, model, settings))
+    shared.destroy()
     return model
 
 
-def _tallies(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
-    """For each text, each distinct ``word`` among its keys and how many ``times`` it occurs."""
-    codes, distinct = pd.factorize(keys)
-    pairs, times = np.unique(text << 32 | codes, return_counts=True)
-    tallies = structs(word=distinct[pairs & 0xFFFFFFFF], times=times.astype(np.int32))
-    return lists(tallies, np.searchsorted(pairs >> 32, np.arange(texts + 1)))
-
-
-def _score(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray) -> pa.StructArray:
-    """Each text's likelihood if none of its ``rare`` words had been seen, and those words."""
+def _score(
+    texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray, rare_gains: Head
+) -> pa.StructArray:
+    """Each text's likelihood if none of its rare words had been seen, and the ``gain`` from their counts."""
     words = split_words(texts)
     keys = _word_keys(words)
     tokens = vocabulary.tokens(keys)
-    of_tokens = network.log_probabilities(weights, windows(tokens, words.bounds, network.side, network.edge))
-    of_texts = reduce_runs(np.add, of_tokens + vocabulary.log_share_if_unseen[tokens], words.bounds, np.float64)
-    is_rare = vocabulary.is_shape[tokens]
-    rare = _tallies(keys[is_rare], owners(words.counts())[is_rare], len(texts))
-    return structs(n_words=words.counts(), log_likelihood=of_texts, rare=rare)
-
-
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Gives each row its ``n_words``, their summed conditional ``log_likelihood`` and its ``pseudo_perplexity``,
-    which is lower the more a text reads like the corpus.
-
+    masked, folds = windows(tokens, words.bounds, network.side, network.edge), _folds(tokens, words.bounds, len(weights))
+    of_tokens = vocabulary.log_share_if_unseen[tokens]
+    for fold, fold_weights in enumerate(weights):
+        chosen = np.flatnonzero(np.repeat(folds == fold, words.counts()))
+        of_tokens[chosen] += network.log_probabilities(fold_weights, masked.take(chosen, axis=0))
+    rare = np.flatnonzero(vocabulary.is_shape[tokens])
+    gains = rare_gains.sums(keys[rare], np.ones_like(rare), np.searchsorted(rare, words.bounds))
+    likelihoods = reduce_runs(np.add, of_tokens, words.bounds, np.float64)
+    return structs(n_words=words.counts(), fold=folds, log_likelihood=likelihoods, **gains)
+
+
+def score_documents(docs: DataFrame, model: MaskedModel, head_keys: int = HEAD_KEYS) -> DataFrame:
+    """Gives each row its ``n_words``, their summed conditional ``log_likelihood``, its ``pseudo_perplexity``, which is
+    lower the more a text reads like the corpus, and the ``fold`` whose network scored it.
+
+    The counts of the ``head_keys`` most frequent rare words are broadcast and the others joined, with the same result.
     A null or empty text has 0 words, the likelihood 0 and no perplexity. Texts of any length are scored whole.
-    Repeated rows and rows without an id are scored like any other.
+    Repeated rows and rows without an id are scored like any other, and no rows give no rows.
     """
-    shared = share(docs.sparkSession, model.for_tasks())
-    score = per_text(lambda texts: _score(texts, *shared.value), _SCORE).alias("score")
     gain = F.rint(F.log(F.col("n") / _UNSEEN_COUNT) / _LOG_UNIT).cast("long").alias("gain")
-    with scratch_tables(docs.sparkSession) as keep:
-        row = F.monotonically_increasing_id().alias("row")
-        unseen = keep(docs.select("doc_id", score).select(row, "doc_id", "score.*"))
-        seen = lookup_join(unseen.select("row", F.inline("rare")), model.rare_counts.select("word", gain), ["word"])
-        gains = seen.groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
-        likelihood = (F.col("log_likelihood") + F.zeroifnull("gain") * _LOG_UNIT).alias("log_likelihood")
-        scored = materialize(unseen.join(gains, "row", "left").select("doc_id", "n_words", likelihood))
+    head, tail = head_and_tail(model.rare_counts.select(F.col("word").alias("key"), "n", gain), ["gain"], head_keys)
+    shared = share(docs.sparkSession, (model.vocabulary, model.network, model.weights, head))
+    score = per_text(lambda texts: _score(texts, *shared.value), _SCORE).alias("score")
+    scored = add_tail(docs.select("doc_id", score).select("doc_id", "score.*"), tail)
     shared.destroy()
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    likelihood = F.col("log_likelihood") + F.col("gain") * _LOG_UNIT
+    perplexity = F.exp(-F.try_divide(likelihood, "n_words")).alias("pseudo_perplexity")
+    return scored.select("doc_id", "n_words", likelihood.alias("log_likelihood"), perplexity, "fold")

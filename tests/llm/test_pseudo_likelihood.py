@@ -1,18 +1,22 @@
 """The masked language model: its mathematics, and what it learns about held-out texts."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from shoptrail.llm import pseudo_likelihood
 from shoptrail.llm.corpus import read_documents
 from shoptrail.llm.kernels.window_network import WindowNetwork, windows
-from shoptrail.llm.pseudo_likelihood import TrainingSettings, score_documents, train_masked_model
+from shoptrail.llm.kernels.words import split_words
+from shoptrail.llm.pseudo_likelihood import TrainingSettings, _word_keys, score_documents, train_masked_model
 from shoptrail.llm.queries import masked_likelihoods
-from tests.llm.support import ODD_ROWS, corpus, in_order, text, words_of
+from tests.llm.support import ODD_ROWS, corpus, in_order, text, texts_array, words_of
 from tests.support.compare import rows
 
-THOROUGH = TrainingSettings(mask_rate=1.0, phases=2, shard_examples=15_000, shard_steps=120)
+THOROUGH = TrainingSettings(phases=2, shard_examples=15_000, shard_steps=120)
 
 
 def pairs(seed):
@@ -22,7 +26,7 @@ def pairs(seed):
 
 @pytest.fixture
 def network():
-    return WindowNetwork(np.array([90, 40, 9, 8, 5, 3, 2, 1, 1]), side=2, embedding_size=3, hidden_size=4, groups=4)
+    return WindowNetwork(np.array([90, 40, 9, 8, 5, 3, 2, 1, 1]), side=2, embedding_size=3, hidden_size=4, branches=(2, 2))
 
 
 @pytest.fixture
@@ -54,7 +58,7 @@ def test_both_sides_are_learned_whatever_the_partitioning(spark):
     model = train_masked_model(corpus(spark, given), THOROUGH)
     unseen = pairs(1000)
     held_out = corpus(spark, [(1, text(unseen)), (2, text(random.Random(0).sample(unseen, 100)))])
-    (*_, orderly), (*_, shuffled) = rows(score_documents(held_out, model))
+    (_, orderly), (_, shuffled) = rows(score_documents(held_out, model), "doc_id", "pseudo_perplexity")
     # From the left alone every second word would be a guess among 30, a perplexity of 5.5.
     assert orderly < 1.5 and shuffled > 100
 
@@ -75,16 +79,83 @@ def test_odd_rows_are_learned_from_and_scored_whole(spark):
     docs = corpus(spark, ODD_ROWS)
     scored = rows(score_documents(docs, train_masked_model(docs, TrainingSettings(vocabulary_size=50))))
     assert [row[:2] for row in scored] == in_order((row[0], len(words_of(row[1]))) for row in ODD_ROWS)
-    for _, words, likelihood, perplexity in scored:
+    for _, words, likelihood, perplexity, _ in scored:
         assert (likelihood < 0) == (words > 0)
         assert perplexity == (pytest.approx(np.exp(-likelihood / words)) if words else None)
 
 
-def test_good_documents_of_a_real_corpus_score_better_than_junk(spark, medium_shop):
-    labels = spark.read.parquet(f"{medium_shop}/labels.parquet")
-    scored = rows(masked_likelihoods(spark, medium_shop).join(labels, "doc_id"), "quality", "pseudo_perplexity")
-    junk, good = (np.median([perplexity for label, perplexity in scored if label == side]) for side in (0, 1))
-    assert good < junk
+def plain_log_probability(network, weights, context, token):
+    """One prediction: at each level, a softmax over the ranges of tokens that lie within the range chosen before."""
+    layers = network.layers(weights.astype(float))
+    state = np.tanh(np.concatenate([layers.embeddings[other] for other in context]) @ layers.hidden + layers.hidden_bias)
+    all_odds, (low, high), probability = iter(np.exp(layers.outputs @ [*state, 1])), network.levels[0], 1
+    for bounds in network.levels[1:]:
+        odds = {span: next(all_odds) for span in pairwise(bounds.tolist())}
+        rivals = sum(value for (first, _), value in odds.items() if low <= first < high)
+        low, high = next(span for span in odds if token in range(*span))
+        probability *= odds[low, high] / rivals
+    return np.log(probability)
+
+
+def test_scores_are_those_of_a_plain_scorer_that_goes_token_by_token(spark, small_shop):
+    given = rows(read_documents(spark, small_shop).where("n_chars < 2000"), "doc_id", "text")
+    model = train_masked_model(corpus(spark, given), TrainingSettings(vocabulary_size=300))
+    counts = Counter(word for _, whole in given for word in words_of(whole))
+    names = [*counts, "unheard-of"]
+    token_of = dict(zip(names, model.vocabulary.tokens(_word_keys(split_words(texts_array(names)))).tolist(), strict=True))
+    token_counts = Counter(token_of[word] for word in counts.elements())
+
+    probes = [*given, (10**6, f"{given[0][1]} unheard-of")]
+    scored = rows(score_documents(corpus(spark, probes), model, head_keys=1000), "doc_id", "fold", "log_likelihood")
+    assert {fold for _, fold, _ in scored} == {0, 1} and model.rare_counts.count() > 1000
+    for (_, whole), (_, fold, likelihood) in zip(probes, scored, strict=True):
+        edges = [model.network.edge] * 2
+        padded, expected = [*edges, *map(token_of.get, words_of(whole)), *edges], 0
+        for place, word in enumerate(words_of(whole)):
+            context, token = padded[place : place + 2] + padded[place + 3 : place + 5], token_of[word]
+            expected += plain_log_probability(model.network, model.weights[fold], context, token)
+            if model.vocabulary.is_shape[token]:
+                expected += np.log(counts.get(word, 0.5) / (token_counts[token] + 0.5))
+        assert likelihood == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize(("folds", "networks_per_position"), [(1, 1), (2, 1), (3, 2)])
+def test_every_position_of_every_distinct_text_is_trained_on(spark, monkeypatch, folds, networks_per_position):
+    examples, gradient = spark.sparkContext.accumulator(0), WindowNetwork.gradient
+
+    def counting(network, weights, batch):
+        examples.add(len(batch))
+        return gradient(network, weights, batch)
+
+    monkeypatch.setattr(pseudo_likelihood, "WindowNetwork", type("Counting", (WindowNetwork,), {"gradient": counting}))
+    given = [(number, text(pairs(number % 40))) for number in range(60)]
+    train_masked_model(corpus(spark, given), TrainingSettings(folds=folds, phases=1))
+    assert examples.value == 40 * 100 * networks_per_position
+
+
+def test_no_text_is_scored_by_a_network_that_has_learned_it_by_heart(spark):
+    rhyme = [f"own{number}" for number in range(20)] * 200
+    docs = corpus(spark, [(0, text(rhyme)), (1, text(rhyme)), *((at, text(pairs(at))) for at in range(2, 80))])
+
+    def perplexity(folds):
+        model = train_masked_model(docs, TrainingSettings(folds=folds, phases=1))
+        return rows(score_documents(docs.where("doc_id = 0"), model), "pseudo_perplexity")[0][0]
+
+    assert perplexity(folds=1) < 2 and perplexity(folds=2) > 20
+
+
+def test_held_out_likelihood_beats_frequencies_alone_and_a_twentieth_of_the_positions(spark, medium_shop, monkeypatch):
+    def per_word(scored):
+        words, likelihoods = np.array(rows(scored, "n_words", "log_likelihood")).sum(axis=0)
+        return likelihoods / words
+
+    docs = read_documents(spark, medium_shop)
+    full = per_word(masked_likelihoods(spark, medium_shop))
+    with monkeypatch.context() as patch:
+        patch.setattr(pseudo_likelihood, "windows", lambda *arguments: windows(*arguments)[::20])
+        sampled = train_masked_model(docs)
+    untrained = sampled._replace(weights=sampled.network.initial_weights(0)[None])
+    assert full > max(per_word(score_documents(docs, model)) for model in (sampled, untrained)) + 0.1
 
 
 def test_held_out_prose_scores_better_than_the_same_words_shuffled(spark, medium_shop):
