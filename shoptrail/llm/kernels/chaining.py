@@ -8,10 +8,10 @@ import numpy as np
 
 from shoptrail.llm.kernels.alignment import bridge, extend
 from shoptrail.llm.kernels.arrays import equal_runs
-from shoptrail.llm.kernels.words import ngram_starts, window_hashes
+from shoptrail.llm.kernels.words import window_hashes
 
-# Ten edits in 50 words always leave so many in a row.
-ANCHOR_WORDS = 4
+# Changing every fourth word still leaves so many in a row.
+ANCHOR_WORDS = 3
 _LOOK_AHEAD = 8
 
 
@@ -33,28 +33,6 @@ class Passage(NamedTuple):
     matches: int
 
 
-def minimizers(kmers: np.ndarray, word_bounds: np.ndarray, kmer_words: int, window: int) -> np.ndarray:
-    """The positions of the k-mers that are the lowest of some ``window`` consecutive ones within a text.
-
-    Texts that share ``kmer_words + window - 1`` words thus share a minimizer (Schleimer et al., 2003). Where a
-    text stutters, one of the equal k-mers is kept for each ``window`` positions.
-    """
-    windows, _ = ngram_starts(word_bounds, kmer_words + window - 1)
-    count = max(len(kmers) - window + 1, 0)
-    ranks = (kmers >> np.uint64(33)).astype(np.int32)
-    lowest = ranks[:count].copy()
-    for step in range(1, window):
-        np.minimum(lowest, ranks[step : step + count], out=lowest)
-    wanted = np.full(count, -1, np.int32)
-    wanted[windows] = lowest[windows]
-    chosen = np.zeros(len(kmers), bool)
-    for step in range(window):
-        chosen[step : step + count] |= ranks[step : step + count] == wanted
-    found = np.flatnonzero(chosen)
-    text_start = word_bounds[np.searchsorted(word_bounds, found, "right") - 1]
-    return found[equal_runs(kmers[found], text_start, (found - text_start) // window)[:-1]]
-
-
 def common_words(ours: np.ndarray, theirs: np.ndarray) -> int:
     """How many words can be paired with an equal one of the other side. No alignment has more matches."""
     ours, theirs = np.sort(ours), np.sort(theirs)

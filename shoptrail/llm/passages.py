@@ -1,18 +1,18 @@
 """Finds and removes passages that repeat, exactly or with edits, what a document with a lower id has.
 
-1. A document's *seeds* are all its k-mers of a few words. A seed is joined to its *source*, the lowest document
-   that has it, so a passage in a million documents makes a million matches and not their square.
-2. A document's matches that lie close together form a *region*. The words around them are fetched from the
-   document and from each source, as four-byte hashes; no text is shuffled for that.
-3. For each region and source, shared k-mers are chained in order with gap costs through a Fenwick tree. The words
-   between and around the anchors of a chain are then aligned.
-4. A seed's source may hold only a fragment of a passage. So every *window* of a passage's least length that is still
-   unsettled is looked up in the whole corpus, and extended along its own lowest holder. No exact repeat is missed.
-
-A *word* is a run of characters other than ASCII white space, compared exactly.
+1. A document's *seeds*, k-mers of a few words, are joined to the lowest documents that have them.
+2. Where two seeds agree on a source, the words around them are fetched from both documents, as hashes.
+3. Their shared k-mers are chained in order with gap costs through a Fenwick tree. The words between and around the
+   anchors of a chain are then aligned.
+4. The lowest holders of a passage's seeds may each have only a fragment of it, or the seed by chance. So every span
+   that is dense with matched seeds and still unsettled is seeded again, with *long seeds* that no fragment holds: pairs
+   of distant k-mers, and whole windows of a passage's least length. These lead past any number of fragments to the
+   next holder that has more, and steps 2 and 3 are repeated with it.
+
+No text is shuffled for the search. A *word* is a run of characters other than ASCII white space, compared exactly.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -20,24 +20,26 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import per_text, share, small_batches, small_slices, text_or_empty, whole_groups
-from shoptrail.llm.corpus import broadcast_if_few
-from shoptrail.llm.kernels.arrays import bounds_of, owners, pack, ranges, reduce_runs, scramble
-from shoptrail.llm.kernels.chaining import Passage, aligned_passages, common_words, extended, minimizers
-from shoptrail.llm.kernels.words import ngram_starts, split_words, window_hashes
-from shoptrail.llm.seeding import SEED, match_seeds
+from shoptrail.llm.batches import small_batches, small_slices, text_or_empty, whole_groups
+from shoptrail.llm.corpus import content_key
+from shoptrail.llm.kernels.arrays import bounds_of, lists, pack, ranges, reduce_runs, structs
+from shoptrail.llm.kernels.chaining import Passage, aligned_passages, common_words, extended
+from shoptrail.llm.kernels.seeds import FEWEST_WORDS, MOST_WORDS, SEED_WINDOW, long_seeds
+from shoptrail.llm.kernels.words import ngram_starts, split_words
+from shoptrail.llm.regions import REGION, clusters, excerpts, with_seeded_spans
+from shoptrail.llm.seeding import match_kmers, match_long_seeds
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
-_PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_matches")
-_WINDOWS = "doc_id long, seed long, position int"
-
-# A blocked Bloom filter: a hash's low bits name a 64-bit slot, and each further six name a bit in it.
-_FILTER_SLOTS = 1 << 20
-_FILTER_SHIFTS = range(20, 56, 6)
+_PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_matches", "content_key")
+_PASSAGES = pa.list_(pa.struct([(name, pa.int64()) for name in _PASSAGE_COLUMNS]))
+_ALIGNED = f"""
+    passages array<struct<{", ".join(f"{name}: long" for name in _PASSAGE_COLUMNS)}>>,
+    unsettled array<struct<number: long, position: int, seed: long, is_window: boolean>>
+"""
 
 
 @dataclass(frozen=True)
@@ -45,252 +47,148 @@ class PassageSettings:
     """A passage has ``min_words``, of which ``min_matches`` are aligned with equal words of its source, and nowhere
     differs from it for more than ``max_gap`` words. A chain pays ``gap_cost`` per word that it skips on either side.
 
-    A seed is the lowest of ``seed_window`` consecutive k-mers of ``seed_words``. By default that is every run of four
-    words, and ten edits in 50 words always leave one. A passage is followed for ``reach`` words beyond its outermost
-    seeds.
+    ``seed_share`` of all k-mers are seeds, the same in every document, and more where none would be for eight words. A
+    passage is followed for ``reach`` words beyond its outermost seeds.
     """
 
     min_words: int = 50
     min_matches: int = 40
     max_gap: int = 16
     gap_cost: float = 0.25
-    seed_words: int = 4
-    seed_window: int = 1
+    seed_share: float = 0.4
     reach: int = 64
 
-
-def _one_text_per_id(docs: DataFrame, keep: Keep) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    if texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return texts
-    return keep(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
-
-
-def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
-    words = split_words(batch["text"])
-    kmers = scramble(window_hashes(words.hashes(), settings.seed_words))
-    chosen, text = minimizers(kmers, words.bounds, settings.seed_words, settings.seed_window), owners(words.counts())
-    chosen = chosen[words.counts()[text[chosen]] >= settings.min_matches]
-    seeds, text = np.empty(len(chosen), SEED), text[chosen]
-    seeds["seed"], seeds["position"] = kmers[chosen], chosen - words.bounds[text]
-    seeds["doc_id"] = batch["doc_id"].to_numpy()[text]
-    return seeds
-
-
-def _sources(seeds: DataFrame) -> DataFrame:
-    """The lowest ``holder`` of each seed that occurs more than once, and its earliest place there."""
-    origin = F.min("doc_id").alias("holder"), F.min_by("position", "doc_id").alias("held_at")
-    sources = seeds.groupBy("seed").agg(*origin, F.count("*").alias("documents"))
-    return sources.where(F.col("documents") > 1).drop("documents")
-
-
-def _clusters(matches: DataFrame, seed_words: int, reach: int, *further: Column) -> DataFrame:
-    """A document's matches with one ``holder`` that lie close together, from its position ``first`` to ``last``,
-    and the words ``start`` to ``end`` that are needed from that holder.
-    """
-    position, along = F.col("position"), Window.partitionBy("doc_id", "holder").orderBy("position")
-    near = position - F.lag(position).over(along) <= 2 * reach + seed_words
-    # Of a seed that recurs in its source only the earliest place is known, so the source may go on for longer.
-    held_until = F.greatest(F.max("held_at"), F.min("held_at") + F.max(position) - F.min(position))
-    return (
-        matches.where(F.col("doc_id") != F.col("holder"))
-        .withColumn("opens", F.when(near, None).otherwise(position))
-        .withColumn("first", F.max("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "holder", "first")
-        .agg(
-            F.count("*").alias("n_seeds"),
-            F.max(position).alias("last"),
-            F.greatest(F.min("held_at") - reach, F.lit(0)).alias("start"),
-            (held_until + seed_words + reach).alias("end"),
-            *further,
-        )
-    )
-
-
-def _in_regions(clusters: DataFrame, gap: int) -> DataFrame:
-    """Gives the same ``region`` to clusters of a document that lie at most ``gap`` positions apart."""
-    first, along = F.col("first"), Window.partitionBy("doc_id").orderBy("first")
-    near = first - F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1)) <= gap
-    opened = clusters.withColumn("region", F.when(near, None).otherwise(first))
-    return opened.withColumn("region", F.max("region").over(along))
-
-
-def _region_spans(regions: DataFrame, seed_words: int, margin: int) -> DataFrame:
-    """The words ``start`` to ``end`` of each region in its own document, with a margin around its ``n_seeds``."""
-    return regions.groupBy("doc_id", "region").agg(
-        F.sum("n_seeds").alias("n_seeds"),
-        F.greatest(F.min("first") - margin, F.lit(0)).alias("start"),
-        (F.max("last") + seed_words + margin).alias("end"),
-    )
-
-
-def _excerpt_requests(clusters: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """For each region, the words that are needed from each ``holder``: its own document, and each source."""
-    regions = _in_regions(clusters, 2 * reach + seed_words)
-    own = _region_spans(regions, seed_words, reach).withColumn("holder", F.col("doc_id"))
-    return regions.unionByName(own, allowMissingColumns=True)
-
-
-def _seeded_spans(clusters: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Spans that hold every exactly repeated window, as all seeds of such a window have a source."""
-    step = 2 * settings.seed_window - 1
-    spans = _region_spans(_in_regions(clusters, step), settings.seed_words, 2 * (step - 1))
-    return spans.where((F.col("n_seeds") + 4) * step > settings.min_words - settings.seed_words)
-
-
-def _packed_words(texts: pa.Array) -> pa.BinaryArray:
-    words = split_words(texts)
-    return pack(words.hashes().astype("<u4"), words.bounds)
-
-
-def _with_words(rows: DataFrame, texts: DataFrame, key: str, keep: Keep) -> DataFrame:
-    """Adds to stored rows the hashed ``words`` of the document that ``key`` names."""
-    named = broadcast_if_few(keep(rows.select(key).distinct()))
-    needed = texts.withColumnRenamed("doc_id", key).join(named, key, "left_semi")
-    return lookup_join(rows, needed.select(key, per_text(_packed_words, "binary").alias("words")), [key])
-
-
-def _passage_row(offset: int, source: dict, found: Passage) -> tuple[int, ...]:
-    there = source["holder"], source["start"] + found.source_start, source["start"] + found.source_end
-    return source["doc_id"], offset + found.start, offset + found.end, *there, found.matches
-
-
-def _chain_seeds(own: dict, sources: Iterable[dict], settings: PassageSettings) -> Iterator[tuple[int, ...]]:
-    """Tries the sources in turn, leaving out those whose seeds lie in a passage that is already found."""
-    ours, offset = np.frombuffer(own["words"], "<u4"), own["start"]
-    settled = np.zeros(len(ours), bool)
-    for source in sources:
-        first, after = source["first"] - offset, source["last"] - offset + settings.seed_words
+    def __post_init__(self):
+        if min(self.min_words, self.reach) < MOST_WORDS + 2 * SEED_WINDOW:
+            raise ValueError(f"min_words and reach must be at least {MOST_WORDS + 2 * SEED_WINDOW}")
+
+
+def _numbered(docs: DataFrame, keep: Keep) -> DataFrame:
+    """The distinct rows, each with a ``number`` that follows the order of ids. Ids that are unique serve as they are."""
+    doc_id = F.col("doc_id")
+    texts = docs.select(doc_id.cast("long"), "text")
+    if texts.groupBy(doc_id).count().where(doc_id.isNull() | (F.col("count") > 1)).isEmpty():
+        return texts.withColumn("number", doc_id)
+    order = doc_id.asc_nulls_last(), content_key(texts)
+    in_order = texts.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    return keep(in_order.withColumn("number", F.monotonically_increasing_id()))
+
+
+class _Region:
+    """Some words of a document, and the ``passages`` that have been found in them."""
+
+    def __init__(self, own: dict, settings: PassageSettings):
+        self._own, self._settings = own, settings
+        self.number, self.offset, self.words = own["number"], own["start"], own["words"]
+        self.settled = np.zeros(len(self.words), bool)
+        self.passages: list[tuple] = []
+
+    def seeded(self, margin: int) -> np.ndarray:
+        """Whether each word lies within ``margin`` words of a seeded span."""
+        marked = np.zeros(len(self.words), bool)
+        for first, last in self._own["spans"]:
+            marked[max(first - self.offset - margin, 0) : last - self.offset + FEWEST_WORDS + margin] = True
+        return marked
+
+    def _accept(self, found: Passage, shift: int, source: dict) -> None:
+        if found.end - found.start >= self._settings.min_words and found.matches >= self._settings.min_matches:
+            self.settled[shift + found.start : shift + found.end] = True
+            here = self._own["doc_id"], self.offset + shift + found.start, self.offset + shift + found.end
+            there = source["doc_id"], source["start"] + found.source_start, source["start"] + found.source_end
+            self.passages.append((*here, *there, found.matches, self._own["content_key"]))
+
+    def chain(self, source: dict, seed_words: int) -> None:
+        """Aligns the words around a source's seeds, unless those lie in passages that are already found."""
+        settings, first, after = self._settings, source["first"] - self.offset, source["last"] - self.offset + seed_words
         near = slice(max(first - settings.reach, 0), after + settings.reach)
-        theirs = np.frombuffer(source["words"], "<u4")
-        if settled[first:after].all() or common_words(ours[near], theirs) < settings.min_matches:
-            continue
-        for found in aligned_passages(ours[near], theirs, settled[near], settings.gap_cost, settings.max_gap):
-            if found.end - found.start >= settings.min_words and found.matches >= settings.min_matches:
-                settled[near][found.start : found.end] = True
-                yield _passage_row(offset + near.start, source, found)
-
-
-def _extend_windows(own: dict, sources: Iterable[dict], settings: PassageSettings) -> Iterator[tuple[int, ...]]:
-    """Makes a passage of each repeated window, unless it lies in those that are already made."""
-    ours, size = np.frombuffer(own["words"], "<u4").tolist(), settings.min_words
-    settled, ours_reversed = np.zeros(len(ours), bool), ours[::-1]
-    for source in sources:
-        theirs = np.frombuffer(source["words"], "<u4").tolist()
-        backwards = ours_reversed, theirs[::-1]
-        for window in source["windows"]:
-            here, there = window["position"] - own["start"], window["held_at"] - source["start"]
-            if not settled[here : here + size].all():
-                found = extended(Passage(here, here + size, there, there + size, size), (ours, theirs), backwards)
-                if found.matches >= settings.min_matches:
-                    settled[found.start : found.end] = True
-                    yield _passage_row(own["start"], source, found)
-
-
-def _align_regions(requests: DataFrame, texts: DataFrame, passages_of: Callable, keep: Keep) -> DataFrame:
-    """The passages that ``passages_of`` finds between each region's own excerpt and those of its sources."""
-
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for regions in whole_groups(small_batches(batches, "words"), ["doc_id", "region"]):
-            found = [
-                passage
-                for _, excerpts in groupby(regions.to_pylist(), itemgetter("doc_id", "region"))
-                for passage in passages_of(next(excerpts), excerpts)
-            ]
-            columns = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
-            yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
-
-    excerpt = F.substring("words", 4 * F.col("start") + 1, 4 * (F.col("end") - F.col("start")))
-    own_then_best = F.col("holder") != F.col("doc_id"), F.desc("n_seeds"), "holder", "first"
-    return (
-        _with_words(requests, texts, "holder", keep)
-        .withColumn("words", excerpt)
-        .repartition("doc_id", "region")
-        .sortWithinPartitions("doc_id", "region", *own_then_best)
-        .mapInArrow(align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
+        ours, theirs = self.words[near], source["words"]
+        if not self.settled[first:after].all() and common_words(ours, theirs) >= settings.min_matches:
+            for found in aligned_passages(ours, theirs, self.settled[near], settings.gap_cost, settings.max_gap):
+                self._accept(found, near.start, source)
+
+    def extend_windows(self, source: dict) -> None:
+        """Makes a passage of each exactly repeated window that chaining has left, as it may in a repetitive text."""
+        size = self._settings.min_words
+        for position, held_at in source.get("windows", ()):
+            here, there = position - self.offset, held_at - source["start"]
+            if not self.settled[here : here + size].all():
+                forwards = self.words.tolist(), source["words"].tolist()
+                window = Passage(here, here + size, there, there + size, size)
+                self._accept(extended(window, forwards, [side[::-1] for side in forwards]), 0, source)
+
+
+def _whole_excerpts(rows: Iterable[dict]) -> Iterator[dict]:
+    for _, group in groupby(rows, itemgetter("holder", "first")):
+        pieces = list(group)
+        yield pieces[0] | {"words": np.frombuffer(b"".join(piece["words"] for piece in pieces), "<u4")}
+
+
+def _unsettled_seeds(regions: list[_Region], passage_words: int) -> pa.ListArray:
+    """For each region, the long seeds that lie in its seeded spans and have a word outside its passages."""
+    bounds = bounds_of([len(region.words) for region in regions])
+    settled = bounds_of(np.concatenate([region.settled for region in regions]))
+    # An exact repeat may go on beyond its outermost seeds.
+    in_spans, near_spans = (
+        bounds_of(np.concatenate([region.seeded(margin) for region in regions]))
+        for margin in (0, SEED_WINDOW + MOST_WORDS - FEWEST_WORDS - 1)
     )
-
-
-def _covered(spans: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
-    """How many of the words before each position lie in a span of their text."""
-    text, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
-    depth = np.zeros(bounds[-1] + 1, np.int64)
-    for edge, step in ("start", 1), ("end", -1):
-        np.add.at(depth, np.minimum(bounds[text] + flat.field(edge).to_numpy(), bounds[text + 1]), step)
-    return bounds_of(np.cumsum(depth) > 0)
-
-
-def _windows(batches: Iterable[pa.RecordBatch], size: int, choose: Callable) -> Iterator[pa.RecordBatch]:
-    """The hash and position of those windows of ``size`` words whose starts ``choose`` returns."""
-    for batch in small_batches(batches):
-        words = split_words(batch["text"])
-        hashes = scramble(window_hashes(words.hashes(), size)).view(np.int64)
-        starts = choose(batch, words.bounds, hashes, ngram_starts(words.bounds, size)[0])
-        text = np.searchsorted(words.bounds, starts, "right") - 1
-        position = (starts - words.bounds[text]).astype(np.int32)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(text), "seed": hashes[starts], "position": position})
-
-
-def _unsettled_windows(texts: DataFrame, seeded: DataFrame, found: DataFrame, size: int, keep: Keep) -> DataFrame:
-    """The windows that lie in the ``seeded`` spans and have a word outside the passages ``found``."""
-
-    def spans(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
-
-    def unsettled(batch: pa.RecordBatch, bounds: np.ndarray, _: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        inside, settled = _covered(batch["seeded"], bounds), _covered(batch["found"], bounds)
-        ends = starts + size
-        return starts[(inside[ends] - inside[starts] == size) & (settled[ends] - settled[starts] < size)]
-
-    marks = broadcast_if_few(keep(spans(seeded, "seeded").join(spans(found, "found"), "doc_id", "left")))
-    marked = texts.join(marks, "doc_id").select("doc_id", "seeded", "found", text_or_empty())
-    return keep(marked.mapInArrow(partial(_windows, size=size, choose=unsettled), _WINDOWS))
-
-
-def _window_matches(texts: DataFrame, sought: DataFrame, size: int) -> DataFrame:
-    """Joins windows to their lowest holder in the corpus. A filter of fixed size keeps most others from the shuffle."""
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-    slots = sought.groupBy(F.pmod("seed", F.lit(_FILTER_SLOTS))).agg(F.bit_or(bits)).toArrow()
-    marked = np.zeros(_FILTER_SLOTS, np.int64)
-    marked[slots[0].to_numpy()] = slots[1].to_numpy()
-    wanted = share(texts.sparkSession, marked)
-
-    def earliest(_: pa.RecordBatch, bounds: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        for shift in _FILTER_SHIFTS:
-            left = hashes[starts]
-            starts = starts[(wanted.value[left & (_FILTER_SLOTS - 1)] >> (left >> shift & 63)) & 1 == 1]
-        return starts[np.unique(hashes[starts] + np.searchsorted(bounds, starts, "right"), return_index=True)[1]]
-
-    held = texts.select("doc_id", text_or_empty()).mapInArrow(partial(_windows, size=size, choose=earliest), _WINDOWS)
-    return lookup_join(sought, _sources(held), ["seed"])
+    found = []
+    for extent, hashes in long_seeds(np.concatenate([region.words for region in regions]), bounds, passage_words):
+        is_window, (starts, _) = not found, ngram_starts(bounds, extent)
+        seeded, ends = near_spans if is_window else in_spans, starts + extent
+        starts = starts[(seeded[ends] - seeded[starts] == extent) & (settled[ends] - settled[starts] < extent)]
+        found.append((starts, hashes[starts], np.full(len(starts), is_window)))
+
+    columns = list(map(np.concatenate, zip(*found, strict=True)))
+    starts, seeds, is_window = (column[np.argsort(columns[0], kind="stable")] for column in columns)
+    region = np.searchsorted(bounds, starts, "right") - 1
+    number, offset = np.array([(each.number, each.offset) for each in regions], np.int64)[region].T
+    position = (starts - bounds[region] + offset).astype(np.int32)
+    return lists(structs(number=number, position=position, seed=seeds, is_window=is_window), np.searchsorted(starts, bounds))
+
+
+def _align(batches: Iterable[pa.RecordBatch], seed_words: int, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(small_batches(batches, "words"), REGION):
+        regions = []
+        for _, rows in groupby(batch.to_pylist(), itemgetter(*REGION)):
+            own, *sources = _whole_excerpts(rows)
+            regions.append(region := _Region(own, settings))
+            for source in sources:
+                region.chain(source, seed_words)
+                region.extend_windows(source)
+        passages = pa.array([region.passages for region in regions], _PASSAGES)
+        yield pa.record_batch({"passages": passages, "unsettled": _unsettled_seeds(regions, settings.min_words)})
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """One row per passage: words ``start`` to ``end`` of ``doc_id`` repeat words ``source_start`` to ``source_end``
     of the lower ``source_doc_id``, with ``n_matches`` equal words. Words count from 0, and ends are exclusive.
+    ``content_key``, a hash of the text, tells apart rows that share an id.
 
     The first occurrence of a passage is only ever a source, and what repeats only within one document is not
     reported. Passages of a document may overlap; of several sources, the one with most seeds is tried first, then
     the lowest. Null and empty texts have no passages, and texts of any length are searched whole. Rows without an
-    id take no part. Rows that share an id count as one document, with the greatest of their texts.
+    id come after all others, and rows that share an id are in order of their ``content_key``. Rows that are equal in
+    id and text are one document. No rows give no rows.
 
-    Every exact repeat is covered. An edited copy is compared with the lowest holder of each of its seeds, so it is
-    missed if all the seeds that it shares with its original also occur in still lower documents without the passage.
+    Every exact repeat is covered. An edited copy is found if two of its seeds lead to its original, or else if half
+    of it is seeded and one of its long seeds does.
     """
-    spark = docs.sparkSession
-    with scratch_tables(spark) as keep:
-        texts = _one_text_per_id(docs, keep)
-        matches = match_seeds(texts.select("doc_id", text_or_empty()), partial(_seeds, settings=settings))
-        clusters = keep(_clusters(matches, settings.seed_words, settings.reach))
-        requests = keep(_excerpt_requests(clusters, settings.seed_words, settings.reach))
-        chained = keep(_align_regions(requests, texts, partial(_chain_seeds, settings=settings), keep))
-
-        size, seeded = settings.min_words, _seeded_spans(clusters, settings)
-        repeats = _window_matches(texts, _unsettled_windows(texts, seeded, chained, size, keep), size)
-        windows = F.sort_array(F.collect_list(F.struct("position", "held_at"))).alias("windows")
-        requests = keep(_excerpt_requests(keep(_clusters(repeats, size, settings.reach, windows)), size, settings.reach))
-        exact = _align_regions(requests, texts, partial(_extend_windows, settings=settings), keep)
-        return materialize(chained.union(exact))
+    size, reach = settings.min_words, settings.reach
+    with scratch_tables(docs.sparkSession) as keep:
+        texts = _numbered(docs, keep)
+
+        def aligned(clustered: DataFrame, seed_words: int) -> DataFrame:
+            fetched = excerpts(clustered, texts, seed_words, reach, keep)
+            return fetched.mapInArrow(partial(_align, seed_words=seed_words, settings=settings), _ALIGNED)
+
+        matches = with_seeded_spans(match_kmers(texts, settings.seed_share, keep), size)
+        first = keep(aligned(clusters(matches, FEWEST_WORDS, reach, settings.max_gap).where("confirmed"), FEWEST_WORDS))
+
+        matches = match_long_seeds(texts, first.select(F.inline("unsettled")), size, keep)
+        windows = F.sort_array(F.collect_list(F.when(F.col("is_window"), F.array("position", "held_at"))))
+        second = aligned(clusters(matches, size, reach, settings.max_gap, windows.alias("windows")), size)
+        return materialize(first.union(second).select(F.inline("passages")).distinct())
 
 
 def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
@@ -307,17 +205,20 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Every row with all its columns, its ``text`` without the passages of its id and the white space after them.
+    """Every row with all its columns, its ``text`` without its passages and the white space after them.
 
-    All other texts, null ones included, stay as they are. Rows that share an id should share their text.
+    All other texts, null ones included, stay as they are. Repeated rows are cut alike, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_without_spans(texts[rows], spans[rows]) for rows in small_slices(texts)])
 
-    by_document = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = lookup_join(docs.select("doc_id", F.struct("*").alias("row")), by_document, ["doc_id"], "left")
+    # Under the hash a null id joins like any other.
+    document = F.xxhash64(F.col("doc_id").cast("long")).alias("document")
+    by_document = passages.groupBy(document, "content_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    whole_rows = docs.select(document, content_key(docs).alias("content_key"), F.struct("*").alias("row"))
+    rows = lookup_join(whole_rows, by_document, ["document", "content_key"], "left")
     untouched = F.isnull("spans") | F.isnull("row.text")
     text = F.when(untouched, F.col("row.text")).otherwise(cut(text_or_empty("row.text"), "spans"))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

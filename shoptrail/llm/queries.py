@@ -103,7 +103,7 @@ def source_mix(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
 
 def chained_passages(spark: SparkSession, source: str) -> DataFrame:
     """The passages of 50 words or more that repeat, exactly or nearly, one in a document with a lower id."""
-    return repeated_passages(read_documents(spark, source))
+    return repeated_passages(read_documents(spark, source)).drop("content_key")
 
 
 def masked_likelihoods(spark: SparkSession, source: str) -> DataFrame:

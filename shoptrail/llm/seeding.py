@@ -1,8 +1,11 @@
-"""Matches each seed of a corpus to its lowest holder, without making a Spark row for the many that match nothing."""
+"""Joins the seeds of a corpus to their *sources*, the lowest documents that have them.
+
+Texts come with a ``number`` that orders them. A passage in a million documents thus makes a million matches and not
+their square. However common a seed is, no task gets all its occurrences: each task passes on only its own lowest
+holder of it, and in the join it is salted over as many tasks as its documents fill.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
-from math import ceil
-from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pandas as pd
@@ -10,84 +13,118 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import small_batches
-from shoptrail.llm.kernels.arrays import equal_runs
-
-SEED = np.dtype([("seed", "<u8"), ("position", "<i4"), ("doc_id", "<i8")])
-
-_TEXT_BYTES_PER_BUCKET = 6 << 20
-_HELD_BYTES = 16 << 20
-_SPOOLED_BYTES = 32 << 20
-_ROWS_AT_ONCE = 1 << 16
-
-
-def _packed(seeds: np.ndarray) -> bytes:
-    """The first bytes of all records, then their second bytes and so on, which compresses better."""
-    return seeds.view(np.uint8).reshape(-1, SEED.itemsize).T.tobytes()
-
-
-def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(SEED.itemsize, -1).T.flatten().view(SEED)
-
-
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """The same seeds in fewer arrays of bounded size, none of them empty."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part.view(np.uint8))
-        size += part.nbytes
-        if size >= _HELD_BYTES:
-            yield np.concatenate(held).view(SEED)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held).view(SEED)
-
-
-def _earliest(seeds: np.ndarray) -> np.ndarray:
-    """Each seed once, with its lowest document and its first position there."""
-    ordered = seeds.take(np.argsort(seeds["seed"]))
-    runs = equal_runs(ordered["seed"])
-    first = ordered.take(runs[:-1])
-    first["doc_id"] = np.minimum.reduceat(ordered["doc_id"], runs[:-1])
-    in_lowest = ordered["doc_id"] == np.repeat(first["doc_id"], np.diff(runs))
-    first["position"] = np.minimum.reduceat(np.where(in_lowest, ordered["position"], 2**31 - 1), runs[:-1])
-    return first
-
-
-def _match_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Goes through a bucket twice, so that memory follows its distinct seeds however often one of them recurs."""
-    sources, parts = np.empty(0, SEED), 0
-    with SpooledTemporaryFile(_SPOOLED_BYTES) as spool:
-        for seeds in _gathered(_unpacked(packed) for batch in batches for packed in batch["seeds"]):
-            np.save(spool, seeds)
-            sources, parts = _earliest(np.concatenate([sources, seeds])), parts + 1
-        index = pd.Index(sources["seed"].copy())
-        spool.seek(0)
-        for _ in range(parts):
-            seeds = np.load(spool)
-            source = sources.take(index.get_indexer(seeds["seed"].copy()))
-            later = np.flatnonzero(source["doc_id"] < seeds["doc_id"])
-            here = {"doc_id": seeds["doc_id"][later], "position": seeds["position"][later]}
-            there = {"holder": source["doc_id"][later], "held_at": source["position"][later]}
-            yield from pa.table({**here, **there}).to_batches(_ROWS_AT_ONCE)
-
-
-def match_seeds(texts: DataFrame, seeds_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """The ``doc_id`` and ``position`` of every seed that a lower document has too, with the lowest such ``holder``
-    and the first place ``held_at`` there. ``seeds_of`` gives the ``SEED`` records of some rows' ``text``.
-
-    Seeds are shuffled as packed bytes, into a number of buckets that grows with the corpus.
+from shoptrail.llm.batches import share, small_batches, text_or_empty
+from shoptrail.llm.counting import least_frequent_count
+from shoptrail.llm.kernels.arrays import scramble
+from shoptrail.llm.kernels.seeds import SEED_WINDOW, long_seeds, short_seeds
+from shoptrail.llm.kernels.words import Words, split_words
+from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.skew import shuffle_partitions
+from shoptrail.storage.scratch import Keep
+
+# A seed gets one salt for so many documents. At most HOT_SEEDS get several; adaptive execution splits any others.
+DOCUMENTS_PER_SALT = 500
+HOT_SEEDS = 1_000_000
+
+# A blocked Bloom filter: a hash's low bits name a 64-bit slot, and each further six name a bit in it.
+_FILTER_SLOTS = 1 << 20
+_FILTER_SHIFTS = range(20, 44, 6)
+
+# From the words of some texts, the positions of some seeds among them, and their ``seed`` and any further columns.
+Seeder = Callable[[Words], tuple[np.ndarray, dict[str, np.ndarray]]]
+
+
+class _SeedFilter:
+    """Keeps most seeds that a table lacks from becoming rows. Its size is fixed: as it fills, more of them are
+    shuffled in vain, and the result stays the same.
     """
-    buckets = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _TEXT_BYTES_PER_BUCKET)
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seeds in _gathered(map(seeds_of, small_batches(batches))):
-            bucket = (seeds["seed"] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            runs = equal_runs(bucket[order])
-            numbers = bucket[order[runs[:-1]]].astype(np.int32)
-            packed = pa.array(map(_packed, np.split(seeds.take(order), runs[1:-1])), pa.binary())
-            yield pa.record_batch({"bucket": numbers, "seeds": packed})
-
-    dealt = texts.mapInArrow(deal, "bucket int, seeds binary").repartitionById(buckets, "bucket")
-    return dealt.mapInArrow(_match_bucket, "doc_id long, position int, holder long, held_at int")
+
+    def __init__(self, table: DataFrame):
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+        slots = table.groupBy(F.pmod("seed", F.lit(_FILTER_SLOTS))).agg(F.bit_or(bits)).toArrow()
+        marked = np.zeros(_FILTER_SLOTS, np.int64)
+        marked[slots[0].to_numpy()] = slots[1].to_numpy()
+        self._slots = share(table.sparkSession, marked)
+
+    def passing(self, seeds: np.ndarray) -> np.ndarray:
+        """The places of those seeds that the table may have."""
+        marks, passes = self._slots.value.take(seeds & (_FILTER_SLOTS - 1)), 1
+        for shift in _FILTER_SHIFTS:
+            passes &= marks >> (seeds >> shift & 63)
+        return np.flatnonzero(passes)
+
+
+def _occurrences(texts: DataFrame, seeder: Seeder, further_columns: str = "") -> DataFrame:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = split_words(batch["text"])
+            starts, columns = seeder(words)
+            text = np.searchsorted(words.bounds, starts, "right") - 1
+            position = (starts - words.bounds[text]).astype(np.int32)
+            yield pa.record_batch({"number": batch["number"].take(text), "position": position, **columns})
+
+    return texts.select("number", text_or_empty()).mapInArrow(find, f"number long, position int, seed long{further_columns}")
+
+
+def _sources(texts: DataFrame, seeder: Seeder) -> DataFrame:
+    """Each seed that ``n`` documents share, two or more, with its lowest ``holder`` and its first place there."""
+
+    def first_in_each_text(words: Words) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        starts, columns = seeder(words)
+        text = scramble(np.searchsorted(words.bounds, starts, "right").view(np.uint64)).view(np.int64)
+        first = ~pd.Index(columns["seed"] + text).duplicated()
+        return starts[first], {"seed": columns["seed"][first]}
+
+    origin = F.min("number").alias("holder"), F.min_by("position", "number").alias("held_at")
+    return _occurrences(texts, first_in_each_text).groupBy("seed").agg(*origin, F.count("*").alias("n")).where("n > 1")
+
+
+def _matches(occurrences: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds to each occurrence of a seed its stored source, if that is a lower document."""
+    salts = F.least(F.ceil(F.col("n") / DOCUMENTS_PER_SALT), F.lit(8 * shuffle_partitions(sources))).cast("int")
+    is_hot = F.col("n") >= max(least_frequent_count(sources, HOT_SEEDS), DOCUMENTS_PER_SALT + 1)
+    hot = F.broadcast(sources.where(is_hot).select("seed", salts.alias("salts")))
+    count = F.coalesce("salts", F.lit(1))
+    salted = occurrences.join(hot, "seed", "left").withColumn("salt", F.pmod(F.hash("number"), count))
+    copied = sources.join(hot, "seed", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    joined = lookup_join(salted.drop("salts"), copied.drop("salts", "n"), ["seed", "salt"])
+    return joined.where(F.col("holder") < F.col("number")).drop("seed", "salt")
+
+
+def match_kmers(texts: DataFrame, seed_share: float, keep: Keep) -> DataFrame:
+    """The ``number`` and ``position`` of every short seed that a lower text has too, with that ``holder``, the place
+    ``held_at`` there, and the ``stride`` to the text's next seed.
+
+    The texts are read twice: for the sources, and then for the few occurrences that have one.
+    """
+
+    def every_seed(words: Words) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        starts, seeds = short_seeds(words, seed_share)
+        return starts, {"seed": seeds}
+
+    sources = keep(_sources(texts, every_seed))
+    shared = _SeedFilter(sources)
+
+    def shared_seeds(words: Words) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        starts, seeds = short_seeds(words, seed_share)
+        passed = shared.passing(seeds)
+        text_ends = words.bounds[np.searchsorted(words.bounds, starts[passed], "right")]
+        strides = np.minimum(np.append(starts, words.bounds[-1])[passed + 1], text_ends) - starts[passed]
+        return starts[passed], {"seed": seeds[passed], "stride": strides.clip(max=SEED_WINDOW).astype(np.int32)}
+
+    return _matches(_occurrences(texts, shared_seeds, ", stride int"), sources)
+
+
+def match_long_seeds(texts: DataFrame, sought: DataFrame, passage_words: int, keep: Keep) -> DataFrame:
+    """Those rows of a stored table of long seeds that a lower text has too, with its ``holder`` and ``held_at``."""
+    wanted = _SeedFilter(sought)
+
+    def wanted_seeds(words: Words) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        starts, seeds = [], []
+        for extent, hashes in long_seeds(words.hashes().astype("<u4"), words.bounds, passage_words):
+            passed = wanted.passing(hashes)
+            starts.append(passed[passed + extent <= words.bounds[np.searchsorted(words.bounds, passed, "right")]])
+            seeds.append(hashes[starts[-1]])
+        return np.concatenate(starts), {"seed": np.concatenate(seeds)}
+
+    return _matches(sought, keep(_sources(texts, wanted_seeds)))

@@ -1,17 +1,22 @@
 """Repeated passages, against quadratic chaining, exact windows and planted copies."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shoptrail.llm import seeding
 from shoptrail.llm.corpus import read_documents
 from shoptrail.llm.kernels.arrays import scramble
-from shoptrail.llm.kernels.chaining import ANCHOR_WORDS, Anchor, chain_scores, minimizers
+from shoptrail.llm.kernels.chaining import ANCHOR_WORDS, Anchor, chain_scores
+from shoptrail.llm.kernels.seeds import minimizers
 from shoptrail.llm.passages import remove_passages, repeated_passages
 from shoptrail.llm.queries import chained_passages
+from shoptrail.storage.scratch import materialize
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, prose, text, words_of
 from tests.support.compare import rows
 
@@ -46,23 +51,27 @@ def test_exact_fuzzy_and_reordered_passages_are_found_and_removed(spark):
         (3, text(OTHER, unique[4], SHARED[:50]), text(unique[4]) + " "),
         (5, text(SHARED[:55], unique[7], SHARED[60:]), text(unique[7]) + " "),
         (1000, text(words_of(LONG_TEXT)[-70:], unique[9]), text(unique[9])),
+        (None, text(SHARED), ""),
+        (909, text(unique[9], OTHER), text(unique[9]) + " "),
+        (909, text(unique[9], OTHER), text(unique[9]) + " "),
     ]
     same = [
         (1, text(unique[0], SHARED, unique[1], OTHER)),
         (4, text(unique[5], SHARED[:49], unique[6])),
         (6, text(unique[10], unique[11], unique[8], unique[10], unique[11])),
-        (None, text(SHARED)),
         *ODD_ROWS,
     ]
     docs = corpus(spark, [row[:2] for row in changed] + same)
     passages = repeated_passages(docs)
-    assert rows(passages) == [
+    assert rows(passages.drop("content_key")) == [
         (2, 30, 149, 1, 30, 150, 115),
         (3, 0, 60, 1, 180, 240, 60),
         (3, 90, 140, 1, 30, 80, 50),
         (5, 0, 55, 1, 30, 85, 55),
         (5, 85, 145, 1, 90, 150, 60),
+        (909, 30, 90, 1, 180, 240, 60),
         (1000, 0, 70, 906, 149_930, 150_000, 70),
+        (None, 0, 120, 1, 30, 150, 120),
     ]
     assert rows(remove_passages(docs, passages)) == rows(corpus(spark, [row[::2] for row in changed] + same))
 
@@ -71,7 +80,80 @@ def test_a_passage_whose_fragments_lie_in_lower_documents_is_found(spark):
     fragments = [OTHER[:39], OTHER[11:50], OTHER[21:], ["la"] * 25]
     wholes = [OTHER, OTHER, ["la"] * 109, ["la"] * 109]
     given = [(at, text(prose(200 + at, 30), part, prose(300 + at, 30))) for at, part in enumerate(fragments + wholes)]
-    assert rows(repeated_passages(corpus(spark, given))) == [(5, 30, 90, 4, 30, 90, 60), (7, 30, 139, 6, 30, 139, 109)]
+    found = rows(repeated_passages(corpus(spark, given)).drop("content_key"))
+    assert found == [(5, 30, 90, 4, 30, 90, 60), (7, 30, 139, 6, 30, 139, 109)]
+
+
+def embedded(parts):
+    """Each part as a document of its own, between words that no other has."""
+    return [(at, [*prose(20_000 + at, 20), *part, *prose(40_000 + at, 20)]) for at, part in enumerate(parts)]
+
+
+def test_an_edited_copy_is_found_behind_any_number_of_fragments_of_its_original(spark):
+    parts, expected = [], set()
+    for case in range(100):
+        whole = prose(700 + case, 60)
+        if case < 50:
+            fragments, copy = [whole[:26], whole[18:44], whole[36:]], [*whole[:case], "changed", *whole[case + 1 :]]
+        else:
+            fragments, copy = [whole[:39], whole[11:49], whole[21:]] * 5, edited(whole, case, 2)
+        parts += [*fragments, whole, *fragments, copy]
+        expected.add((len(parts) - 1, len(parts) - 2 - len(fragments)))
+    docs = corpus(spark, [(at, text(words)) for at, words in embedded(parts)])
+    assert set(rows(repeated_passages(docs), "doc_id", "source_doc_id")) == expected
+
+
+def share_a_passage(ours, theirs):
+    """Whether the best local alignment, at +1 a match and -1 an edit, has 50 words of ours and 40 matches."""
+    if (Counter(ours) & Counter(theirs)).total() < 40:
+        return False
+    best = nothing = (0, 0, 0)
+    row = [nothing] * (len(theirs) + 1)
+    for word in ours:
+        above, row = row, [nothing]
+        for other, corner, up in zip(theirs, above, above[1:], strict=False):
+            equal, left = word == other, row[-1]
+            aligned = corner[0] + 2 * equal - 1, corner[1] + equal, corner[2] + 1
+            cell = max(aligned, (up[0] - 1, up[1], up[2] + 1), (left[0] - 1, *left[1:]))
+            row.append(cell if cell[0] > 0 else nothing)
+        best = max(best, max(row), key=lambda cell: cell[0])
+    return best[1] >= 40 and best[2] >= 50
+
+
+def test_recall_against_aligning_all_pairs_of_documents(spark, medium_shop):
+    chance = random.Random(0)
+    real = [words_of(whole) for _, whole in rows(read_documents(spark, medium_shop), "doc_id", "text")]
+    originals = [words[20 : chance.randint(75, 110)] for words in real if len(set(words[20:110])) > 50][:240]
+    parts = []
+    for case, whole in enumerate(originals):
+        third, period = len(whole) // 3, 4 + case // 3 % 4
+        evenly = [f"changed{case}" if place % period == 3 else word for place, word in enumerate(whole)]
+        fragments = [whole[: third + 6], whole[third - 2 : 2 * third + 4], whole[2 * third - 4 :]]
+        randomly = edited(whole, case, chance.randint(1, len(whole) // 5))
+        parts += [[whole, evenly], [whole, randomly], [*fragments, whole, randomly]][case % 3]
+    given = embedded(parts)
+
+    holders = defaultdict(set)
+    expected = set()
+    for at, words in given:
+        shared = Counter(other for word in words for other in holders[word])
+        if any(count >= 40 and share_a_passage(words, given[other][1]) for other, count in shared.items()):
+            expected.add(at)
+        for word in words:
+            holders[word].add(at)
+    docs = corpus(spark, [(at, text(words)) for at, words in given])
+    found = {doc_id for (doc_id,) in rows(repeated_passages(docs), "doc_id")}
+    print("RECALL", len(found & expected), len(expected), len(found - expected))
+    assert len(found & expected) >= 0.9 * len(expected) > 200 and len(found - expected) <= 2
+
+
+def test_a_phrase_in_every_document_is_matched_by_even_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(seeding, "DOCUMENTS_PER_SALT", 50)
+    phrase = F.concat(F.lit("one very common phrase of nine words or so it is, number "), "id").alias("text")
+    matches = seeding.match_kmers(spark.range(5000).select(F.col("id").alias("number"), phrase), 0.0, materialize)
+    loads = [count for _, count in rows(matches.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert len(loads) == 8 and sum(loads) >= 4999 and max(loads) < 2 * np.mean(loads)
 
 
 def test_evenly_and_randomly_edited_passages_are_found(spark):
@@ -96,7 +178,7 @@ def test_a_passage_in_most_documents_and_stuttering_copies_stay_linear(spark):
         (236, 4, 65, 120, 0, 61, 61),
         (501, 0, 30_000, 500, 0, 30_000, 30_000),
     ]
-    assert rows(repeated_passages(corpus(spark, hot + stutters))) == sorted(expected)
+    assert rows(repeated_passages(corpus(spark, hot + stutters)).drop("content_key")) == sorted(expected)
 
 
 def test_a_real_corpus_loses_no_repeat_of_fifty_words_and_gets_no_false_passage(spark, medium_shop):
