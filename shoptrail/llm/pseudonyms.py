@@ -4,17 +4,42 @@ A value is read as a list of *symbols*, each below its own *radix*, such that ev
 the same format. A keyed Feistel network permutes those lists. Hence a pseudonym is always valid, needs no
 retries, and belongs to exactly one value; and equal values get equal pseudonyms in every document and run, however
 they are punctuated, without a lookup table or a shuffle.
+
+Numbers that stand next to each other can be read in several ways. So a *candidate* is taken at every place where one
+starts, also within another, and all are validated before any is chosen.
 """
 
 import hashlib
-from collections.abc import Callable
+import string
+import unicodedata
+from collections.abc import Callable, Iterable
+from functools import cache
+from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.logic import computed_once
+
 FEISTEL_STEPS = 10
 
+# Country calling codes, by the fewest and the most digits that usually follow them.
+NATIONAL_LENGTHS = {
+    (6, 10): (358,),
+    (7, 9): (46, 353),
+    (7, 11): (49,),
+    (7, 12): (43,),
+    (8, 8): (45, 47, 65, 852),
+    (8, 9): (32, 36, 51, 66, 886, 971, 972),
+    (8, 10): (60, 64, 82, 234),
+    (8, 12): (62,),
+    (9, 9): (27, 31, 33, 34, 40, 41, 48, 56, 61, 212, 254, 351, 380, 420, 966),
+    (9, 10): (20, 39, 44, 63, 81, 84, 92),
+    (10, 10): (7, 30, 52, 57, 90, 91, 98, 880),
+    (10, 11): (54, 55, 86),
+}
+
 
 class Format(NamedTuple):
     """How one kind of value is found, validated, read as (symbol, radix) pairs and written with other symbols."""
@@ -62,7 +87,10 @@ def _with_numbers(value: Column, numbers: Column) -> Column:
     return _replace_each(value, "[0-9]+", padded)
 
 
-# Card numbers keep their first digit, which names the network, and get a right check digit.
+# Card numbers keep the digit that names their network, or two if it is a 2, and get a right check digit.
+
+# How the numbers of the large card networks begin.
+_KNOWN_NETWORK = "^(?:[3-6]|2[2-7])"
 
 
 def _luhn_remainder(digits: Column) -> Column:
@@ -71,22 +99,36 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
+def _network_digits(value: Column) -> Column:
+    return F.when(value.startswith("2"), 2).otherwise(1)
+
+
 def _read_card(value: Column) -> Column:
-    digits = _digits(value)
-    return F.transform(F.slice(digits, 2, F.size(digits) - 2), lambda digit: _symbol(digit, 10))
+    digits, kept = _digits(value), _network_digits(value)
+    return F.transform(F.slice(digits, kept + 1, F.size(digits) - kept - 1), lambda digit: _symbol(digit, 10))
 
 
 def _write_card(value: Column, symbols: Column) -> Column:
-    body = F.concat(F.slice(_digits(value), 1, 1), symbols)
+    body = F.concat(F.slice(_digits(value), 1, _network_digits(value)), symbols)
     check_digit = (10 - _luhn_remainder(F.array_append(body, 0))) % 10
     return _replace_each(value, "[0-9]", F.array_append(body, check_digit))
 
 
-# Phone numbers keep the 1 of North America, or the first two digits of another country's code.
+# Phone numbers keep their country code, or three digits if it is not listed. A number takes as many whole groups of
+# digits as its country allows; if no groups fit that, it takes up to the 15 digits that any number may have.
+
+
+def _one_of(codes: Iterable[int]) -> str:
+    return f"(?:{'|'.join(map(str, codes))})"
+
+
+_BY_COUNTRY = [rf"\+{_one_of(codes)}(?:[ -]?\d){{{fewest},{most}}}" for (fewest, most), codes in NATIONAL_LENGTHS.items()]
 
 
 def _country_digits(value: Column) -> Column:
-    return F.when(value.rlike(r"^\+[2-9]"), 2).otherwise(F.size(_digits(value)) - 10)
+    listed = F.regexp_extract(value, rf"^\+({_one_of(chain(*NATIONAL_LENGTHS.values()))})", 1)
+    abroad = F.when(listed == "", 3).otherwise(F.length(listed))
+    return F.when(value.rlike(r"^\+[2-9]"), abroad).otherwise(F.size(_digits(value)) - 10)
 
 
 def _read_phone(value: Column) -> Column:
@@ -164,25 +206,52 @@ def _write_date(value: Column, symbols: Column) -> Column:
     return _let(F.date_add(start, symbols[0] * columns + symbols[1]), written)
 
 
-# An email address keeps its domain and punctuation. Digits stay digits, and letters keep their case.
+# An email address keeps its domain and punctuation. Each letter or digit stays in its *alphabet*, the run of code points
+# of its category around it, such as a-z, 0-9, the small Cyrillic letters or the common ideographs.
 
-_MAILBOX_CHARACTER = "[0-9A-Za-z](?=.*@)"
+_MAILBOX_CHARACTER = r"[\p{L}\p{M}\p{N}](?=.*@)"
 
+# These scripts need no space before an address, so a mailbox is either wholly in them or not at all.
+_UNSPACED = r"\p{IsHan}\p{IsHangul}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_MAILBOXES = rf"[\p{{L}}\p{{M}}\p{{N}}_.%+\-&&[^{_UNSPACED}]]", f"[{_UNSPACED}]"
+_EMAIL = (
+    f"(?:{'|'.join(f'(?<!{characters}){characters}{{1,64}}+' for characters in _MAILBOXES)})"
+    r"@(?:[\p{L}\p{M}\p{N}-]{1,63}+\.){1,8}(?:[A-Za-z]{2,24}|[\p{L}\p{M}]{2})"
+)
 
-def _first_of_kind(character: Column) -> Column:
-    return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
+
+@cache
+def _alphabet_edges(limit: int) -> str:
+    """Where each alphabet below a code point starts and ends, in a frozen version of Unicode, so that no upgrade changes
+    a pseudonym. Letters whose case alternates form one alphabet.
+    """
+    categories = [unicodedata.ucd_3_2_0.category(chr(code)) for code in range(limit + 1)]
+
+    def kind(code: int) -> str:
+        return categories[code] if categories[code] in (categories[code - 1], categories[code + 1]) else categories[code][0]
+
+    runs = (list(codes) for name, codes in groupby(range(1, limit), kind) if name[0] in "LMN")
+    return ",".join(f"{run[0]},{run[-1] + 1}" for run in runs)
+
+
+def _read_letter(code: Column) -> Column:
+    def in_alphabet(passed: Column) -> Column:
+        first, end = F.get(edges, passed - 1), F.get(edges, passed)
+        return F.when(passed % 2 == 1, _symbol(code - first, end - first)).otherwise(_symbol(F.lit(0), 1))
+
+    ascii_edges, edges = (F.split(F.lit(_alphabet_edges(limit)), ",").cast("array<int>") for limit in (0x80, 0x30000))
+    searched = F.when(code < 0x80, ascii_edges).otherwise(edges)
+    return _let(F.size(F.filter(searched, lambda edge: edge <= code)), in_alphabet)
 
 
 def _read_email(value: Column) -> Column:
-    return F.transform(
-        _matches(value, _MAILBOX_CHARACTER),
-        lambda found: _symbol(F.ascii(found) - _first_of_kind(found), F.when(found >= "A", 26).otherwise(10)),
-    )
+    return F.transform(F.transform(_matches(value, _MAILBOX_CHARACTER), lambda found: F.ascii(found)), _read_letter)
 
 
 def _write_email(value: Column, symbols: Column) -> Column:
+    shifts = F.zip_with(symbols, _read_email(value)["symbol"], lambda new, old: new - old)
     found = _matches(value, _MAILBOX_CHARACTER)
-    characters = F.zip_with(found, symbols, lambda old, symbol: F.char(_first_of_kind(old) + symbol))
+    characters = F.zip_with(found, shifts, lambda old, shift: F.format_string("%c", F.ascii(old) + shift))
     return _replace_each(value, _MAILBOX_CHARACTER, characters)
 
 
@@ -192,18 +261,13 @@ def _number_pattern(*layouts: str) -> str:
 
 
 FORMATS = (
-    Format(
-        "email",
-        r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\dA-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-        lambda value: value.rlike(_MAILBOX_CHARACTER),
-        _read_email,
-        _write_email,
-    ),
+    Format("email", _EMAIL, lambda value: value.rlike(_MAILBOX_CHARACTER), _read_email, _write_email),
     Format(
         "phone",
         _number_pattern(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}",
             r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}",
+            *_BY_COUNTRY,
             r"\+[2-9](?:[ -]?\d){7,14}",
         ),
         lambda value: F.size(_digits(value)).between(9, 15),
@@ -239,7 +303,10 @@ FORMATS = (
         _write_date,
     ),
 )
-_ANY_FORMAT = "|".join(kind.pattern for kind in FORMATS)
+
+# The lookahead captures a candidate. Only its first character is used up, so that the next can start within it; but
+# nothing is sought within an address.
+_CANDIDATE = f"(?=({'|'.join(kind.pattern for kind in FORMATS)}))(?:{_EMAIL}|.)"
 
 
 def _feistel(pairs: Column, secret: Column, backwards: bool) -> Column:
@@ -272,6 +339,63 @@ def _valid_kind(value: Column) -> Column:
     return _let(name, lambda found: F.when(_by_kind(found, lambda kind: kind.valid(value)), found))
 
 
+def _strength(value: Column, name: Column) -> Column:
+    """How sure a valid candidate is. One in ten runs of digits has a right check digit by chance."""
+    unsure = (name == "card") & ~value.rlike(_KNOWN_NETWORK)
+    return F.when(name == "email", 2).when(unsure, 0).when(name.isNotNull(), 1)
+
+
+def _starts_within(value: Column, place: Column) -> Column:
+    """How many candidates start within the one at a place, itself included."""
+
+    def advance(state: Column, length: Column) -> Column:
+        return F.array(state[0] + length, state[1] + (state[0] < F.length(value)).cast("int"))
+
+    return F.aggregate(F.slice("lengths", place + 1, len(string.ascii_lowercase)), F.lit([0, 0]), advance)[1]
+
+
+def _leftmost(reaches: Column) -> Column:
+    """Goes from left to right, and turns to 0 the entries that an earlier one, which was not turned, reaches over.
+
+    Each reach is written as a letter, so that a pattern makes the walk in linear time.
+    """
+    letters = F.array_join(F.transform(reaches, lambda reach: F.char(ord("a") - 1 + reach)), "")
+    steps = _matches(letters, "|".join(letter + "." * passed for passed, letter in enumerate(string.ascii_lowercase)))
+    return F.flatten(F.transform(steps, lambda step: F.array_prepend(F.array_repeat(F.lit(0), F.length(step) - 1), F.length(step))))
+
+
+def _with_chosen_values(docs: DataFrame) -> DataFrame:
+    """Cuts each text before each of its candidate ``values`` into ``pieces``, after the ``lead`` before the first.
+
+    A valid candidate gives way to a surer one that starts within it, and of the others the leftmost is chosen. ``kinds``
+    names the format of each chosen value, and ``taken`` says how many pieces go with each candidate.
+    """
+    text, values, strengths, covered = map(F.col, ("text", "values", "strengths", "covered"))
+
+    def piece(value: Column, gap: Column) -> Column:
+        return F.concat(F.when(value.contains("@"), value).otherwise(value.substr(1, 1)), gap)
+
+    def if_surest(name: Column, place: Column) -> Column:
+        return F.when(F.array_max(F.slice(strengths, place + 1, covered[place])) == strengths[place], name)
+
+    stages = {
+        "values": F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 1)).otherwise(F.array()),
+        "gaps": F.when(F.size(values) > 0, F.split(text, _CANDIDATE)).otherwise(F.array()),
+        "pieces": F.zip_with(values, F.slice("gaps", 2, F.size(values)), piece),
+        "lengths": F.transform("pieces", lambda each: F.length(each)),
+        "covered": F.transform(values, _starts_within),
+        "valid": F.transform(values, _valid_kind),
+        "strengths": F.zip_with(values, "valid", _strength),
+        "surest": F.transform("valid", if_surest),
+        "taken": _leftmost(F.zip_with("surest", covered, lambda name, reach: F.nvl2(name, reach, F.lit(1)))),
+        "kinds": F.zip_with("surest", "taken", lambda name, taken: F.when(taken > 0, name)),
+    }
+    rows = docs.select("doc_id", "text")
+    for name, column in stages.items():
+        rows = rows.withColumn(name, computed_once(column))
+    return rows.withColumn("lead", F.get("gaps", 0))
+
+
 def _rewrite(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
     if not key:
         raise ValueError("The key of the pseudonyms must not be empty")
@@ -282,19 +406,18 @@ def _rewrite(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
             _by_kind(name, lambda kind: kind.read(value)),
             lambda pairs: _feistel(pairs, F.concat(secret, name), backwards),
         )
-        written = _let(symbols, lambda permuted: _by_kind(name, lambda kind: kind.write(value, permuted)))
-        return F.when(name.isNull(), value).otherwise(written)
+        return _let(symbols, lambda permuted: _by_kind(name, lambda kind: kind.write(value, permuted)))
+
+    def rewritten(value: Column, place: Column) -> Column:
+        name, stretch = F.col("kinds")[place], F.array_join(F.slice("pieces", place + 1, F.col("taken")[place]), "")
+        replaced = F.concat(pseudonym(value, name), F.substr(stretch, F.length(value) + 1))
+        return F.when(name.isNull(), stretch).otherwise(replaced)
 
     def count_of(kind: Format) -> Column:
         return F.size(F.filter("kinds", lambda name: name == kind.name)).cast("long").alias(f"n_{kind.name}")
 
-    text = F.col("text")
-    values = F.when(text.rlike("[0-9@]"), _matches(text, _ANY_FORMAT)).otherwise(F.array())
-    found = docs.select("doc_id", "text", values.alias("values"))
-    rewritten = _replace_each(text, _ANY_FORMAT, F.zip_with("values", "kinds", pseudonym))
-    return found.withColumn("kinds", F.transform("values", _valid_kind)).select(
-        "doc_id", F.when(F.size("values") > 0, rewritten).otherwise(text).alias("text"), *map(count_of, FORMATS)
-    )
+    new_text = F.when(F.size("values") > 0, F.concat_ws("", "lead", F.transform("values", rewritten)))
+    return _with_chosen_values(docs).select("doc_id", new_text.otherwise(F.col("text")).alias("text"), *map(count_of, FORMATS))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -302,8 +425,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     ``n_phone``, ``n_card``, ``n_ssn``, ``n_ip`` and ``n_date``.
 
     Dates are year-month-day, day.month.year or month/day/year. What only looks like a value stays: a card number
-    with a wrong check digit, 30 February, an address part above 255. A null text stays null and counts 0; texts of
-    any length are rewritten whole. Repeated rows and rows without an id are rewritten like any other.
+    with a wrong check digit, 30 February, an address part above 255. Of valid values that overlap, an email address
+    goes before a number, a card of no known network after all else, and otherwise the leftmost wins.
+
+    A null text stays null and counts 0; texts of any length are rewritten whole. Repeated rows and rows without an id
+    are rewritten like any other, and no rows give no rows.
 
     Whoever has the key can undo the pseudonyms. Its digest is part of the query plan, so guard Spark's event logs
     like the key itself.
@@ -312,5 +438,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undoes :func:`pseudonymize`. A day or month of one digit may come back with a leading zero."""
+    """Undoes :func:`pseudonymize`. A day or month of one digit may come back with a leading zero.
+
+    A card can be misread if it directly follows four digits that, by chance, make a valid card with its pseudonym.
+    """
     return _rewrite(docs, key, backwards=True)

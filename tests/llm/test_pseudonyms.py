@@ -1,5 +1,7 @@
 """Pseudonyms keep formats, link equal values and can be undone. All personal data and keys here are made up."""
 
+import hashlib
+import random
 import re
 from datetime import date, datetime, timedelta
 
@@ -52,6 +54,86 @@ def test_pseudonyms_are_valid_values_of_the_same_format_and_link_notations(spark
     assert not found.items() & pseudonyms_of(spark, values, "another made-up key").items()
 
 
+def test_a_value_has_the_same_pseudonym_whatever_numbers_stand_beside_it(spark):
+    card, phone = "4111 1111 1111 1111", "+44 20 7946 0958"
+    contexts = [f"in {year} {{}} was charged" for year in range(2020, 2030)] + ["{} 24 hours", "{} 2024", "1 {} 1"]
+    found = pseudonyms_of(spark, [context.format(value) for value in (card, phone) for context in ["{}", *contexts]])
+    assert found[card] != card and found[phone] != phone
+    assert all(found[context.format(value)] == context.format(found[value]) for value in (card, phone) for context in contexts)
+    assert any(passes_luhn(f"{year} {card}"[:19]) for year in range(2020, 2030))
+
+
+def test_mailboxes_of_any_script_are_replaced_whole_and_come_back(spark):
+    addresses = ["josé@example.com", "müller@example.com", "Иван.Петров@пример.рф", "用户名字@例子.广告", "a-1.2.3.4@example.com"]
+    found = pseudonyms_of(spark, [*addresses, "请联系josé@example.com谢谢"])
+    for address in addresses:
+        (old, domain), (new, new_domain) = address.split("@"), found[address].split("@")
+        assert new_domain == domain and [*map(str.isalnum, new)] == [*map(str.isalnum, old)]
+        assert new[:2] != old[:2] and new[-2:] != old[-2:]
+    assert found["请联系josé@example.com谢谢"] == f"请联系{found[addresses[0]]}谢谢"
+    assert rows(restore(corpus(spark, enumerate(found.values())), KEY), "doc_id", "text") == list(enumerate(found))
+
+
+def plain_feistel(name, symbols, radixes):
+    secret = hashlib.sha256(KEY.encode()).hexdigest() + name
+    for step in range(10):
+        context = [secret, step, len(symbols), *radixes, *symbols[1 - step % 2 :: 2]]
+        for place in range(step % 2, len(symbols), 2):
+            shift = int(hashlib.sha256(":".join(map(str, [*context, place])).encode()).hexdigest()[:15], 16)
+            symbols[place] = (symbols[place] + shift) % radixes[place]
+    return symbols
+
+
+def with_digits(value, digits):
+    remaining = iter(digits)
+    return re.sub("[0-9]", lambda _: str(next(remaining)), value)
+
+
+def plain_reading(value):
+    """How sure a whole string is as a value, and its pseudonym; None if it is no valid one."""
+    digits = list(map(int, re.findall("[0-9]", value)))
+    if re.fullmatch(r"\+44( ?\d){10}|\+33( ?\d){9}", value):
+        return 1, with_digits(value, digits[:2] + plain_feistel("phone", digits[2:], [10] * len(digits[2:])))
+    if re.fullmatch(r"\d{13,19}|\d{4}([ -]\d{4}){3}", value) and passes_luhn(value):
+        kept = 1 + (digits[0] == 2)
+        body = digits[:kept] + plain_feistel("card", digits[kept:-1], [10] * len(digits[kept:-1]))
+        return int("22" <= value[:2] <= "27" or "3" <= value[0] <= "6"), next(
+            filter(passes_luhn, (with_digits(value, [*body, check]) for check in range(10)))
+        )
+    if re.fullmatch(r"19\d\d-(0[1-9]|1[0-2])-(0[1-9]|1\d)", value):
+        row, column = plain_feistel("date", [*divmod((date.fromisoformat(value) - date(1900, 1, 1)).days, 397)], [92, 397])
+        return 1, str(date(1900, 1, 1) + timedelta(397 * row + column))
+    return None
+
+
+def plain_pseudonymize(whole):
+    """Tries every substring that neither starts nor ends within a run of digits."""
+    starts, ends = ([found.start() for found in re.finditer(edge, whole)] for edge in (r"(?<!\d)[+\d]", r"(?<=\d)(?!\d)"))
+    valid = [(start, end, *read) for start in starts for end in ends if (read := plain_reading(whole[start:end]))]
+    result, done = "", 0
+    for start, end, sureness, pseudonym in valid:
+        if start >= done and not any(start < other[0] < end and other[2] > sureness for other in valid):
+            result, done = result + whole[done:start] + pseudonym, end
+    return result + whole[done:]
+
+
+def test_adjacent_numbers_are_rewritten_as_by_a_plain_detector_and_feistel_network(spark):
+    chance = random.Random(0)
+
+    def filled(layout):
+        return re.sub("#", lambda _: str(chance.randrange(10)), layout)
+
+    def part():
+        if chance.random() < 0.3:
+            body = filled(chance.choice(["4### #### #### ###", "####-####-####-###", "5##############"]))
+            return next(filter(passes_luhn, (f"{body}{check}" for check in range(10))))
+        return filled(chance.choice(["####", "####", "##", "and", "+44 ## #### ####", "+33 # ## ## ## ##", "19##-0#-1#"]))
+
+    texts = [" ".join(part() for _ in range(12)) for _ in range(300)]
+    found = rows(pseudonymize(corpus(spark, enumerate(texts)), KEY), "doc_id", "text")
+    assert found == list(enumerate(map(plain_pseudonymize, texts)))
+
+
 def test_a_whole_format_is_permuted_onto_itself(spark):
     century = [str(date(1900, 1, 1) + timedelta(day)) for day in range(36_524)]
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
