@@ -38,3 +38,8 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, how: str, *also: str)
     """Joins documents to a stored, narrow table on its ``doc_id``, null included, and its ``content_key``."""
     same_row = docs["doc_id"].eqNullSafe(decisions["doc_id"]) & (content_key(docs, *also) == decisions["content_key"])
     return docs.join(broadcast_if_few(decisions), same_row, how)
+
+
+def first_of_equal_rows(row: Column) -> Column:
+    """An aggregate over whole rows, given as structs, that share a text: the one whose other columns sort first as JSON."""
+    return F.min_by(row, F.to_json(row.dropFields("text")))

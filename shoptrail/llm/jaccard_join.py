@@ -1,13 +1,19 @@
 """Joins a corpus with itself on the Jaccard similarity of word shingles, with Bayesian pruning of candidates.
 
 1. Equal texts become one *node*, so copies cost nothing further, however many there are.
-2. Nodes that agree on a band of their MinHash signatures share a *bucket*. A bucket of any size is dealt into
-   *tiles* of bounded size, and each pair of tiles is a *cell* that any task can take.
-3. In a cell, signatures are compared a few values at a time. A pair is dropped as soon as the posterior
+2. Nodes that agree on a band of their MinHash signatures share a *bucket*.
+3. The nodes of crowded buckets are verified once each, against a central *pivot* and against their consensus, and are
+   contracted into *families*. No two nodes of a family are compared, so a group of near copies costs linear work.
+4. A bucket of any size is dealt into *tiles* of bounded size. Each pair of tiles is a *cell* that any task can take,
+   unless both lie in the bucket's largest family.
+5. In a cell, signatures are compared a few values at a time. A pair is dropped as soon as the posterior
    probability that it reaches the threshold falls below the tolerance (BayesLSH-Lite; Satuluri and
    Parthasarathy, 2012).
-4. The texts of the remaining pairs are fetched, once per cell, and their similarity is computed exactly.
-5. A cell passes on a count of links and a spanning forest, from which the classes are connected.
+6. The texts of the remaining pairs are fetched, once per cell, and their similarity is computed exactly.
+7. A cell passes on a count of links and a spanning forest, from which the classes are connected.
+
+Where links are counted, a family holds only texts that are proven to be linked each to each. Where classes suffice,
+it holds all that are connected to the pivot.
 
 No link is false, and no bucket or list of partners is cut short. Pairs become rows only in :func:`similar_pairs`.
 A *word* is a run of characters other than ASCII white space, compared exactly.
@@ -16,18 +22,22 @@ A *word* is a run of characters other than ASCII white space, compared exactly.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shoptrail.functions.logic import sums
 from shoptrail.llm.batches import per_text, small_batches, text_or_empty, whole_groups
-from shoptrail.llm.corpus import content_key, join_decisions
+from shoptrail.llm.corpus import content_key, first_of_equal_rows, join_decisions
 from shoptrail.llm.kernels import minhash
 from shoptrail.llm.kernels.arrays import bounds_of, equal_runs, lists, owners, ranges, structs, unpack
 from shoptrail.operators.graphs.components import connected_components
 from shoptrail.operators.joins import lookup_join
+from shoptrail.storage.files import empty_frame
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 _CELL = ["bucket", "cell"]
@@ -38,7 +48,8 @@ _TEXT_KEYS = ["content_key", "signature_key"]
 class JaccardSettings:
     """Texts are linked if their sets of ``shingle_words`` consecutive words have a similarity of ``threshold`` or
     more. The bands, and each of the seven looks at a pair, miss a pair just at the threshold with a chance of about
-    ``tolerance``, and more similar pairs far more rarely. A tile holds about ``tile_rows`` texts or ``tile_bytes``.
+    ``tolerance``, and more similar pairs far more rarely. A tile holds about ``tile_rows`` texts or ``tile_bytes``,
+    and a bucket of ``crowd_rows`` texts is crowded. No result depends on these three.
     """
 
     threshold: float = 0.8
@@ -46,6 +57,7 @@ class JaccardSettings:
     tolerance: float = 3e-6
     tile_rows: int = 512
     tile_bytes: int = 2 << 20
+    crowd_rows: int = 16
 
     def band_size(self) -> int:
         """The most values per band that keep to the tolerance."""
@@ -54,6 +66,10 @@ class JaccardSettings:
                 return size
         raise ValueError("No bands can keep to this tolerance at this threshold")
 
+    def tiles(self, rows: Column, size: Column) -> Column:
+        """Into how many tiles so many texts of so many bytes are dealt."""
+        return F.least(F.ceil(F.greatest(rows / self.tile_rows, size / self.tile_bytes)), rows)
+
 
 def _sign(docs: DataFrame, settings: JaccardSettings, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The keys of every row, and one node per distinct text that has words."""
@@ -70,40 +86,109 @@ def _sign(docs: DataFrame, settings: JaccardSettings, keep: Keep) -> tuple[DataF
     return rows.select("doc_id", "content_key", signature_key), nodes
 
 
-def _cells(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Sends each node that shares a bucket to the cells of its tile. A bucket's lowest byte is its band."""
+def _bucket_members(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each node with each ``bucket`` that it shares, and that bucket's ``rows``. A bucket's lowest byte is its band."""
     size = settings.band_size()
     buckets = [
         F.shiftleft(F.xxhash64(F.substring("signature", 1 + band * size, size)), 8) + band
         for band in range(minhash.SIGNATURE_SIZE // size)
     ]
     placed = nodes.select("node", "bytes", F.explode(F.array(*buckets)).alias("bucket"))
-    load = F.greatest(F.col("rows") / settings.tile_rows, F.col("bytes") / settings.tile_bytes)
-    shared = (
-        placed.groupBy("bucket")
-        .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
-        .where(F.col("rows") > 1)
-        .select("bucket", F.least(F.ceil(load), "rows").alias("tiles"))
+    return lookup_join(placed, placed.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1"), ["bucket"])
+
+
+def _with_texts(rows: DataFrame, docs: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
+    """Adds the ``doc_id``, ``copies`` and ``text`` of each stored row's node."""
+    wanted = keep(nodes.select("node", "doc_id", "content_key", "copies").join(rows, "node", "left_semi"))
+    texts = join_decisions(docs.select("doc_id", "text"), wanted, "inner")
+    texts = texts.select("node", wanted["doc_id"].cast("long"), "copies", text_or_empty()).dropDuplicates(["node"])
+    return lookup_join(rows, texts, ["node"])
+
+
+def _pivot_tiles(crowded: DataFrame, settings: JaccardSettings, keep: Keep) -> DataFrame:
+    """Deals the nodes of each ``pivot`` into tiles, and adds the pivot itself to each tile.
+
+    The more central a text is in its group, the larger are its buckets. A node's pivot is the most central that it meets.
+    """
+    standings = crowded.groupBy("node").agg(F.struct(F.sum("rows"), "node").alias("standing"))
+    centres = crowded.join(standings, "node").groupBy("bucket").agg(F.max("standing").alias("centre"))
+    met = lookup_join(crowded, centres, ["bucket"]).groupBy("node", "bytes")
+    assigned = keep(met.agg(F.max("centre")["node"].alias("pivot")))
+    tiles = assigned.groupBy("pivot").agg(settings.tiles(F.count("*"), F.sum("bytes")).alias("tiles"))
+    dealt = lookup_join(assigned, tiles, ["pivot"]).select("pivot", F.pmod(F.xxhash64("node"), "tiles"), "node", F.lit(False))
+    pivots = tiles.select("pivot", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "pivot", F.lit(True))
+    return keep(dealt.union(pivots).toDF("pivot", "tile", "node", "is_pivot"))
+
+
+def _verify_tiles(batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Whether each node is ``linked`` to its pivot, and the ``consensus`` of its tile if it is close to that."""
+    for tiles in whole_groups(small_batches(batches), ["pivot", "tile"]):
+        for start, end in pairwise(equal_runs(tiles["pivot"].to_numpy(), tiles["tile"].to_numpy())):
+            sets, others = minhash.shingle_sets(tiles["text"][start:end], shingle_words), np.arange(1, end - start)
+            linked = minhash.exact_jaccard(sets, np.stack([np.zeros_like(others), others])) >= threshold
+            consensus, close = minhash.around_consensus(sets, threshold)
+            verdicts = tiles[start + 1 : end].select(["pivot", "node", "copies"]).append_column("linked", pa.array(linked))
+            yield verdicts.append_column("consensus", pa.array(np.full_like(others, consensus), mask=~close[1:]))
+
+
+def _families(tiles: DataFrame, settings: JaccardSettings, count_links: bool, keep: Keep) -> DataFrame:
+    """For the nodes of pivot tiles, given with their texts, the node that names their ``family``, and the other rows
+    of it to which they are sure to be linked.
+    """
+    in_order = tiles.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile", F.desc("is_pivot"))
+    verify = partial(_verify_tiles, shingle_words=settings.shingle_words, threshold=settings.threshold)
+    verified = keep(in_order.mapInArrow(verify, "pivot long, node long, copies long, linked boolean, consensus long"))
+    reached = F.when(F.col("linked"), F.col("pivot"))
+    cliques = verified.groupBy("consensus").agg(
+        F.min("node").alias("clique"), F.sum("copies").alias("clique_rows"), F.min(reached).alias("clique_pivot")
     )
-    tile, other = F.col("tile"), F.col("other_tile")
+    family = F.col("clique") if count_links else F.coalesce(reached, "clique_pivot", "clique")
+    linked_rows = (F.col("clique_rows") - F.col("copies")).alias("linked_rows")
+    members = lookup_join(verified, cliques, ["consensus"], "left").select("node", family.alias("family"), linked_rows)
+    return keep(members.where(F.isnotnull("family")))
+
+
+def _cells(members: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Sends each member of a bucket, which may have a ``family``, to the cells of its tile.
+
+    The largest family has the last tiles to itself, and they meet only the others.
+    """
+    rows, size = F.col("rows"), F.col("bytes")
+    main_rows, main_size = F.zeroifnull("main.rows"), F.zeroifnull("main.bytes")
+    plans = (
+        members.groupBy("bucket", "family")
+        .agg(F.count("*").alias("rows"), *sums("bytes"))
+        .groupBy("bucket")
+        .agg(F.max(F.when(F.isnotnull("family"), F.struct(rows, size, "family"))).alias("main"), *sums("rows", "bytes"))
+        .where(rows > main_rows)
+        .select(
+            "bucket",
+            F.col("main.family").alias("main_family"),
+            settings.tiles(main_rows, main_size).alias("main_tiles"),
+            settings.tiles(rows - main_rows, size - main_size).alias("other_tiles"),
+        )
+    )
+    in_main, others, dealt = F.col("family") == F.col("main_family"), F.col("other_tiles"), F.xxhash64("node")
+    tile, met, tiles = F.col("tile"), F.col("met_tile"), others + F.col("main_tiles")
     return (
-        lookup_join(placed.drop("bytes"), shared, ["bucket"])
+        lookup_join(members, plans, ["bucket"])
         .join(nodes.select("node", "signature"), "node")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn("cell", F.least(tile, other) * F.col("tiles") + F.greatest(tile, other))
-        .select(*_CELL, "tile", (tile == other).alias("within_tile"), "node", "signature")
+        .withColumn("tile", F.when(in_main, others + F.pmod(dealt, "main_tiles")).otherwise(F.pmod(dealt, others)))
+        .withColumn("met_tile", F.explode(F.sequence(F.lit(0), F.when(in_main, others).otherwise(tiles) - 1)))
+        .withColumns({"cell": F.least(tile, met) * tiles + F.greatest(tile, met), "family": F.coalesce("family", "node")})
+        .select(*_CELL, "tile", (tile == met).alias("within_tile"), "node", "family", "signature")
     )
 
 
 def _prune_cells(batches: Iterable[pa.RecordBatch], band_size: int, least: list[int]) -> Iterator[pa.RecordBatch]:
     """Keeps the members that are in a plausible pair, and lists each such pair with its first member."""
     for cells in whole_groups(small_batches(batches, "signature", 1 << 17), _CELL):
-        bucket, cell, tile, node = (cells[name].to_numpy() for name in (*_CELL, "tile", "node"))
+        bucket, cell, tile, node, family = (cells[name].to_numpy() for name in (*_CELL, "tile", "node", "family"))
         groupings = equal_runs(bucket, cell), equal_runs(bucket, cell, tile)
         cell_end, tile_end = (np.repeat(bounds[1:], np.diff(bounds)) for bounds in groupings)
         first = np.where(cells["within_tile"].to_numpy(False), np.arange(1, len(cells) + 1), tile_end)
         pairs = np.stack([owners(cell_end - first), ranges(first, cell_end - first)])
+        pairs = pairs.compress(family[pairs[0]] != family[pairs[1]], axis=1)
 
         signed = unpack(cells["signature"])[0].reshape(len(cells), -1)
         pairs = minhash.prune(signed, least, minhash.first_meetings(signed, bucket & 0xFF, band_size, pairs))
@@ -119,7 +204,7 @@ def _verify_cells(batches: Iterable[pa.RecordBatch], shingle_words: int, thresho
         distinct, partners = cells.take(firsts), cells["partners"]
         left = np.repeat(numbers, partners.value_lengths().to_numpy())
         pairs = np.stack([left, np.searchsorted(nodes, partners.flatten().to_numpy())])[:, np.argsort(left)]
-        jaccard = minhash.exact_jaccard(distinct["text"], shingle_words, pairs)
+        jaccard = minhash.exact_jaccard(minhash.shingle_sets(distinct["text"], shingle_words), pairs)
         pairs, jaccard = pairs[:, jaccard >= threshold], jaccard[jaccard >= threshold]
 
         linked_rows = np.zeros(len(nodes), np.int64)
@@ -135,27 +220,35 @@ def _verify_cells(batches: Iterable[pa.RecordBatch], shingle_words: int, thresho
         yield pa.record_batch(found).filter(linked_rows > 0)
 
 
-def _link(docs: DataFrame, nodes: DataFrame, settings: JaccardSettings, keep: Keep) -> DataFrame:
+def _link(docs: DataFrame, nodes: DataFrame, members: DataFrame, settings: JaccardSettings, keep: Keep) -> DataFrame:
+    """The links between members of buckets that are not of one family."""
     least = minhash.least_matches(settings.threshold, settings.tolerance)
-    members = _cells(nodes, settings).repartition(*_CELL).sortWithinPartitions(*_CELL, "tile")
+    dealt = _cells(members, nodes, settings).repartition(*_CELL).sortWithinPartitions(*_CELL, "tile")
     prune = partial(_prune_cells, band_size=settings.band_size(), least=least)
-    plausible = keep(members.mapInArrow(prune, "bucket long, cell long, node long, partners array<long>"))
-
-    wanted = keep(nodes.select("node", "doc_id", "content_key", "copies").join(plausible, "node", "left_semi"))
-    texts = join_decisions(docs.select("doc_id", "text"), wanted, "inner")
-    texts = texts.select("node", wanted["doc_id"].cast("long"), "copies", text_or_empty()).dropDuplicates(["node"])
-    cells = plausible.join(texts, "node").repartition(*_CELL).sortWithinPartitions(*_CELL)
+    plausible = keep(dealt.mapInArrow(prune, "bucket long, cell long, node long, partners array<long>"))
+    cells = _with_texts(plausible, docs, nodes, keep).repartition(*_CELL).sortWithinPartitions(*_CELL)
     return cells.mapInArrow(
         partial(_verify_cells, shingle_words=settings.shingle_words, threshold=settings.threshold),
         "node long, doc_id long, linked_rows long, root long, links array<struct<other_id: long, jaccard: double>>",
     )
 
 
-def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """A stored table with each row's class and links, and whether it ``leads`` its class."""
+def _forest(docs: DataFrame, nodes: DataFrame, settings: JaccardSettings, count_links: bool, keep: Keep) -> DataFrame:
+    """Stored rows that each connect a ``node`` to a ``root`` and count some of its ``linked_rows``."""
+    members = keep(_bucket_members(nodes, settings))
+    families = empty_frame(docs.sparkSession, StructType.fromDDL("node long, family long, linked_rows long"))
+    if not (crowded := members.where(F.col("rows") >= settings.crowd_rows)).isEmpty():
+        tiles = _with_texts(_pivot_tiles(crowded, settings, keep), docs, nodes, keep)
+        families = _families(tiles, settings, count_links, keep)
+    across = _link(docs, nodes, members.join(families.select("node", "family"), "node", "left"), settings, keep)
+    return keep(across.select("node", "root", "linked_rows")).union(families)
+
+
+def _classify(docs: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
+    """A stored table with each row's class, its links if they are counted, and whether it ``leads`` its class."""
     with scratch_tables(docs.sparkSession) as keep:
         rows, nodes = _sign(docs, settings, keep)
-        linked = keep(_link(docs, nodes, settings, keep).select("node", "linked_rows", "root"))
+        linked = _forest(docs, nodes, settings, count_links, keep)
         components = connected_components(linked.select(F.col("node").alias("source"), F.col("root").alias("target")))
         members = keep(
             nodes.select("node", *_TEXT_KEYS, "doc_id", "copies")
@@ -164,18 +257,18 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node"))
         )
         precedence = F.struct(F.isnull("doc_id"), "doc_id", "content_key")
-        classes = members.groupBy("component").agg(F.min(precedence).alias("leader"), F.sum("copies").alias("rows"))
+        classes = members.groupBy("component").agg(F.min(precedence).alias("leader"))
         by_text = lookup_join(members, classes, ["component"]).drop("doc_id")
 
         leader = F.col("leader")
         is_leader = F.col("doc_id").eqNullSafe(leader["doc_id"]) & (F.col("content_key") == leader["content_key"])
+        n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked_rows")
         return materialize(
             lookup_join(rows, by_text, _TEXT_KEYS, "left").select(
                 "doc_id",
                 "content_key",
                 F.coalesce(leader["doc_id"], "doc_id").alias("class_id"),
-                (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked_rows")).alias("n_links"),
-                F.coalesce("rows", F.lit(1)).alias("class_size"),
+                F.when(F.lit(count_links), n_links).alias("n_links"),
                 (leader.isNull() | is_leader).alias("leads"),
             )
         )
@@ -187,25 +280,40 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
 
     A text with fewer words than a shingle is one shingle. A null text, or one without words, is linked to nothing.
     Texts of any length are compared whole. A similarity of exactly the threshold links. Repeated rows are copies of
-    each other. A row without an id is linked like any other; a class of only such rows has a null id.
+    each other. A row without an id is linked like any other; a class of only such rows has a null id. No rows give
+    no rows.
+
+    Counting costs the square of a group whose members lie so far apart that only comparing them tells which are linked.
     """
-    return _classify(docs, settings).select("doc_id", "class_id", "n_links")
+    return _classify(docs, settings, count_links=True).select("doc_id", "class_id", "n_links")
+
+
+def duplicate_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+    """As :func:`similarity_classes` without ``n_links``, which spares comparing texts that are already connected."""
+    return _classify(docs, settings, count_links=False).select("doc_id", "class_id")
 
 
 def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Every link between different texts, each named by its lowest id: ``doc_id``, ``other_id`` and ``jaccard``."""
     with scratch_tables(docs.sparkSession) as keep:
         _, nodes = _sign(docs, settings, keep)
-        pairs = _link(docs, nodes, settings, keep).select("doc_id", F.inline("links"))
+        members = keep(_bucket_members(nodes, settings)).withColumn("family", F.lit(None).cast("long"))
+        pairs = _link(docs, nodes, members, settings, keep).select("doc_id", F.inline("links"))
         ids = F.array_sort(F.array("doc_id", "other_id"))
         return materialize(pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """Exactly one row of each class of :func:`similarity_classes`, with all its columns: one with the lowest id."""
-    counted = _classify(docs, settings).groupBy("doc_id", "content_key", "leads").count()
+    """Exactly one row of each class of :func:`duplicate_classes`, with all its columns: one with the lowest id.
+
+    Of rows that tie in id and text, the one whose other columns sort first stays. Rows without words are classes of
+    their own, unless they tie so.
+    """
+    counted = _classify(docs, settings, count_links=False).groupBy("doc_id", "content_key", "leads").count()
     surplus = materialize(counted.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
     single_leaders = join_decisions(docs, surplus, "left_anti")
     if (repeated := surplus.where("leads")).isEmpty():
         return single_leaders
-    return single_leaders.union(join_decisions(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    tied = join_decisions(docs, repeated, "left_semi").select(F.struct("*").alias("row"))
+    first = tied.groupBy("row.doc_id", "row.text").agg(first_of_equal_rows(F.col("row")).alias("row"))
+    return single_leaders.union(first.select("row.*"))

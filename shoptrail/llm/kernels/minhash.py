@@ -1,11 +1,12 @@
 """MinHash signatures of word shingles, their Bayesian comparison, and exact Jaccard similarities."""
 
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shoptrail.llm.kernels.arrays import bounds_of, equal_runs, pack, ranges, scramble
+from shoptrail.llm.kernels.arrays import bounds_of, equal_runs, pack, ranges, reduce_runs, scramble
 from shoptrail.llm.kernels.words import ngram_starts, split_words, window_hashes
 
 # A signature keeps one byte of each MinHash value, and is compared so many values at a time.
@@ -73,21 +74,45 @@ def prune(signed: np.ndarray, least: list[int], pairs: np.ndarray) -> np.ndarray
     return pairs
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text, numbered by their words themselves and not by a hash."""
+class ShingleSets(NamedTuple):
+    """The distinct shingles of each text, numbered by their words themselves and not by a hash, and the bounds of the
+    texts among them. ``hashes`` names each number in a way that holds beyond these texts.
+    """
+
+    shingles: np.ndarray
+    bounds: np.ndarray
+    hashes: np.ndarray
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> ShingleSets:
+    """The sets of some texts."""
     words = split_words(texts)
     codes, bounds = _padded(words.codes(), words.bounds, shingle_words)
     starts, bounds = ngram_starts(bounds, shingle_words)
     spelled = pack(codes[starts[:, None] + np.arange(shingle_words)], shingle_words * np.arange(len(starts) + 1))
+    numbers, hashes = spelled.dictionary_encode().indices.to_numpy(), np.zeros(len(starts), np.uint64)
+    hashes[numbers] = window_hashes(_padded(words.hashes(), words.bounds, shingle_words)[0], shingle_words)[starts]
     text_offsets = np.arange(len(texts) + 1) << 32
-    members = np.sort(np.repeat(text_offsets[:-1], np.diff(bounds)) + spelled.dictionary_encode().indices.to_numpy())
+    members = np.sort(np.repeat(text_offsets[:-1], np.diff(bounds)) + numbers)
     members = members[equal_runs(members)[:-1]]
-    return members & 0xFFFFFFFF, np.searchsorted(members, text_offsets)
+    return ShingleSets(members & 0xFFFFFFFF, np.searchsorted(members, text_offsets), hashes)
+
+
+def around_consensus(sets: ShingleSets, threshold: float) -> tuple[int, np.ndarray]:
+    """A hash of the *consensus*, the shingles that most of the texts have, and whether each text is close to it.
+
+    Two texts that together lack D of the C shingles of the consensus and add I have a similarity of at least
+    (C - D) / (C + I). So any two that each use up at most half of what the threshold allows reach it.
+    """
+    common = 2 * np.bincount(sets.shingles, minlength=len(sets.hashes)) >= len(sets.bounds)
+    size, shared = common.sum(), reduce_runs(np.add, common[sets.shingles], sets.bounds)
+    used = size - shared + threshold * (np.diff(sets.bounds) - shared)
+    return int(scramble(sets.hashes[common]).view(np.int64).sum()), used < (1 - threshold) * size / 2 - 1e-6
 
 
-def exact_jaccard(texts: pa.Array, shingle_words: int, pairs: np.ndarray) -> np.ndarray:
+def exact_jaccard(sets: ShingleSets, pairs: np.ndarray) -> np.ndarray:
     """The similarity of pairs of texts that have words. It is fastest if pairs with one first text are together."""
-    shingles, bounds = _shingle_sets(texts, shingle_words)
+    shingles, bounds, _ = sets
     sizes, (left, right) = np.diff(bounds), pairs
     in_left, shared = np.zeros(len(shingles), bool), np.empty(len(left), np.int64)
     runs = equal_runs(left).tolist()

@@ -7,7 +7,13 @@ import pytest
 
 from shoptrail.llm import corpus as corpus_module
 from shoptrail.llm.corpus import read_documents
-from shoptrail.llm.jaccard_join import JaccardSettings, drop_near_duplicates, similar_pairs, similarity_classes
+from shoptrail.llm.jaccard_join import (
+    JaccardSettings,
+    drop_near_duplicates,
+    duplicate_classes,
+    similar_pairs,
+    similarity_classes,
+)
 from shoptrail.llm.kernels import minhash
 from shoptrail.llm.kernels.arrays import unpack
 from shoptrail.llm.queries import near_duplicate_classes
@@ -71,6 +77,38 @@ def test_classes_and_links_of_odd_rows_and_a_hot_group_of_copies(spark):
     assert {(111, 100, 1), (203, 203, 0), (906, 300, 1), (908, 908, 1), (902, 902, 0), (None, None, 0)} < set(found)
 
 
+def test_contracted_families_change_no_class_and_no_count_of_links(spark):
+    first, second = prose(7, 200), prose(7, 175) + prose(8, 25)
+    groups = [edited(words, seed, seed % 5) for words in (first, second, prose(9, 60)) for seed in range(70)]
+    docs = corpus(spark, enumerate(map(text, groups)))
+    expected, settings = by_sql("exact_similarity_classes", docs), JaccardSettings(tile_rows=12, crowd_rows=4)
+    assert rows(similarity_classes(docs, settings)) == expected
+    assert rows(duplicate_classes(docs, settings)) == [row[:2] for row in expected]
+
+
+@pytest.mark.parametrize(("operator", "edits"), [(similarity_classes, 1), (duplicate_classes, 3)])
+def test_doubling_a_group_of_near_copies_about_doubles_the_comparisons(spark, monkeypatch, operator, edits):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(compare):
+        def counted(*arguments):
+            compared.add(arguments[-1].shape[1])
+            return compare(*arguments)
+
+        return counted
+
+    for name in ("first_meetings", "exact_jaccard"):
+        monkeypatch.setattr(minhash, name, counting(getattr(minhash, name)))
+
+    def comparisons(size):
+        before, original = compared.value, prose(10, 150)
+        docs = corpus(spark, [(0, text(original)), *((at, text(edited(original, at, edits))) for at in range(1, size))])
+        assert rows(operator(docs), "class_id") == [(0,)] * size
+        return compared.value - before
+
+    assert 2000 < comparisons(4000) < min(2.3 * comparisons(2000), 8000)
+
+
 def test_a_real_corpus_has_the_classes_of_the_exact_join(spark, medium_shop):
     expected = by_sql("exact_similarity_classes", read_documents(spark, medium_shop))
     assert rows(near_duplicate_classes(spark, medium_shop)) == expected
@@ -81,7 +119,7 @@ def test_exactly_one_row_of_each_class_stays_also_without_broadcasts(spark, monk
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     words = prose(5, 100)
     leaders = [(1, text(words)), (2, text(prose(6, 100))), *dict.fromkeys(ODD_ROWS)]
-    copies = [(1, text(words)), (2, text(words[1:])), (None, text(words)), ODD_ROWS[7], ODD_ROWS[11]]
+    copies = [(1, text(words), "en", "wiki"), (2, text(words[1:])), (None, text(words)), ODD_ROWS[7], ODD_ROWS[11]]
     assert rows(drop_near_duplicates(corpus(spark, copies + leaders))) == rows(corpus(spark, leaders))
 
 
