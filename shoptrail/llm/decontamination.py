@@ -3,15 +3,17 @@
 1. The items' words are counted in the whole corpus. An item's *seeds* are its rare n-grams: those whose words would
    hardly ever meet by chance, and that few other items have. Rarity is not judged by an n-gram's own count, as
    that would hide just the items that have leaked most widely. A long passage that many items share is seeded
-   once, through the shortest of them.
-2. The seeds are joined to every n-gram of the corpus in a broadcast hash join. A benchmark of any size is taken in
-   blocks of bounded size, with one scan per block. No text is shuffled.
+   once, through the shortest of them. An item that is shorter than an n-gram is a seed as a whole.
+2. The seeds are joined to every n-gram of the corpus in a broadcast hash join. On both sides an n-gram may also skip
+   one word or every second, so it meets its like wherever words were replaced, added or left out in between. A
+   benchmark of any size is taken in blocks of bounded size, with one scan per block. No text is shuffled.
 3. The passage around each cluster of hits is aligned with its item by the Smith-Waterman algorithm.
 
-A *word* is a run of letters and digits in lower case, so case and punctuation hide nothing.
+A *word* is a run of letters and digits in lower case, so case and punctuation hide nothing. In scripts without spaces,
+such as Chinese, each character takes the place of a word.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil, log
@@ -26,14 +28,16 @@ from shoptrail.llm.batches import per_text, share, small_batches, text_or_empty
 from shoptrail.llm.corpus import content_key, join_decisions
 from shoptrail.llm.counting import count_keys
 from shoptrail.llm.kernels.alignment import MATCH_SCORE, smith_waterman
-from shoptrail.llm.kernels.arrays import bounds_of, equal_runs, lists, ranges
-from shoptrail.llm.kernels.words import folded_words, window_hashes
+from shoptrail.llm.kernels.arrays import bounds_of, equal_runs, lists, ranges, reduce_runs, structs
+from shoptrail.llm.kernels.scripts import split_unspaced
+from shoptrail.llm.kernels.words import Words, folded_words
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 # Frequencies are shares of the corpus and so many more words, lest every word of a tiny corpus seem common.
 _PRIOR_WORDS = 100_000
 _FILTER_SLOTS = 1 << 20
+_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 _MATCHES = "doc_id long, content_key long, item_id long, start long, end long, score long, similarity double"
 
@@ -46,7 +50,11 @@ class ContaminationRules:
 
     An alignment scores 2 for an equal word and -1 for one that is replaced, added or left out. It is a match if it
     scores as much as a verbatim ``min_share`` of the item; but ``sure_words`` always suffice, and fewer than
-    ``min_words`` only if they are the whole item. A block of items has about ``block_words``.
+    ``min_words`` only if they are the whole item. For these two limits, several characters of a script without spaces
+    make one word. A block of items has about ``block_words``.
+
+    An item that is shorter than a seed matches a text that has nothing else. Within longer texts it matches only if it
+    is as rare as a seed, or if chance would put it into the corpus at most ``chance_matches`` times.
     """
 
     seed_words: int = 3
@@ -56,17 +64,35 @@ class ContaminationRules:
     min_share: float = 0.4
     min_words: int = 8
     sure_words: int = 13
-    block_words: int = 1_000_000
+    block_words: int = 500_000
     passage_words: int = 25
+    chance_matches: int = 10
+
+    def shapes(self) -> list[tuple[int, ...]]:
+        """The offsets of the words of each kind of n-gram: in a row, with one gap, and every second."""
+        size = self.seed_words
+        gapped = [(*range(gap), *range(gap + 1, size + 1)) for gap in range(size, 0, -1)]
+        return list(dict.fromkeys([*gapped, tuple(range(0, 2 * size, 2))]))
+
+    def least_score(self, length: int, real_words: float) -> float:
+        """The score at which an alignment is a match, for an item of a length that amounts to so many words."""
+        scale = length / real_words
+        return MATCH_SCORE * min(length, self.sure_words * scale, max(self.min_words * scale, self.min_share * length))
+
 
-    def least_score(self, item_words: int) -> float:
-        """The score at which an alignment with an item of so many words is a match."""
-        return MATCH_SCORE * min(item_words, self.sure_words, max(self.min_words, self.min_share * item_words))
+def _split(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    return split_unspaced(folded_words(texts, digits=True))
 
 
-def _word_hashes(texts: pa.Array) -> pa.ListArray:
-    words = folded_words(texts, digits=True)
-    return lists(words.hashes().view(np.int64), words.bounds)
+def _hashed_items(texts: pa.Array) -> pa.StructArray:
+    words, real_words = _split(texts)
+    return structs(words=lists(words.hashes().view(np.int64), words.bounds), real_words=real_words)
+
+
+def _ngram_hashes(hashes: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """A hash of the words at some offsets from each position that has them. It does not tell what the offsets were."""
+    count = max(len(hashes) - shape[-1], 0)
+    return reduce(lambda combined, word: combined * _MULTIPLIER + word, (hashes[at : at + count] for at in shape))
 
 
 def _corpus_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -77,52 +103,72 @@ def _corpus_counts(docs: DataFrame, items: DataFrame) -> DataFrame:
     wanted = share(docs.sparkSession, marked)
 
     def keys_of(batch: pa.RecordBatch) -> pa.Table:
-        words = _word_hashes(batch["text"]).values.to_numpy()
+        words = _split(batch["text"])[0].hashes().view(np.int64)
         return pa.table({"word": words * wanted.value[words & (_FILTER_SLOTS - 1)]})
 
     return count_keys(docs.select(text_or_empty()), keys_of, "word long")
 
 
 def _shared_passage_seeds(common: DataFrame, items: DataFrame, rules: ContaminationRules) -> DataFrame:
-    """The ``item`` and ``position`` of the seeds in long runs of ``common`` n-grams.
+    """The ``item``, ``position`` and ``shape`` of the seeds in long runs of ``common`` n-grams.
 
     Each is kept only in the shortest item that has it in such a run, to which a quotation is most similar.
     """
-    run = F.col("position") - F.row_number().over(Window.partitionBy("item").orderBy("position"))
-    of_run = Window.partitionBy("item", "run")
-    long = F.count("*").over(of_run) + rules.seed_words - 1 >= rules.passage_words
+    run = F.col("position") - F.row_number().over(Window.partitionBy("item", "shape").orderBy("position"))
+    of_run = Window.partitionBy("item", "shape", "run")
+    long = F.count("*").over(of_run) + F.array_max("shape") >= rules.passage_words
     rarest = F.row_number().over(of_run.orderBy("log_chance", "position")) <= rules.min_seeds
     seed = long & (rarest | (F.col("log_chance") <= log(rules.max_chance)))
     in_passages = common.withColumn("run", run).withColumn("seed", seed).where("seed")
 
     order = F.struct(F.size("words"), F.isnull("item_id"), "item_id", F.xxhash64("words")).alias("order")
     ordered = in_passages.join(items.select("item", order), "item")
-    first = F.min_by(F.struct("item", "position"), F.struct("order", "position")).alias("first")
+    first = F.min_by(F.struct("item", "position", "shape"), F.struct("order", "position", "shape")).alias("first")
     return ordered.groupBy("ngram").agg(first).select("first.*")
 
 
+def _ngrams(words: DataFrame, rules: ContaminationRules) -> DataFrame:
+    """The hash and the ``log_chance`` of every n-gram of the items, by ``position`` and ``shape``."""
+    shapes, shape = rules.shapes(), F.col("shape")
+    window = Window.partitionBy("item").orderBy("position").rowsBetween(0, shapes[-1][-1])
+    chosen = F.transform(shape, lambda offset: F.col("ahead")[offset])
+    log_chance = F.aggregate(chosen["log_share"], F.lit(0.0), lambda total, share: total + share).alias("log_chance")
+    return (
+        words.select("item", "position", F.collect_list(F.struct("word", "log_share")).over(window).alias("ahead"))
+        .withColumn("shape", F.explode(F.array(*(F.lit(list(offsets)) for offsets in shapes))))
+        .where(F.array_max(shape) < F.size("ahead"))
+        .select("item", "position", shape, F.xxhash64(chosen["word"]).alias("ngram"), log_chance)
+    )
+
+
 def _seeded_items(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules, keep: Keep) -> DataFrame:
-    """A stored table of the distinct items, with their ``words`` as hashes and the positions of their ``seeds``."""
-    hashed = benchmark.select(F.col("item_id").cast("long"), per_text(_word_hashes, "array<long>").alias("words"))
-    distinct = hashed.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    """A stored table of the distinct items, with their ``words`` as hashes, their ``seeds``, and whether they are too
+    ``common`` to match within a longer text.
+    """
+    hashed = per_text(_hashed_items, "words array<long>, real_words double").alias("hashed")
+    by_words = benchmark.select("item_id", hashed).select("item_id", "hashed.*").groupBy("words", "real_words")
+    distinct = by_words.agg(F.min("item_id").cast("long").alias("item_id"))
     items = keep(distinct.withColumn("item", F.monotonically_increasing_id()))
 
     counts = keep(_corpus_counts(docs, items))
     total = _PRIOR_WORDS + (counts.agg(F.sum("n")).first()[0] or 0)
-    words = lookup_join(items.select("item", F.posexplode("words").alias("position", "word")), counts, ["word"], "left")
-
-    ahead = Window.partitionBy("item").orderBy("position").rowsBetween(0, rules.seed_words - 1)
-    log_chance = F.sum(F.log((F.zeroifnull("n") + 1) / total)).over(ahead).alias("log_chance")
-    ngrams = words.select("item", "position", F.collect_list("word").over(ahead).alias("ngram"), log_chance)
-    ngrams = keep(ngrams.where(F.size("ngram") == rules.seed_words).withColumn("ngram", F.xxhash64("ngram")))
+    words = items.select("item", F.size("words").alias("length"), F.posexplode("words").alias("position", "word"))
+    words = lookup_join(words, counts, ["word"], "left").withColumn("log_share", F.log((F.zeroifnull("n") + 1) / total))
+    ngrams = keep(_ngrams(words, rules))
     templates = ngrams.groupBy("ngram").agg((F.count_distinct("item") > rules.max_items).alias("template"))
 
-    rarity_rank = F.row_number().over(Window.partitionBy("item").orderBy("template", "log_chance", "position"))
+    rarity_rank = F.row_number().over(Window.partitionBy("item", "shape").orderBy("template", "log_chance", "position"))
+    rarest = (F.array_max("shape") < rules.seed_words) & (rarity_rank <= rules.min_seeds)
     rare = ~F.col("template") & (F.col("log_chance") <= log(rules.max_chance))
     judged = lookup_join(ngrams, templates, ["ngram"])
-    own = judged.withColumn("seed", rare | (rarity_rank <= rules.min_seeds)).where("seed").select("item", "position")
-    seeds = own.union(_shared_passage_seeds(judged.where("template"), items, rules))
-    return keep(seeds.groupBy("item").agg(F.collect_set("position").alias("seeds")).join(items, "item"))
+    own = judged.withColumn("seed", rare | rarest).where("seed").select("item", "position", "shape")
+    shared = _shared_passage_seeds(judged.where("template"), items, rules)
+
+    common = F.sum("log_share") > log(max(rules.max_chance, (rules.chance_matches + 1) / total))
+    as_seed = F.min("position").alias("position"), F.sequence(F.lit(0), F.max("position")).alias("shape")
+    whole = words.where(F.col("length") < rules.seed_words).groupBy("item").agg(*as_seed, common.alias("common"))
+    seeds = own.union(shared).withColumn("common", F.lit(False)).union(whole).groupBy("item", "common")
+    return keep(seeds.agg(F.collect_set(F.struct("position", "shape")).alias("seeds")).join(items, "item"))
 
 
 class _Block:
@@ -132,28 +178,41 @@ class _Block:
         words, seeds = items["words"].combine_chunks(), items["seeds"].combine_chunks()
         self._rules = rules
         self._item_ids = items["item_id"].combine_chunks()
+        self._real_words, self._common = items["real_words"].to_numpy(), items["common"].to_numpy()
         self._words = words.flatten().to_numpy().view(np.uint64)
         self._lengths = words.value_lengths().to_numpy()
         self._bounds = bounds_of(self._lengths)
-
-        item, position = seeds.value_parent_indices().to_numpy(), seeds.flatten().to_numpy()
-        hashes = window_hashes(self._words, rules.seed_words)[self._bounds[item] + position]
+        short_lengths = np.unique(self._lengths[self._lengths < rules.seed_words])
+        self._shapes = rules.shapes() + [tuple(range(length)) for length in short_lengths]
+
+        item, (position, shapes) = seeds.value_parent_indices().to_numpy(), seeds.flatten().flatten()
+        position, sizes, offsets = position.to_numpy(), shapes.value_lengths().to_numpy(), shapes.flatten().to_numpy()
+        masks, hashes = reduce_runs(np.add, 1 << offsets, bounds_of(sizes)), np.empty(len(item), np.uint64)
+        for shape in self._shapes:
+            shaped = masks == sum(1 << offset for offset in shape)
+            hashes[shaped] = _ngram_hashes(self._words, shape)[self._bounds[item[shaped]] + position[shaped]]
         order = np.argsort(hashes)
         self._seed_bounds = equal_runs(hashes[order])
         self._seeds = pd.Index(hashes[order][self._seed_bounds[:-1]])
-        self._seed_items, self._seed_positions = item[order], position[order]
+        self._seed_items, self._seed_positions = item[order].astype(np.int32), position[order]
+
+    def _hits(self, hashes: np.ndarray, bounds: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+        """The positions of the n-grams of one shape that are seeds, and the numbers of those seeds."""
+        seed = self._seeds.get_indexer(_ngram_hashes(hashes, shape))
+        hit = np.flatnonzero(seed >= 0)
+        hit = hit[hit + shape[-1] < bounds[np.searchsorted(bounds, hit, "right")]]
+        return np.stack([hit, seed[hit]])
 
     def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
         """The text, the item and the range of words of each cluster of hits, with room for the item to stretch."""
-        seed = self._seeds.get_indexer(window_hashes(hashes, self._rules.seed_words))
-        hit = np.flatnonzero(seed >= 0)
-        hit = hit[hit + self._rules.seed_words <= bounds[np.searchsorted(bounds, hit, "right")]]
-        first = self._seed_bounds[seed[hit]]
-        count = self._seed_bounds[seed[hit] + 1] - first
+        hit, seed = np.concatenate([self._hits(hashes, bounds, shape) for shape in self._shapes], axis=1)
+        first = self._seed_bounds[seed]
+        count = self._seed_bounds[seed + 1] - first
         hit, occurrence = np.repeat(hit, count), ranges(first, count)
 
-        placed = np.searchsorted(bounds, hit, "right") - 1, self._seed_items[occurrence]
-        text, item, start = np.unique(np.stack([*placed, hit - self._seed_positions[occurrence]]), axis=1)
+        text, item = np.searchsorted(bounds, hit, "right") - 1, self._seed_items[occurrence]
+        telling = ~self._common[item] | (np.diff(bounds)[text] == self._lengths[item])
+        text, item, start = np.unique(np.stack([text, item, hit - self._seed_positions[occurrence]])[:, telling], axis=1)
         length = self._lengths[item]
         clusters = equal_runs(text, item, np.cumsum(np.diff(start, prepend=0) > length // 2))
         first, last = clusters[:-1], clusters[1:] - 1
@@ -163,12 +222,12 @@ class _Block:
 
     def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The alignments that score enough."""
-        words = folded_words(batch["text"], digits=True)
+        words, _ = _split(batch["text"])
         hashes, found = words.hashes(), []
         for text, item, low, high in self._passages(hashes, words.bounds):
             sought = self._words[self._bounds[item] : self._bounds[item + 1]]
             score, start, end = smith_waterman(sought, hashes[low:high])
-            if score >= self._rules.least_score(len(sought)):
+            if score >= self._rules.least_score(len(sought), self._real_words[item]):
                 found.append((text, item, *words.character_span(text, low + start, low + end - 1), score))
         text, item, start, end, score = np.array(found, np.int64).reshape(-1, 5).T
         named = {"doc_id": batch["doc_id"].take(text), "content_key": batch["content_key"].take(text)}
@@ -203,8 +262,8 @@ def benchmark_matches(
     """Each match: code points ``start`` to ``end`` (exclusive) of ``doc_id`` align with ``item_id`` at ``score``.
     ``similarity`` is that score as a share of a verbatim copy's. ``benchmark`` has an ``item_id`` and a ``text``.
 
-    Null and empty texts match nothing, nor do items with fewer words than a seed. Texts of any length are searched
-    whole. Items with equal words are reported under their lowest id, and repeated rows once. Null ids stay null.
+    Texts and items without words, null ones included, match nothing, nor does an empty table. Texts of any length are
+    searched whole. Items with equal words are reported under their lowest id, and repeated rows once. Null ids stay null.
     """
     return _matches(docs, benchmark, rules).drop("content_key").distinct()
 

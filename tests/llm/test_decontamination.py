@@ -1,5 +1,8 @@
 """Decontamination, against a textbook alignment and planted leaks."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -20,7 +23,7 @@ ITEMS = [
     (3, text(SHORT_ITEM)),
     (4, text(ITEM).upper()),
     (5, None),
-    (6, "one"),
+    (6, "..."),
     (None, text(prose(5, 20))),
     *((10 + number, text(TEMPLATE, prose(100 + number, 8))) for number in range(11)),
 ]
@@ -85,6 +88,59 @@ def test_a_reading_passage_of_many_items_is_matched_without_its_questions(spark)
     assert rows(benchmark_matches(docs, benchmark(spark, items)), "doc_id", "item_id") == [(0, 7), (1, 7), (2, 7)]
 
 
+def test_items_in_scripts_without_spaces_are_matched_character_by_character(spark):
+    # The questions are made up for the test.
+    chinese, japanese = "一列火车每小时行驶六十公里那么三小时能走多远", "りんごを三つ買ったら全部でいくらになりますか"
+    given = [
+        (1, f"昨天老师问我们：{chinese}？大家都答对了。"),
+        (2, chinese.replace("六十", "80").replace("那么", "，请问")),
+        (3, f"𠮷田さんは「{japanese}」と聞いた。"),
+        (4, "一列火车每小时都从这里经过，孩子们很喜欢看。"),
+    ]
+    found = rows(benchmark_matches(corpus(spark, given), benchmark(spark, [(1, f"{chinese}？"), (2, japanese)])))
+    assert [row[:2] for row in found] == [(1, 1), (2, 1), (3, 2)]
+    assert [dict(given)[doc_id][start:end] for doc_id, _, start, end, *_ in found[::2]] == [chinese, japanese]
+
+
+def test_a_short_item_is_matched_whole_unless_it_is_common_and_the_text_has_more(spark):
+    items = benchmark(spark, [(1, "Yes."), (2, "zorblaxian quibble"), (3, "flumgrobbing")])
+    given = [(1, "yes"), (2, "a Zorblaxian quibble, yes"), (3, "no flumgrobbing"), (4, "zorblaxian"), (5, "quibble, " + "yes " * 50)]
+    assert rows(benchmark_matches(corpus(spark, given), items), "doc_id", "item_id") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_recall_against_aligning_all_documents_with_all_items(spark, medium_shop):
+    def folded(whole):
+        return re.findall(r"[^\W_]+", whole.lower())
+
+    def every(period, words, replacement):
+        return [new for place, word in enumerate(words) for new in ([word], replacement(word))[place % period == period - 1]]
+
+    edits = {
+        "third changed": lambda words, _: every(3, words, lambda _: ["changed"]),
+        "third dropped": lambda words, _: every(3, words, lambda _: []),
+        "added after two": lambda words, _: every(2, words, lambda word: [word, "added"]),
+        "second changed": lambda words, _: every(2, words, lambda _: ["changed"]),
+        "half at random": lambda words, seed: edited(words, seed, len(words) // 2),
+    }
+    items = [folded(item) for (item,) in rows(read_benchmark(spark, medium_shop), "text")]
+    planted = [(name, [*BEFORE[:10], *edit(words, at), *AFTER[:10]]) for name, edit in edits.items() for at, words in enumerate(items)]
+    sought = [(np.array(item), Counter(item), ContaminationRules().least_score(len(item), len(item))) for item in items]
+
+    def aligns(words):
+        counts = Counter(words)
+        possible = ((item, least) for item, own, least in sought if 2 * (own & counts).total() >= least)
+        return any(smith_waterman(item, np.array(words)).score >= least for item, least in possible)
+
+    copies = corpus(spark, [(-1 - at, text(words)) for at, (_, words) in enumerate(planted)]).select("doc_id", "text")
+    docs = copies.union(read_documents(spark, medium_shop).select(copies.columns))
+    flagged = {-1 - doc_id for (doc_id,) in rows(benchmark_matches(docs, read_benchmark(spark, medium_shop)), "doc_id")}
+    expected = {at for at, (_, words) in enumerate(planted) if aligns(words)}
+    assert {at for at in flagged if at >= 0} <= expected
+    possible, found = (Counter(planted[at][0] for at in some) for some in (expected, expected & flagged))
+    print("RECALL", possible, found)
+    assert possible["third changed"] == len(items) and all(found[name] >= 0.9 * possible[name] for name in edits)
+
+
 def test_a_leak_in_a_third_of_the_rows_goes_and_clean_rows_stay(spark):
     widespread = [(1000 + number, text(prose(1000 + number, 5), edited(ITEM, 1, 5))) for number in range(15)]
     kept = decontaminate(corpus(spark, LEAKS[:6] + LEAKS[7:] + widespread + CLEAN), benchmark(spark))
