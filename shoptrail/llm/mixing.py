@@ -10,17 +10,21 @@ Only ids and sizes are shuffled, and the line of a large source is spread over m
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import content_key, join_decisions
+from shoptrail.llm.corpus import content_key, first_of_equal_rows, join_decisions
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import rank_all
+from shoptrail.operators.skew import shuffle_partitions
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
 # Expected copies are summed as whole multiples of 1 / _UNIT, so that no sum depends on the order of its terms.
 _UNIT = 1 << 24
 
+# The repeats of one row are made in blocks of so many, each of which any task can take.
+_BLOCK_ROWS = 10_000
+
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deals the weights of ``cycle`` to the sources in turn, in order of code points, with null last."""
@@ -53,7 +57,7 @@ def _with_prefix_sums(units: DataFrame, keep: Keep) -> DataFrame:
 
     The units are cut into even ranges, and each range goes on where those before it stop.
     """
-    order = [F.col("size") * F.col("n_rows"), F.xxhash64("doc_id", "content_key"), "doc_id", "content_key"]
+    order = ["size", F.xxhash64("doc_id", "content_key"), "doc_id", "content_key"]
     ranged = keep(units.repartitionByRange("group", *order).withColumn("range", F.spark_partition_id()))
     totals = ranged.groupBy("group", "range").agg(F.sum("expected").alias("total"))
     before = F.sum("total").over(Window.partitionBy("group").orderBy("range")) - F.col("total")
@@ -64,7 +68,9 @@ def _with_prefix_sums(units: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _draw(docs: DataFrame, weights: DataFrame, share: float, max_copies: int, seed: int) -> DataFrame:
-    """A stored table with the ``copies`` of each distinct row, which stands for ``n_rows`` equal ones."""
+    """A stored table of the distinct rows. Each stands for ``n_rows`` equal ones that follow each other on the line,
+    from ``start`` on and each ``rate`` long.
+    """
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -76,13 +82,25 @@ def _draw(docs: DataFrame, weights: DataFrame, share: float, max_copies: int, se
         weighted = sizes.join(_by_source(weights.groupBy("source").agg(weight)), "group", "left")
         targets = _with_targets(keep(weighted.fillna({"weight": 0.0})), share, max_copies)
 
-        rate = F.round(F.col("target") / F.col("source_size") * _UNIT).cast("long")
-        expected = F.when(F.col("size") > 0, rate).otherwise(0)
-        line = _with_prefix_sums(lookup_join(units, targets, ["group"]).withColumn("expected", expected), keep)
+        rate = F.when(F.col("size") > 0, F.round(F.col("target") / F.col("source_size") * _UNIT)).otherwise(0)
+        rated = lookup_join(units, targets, ["group"]).withColumn("rate", rate.cast("long"))
+        line = _with_prefix_sums(rated.withColumn("expected", F.col("rate") * F.col("n_rows")), keep)
         start = F.col("reached") - F.col("expected") + F.pmod(F.xxhash64(F.lit(seed), "group"), F.lit(_UNIT))
-        copies = F.floor((start % _UNIT + F.col("expected")) / _UNIT).cast("int")
-        kept_columns = ("doc_id", "content_key", "n_rows", "group.source", "size", "source_size", "target")
-        return materialize(line.select(*kept_columns, copies.alias("copies")))
+        kept_columns = ("doc_id", "content_key", "n_rows", "group.source", "size", "source_size", "target", "rate")
+        return materialize(line.select(*kept_columns, (start % _UNIT).alias("start")))
+
+
+def _copies_of_first(rows: Column) -> Column:
+    """The whole numbers that so many of a distinct row's equal ones cover."""
+    return F.call_function("div", F.col("start") + rows * F.col("rate"), F.lit(_UNIT))
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as one of its columns says, which is at least once, numbered from 0 as ``repeat``."""
+    first, last = F.col("first_repeat"), F.col(times) - 1
+    blocks = rows.withColumn("first_repeat", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCK_ROWS))))
+    spread = blocks.repartition(shuffle_partitions(rows))
+    return spread.withColumn("repeat", F.explode(F.sequence(first, F.least(first + _BLOCK_ROWS - 1, last))))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
@@ -93,12 +111,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     ``target`` of its source, the words ``taken``, its ``copies`` and its ``source``.
 
     A null or empty text has size 0 and is never taken. Null is a source like any other, and an id like any other.
-    A source without a positive weight gets nothing; one that is listed twice gets the sum. Rows that are equal in
-    id, text and source are drawn as one, and each gets the same number of copies. Ties in size are broken by a
-    hash, so the result depends on the seed but not on the order or partitioning of the rows.
+    A source without a positive weight gets nothing; one that is listed twice gets the sum. Repeated rows are drawn
+    one after the other like any others. Ties in size are broken by a hash, so the result depends on the seed but not
+    on the order or partitioning of the rows. No rows give no rows.
     """
-    drawn = _draw(docs, weights, share, max_copies, seed)
-    every_row = drawn.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    copies = _copies_of_first(F.col("repeat") + 1) - _copies_of_first(F.col("repeat"))
+    every_row = _repeated(_draw(docs, weights, share, max_copies, seed), "n_rows").withColumn("copies", copies.cast("int"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return every_row.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
@@ -106,8 +124,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Each row, with all its columns, as often as :func:`plan_mix` takes it."""
+    """Each row, with all its columns, as often as :func:`plan_mix` takes it.
+
+    Rows that are equal in id, text and source share their copies evenly. The one whose other columns sort first makes
+    those that are over.
+    """
+    total, n_rows = _copies_of_first(F.col("n_rows")), F.col("n_rows")
     drawn = _draw(docs, weights, share, max_copies, seed)
-    taken = drawn.where(F.col("copies") > 0).select("doc_id", "content_key", "copies")
-    rows = join_decisions(docs, taken, "inner", "source").select(F.struct(docs["*"]).alias("row"), taken["copies"])
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    evenly, over = (
+        drawn.select("doc_id", "content_key", copies.alias("copies")).where(F.col("copies") > 0)
+        for copies in (F.call_function("div", total, n_rows), total % n_rows)
+    )
+
+    def rows_of(taken: DataFrame) -> DataFrame:
+        return join_decisions(docs, taken, "inner", "source").select(F.struct(docs["*"]).alias("row"), taken["copies"])
+
+    mixed = rows_of(evenly).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    if over.isEmpty():
+        return mixed
+    equal = rows_of(over).groupBy("row.doc_id", "row.text", "row.source", "copies")
+    return mixed.union(_repeated(equal.agg(first_of_equal_rows(F.col("row")).alias("row")), "copies").select("row.*"))

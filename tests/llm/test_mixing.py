@@ -51,6 +51,25 @@ def test_every_source_comes_within_one_document_of_its_target(spark, output, con
     assert rows(source_mix(spark, output, seed=1)) != plan
 
 
+def test_the_draw_is_that_of_walking_along_each_source_with_equal_rows_included(spark):
+    given = [(7, "w " * 10, "en", "b")] * 1000 + [(at, "w " * (1 + at % 9), "en", "ab"[at % 3 == 0]) for at in range(10, 1200)]
+    docs = corpus(spark, given)
+    weights, unit = cycling_weights(docs, [5, 2, 1]), 2**24
+    tie_break = F.xxhash64("doc_id", F.xxhash64("text", "source")).alias("tie_break")
+    offset = F.pmod(F.xxhash64(F.lit(0), "source"), F.lit(unit)).alias("offset")
+    line = rows(docs.select("source", (F.length("text") / 2).cast("int").alias("size"), tie_break, "doc_id", offset))
+    sizes = {source: sum(row[1] for row in line if row[0] == source) for source in "ab"}
+    targets, reached, expected = reshared_targets(sizes), {}, []
+    for source, size, _, doc_id, start in line:
+        before = reached.get(source, start)
+        reached[source] = before + round(targets[source] / sizes[source] * unit)
+        expected.append((doc_id, source, size, reached[source] // unit - before // unit))
+
+    assert rows(plan_mix(docs, weights), "doc_id", "source", "size", "copies") == sorted(expected)
+    assert all(abs(sum(size * n for _, own, size, n in expected if own == source) - targets[source]) <= 10 for source in "ab")
+    assert rows(mix_sources(docs, weights), "doc_id") == sorted((doc_id,) for doc_id, *_, n in expected for _ in range(n))
+
+
 def test_a_full_source_hands_on_its_excess_and_an_unlisted_one_gets_nothing(spark):
     sources = "a" * 2 + "b" * 40 + "c" * 20 + "d" * 4
     docs = corpus(spark, [(number, "w " * 10, "en", source) for number, source in enumerate(sources)])
