@@ -114,7 +114,7 @@ def find_secrets(docs: DataFrame, log_ratios: np.ndarray, rules: RandomnessRules
     different kinds may. They are sorted by start, and ties by kind in that order.
 
     A null or empty text has no spans, and texts of any length are scanned whole. Repeated rows and rows without
-    an id are scanned like any other.
+    an id are scanned like any other, and no rows give no rows.
     """
     shared = share(docs.sparkSession, log_ratios)
     spans = per_text(

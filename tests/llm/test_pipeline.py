@@ -1,8 +1,12 @@
 """The whole corpus pipeline."""
 
+import os
 from collections import Counter
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from shoptrail.llm.queries import TOKENIZER_FILE
 from shoptrail.llm.token_files import read_tokens
 from shoptrail.sources.tables import small_frame
 from shoptrail.storage.scratch import materialize
@@ -45,6 +49,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, output):
     ]
 
 
+def test_a_whole_run_stores_the_tokens_of_the_clean_documents_as_often_as_the_mix_takes_them(spark, output):
+    rare, common = [(1, text(prose(11, 100)), "en", "a")], [(at, text(prose(at, 100)), "en", "b") for at in range(20, 30)]
+    unwanted = [(2, None), (3, text(["again"] * 50)), (4, f"{rare[0][1]} more"), (5, text(prose(3, 80), ITEM))]
+    write_corpus(spark, output, rare + common + unwanted)
+    listed = rows(corpus_pipeline.run(spark, output, f"{output}/result"), "doc_id", "start", "n_tokens")
+
+    stored = rows(read_tokens(spark, f"{output}/result"))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    clean = {doc_id: whole for doc_id, whole, *_ in rare + common}
+    assert all(tokenizer.decode(ids[:-1]) == clean[doc_id] and ids[-1] == 0 for doc_id, *_, ids in stored)
+    assert listed == [row[:3] for row in stored]
+    # The first source is full at three times its size, which leaves 800 of the 1,100 words to the second.
+    assert list(Counter(doc_id for doc_id, *_ in stored).values()) == [3] + [1] * 8
+
+
 def test_a_corpus_of_which_nothing_remains_gives_an_empty_token_table(spark, output):
     write_corpus(spark, output, ODD_ROWS[:4])
     assert rows(corpus_pipeline.run(spark, output, f"{output}/result")) == []

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 import string
+from collections import Counter
+from math import log2
 
 import numpy as np
 import pandas as pd
@@ -67,6 +69,46 @@ def test_held_out_identifiers_are_told_from_held_out_random_strings(spark):
     assert flagged_share(spark, model, [name for name in names[1::2] if len(name) >= 16]) < 0.02
 
 
+def plain_markov_model(samples):
+    """The probability of the last character of a trigram, straight from counts."""
+    kinds = [" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    kind_of = {character: kind for kind in kinds for character in kind}
+    trigrams = [f"  {sample}"[at : at + 3] for sample in samples for at in range(len(sample))]
+    seen = Counter(trigram[skipped:] for trigram in trigrams for skipped in range(3))
+    contexts = Counter(trigram[skipped:2] for trigram in trigrams for skipped in range(3))
+    by_kind = Counter(tuple(map(kind_of.get, trigram[:size])) for trigram in trigrams for size in (2, 3))
+
+    def smoothed(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 1) / (len(trigrams) + len(kind_of))
+        return (seen[gram] + 20 * smoothed(gram[1:])) / (contexts[gram[:-1]] + 20)
+
+    def probability(trigram):
+        shape, kind = tuple(map(kind_of.get, trigram)), kind_of[trigram[2]]
+        within_kind = 0.75 * smoothed(trigram[2]) / sum(map(smoothed, kind)) + 0.25 / len(kind)
+        return 0.6 * smoothed(trigram) + 0.4 * within_kind * (by_kind[shape] + 1) / (by_kind[shape[:2]] + len(kinds))
+
+    return probability
+
+
+def test_random_spans_are_those_of_a_plain_likelihood_ratio(spark):
+    names, keys = sorted(dir(pd.DataFrame)), random_strings(4, 300)
+    samples = [(name, False) for name in names] + [(key, True) for key in keys]
+    model = fit_randomness(small_frame(spark, samples, "sample string, is_random boolean"))
+    as_random, as_ordinary = plain_markov_model(keys), plain_markov_model(names)
+
+    def looks_random(token):
+        trigrams = [f"  {token}"[at : at + 3] for at in range(len(token))]
+        bits = sum(log2(as_random(trigram) / as_ordinary(trigram)) for trigram in trigrams)
+        return len(token) >= 16 and bits >= max(20, 0.75 * len(token))
+
+    blends = [name + key[: at % 40] for at, (name, key) in enumerate(zip(names, random_strings(5, 400), strict=False))]
+    found = rows(find_secrets(corpus(spark, enumerate(blends)), model))
+    expected = list(map(looks_random, blends))
+    assert [any(span["kind"] == "random" for span in spans) for _, spans in found] == expected
+    assert 0.1 < np.mean(expected) < 0.9
+
+
 def test_a_model_from_the_corpus_finds_unknown_formats_and_leaves_prose_alone(spark, medium_shop):
     docs = read_documents(spark, medium_shop)
     model = fit_randomness(corpus_samples(docs, max_texts=200))
