@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the folder in
 ``spark.checkpoint.dir`` and read again, so a lost executor costs no more than a part of one stage.
+
+Every stage reads texts of any length whole, hands on columns that it does not know, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +18,43 @@ from shoptrail.storage.scratch import materialize, scratch_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that are too short or repeat themselves too much; null and empty texts are too short."""
+    """Drops the documents that are too short or repeat themselves too much.
+
+    Null and empty texts are too short. Repeated rows and rows without an id are judged like any other.
+    """
     return drop_repetitive(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row, with the lowest id, of each group of equal or similar documents."""
+    """Keeps one row, with the lowest id, of each group of equal or similar documents.
+
+    A null id comes last. Null and empty texts are similar to nothing and stay; of rows that tie in id and text, the one
+    whose other columns sort first stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold a test item of the folder's benchmark."""
+    """Drops the documents that hold a test item of the folder's benchmark.
+
+    Null and empty texts hold none and stay. Rows that share an id, or have none, are each judged by their own text.
+    """
     return decontaminate(docs, read_benchmark(spark, sf_dir))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document up to three times, so that the remaining sources weigh 5, 2, 1 in turn."""
+    """Takes each document up to three times, so that the remaining sources weigh 5, 2, 1 in turn.
+
+    Null and empty texts are never taken, and the null source comes last. Repeated rows are drawn like any others.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Writes every row, repeats included, as token ids in ORC files, and lists what the files hold."""
+    """Writes every row, repeats included, as token ids in ORC files, and lists what the files hold.
+
+    A null or empty text is the end id alone. Rows that share an id are in order of a hash, and those without come last.
+    """
     return store_and_digest_tokens(docs, output)
 
 
