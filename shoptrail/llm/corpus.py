@@ -41,5 +41,5 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, how: str, *also: str)
 
 
 def first_of_equal_rows(row: Column) -> Column:
-    """An aggregate over whole rows, given as structs, that share a text: the one whose other columns sort first as JSON."""
+    """An aggregate over whole rows, as structs, that share a text: the one whose other columns sort first as JSON."""
     return F.min_by(row, F.to_json(row.dropFields("text")))

@@ -212,7 +212,8 @@ class _Block:
 
         text, item = np.searchsorted(bounds, hit, "right") - 1, self._seed_items[occurrence]
         telling = ~self._common[item] | (np.diff(bounds)[text] == self._lengths[item])
-        text, item, start = np.unique(np.stack([text, item, hit - self._seed_positions[occurrence]])[:, telling], axis=1)
+        placed = np.stack([text, item, hit - self._seed_positions[occurrence]])
+        text, item, start = np.unique(placed[:, telling], axis=1)
         length = self._lengths[item]
         clusters = equal_runs(text, item, np.cumsum(np.diff(start, prepend=0) > length // 2))
         first, last = clusters[:-1], clusters[1:] - 1
@@ -263,7 +264,8 @@ def benchmark_matches(
     ``similarity`` is that score as a share of a verbatim copy's. ``benchmark`` has an ``item_id`` and a ``text``.
 
     Texts and items without words, null ones included, match nothing, nor does an empty table. Texts of any length are
-    searched whole. Items with equal words are reported under their lowest id, and repeated rows once. Null ids stay null.
+    searched whole. Items with equal words are reported under their lowest id, and repeated rows once. Null ids stay
+    null.
     """
     return _matches(docs, benchmark, rules).drop("content_key").distinct()
 

@@ -40,11 +40,12 @@ def standard_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``A``: it has under 200 words, which are runs of characters other than ASCII white space. ``B``: under half of them
     are distinct. ``C``: over 2% of its code points are A-Z. ``D``: it holds one of ``#$%&*|``. ``E``: a row with a
-    smaller id has the same text, in whatever part. ``labels`` has a ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1.
+    smaller id has the same text, in whatever part. ``labels`` has a ``doc_id``, and ``quality`` and ``toxic`` as 0 or
+    1.
 
     A null text or source is an empty one, and texts of any length are judged whole. Rows that tie for a text's smallest
-    id all pass ``E``. A row without an id passes it too, makes no other fail it, and has no label. A document has a label
-    if any of its rows in ``labels`` has a 1 for it. No rows give no rows.
+    id all pass ``E``. A row without an id passes it too, makes no other fail it, and has no label. A document has a
+    label if any of its rows in ``labels`` has a 1 for it. No rows give no rows.
     """
     text = F.col("text")
     filled = docs.select("doc_id", *(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "source")))
@@ -55,14 +56,15 @@ def standard_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     originals = judged.groupBy("digest").agg(F.min("doc_id").alias("original"))
     is_copy = (F.col("original") < F.col("doc_id")).eqNullSafe(True)
-    marks = labels.groupBy("doc_id").agg(*(F.bool_or(F.col(column) == 1).alias(name) for name, column in LABELS.items()))
+    has_label = (F.bool_or(F.col(column) == 1).alias(name) for name, column in LABELS.items())
+    marks = labels.groupBy("doc_id").agg(*has_label)
     with_copies = lookup_join(judged, originals, ["digest"]).withColumn("E", is_copy).drop("digest", "original")
     return lookup_join(with_copies, marks, ["doc_id"], "left").fillna(False, list(LABELS))
 
 
 def _contingency_tables(verdicts: DataFrame, filters: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """One row per part. Each of its ``cells`` is a pattern of failures, the first filter as the highest bit, followed by
-    the number of all documents that show it and of those with each label.
+    """One row per part. Each of its ``cells`` is a pattern of failures, the first filter as the highest bit, followed
+    by the number of all documents that show it and of those with each label.
     """
     fails = [F.col(name).eqNullSafe(True).cast("long") for name in filters]
     pattern = total_of(F.shiftleft(bit, place) for place, bit in enumerate(reversed(fails))).alias("pattern")

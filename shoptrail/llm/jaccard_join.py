@@ -108,14 +108,16 @@ def _with_texts(rows: DataFrame, docs: DataFrame, nodes: DataFrame, keep: Keep)
 def _pivot_tiles(crowded: DataFrame, settings: JaccardSettings, keep: Keep) -> DataFrame:
     """Deals the nodes of each ``pivot`` into tiles, and adds the pivot itself to each tile.
 
-    The more central a text is in its group, the larger are its buckets. A node's pivot is the most central that it meets.
+    The more central a text is in its group, the larger are its buckets. A node's pivot is the most central that it
+    meets.
     """
     standings = crowded.groupBy("node").agg(F.struct(F.sum("rows"), "node").alias("standing"))
     centres = crowded.join(standings, "node").groupBy("bucket").agg(F.max("standing").alias("centre"))
     met = lookup_join(crowded, centres, ["bucket"]).groupBy("node", "bytes")
     assigned = keep(met.agg(F.max("centre")["node"].alias("pivot")))
     tiles = assigned.groupBy("pivot").agg(settings.tiles(F.count("*"), F.sum("bytes")).alias("tiles"))
-    dealt = lookup_join(assigned, tiles, ["pivot"]).select("pivot", F.pmod(F.xxhash64("node"), "tiles"), "node", F.lit(False))
+    own_tile = F.pmod(F.xxhash64("node"), "tiles")
+    dealt = lookup_join(assigned, tiles, ["pivot"]).select("pivot", own_tile, "node", F.lit(False))
     pivots = tiles.select("pivot", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "pivot", F.lit(True))
     return keep(dealt.union(pivots).toDF("pivot", "tile", "node", "is_pivot"))
 
@@ -127,7 +129,8 @@ def _verify_tiles(batches: Iterable[pa.RecordBatch], shingle_words: int, thresho
             sets, others = minhash.shingle_sets(tiles["text"][start:end], shingle_words), np.arange(1, end - start)
             linked = minhash.exact_jaccard(sets, np.stack([np.zeros_like(others), others])) >= threshold
             consensus, close = minhash.around_consensus(sets, threshold)
-            verdicts = tiles[start + 1 : end].select(["pivot", "node", "copies"]).append_column("linked", pa.array(linked))
+            members = tiles[start + 1 : end].select(["pivot", "node", "copies"])
+            verdicts = members.append_column("linked", pa.array(linked))
             yield verdicts.append_column("consensus", pa.array(np.full_like(others, consensus), mask=~close[1:]))
 
 
@@ -175,7 +178,8 @@ def _cells(members: DataFrame, nodes: DataFrame, settings: JaccardSettings) -> D
         .join(nodes.select("node", "signature"), "node")
         .withColumn("tile", F.when(in_main, others + F.pmod(dealt, "main_tiles")).otherwise(F.pmod(dealt, others)))
         .withColumn("met_tile", F.explode(F.sequence(F.lit(0), F.when(in_main, others).otherwise(tiles) - 1)))
-        .withColumns({"cell": F.least(tile, met) * tiles + F.greatest(tile, met), "family": F.coalesce("family", "node")})
+        .withColumn("cell", F.least(tile, met) * tiles + F.greatest(tile, met))
+        .withColumn("family", F.coalesce("family", "node"))
         .select(*_CELL, "tile", (tile == met).alias("within_tile"), "node", "family", "signature")
     )
 

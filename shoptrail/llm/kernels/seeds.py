@@ -1,4 +1,4 @@
-"""The seeds by which texts that share a passage find each other: short k-mers, and long seeds that no fragment holds."""
+"""The seeds by which texts with a common passage meet: short k-mers, and long seeds that no fragment holds."""
 
 from collections.abc import Iterator
 from itertools import pairwise

@@ -121,14 +121,16 @@ class Groups:
         a_places = np.arange(len(self._a.ids)) + np.repeat(self._b_cuts[:-1], self._a_sizes)
         b_places = np.arange(len(self._b.ids)) + np.repeat(self._a_cuts[1:], self._b_sizes)
         cells = np.empty(len(a_places) + len(b_places), "<u8")
-        for places, tokens, vocabulary in zip((a_places, b_places), (self._a, self._b), self._vocabularies, strict=True):
+        sides = zip((a_places, b_places), (self._a, self._b), self._vocabularies, strict=True)
+        for places, tokens, vocabulary in sides:
             cells[places] = vocabulary.decimals[tokens.ids]
         text_bounds, separators = self._a.bounds + self._b.bounds, cells.view(np.uint8)[7::8]
         separators[:] = ord(",")
         separators[a_places[self._a_cuts[1:] - 1]] = ord("|")
         separators[b_places[self._b_cuts[1:] - 1]] = ord(";")
         separators[text_bounds[text_bounds > 0] - 1] = 0
-        return pa.array([text.tobytes().translate(None, b"\0") for text in np.split(cells, text_bounds[1:-1])], pa.string())
+        texts = np.split(cells, text_bounds[1:-1])
+        return pa.array([text.tobytes().translate(None, b"\0") for text in texts], pa.string())
 
     def _irregular_links(self, chosen: np.ndarray) -> Links:
         """A group's distinct ids are paired, so a long stutter on which the tokenizers never agree stays cheap."""
@@ -147,4 +149,5 @@ class Groups:
         # Twins have the same bytes, so a group that begins with them also ends with them.
         is_plain = twins[first_a] == first_b
         plain = np.flatnonzero(is_plain)
-        return Tokens(first_a[plain], np.searchsorted(plain, self._bounds)), self._irregular_links(np.flatnonzero(~is_plain))
+        of_plain = Tokens(first_a[plain], np.searchsorted(plain, self._bounds))
+        return of_plain, self._irregular_links(np.flatnonzero(~is_plain))

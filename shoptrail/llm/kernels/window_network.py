@@ -16,7 +16,8 @@ from shoptrail.llm.kernels.arrays import equal_runs, owners, ranges
 
 _SCORED_AT_ONCE = 8192
 
-# The most that the hidden units together, and the bias, may add to a logit. So no exponential leaves the range of floats.
+# The most that the hidden units together, and the bias, may add to a logit. So no exponential leaves the range of
+# floats.
 _LOGIT_LIMIT, _BIAS_LIMIT = 60, 20
 
 
@@ -41,8 +42,8 @@ class WindowNetwork:
     """The shape of a network; its weights are passed around as one flat vector.
 
     Tokens are numbered from the most frequent down, and ``counts`` has their positive frequencies. The number after
-    the last token marks the edge of a text. ``branches`` says into how many groups each level divides those of the level
-    before. Examples are rows of :func:`windows`.
+    the last token marks the edge of a text. ``branches`` says into how many groups each level divides those of the
+    level before. Examples are rows of :func:`windows`.
     """
 
     def __init__(self, counts: np.ndarray, side: int, embedding_size: int, hidden_size: int, branches: Sequence[int]):
@@ -71,8 +72,9 @@ class WindowNetwork:
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
         totals = [np.repeat(np.add.reduceat(self._counts, bounds[:-1]), np.diff(bounds)) for bounds in self.levels]
-        shares = ((own / parent)[bounds[:-1]] for bounds, (parent, own) in zip(self.levels[1:], pairwise(totals), strict=True))
-        layers.outputs[:, -1] = np.log(np.concatenate(list(shares)))
+        nested = zip(self.levels[1:], pairwise(totals), strict=True)
+        shares = [(own / parent)[bounds[:-1]] for bounds, (parent, own) in nested]
+        layers.outputs[:, -1] = np.log(np.concatenate(shares))
         return weights
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
@@ -84,7 +86,8 @@ class WindowNetwork:
             cuts, firsts = np.searchsorted(targets, parents), np.searchsorted(children, parents)
             sizes, child = np.diff(cuts), owners(np.diff(children)).take(targets)
             right = child * np.repeat(sizes, sizes) + ranges(-firsts[:-1] * sizes, sizes)
-            for (first, after), (low, high) in zip(pairwise(cuts.tolist()), pairwise((offset + firsts).tolist()), strict=True):
+            softmaxes = zip(pairwise(cuts.tolist()), pairwise((offset + firsts).tolist()), strict=True)
+            for (first, after), (low, high) in softmaxes:
                 if after > first and high - low > 1:
                     yield slice(first, after), slice(low, high), right[first:after]
             offset += len(children) - 1

@@ -87,7 +87,8 @@ def _merged_diagonals(hits: DataFrame) -> DataFrame:
     )
     needed = F.col("length") + 1 - F.col("gram_size") * (F.col("edits") + 1)
     outermost = F.col("earliest.diagonal").alias("head"), F.col("latest.diagonal").alias("tail")
-    return merged.where(F.col("leads") & (F.col("all_votes") >= needed)).select(*_ROW, "template_id", diagonal, *outermost)
+    elected = merged.where(F.col("leads") & (F.col("all_votes") >= needed))
+    return elected.select(*_ROW, "template_id", diagonal, *outermost)
 
 
 def _spelled(words: Column, template: Column) -> Column:
@@ -113,14 +114,17 @@ def _verified(spans: DataFrame) -> DataFrame:
 
     def places(voted: str, shift: Column | int) -> Column:
         diagonals = F.array_append(F.sequence(F.col(voted) - _END_SLACK, F.col(voted) + _END_SLACK), diagonal)
-        inside = F.transform(diagonals, lambda at: F.least(F.greatest(at + shift - offset, F.lit(0)), F.length("excerpt")))
+        last = F.length("excerpt")
+        inside = F.transform(diagonals, lambda at: F.least(F.greatest(at + shift - offset, F.lit(0)), last))
         return F.array_distinct(inside)
 
     def compared(start: Column, end: Column) -> Column:
         distance = F.levenshtein(F.substr("excerpt", start + 1, end - start), "spelled")
-        return F.struct(distance.alias("edits"), (end - start).alias("words"), (offset + start).cast("long").alias("start"))
+        first_word = (offset + start).cast("long").alias("start")
+        return F.struct(distance.alias("edits"), (end - start).alias("words"), first_word)
 
-    tried = F.transform(places("head", 0), lambda start: F.transform(places("tail", length), lambda end: compared(start, end)))
+    starts, ends = places("head", 0), places("tail", length)
+    tried = F.transform(starts, lambda start: F.transform(ends, lambda end: compared(start, end)))
     best = F.col("best")
     end, similarity = (best["start"] + best["words"]).alias("end"), (1 - best["edits"] / length).alias("similarity")
     match = F.struct(best["start"].alias("start"), end, "template_id", "label", similarity).alias("match")
@@ -176,7 +180,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_
         described = lookup_join(spans, spelled.withColumnRenamed("words", "template_words"), ["template_id"])
         of_row = described.groupBy(row).agg(F.collect_list(F.struct(*described.drop(*_ROW).columns)).alias("spans"))
         with_words = counted.where(F.isnotnull("text")).distinct().withColumn("words", computed_once(_words()))
-        matches = keep(_verified(with_words.join(of_row, "row").select("row", F.inline(F.transform("spans", _with_excerpt)))))
+        excerpts = with_words.join(of_row, "row").select("row", F.inline(F.transform("spans", _with_excerpt)))
+        matches = keep(_verified(excerpts))
         listed = _best_readings(matches).groupBy("row").agg(F.sort_array(F.collect_list("match")).alias("matches"))
         every_row = lookup_join(counted.drop("text"), listed, ["row"], "left")
         return materialize(every_row.select("row.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")))

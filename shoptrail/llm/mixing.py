@@ -116,7 +116,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     on the order or partitioning of the rows. No rows give no rows.
     """
     copies = _copies_of_first(F.col("repeat") + 1) - _copies_of_first(F.col("repeat"))
-    every_row = _repeated(_draw(docs, weights, share, max_copies, seed), "n_rows").withColumn("copies", copies.cast("int"))
+    drawn = _draw(docs, weights, share, max_copies, seed)
+    every_row = _repeated(drawn, "n_rows").withColumn("copies", copies.cast("int"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return every_row.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 

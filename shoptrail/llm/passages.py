@@ -64,7 +64,7 @@ class PassageSettings:
 
 
 def _numbered(docs: DataFrame, keep: Keep) -> DataFrame:
-    """The distinct rows, each with a ``number`` that follows the order of ids. Ids that are unique serve as they are."""
+    """The distinct rows, each with a ``number`` that follows the order of ids. Unique ids serve as they are."""
     doc_id = F.col("doc_id")
     texts = docs.select(doc_id.cast("long"), "text")
     if texts.groupBy(doc_id).count().where(doc_id.isNull() | (F.col("count") > 1)).isEmpty():
@@ -99,7 +99,8 @@ class _Region:
 
     def chain(self, source: dict, seed_words: int) -> None:
         """Aligns the words around a source's seeds, unless those lie in passages that are already found."""
-        settings, first, after = self._settings, source["first"] - self.offset, source["last"] - self.offset + seed_words
+        settings = self._settings
+        first, after = source["first"] - self.offset, source["last"] - self.offset + seed_words
         near = slice(max(first - settings.reach, 0), after + settings.reach)
         ours, theirs = self.words[near], source["words"]
         if not self.settled[first:after].all() and common_words(ours, theirs) >= settings.min_matches:
@@ -144,7 +145,8 @@ def _unsettled_seeds(regions: list[_Region], passage_words: int) -> pa.ListArray
     region = np.searchsorted(bounds, starts, "right") - 1
     number, offset = np.array([(each.number, each.offset) for each in regions], np.int64)[region].T
     position = (starts - bounds[region] + offset).astype(np.int32)
-    return lists(structs(number=number, position=position, seed=seeds, is_window=is_window), np.searchsorted(starts, bounds))
+    unsettled = structs(number=number, position=position, seed=seeds, is_window=is_window)
+    return lists(unsettled, np.searchsorted(starts, bounds))
 
 
 def _align(batches: Iterable[pa.RecordBatch], seed_words: int, settings: PassageSettings) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,8 @@
    its *shape*, the kinds of its first and last character, and then by its own count among the rare words of that
    shape. Those counts stay in a table, which is joined to the words that are scored.
 2. Every position of every distinct text is masked and trained on. In each of a few *phases*, tasks train copies of the
-   network on bounded shards of the texts, and the copies are averaged through a shuffle. Only the averages are collected.
+   network on bounded shards of the texts, and the copies are averaged through a shuffle. Only the averages are
+   collected.
 3. Every word of every document is predicted from both sides, and the log-probabilities are summed.
 
 A network finds what it was trained on more likely than it is. So the texts are dealt into *folds*, and each fold is
@@ -217,7 +218,8 @@ def _score(
     words = split_words(texts)
     keys = _word_keys(words)
     tokens = vocabulary.tokens(keys)
-    masked, folds = windows(tokens, words.bounds, network.side, network.edge), _folds(tokens, words.bounds, len(weights))
+    masked = windows(tokens, words.bounds, network.side, network.edge)
+    folds = _folds(tokens, words.bounds, len(weights))
     of_tokens = vocabulary.log_share_if_unseen[tokens]
     for fold, fold_weights in enumerate(weights):
         chosen = np.flatnonzero(np.repeat(folds == fold, words.counts()))

@@ -74,7 +74,7 @@ def clusters(matches: DataFrame, seed_words: int, reach: int, max_shift: int, *f
 
 
 def _requests(clustered: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """For each region, the words that are needed from each source, and from its own document with its seeded ``spans``."""
+    """For each region, the words needed from each source, and from its own document with its seeded ``spans``."""
     first, along = F.col("first"), Window.partitionBy("number").orderBy("first")
     near = first - F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1)) <= 2 * reach + seed_words
     opened = clustered.withColumn("region", F.when(near, None).otherwise(first))
@@ -109,11 +109,13 @@ def excerpts(clustered: DataFrame, texts: DataFrame, seed_words: int, reach: int
     chunks = chunks.select("holder", "doc_id", "content_key", chunked)
 
     first_chunk, last_chunk = (F.floor(word / _CHUNK_WORDS).cast("int") for word in (F.col("start"), F.col("end") - 1))
+    by_chunk = requests.withColumn("chunk", F.explode(F.sequence(first_chunk, last_chunk)))
     offset = F.col("chunk") * _CHUNK_WORDS
     start = F.greatest(F.col("start"), offset)
+    count = F.least(F.col("end") - start, F.lit(_CHUNK_WORDS))
     return (
-        lookup_join(requests.withColumn("chunk", F.explode(F.sequence(first_chunk, last_chunk))), chunks, ["holder", "chunk"])
-        .withColumn("words", F.substring("words", 4 * (start - offset) + 1, 4 * F.least(F.col("end") - start, F.lit(_CHUNK_WORDS))))
+        lookup_join(by_chunk, chunks, ["holder", "chunk"])
+        .withColumn("words", F.substring("words", 4 * (start - offset) + 1, 4 * count))
         .repartition(*REGION)
         .sortWithinPartitions(*REGION, ~_is_own(), F.desc("n_seeds"), "holder", "first", "chunk")
     )

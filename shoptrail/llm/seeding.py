@@ -63,7 +63,8 @@ def _occurrences(texts: DataFrame, seeder: Seeder, further_columns: str = "") ->
             position = (starts - words.bounds[text]).astype(np.int32)
             yield pa.record_batch({"number": batch["number"].take(text), "position": position, **columns})
 
-    return texts.select("number", text_or_empty()).mapInArrow(find, f"number long, position int, seed long{further_columns}")
+    columns = f"number long, position int, seed long{further_columns}"
+    return texts.select("number", text_or_empty()).mapInArrow(find, columns)
 
 
 def _sources(texts: DataFrame, seeder: Seeder) -> DataFrame:

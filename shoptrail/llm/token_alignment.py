@@ -1,8 +1,8 @@
 """Aligns the tokens of two tokenizers, and learns from a corpus which ids of one stand for which of the other.
 
-Tokenizer A is a byte-level BPE and B a SentencePiece model. The byte offsets at which tokens of both end cut a text into
-*groups*, and every A token of a group is *linked* to each of its B tokens. Such links carry embeddings or predictions
-from one vocabulary over to the other.
+Tokenizer A is a byte-level BPE and B a SentencePiece model. The byte offsets at which tokens of both end cut a text
+into *groups*, and every A token of a group is *linked* to each of its B tokens. Such links carry embeddings or
+predictions from one vocabulary over to the other.
 
 Most groups are one A token and its *twin*, the B token with the same bytes, which an array gives for each A id. Those
 are counted in a vector as long as A's vocabulary. Only the id pairs of the other groups are shuffled, after each task
@@ -67,7 +67,8 @@ class _Aligner:
     @cached_property
     def _tokenizers(self) -> tuple[Encoder, SentencePieceProcessor]:
         byte_bpe, piece_model = self._pair.definitions
-        return Encoder(byte_bpe, end_id=-1, special_tokens_as_text=True), SentencePieceProcessor(model_proto=piece_model)
+        a = Encoder(byte_bpe, end_id=-1, special_tokens_as_text=True)
+        return a, SentencePieceProcessor(model_proto=piece_model)
 
     def _a_tokens(self, spaced: pa.Array) -> Tokens:
         ended = self._tokenizers[0].encode(spaced)
@@ -110,8 +111,9 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
 
 class LinkCounts(NamedTuple):
-    """In how many documents ids are linked: ``of_twins`` for each A id and its twin, and ``of_others`` as a stored table
-    with the count ``n`` of every other pair, whose ``key`` is the A id times the size of B's vocabulary plus the B id.
+    """In how many documents ids are linked: ``of_twins`` for each A id and its twin, and ``of_others`` as a stored
+    table with the count ``n`` of every other pair, whose ``key`` is the A id times the size of B's vocabulary plus the
+    B id.
     """
 
     pair: TokenizerPair
@@ -150,7 +152,8 @@ def _tally_links(batches: Iterable[pa.RecordBatch], pair: TokenizerPair) -> Iter
         plain_text, link_text = owners(np.diff(plain.bounds)), owners(np.diff(links.bounds))
         # Twins also meet within larger groups, and a document that links them in both ways counts once.
         twinned = pair.twins[links.a] == links.b
-        twins, counts = _holders(np.append(plain.ids, links.a[twinned]), np.append(plain_text, link_text[twinned]), len(batch))
+        twin_ids, twin_text = np.append(plain.ids, links.a[twinned]), np.append(plain_text, link_text[twinned])
+        twins, counts = _holders(twin_ids, twin_text, len(batch))
         of_twins[twins] += counts
         keys = links.a * pair.b.size + links.b
         held.append(pa.table(_holders(keys[~twinned], link_text[~twinned], len(batch)), ["key", "n"]))

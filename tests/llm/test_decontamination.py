@@ -104,7 +104,13 @@ def test_items_in_scripts_without_spaces_are_matched_character_by_character(spar
 
 def test_a_short_item_is_matched_whole_unless_it_is_common_and_the_text_has_more(spark):
     items = benchmark(spark, [(1, "Yes."), (2, "zorblaxian quibble"), (3, "flumgrobbing")])
-    given = [(1, "yes"), (2, "a Zorblaxian quibble, yes"), (3, "no flumgrobbing"), (4, "zorblaxian"), (5, "quibble, " + "yes " * 50)]
+    given = [
+        (1, "yes"),
+        (2, "a Zorblaxian quibble, yes"),
+        (3, "no flumgrobbing"),
+        (4, "zorblaxian"),
+        (5, "quibble, " + "yes " * 50),
+    ]
     assert rows(benchmark_matches(corpus(spark, given), items), "doc_id", "item_id") == [(1, 1), (2, 2), (3, 3)]
 
 
@@ -113,7 +119,9 @@ def test_recall_against_aligning_all_documents_with_all_items(spark, medium_shop
         return re.findall(r"[^\W_]+", whole.lower())
 
     def every(period, words, replacement):
-        return [new for place, word in enumerate(words) for new in ([word], replacement(word))[place % period == period - 1]]
+        return [
+            new for place, word in enumerate(words) for new in ([word], replacement(word))[place % period == period - 1]
+        ]
 
     edits = {
         "third changed": lambda words, _: every(3, words, lambda _: ["changed"]),
@@ -123,7 +131,11 @@ def test_recall_against_aligning_all_documents_with_all_items(spark, medium_shop
         "half at random": lambda words, seed: edited(words, seed, len(words) // 2),
     }
     items = [folded(item) for (item,) in rows(read_benchmark(spark, medium_shop), "text")]
-    planted = [(name, [*BEFORE[:10], *edit(words, at), *AFTER[:10]]) for name, edit in edits.items() for at, words in enumerate(items)]
+    planted = [
+        (name, [*BEFORE[:10], *edit(words, at), *AFTER[:10]])
+        for name, edit in edits.items()
+        for at, words in enumerate(items)
+    ]
     sought = [(np.array(item), Counter(item), ContaminationRules().least_score(len(item), len(item))) for item in items]
 
     def aligns(words):
@@ -137,7 +149,6 @@ def test_recall_against_aligning_all_documents_with_all_items(spark, medium_shop
     expected = {at for at, (_, words) in enumerate(planted) if aligns(words)}
     assert {at for at in flagged if at >= 0} <= expected
     possible, found = (Counter(planted[at][0] for at in some) for some in (expected, expected & flagged))
-    print("RECALL", possible, found)
     assert possible["third changed"] == len(items) and all(found[name] >= 0.9 * possible[name] for name in edits)
 
 

@@ -35,7 +35,9 @@ PLANTED = [
 
 
 def jaccard(one, other):
-    a, b = ({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in map(words_of, (one, other)))
+    a, b = (
+        {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in map(words_of, (one, other))
+    )
     return len(a & b) / len(a | b)
 
 

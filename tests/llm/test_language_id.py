@@ -74,7 +74,9 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_sh
 
 
 def test_the_sample_is_bounded_in_texts_and_bytes_for_each_language(spark):
-    given = [(n, text(prose(n, 100)), "big") for n in range(50)] + [(n, text(prose(n, 1)), "small") for n in range(50, 99)]
+    given = [(n, text(prose(n, 100)), "big") for n in range(50)] + [
+        (n, text(prose(n, 1)), "small") for n in range(50, 99)
+    ]
     model = train_language_model(corpus(spark, given), SampleBounds(texts_per_language=5, total_bytes=2000))
     assert [(scores > scores.min()).sum() for scores in model.tables[0].scores] == [pytest.approx(200, abs=3), 5]
 

@@ -40,7 +40,9 @@ def test_every_source_comes_within_one_document_of_its_target(spark, output, con
         largest[source] = max(largest[source], row[1])
     targets = reshared_targets(sizes)
     assert [row[:4] for row in plan] == [
-        (doc_id, len(words_of(text)), sizes[source], pytest.approx(targets[source])) for doc_id, text, _, source in given
+        (
+            doc_id, len(words_of(text)), sizes[source], pytest.approx(targets[source])
+        ) for doc_id, text, _, source in given
     ]
     assert targets["A"] == 3 * sizes["A"] and targets["hot"] < sizes["hot"] / 2
     assert all(abs(taken[source] - targets[source]) <= largest[source] for source in sizes)
@@ -52,7 +54,9 @@ def test_every_source_comes_within_one_document_of_its_target(spark, output, con
 
 
 def test_the_draw_is_that_of_walking_along_each_source_with_equal_rows_included(spark):
-    given = [(7, "w " * 10, "en", "b")] * 1000 + [(at, "w " * (1 + at % 9), "en", "ab"[at % 3 == 0]) for at in range(10, 1200)]
+    given = [(7, "w " * 10, "en", "b")] * 1000 + [
+        (at, "w " * (1 + at % 9), "en", "ab"[at % 3 == 0]) for at in range(10, 1200)
+    ]
     docs = corpus(spark, given)
     weights, unit = cycling_weights(docs, [5, 2, 1]), 2**24
     tie_break = F.xxhash64("doc_id", F.xxhash64("text", "source")).alias("tie_break")
@@ -66,8 +70,12 @@ def test_the_draw_is_that_of_walking_along_each_source_with_equal_rows_included(
         expected.append((doc_id, source, size, reached[source] // unit - before // unit))
 
     assert rows(plan_mix(docs, weights), "doc_id", "source", "size", "copies") == sorted(expected)
-    assert all(abs(sum(size * n for _, own, size, n in expected if own == source) - targets[source]) <= 10 for source in "ab")
-    assert rows(mix_sources(docs, weights), "doc_id") == sorted((doc_id,) for doc_id, *_, n in expected for _ in range(n))
+    assert all(
+        abs(sum(size * n for _, own, size, n in expected if own == source) - targets[source]) <= 10 for source in "ab"
+    )
+    assert rows(mix_sources(docs, weights), "doc_id") == sorted(
+        (doc_id,) for doc_id, *_, n in expected for _ in range(n)
+    )
 
 
 def test_a_full_source_hands_on_its_excess_and_an_unlisted_one_gets_nothing(spark):

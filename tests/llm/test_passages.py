@@ -143,7 +143,6 @@ def test_recall_against_aligning_all_pairs_of_documents(spark, medium_shop):
             holders[word].add(at)
     docs = corpus(spark, [(at, text(words)) for at, words in given])
     found = {doc_id for (doc_id,) in rows(repeated_passages(docs), "doc_id")}
-    print("RECALL", len(found & expected), len(expected), len(found - expected))
     assert len(found & expected) >= 0.9 * len(expected) > 200 and len(found - expected) <= 2
 
 

@@ -50,7 +50,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, output):
 
 
 def test_a_whole_run_stores_the_tokens_of_the_clean_documents_as_often_as_the_mix_takes_them(spark, output):
-    rare, common = [(1, text(prose(11, 100)), "en", "a")], [(at, text(prose(at, 100)), "en", "b") for at in range(20, 30)]
+    rare, common = [(1, text(prose(11, 100)), "en", "a")], [
+        (at, text(prose(at, 100)), "en", "b") for at in range(20, 30)
+    ]
     unwanted = [(2, None), (3, text(["again"] * 50)), (4, f"{rare[0][1]} more"), (5, text(prose(3, 80), ITEM))]
     write_corpus(spark, output, rare + common + unwanted)
     listed = rows(corpus_pipeline.run(spark, output, f"{output}/result"), "doc_id", "start", "n_tokens")

@@ -26,7 +26,9 @@ def pairs(seed):
 
 @pytest.fixture
 def network():
-    return WindowNetwork(np.array([90, 40, 9, 8, 5, 3, 2, 1, 1]), side=2, embedding_size=3, hidden_size=4, branches=(2, 2))
+    return WindowNetwork(
+        np.array([90, 40, 9, 8, 5, 3, 2, 1, 1]), side=2, embedding_size=3, hidden_size=4, branches=(2, 2)
+    )
 
 
 @pytest.fixture
@@ -87,7 +89,9 @@ def test_odd_rows_are_learned_from_and_scored_whole(spark):
 def plain_log_probability(network, weights, context, token):
     """One prediction: at each level, a softmax over the ranges of tokens that lie within the range chosen before."""
     layers = network.layers(weights.astype(float))
-    state = np.tanh(np.concatenate([layers.embeddings[other] for other in context]) @ layers.hidden + layers.hidden_bias)
+    state = np.tanh(
+        np.concatenate([layers.embeddings[other] for other in context]) @ layers.hidden + layers.hidden_bias
+    )
     all_odds, (low, high), probability = iter(np.exp(layers.outputs @ [*state, 1])), network.levels[0], 1
     for bounds in network.levels[1:]:
         odds = {span: next(all_odds) for span in pairwise(bounds.tolist())}
@@ -102,7 +106,9 @@ def test_scores_are_those_of_a_plain_scorer_that_goes_token_by_token(spark, smal
     model = train_masked_model(corpus(spark, given), TrainingSettings(vocabulary_size=300))
     counts = Counter(word for _, whole in given for word in words_of(whole))
     names = [*counts, "unheard-of"]
-    token_of = dict(zip(names, model.vocabulary.tokens(_word_keys(split_words(texts_array(names)))).tolist(), strict=True))
+    token_of = dict(
+        zip(names, model.vocabulary.tokens(_word_keys(split_words(texts_array(names)))).tolist(), strict=True)
+    )
     token_counts = Counter(token_of[word] for word in counts.elements())
 
     probes = [*given, (10**6, f"{given[0][1]} unheard-of")]
@@ -163,11 +169,15 @@ def test_held_out_prose_scores_better_than_the_same_words_shuffled(spark, medium
     model = train_masked_model(docs.where("doc_id >= 100"))
     unseen = [words for (whole,) in rows(docs.where("doc_id < 100"), "text") if len(words := words_of(whole)) > 200]
     both = [text(version) for words in unseen for version in (words, random.Random(0).sample(words, len(words)))]
-    _, likelihoods = np.array(rows(score_documents(corpus(spark, enumerate(both)), model), "doc_id", "log_likelihood")).T
+    _, likelihoods = np.array(
+        rows(score_documents(corpus(spark, enumerate(both)), model), "doc_id", "log_likelihood")
+    ).T
     assert np.mean(likelihoods[::2] > likelihoods[1::2]) > 0.95
 
 
 def test_a_model_of_no_rows_knows_nothing_but_shapes(spark):
     model = train_masked_model(corpus(spark, []))
     assert rows(score_documents(corpus(spark, []), model)) == []
-    assert rows(score_documents(corpus(spark, [(1, "two words")]), model), "pseudo_perplexity") == [(pytest.approx(64),)]
+    assert rows(
+        score_documents(corpus(spark, [(1, "two words")]), model), "pseudo_perplexity"
+    ) == [(pytest.approx(64),)]

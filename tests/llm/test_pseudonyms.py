@@ -59,12 +59,16 @@ def test_a_value_has_the_same_pseudonym_whatever_numbers_stand_beside_it(spark):
     contexts = [f"in {year} {{}} was charged" for year in range(2020, 2030)] + ["{} 24 hours", "{} 2024", "1 {} 1"]
     found = pseudonyms_of(spark, [context.format(value) for value in (card, phone) for context in ["{}", *contexts]])
     assert found[card] != card and found[phone] != phone
-    assert all(found[context.format(value)] == context.format(found[value]) for value in (card, phone) for context in contexts)
+    assert all(
+        found[context.format(value)] == context.format(found[value]) for value in (card, phone) for context in contexts
+    )
     assert any(passes_luhn(f"{year} {card}"[:19]) for year in range(2020, 2030))
 
 
 def test_mailboxes_of_any_script_are_replaced_whole_and_come_back(spark):
-    addresses = ["josé@example.com", "müller@example.com", "Иван.Петров@пример.рф", "用户名字@例子.广告", "a-1.2.3.4@example.com"]
+    addresses = [
+        "josé@example.com", "müller@example.com", "Иван.Петров@пример.рф", "用户名字@例子.广告", "a-1.2.3.4@example.com"
+    ]
     found = pseudonyms_of(spark, [*addresses, "请联系josé@example.com谢谢"])
     for address in addresses:
         (old, domain), (new, new_domain) = address.split("@"), found[address].split("@")
@@ -101,14 +105,18 @@ def plain_reading(value):
             filter(passes_luhn, (with_digits(value, [*body, check]) for check in range(10)))
         )
     if re.fullmatch(r"19\d\d-(0[1-9]|1[0-2])-(0[1-9]|1\d)", value):
-        row, column = plain_feistel("date", [*divmod((date.fromisoformat(value) - date(1900, 1, 1)).days, 397)], [92, 397])
+        row, column = plain_feistel(
+            "date", [*divmod((date.fromisoformat(value) - date(1900, 1, 1)).days, 397)], [92, 397]
+        )
         return 1, str(date(1900, 1, 1) + timedelta(397 * row + column))
     return None
 
 
 def plain_pseudonymize(whole):
     """Tries every substring that neither starts nor ends within a run of digits."""
-    starts, ends = ([found.start() for found in re.finditer(edge, whole)] for edge in (r"(?<!\d)[+\d]", r"(?<=\d)(?!\d)"))
+    starts, ends = (
+        [found.start() for found in re.finditer(edge, whole)] for edge in (r"(?<!\d)[+\d]", r"(?<=\d)(?!\d)")
+    )
     valid = [(start, end, *read) for start in starts for end in ends if (read := plain_reading(whole[start:end]))]
     result, done = "", 0
     for start, end, sureness, pseudonym in valid:
@@ -127,7 +135,9 @@ def test_adjacent_numbers_are_rewritten_as_by_a_plain_detector_and_feistel_netwo
         if chance.random() < 0.3:
             body = filled(chance.choice(["4### #### #### ###", "####-####-####-###", "5##############"]))
             return next(filter(passes_luhn, (f"{body}{check}" for check in range(10))))
-        return filled(chance.choice(["####", "####", "##", "and", "+44 ## #### ####", "+33 # ## ## ## ##", "19##-0#-1#"]))
+        return filled(
+            chance.choice(["####", "####", "##", "and", "+44 ## #### ####", "+33 # ## ## ## ##", "19##-0#-1#"])
+        )
 
     texts = [" ".join(part() for _ in range(12)) for _ in range(300)]
     found = rows(pseudonymize(corpus(spark, enumerate(texts)), KEY), "doc_id", "text")

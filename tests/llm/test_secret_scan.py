@@ -64,7 +64,9 @@ def test_held_out_identifiers_are_told_from_held_out_random_strings(spark):
     holders = [np, pd, pd.DataFrame, pyspark.sql.functions, pyspark.ml.feature, *vars(pyspark.ml.feature).values()]
     names = sorted({name for holder in holders for name in dir(holder)})
     samples = [(name, False) for name in names[::2]] + [(key, True) for key in random_strings(1, 1000)]
-    model = fit_randomness(small_frame(spark, [*samples, (None, True), ("x", None)], "sample string, is_random boolean"))
+    model = fit_randomness(
+        small_frame(spark, [*samples, (None, True), ("x", None)], "sample string, is_random boolean")
+    )
     assert flagged_share(spark, model, random_strings(2, 300)) > 0.98
     assert flagged_share(spark, model, [name for name in names[1::2] if len(name) >= 16]) < 0.02
 

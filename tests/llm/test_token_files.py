@@ -33,7 +33,9 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file())
 
 
-@pytest.mark.parametrize(("name", "as_text"), [(TOKENIZER_FILE, False), (TOKENIZER_FILE, True), ("word_bpe_49k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "as_text"), [(TOKENIZER_FILE, False), (TOKENIZER_FILE, True), ("word_bpe_49k.json", False)]
+)
 def test_pieces_give_the_ids_of_whole_texts_even_if_little_is_remembered(monkeypatch, name, as_text):
     monkeypatch.setattr(tokenizing._Memory, "SLOTS", 16)
     monkeypatch.setattr(tokenizing._Memory, "CAPACITY", 150)
