@@ -79,7 +79,7 @@ def _with_numbers(value: Column, numbers: Column) -> Column:
 # Card numbers keep the digit that names their network, or two if it is a 2, and get a right check digit.
 
 # How the numbers of the large card networks begin.
-_KNOWN_NETWORK = "^(?:[3-6]|2[2-7])"
+KNOWN_NETWORK = "^(?:[3-6]|2[2-7])"
 
 
 def _luhn_remainder(digits: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import computed_once
-from shoptrail.llm.personal_formats import EMAIL, FORMATS, Format, all_matches, let
+from shoptrail.llm.personal_formats import EMAIL, FORMATS, KNOWN_NETWORK, Format, all_matches, let
 
 FEISTEL_STEPS = 10
 
@@ -58,7 +58,7 @@ def _valid_kind(value: Column) -> Column:
 
 def _strength(value: Column, name: Column) -> Column:
     """How sure a valid candidate is. One in ten runs of digits has a right check digit by chance."""
-    unsure = (name == "card") & ~value.rlike(_KNOWN_NETWORK)
+    unsure = (name == "card") & ~value.rlike(KNOWN_NETWORK)
     return F.when(name == "email", 2).when(unsure, 0).when(name.isNotNull(), 1)
 
 
