@@ -12,9 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shoptrail.llm.kernels.arrays import equal_runs, owners, ranges
+from shoptrail.llm.kernels.arrays import bounds_of, equal_runs, owners, ranges
 
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 16_384
 
 # The most that the hidden units together, and the bias, may add to a logit. So no exponential leaves the range of
 # floats.
@@ -30,6 +30,18 @@ class Layers(NamedTuple):
     outputs: np.ndarray
 
 
+class _Softmaxes(NamedTuple):
+    """The exponentials of one level's logits, each example's total, and the place of its ``right`` one.
+
+    Each of the ``blocks`` is one softmax: its examples, its outputs, and a view of ``odds`` with a column per example.
+    """
+
+    odds: np.ndarray
+    totals: np.ndarray
+    right: np.ndarray
+    blocks: list[tuple[slice, slice, np.ndarray]]
+
+
 def windows(tokens: np.ndarray, bounds: np.ndarray, side: int, edge: int) -> np.ndarray:
     """For each token, the ``side`` tokens before it, those after it, and itself. Beyond its text lies ``edge``."""
     places = np.arange(len(tokens)) + side * (owners(np.diff(bounds)) + 1)
@@ -38,6 +50,11 @@ def windows(tokens: np.ndarray, bounds: np.ndarray, side: int, edge: int) -> np.
     return np.stack([padded[places + step] for step in (*range(-side, 0), *range(1, side + 1), 0)], axis=1)
 
 
+def _in_pairs(rows: np.ndarray) -> np.ndarray:
+    """Rows of an even length as complex numbers, which a scattered addition takes two at a time."""
+    return rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+
+
 class WindowNetwork:
     """The shape of a network; its weights are passed around as one flat vector.
 
@@ -53,6 +70,8 @@ class WindowNetwork:
         finest = np.ceil(mass / mass[-1] * prod(branches)) - 1
         self.levels = [equal_runs(finest // prod(branches[depth:])) for depth in range(len(branches) + 1)]
         self.levels.append(np.arange(len(counts) + 1))
+        self._nodes = [owners(np.diff(bounds)) for bounds in self.levels]
+        self._first_children = [np.searchsorted(children, parents) for parents, children in pairwise(self.levels)]
         self._shapes = Layers(
             (len(counts) + 1, embedding_size),
             (2 * side * embedding_size, hidden_size),
@@ -77,72 +96,82 @@ class WindowNetwork:
         layers.outputs[:, -1] = np.log(np.concatenate(shares))
         return weights
 
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Each softmax that the sorted targets take part in: its examples, its outputs, and where the right ones lie in
-        a flattened matrix with a column per example.
-        """
-        offset = 0
-        for parents, children in pairwise(self.levels):
-            cuts, firsts = np.searchsorted(targets, parents), np.searchsorted(children, parents)
-            sizes, child = np.diff(cuts), owners(np.diff(children)).take(targets)
-            right = child * np.repeat(sizes, sizes) + ranges(-firsts[:-1] * sizes, sizes)
-            softmaxes = zip(pairwise(cuts.tolist()), pairwise((offset + firsts).tolist()), strict=True)
-            for (first, after), (low, high) in softmaxes:
-                if after > first and high - low > 1:
-                    yield slice(first, after), slice(low, high), right[first:after]
-            offset += len(children) - 1
-
     @staticmethod
-    def _encode(layers: Layers, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _encode(layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs, the hidden units, and those again with a 1 for the bias."""
-        inputs = layers.embeddings.take(examples[:, :-1], axis=0).reshape(len(examples), -1)
+        inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         units = inputs @ layers.hidden
         units += layers.hidden_bias
         np.tanh(units, out=units)
         return inputs, units, np.concatenate([units, np.ones_like(units[:, :1])], axis=1)
 
+    def _softmaxes(self, layers: Layers, states: np.ndarray, targets: np.ndarray) -> Iterator[_Softmaxes]:
+        """For each level, the softmaxes that the sorted targets take part in."""
+        offset = 0
+        for (parent, child), firsts in zip(pairwise(self._nodes), self._first_children, strict=True):
+            parents = parent.take(targets)
+            cuts = equal_runs(parents)
+            sizes, lows, highs = np.diff(cuts), firsts[parents[cuts[:-1]]], firsts[parents[cuts[:-1]] + 1]
+            bounds = bounds_of(sizes * (highs - lows))
+            odds, totals = np.empty(bounds[-1], states.dtype), np.empty(len(targets), states.dtype)
+            edges = np.stack([cuts[:-1], cuts[1:], offset + lows, offset + highs, bounds[:-1], bounds[1:]], axis=1)
+            blocks = [
+                (slice(first, after), slice(low, high), odds[start:end].reshape(high - low, -1))
+                for first, after, low, high, start, end in edges.tolist()
+            ]
+            for rows, outputs, block in blocks:
+                layers.outputs[outputs].dot(states[rows].T, block)
+            np.exp(odds, out=odds)
+            for rows, _, block in blocks:
+                np.add.reduce(block, out=totals[rows])
+            right = child.take(targets) * sizes.repeat(sizes) + ranges(bounds[:-1] - lows * sizes, sizes)
+            yield _Softmaxes(odds, totals, right, blocks)
+            offset += firsts[-1]
+
     def log_probabilities(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each example's token, given both its sides."""
         layers, result = self.layers(weights), np.zeros(len(examples))
         in_order = np.argsort(examples[:, -1], kind="stable")
         for start in range(0, len(examples), _SCORED_AT_ONCE):
-            order = in_order[start : start + _SCORED_AT_ONCE]
-            part, logarithms = examples.take(order, axis=0), np.zeros(len(order))
-            *_, states = self._encode(layers, part)
-            for rows, outputs, right in self._choices(part[:, -1]):
-                logits = layers.outputs[outputs] @ states[rows].T
-                logarithms[rows] += logits.take(right) - np.log(np.add.reduce(np.exp(logits, out=logits)))
-            result[order] = logarithms
+            places = in_order[start : start + _SCORED_AT_ONCE]
+            part = examples.take(places, axis=0)
+            levels = self._softmaxes(layers, self._encode(layers, part[:, :-1])[-1], part[:, -1].astype(np.int64))
+            result[places] = sum(np.log(level.odds.take(level.right)) - np.log(level.totals) for level in levels)
         return result
 
     def gradient(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
         examples = examples.take(np.argsort(examples[:, -1], kind="stable"), axis=0)
+        contexts, targets = examples[:, :-1].astype(np.int64), examples[:, -1].astype(np.int64)
         layers, slopes = self.layers(weights), self.layers(result := np.zeros_like(weights))
-        inputs, units, states = self._encode(layers, examples)
-        by_unit, unit_weights = np.zeros_like(units), layers.outputs[:, :-1]
-        for rows, outputs, right in self._choices(examples[:, -1]):
-            errors = layers.outputs[outputs] @ states[rows].T
-            errors /= np.add.reduce(np.exp(errors, out=errors))
-            errors.reshape(-1)[right] -= 1
-            np.matmul(errors, states[rows], out=slopes.outputs[outputs])
-            by_unit[rows] += errors.T @ unit_weights[outputs]
+        inputs, units, states = self._encode(layers, contexts)
+        by_unit, of_level, unit_weights = np.zeros_like(units), np.empty_like(units), layers.outputs[:, :-1]
+        for errors, totals, right, blocks in self._softmaxes(layers, states, targets):
+            errors[right] -= totals
+            scales = 1 / totals
+            for rows, outputs, block in blocks:
+                block *= scales[rows]
+                block.dot(states[rows], slopes.outputs[outputs])
+                np.matmul(block.T, unit_weights[outputs], out=of_level[rows])
+            by_unit += of_level
 
         by_unit *= np.subtract(1, np.square(units, out=units), out=units)
         slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ by_unit, np.ones_like(units[:, 0]) @ by_unit
-        cells = np.arange(layers.embeddings.size).reshape(layers.embeddings.shape).take(examples[:, :-1], axis=0)
-        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (by_unit @ layers.hidden.T).ravel())
+        by_input = _in_pairs((by_unit @ layers.hidden.T).reshape(-1, layers.embeddings.shape[1]))
+        cells = np.arange(len(layers.embeddings) * by_input.shape[1]).reshape(len(layers.embeddings), -1)
+        np.add.at(_in_pairs(slopes.embeddings).reshape(-1), cells.take(contexts, axis=0).ravel(), by_input.ravel())
         return result
 
     def trained(self, weights: np.ndarray, examples: np.ndarray, steps: int, learning_rate: float) -> np.ndarray:
         """The weights after one pass of Adagrad over the examples, in their order and in so many steps."""
-        weights, squares = weights.copy(), np.ones_like(weights)
+        weights, squares, spare = weights.copy(), np.ones_like(weights), np.empty_like(weights)
         outputs, (units,) = self.layers(weights).outputs, self._shapes.hidden_bias
-        limits = np.tile(np.float32([_LOGIT_LIMIT / units] * units + [_BIAS_LIMIT]), (len(outputs), 1))
+        highest = np.tile(np.float32([_LOGIT_LIMIT / units] * units + [_BIAS_LIMIT]), (len(outputs), 1))
+        lowest = -highest
         for batch in np.array_split(examples, min(steps, len(examples))):
             step = self.gradient(weights, batch)
-            squares += step * step
+            squares += np.square(step, out=spare)
             step *= learning_rate
-            weights -= np.divide(step, np.sqrt(squares), out=step)
-            np.maximum(np.minimum(outputs, limits, out=outputs), -limits, out=outputs)
+            weights -= np.divide(step, np.sqrt(squares, out=spare), out=step)
+            np.maximum(np.minimum(outputs, highest, out=outputs), lowest, out=outputs)
         return weights

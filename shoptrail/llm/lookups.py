@@ -49,15 +49,24 @@ def head_and_tail(table: DataFrame, values: Sequence[str], head_keys: int = HEAD
     return Head(table.where(frequent).select("key", *values).toArrow()), table.where(~frequent).select("key", *values)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Tells the rows apart for :func:`with_tail`. The numbers hold once the rows are stored."""
+    return rows.withColumn("_row", F.monotonically_increasing_id())
+
+
+def with_tail(rows: DataFrame, tail: DataFrame) -> DataFrame:
+    """Completes the sums from :meth:`Head.sums` by the ``missing`` keys, for rows that were stored with numbers."""
+    values = tail.drop("key").columns
+    found = lookup_join(rows.select("_row", F.inline("missing")), tail, ["key"])
+    further = F.struct(*(F.sum(F.col(name) * F.col("times")).alias(name) for name in values)).alias("_further")
+    completed = {name: F.col(name) + F.zeroifnull(f"_further.{name}") for name in values}
+    joined = rows.join(found.groupBy("_row").agg(further), "_row", "left")
+    return joined.withColumns(completed).drop("_row", "_further", "missing")
+
+
 def add_tail(rows: DataFrame, tail: DataFrame) -> DataFrame:
-    """A stored table of the rows, whose sums from :meth:`Head.sums` are completed by their ``missing`` keys."""
+    """A stored table of any rows with their sums completed."""
     if tail.isEmpty():
         return materialize(rows.drop("missing"))
-    values = tail.drop("key").columns
     with scratch_tables(rows.sparkSession) as keep:
-        numbered = keep(rows.withColumn("_row", F.monotonically_increasing_id()))
-        found = lookup_join(numbered.select("_row", F.inline("missing")), tail, ["key"])
-        further = F.struct(*(F.sum(F.col(name) * F.col("times")).alias(name) for name in values)).alias("_further")
-        completed = {name: F.col(name) + F.zeroifnull(f"_further.{name}") for name in values}
-        joined = numbered.join(found.groupBy("_row").agg(further), "_row", "left")
-        return materialize(joined.withColumns(completed).drop("_row", "_further", "missing"))
+        return materialize(with_tail(keep(numbered(rows)), tail))

@@ -26,15 +26,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import per_text, share, text_or_empty
+from shoptrail.llm.batches import per_text, share, small_slices, text_or_empty
 from shoptrail.llm.counting import count_keys, least_frequent_count
 from shoptrail.llm.kernels.arrays import bounds_of, pack, reduce_runs, scramble, structs, unpack
 from shoptrail.llm.kernels.window_network import WindowNetwork, windows
 from shoptrail.llm.kernels.words import Words, split_words
-from shoptrail.llm.lookups import HEAD_KEYS, MISSING, Head, add_tail, head_and_tail
+from shoptrail.llm.lookups import HEAD_KEYS, MISSING, Head, head_and_tail, numbered, with_tail
 from shoptrail.storage.scratch import materialize, scratch_tables
 
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", string.printable)
@@ -49,7 +49,7 @@ _UNSEEN_COUNT = 0.5
 # Logarithms are added as whole numbers of this unit, so that their sum does not depend on the order of the rows.
 _LOG_UNIT = 2.0**-26
 
-_SCORE = f"n_words long, fold int, log_likelihood double, gain long, {MISSING}"
+_ENCODED = f"fold int, tokens binary, gain long, {MISSING}"
 
 
 @dataclass(frozen=True)
@@ -104,26 +104,34 @@ class Vocabulary:
         return self._numbers[np.where(known >= 0, _SHAPES + known, word_keys & (_SHAPES - 1))]
 
 
-class MaskedModel(NamedTuple):
-    """A vocabulary, a network and one row of ``weights`` for each fold, whose sizes depend on the settings alone, and a
-    stored table with the count ``n`` of every other ``word``.
+class Lexicon(NamedTuple):
+    """A vocabulary, whose size depends on the settings alone, and a stored table with the count ``n`` of every other
+    ``word``.
     """
 
     vocabulary: Vocabulary
+    rare_counts: DataFrame
+
+
+class MaskedModel(NamedTuple):
+    """A network with one row of ``weights`` for each fold."""
+
+    lexicon: Lexicon
     network: WindowNetwork
     weights: np.ndarray
-    rare_counts: DataFrame
 
 
-def _count_vocabulary(docs: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
+def _count_words(docs: DataFrame, size: int) -> Lexicon:
     def keys_of(batch: pa.RecordBatch) -> pa.Table:
         return pa.table({"word": _word_keys(split_words(batch["text"]))})
 
+    if size + _SHAPES >= 1 << 16:
+        raise ValueError("Tokens are stored in 16 bits, so vocabulary_size must be below 65,472")
     counts = materialize(count_keys(docs.select(text_or_empty()), keys_of, "word long"))
     frequent = F.col("n") >= max(2, least_frequent_count(counts, size))
     rare = counts.where(~frequent)
     by_shape = rare.groupBy(F.pmod("word", F.lit(_SHAPES)).alias("shape")).agg(F.sum("n").alias("n"))
-    return Vocabulary(counts.where(frequent).toArrow(), by_shape.toArrow()), rare
+    return Lexicon(Vocabulary(counts.where(frequent).toArrow(), by_shape.toArrow()), rare)
 
 
 def _folds(tokens: np.ndarray, bounds: np.ndarray, folds: int) -> np.ndarray:
@@ -132,10 +140,28 @@ def _folds(tokens: np.ndarray, bounds: np.ndarray, folds: int) -> np.ndarray:
     return (scramble(digests) % np.uint64(folds)).astype(np.int32)
 
 
-def _tokenized(texts: pa.Array, vocabulary: Vocabulary, folds: int) -> pa.StructArray:
+def _encode(texts: pa.Array, vocabulary: Vocabulary, rare_gains: Head, folds: int) -> pa.StructArray:
     words = split_words(texts)
-    tokens = vocabulary.tokens(_word_keys(words))
-    return structs(fold=_folds(tokens, words.bounds, folds), tokens=pack(tokens, words.bounds))
+    keys = _word_keys(words)
+    tokens = vocabulary.tokens(keys)
+    rare = np.flatnonzero(vocabulary.is_shape[tokens])
+    gains = rare_gains.sums(keys[rare], np.ones_like(rare), np.searchsorted(rare, words.bounds))
+    return structs(fold=_folds(tokens, words.bounds, folds), tokens=pack(tokens, words.bounds), **gains)
+
+
+def _encoded(docs: DataFrame, lexicon: Lexicon, folds: int, head_keys: int = HEAD_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``fold``, its packed ``tokens``, and the ``gain`` of its rare words' counts over unseen words; and
+    the tail of the counts, which those gains still lack.
+    """
+    gain = F.rint(F.log(F.col("n") / _UNSEEN_COUNT) / _LOG_UNIT).cast("long").alias("gain")
+    head, tail = head_and_tail(lexicon.rare_counts.select(F.col("word").alias("key"), "n", gain), ["gain"], head_keys)
+    shared = share(docs.sparkSession, (lexicon.vocabulary, head))
+    encoded = per_text(lambda texts: _encode(texts, *shared.value, folds), _ENCODED).alias("encoded")
+    return numbered(docs.select("doc_id", encoded).select("doc_id", "encoded.*")), tail
+
+
+def _word_count() -> Column:
+    return F.shiftright(F.length("tokens"), 1).cast("long")
 
 
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,27 +205,16 @@ def _train_phase(texts: DataFrame, examples: np.ndarray, model: MaskedModel, set
     return weights
 
 
-def train_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> MaskedModel:
-    """Trains a model on every position of all texts. Copies of a text are trained on once, though all their words are
-    counted, and null or empty texts have no positions.
-
-    The result depends on the seed, not on the order or partitioning of the rows. A network that has no texts to learn
-    from, as with an empty table, predicts by frequency alone.
-    """
-    if settings.vocabulary_size + _SHAPES >= 1 << 16:
-        raise ValueError("Tokens are stored in 16 bits, so vocabulary_size must be below 65,472")
-    vocabulary, rare_counts = _count_vocabulary(docs, settings.vocabulary_size)
+def _train(encoded: DataFrame, lexicon: Lexicon, settings: TrainingSettings) -> MaskedModel:
     sizes = settings.side_words, settings.embedding_size, settings.hidden_size, settings.output_branches
-    network, folds = WindowNetwork(vocabulary.counts, *sizes), settings.folds
-    model = MaskedModel(vocabulary, network, np.tile(network.initial_weights(settings.seed), (folds, 1)), rare_counts)
+    network, folds = WindowNetwork(lexicon.vocabulary.counts, *sizes), settings.folds
+    model = MaskedModel(lexicon, network, np.tile(network.initial_weights(settings.seed), (folds, 1)))
 
-    shared = share(docs.sparkSession, vocabulary)
-    tokenized = per_text(lambda texts: _tokenized(texts, shared.value, folds), "fold int, tokens binary").alias("text")
     learners = F.array_remove(F.lit(list(range(folds))), F.col("fold")) if folds > 1 else F.array("fold")
-    key, count = F.xxhash64("tokens"), F.shiftright(F.length("tokens"), 1)
-    with scratch_tables(docs.sparkSession) as keep:
-        distinct = docs.select(tokenized).select("text.*").distinct()
-        texts = keep(distinct.withColumns({"key": key, "phase": F.pmod(key, F.lit(settings.phases)), "count": count}))
+    key = F.xxhash64("tokens")
+    described = {"key": key, "phase": F.pmod(key, F.lit(settings.phases)), "count": _word_count()}
+    with scratch_tables(encoded.sparkSession) as keep:
+        texts = keep(encoded.select("fold", "tokens").distinct().withColumns(described))
         lessons = texts.where(F.col("count") > 0).withColumn("network", F.explode(learners))
         for phase, totals in groupby(sorted(lessons.groupBy("phase", "network").sum("count").collect()), itemgetter(0)):
             examples = np.zeros(folds, np.int64)
@@ -207,27 +222,45 @@ def train_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSet
                 examples[number] = total
             of_phase = lessons.where(F.col("phase") == phase).select("network", "key", "tokens")
             model = model._replace(weights=_train_phase(of_phase, examples, model, settings))
-    shared.destroy()
     return model
 
 
-def _score(
-    texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray, rare_gains: Head
-) -> pa.StructArray:
-    """Each text's likelihood if none of its rare words had been seen, and the ``gain`` from their counts."""
-    words = split_words(texts)
-    keys = _word_keys(words)
-    tokens = vocabulary.tokens(keys)
-    masked = windows(tokens, words.bounds, network.side, network.edge)
-    folds = _folds(tokens, words.bounds, len(weights))
+def _likelihoods(packed: pa.Array, vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray) -> np.ndarray:
+    """The log-likelihood of each text's tokens, as if none of its rare words had been seen."""
+    tokens, bounds = unpack(packed, "<u2")
+    masked = windows(tokens, bounds, network.side, network.edge)
+    folds = np.repeat(_folds(tokens, bounds, len(weights)), np.diff(bounds))
     of_tokens = vocabulary.log_share_if_unseen[tokens]
     for fold, fold_weights in enumerate(weights):
-        chosen = np.flatnonzero(np.repeat(folds == fold, words.counts()))
+        chosen = np.flatnonzero(folds == fold)
         of_tokens[chosen] += network.log_probabilities(fold_weights, masked.take(chosen, axis=0))
-    rare = np.flatnonzero(vocabulary.is_shape[tokens])
-    gains = rare_gains.sums(keys[rare], np.ones_like(rare), np.searchsorted(rare, words.bounds))
-    likelihoods = reduce_runs(np.add, of_tokens, words.bounds, np.float64)
-    return structs(n_words=words.counts(), fold=folds, log_likelihood=likelihoods, **gains)
+    return reduce_runs(np.add, of_tokens, bounds, np.float64)
+
+
+def _score(encoded: DataFrame, tail: DataFrame, model: MaskedModel) -> DataFrame:
+    shared = share(encoded.sparkSession, (model.lexicon.vocabulary, model.network, model.weights))
+
+    @F.arrow_udf("double")
+    def if_unseen(packed: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([_likelihoods(packed[rows], *shared.value) for rows in small_slices(packed)]))
+
+    figures = _word_count().alias("n_words"), if_unseen("tokens").alias("if_unseen")
+    scored = materialize(with_tail(encoded.select("*", *figures).drop("tokens"), tail))
+    shared.destroy()
+    likelihood = F.col("if_unseen") + F.col("gain") * _LOG_UNIT
+    perplexity = F.exp(-F.try_divide(likelihood, "n_words")).alias("pseudo_perplexity")
+    return scored.select("doc_id", "n_words", likelihood.alias("log_likelihood"), perplexity, "fold")
+
+
+def train_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> MaskedModel:
+    """Trains a model on every position of all texts. Copies of a text are trained on once, though all their words are
+    counted, and null or empty texts have no positions.
+
+    The result depends on the seed, not on the order or partitioning of the rows. A network that has no texts to learn
+    from, as with an empty table, predicts by frequency alone.
+    """
+    lexicon = _count_words(docs, settings.vocabulary_size)
+    return _train(_encoded(docs, lexicon, settings.folds)[0], lexicon, settings)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, head_keys: int = HEAD_KEYS) -> DataFrame:
@@ -238,12 +271,15 @@ def score_documents(docs: DataFrame, model: MaskedModel, head_keys: int = HEAD_K
     A null or empty text has 0 words, the likelihood 0 and no perplexity. Texts of any length are scored whole.
     Repeated rows and rows without an id are scored like any other, and no rows give no rows.
     """
-    gain = F.rint(F.log(F.col("n") / _UNSEEN_COUNT) / _LOG_UNIT).cast("long").alias("gain")
-    head, tail = head_and_tail(model.rare_counts.select(F.col("word").alias("key"), "n", gain), ["gain"], head_keys)
-    shared = share(docs.sparkSession, (model.vocabulary, model.network, model.weights, head))
-    score = per_text(lambda texts: _score(texts, *shared.value), _SCORE).alias("score")
-    scored = add_tail(docs.select("doc_id", score).select("doc_id", "score.*"), tail)
-    shared.destroy()
-    likelihood = F.col("log_likelihood") + F.col("gain") * _LOG_UNIT
-    perplexity = F.exp(-F.try_divide(likelihood, "n_words")).alias("pseudo_perplexity")
-    return scored.select("doc_id", "n_words", likelihood.alias("log_likelihood"), perplexity, "fold")
+    encoded, tail = _encoded(docs, model.lexicon, len(model.weights), head_keys)
+    with scratch_tables(docs.sparkSession) as keep:
+        return _score(keep(encoded), tail, model)
+
+
+def score_corpus(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """:func:`score_documents` under a model that is trained on the same rows, which are encoded only once for both."""
+    lexicon = _count_words(docs, settings.vocabulary_size)
+    encoded, tail = _encoded(docs, lexicon, settings.folds)
+    with scratch_tables(docs.sparkSession) as keep:
+        encoded = keep(encoded)
+        return _score(encoded, tail, _train(encoded, lexicon, settings))

@@ -15,7 +15,7 @@ from shoptrail.llm.license_scan import scan_licenses
 from shoptrail.llm.license_texts import COMMON_NAMES, standard_templates
 from shoptrail.llm.mixing import cycling_weights, plan_mix
 from shoptrail.llm.passages import repeated_passages
-from shoptrail.llm.pseudo_likelihood import score_documents, train_masked_model
+from shoptrail.llm.pseudo_likelihood import score_corpus
 from shoptrail.llm.pseudonyms import pseudonymize
 from shoptrail.llm.repetition import judge_repetition
 from shoptrail.llm.secret_scan import PATTERNS, corpus_samples, find_secrets, fit_randomness
@@ -108,8 +108,7 @@ def chained_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def masked_likelihoods(spark: SparkSession, source: str) -> DataFrame:
     """Each document's pseudo-likelihood under a masked language model that is trained on the corpus itself."""
-    docs = read_documents(spark, source)
-    return score_documents(docs, train_masked_model(docs))
+    return score_corpus(read_documents(spark, source))
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:

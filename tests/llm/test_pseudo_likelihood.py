@@ -104,23 +104,24 @@ def plain_log_probability(network, weights, context, token):
 def test_scores_are_those_of_a_plain_scorer_that_goes_token_by_token(spark, small_shop):
     given = rows(read_documents(spark, small_shop).where("n_chars < 2000"), "doc_id", "text")
     model = train_masked_model(corpus(spark, given), TrainingSettings(vocabulary_size=300))
+    vocabulary, rare_counts = model.lexicon
     counts = Counter(word for _, whole in given for word in words_of(whole))
     names = [*counts, "unheard-of"]
     token_of = dict(
-        zip(names, model.vocabulary.tokens(_word_keys(split_words(texts_array(names)))).tolist(), strict=True)
+        zip(names, vocabulary.tokens(_word_keys(split_words(texts_array(names)))).tolist(), strict=True)
     )
     token_counts = Counter(token_of[word] for word in counts.elements())
 
     probes = [*given, (10**6, f"{given[0][1]} unheard-of")]
     scored = rows(score_documents(corpus(spark, probes), model, head_keys=1000), "doc_id", "fold", "log_likelihood")
-    assert {fold for _, fold, _ in scored} == {0, 1} and model.rare_counts.count() > 1000
+    assert {fold for _, fold, _ in scored} == {0, 1} and rare_counts.count() > 1000
     for (_, whole), (_, fold, likelihood) in zip(probes, scored, strict=True):
         edges = [model.network.edge] * 2
         padded, expected = [*edges, *map(token_of.get, words_of(whole)), *edges], 0
         for place, word in enumerate(words_of(whole)):
             context, token = padded[place : place + 2] + padded[place + 3 : place + 5], token_of[word]
             expected += plain_log_probability(model.network, model.weights[fold], context, token)
-            if model.vocabulary.is_shape[token]:
+            if vocabulary.is_shape[token]:
                 expected += np.log(counts.get(word, 0.5) / (token_counts[token] + 0.5))
         assert likelihood == pytest.approx(expected, rel=1e-5)
 
