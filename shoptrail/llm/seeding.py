@@ -29,21 +29,32 @@ HOT_SEEDS = 1_000_000
 # A blocked Bloom filter: a hash's low bits name a 64-bit slot, and each further six name a bit in it.
 _FILTER_SLOTS = 1 << 20
 _FILTER_SHIFTS = range(20, 44, 6)
+_BLOCK_SLOTS = 1 << 14
 
 # From the words of some texts, the positions of some seeds among them, and their ``seed`` and any further columns.
 Seeder = Callable[[Words], tuple[np.ndarray, dict[str, np.ndarray]]]
 
 
+def _dense_block(slots: pa.Table) -> pa.Table:
+    bits, (blocks, places) = np.zeros(_BLOCK_SLOTS, np.int64), np.divmod(slots["slot"].to_numpy(), _BLOCK_SLOTS)
+    bits[places] = slots["bits"].to_numpy()
+    return pa.table({"block": blocks[:1], "bits": [bits.tobytes()]})
+
+
 class _SeedFilter:
-    """Keeps most seeds that a table lacks from becoming rows. Its size is fixed: as it fills, more of them are
+    """Keeps most seeds that a table lacks from becoming rows. It has a fixed 8 MB: as it fills, more of them are
     shuffled in vain, and the result stays the same.
     """
 
     def __init__(self, table: DataFrame):
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-        slots = table.groupBy(F.pmod("seed", F.lit(_FILTER_SLOTS))).agg(F.bit_or(bits)).toArrow()
+        slots = table.groupBy(F.pmod("seed", F.lit(_FILTER_SLOTS)).alias("slot")).agg(F.bit_or(bits).alias("bits"))
+        blocks = slots.groupBy(F.floor(F.col("slot") / _BLOCK_SLOTS)).applyInArrow(
+            _dense_block, "block long, bits binary"
+        )
         marked = np.zeros(_FILTER_SLOTS, np.int64)
-        marked[slots[0].to_numpy()] = slots[1].to_numpy()
+        for block, block_bits in blocks.collect():
+            marked.reshape(-1, _BLOCK_SLOTS)[block] = np.frombuffer(block_bits, np.int64)
         self._slots = share(table.sparkSession, marked)
 
     def passing(self, seeds: np.ndarray) -> np.ndarray:
