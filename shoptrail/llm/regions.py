@@ -35,7 +35,11 @@ def with_seeded_spans(matches: DataFrame, passage_words: int) -> DataFrame:
     """
     position, along = F.col("position"), Window.partitionBy("number").orderBy("position")
     enough = min(passage_words // 2, passage_words - MOST_WORDS - 2 * SEED_WINDOW + 3)
-    opens = F.when(F.sum("stride").over(along.rangeBetween(0, passage_words - 1)) >= enough, position)
+    # Spark adds up a sliding frame anew for each row, but extends a growing one.
+    before, through = (
+        F.sum("stride").over(along.rangeBetween(Window.unboundedPreceding, end)) for end in (-1, passage_words - 1)
+    )
+    opens = F.when(through - F.zeroifnull(before) >= enough, position)
     inside = position - F.max("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)) < passage_words
     marked = matches.withColumn("opens", opens).withColumn("own", F.when(inside, F.col("number")))
     return marked.select("number", position, "held_at", F.explode(F.array("holder", "own")).alias("holder")).dropna()
