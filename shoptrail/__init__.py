@@ -3,7 +3,7 @@
 Each layer uses only those above it in this list:
 
 * ``functions``: column expressions that read the log's text fields.
-* ``storage``: scratch space, result tables and tables that take upserts.
+* ``storage``: scratch space, and Parquet tables by task, by day and by batch.
 * ``sources``: readers for the log, the users, the tasks, the raw feed and the task database.
 * ``operators``: reusable DataFrame transformations.
 * ``plans`` and ``streaming``: the jobs, each a function of ``(spark, source)``.

@@ -9,7 +9,8 @@ from shoptrail.functions.buckets import BUCKETS, two_decimal_share
 from shoptrail.sources.tasks import Task, task_id_frame
 
 
-def _bucket_counts(sessions: DataFrame, tasks: Sequence[Task], weight: Column | int = 1) -> DataFrame:
+def bucket_counts(sessions: DataFrame, tasks: Sequence[Task], weight: Column | int = 1) -> DataFrame:
+    """One row per task: the summed ``weight`` of its sessions as ``total_sessions``, and under each bucket's name."""
     # A placeholder without lengths counts nowhere, but gives a task without sessions its row of zeros.
     lengths = sessions.select("task_id", "visit_length", "step_length", F.lit(weight).alias("weight")).unionByName(
         task_id_frame(sessions.sparkSession, tasks).withColumn("weight", F.lit(0)), allowMissingColumns=True
@@ -22,18 +23,21 @@ def _bucket_counts(sessions: DataFrame, tasks: Sequence[Task], weight: Column |
 
 def length_shares(sessions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """One row per task: ``session_count`` and each bucket's share of it, null without sessions."""
-    return _bucket_counts(sessions, tasks).select(
+    return bucket_counts(sessions, tasks).select(
         "task_id",
         F.col("total_sessions").alias("session_count"),
         *(two_decimal_share(bucket.name, "total_sessions").alias(f"{bucket.name}_ratio") for bucket in BUCKETS),
     )
 
 
-def length_histograms(sessions: DataFrame, tasks: Sequence[Task], weight: Column | int = 1) -> DataFrame:
-    """One row per task and bucket, empty ones included, with the summed ``weight`` of its sessions and the task's."""
+def as_histograms(counts: DataFrame) -> DataFrame:
+    """Turns :func:`bucket_counts` into one row per task and bucket, empty ones included."""
     bars = F.array(
         *(F.struct(F.lit(bucket.measure), F.lit(bucket.label), F.col(bucket.name).alias("n")) for bucket in BUCKETS)
     )
-    return _bucket_counts(sessions, tasks, weight).select(
-        "task_id", F.inline(bars).alias("measure", "bucket", "session_count"), "total_sessions"
-    )
+    return counts.select("task_id", F.inline(bars).alias("measure", "bucket", "session_count"), "total_sessions")
+
+
+def length_histograms(sessions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """One row per task and bucket, with the number of its sessions and of the task's."""
+    return as_histograms(bucket_counts(sessions, tasks))

@@ -10,8 +10,7 @@ from shoptrail.operators.accounts import as_states, latest_states, profile_versi
 from shoptrail.operators.sessions import timed_sessions
 from shoptrail.schemas import ACCOUNT_COLUMNS
 from shoptrail.sources.tables import read_log, read_user_changes, read_users
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import PartTable
+from shoptrail.storage.batch_table import BatchTable
 from shoptrail.storage.scratch import output_folder
 
 _SCHEMA = """
@@ -24,13 +23,17 @@ class UserTable:
     """The current accounts. Closed ones stay as markers, so that an older update cannot bring them back."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = PartTable(Store(spark, f"{folder}/current_user"), "account", _SCHEMA, latest_states)
+        self._table = BatchTable(spark, f"{folder}/current_user", _SCHEMA, latest_states)
 
     def read(self) -> DataFrame:
         """The open accounts, with the time of their last change."""
         accounts = self._table.read().where(~F.col("closed"))
         return accounts.select("user_id", *ACCOUNT_COLUMNS, F.col("changed_at").alias("last_changed_at"))
 
+    def closed(self) -> DataFrame:
+        """The ids of the closed accounts."""
+        return self._table.read().where("closed").select("user_id")
+
     def load(self, users: DataFrame) -> None:
         """Builds the table from a snapshot, unless it exists."""
         unchanged = {"changed_at": F.lit(None), "change_id": F.lit(None), "closed": F.lit(False)}
@@ -38,7 +41,11 @@ class UserTable:
 
     def apply(self, changes: DataFrame) -> None:
         """Appends changes. Only the latest of a user counts, so any order and any repetition will do."""
-        self._table.append(latest_states(as_states(changes)))
+        self._table.add(self._table.next_batch(), latest_states(as_states(changes)))
+
+    def rewrite(self) -> None:
+        """Leaves one row for each account in the files, and so no former profile of a closed one."""
+        self._table.rewrite(self._table.next_batch())
 
 
 def _in_order_of_arrival(changes: DataFrame, batches: int) -> list[DataFrame]:

@@ -7,24 +7,30 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
 from shoptrail.operators.mentions import COUNTS, TOP_SIZE, count_daily_mentions, leading_categories
-from shoptrail.plans.upkeep.ingest import merge_once
+from shoptrail.plans.upkeep.journal import MessageJournal
 from shoptrail.sources.feed import feed_actions
 from shoptrail.sources.tables import read_feed, read_log
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import MergeTable
-from shoptrail.storage.scratch import output_folder
+from shoptrail.storage.day_table import DayTable
+from shoptrail.storage.rewrites import Rewriter
+from shoptrail.storage.scratch import output_folder, scratch_tables
 
 _SCHEMA = "log_date date, category_id long, click_count long, order_count long, pay_count long"
 _KEYS = ("log_date", "category_id")
 _RUNNING_TOTALS = {"clicks_to_date": "click_count", "orders_to_date": "order_count", "pays_to_date": "pay_count"}
 
 
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_KEYS).agg(*sums(*COUNTS))
+
+
 class DailyCategoryCounts:
     """The mentions per logged day and category, stored by day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, f"{folder}/daily_category_count")
-        self._table = MergeTable(self._store, "count", _SCHEMA, F.col("log_date"))
+        folder = f"{folder}/daily_category_count"
+        self._table = DayTable(spark, f"{folder}/count", _SCHEMA, F.col("log_date"))
+        self._journal = MessageJournal(spark, folder)
+        self._rewriter = Rewriter(spark, f"{folder}/count_rewrite", self._install)
 
     def read(self) -> DataFrame:
         """One row per day and category that was mentioned on it."""
@@ -32,20 +38,28 @@ class DailyCategoryCounts:
 
     def leaders(self, first: date, last: date, size: int = TOP_SIZE) -> DataFrame:
         """The most popular categories from one day to another, inclusive."""
-        days = {day for day in self._table.partitions() if first <= date.fromisoformat(day) <= last}
+        days = {day for day in self._table.days() if first <= day <= last}
         return leading_categories(self._table.read(days), [], size)
 
     def load(self, log: DataFrame) -> None:
         """Builds the table from the log, unless it exists."""
-        self._table.load(count_daily_mentions(log))
+        self._rewriter.finish()
+        if not self._table.days():
+            self._rewriter.run(counts=count_daily_mentions(log))
 
     def add_feed(self, messages: DataFrame) -> None:
         """Adds the messages that have not been counted, and rewrites only the days that they touch."""
-        merge_once(self._store, feed_actions(messages), self._add)
+        self._rewriter.finish()
+        with scratch_tables(messages.sparkSession) as keep:
+            batch = self._journal.next_batch()
+            if not (new := self._journal.unseen(batch, keep(feed_actions(messages)))).isEmpty():
+                counts = self._table.with_changes(keep(count_daily_mentions(new)), _KEYS, _summed)
+                self._rewriter.run(counts=counts, batch=batch, messages=new.select("message_id", "received_at"))
 
-    def _add(self, actions: DataFrame) -> None:
-        counts = count_daily_mentions(actions)
-        self._table.upsert(counts, _KEYS, lambda parts: parts.groupBy(*_KEYS).agg(*sums(*COUNTS)))
+    def _install(self, counts: DataFrame, batch: int | None = None, messages: DataFrame | None = None) -> None:
+        self._table.overwrite(counts)
+        if messages is not None:
+            self._journal.write(batch, messages)
 
 
 def daily_category_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

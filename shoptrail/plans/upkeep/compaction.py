@@ -1,127 +1,21 @@
 """Keeps a continuously loaded action table quick to read, by archiving old days and merging small files."""
 
-from collections import defaultdict
 from datetime import date
-from itertools import accumulate
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import log_date
-from shoptrail.functions.clock import hour_label
-from shoptrail.schemas import INPUT_SCHEMAS, LOG
-from shoptrail.sources.feed import feed_actions
-from shoptrail.sources.tables import read_feed, read_log, small_frame
-from shoptrail.storage.commits import Folders, Store
-from shoptrail.storage.files import Location, OwnFolder, empty_frame
+from shoptrail.functions.logic import sums
+from shoptrail.plans.upkeep.action_table import ActionTable
+from shoptrail.plans.upkeep.day_files import FILE_BYTES
+from shoptrail.sources.tables import LOG_DATE, read_feed, read_log, small_frame
 from shoptrail.storage.scratch import output_folder
 
-ACTIVE = "active"
-ARCHIVE = "archive"
-FILE_BYTES = 128 << 20
+_FIGURES = ("active_rows", "archived_rows", "files_before", "bytes_before", "files_after")
 
-_SCHEMA = INPUT_SCHEMAS[LOG]
 
-# As text it sorts after every date, so rows without a valid date are never old.
-_UNDATED = "undated"
-
-# Rows are dealt to a day's files in runs, as neighbours tend to share a session and so compress well.
-_RUN_ROWS = 16
-
-
-def _day() -> Column:
-    return F.coalesce(log_date().cast("string"), F.lit(_UNDATED))
-
-
-class ActionTable:
-    """The ``ACTIVE`` and the ``ARCHIVE`` table, both stored by day.
-
-    They change in one commit, so a reader finds every row in exactly one of them, wherever a job has stopped.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, f"{folder}/action_table")
-        self._spark = spark
-        self._made: list[OwnFolder] = []
-
-    def read(self, table: str = ACTIVE, first: date = date.min, last: date | None = None) -> DataFrame:
-        """A table's rows from the day ``first`` to the day ``last``. Without ``last``, undated rows are included."""
-        wanted = [entry for entry in self.store.folders(table) if str(first) <= entry[0] <= str(last or _UNDATED)]
-        return self._read(wanted)
-
-    def add(self, actions: DataFrame, load: Column) -> None:
-        """Appends log rows to the active table, in separate files for each day and value of ``load``."""
-        rows = actions.select(*_SCHEMA.names, _day().alias("day"), load.alias("load"))
-        with self.store.commit():
-            added = self._write(ACTIVE, rows.hint("rebalance", "day", "load"), "load")
-            self.store.set_folders(ACTIVE, self.store.folders(ACTIVE) + added)
-
-    def sizes(self, *tables: str) -> dict[str, tuple[int, int]]:
-        """The number and the bytes of each day's files in some tables."""
-        found = defaultdict(list)
-        for day, folder in (entry for table in tables for entry in self.store.folders(table)):
-            found[day].append(Location(self._spark, self._path(day, folder)).files_and_bytes())
-        return {day: tuple(map(sum, zip(*parts, strict=True))) for day, parts in found.items()}
-
-    def compact(self, archive_before: date, file_bytes: int = FILE_BYTES) -> None:
-        """Hands old days over to the archive, and rewrites the days that have more files than their bytes need.
-
-        Replaced files are freed at once if this object wrote them. The others are left to :meth:`superseded`.
-        """
-        with self.store.commit():
-            active, cut = self.store.folders(ACTIVE), str(archive_before)
-            if old := [entry for entry in active if entry[0] < cut]:
-                self.store.set_folders(ACTIVE, [entry for entry in active if entry[0] >= cut])
-                self.store.set_folders(ARCHIVE, self.store.folders(ARCHIVE) + old)
-            for table in (ACTIVE, ARCHIVE):
-                self._merge_files(table, file_bytes)
-        in_use = self._paths_in_use()
-        for folder in self._made:
-            folder.remove_all_but(in_use)
-
-    def superseded(self) -> list[str]:
-        """The folders of days that neither table uses. While no job is writing, the site may safely clear them."""
-        folders = map(self.store.path_of, Location(self._spark, self.store.path_of("")).names())
-        days = {f"{path}/{name}" for path in folders for name in Location(self._spark, path).names() if "=" in name}
-        return sorted(days - self._paths_in_use())
-
-    def _path(self, day: str, folder: str) -> str:
-        return f"{self.store.path_of(folder)}/day={day}"
-
-    def _paths_in_use(self) -> set[str]:
-        return {self._path(*entry) for table in (ACTIVE, ARCHIVE) for entry in self.store.folders(table)}
-
-    def _read(self, entries: Folders) -> DataFrame:
-        if not entries:
-            return empty_frame(self._spark, _SCHEMA)
-        reader = self._spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*(self._path(*entry) for entry in entries))
-
-    def _write(self, table: str, rows: DataFrame, *within_day: str) -> Folders:
-        folder = self.store.new_folder(table)
-        self._made.append(folder)
-        rows.write.mode("append").partitionBy("day", *within_day).parquet(folder.path)
-        return [(name.removeprefix("day="), folder.name) for name in folder.names() if name.startswith("day=")]
-
-    def _merge_files(self, table: str, file_bytes: int) -> None:
-        """Rewrites all of a table's scattered days in one job, with one task for each new file."""
-        sizes, entries = self.sizes(table), self.store.folders(table)
-        needed = {day: ceil(size / file_bytes) for day, (_, size) in sizes.items()}
-        if not (scattered := {day: files for day, files in needed.items() if files < sizes[day][0]}):
-            return
-        plan = zip(scattered, scattered.values(), accumulate(scattered.values(), initial=0), strict=False)
-        run = F.hash("_metadata.file_path") + F.floor(F.col("_metadata.row_index") / _RUN_ROWS)
-        rows = (
-            self._read([entry for entry in entries if entry[0] in scattered])
-            .select(*_SCHEMA.names, _day().alias("day"), run.alias("run"))
-            .join(F.broadcast(small_frame(self._spark, plan, "day string, files int, first_file int")), "day")
-            .repartitionById(sum(scattered.values()), (F.col("first_file") + F.pmod("run", "files")).cast("int"))
-            .select(*_SCHEMA.names, "day")
-            .sortWithinPartitions("day", "session_id", "action_time")
-        )
-        untouched = [entry for entry in entries if entry[0] not in scattered]
-        self.store.set_folders(table, untouched + self._write(table, rows))
+def _sizes(table: ActionTable) -> list[tuple]:
+    return [(day, *size) for files in (table.active, table.archive) for day, size in files.sizes().items()]
 
 
 def compact_action_table(
@@ -133,25 +27,19 @@ def compact_action_table(
 ) -> DataFrame:
     """Archives the action table's old days, merges its small files, and reports each day's rows and files.
 
-    If ``output`` holds no table yet, it is first loaded from the log and, hour by hour, from the feed. Otherwise
-    the source is not read. Rows without a valid date share the null day and stay active.
+    It works on the table that the loading jobs keep in ``output``, and then reads no source. If there is none, one is
+    first loaded from the log and, hour by hour, from the feed. Rows without a valid date share the null day and stay
+    active.
     """
     table = ActionTable(spark, output_folder(spark, output))
-    if not table.store.has_table(ACTIVE):
-        log, feed = read_log(spark, source), feed_actions(read_feed(spark, source))
-        load = F.coalesce(hour_label(F.col("received_at")), F.lit("log"))
-        table.add(log.unionByName(feed, allowMissingColumns=True), load)
-    before = table.sizes(ACTIVE, ARCHIVE)
+    if not table.exists():
+        table.load(read_log(spark, source), read_feed(spark, source))
+    table.finish_rewrites()
+    figures = [(day, 0, 0, files, size, 0) for day, files, size in _sizes(table)]
     table.compact(archive_before, file_bytes)
+    figures += [(day, 0, 0, 0, 0, files) for day, files, _ in _sizes(table)]
 
-    figures = [(day, *before[day], files) for day, (files, _) in table.sizes(ACTIVE, ARCHIVE).items()]
-    layout = small_frame(spark, figures, "day string, files_before long, bytes_before long, files_after long")
-    active, archived = (table.read(name).withColumn("table", F.lit(name)) for name in (ACTIVE, ARCHIVE))
-    is_active = F.col("table") == ACTIVE
-    return (
-        active.union(archived)
-        .groupBy(_day().alias("day"), log_date().alias("log_date"))
-        .agg(F.count_if(is_active).alias("active_rows"), F.count_if(~is_active).alias("archived_rows"))
-        .join(layout, "day")
-        .drop("day")
-    )
+    report = small_frame(spark, figures, f"{LOG_DATE} date, " + ", ".join(f"{name} long" for name in _FIGURES))
+    for name, files in ("active_rows", table.active), ("archived_rows", table.archive):
+        report = report.unionByName(files.read().select(LOG_DATE, F.lit(1).alias(name)), allowMissingColumns=True)
+    return report.groupBy(LOG_DATE).agg(*sums(*_FIGURES))

@@ -22,15 +22,20 @@ def _tally(log: DataFrame, accounts: DataFrame) -> DataFrame:
     return marked.groupBy("date", *of_closed).agg(F.count("*").alias("rows_before"))
 
 
-def _owner(user_id: Column) -> Column:
-    """A row belongs to its user, or else to its session. One key for both lets one join find all rows to erase."""
-    return F.coalesce(F.concat(F.lit("user "), user_id.cast("string")), F.concat(F.lit("session "), "session_id"))
+def _owner(kind: str) -> Column:
+    return F.concat(F.lit(f"{kind} "), F.col(f"{kind}_id").cast("string")).alias("owner")
 
 
-def _without_closed(log: DataFrame, tally: DataFrame) -> DataFrame:
-    """The log without the rows of closed accounts, and without the signed-out rows of their sessions."""
-    owners = tally.select(F.explode(F.array(_owner(F.col("user_id")), _owner(F.lit(None)))).alias("owner")).distinct()
-    return lookup_join(log.withColumn("owner", _owner(F.col("user_id"))), owners, ["owner"], "left_anti").drop("owner")
+def erased_owners(accounts: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """One key for some values of ``user_id`` and some of ``session_id``, so that one join finds the rows of all."""
+    owners = accounts.select(_owner("user"))
+    return (owners if sessions is None else owners.union(sessions.select(_owner("session")))).distinct()
+
+
+def by_owner(log: DataFrame, owners: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with :func:`erased_owners`. A row belongs to its user, or else to its session."""
+    owned = log.withColumn("owner", F.coalesce(_owner("user"), _owner("session")))
+    return lookup_join(owned, owners, ["owner"], how).drop("owner")
 
 
 def _erasure_report(tally: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -57,7 +62,8 @@ def erase_closed_accounts(spark: SparkSession, source: str, output: str | None =
         raise ValueError(f"The cleaned log would replace its own input in {copy.path}")
     with scratch_tables(spark) as keep:
         tally = keep(_tally(log, closed_accounts(read_user_changes(spark, source))))
-        by_day = _without_closed(log, tally).withColumn(LOG_DATE, log_date()).write.partitionBy(LOG_DATE)
+        cleaned = by_owner(log, erased_owners(tally, tally), "left_anti")
+        by_day = cleaned.withColumn(LOG_DATE, log_date()).write.partitionBy(LOG_DATE)
         by_day.mode("overwrite").option("partitionOverwriteMode", "static").parquet(copy.path)
         if not any(name.startswith(LOG_DATE) for name in copy.names()):
             # Without any partition, readers need a file that tells them the columns.

@@ -1,101 +1,20 @@
-"""Loads the raw line feed into an action table and a quarantine, each message exactly once."""
+"""Loads the raw line feed into the action table and a quarantine, each message exactly once."""
 
-from collections.abc import Callable
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
 
-from shoptrail.functions.actions import log_date
-from shoptrail.functions.clock import HOUR, slot_number
-from shoptrail.schemas import ACTION_COLUMNS, INPUT_SCHEMAS, LOG, LONG, TEXT, TIME, schema_of
-from shoptrail.sources.feed import ACCEPTED, is_accepted, parse_lines
+from shoptrail.plans.upkeep.action_table import ActionTable
+from shoptrail.schemas import ACTION_COLUMNS
+from shoptrail.sources.feed import ACCEPTED
 from shoptrail.sources.tables import read_feed
-from shoptrail.storage.commits import Store
-from shoptrail.storage.files import read_or_empty
-from shoptrail.storage.merge_table import PartTable
-from shoptrail.storage.scratch import output_folder, scratch_tables
-
-_LOG_TYPES = {column.name: column.dataType for column in INPUT_SCHEMAS[LOG]}
-_ACTIONS = schema_of(message_id=LONG, received_at=TIME, **_LOG_TYPES, log_date=DateType(), received_date=DateType())
-_QUARANTINE = schema_of(message_id=LONG, received_at=TIME, line=TEXT, status=TEXT, received_date=DateType())
-_JOURNAL = "message_id long, received_at timestamp_ntz"
-_JOURNAL_SLOT_SECONDS = 3 * HOUR
-
-
-def received_date() -> Column:
-    """The day on which the queue got a message. All its deliveries share it, so only that day can hold it."""
-    return F.col("received_at").cast("date").alias("received_date")
-
-
-def received_dates(messages: DataFrame) -> list[date]:
-    """The days on which the queue got these messages, in order."""
-    return sorted(day for (day,) in messages.select(received_date()).distinct().collect())
-
-
-class IngestedFeed:
-    """The accepted actions, stored by logged day, and the quarantined lines.
-
-    The tables are their own record of what has been loaded. A load that stopped halfway is completed by
-    repeating it, and a message may be delivered again after any length of time. The actions have the log's
-    columns, and other jobs can read them as the log of ``source``.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self.source = f"{folder}/ingested"
-        self._actions_path = f"{self.source}/{LOG}.parquet"
-        self._quarantine_path = f"{folder}/feed_quarantine"
-
-    def actions(self) -> DataFrame:
-        """The well-formed lines as log rows, with their message's id and time."""
-        return read_or_empty(self._spark, self._actions_path, _ACTIONS)
-
-    def quarantine(self) -> DataFrame:
-        """The other lines as they came, with the reason in ``status``."""
-        return read_or_empty(self._spark, self._quarantine_path, _QUARANTINE)
-
-    def add(self, messages: DataFrame) -> None:
-        """Appends those messages that neither table holds yet."""
-        columns = {"line": F.when(~is_accepted(), F.col("line")), "received_date": received_date()}
-        with scratch_tables(self._spark) as keep:
-            parsed = keep(parse_lines(messages.distinct()).withColumns(columns))
-            days = received_dates(parsed)
-            accepted = parsed.where(is_accepted()).withColumn("log_date", log_date())
-            self._append_new(accepted, days, self._actions_path, _ACTIONS, ["log_date", "received_date"])
-            self._append_new(parsed.where(~is_accepted()), days, self._quarantine_path, _QUARANTINE, ["received_date"])
-
-    def _append_new(
-        self, rows: DataFrame, days: list[date], path: str, schema: StructType, partitions: list[str]
-    ) -> None:
-        stored = read_or_empty(self._spark, path, schema).where(F.col("received_date").isin(days))
-        new = rows.join(stored, "message_id", "left_anti").select(schema.names)
-        new.write.mode("append").partitionBy(partitions).parquet(path)
+from shoptrail.storage.scratch import output_folder
 
 
 def ingest_action_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Loads the feed and returns every stored message with its status and, if accepted, its fields."""
-    store = IngestedFeed(spark, output_folder(spark, output))
-    store.add(read_feed(spark, source))
-    accepted = store.actions().select(
-        "message_id", F.lit(ACCEPTED).alias("status"), F.col("date").alias("log_date"), *ACTION_COLUMNS
-    )
-    return accepted.unionByName(store.quarantine().select("message_id", "status"), allowMissingColumns=True)
-
-
-def merge_once(store: Store, actions: DataFrame, merge: Callable[[DataFrame], None]) -> None:
-    """Calls ``merge`` with those feed actions, if any, that the store's tables have not counted yet.
-
-    A table of sums cannot tell which messages it holds, so their ids go into a journal, in the same commit.
-    Feeds may therefore overlap in any way, and the job may stop at any point. All deliveries of a message share
-    their time, so only those hours of the journal are read.
-    """
-    slot = slot_number(F.col("received_at"), _JOURNAL_SLOT_SECONDS)
-    journal = PartTable(store, "merged_message", _JOURNAL, lambda entries: entries, slot)
-    with scratch_tables(store.spark) as keep, store.commit():
-        actions = keep(actions)
-        new = actions.join(journal.read(journal.partitions_of(actions)), "message_id", "left_anti")
-        if not new.isEmpty():
-            journal.append(new)
-            merge(new)
+    table = ActionTable(spark, output_folder(spark, output))
+    table.add_feed(read_feed(spark, source))
+    fed = table.actions().where(F.isnotnull("message_id"))
+    status, day = F.lit(ACCEPTED).alias("status"), F.col("date").alias("log_date")
+    accepted = fed.select("message_id", status, day, *ACTION_COLUMNS)
+    return accepted.unionByName(table.quarantine().select("message_id", "status"), allowMissingColumns=True)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
 from shoptrail.operators.sessions import INTEREST_COLUMNS, interests, merged_extent, roll_up, with_visit_length
-from shoptrail.plans.upkeep.ingest import merge_once, received_date, received_dates
-from shoptrail.sources.feed import feed_actions
+from shoptrail.plans.upkeep.journal import MessageJournal
+from shoptrail.sources.feed import feed_actions, received_date
 from shoptrail.sources.tables import read_feed, read_log
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import PartTable
+from shoptrail.storage.batch_table import BatchTable
 from shoptrail.storage.scratch import output_folder
 
 _SCHEMA = """
@@ -32,25 +31,29 @@ class SessionTable:
     """Sessions stored as the parts that each batch adds, so that a batch never has to find or rewrite old ones."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, f"{folder}/session")
-        self._table = PartTable(self.store, "session", _SCHEMA, _combine)
+        self._logged = BatchTable(spark, f"{folder}/session/from_log", _SCHEMA, _combine)
+        self._fed = BatchTable(spark, f"{folder}/session/from_feed", _SCHEMA, _combine)
+        self._journal = MessageJournal(spark, f"{folder}/session")
 
     def read(self) -> DataFrame:
         """One row per session; ``feed_steps`` counts the steps that came from the feed."""
-        return self._table.read()
+        if merged := self._journal.batches():
+            logged = self._logged.read()
+            return _combine(logged.union(self._fed.read(before=merged[-1] + 1))).select(logged.columns)
+        return self._logged.read()
 
     def load(self, log: DataFrame) -> None:
         """Builds the table from the log, unless it exists."""
-        self._table.load(_sessions_of(log, from_feed=False))
+        self._logged.load(_sessions_of(log, from_feed=False))
 
-    def add_log_rows(self, rows: DataFrame) -> None:
-        """Merges new log rows."""
-        self._table.append(_sessions_of(rows, from_feed=False))
+    def add_log_rows(self, batch: int, rows: DataFrame) -> None:
+        """Merges a stream's batch of new log rows. Merging it again changes nothing."""
+        self._logged.add(batch, _sessions_of(rows, from_feed=False))
 
     def add_feed(self, messages: DataFrame) -> None:
         """Merges the actions of those messages that have not been merged."""
         actions = feed_actions(messages)
-        merge_once(self.store, actions, lambda new: self._table.append(_sessions_of(new, from_feed=True)))
+        self._journal.merge_once(actions, lambda batch, new: self._fed.add(batch, _sessions_of(new, from_feed=True)))
 
 
 def merge_feed_into_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -58,6 +61,6 @@ def merge_feed_into_sessions(spark: SparkSession, source: str, output: str | Non
     log, feed = read_log(spark, source), read_feed(spark, source)
     sessions = SessionTable(spark, output_folder(spark, output))
     sessions.load(log)
-    for day in received_dates(feed):
+    for (day,) in sorted(feed.select(received_date()).distinct().collect()):
         sessions.add_feed(feed.where(received_date() == day))
     return sessions.read()

@@ -47,6 +47,11 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
+def received_date() -> Column:
+    """The day on which the queue got a message, which all its deliveries share."""
+    return F.col("received_at").cast("date").alias("received_date")
+
+
 def well_formed(messages: DataFrame) -> DataFrame:
     """The well-formed lines as log rows, with ``message_id`` and ``received_at``. Redeliveries stay."""
     return parse_lines(messages).where(is_accepted()).select("message_id", "received_at", *_LOG_SCHEMA.names)

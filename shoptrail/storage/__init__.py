@@ -1 +1 @@
-"""Where jobs keep things: scratch space, per-task result tables and tables that take upserts."""
+"""Where jobs keep things, all as plain Parquet: scratch space, and tables partitioned by task, by day or by batch."""

@@ -1,9 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark reaches."""
 
 import uuid
-from collections.abc import Callable, Container, Iterable
+from collections.abc import Iterable
 from contextlib import closing
-from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,13 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         """Whether there is a file or folder."""
         return self._system.exists(self._path)
@@ -33,6 +36,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def matching(self, *patterns: str) -> list[list[str]]:
+        """The names along each path below the folder that has one name for each glob pattern."""
+        found = self._system.globStatus(self._path.suffix("/" + "/".join(patterns))) or []
+        return [entry.getPath().toString().split("/")[-len(patterns) :] for entry in found]
+
     def files_and_bytes(self) -> tuple[int, int]:
         """How many files lie below the folder, and their size."""
         summary = self._system.getContentSummary(self._path)
@@ -43,17 +51,20 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, text: str) -> Callable[[], object]:
-        """Creates a small file that appears whole or not at all, and refuses to replace one.
-
-        Returns a function that removes the file again, so that only its maker can.
-        """
+    def publish_text(self, text: str) -> None:
+        """Creates a small file that appears whole or not at all, and refuses to replace one."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.path)
-        return partial(self._system.delete, self._path, False)
+
+    def move_into(self, other: "Location") -> None:
+        """Moves the folder's files into another folder, one by one. Refuses to replace any."""
+        self._system.mkdirs(other._path)
+        for name in self.names():
+            if (other / name).exists() or not self._system.rename((self / name)._path, (other / name)._path):
+                raise OSError(f"Could not move {name} from {self.path} to {other.path}")
 
     def holds_any(self, files: Iterable[str]) -> bool:
         """Whether one of the files, given as Spark's URIs, lies in this folder."""
@@ -73,12 +84,6 @@ class OwnFolder(Location):
         """Removes the folder now."""
         self._system.delete(self._path, True)
 
-    def remove_all_but(self, spared: Container[str]) -> None:
-        """Removes what this run wrote into the folder, except for the entries whose paths are ``spared``."""
-        for name in self.names():
-            if f"{self.path}/{name}" not in spared:
-                self._system.delete(self._path.suffix(f"/{name}"), True)
-
     def remove_at_exit(self) -> None:
         """Removes the folder when the application ends."""
         self._system.deleteOnExit(self._path)
@@ -90,8 +95,19 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, in its order and with its types."""
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table in the schema's column order; one that was never written has no rows."""
     if not Location(spark, path).exists():
         return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Makes the rows the content of a Parquet table, and reads them back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,22 +1,23 @@
 """Blocks accounts that click one category too often, and keeps their further clicks out of the counts."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click
+from shoptrail.functions.clock import HOUR, slot_number
 from shoptrail.functions.logic import sums
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.plans.upkeep.ingest import merge_once
+from shoptrail.plans.upkeep.journal import MessageJournal
 from shoptrail.schemas import FEED
 from shoptrail.sources.feed import on_time_actions
 from shoptrail.sources.tables import stream_table
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import PartTable
-from shoptrail.storage.scratch import output_folder, scratch_tables
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
+from shoptrail.storage.batch_table import BatchTable
+from shoptrail.storage.scratch import Keep, output_folder
+from shoptrail.streaming.keyed_state import run_with_state
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions
 
 DAILY_CLICK_LIMIT = 10
 
@@ -25,6 +26,10 @@ _CLICKS = "user_id long, category_id long, time timestamp_ntz"
 _BLOCKS = "user_id long, block struct<time: timestamp_ntz, category_id: long>"
 _COUNTS = "click_date date, category_id long, " + ", ".join(f"{name} long" for name in _FIGURES)
 
+# The state has the earliest ``times`` of each such key, and a user's other two values under a null category and date.
+_KEY = ("user_id", "category_id", "click_date")
+_STATE = "times array<timestamp_ntz>, block struct<time: timestamp_ntz, category_id: long>, last_click timestamp_ntz"
+
 
 def _earliest_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("user_id").agg(F.min("block").alias("block"))
@@ -44,19 +49,46 @@ def _changes(rows: DataFrame, **figures: Column | int) -> DataFrame:
     return _with_date(rows).select("click_date", "category_id", *added)
 
 
+def _state_keys(clicks: DataFrame) -> DataFrame:
+    daily = _with_date(clicks.where(F.isnotnull("user_id"))).withColumn("of_day", F.explode(F.lit([True, False])))
+    return daily.select("user_id", *(F.when(F.col("of_day"), F.col(name)).alias(name) for name in _KEY[1:]))
+
+
+def _earliest_times(clicks: DataFrame, state: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` times of each user, category and day, among those in the state and some new clicks."""
+    known = state.select(*_KEY, F.explode("times").alias("time"))
+    earliest = top_per_group(known.union(_with_date(clicks).select(known.columns)), _KEY, ["time"], limit, "rank")
+    return earliest.groupBy(*_KEY).agg(F.sort_array(F.collect_list("time")).alias("times"))
+
+
+def _accounts(clicks: DataFrame, state: DataFrame, days: DataFrame, limit: int) -> DataFrame:
+    """Each user's ``block`` and ``last_click`` after some new clicks, and as ``former`` and ``seen_until`` before."""
+    reached = F.struct(F.array_max("times").alias("time"), "category_id").alias("block")
+    facts = [
+        state.withColumns({"former": F.col("block"), "seen_until": F.col("last_click")}),
+        days.where(F.size("times") == limit).select("user_id", reached),
+        clicks.groupBy("user_id").agg(F.max("time").alias("last_click")),
+    ]
+    merges = {"block": F.min, "former": F.min, "last_click": F.max, "seen_until": F.max}
+    by_user = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("user_id")
+    return by_user.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
 class ClickBlacklist:
-    """The blacklist, the daily counts and the signed-in clicks, which change together in one commit per batch.
+    """The blacklist, the daily counts and the signed-in clicks.
 
-    A batch appends its clicks, the blocks that it makes or moves, and its differences to the counts. It reads the
-    blacklist and the clicks of its own days, and those of later days only when it moves a block before them.
+    A batch adds its clicks, the blocks that it makes or moves, and its differences to the counts. All that it needs for
+    that is in the stream's state. Stored clicks are read only if a block comes to lie before some, and only of those
+    hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = DAILY_CLICK_LIMIT):
-        self.store = Store(spark, f"{folder}/click_blacklist")
+        self.folder = f"{folder}/click_blacklist"
         self._limit = limit
-        self._clicks = PartTable(self.store, "click", _CLICKS, lambda clicks: clicks, F.col("time").cast("date"))
-        self._blocks = PartTable(self.store, "block", _BLOCKS, _earliest_blocks)
-        self._counts = PartTable(self.store, "count", _COUNTS, _summed)
+        self._journal = MessageJournal(spark, self.folder)
+        self._clicks = BatchTable(spark, f"{self.folder}/click", _CLICKS, part=slot_number(F.col("time"), HOUR))
+        self._blocks = BatchTable(spark, f"{self.folder}/block", _BLOCKS, _earliest_blocks)
+        self._counts = BatchTable(spark, f"{self.folder}/count", _COUNTS, _summed)
 
     def blocked_users(self) -> DataFrame:
         """Each blocked user once, with the time and the category that caused it."""
@@ -66,44 +98,37 @@ class ClickBlacklist:
         """The accepted and rejected clicks, and the blocks caused, per day and category."""
         return self._counts.read()
 
-    def add(self, clicks: DataFrame) -> None:
-        """Counts the clicks of those messages that have not been counted."""
-        merge_once(self.store, clicks.distinct(), self._count)
-
-    def _moved_blocks(self, new_clicks: DataFrame, former: DataFrame) -> DataFrame:
-        """The users whom the new clicks give a first ``block``, or one before their ``former`` one."""
-        keys = ["user_id", "category_id", "click_date"]
-        stored = _with_date(self._clicks.read(self._clicks.partitions_of(new_clicks)))
-        alike = stored.join(_with_date(new_clicks).select(keys).distinct(), keys, "left_semi")
-        at_limit = top_per_group(alike, keys, ["time"], self._limit, "rank").where(F.col("rank") == self._limit)
-        blocks = _earliest_blocks(at_limit.select("user_id", F.struct("time", "category_id").alias("block")))
-        return blocks.join(former, "user_id", "left").where(F.isnull("former") | (F.col("block") < F.col("former")))
-
-    def _newly_rejected(self, moved: DataFrame, first_day: str) -> DataFrame:
-        later = self._clicks.read({day for day in self._clicks.partitions() if day >= first_day})
-        was_accepted = F.isnull("former") | (F.col("time") <= F.col("former.time"))
-        return lookup_join(later, moved, ["user_id"]).where((F.col("time") > F.col("block.time")) & was_accepted)
-
-    def _count(self, clicks: DataFrame) -> None:
-        """Judges new clicks by the blacklist as it was, and then corrects all clicks for the blocks that move."""
-        with scratch_tables(self.store.spark) as keep:
-            clicks = keep(clicks.select("user_id", "category_id", "time"))
-            former = self._blocks.read().withColumnRenamed("block", "former")
-            signed_in = clicks.where(F.isnotnull("user_id"))
-            self._clicks.append(signed_in)
-            moved = keep(self._moved_blocks(signed_in, former))
-
-            late = (F.col("time") > F.col("former.time")).eqNullSafe(True)
-            judged = lookup_join(clicks, former, ["user_id"], "left")
-            changes = [_changes(judged, accepted_clicks=~late, rejected_clicks=late)]
-            if days := self._clicks.partitions_of(moved.select("block.*")):
-                self._blocks.append(moved)
-                changes += [
-                    _changes(self._newly_rejected(moved, min(days)), accepted_clicks=-1, rejected_clicks=1),
-                    _changes(moved.select("block.*"), blocked_users=1),
-                    _changes(moved.where(F.isnotnull("former")).select("former.*"), blocked_users=-1),
-                ]
-            self._counts.append(_summed(reduce(DataFrame.union, changes)))
+    def add(self, batch: int, messages: DataFrame, state: DataFrame, keep: Keep) -> DataFrame:
+        """Counts the clicks of those messages that no earlier batch had, and returns the new state."""
+        clicks = keep(self._journal.unseen(batch, messages).distinct())
+        signed_in = clicks.where(F.isnotnull("user_id"))
+        days = keep(_earliest_times(signed_in, state, self._limit))
+        accounts = keep(_accounts(signed_in, state, days, self._limit))
+        moved = accounts.where(~F.col("block").eqNullSafe(F.col("former")))
+        self._clicks.add(batch, signed_in)
+
+        judged = lookup_join(clicks, accounts, ["user_id"], "left")
+        rejected = (F.col("time") > F.col("block.time")).eqNullSafe(True)
+        changes = [
+            _changes(judged, accepted_clicks=~rejected, rejected_clicks=rejected),
+            _changes(self._newly_rejected(batch, moved), accepted_clicks=-1, rejected_clicks=1),
+            _changes(moved.select("block.*"), blocked_users=1),
+            _changes(moved.where(F.isnotnull("former")).select("former.*"), blocked_users=-1),
+        ]
+        self._counts.add(batch, _summed(reduce(DataFrame.union, changes)))
+        self._blocks.add(batch, moved)
+        self._journal.write(batch, clicks)
+        return days.unionByName(accounts, allowMissingColumns=True)
+
+    def _newly_rejected(self, batch: int, moved: DataFrame) -> DataFrame:
+        """The clicks of earlier batches that were accepted and now lie after their user's block."""
+        since, until = F.col("block.time"), F.least("seen_until", "former.time")
+        overtaken = moved.where(since < until)
+        spans = overtaken.select(slot_number(since, HOUR), slot_number(until, HOUR)).distinct().collect()
+        stored_hours = self._clicks.parts() if spans else ()
+        hours = [hour for hour in stored_hours if any(first <= hour <= last for first, last in spans)]
+        earlier = lookup_join(self._clicks.read(hours, before=batch), overtaken, ["user_id"])
+        return earlier.where((since < F.col("time")) & (F.col("time") <= until))
 
 
 def stream_click_blacklist(
@@ -124,5 +149,5 @@ def stream_click_blacklist(
         .select("message_id", "received_at", "user_id", F.col("click_category_id").alias("category_id"), "time")
     )
     blacklist = ClickBlacklist(spark, output_folder(spark, output), limit)
-    run_stream(clicks, blacklist.store.path, lambda _, rows: blacklist.add(rows), options)
+    run_with_state(clicks, _state_keys, _STATE, blacklist.folder, blacklist.add, options)
     return blacklist.counts()

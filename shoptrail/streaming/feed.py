@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_time
 from shoptrail.functions.clock import hour_start, plus_seconds
-from shoptrail.plans.upkeep.ingest import IngestedFeed
+from shoptrail.plans.upkeep.action_table import ActionTable
 from shoptrail.schemas import FEED
 from shoptrail.sources.feed import ON_TIME_SECONDS
 from shoptrail.sources.tables import stream_table
@@ -13,12 +13,13 @@ from shoptrail.storage.scratch import output_folder
 from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 
-def _load_figures(store: IngestedFeed) -> DataFrame:
+def _load_figures(table: ActionTable) -> DataFrame:
     accepted, time = F.col("status").isNull(), F.col("time")
     messages = (
-        store.actions()
+        table.actions()
+        .where(F.isnotnull("message_id"))
         .select("received_at", action_time().alias("time"))
-        .unionByName(store.quarantine().select("received_at", "status"), allowMissingColumns=True)
+        .unionByName(table.quarantine().select("received_at", "status"), allowMissingColumns=True)
     )
     return messages.groupBy(hour_start(F.col("received_at")).alias("received_hour")).agg(
         F.count("*").alias("messages"),
@@ -38,6 +39,6 @@ def stream_feed_ingest(
     """
     messages = stream_table(spark, source, FEED, options.files_per_batch)
     folder = output_folder(spark, output)
-    store = IngestedFeed(spark, folder)
-    run_stream(messages, f"{folder}/feed_ingest", lambda _, rows: store.add(rows), options)
-    return _load_figures(store)
+    table = ActionTable(spark, folder)
+    run_stream(messages, f"{folder}/feed_ingest", lambda _, rows: table.add_feed(rows), options)
+    return _load_figures(table)

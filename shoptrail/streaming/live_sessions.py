@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_payment
 from shoptrail.operators.sessions import merged_extent, single_steps
 from shoptrail.operators.stretches import idle_slot, number_stretches
-from shoptrail.plans.upkeep.ingest import merge_once
+from shoptrail.plans.upkeep.journal import MessageJournal
 from shoptrail.plans.upkeep.session_table import SessionTable
 from shoptrail.schemas import FEED, LOG
 from shoptrail.sources.feed import on_time_actions
 from shoptrail.sources.tables import stream_table
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import PartTable
+from shoptrail.storage.batch_table import BatchTable
 from shoptrail.storage.scratch import output_folder
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions, exactly_once, run_stream
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 _STRETCHES = """
     session_id string, start_time timestamp_ntz, end_time timestamp_ntz, user_id long, step_length long,
@@ -29,7 +28,7 @@ def stream_session_rollup(
     log = stream_table(spark, source, LOG, options.files_per_batch)
     folder = output_folder(spark, output)
     sessions = SessionTable(spark, folder)
-    run_stream(log, f"{folder}/session_rollup", exactly_once(sessions.store, sessions.add_log_rows), options)
+    run_stream(log, f"{folder}/session_rollup", sessions.add_log_rows, options)
     return sessions.read().drop("feed_steps")
 
 
@@ -46,7 +45,7 @@ def stream_session_timeouts(
 ) -> DataFrame:
     """Keeps one row per stretch of a live session; more than 30 idle minutes end a stretch.
 
-    Each batch adds its own stretches, which are joined to earlier ones when the table is read or compacted. Open
+    Each batch adds its own stretches, which are joined to earlier ones when the table is read or rewritten. Open
     stretches are therefore visible at once, and an action that arrives out of order can join two of them, however
     long they have been closed.
     """
@@ -55,11 +54,11 @@ def stream_session_timeouts(
         .where(F.col("session_id").isNotNull())
         .select("message_id", "received_at", "session_id", "user_id", "action_time", is_payment().alias("paid"))
     )
-    store = Store(spark, f"{output_folder(spark, output)}/session_stretch")
-    table = PartTable(store, "stretch", _STRETCHES, _join_pieces)
+    folder = f"{output_folder(spark, output)}/session_stretch"
+    table, journal = BatchTable(spark, f"{folder}/stretch", _STRETCHES, _join_pieces), MessageJournal(spark, folder)
 
-    def extend(new_actions: DataFrame) -> None:
-        table.append(_join_pieces(_summarise(single_steps(new_actions), idle_slot(F.col("start_time")))))
+    def extend(batch: int, new_actions: DataFrame) -> None:
+        table.add(batch, _join_pieces(_summarise(single_steps(new_actions), idle_slot(F.col("start_time")))))
 
-    run_stream(actions, store.path, lambda _, rows: merge_once(store, rows.distinct(), extend), options)
+    run_stream(actions, folder, lambda _, rows: journal.merge_once(rows.distinct(), extend), options)
     return table.read()

@@ -10,47 +10,71 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.buckets import BUCKETS
 from shoptrail.functions.logic import sums
-from shoptrail.operators.distribution import length_histograms
+from shoptrail.operators.distribution import as_histograms, bucket_counts
 from shoptrail.operators.mentions import COUNTS, leading_categories, mentions
-from shoptrail.operators.selection import Selection
-from shoptrail.schemas import LOG, LONG, RESULT_SCHEMAS, TEXT, TOP_CATEGORIES, schema_of
+from shoptrail.operators.selection import Selection, merged_facts
+from shoptrail.operators.sessions import with_visit_length
+from shoptrail.schemas import LOG, LONG, TEXT, TOP_CATEGORIES, schema_of
 from shoptrail.sources.tables import read_tasks, read_users, stream_table
-from shoptrail.sources.tasks import find_task
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import PartTable
+from shoptrail.sources.tasks import Task, find_task
+from shoptrail.storage.batch_table import BatchTable
 from shoptrail.storage.results import TaskTable, result_tables
-from shoptrail.storage.scratch import output_folder, scratch_tables
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions, exactly_once, run_stream
-from shoptrail.streaming.session_state import session_changes
+from shoptrail.storage.scratch import Keep, output_folder
+from shoptrail.streaming.keyed_state import run_with_state
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions
 
 _HISTOGRAMS = schema_of(task_id=LONG, measure=TEXT, bucket=TEXT, session_count=LONG, total_sessions=LONG)
 
+# What the state holds of a session.
+_FACTS = """
+    user_id long, start_time timestamp_ntz, end_time timestamp_ntz, step_length long, keyword_hits long,
+    category_hits long
+"""
+_MENTIONS = "mentions array<struct<category_id: long, click_count: long, order_count: long, pay_count: long>>"
+
+
+def _totals(spark: SparkSession, folder: str, keys: Sequence[str], counts: Sequence[str]) -> BatchTable:
+    """A table in which the ``counts`` of all batches add up."""
+    schema = ", ".join(f"{name} long" for name in (*keys, *counts))
+    return BatchTable(spark, f"{folder}/total", schema, lambda rows: rows.groupBy(*keys).agg(*sums(*counts)))
+
 
-def _totals(store: Store, schema: str, counts: Sequence[str]) -> PartTable:
-    """A table in which the ``counts`` of otherwise equal rows add up."""
-    return PartTable(store, "total", schema, lambda rows: rows.groupBy(rows.drop(*counts).columns).agg(*sums(*counts)))
+def _with_mentions(sessions: DataFrame, before: DataFrame, rows: DataFrame) -> DataFrame:
+    earlier = before.select("session_id", F.inline("mentions"))
+    both = earlier.union(mentions(rows).select(earlier.columns))
+    counts = both.groupBy("session_id", "category_id").agg(*sums(*COUNTS))
+    listed = counts.groupBy("session_id").agg(F.collect_list(F.struct("category_id", *COUNTS)).alias("mentions"))
+    return sessions.join(listed, "session_id", "left")
 
 
-def _follow(
-    changes: DataFrame,
-    store: Store,
-    add: Callable[[DataFrame], None],
-    publish: Callable[[], None],
+def _follow_sessions(
+    spark: SparkSession,
+    source: str,
+    task: Task,
+    state: str,
+    folder: str,
+    count: Callable[[int, DataFrame], None],
     options: StreamOptions,
 ) -> None:
-    """Adds each batch of changes once. The result is published also for a repeated batch, in case a stop fell there."""
-
-    def add_whole(rows: DataFrame) -> None:
-        # A join may skip a side whose partner is empty, but the state is only saved if all changes are read.
-        with scratch_tables(store.spark) as keep:
-            add(keep(rows))
+    """Calls ``count`` with each batch's number and the passing versions of the sessions that it extends: with the
+    ``sign`` -1 as they were, and with 1 as they are.
+    """
+    selection, users = Selection([task]), read_users(spark, source)
 
-    def handle(batch: int, rows: DataFrame) -> None:
-        exactly_once(store, add_whole)(batch, rows)
-        publish()
+    def update(batch: int, rows: DataFrame, before: DataFrame, keep: Keep) -> DataFrame:
+        facts = before.drop("mentions")
+        after = facts.union(selection.steps(rows).select(facts.columns)).groupBy("session_id").agg(*merged_facts())
+        after = keep(_with_mentions(after, before, rows) if "mentions" in before.columns else after)
+        versions = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        count(batch, selection.passing(with_visit_length(versions), users))
+        return after
 
-    run_stream(changes, store.path, handle, options)
+    log = selection.in_any_range(stream_table(spark, source, LOG, options.files_per_batch))
+    unused = "page_id", "click_product_id", "order_product_ids", "pay_product_ids"
+    needed = log.where(F.isnotnull("session_id")).drop(*unused)
+    run_with_state(needed, lambda rows: rows.select("session_id"), state, folder, update, options)
 
 
 def stream_task_report(
@@ -61,21 +85,16 @@ def stream_task_report(
     task_id: int | None = None,
 ) -> DataFrame:
     """Keeps a task's visit-length and step-length histograms stored and current as its sessions grow."""
-    task = find_task(read_tasks(spark, source), task_id)
-    selection, users = Selection([task]), read_users(spark, source)
-    log = selection.in_any_range(stream_table(spark, source, LOG, options.files_per_batch))
-    folder = output_folder(spark, output)
-    store = Store(spark, f"{folder}/live_report/{task.task_id}")
-    totals = _totals(store, _HISTOGRAMS.toDDL(), ["session_count", "total_sessions"])
-    report = TaskTable(spark, f"{folder}/session_length_histogram", _HISTOGRAMS)
-
-    def add(changes: DataFrame) -> None:
-        totals.append(length_histograms(selection.passing(changes, users), [task], F.col("sign")))
+    task, output = find_task(read_tasks(spark, source), task_id), output_folder(spark, output)
+    folder = f"{output}/live_report/{task.task_id}"
+    totals = _totals(spark, folder, ["task_id"], ["total_sessions", *(bucket.name for bucket in BUCKETS)])
+    report = TaskTable(spark, f"{output}/session_length_histogram", _HISTOGRAMS)
 
-    def publish() -> None:
-        report.replace(totals.read(), [task.task_id])
+    def count(batch: int, versions: DataFrame) -> None:
+        totals.add(batch, bucket_counts(versions, [task], F.col("sign")))
+        report.replace(as_histograms(totals.read()), [task.task_id])
 
-    _follow(session_changes(selection.steps(log)), store, add, publish, options)
+    _follow_sessions(spark, source, task, _FACTS, folder, count, options)
     return report.read([task.task_id])
 
 
@@ -87,22 +106,16 @@ def stream_task_top_categories(
     task_id: int | None = None,
 ) -> DataFrame:
     """Keeps a task's rows in ``top10_category`` current, and returns them with their ranks."""
-    task = find_task(read_tasks(spark, source), task_id)
-    selection, users = Selection([task]), read_users(spark, source)
-    log = selection.in_any_range(stream_table(spark, source, LOG, options.files_per_batch))
-    folder = output_folder(spark, output)
-    store = Store(spark, f"{folder}/live_categories/{task.task_id}")
-    totals = _totals(store, RESULT_SCHEMAS[TOP_CATEGORIES].toDDL(), COUNTS)
-    ranking = result_tables(spark, folder)[TOP_CATEGORIES]
+    task, output = find_task(read_tasks(spark, source), task_id), output_folder(spark, output)
+    folder = f"{output}/live_categories/{task.task_id}"
+    totals = _totals(spark, folder, ["task_id", "category_id"], COUNTS)
+    ranking = result_tables(spark, output)[TOP_CATEGORIES]
 
-    def add(changes: DataFrame) -> None:
-        counted = selection.passing(changes, users).select("task_id", "sign", F.inline("mentions"))
+    def count(batch: int, versions: DataFrame) -> None:
         differences = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in COUNTS)
-        totals.append(counted.groupBy("task_id", "category_id").agg(*differences))
-
-    def publish() -> None:
-        mentioned = totals.read().where(F.greatest(*COUNTS) > 0)
-        ranking.replace(leading_categories(mentioned, ["task_id"]), [task.task_id])
+        mentioned = versions.select("task_id", "sign", F.inline("mentions"))
+        totals.add(batch, mentioned.groupBy("task_id", "category_id").agg(*differences))
+        ranking.replace(leading_categories(totals.read().where(F.greatest(*COUNTS) > 0), ["task_id"]), [task.task_id])
 
-    _follow(session_changes(selection.steps(log), mentions(log)), store, add, publish, options)
+    _follow_sessions(spark, source, task, f"{_FACTS}, {_MENTIONS}", folder, count, options)
     return leading_categories(ranking.read([task.task_id]), ["task_id"])

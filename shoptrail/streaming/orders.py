@@ -6,27 +6,26 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import HOUR, MINUTE, seconds_between, slot_number
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.payments import listed_products, with_next_payment
-from shoptrail.plans.upkeep.ingest import merge_once
+from shoptrail.plans.upkeep.journal import MessageJournal
 from shoptrail.schemas import FEED
 from shoptrail.sources.feed import on_time_actions
 from shoptrail.sources.tables import stream_table
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import PartTable
+from shoptrail.storage.batch_table import BatchTable
 from shoptrail.storage.scratch import output_folder
 from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 PAYMENT_SECONDS = 30 * MINUTE
 
-# At least PAYMENT_SECONDS, so that an order's payment lies in the order's partition or the next.
-_PARTITION_SECONDS = 2 * HOUR
+# At least PAYMENT_SECONDS, so that an order's payment lies in the order's part of the table or the next.
+_PART_SECONDS = 2 * HOUR
 
 _ORDERS = "message_id long, product_id long, session_id string, order_time timestamp_ntz, pay_time timestamp_ntz"
 _PAYMENTS = "session_id string, product_id long, pay_time timestamp_ntz"
 _ORDER_KEY = ("session_id", "product_id", "order_time")
 
 
-def _shifted(partitions: set[str], by: int) -> set[str]:
-    return {str(int(partition) + by) for partition in partitions}
+def _shifted(parts: set[int], by: int) -> set[int]:
+    return {part + by for part in parts}
 
 
 def _earliest_payments(orders: DataFrame) -> DataFrame:
@@ -42,10 +41,10 @@ class OrderBook:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_order, by_payment = (slot_number(F.col(time), _PARTITION_SECONDS) for time in ("order_time", "pay_time"))
-        self._store = Store(spark, folder)
-        self._orders = PartTable(self._store, "ordered_product", _ORDERS, _earliest_payments, by_order)
-        self._payments = PartTable(self._store, "paid_product", _PAYMENTS, DataFrame.distinct, by_payment)
+        by_order, by_payment = (slot_number(F.col(time), _PART_SECONDS) for time in ("order_time", "pay_time"))
+        self._journal = MessageJournal(spark, folder)
+        self._orders = BatchTable(spark, f"{folder}/ordered_product", _ORDERS, _earliest_payments, by_order)
+        self._payments = BatchTable(spark, f"{folder}/paid_product", _PAYMENTS, DataFrame.distinct, by_payment)
 
     def read(self) -> DataFrame:
         """One row per message and ordered product, with a null ``pay_time`` while it is unpaid."""
@@ -53,23 +52,24 @@ class OrderBook:
 
     def add(self, actions: DataFrame) -> None:
         """Stores the orders and payments of new messages, and settles the orders of the hours around them."""
-        merge_once(self._store, actions.distinct(), self._settle)
+        self._journal.merge_once(actions.distinct(), self._settle)
 
-    def _settle(self, actions: DataFrame) -> None:
+    def _settle(self, batch: int, actions: DataFrame) -> None:
         new_orders = listed_products(actions, "order", "message_id", "session_id").withColumn("is_new", F.lit(True))
         new_payments = listed_products(actions, "pay", "session_id")
-        if paid_in := self._payments.partitions_of(new_payments):
-            self._payments.append(new_payments)
+        self._payments.add(batch, new_payments)
+        self._orders.begin(batch)
 
+        paid_in = self._payments.parts_of(new_payments)
         settled_in = paid_in | _shifted(paid_in, -1)
-        if touched := self._orders.partitions_of(new_orders) | settled_in:
-            stored = self._orders.read(settled_in).withColumnRenamed("pay_time", "stored_pay_time")
-            orders = stored.unionByName(new_orders, allowMissingColumns=True)
-            payments = self._payments.read(touched | _shifted(touched, 1))
-            matches = with_next_payment(orders.select(*_ORDER_KEY).distinct(), payments, "session_id")
-            prompt = matches.where(seconds_between(F.col("order_time"), F.col("pay_time")) <= PAYMENT_SECONDS)
-            changed = F.col("is_new") | ~F.col("pay_time").eqNullSafe(F.col("stored_pay_time"))
-            self._orders.append(lookup_join(orders, prompt, _ORDER_KEY, "left").where(changed))
+        touched = self._orders.parts_of(new_orders) | settled_in
+        stored = self._orders.read(settled_in, before=batch).withColumnRenamed("pay_time", "stored_pay_time")
+        orders = stored.unionByName(new_orders, allowMissingColumns=True)
+        payments = self._payments.read(touched | _shifted(touched, 1))
+        matches = with_next_payment(orders.select(*_ORDER_KEY).distinct(), payments, "session_id")
+        prompt = matches.where(seconds_between(F.col("order_time"), F.col("pay_time")) <= PAYMENT_SECONDS)
+        changed = F.col("is_new") | ~F.col("pay_time").eqNullSafe(F.col("stored_pay_time"))
+        self._orders.write(batch, lookup_join(orders, prompt, _ORDER_KEY, "left").where(changed))
 
 
 def stream_order_payments(

@@ -5,8 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shoptrail.storage.commits import Store
-
 Handler = Callable[[int, DataFrame], None]
 
 
@@ -27,37 +25,29 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
-def exactly_once(store: Store, apply: Callable[[DataFrame], None]) -> Handler:
-    """A handler that commits what ``apply`` does to the store's tables as one, and only once for each batch."""
-
-    def handle(batch: int, rows: DataFrame) -> None:
-        if store.has_applied(batch):
-            # A stream only saves its state when its rows are read.
-            rows.write.format("noop").mode("overwrite").save()
-        else:
-            with store.commit(batch):
-                apply(rows)
-
-    return handle
-
-
-def run_stream(stream: DataFrame, folder: str, handle: Handler, options: StreamOptions) -> None:
+def run_stream(
+    stream: DataFrame, folder: str, handle: Handler, options: StreamOptions, reads_own_output: bool = False
+) -> None:
     """Calls ``handle`` with the number of each batch and its new or updated rows.
 
     The checkpoint lies in ``folder``. After a stop, Spark repeats the unfinished batch with the same rows
-    and the same number.
+    and the same number. A stream that ``reads_own_output`` looks for new files before every batch, also when it only
+    catches up, and has then caught up when it finds none.
     """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(lambda rows, number: handle(number, rows))
     )
-    if options.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
+    if options.interval is not None:
         writer = writer.trigger(processingTime=f"{options.interval} seconds")
+    elif not reads_own_output:
+        writer = writer.trigger(availableNow=True)
     query = writer.start()
     try:
-        query.awaitTermination()
+        if reads_own_output and options.interval is None:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()

@@ -1,7 +1,8 @@
 """Live counts per time window.
 
 Spark's state holds the message ids and the counts of the last day or so, bounded by a watermark. Every batch
-passes on the counts that changed, and they replace the stored ones, so the tables include the latest hours.
+passes on the counts that changed, and they replace the stored ones, so the tables include the latest hours
+and a repeated batch changes nothing.
 
 An action from behind the watermark is not lost. Spark leaves it out, but the job sees that it arrived, and
 counts its day again from the feed. Nothing is counted again while no action is that late.
@@ -22,10 +23,10 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.schemas import FEED
 from shoptrail.sources.feed import ON_TIME_SECONDS, on_time_actions
 from shoptrail.sources.tables import read_feed, read_users, stream_table
-from shoptrail.storage.commits import Store
-from shoptrail.storage.merge_table import MergeTable
+from shoptrail.storage.day_table import DayTable
+from shoptrail.storage.rewrites import Rewriter
 from shoptrail.storage.scratch import output_folder, scratch_tables
-from shoptrail.streaming.runner import CATCH_UP, StreamOptions, exactly_once, run_stream
+from shoptrail.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 WATERMARK_DAYS = 1
 
@@ -55,21 +56,24 @@ class WindowedCount:
     def run(self, spark: SparkSession, source: str, output: str | None, options: StreamOptions) -> DataFrame:
         """Runs the stream and returns the table."""
         messages = stream_table(spark, source, FEED, options.files_per_batch)
-        store = Store(spark, f"{output_folder(spark, output)}/{self.name}")
+        folder = f"{output_folder(spark, output)}/{self.name}"
         schema = f"window_start timestamp_ntz, {self.columns}"
-        table = MergeTable(store, "count", schema, F.col("window_start").cast("date"))
+        table = DayTable(spark, f"{folder}/count", schema, F.col("window_start").cast("date"))
+        rewriter = Rewriter(spark, f"{folder}/count_rewrite", table.overwrite)
 
-        def update(rows: DataFrame) -> None:
+        def update(_: int, rows: DataFrame) -> None:
+            rewriter.finish()
             with scratch_tables(spark) as keep:
                 rows, is_count = keep(rows), F.col("time").isNull()
                 late_days = _days_behind_watermark(table, rows.where(~is_count))
-                table.upsert(self.prepare(rows.where(is_count)), self.keys, self.merge)
+                if not (changes := keep(self.prepare(rows.where(is_count)))).isEmpty():
+                    rewriter.run(rows=table.with_changes(changes, self.keys, self.merge))
             if late_days:
-                table.replace(self._recount(read_feed(spark, source), late_days), late_days)
+                rewriter.run(rows=self._recount(read_feed(spark, source), late_days))
 
         times = on_time_actions(messages).where(self.wanted).select("time")
         counts_and_times = self._counts(messages).unionByName(times, allowMissingColumns=True)
-        run_stream(counts_and_times, store.path, exactly_once(store, update), options)
+        run_stream(counts_and_times, folder, update, options)
         return table.read()
 
     def _counts(self, messages: DataFrame) -> DataFrame:
@@ -84,8 +88,8 @@ class WindowedCount:
         start = from_seconds(F.unix_seconds("window.start"))
         return self.count(actions).withColumn("window_start", start).drop("window")
 
-    def _recount(self, feed: DataFrame, days: set[str]) -> DataFrame:
-        nearby = any_of(_received_near(date.fromisoformat(day)) for day in days)
+    def _recount(self, feed: DataFrame, days: set[date]) -> DataFrame:
+        nearby = any_of(map(_received_near, days))
         return self.prepare(self._counts(feed.where(nearby)).where(F.col("window_start").cast("date").isin(*days)))
 
 
@@ -94,17 +98,17 @@ def _received_near(day: date) -> Column:
     return F.col("received_at").between(first, last)
 
 
-def _days_behind_watermark(table: MergeTable, actions: DataFrame) -> set[str]:
+def _days_behind_watermark(table: DayTable, actions: DataFrame) -> set[date]:
     """The days of the windows of those actions that Spark may have left out.
 
     No earlier action lies beyond the end of the last stored window, which bounds the watermark to within an hour.
     """
-    if not (stored_days := table.partitions()):
+    if not (stored_days := table.days()):
         return set()
     last_window = table.read([max(stored_days)]).agg(F.max("window_start")).scalar()
     late = actions.where(F.col("time") <= plus_seconds(last_window, HOUR - WATERMARK_DAYS * DAY))
     window_starts = F.array(plus_seconds(F.col("time"), 1 - HOUR), F.col("time"))
-    return table.partitions_of(late.select(F.explode(window_starts).alias("window_start")))
+    return table.days_of(late.select(F.explode(window_starts).alias("window_start")))
 
 
 def stream_hourly_category_counts(

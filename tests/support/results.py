@@ -62,10 +62,10 @@ def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_:
     """Expects the block to be cut off at the first call of a method whose arguments satisfy ``when``."""
     original = getattr(owner, method)
 
-    def stopping(*arguments):
+    def stopping(*arguments, **named):
         if when(*arguments):
             raise OSError("stopped by the test")
-        return original(*arguments)
+        return original(*arguments, **named)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(owner, method, stopping)

@@ -1,5 +1,6 @@
-"""Tables that take upserts, and scratch space."""
+"""Tables by batch and by day, their rewrites, and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,86 +9,79 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.sources.tables import small_frame
-from shoptrail.storage import commits, merge_table
-from shoptrail.storage.commits import Store
+from shoptrail.storage import batch_table
+from shoptrail.storage.batch_table import BatchTable
+from shoptrail.storage.day_table import DayTable
 from shoptrail.storage.files import Location
-from shoptrail.storage.merge_table import MergeTable, PartTable
+from shoptrail.storage.rewrites import Rewriter
 from shoptrail.storage.scratch import scratch_tables, shared_folder
 from tests.support.compare import data_files, rows
 from tests.support.results import stopped_at
 
-SCHEMA = "key string, day long, amount long"
-FIRST_ROWS = [("a", 1, 10), ("b", 2, 20), ("c", None, 30)]
+SCHEMA = "key string, hour long, amount long"
+FIRST_ROWS = [("a", 1, 10), ("b", 2, 20), ("c", 30, 30)]
 
 
 def summed(parts):
-    return parts.groupBy("key", "day").agg(F.sum("amount").alias("amount"))
-
-
-class Amounts:
-    """The same sums in both kinds of table, in one store."""
-
-    def __init__(self, spark, output):
-        self.store = Store(spark, output)
-        self.rewritten = MergeTable(self.store, "rewritten", SCHEMA, F.col("day"))
-        self.appended = PartTable(self.store, "appended", SCHEMA, summed, F.col("day"))
-        for table in (self.rewritten, self.appended):
-            table.load(small_frame(spark, FIRST_ROWS, SCHEMA))
-
-    def add(self, batch, *changes):
-        with self.store.commit(batch):
-            self.rewritten.upsert(small_frame(self.store.spark, changes, SCHEMA), ["key"], summed)
-            self.appended.append(small_frame(self.store.spark, changes, SCHEMA))
-
-    def read(self, days=None):
-        assert (found := rows(self.rewritten.read(days))) == rows(self.appended.read(days))
-        return found
-
-
-def test_a_batch_rewrites_only_its_partitions_or_nothing(spark, output):
-    amounts = Amounts(spark, output)
-    untouched, loaded = amounts.rewritten.read(["1"]).inputFiles(), amounts.appended.read().inputFiles()
-    amounts.add(0, ("b", 2, 1), ("c", None, 1), ("d", 4, 1))
-    assert amounts.read() == [("a", 1, 10), ("b", 2, 21), ("c", None, 31), ("d", 4, 1)]
-    assert amounts.read(["2", "3"]) == [("b", 2, 21)]
-    assert amounts.rewritten.read(["1"]).inputFiles() == untouched
-    assert set(loaded) < set(amounts.appended.read().inputFiles())
-
-
-def test_a_new_writer_knows_the_applied_batches_and_loads_nothing_again(spark, output):
-    Amounts(spark, output).add(7, ("a", 1, 1))
-    files = data_files(output)
-    reopened = Amounts(spark, output)
-    assert data_files(output) == files
-    assert [reopened.store.has_applied(batch) for batch in (6, 7, 8)] == [True, True, False]
-    assert reopened.read(["1"]) == [("a", 1, 11)]
-
-
-def test_a_batch_that_stops_before_its_commit_changes_no_table(spark, output):
-    amounts = Amounts(spark, output)
-    for owner, method in ((PartTable, "append"), (Location, "publish_text")):
-        with stopped_at(owner, method):
-            amounts.add(0, ("a", 1, 1))
-    assert amounts.read() == FIRST_ROWS and not amounts.store.has_applied(0)
-    amounts.add(0, ("a", 1, 1))
-    assert amounts.read(["1"]) == [("a", 1, 11)]
-
-
-def test_commits_and_parts_stay_few_and_a_writer_frees_only_its_own(spark, output, monkeypatch):
-    monkeypatch.setattr(commits, "RETAINED_COMMITS", 2)
-    monkeypatch.setattr(merge_table, "PARTS_PER_LEVEL", 3)
-    PartTable(Store(spark, output), "sum", SCHEMA, summed).append(small_frame(spark, FIRST_ROWS, SCHEMA))
-    of_first_writer = data_files(output)
-
-    store = Store(spark, output)
-    table = PartTable(store, "sum", SCHEMA, summed)
-    for batch in range(19):
-        with store.commit(batch):
-            table.append(small_frame(spark, [("a", 1, 1)], SCHEMA))
-    assert rows(table.read()) == [("a", 1, 29), *FIRST_ROWS[1:]]
-    assert [level for level, _ in store.folders("sum")] == [2, 2, 0, 0]
-    assert of_first_writer <= data_files(output) and len(list(Path(output, "data").iterdir())) == 5
-    assert [file.stat().st_size < 300 for file in Path(output, "commits").glob("*.json")] == [True] * 3
+    return parts.groupBy("key", "hour").agg(F.sum("amount").alias("amount"))
+
+
+def amounts(spark, *given):
+    return small_frame(spark, given, SCHEMA)
+
+
+def loaded_table(spark, output):
+    table = BatchTable(spark, f"{output}/amount", SCHEMA, summed, F.col("hour"))
+    table.load(amounts(spark, *FIRST_ROWS))
+    return table
+
+
+def test_a_batch_is_a_plain_partition_that_a_repetition_replaces(spark, output):
+    loaded_table(spark, output)
+    loaded = data_files(output)
+    for change in (("a", 1, 99), ("b", 2, 1), ("b", 2, 1)):
+        (table := loaded_table(spark, output)).add(7, amounts(spark, change))
+    assert rows(table.read()) == [("a", 1, 10), ("b", 2, 21), ("c", 30, 30)]
+    assert rows(table.read([2, 3])) == [("b", 2, 21)] and rows(table.read(before=7)) == FIRST_ROWS
+    assert rows(spark.read.parquet(f"{output}/amount").where("batch = 7"), "key", "amount") == [("b", 1)]
+    assert loaded < data_files(output) and table.next_batch() == 8
+
+
+def test_a_batch_that_stops_before_it_is_complete_does_not_count(spark, output):
+    table = loaded_table(spark, output)
+    with stopped_at(Location, "publish_text"):
+        table.add(0, amounts(spark, ("a", 1, 1)))
+    assert rows(table.read()) == FIRST_ROWS and table.next_batch() == 0
+
+
+def test_a_table_is_rewritten_as_one_batch_now_and_then_also_by_another_writer(spark, output, monkeypatch):
+    monkeypatch.setattr(batch_table, "REWRITE_BATCHES", 4)
+    for batch in range(7):
+        (table := loaded_table(spark, output)).add(batch, amounts(spark, ("a", 1, 1)))
+    assert rows(table.read()) == [("a", 1, 17), *FIRST_ROWS[1:]]
+    assert table.batches() == [5, 6] and len(data_files(output)) == 4
+
+
+def test_a_rewrite_that_stops_is_refused_to_readers_and_completed_by_the_next_writer(spark, output):
+    table = loaded_table(spark, output)
+    table.add(0, amounts(spark, ("a", 1, 1)))
+    with stopped_at(Location, "publish_text", lambda file, _: file.path.endswith("_complete")):
+        table.rewrite(before=1)
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        table.read()
+    for batch in (1, 2):
+        loaded_table(spark, output).add(batch, amounts(spark, ("a", 1, 1)))
+    assert rows(table.read()) == [("a", 1, 13), *FIRST_ROWS[1:]]
+
+
+def test_a_change_rewrites_only_its_days(spark, output):
+    table = DayTable(spark, f"{output}/amount", SCHEMA, F.date_add(F.lit(date(2024, 3, 9)), F.expr("int(hour div 24)")))
+    table.overwrite(amounts(spark, *FIRST_ROWS))
+    untouched = table.read([date(2024, 3, 10)]).inputFiles()
+    changed = table.with_changes(amounts(spark, ("b", 2, 1), ("d", 50, 1)), ["key"], summed)
+    Rewriter(spark, f"{output}/copies", table.overwrite).run(rows=changed)
+    assert rows(table.read()) == [("a", 1, 10), ("b", 2, 21), ("c", 30, 30), ("d", 50, 1)]
+    assert table.read([date(2024, 3, 10)]).inputFiles() == untouched and len(data_files(output)) == 3
 
 
 def test_a_published_file_is_never_replaced(spark, output):

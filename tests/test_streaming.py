@@ -1,19 +1,24 @@
 """The streams when their input comes in several batches, out of order, and with a stop in between."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.upkeep.session_table import SessionTable
 from shoptrail.schemas import FEED, LOG
+from shoptrail.storage import batch_table
 from shoptrail.storage.files import Location
 from shoptrail.storage.results import TaskTable
-from shoptrail.streaming import blacklist, feed, live_sessions, live_tasks, orders, windows
+from shoptrail.streaming import blacklist, feed, keyed_state, live_sessions, live_tasks, orders, windows
 from shoptrail.streaming.runner import StreamOptions
 from tests.support.compare import assert_matches_definition, data_files, rows
 from tests.support.odd_shop import odd_tables
+from tests.support.plans import physical_plan
 from tests.support.results import stopped_at, unreadable
 from tests.support.shop import DAY, action, add_file, at, message, task, user
 
@@ -36,13 +41,13 @@ STREAMS = [
 def stopping_after_second_batch(run_stream):
     """Stops when the batch has been stored but Spark has not noted that, so a restart repeats it."""
 
-    def run(stream, folder, handle, options):
+    def run(stream, folder, handle, options, **further):
         def handle_and_stop(batch, batch_rows):
             handle(batch, batch_rows)
             if batch == 1:
                 raise OSError("stopped by the test")
 
-        run_stream(stream, folder, handle_and_stop, options)
+        run_stream(stream, folder, handle_and_stop, options, **further)
 
     return run
 
@@ -56,8 +61,10 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, shop, output, monk
         add_file(source, FEED, tables["feed"][part::3])
 
     job = getattr(module, name)
+    monkeypatch.setattr(batch_table, "REWRITE_BATCHES", 2)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(module, "run_stream", stopping_after_second_batch(module.run_stream))
+        runner = module if hasattr(module, "run_stream") else keyed_state
+        patch.setattr(runner, "run_stream", stopping_after_second_batch(runner.run_stream))
         job(spark, source, output, FILE_BY_FILE)
     assert_matches_definition(job(spark, source, output, FILE_BY_FILE), source, definition)
 
@@ -77,7 +84,7 @@ def test_a_small_batch_neither_reads_nor_rewrites_thirty_stored_days(spark, shop
     add_file(source, LOG, batch)
     add_file(source, FEED, [message(*numbered) for numbered in enumerate(batch, 600)])
     # Only the few rows of a task's totals and results may be read.
-    with unreadable(file for file in stored if not file.parent.name.startswith(("total-", "task_id="))):
+    with unreadable(file for file in stored if not re.search("/total/|/task_id=", str(file))):
         result = job(spark, source, output)
     assert sum(pq.read_metadata(file).num_rows for file in data_files(output) - stored) <= 30
     assert_matches_definition(result, source, definition)
@@ -111,6 +118,18 @@ def test_a_session_counts_from_when_it_passes_until_it_fails(spark, shop, output
     assert ranking() == [(2, 1)]
 
 
+@pytest.mark.parametrize("job", [live_tasks.stream_task_report, live_tasks.stream_task_top_categories])
+def test_a_live_task_needs_no_python_workers(spark, shop, output, monkeypatch, capsys, job):
+    write, stop = DataFrameWriter.parquet, StreamingQuery.stop
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: print(physical_plan(writer._df)) or write(writer, path)
+    )
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: query.explain() or stop(query))
+    job(spark, shop(log=[action("a", click_category_id=1)], users=[user(1)]), output)
+    plans = capsys.readouterr().out
+    assert "StateStoreSave" in plans and not re.search("Python|Arrow|Pandas", plans)
+
+
 def test_an_action_out_of_order_joins_two_stretches(spark, shop, output):
     source = shop(feed=[message(1, action("a", 0)), message(2, action("a", 3600, pay_category_ids="1"))])
     assert live_sessions.stream_session_timeouts(spark, source, output).count() == 2
@@ -178,3 +197,17 @@ def test_a_late_click_moves_a_block_earlier_and_rejects_clicks_that_were_accepte
     after = blacklist.stream_click_blacklist(spark, source, output, limit=2)
     assert rows(after, *counts) == [(7, 2, 0, 1), (8, 1, 4, 0), (9, 1, 1, 0)]
     assert rows(blacklist.ClickBlacklist(spark, output).blocked_users()) == [(1, at(5), 7)]
+
+
+def test_clicks_in_order_reach_a_block_without_reading_the_clicks_or_blocks_of_their_day(spark, shop, output):
+    def clicks(seconds, user_id):
+        return [
+            message(100 * user_id + second, action("s", second, user_id, click_category_id=7)) for second in seconds
+        ]
+
+    source = shop(feed=clicks(range(8), 1) + clicks(range(12), 2))
+    blacklist.stream_click_blacklist(spark, source, output)
+    add_file(source, FEED, clicks(range(7, 13), 1) + clicks([20], 2))
+    with unreadable(file for file in data_files(output) if "/message/" not in str(file)):
+        counts = blacklist.stream_click_blacklist(spark, source, output)
+    assert rows(counts, "accepted_clicks", "rejected_clicks", "blocked_users") == [(20, 6, 2)]

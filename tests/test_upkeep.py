@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shoptrail.plans.tasks import single
 from shoptrail.plans.tasks.analysis import Analysis
 from shoptrail.plans.upkeep.accounts import UserTable, user_profile_history
+from shoptrail.plans.upkeep.action_table import ActionTable
 from shoptrail.plans.upkeep.category_totals import DailyCategoryCounts
 from shoptrail.plans.upkeep.erasure import CLEANED_FOLDER, erase_closed_accounts
-from shoptrail.plans.upkeep.ingest import IngestedFeed, ingest_action_feed
+from shoptrail.plans.upkeep.ingest import ingest_action_feed
 from shoptrail.plans.upkeep.session_table import SessionTable
 from shoptrail.plans.upkeep.typed_log import load_action_log, read_typed_log
 from shoptrail.schemas import FEED, LOG, SESSION_STATS, USER_CHANGES, USERS
@@ -45,7 +46,9 @@ def test_tasks_read_only_their_days_of_the_typed_log_and_get_the_same_results(sp
             assert_matches_definition(getattr(single, name)(spark, source, typed_log=output), source, name)
 
     sale = Task(1, date(2024, 3, 8), date(2024, 3, 10))
-    plan = physical_plan(Analysis(read_typed_log(spark, output), read_users(spark, source), [sale]).result(SESSION_STATS))
+    plan = physical_plan(
+        Analysis(read_typed_log(spark, output), read_users(spark, source), [sale]).result(SESSION_STATS)
+    )
     assert other_days and re.search("PartitionFilters: .*log_date.* >= 2024-03-08", plan) and "RLIKE" not in plan
 
 
@@ -58,7 +61,7 @@ def test_a_strict_load_fails_on_a_bad_value_and_keeps_the_table(spark, shop, out
 
 
 def test_a_stopped_ingest_is_completed_and_a_repeated_one_adds_nothing(spark, odd_shop, output):
-    IngestedFeed(spark, output).add(read_feed(spark, odd_shop).where(F.col("message_id") < 100))
+    ActionTable(spark, output).add_feed(read_feed(spark, odd_shop).where(F.col("message_id") < 100))
     with stopped_at(DataFrameWriter, "parquet", lambda _, path: path.endswith("quarantine")):
         ingest_action_feed(spark, odd_shop, output)
     assert_matches_definition(ingest_action_feed(spark, odd_shop, output), odd_shop, "ingest_action_feed")
@@ -69,17 +72,17 @@ def test_a_stopped_ingest_is_completed_and_a_repeated_one_adds_nothing(spark, od
 
 def test_ingested_actions_serve_as_a_log(spark, output):
     actions = [action("a", search_keyword='"as is" '), action(None, DAY, date="someday", order_category_ids="")]
-    store = IngestedFeed(spark, output)
-    store.add(frame(spark, FEED, [message(number, row) for number, row in enumerate(actions)]))
-    assert rows(read_log(spark, store.source)) == rows(frame(spark, LOG, actions))
+    table = ActionTable(spark, output)
+    table.add_feed(frame(spark, FEED, [message(number, row) for number, row in enumerate(actions)]))
+    assert rows(read_log(spark, table.active.source)) == rows(frame(spark, LOG, actions))
 
 
 def test_the_quarantine_keeps_the_raw_line(spark, output):
     # Both lines are broken on purpose.
     messages = [message(1, action("a", page_id="")), message(2, action("a", search_keyword="stray\ttab"))]
-    store = IngestedFeed(spark, output)
-    store.add(frame(spark, FEED, messages))
-    assert rows(store.quarantine(), "message_id", "status", "line") == [
+    table = ActionTable(spark, output)
+    table.add_feed(frame(spark, FEED, messages))
+    assert rows(table.quarantine(), "message_id", "status", "line") == [
         (1, "bad_number", messages[0]["line"]),
         (2, "field_count", messages[1]["line"]),
     ]
@@ -89,8 +92,9 @@ def test_overlapping_feeds_and_a_stopped_merge_give_the_same_sessions(spark, odd
     feed = read_feed(spark, odd_shop)
     sessions = SessionTable(spark, output)
     sessions.load(read_log(spark, odd_shop))
-    with stopped_at(Location, "publish_text"):
-        sessions.add_feed(feed)
+    for table in ("from_feed", "message"):
+        with stopped_at(Location, "publish_text", lambda file, _, table=table: f"/{table}/" in file.path):
+            sessions.add_feed(feed)
     assert_matches_definition(sessions.read().drop("feed_steps"), odd_shop, "session_rollup")
     for part in (feed.where(F.col("message_id") >= 200), feed.where(F.col("message_id") < 300), feed):
         sessions.add_feed(part)
@@ -102,6 +106,8 @@ def test_a_feed_rewrites_only_its_days_and_counts_once(spark, output):
     counts.load(frame(spark, LOG, [action("a", day * DAY, click_category_id=day) for day in range(3)]))
     loaded = set(counts.read().inputFiles())
     feed = frame(spark, FEED, [message(1, action("b", DAY, click_category_id=2, order_category_ids="1"))])
+    with stopped_at(Location, "publish_text", lambda file, _: "/message/" in file.path):
+        counts.add_feed(feed)
     counts.add_feed(feed)
     files = data_files(output)
     counts.add_feed(feed)
@@ -154,7 +160,9 @@ def test_erasure_spares_other_users_and_finds_nothing_the_second_time(spark, sho
     changes = [change(1, 0, 1, "delete"), change(2, 0, 2, "delete"), change(3, 1, 2)]
     source = shop(log=kept + erased, changes=changes)
     for _ in range(2):
-        assert rows(erase_closed_accounts(spark, source, output)) == [(date(2024, 3, 9), 6, 3, 3, 1), (None, 1, 0, 1, 0)]
+        assert rows(erase_closed_accounts(spark, source, output)) == [
+            (date(2024, 3, 9), 6, 3, 3, 1), (None, 1, 0, 1, 0)
+        ]
 
     cleaned = f"{output}/{CLEANED_FOLDER}"
     assert rows(read_log(spark, cleaned)) == rows(frame(spark, LOG, kept))

@@ -3,20 +3,22 @@
 import re
 from datetime import date
 from math import ceil
-from pathlib import Path
 
-import pytest
-from pyspark.sql import functions as F
+import pyarrow.parquet as pq
 
 from shoptrail.plans.tasks.filters import actions_in_date_range
-from shoptrail.plans.upkeep.compaction import ACTIVE, ARCHIVE, ActionTable, compact_action_table
+from shoptrail.plans.upkeep.action_table import ActionTable
+from shoptrail.plans.upkeep.compaction import compact_action_table
+from shoptrail.plans.upkeep.day_files import DayFiles
+from shoptrail.plans.upkeep.ingest import ingest_action_feed
 from shoptrail.plans.upkeep.warehouse import Warehouse
 from shoptrail.schemas import FEED, LOG, TASKS
-from shoptrail.sources.tables import read_log
+from shoptrail.sources.tables import read_feed, read_log
 from shoptrail.storage.files import Location
-from tests.support.compare import data_files, defined, rows
+from tests.support.compare import assert_matches_definition, data_files, defined, rows
 from tests.support.plans import physical_plan
-from tests.support.shop import DAY, action, frame, message, task
+from tests.support.results import stopped_at
+from tests.support.shop import DAY, action, add_file, frame, message, task
 
 
 def test_publishing_adds_only_what_is_new_and_changes_no_value(spark, output):
@@ -39,12 +41,16 @@ def test_publishing_adds_only_what_is_new_and_changes_no_value(spark, output):
     assert rows(in_range, "session_id") == [("b",)]
 
 
+def action_files(output):
+    return data_files(output) - data_files(f"{output}/feed_quarantine")
+
+
 def test_compaction_keeps_every_row_and_frees_the_replaced_files(spark, small_shop, output):
     days = rows(compact_action_table(spark, small_shop, output, file_bytes=40_000))
     assert [day[:3] for day in days] == defined(small_shop, "active_and_archived_rows")
     assert all(1 <= after <= min(before, ceil(size / 40_000)) for *_, before, size, after in days)
     assert any(1 < after < before for *_, before, _, after in days)
-    files = data_files(output)
+    files = action_files(output)
     assert len(files) == sum(day[-1] for day in days)
     assert max(file.stat().st_size for file in files) <= 80_000
 
@@ -52,20 +58,40 @@ def test_compaction_keeps_every_row_and_frees_the_replaced_files(spark, small_sh
     assert [day[:3] for day in again] == [day[:3] for day in days]
 
 
-def test_a_stopped_compaction_is_completed_and_leaves_compact_days_alone(spark, output, monkeypatch):
+def test_a_later_run_compacts_an_ingested_table_which_tasks_and_further_loads_then_use(spark, small_shop, output):
+    table, feed = ActionTable(spark, output), read_feed(spark, small_shop)
+    for part in range(3):
+        table.add_feed(feed.where(f"message_id % 3 = {part}"))
+    days = rows(compact_action_table(spark, "no such source", output, archive_before=date(2024, 3, 18)))
+
+    files = action_files(output)
+    active, archived, before, _, after = map(sum, list(zip(*days, strict=True))[1:])
+    assert len(files) == after == len(days) < before and archived > 0
+    assert sum(pq.read_metadata(file).num_rows for file in files) == active + archived
+    assert_matches_definition(ingest_action_feed(spark, small_shop, output), small_shop, "ingest_action_feed")
+
+    add_file(table.active.source, TASKS, [task(first="2024-03-19", last="2024-03-19")])
+    in_range = actions_in_date_range(spark, table.active.source)
+    assert re.search(r"PartitionFilters: .*2024-03-19", physical_plan(in_range))
+    assert in_range.count() == {day: active for day, active, *_ in days}[date(2024, 3, 19)]
+
+
+def test_a_stopped_compaction_is_completed_and_leaves_compact_days_alone(spark, output):
     old = [action("a", -DAY, page_id=page) for page in (1, 1, 2)]
-    recent = [action("b", search_keyword=""), *(action("c", date="", page_id=page) for page in (1, 2))]
-    ActionTable(spark, output).add(frame(spark, LOG, old + recent), F.col("page_id"))
+    recent = [action("b", search_keyword=""), *(action("c", date="", page_id=page) for page in (1, 2, 3))]
+    fed = [message(*numbered) for numbered in enumerate([old[2], *recent[2:]])]
+    ActionTable(spark, output).load(frame(spark, LOG, old[:2] + recent[:2]), frame(spark, FEED, fed[:2]))
     (compact_day,) = (file for file in data_files(output) if "2024-03-09" in str(file))
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(Location, "publish_text", None)
-        ActionTable(spark, output).compact(date(2024, 3, 9))
+    for owner, method in (Location, "publish_text"), (DayFiles, "_overwrite"):
+        with stopped_at(owner, method):
+            ActionTable(spark, output).compact(date(2024, 3, 9))
+    # An overwrite that is cut off may have destroyed its day, so these files are corrupted on purpose.
+    for file in data_files(f"{output}/ingested/{LOG}.parquet") - {compact_day}:
+        file.write_bytes(b"")
 
     table = ActionTable(spark, output)
-    assert rows(table.read(ACTIVE)) == rows(frame(spark, LOG, old + recent))
+    table.add_feed(frame(spark, FEED, fed))
     table.compact(date(2024, 3, 9))
-    assert rows(table.read(ACTIVE)) == rows(frame(spark, LOG, recent))
-    assert rows(table.read(ARCHIVE)) == rows(frame(spark, LOG, old))
-    assert table.read(ACTIVE, last=date(2024, 3, 9)).inputFiles()[0].endswith(compact_day.name)
-    unused = {file for folder in table.superseded() for file in Path(folder).rglob("*.parquet")}
-    assert len(data_files(output) - unused) == 3
+    assert rows(read_log(spark, table.active.source)) == rows(frame(spark, LOG, recent))
+    assert rows(read_log(spark, table.archive.source)) == rows(frame(spark, LOG, old))
+    assert compact_day.exists() and len(table.actions().inputFiles()) == 3
