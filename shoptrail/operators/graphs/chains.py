@@ -1,82 +1,129 @@
-"""The chance that a random walk ends in success, solved exactly by eliminating its states.
+"""The chance that a random walk ends in success, with never more rows than the chain has moves.
 
-Each turn deals the states into blocks of bounded size, the least connected first, and eliminates those that have
-no neighbour in an earlier block. Eliminated states of different blocks are thus never adjacent: a task works out how
-walks leave its own block, and a join reroutes the moves that led into it. A turn always takes the whole first block,
-and in a sparse graph a large share of all states. How long the walks are does not matter.
+First, states are contracted away for as long as that adds no move, which solves paths, loops and trees exactly however
+long a walk stays in them. The remaining core is iterated, one sparse join per step. The walks that are still under way
+will succeed in a proportion between the lowest and the highest with which walks from any state ended in the last step.
+That gives every state a lower and an upper bound, and these meet as soon as walks forget where they started, long
+before they end. Only a core with several parts that walks seldom leave needs as many steps as the walks are long.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ranking import rank_all
-from shoptrail.storage.scratch import materialize, scratch_tables
+from shoptrail.storage.scratch import Keep, materialize, scratch_tables
+
+# So many steps are chained into one plan before their result is stored and its bounds are tested.
+STEPS_PER_CHECK = 6
+
+# A walk rests for a step with this chance. That changes no outcome, and keeps it from swinging between two sets of
+# states.
+_REST = 0.2
 
-BLOCK_STATES = 500
 
+def _is_end() -> Column:
+    return F.isnull("target")
 
-def _independent_blocks(moves: DataFrame, block_states: int) -> DataFrame:
-    """The states to eliminate next, as ``source``, each with its ``block``."""
-    degrees = moves.select(F.explode(F.array("source", "target")).alias("source")).dropna().groupBy("source").count()
-    ranked = rank_all(degrees, ["count", F.xxhash64("source"), "source"], "rank")
-    blocks = ranked.select("source", F.floor((F.col("rank") - 1) / block_states).alias("block"))
-    ends = lookup_join(lookup_join(moves, blocks, ["source"]), blocks.toDF("target", "other"), ["target"])
-    later = F.when(F.col("block") > F.col("other"), F.col("source")).otherwise(F.col("target")).alias("source")
-    return blocks.join(ends.where(F.col("block") != F.col("other")).select(later).distinct(), "source", "left_anti")
+
+def _normalized(moves: DataFrame) -> DataFrame:
+    """The moves with weights that add up to 1 for each source, whose ``total`` they come with."""
+    return moves.withColumns({name: F.col(name) / F.col("total") for name in ("weight", "wins")}).drop("total")
 
 
 def _through(moves: DataFrame, onward: DataFrame) -> DataFrame:
-    """Replaces each move into a source of ``onward`` by that source's moves."""
-    joined = lookup_join(moves, onward.toDF("target", "next", "next_share"), ["target"], "left")
-    target = F.when(F.isnull("next_share"), F.col("target")).otherwise(F.col("next")).alias("target")
-    share = F.col("share") * F.coalesce("next_share", F.lit(1.0))
-    return joined.select("source", target, share.alias("share")).groupBy("source", "target").agg(*sums("share"))
-
-
-def _exits(moves: DataFrame) -> DataFrame:
-    """From all moves of the states of some blocks, where walks from those states first leave their ``block``."""
-
-    def solve(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("source", "ascending"), ("target", "ascending")])
-        ends = pa.chunked_array([*block["source"].chunks, *block["target"].chunks, pa.nulls(1, pa.int64())])
-        encoded = ends.combine_chunks().dictionary_encode(null_encoding="encode")
-        numbers, size = encoded.indices.to_numpy(), len(block["source"].unique())
-        step = np.zeros((size, len(encoded.dictionary)))
-        step[numbers[: len(block)], numbers[len(block) : -1]] = block["share"].to_numpy()
-
-        # The walks double in length at each turn. Nothing is subtracted, so zeros stay exact.
-        visits, walk, length = np.eye(size), step[:, :size], 1
-        while length < size or walk.sum() > 1e-15:
-            visits, walk, length = visits + walk @ visits, walk @ walk, 2 * length
-        leaving = visits @ step[:, size:]
-        source, target = np.nonzero((leaving > 0) | (np.arange(size, step.shape[1]) == numbers[-1]))
-        named = {"source": encoded.dictionary.take(source), "target": encoded.dictionary.take(size + target)}
-        return pa.table({**named, "share": leaving[source, target]})
-
-    return moves.groupBy("block").applyInArrow(solve, "source long, target long, share double")
-
-
-def success_chances(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
-    """The ``chance`` that a walk from each ``node`` ends in success, after any number of moves.
-
-    ``moves`` gives the probability (``share``) of going from ``source`` to ``target``, once per pair. A null target
-    is success, and every state has such a move, if only with the share 0. What a state's shares lack to make 1 is
-    failure. Every walk must end.
+    """Replaces each move into a source of the normalized ``onward`` by that source's moves. Loops only delay a walk."""
+    joined = lookup_join(moves, onward.toDF("target", "next", "share", "winning_share"), ["target"], "left")
+    weight, replaced = F.col("weight"), F.isnotnull("share")
+    rerouted = joined.select(
+        "source",
+        F.when(replaced, F.col("next")).otherwise(F.col("target")).alias("target"),
+        F.coalesce(weight * F.col("share"), weight).alias("weight"),
+        F.coalesce(weight * F.col("winning_share"), "wins").alias("wins"),
+    )
+    without_loops = rerouted.where(~F.col("source").eqNullSafe(F.col("target")))
+    return without_loops.groupBy("source", "target").agg(*sums("weight", "wins"))
+
+
+def _cheap_states(moves: DataFrame) -> DataFrame:
+    """The states that have no more ways through them than moves in and out, with their ``total`` weight."""
+    both_ends = F.posexplode(F.array("source", "target")).alias("side", "source")
+    ends = moves.select(both_ends, "weight", (~_is_end()).alias("is_edge")).dropna()
+    leaving, entering = (F.count_if(F.col("is_edge") & (F.col("side") == side)) for side in (0, 1))
+    total = F.sum(F.when(F.col("side") == 0, F.col("weight")))
+    return ends.groupBy("source").agg(F.when(entering * leaving <= entering + leaving, total).alias("total")).dropna()
+
+
+def _not_adjacent(states: DataFrame, moves: DataFrame, turn: int) -> DataFrame:
+    """Those of the states that have drawn a lower lot than all their neighbours among them."""
+    between = lookup_join(moves, states.select("source"), ["source"], "left_semi")
+    between = lookup_join(between, states.select(F.col("source").alias("target")), ["target"], "left_semi")
+    lots = (F.struct(F.xxhash64(end, F.lit(turn)), F.col(end).alias("source")) for end in ("source", "target"))
+    waiting = between.select(F.greatest(*lots)["source"], F.lit(0.0))
+    return states.union(waiting).groupBy("source").agg(F.min("total").alias("total")).where(F.col("total") > 0)
+
+
+def _walks(core: DataFrame, keep: Keep) -> Iterator[DataFrame]:
+    """After more and more steps, the chances that a walk from each source has ``won`` or is still ``going``, and that
+    it has ``just_ended`` or ``just_won`` in the last step.
+    """
+    totals = core.groupBy("source").agg((F.sum("weight") / (1 - _REST)).alias("total"))
+    moving = _normalized(lookup_join(core, totals, ["source"]))
+    steps = keep(moving.union(core.select("source").distinct().select("source", "source", F.lit(_REST), F.lit(0.0))))
+    weight, wins = F.col("weight"), F.sum("wins")
+    going, ending = (F.sum(F.when(condition, weight).otherwise(0)) for condition in (~_is_end(), _is_end()))
+    first_step = steps.groupBy("source").agg(wins, going, ending, wins)
+    state = first_step.toDF("source", "won", "going", "just_ended", "just_won")
+    won, *others = (F.sum(weight * F.col(name)) for name in state.columns[1:])
+    while True:
+        for _ in range(STEPS_PER_CHECK):
+            reached = lookup_join(steps, state.withColumnRenamed("source", "target"), ["target"], "left")
+            state = reached.groupBy("source").agg(wins + won, *others).toDF(*state.columns)
+        yield (state := keep(state))
+
+
+def _as_ends(states: DataFrame, chance: Column) -> DataFrame:
+    ends = states.select("source", F.lit(None).cast("long"), F.lit(1.0), chance)
+    return ends.toDF("source", "target", "weight", "wins")
+
+
+def _iterated(core: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
+    """For each state, one ending move whose ``wins`` are the middle of its bounds.
+
+    States that cannot win would hold the lower bound at 0. Once they are known, the others start again without them.
+    """
+    won, going, proportion = F.col("won"), F.col("going"), F.try_divide("just_won", "just_ended")
+    hopeful, were_hopeful = won > 0, None
+    extremes = list(map(F.zeroifnull, (F.min(proportion), F.max(proportion), F.max(F.try_divide(going, won)))))
+    for state in _walks(core, keep):
+        states, are_hopeful, low, high, leverage = state.agg(F.count("*"), F.count_if(hopeful), *extremes).first()
+        if are_hopeful == states and (high - low) * leverage <= tolerance * (1 + low * leverage):
+            return _as_ends(state, won + going * (low + high) / 2)
+        if were_hopeful == are_hopeful < states:
+            lost = _as_ends(state.where(~hopeful), F.lit(0.0))
+            others = keep(_through(lookup_join(core, lost.select("source"), ["source"], "left_anti"), lost))
+            return lost.union(_iterated(others, tolerance, keep))
+        were_hopeful = are_hopeful
+
+
+def success_chances(moves: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+    """The ``chance`` that a walk from each ``node`` ends in success after any number of moves, within a relative
+    ``tolerance``. It is exactly 0 where no walk can succeed.
+
+    A walk goes from ``source`` to another state, ``target``, in proportion to a positive ``weight``. A null target ends
+    it, and ``wins`` is the part of that weight which is success; other moves have 0. Every walk must end.
     """
     with scratch_tables(moves.sparkSession) as keep:
-        moves, turns = keep(moves.select("source", "target", "share")), []
-        while True:
-            marked = keep(lookup_join(moves, _independent_blocks(moves, block_states), ["source"], "left"))
-            turns.append(keep(_exits(marked.where(F.isnotnull("block")))))
-            if (remaining := marked.where(F.isnull("block"))).isEmpty():
-                break
-            moves = keep(_through(remaining, turns[-1]))
-
-        solved = turns.pop()
-        for exits in reversed(turns):
-            solved = solved.union(keep(_through(exits, solved)))
-        return materialize(solved.select(F.col("source").alias("node"), F.least("share", F.lit(1.0)).alias("chance")))
+        moves = keep(moves.select("source", "target", F.col("weight").cast("double"), F.col("wins").cast("double")))
+        turns = []
+        while not (cheap := keep(_cheap_states(moves))).isEmpty():
+            marked = keep(lookup_join(moves, _not_adjacent(cheap, moves, len(turns)), ["source"], "left"))
+            turns.append(_normalized(marked.where(F.isnotnull("total"))))
+            moves = keep(_through(marked.where(F.isnull("total")), turns[-1]))
+
+        solved = moves if moves.isEmpty() else _iterated(moves, tolerance, keep)
+        for contracted in reversed(turns):
+            solved = solved.union(keep(_through(contracted, solved)))
+        return materialize(solved.select(F.col("source").alias("node"), F.least("wins", F.lit(1.0)).alias("chance")))

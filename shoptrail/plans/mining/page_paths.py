@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_payment
 from shoptrail.functions.lists import comma_list
 from shoptrail.functions.logic import sums
-from shoptrail.operators.graphs.chains import BLOCK_STATES, success_chances
+from shoptrail.operators.graphs.chains import success_chances
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.paths import path_steps, steps_with_previous
 from shoptrail.operators.sessions import timed_actions
@@ -100,8 +100,8 @@ def _steps_before_payment(log: DataFrame, lane: Lane) -> DataFrame:
     return lane.timeline(["session_id"], "time", "page_id").backwards().previous(steps, "next")
 
 
-def payment_chances(log: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
-    """Each page's views before a payment, and the chance that a memoryless walk from it ends in one.
+def payment_chances(log: DataFrame) -> DataFrame:
+    """Each page's views before a payment, and the chance that a memoryless walk from it ends in one, within 0.1%.
 
     A move from a page to itself only delays the outcome, so such moves are left out of the chain.
     """
@@ -111,17 +111,9 @@ def payment_chances(log: DataFrame, block_states: int = BLOCK_STATES) -> DataFra
         .groupBy(F.col("page_id").alias("source"), F.col("next.page_id").alias("target"))
         .agg(F.sum("copies").alias("views"), F.count("*").alias("weight"), F.count_if("pays").alias("paying"))
     )
-    ends, leaves = F.col("target").isNull(), ~F.col("target").eqNullSafe(F.col("source"))
-    pages = departures.groupBy("source").agg(
-        *sums("views"),
-        F.sum(F.when(leaves, F.col("weight"))).alias("exits"),
-        F.sum(F.when(ends, F.col("paying")).otherwise(0)).alias("paid"),
-    )
-    exits = F.col("exits")
-    onward = lookup_join(departures.where(leaves & ~ends), pages.select("source", "exits"), ["source"])
-    moves = onward.select("source", "target", (F.col("weight") / exits).alias("share"))
-    chances = success_chances(moves.union(pages.select("source", F.lit(None), F.col("paid") / exits)), block_states)
-    views = pages.select(F.col("source").alias("page_id"), "views")
+    wins = F.when(F.isnull("target"), F.col("paying")).otherwise(0)
+    chances = success_chances(departures.where(~F.col("target").eqNullSafe(F.col("source"))).withColumn("wins", wins))
+    views = departures.groupBy(F.col("source").alias("page_id")).agg(*sums("views"))
     return views.join(chances.toDF("page_id", "pay_chance"), "page_id")
 
 
