@@ -15,6 +15,7 @@ from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.sessions import timed_actions
 from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.sources.tables import read_log
+from shoptrail.storage.files import replace_table
 from shoptrail.storage.scratch import materialize, output_folder, scratch_tables
 
 # Sums are taken in whole multiples of 1 / _UNIT, so that they and their ties do not depend on the order of adding.
@@ -78,11 +79,6 @@ def best_unseen(history: DataFrame, weights: DataFrame, popularity: DataFrame, s
     return ranked.select("user_id", "rec_rank", "category_id", "score")
 
 
-def _store(table: DataFrame, path: str) -> DataFrame:
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def recommend_categories(
     spark: SparkSession,
     source: str,
@@ -96,6 +92,6 @@ def recommend_categories(
     with scratch_tables(spark) as keep:
         history = keep(click_history(read_log(spark, source), cutoff))
         by_users = rank_all(history.groupBy("category_id").count(), [F.desc("count"), "category_id"], "place")
-        popularity = _store(by_users.select("category_id", "place"), f"{model}/popularity")
-        weights = _store(learn_weights(history, neighbours), f"{model}/weight")
+        popularity = replace_table(by_users.select("category_id", "place"), f"{model}/popularity")
+        weights = replace_table(learn_weights(history, neighbours), f"{model}/weight")
         return materialize(best_unseen(history, weights, popularity, size))

@@ -35,6 +35,7 @@ INEXACT = [
     "page_payment_chance",
     "product_click_rank",
     "product_communities",
+    "run_nightly_cycle",
     "scripted_session_pairs",
     "similar_products",
 ]
@@ -69,7 +70,9 @@ def test_job_matches_its_definition(request, results, name, tables):
 @pytest.mark.parametrize("name", INEXACT)
 def test_inexact_job_copes_with_odd_and_empty_tables(results, name, tables):
     result = results[name, tables].result()
-    fixed_sizes = {"approx_task_reach": 1, "approx_report_preview": 15, "forecast_hourly_sessions": 168}
+    fixed_sizes = {
+        "approx_task_reach": 1, "run_nightly_cycle": 1, "approx_report_preview": 15, "forecast_hourly_sessions": 168
+    }
     if tables == "empty_shop":
         assert result.num_rows == fixed_sizes.get(name, 0)
     else:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.plans.models import forecast, payment, recommender, returns, search_intent, session_types
+from shoptrail.plans.models import forecast, next_product, payment, recommender, returns, search_intent, session_types
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log, small_frame
 from tests.support.compare import defined, rows
@@ -56,6 +56,39 @@ def test_recommendations_beat_the_most_popular_categories(spark, medium_shop, ou
     assert hits > 1.2 * popular_hits
 
 
+@pytest.mark.parametrize(("tables", "least_share"), [("medium_shop", 0.18), ("odd_shop", 0)])
+def test_ten_known_products_are_listed_after_each_held_out_click(spark, request, output, tables, least_share):
+    source = request.getfixturevalue(tables)
+    predicted = rows(next_product.predict_next_product(spark, source, output))
+    assert [row[:4] for row in predicted] == defined(source, "held_out_next_products")
+    known = {
+        product for (product,) in rows(read_log(spark, source).where("action_time < '2024-03-11'"), "click_product_id")
+    }
+    assert all(
+        len(listed) == len(known.intersection(listed) - {product}) == 10 for _, _, product, _, listed in predicted
+    )
+    share = np.mean([following in listed for *_, following, listed in predicted])
+    assert rows(
+        spark.read.parquet(f"{output}/next_product_model/hit_share")
+    ) == [(len(predicted), pytest.approx(share))]
+    assert share >= least_share
+
+
+def test_the_next_products_come_from_the_product_then_its_category_and_never_from_the_future(spark, shop, output):
+    def clicks(session, start, products):
+        timed = enumerate(products, start)
+        return [action(session, second, click_product_id=item, click_category_id=item // 10) for second, item in timed]
+
+    past = [*clicks("a", 0, [11, 31]), *clicks("b", 0, [21]), *clicks("c", 0, [41] * 3)]
+    future = [*clicks("b", 3 * DAY, [22, 11, 99]), *clicks("d", 3 * DAY, [99, 11, 99])]
+    predicted = next_product.predict_next_product(spark, shop(log=past + future), output)
+    assert rows(predicted.select("product_id", "predicted_product_ids").distinct()) == [
+        (11, [31, 41, 21]),
+        (22, [21, 41, 11, 31]),
+        (99, [41, 11, 21, 31]),
+    ]
+
+
 def test_a_rare_pair_is_recommended_among_very_many_categories(spark, shop, output):
     histories = {user_id: [user_id % 1200] for user_id in range(3600)} | {-1: [5000, 5001], -2: [5000]}
     log = [action("a", user_id=user_id, click_category_id=c) for user_id, seen in histories.items() for c in seen]
