@@ -1,21 +1,25 @@
 """The mining jobs and graph operators, against brute force and planted structure."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.definitions import sql_definition
 from shoptrail.operators.cooccurrence import top_partners
+from shoptrail.operators.graphs import chains
 from shoptrail.operators.graphs.communities import MIN_GAIN, find_communities
 from shoptrail.operators.graphs.components import connected_components
-from shoptrail.operators.mentions import home_categories
-from shoptrail.plans.mining import fraud, page_paths, products
+from shoptrail.plans.mining import alternatives, fraud, page_paths, products
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log, small_frame
-from tests.support.compare import defined, rows
+from shoptrail.storage import scratch
+from tests.support.compare import defined, rows, sql
 from tests.support.odd_shop import odd_tables
 from tests.support.shop import action, frame
 
@@ -58,10 +62,10 @@ def test_two_huge_baskets_are_not_paired_up(spark):
 
 
 def test_long_chains_become_one_component_each(spark):
-    chains = [list(range(100)), random.Random(0).sample(range(1000, 1100), 100)]
-    edges = [edge for chain in chains for edge in pairwise(chain)] + [(5000, 5000)]
+    paths = [list(range(100)), random.Random(0).sample(range(1000, 1100), 100)]
+    edges = [edge for chain in paths for edge in pairwise(chain)] + [(5000, 5000)]
     found = connected_components(small_frame(spark, edges, "source long, target long"))
-    assert rows(found) == [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]]
+    assert rows(found) == [(node, min(chain)) for chain in paths for node in sorted(chain)[1:]]
 
 
 def test_scripted_pairs_include_copies_and_the_exact_threshold(spark):
@@ -98,8 +102,7 @@ def test_click_ranks_are_those_of_the_solved_walk(spark, shop):
     assert sum(row[2] for row in ranked) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("block_states", [500, 4])
-def test_payment_chances_are_those_of_the_solved_chain(spark, shop, block_states):
+def test_payment_chances_are_those_of_the_solved_chain(spark, shop):
     hopeless = [action("lost", second, page_id=page) for second, page in enumerate([3, 40, 41, 40])]
     source = shop(log=odd_tables()["log"] + hopeless)
     moves = defined(source, "views_before_payment")
@@ -113,7 +116,7 @@ def test_payment_chances_are_those_of_the_solved_chain(spark, shop, block_states
             walk[names.index(page), names.index(following)] += 1 / views[page]
     limit = np.linalg.solve(np.eye(len(names)) - walk, pays)
 
-    chances = rows(page_paths.payment_chances(read_log(spark, source), block_states))
+    chances = rows(page_paths.payment_chances(read_log(spark, source)))
     assert chances == [(page, views[page], pytest.approx(limit[place], rel=1e-3)) for place, page in enumerate(names)]
     assert chances[-2:] == [(40, 2, 0.0), (41, 1, 0.0)]
 
@@ -130,13 +133,43 @@ def test_a_crawler_that_loops_over_very_many_pages_is_solved_exactly(spark, page
     ]
 
 
+@pytest.mark.parametrize("ending_share", [1.0, 0.002], ids=["short walks", "a crawler's walks"])
+def test_twenty_thousand_random_pages_are_solved_without_more_rows_than_moves(spark, monkeypatch, ending_share):
+    chance, pages = np.random.default_rng(0), 20_000
+    links = [
+        (page, other) for page, others in enumerate(chance.integers(0, pages, (pages, 5)).tolist()) for other in others
+    ]
+    trap = [(0, pages), *((pages + a, pages + b) for a in range(5) for b in range(5))]
+    source, target = np.array(sorted({link for link in links + trap if link[0] != link[1]})).T
+    ends = np.append(chance.random(pages) < ending_share, [1] * 5)
+    wins = ends * np.append(chance.random(pages) < 0.2, [0] * 5)
+    totals, limit = np.bincount(source) + ends, np.zeros(pages + 5)
+    while np.abs((following := (wins + np.bincount(source, limit[target])) / totals) - limit).max() > 1e-9:
+        limit = following
+
+    stored, write = [], scratch._write_and_read
+    monkeypatch.setattr(
+        scratch, "_write_and_read", lambda *given: stored.append((table := write(*given)).count()) or table
+    )
+    edges = pa.table(
+        {"source": source, "target": target, "weight": np.ones_like(source), "wins": np.zeros_like(source)}
+    )
+    exits = pa.table({"source": np.arange(pages + 5), "weight": ends, "wins": wins}).filter(ends > 0)
+    moves = pa.concat_tables([edges, exits], promote_options="default")
+    found = [value for _, value in rows(chains.success_chances(spark.createDataFrame(moves)))]
+    assert found == pytest.approx(limit, rel=1e-3) and found[pages:] == [0] * 5
+    assert max(stored) <= len(moves) + pages + 5
+
+
 def test_communities_grow_for_as_long_as_modularity_does(spark):
     ring = [(node, (node + 1) % 3000) for node in range(3000)]
     names = random.Random(0).sample(range(3000), 3000)
     edges = [(names[a], names[b], 1) for link in ring for a, b in (link, link[::-1])]
 
     def modularity(min_gain):
-        found = dict(rows(find_communities(small_frame(spark, edges, "source long, target long, weight long"), min_gain)))
+        found = dict(
+            rows(find_communities(small_frame(spark, edges, "source long, target long, weight long"), min_gain))
+        )
         inside = np.mean([found[source] == found[target] for source, target, _ in edges])
         return inside - sum((size / 3000) ** 2 for size in Counter(found.values()).values())
 
@@ -151,34 +184,50 @@ def test_communities_are_the_planted_aisles(spark, aisles):
     ]
 
 
-def test_similar_products_share_an_aisle_and_are_near_the_true_nearest(spark, aisles, output):
-    similar = rows(products.similar_products(spark, aisles, output))
+def lookalike_recall(spark, output, every):
+    """For every so many products, the share of their five truly nearest vectors that the search has found."""
+    names, vectors = map(np.array, zip(*rows(spark.read.parquet(f"{output}/product_vector")), strict=True))
+    stored = rows(spark.read.parquet(f"{output}/product_lookalike"), "product_id", "lookalike_id")
+    listed = np.array(stored)[:, 1].reshape(len(names), 5)
+    true_nearest = names[np.argsort(-vectors[::every] @ vectors.T, axis=1)[:, 1:6]]
+    return (listed[::every, :, None] == true_nearest[:, None]).any(axis=2).mean()
+
+
+def test_similar_products_share_an_aisle_and_their_lookalikes_are_the_nearest(spark, aisles, output):
+    similar = rows(alternatives.similar_products(spark, aisles, output))
     assert [row[:2] for row in similar] == [
         (aisle * 100 + shelf, rank) for aisle in range(6) for shelf in range(30) for rank in range(1, 6)
     ]
-    assert all(product != other and product // 100 == other // 100 for product, _, other, _ in similar)
-
-    names, vectors = zip(*rows(spark.read.parquet(f"{output}/product_vector")), strict=True)
-    cosines = np.array(vectors) @ np.array(vectors).T - 2 * np.eye(len(names))
-    nearest = {(name, names[other]) for name, row in zip(names, cosines, strict=True) for other in row.argsort()[-5:]}
-    assert len(nearest & {(product, other) for product, _, other, _ in similar}) >= 0.9 * len(nearest)
-
-
-def test_similar_products_of_a_real_shop_are_the_nearest_and_beat_the_most_clicked_neighbour(spark, medium_shop, output):
-    similar = rows(products.similar_products(spark, medium_shop, output))
-    names, vectors = map(np.array, zip(*rows(spark.read.parquet(f"{output}/product_vector")), strict=True))
-    listed = np.array([other for _, _, other, _ in similar]).reshape(len(names), 5)
-    true_nearest = names[np.argsort(-vectors[::10] @ vectors.T, axis=1)[:, 1:6]]
-    assert (listed[::10, :, None] == true_nearest[:, None]).any(axis=2).mean() >= 0.9
-
-    beside = Counter()
-    for move in defined(medium_shop, "consecutive_product_clicks"):
-        if move[0] not in (None, move[1]):
-            beside.update([move, move[::-1]])
-    most_clicked_beside = dict(pair for pair, _ in reversed(beside.most_common()))
-    category = dict(rows(home_categories(read_log(spark, medium_shop))))
-    ours, plain = (
-        np.mean([category.get(product) == category.get(other) for product, other in firsts])
-        for firsts in (zip(names, listed[:, 0], strict=True), most_clicked_beside.items())
-    )
-    assert ours > plain
+    assert all(product != other and product // 100 == other // 100 for product, _, other, *_ in similar)
+    assert lookalike_recall(spark, output, every=1) >= 0.9
+
+
+def test_similar_products_hold_more_of_a_held_out_weeks_moves_than_the_most_clicked_neighbours(
+    spark, medium_shop, output
+):
+    ours, beside, later = defaultdict(list), defaultdict(Counter), []
+    for product, _, other, *_ in rows(
+        alternatives.similar_products(spark, medium_shop, output, cutoff=date(2024, 3, 11))
+    ):
+        ours[product].append(other)
+    in_order = sql(medium_shop, f"""
+        SELECT session_id, time >= '2024-03-11', time, click_product_id FROM ({sql_definition("actions")})
+        WHERE session_id IS NOT NULL AND time IS NOT NULL AND click_product_id IS NOT NULL
+    """)
+    for (*visit, _, product), (*next_visit, _, other) in pairwise(in_order):
+        if visit == next_visit and product != other and visit[1]:
+            later.append((product, other))
+        elif visit == next_visit and product != other:
+            beside[product][other] += 1
+            beside[other][product] += 1
+
+    plain = {
+        product: sorted(counts, key=lambda other: (-counts[other], other))[:5] for product, counts in beside.items()
+    }
+    shares = [
+        np.mean([other in lists[product] for product, other in later if product in plain]) for lists in (ours, plain)
+    ]
+    stored = rows(spark.read.parquet(f"{output}/alternative_hit_share"), "list", "hit_share")
+    assert stored[:2] == [("alternatives", pytest.approx(shares[0])), ("clicked_beside", pytest.approx(shares[1]))]
+    assert shares[0] > 1.2 * shares[1]
+    assert lookalike_recall(spark, output, every=10) >= 0.9
