@@ -1,5 +1,11 @@
 """The command line."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail import cli
@@ -49,3 +55,17 @@ def test_only_jobs_on_catalog_tables_ask_for_the_hive_metastore(monkeypatch, job
     with pytest.raises(SystemExit) as asked:
         main([job, source, "--task-id", "1"])
     assert asked.value.code.get("spark.sql.catalogImplementation") == catalog
+
+
+def test_a_later_process_runs_a_task_on_the_tables_that_an_earlier_one_published(shop, tmp_path):
+    # The metastore is Spark's embedded one, in the folder in which both processes start.
+    options = "--master local[2] -c spark.ui.enabled=false -c spark.sql.shuffle.partitions=2 pyspark-shell"
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": options}
+    source = shop(log=WORKED_LOG, users=WORKED_USERS)
+    for arguments in (
+        ["publish_log_to_catalog", source, "--database", "shop"],
+        ["top_categories", "catalog:shop", "--save", "saved"],
+    ):
+        command = [sys.executable, "-m", "shoptrail", *arguments]
+        subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert_matches_definition(pq.read_table(tmp_path / "saved"), source, "top_categories")

@@ -104,3 +104,28 @@ def test_a_delivery_inserts_all_detail_rows_unchanged_and_creates_no_table(spark
     assert_matches_definition(deliver_session_detail(spark, odd_shop), odd_shop, "delivered_top_sessions")
     assert rows(database.read(SESSION_DETAIL)) == defined(odd_shop, "stored_details")
     assert table_names(database) == {TASKS, *RESULT_SCHEMAS}
+
+
+def test_an_account_that_may_only_read_and_insert_can_deliver(spark, database, shop, configure):
+    # Derby enforces grants from its next start on. The account is made up for the test.
+    url = spark.conf.get(f"{SETTING_PREFIX}url").removesuffix(";create=true")
+    with database._transaction() as statement:
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.database.sqlAuthorization', 'true')")
+    with pytest.raises(Exception, match="shutdown"):
+        spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+    with database._transaction() as statement:
+        statement.execute(f"GRANT SELECT, INSERT ON {SESSION_DETAIL} TO courier")
+        statement.execute("CREATE SCHEMA courier AUTHORIZATION app")
+        statement.execute(f"CREATE SYNONYM courier.{SESSION_DETAIL} FOR app.{SESSION_DETAIL}")
+    configure({f"{SETTING_PREFIX}url": url, f"{SETTING_PREFIX}user": "courier"})
+
+    for forbidden in (
+        f"DELETE FROM {SESSION_DETAIL}", f'UPDATE {SESSION_DETAIL} SET "c0" = 1', "CREATE TABLE other (a INT)"
+    ):
+        with pytest.raises(
+            Exception, match="User 'COURIER'"
+        ), Database.from_settings(spark)._transaction() as statement:
+            statement.execute(forbidden)
+    source = shop(log=WORKED_LOG, users=WORKED_USERS)
+    assert_matches_definition(deliver_session_detail(spark, source), source, "delivered_top_sessions")
+    assert rows(database.read(SESSION_DETAIL)) == defined(source, "stored_details")
