@@ -29,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import per_text, share, small_slices, text_or_empty
+from shoptrail.llm.batches import per_text, share, small_batches, text_or_empty
 from shoptrail.llm.counting import count_keys, least_frequent_count
 from shoptrail.llm.kernels.arrays import bounds_of, pack, reduce_runs, scramble, structs, unpack
 from shoptrail.llm.kernels.window_network import WindowNetwork, windows
 from shoptrail.llm.kernels.words import Words, split_words
 from shoptrail.llm.lookups import HEAD_KEYS, MISSING, Head, head_and_tail, numbered, with_tail
+from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import materialize, scratch_tables
 
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", "!?", ",;:", string.printable)
@@ -160,8 +161,13 @@ def _encoded(docs: DataFrame, lexicon: Lexicon, folds: int, head_keys: int = HEA
     return numbered(docs.select("doc_id", encoded).select("doc_id", "encoded.*")), tail
 
 
-def _word_count() -> Column:
-    return F.shiftright(F.length("tokens"), 1).cast("long")
+def _text_key() -> dict[str, Column]:
+    """What tells the texts apart that differ to the network."""
+    return {"key": F.xxhash64("tokens"), "n_words": F.shiftright(F.length("tokens"), 1).cast("long")}
+
+
+def _distinct_texts(encoded: DataFrame) -> DataFrame:
+    return encoded.select("fold", "tokens").distinct().withColumns(_text_key())
 
 
 def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,47 +211,47 @@ def _train_phase(texts: DataFrame, examples: np.ndarray, model: MaskedModel, set
     return weights
 
 
-def _train(encoded: DataFrame, lexicon: Lexicon, settings: TrainingSettings) -> MaskedModel:
+def _train(texts: DataFrame, lexicon: Lexicon, settings: TrainingSettings) -> MaskedModel:
     sizes = settings.side_words, settings.embedding_size, settings.hidden_size, settings.output_branches
     network, folds = WindowNetwork(lexicon.vocabulary.counts, *sizes), settings.folds
     model = MaskedModel(lexicon, network, np.tile(network.initial_weights(settings.seed), (folds, 1)))
 
     learners = F.array_remove(F.lit(list(range(folds))), F.col("fold")) if folds > 1 else F.array("fold")
-    key = F.xxhash64("tokens")
-    described = {"key": key, "phase": F.pmod(key, F.lit(settings.phases)), "count": _word_count()}
-    with scratch_tables(encoded.sparkSession) as keep:
-        texts = keep(encoded.select("fold", "tokens").distinct().withColumns(described))
-        lessons = texts.where(F.col("count") > 0).withColumn("network", F.explode(learners))
-        for phase, totals in groupby(sorted(lessons.groupBy("phase", "network").sum("count").collect()), itemgetter(0)):
-            examples = np.zeros(folds, np.int64)
-            for _, number, total in totals:
-                examples[number] = total
-            of_phase = lessons.where(F.col("phase") == phase).select("network", "key", "tokens")
-            model = model._replace(weights=_train_phase(of_phase, examples, model, settings))
+    dealt = {"phase": F.pmod("key", F.lit(settings.phases)), "network": F.explode(learners)}
+    lessons = texts.where(F.col("n_words") > 0).withColumns(dealt)
+    for phase, totals in groupby(sorted(lessons.groupBy("phase", "network").sum("n_words").collect()), itemgetter(0)):
+        examples = np.zeros(folds, np.int64)
+        for _, number, total in totals:
+            examples[number] = total
+        of_phase = lessons.where(F.col("phase") == phase).select("network", "key", "tokens")
+        model = model._replace(weights=_train_phase(of_phase, examples, model, settings))
     return model
 
 
-def _likelihoods(packed: pa.Array, vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray) -> np.ndarray:
-    """The log-likelihood of each text's tokens, as if none of its rare words had been seen."""
-    tokens, bounds = unpack(packed, "<u2")
+def _likelihoods(
+    texts: pa.RecordBatch, vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray
+) -> pa.RecordBatch:
+    """The log-likelihood of each text's tokens ``if_unseen``: as if none of its rare words had been seen."""
+    tokens, bounds = unpack(texts["tokens"], "<u2")
     masked = windows(tokens, bounds, network.side, network.edge)
-    folds = np.repeat(_folds(tokens, bounds, len(weights)), np.diff(bounds))
-    of_tokens = vocabulary.log_share_if_unseen[tokens]
+    folds, of_tokens = np.repeat(texts["fold"].to_numpy(), np.diff(bounds)), vocabulary.log_share_if_unseen[tokens]
     for fold, fold_weights in enumerate(weights):
         chosen = np.flatnonzero(folds == fold)
         of_tokens[chosen] += network.log_probabilities(fold_weights, masked.take(chosen, axis=0))
-    return reduce_runs(np.add, of_tokens, bounds, np.float64)
+    if_unseen = pa.array(reduce_runs(np.add, of_tokens, bounds, np.float64))
+    return texts.select(["key", "n_words"]).append_column("if_unseen", if_unseen)
 
 
-def _score(encoded: DataFrame, tail: DataFrame, model: MaskedModel) -> DataFrame:
+def _score(encoded: DataFrame, texts: DataFrame, tail: DataFrame, model: MaskedModel) -> DataFrame:
+    """Puts each of the distinct ``texts`` through the network once, however many of the ``encoded`` rows have it."""
     shared = share(encoded.sparkSession, (model.lexicon.vocabulary, model.network, model.weights))
 
-    @F.arrow_udf("double")
-    def if_unseen(packed: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_likelihoods(packed[rows], *shared.value) for rows in small_slices(packed)]))
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_likelihoods(batch, *shared.value) for batch in small_batches(batches, "tokens"))
 
-    figures = _word_count().alias("n_words"), if_unseen("tokens").alias("if_unseen")
-    scored = materialize(with_tail(encoded.select("*", *figures).drop("tokens"), tail))
+    predicted = texts.mapInArrow(predict, "key long, n_words long, if_unseen double").dropDuplicates(list(_text_key()))
+    rows = with_tail(encoded.withColumns(_text_key()).drop("tokens"), tail)
+    scored = materialize(lookup_join(rows, predicted, list(_text_key())))
     shared.destroy()
     likelihood = F.col("if_unseen") + F.col("gain") * _LOG_UNIT
     perplexity = F.exp(-F.try_divide(likelihood, "n_words")).alias("pseudo_perplexity")
@@ -260,7 +266,9 @@ def train_masked_model(docs: DataFrame, settings: TrainingSettings = TrainingSet
     from, as with an empty table, predicts by frequency alone.
     """
     lexicon = _count_words(docs, settings.vocabulary_size)
-    return _train(_encoded(docs, lexicon, settings.folds)[0], lexicon, settings)
+    encoded, _ = _encoded(docs, lexicon, settings.folds)
+    with scratch_tables(docs.sparkSession) as keep:
+        return _train(keep(_distinct_texts(encoded)), lexicon, settings)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, head_keys: int = HEAD_KEYS) -> DataFrame:
@@ -273,7 +281,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, head_keys: int = HEAD_K
     """
     encoded, tail = _encoded(docs, model.lexicon, len(model.weights), head_keys)
     with scratch_tables(docs.sparkSession) as keep:
-        return _score(keep(encoded), tail, model)
+        encoded = keep(encoded)
+        return _score(encoded, _distinct_texts(encoded), tail, model)
 
 
 def score_corpus(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
@@ -282,4 +291,5 @@ def score_corpus(docs: DataFrame, settings: TrainingSettings = TrainingSettings(
     encoded, tail = _encoded(docs, lexicon, settings.folds)
     with scratch_tables(docs.sparkSession) as keep:
         encoded = keep(encoded)
-        return _score(encoded, tail, _train(encoded, lexicon, settings))
+        texts = keep(_distinct_texts(encoded))
+        return _score(encoded, texts, tail, _train(texts, lexicon, settings))
