@@ -5,7 +5,7 @@ then over subgroups and at last over a subgroup's tokens, which is exactly norma
 cost (Goodman, 2001).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from math import prod
 from typing import NamedTuple
@@ -47,7 +47,16 @@ def windows(tokens: np.ndarray, bounds: np.ndarray, side: int, edge: int) -> np.
     places = np.arange(len(tokens)) + side * (owners(np.diff(bounds)) + 1)
     padded = np.full(len(tokens) + side * len(bounds), edge, tokens.dtype)
     padded[places] = tokens
-    return np.stack([padded[places + step] for step in (*range(-side, 0), *range(1, side + 1), 0)], axis=1)
+    shifted = [padded[at : len(padded) - 2 * side + at] for at in (*range(side), *range(side + 1, 2 * side + 1), side)]
+    return np.stack(shifted, axis=1).take(places - side, axis=0)
+
+
+def _rough_exp(values: np.ndarray, out: np.ndarray) -> None:
+    """Exponentials of single floats to within 4%, made by writing their bits (Schraudolph, 1999). That is far less than
+    the noise of a training step; scores always use the exact function.
+    """
+    np.multiply(values, np.float32(2**23 / np.log(2)), out=out)
+    np.add(out, np.float32(126.95 * 2**23), out=out.view(np.int32), casting="unsafe")
 
 
 def _in_pairs(rows: np.ndarray) -> np.ndarray:
@@ -105,7 +114,9 @@ class WindowNetwork:
         np.tanh(units, out=units)
         return inputs, units, np.concatenate([units, np.ones_like(units[:, :1])], axis=1)
 
-    def _softmaxes(self, layers: Layers, states: np.ndarray, targets: np.ndarray) -> Iterator[_Softmaxes]:
+    def _softmaxes(
+        self, layers: Layers, states: np.ndarray, targets: np.ndarray, exp: Callable = np.exp
+    ) -> Iterator[_Softmaxes]:
         """For each level, the softmaxes that the sorted targets take part in."""
         offset = 0
         for (parent, child), firsts in zip(pairwise(self._nodes), self._first_children, strict=True):
@@ -121,7 +132,7 @@ class WindowNetwork:
             ]
             for rows, outputs, block in blocks:
                 layers.outputs[outputs].dot(states[rows].T, block)
-            np.exp(odds, out=odds)
+            exp(odds, out=odds)
             for rows, _, block in blocks:
                 np.add.reduce(block, out=totals[rows])
             right = child.take(targets) * sizes.repeat(sizes) + ranges(bounds[:-1] - lows * sizes, sizes)
@@ -136,17 +147,17 @@ class WindowNetwork:
             places = in_order[start : start + _SCORED_AT_ONCE]
             part = examples.take(places, axis=0)
             levels = self._softmaxes(layers, self._encode(layers, part[:, :-1])[-1], part[:, -1].astype(np.int64))
-            result[places] = sum(np.log(level.odds.take(level.right)) - np.log(level.totals) for level in levels)
+            result[places] = np.log(prod(odds.take(right).astype(float) / totals for odds, totals, right, _ in levels))
         return result
 
-    def gradient(self, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    def gradient(self, weights: np.ndarray, examples: np.ndarray, exp: Callable = np.exp) -> np.ndarray:
         """The gradient of the summed negative log-probabilities."""
         examples = examples.take(np.argsort(examples[:, -1], kind="stable"), axis=0)
         contexts, targets = examples[:, :-1].astype(np.int64), examples[:, -1].astype(np.int64)
         layers, slopes = self.layers(weights), self.layers(result := np.zeros_like(weights))
         inputs, units, states = self._encode(layers, contexts)
         by_unit, of_level, unit_weights = np.zeros_like(units), np.empty_like(units), layers.outputs[:, :-1]
-        for errors, totals, right, blocks in self._softmaxes(layers, states, targets):
+        for errors, totals, right, blocks in self._softmaxes(layers, states, targets, exp):
             errors[right] -= totals
             scales = 1 / totals
             for rows, outputs, block in blocks:
@@ -169,7 +180,7 @@ class WindowNetwork:
         highest = np.tile(np.float32([_LOGIT_LIMIT / units] * units + [_BIAS_LIMIT]), (len(outputs), 1))
         lowest = -highest
         for batch in np.array_split(examples, min(steps, len(examples))):
-            step = self.gradient(weights, batch)
+            step = self.gradient(weights, batch, _rough_exp)
             squares += np.square(step, out=spare)
             step *= learning_rate
             weights -= np.divide(step, np.sqrt(squares, out=spare), out=step)

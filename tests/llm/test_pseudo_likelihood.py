@@ -130,9 +130,9 @@ def test_scores_are_those_of_a_plain_scorer_that_goes_token_by_token(spark, smal
 def test_every_position_of_every_distinct_text_is_trained_on(spark, monkeypatch, folds, networks_per_position):
     examples, gradient = spark.sparkContext.accumulator(0), WindowNetwork.gradient
 
-    def counting(network, weights, batch):
+    def counting(network, weights, batch, *further):
         examples.add(len(batch))
-        return gradient(network, weights, batch)
+        return gradient(network, weights, batch, *further)
 
     monkeypatch.setattr(pseudo_likelihood, "WindowNetwork", type("Counting", (WindowNetwork,), {"gradient": counting}))
     given = [(number, text(pairs(number % 40))) for number in range(60)]
