@@ -55,6 +55,14 @@ def short_seeds(words: Words, share: float) -> tuple[np.ndarray, np.ndarray]:
     return positions, kmers[positions].view(np.int64) & (2**48 - 1)
 
 
+def _long_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` values from each position that has so many left, made from those of its two halves."""
+    if size <= 8:
+        return scramble(window_hashes(hashes, size))
+    halves, shift = _long_windows(hashes, size - size // 2), size // 2
+    return scramble(halves[:-shift]) + halves[shift:]
+
+
 def long_seeds(hashes: np.ndarray, bounds: np.ndarray, passage_words: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each kind of long seed, the fewest words that it spans, and its hash at each word that has so many left.
 
@@ -62,7 +70,7 @@ def long_seeds(hashes: np.ndarray, bounds: np.ndarray, passage_words: int) -> It
     some range of distances, the one whose hash is most like its own (Sahlin, 2021). Words between the two may be
     replaced, added or left out.
     """
-    yield passage_words, scramble(window_hashes(hashes.astype(np.uint64), passage_words)).view(np.int64)
+    yield passage_words, _long_windows(hashes.astype(np.uint64), passage_words).view(np.int64)
 
     distances = (passage_words * _PAIR_DISTANCES).astype(int).tolist()
     spacing = distances[-1] + FEWEST_WORDS

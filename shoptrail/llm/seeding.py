@@ -59,10 +59,12 @@ class _SeedFilter:
 
     def passing(self, seeds: np.ndarray) -> np.ndarray:
         """The places of those seeds that the table may have."""
-        marks, passes = self._slots.value.take(seeds & (_FILTER_SLOTS - 1)), 1
-        for shift in _FILTER_SHIFTS:
-            passes &= marks >> (seeds >> shift & 63)
-        return np.flatnonzero(passes)
+        marks = self._slots.value.take(seeds & (_FILTER_SLOTS - 1))
+        first, *others = _FILTER_SHIFTS
+        places = np.flatnonzero((marks >> (seeds >> first & 63) & 1).astype(bool))
+        for shift in others:
+            places = places.compress((marks[places] >> (seeds[places] >> shift & 63) & 1).astype(bool))
+        return places
 
 
 def _occurrences(texts: DataFrame, seeder: Seeder, further_columns: str = "") -> DataFrame:
