@@ -1,10 +1,13 @@
-"""The chance that a random walk ends in success, with never more rows than the chain has moves.
+"""The chance that a random walk ends in success, with rows in proportion to the chain's moves.
 
 First, states are contracted away for as long as that adds no move, which solves paths, loops and trees exactly however
 long a walk stays in them. The remaining core is iterated, one sparse join per step. The walks that are still under way
 will succeed in a proportion between the lowest and the highest with which walks from any state ended in the last step.
 That gives every state a lower and an upper bound, and these meet as soon as walks forget where they started, long
-before they end. Only a core with several parts that walks seldom leave needs as many steps as the walks are long.
+before they end.
+
+Only a core with several parts that walks seldom leave needs as many steps as the walks are long. If it is small, its
+steps are then doubled in length again and again.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,10 @@ from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 # So many steps are chained into one plan before their result is stored and its bounds are tested.
 STEPS_PER_CHECK = 6
 
+# Steps are doubled if so many checks have failed, and for as long as the core has at most so many paths of two moves.
+PATIENT_CHECKS = 8
+DOUBLED_PATHS = 20_000_000
+
 # A walk rests for a step with this chance. That changes no outcome, and keeps it from swinging between two sets of
 # states.
 _REST = 0.2
@@ -33,6 +40,12 @@ def _normalized(moves: DataFrame) -> DataFrame:
     return moves.withColumns({name: F.col(name) / F.col("total") for name in ("weight", "wins")}).drop("total")
 
 
+def _shares(moves: DataFrame, whole: float) -> DataFrame:
+    """The moves with weights that add up to ``whole`` for each source."""
+    totals = moves.groupBy("source").agg((F.sum("weight") / whole).alias("total"))
+    return _normalized(lookup_join(moves, totals, ["source"]))
+
+
 def _through(moves: DataFrame, onward: DataFrame) -> DataFrame:
     """Replaces each move into a source of the normalized ``onward`` by that source's moves. Loops only delay a walk."""
     joined = lookup_join(moves, onward.toDF("target", "next", "share", "winning_share"), ["target"], "left")
@@ -69,8 +82,7 @@ def _walks(core: DataFrame, keep: Keep) -> Iterator[DataFrame]:
     """After more and more steps, the chances that a walk from each source has ``won`` or is still ``going``, and that
     it has ``just_ended`` or ``just_won`` in the last step.
     """
-    totals = core.groupBy("source").agg((F.sum("weight") / (1 - _REST)).alias("total"))
-    moving = _normalized(lookup_join(core, totals, ["source"]))
+    moving = _shares(core, 1 - _REST)
     steps = keep(moving.union(core.select("source").distinct().select("source", "source", F.lit(_REST), F.lit(0.0))))
     weight, wins = F.col("weight"), F.sum("wins")
     going, ending = (F.sum(F.when(condition, weight).otherwise(0)) for condition in (~_is_end(), _is_end()))
@@ -89,7 +101,14 @@ def _as_ends(states: DataFrame, chance: Column) -> DataFrame:
     return ends.toDF("source", "target", "weight", "wins")
 
 
-def _iterated(core: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
+def _paths_of_two(moves: DataFrame) -> int:
+    entering, leaving = (
+        moves.groupBy(F.col(end).alias("state")).agg(F.count("*").alias(end)) for end in ("target", "source")
+    )
+    return entering.join(leaving, "state").agg(F.sum(F.col("target") * F.col("source"))).first()[0] or 0
+
+
+def _iterated(core: DataFrame, tolerance: float, patience: int, keep: Keep) -> DataFrame:
     """For each state, one ending move whose ``wins`` are the middle of its bounds.
 
     States that cannot win would hold the lower bound at 0. Once they are known, the others start again without them.
@@ -97,14 +116,16 @@ def _iterated(core: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
     won, going, proportion = F.col("won"), F.col("going"), F.try_divide("just_won", "just_ended")
     hopeful, were_hopeful = won > 0, None
     extremes = list(map(F.zeroifnull, (F.min(proportion), F.max(proportion), F.max(F.try_divide(going, won)))))
-    for state in _walks(core, keep):
+    for check, state in enumerate(_walks(core, keep), 1):
         states, are_hopeful, low, high, leverage = state.agg(F.count("*"), F.count_if(hopeful), *extremes).first()
         if are_hopeful == states and (high - low) * leverage <= tolerance * (1 + low * leverage):
             return _as_ends(state, won + going * (low + high) / 2)
         if were_hopeful == are_hopeful < states:
             lost = _as_ends(state.where(~hopeful), F.lit(0.0))
             others = keep(_through(lookup_join(core, lost.select("source"), ["source"], "left_anti"), lost))
-            return lost.union(_iterated(others, tolerance, keep))
+            return lost.union(_iterated(others, tolerance, patience, keep))
+        if check == patience and _paths_of_two(core) <= DOUBLED_PATHS:
+            return _iterated(keep(_through(core, _shares(core, 1))), tolerance, 1 + (are_hopeful < states), keep)
         were_hopeful = are_hopeful
 
 
@@ -123,7 +144,7 @@ def success_chances(moves: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             turns.append(_normalized(marked.where(F.isnotnull("total"))))
             moves = keep(_through(marked.where(F.isnull("total")), turns[-1]))
 
-        solved = moves if moves.isEmpty() else _iterated(moves, tolerance, keep)
+        solved = moves if moves.isEmpty() else _iterated(moves, tolerance, PATIENT_CHECKS, keep)
         for contracted in reversed(turns):
             solved = solved.union(keep(_through(contracted, solved)))
         return materialize(solved.select(F.col("source").alias("node"), F.least("wins", F.lit(1.0)).alias("chance")))

@@ -161,6 +161,17 @@ def test_twenty_thousand_random_pages_are_solved_without_more_rows_than_moves(sp
     assert max(stored) <= len(moves) + pages + 5
 
 
+def test_two_robots_that_each_stay_among_a_few_pages_do_not_stall_the_iteration(spark, monkeypatch):
+    monkeypatch.setattr(chains, "PATIENT_CHECKS", 1)
+    roaming = [(a, b, 200, 0) for a in range(8) for b in range(8) if a != b and a // 4 == b // 4]
+    moves = small_frame(
+        spark, [*roaming, (0, None, 4, 1), (4, None, 4, 3)], "source long, target long, weight long, wins long"
+    )
+    assert rows(chains.success_chances(moves)) == [
+        (page, pytest.approx([0.25, 0.75][page // 4], rel=1e-3)) for page in range(8)
+    ]
+
+
 def test_communities_grow_for_as_long_as_modularity_does(spark):
     ring = [(node, (node + 1) % 3000) for node in range(3000)]
     names = random.Random(0).sample(range(3000), 3000)
