@@ -25,8 +25,8 @@ from shoptrail.llm.kernels.tokenizing import Encoder
 _ROWS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 
-# The more text is encoded at once, the fewer distinct words there are to look up per byte.
-_BATCH_BYTES = 1 << 22
+# The more text is encoded at once, the fewer distinct words there are to look up per byte, and the more memory.
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -85,6 +85,8 @@ def write_tokens(
     encoder = share(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, special_tokens_as_text))
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that has served other jobs may still hold their Arrow buffers.
+        pa.default_memory_pool().release_unused()
         written = 0
         for batch in small_batches(batches, batch_bytes=_BATCH_BYTES):
             ids = encoder.value.encode(batch["text"])
@@ -99,6 +101,7 @@ def write_tokens(
     ranged = texts.repartitionByRange(*([layout.shards] if layout.shards else []), *order)
     in_order = ranged.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     in_order.mapInArrow(encode_shard, _ROWS).write.options(**layout.options()).orc(f"{path}/tokens")
+    encoder.destroy()
     _describe_shards(spark, path).coalesce(1).write.orc(f"{path}/shards")
 
 
