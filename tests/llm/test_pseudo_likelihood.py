@@ -152,17 +152,20 @@ def test_no_text_is_scored_by_a_network_that_has_learned_it_by_heart(spark):
 
 
 def test_held_out_likelihood_beats_frequencies_alone_and_a_twentieth_of_the_positions(spark, medium_shop, monkeypatch):
+    class Thinned(WindowNetwork):
+        def trained(self, weights, examples, *further):
+            return WindowNetwork.trained(self, weights, examples[::20], *further)
+
     def per_word(scored):
         words, likelihoods = np.array(rows(scored, "n_words", "log_likelihood")).sum(axis=0)
         return likelihoods / words
 
     docs = read_documents(spark, medium_shop)
     full = per_word(masked_likelihoods(spark, medium_shop))
-    with monkeypatch.context() as patch:
-        patch.setattr(pseudo_likelihood, "windows", lambda *arguments: windows(*arguments)[::20])
-        sampled = train_masked_model(docs)
+    monkeypatch.setattr(pseudo_likelihood, "WindowNetwork", Thinned)
+    sampled = train_masked_model(docs)
     untrained = sampled._replace(weights=sampled.network.initial_weights(0)[None])
-    assert full > max(per_word(score_documents(docs, model)) for model in (sampled, untrained)) + 0.1
+    assert full - 0.1 > per_word(score_documents(docs, sampled)) > per_word(score_documents(docs, untrained))
 
 
 def test_held_out_prose_scores_better_than_the_same_words_shuffled(spark, medium_shop):
