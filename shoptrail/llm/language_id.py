@@ -5,13 +5,15 @@ frequency of its longest n-grams that training has seen. A language that lacks a
 frequency for it. A text's scores are the sums over all its words. A *word* is a run of letters in lower case, and
 has a space on each side for its n-grams.
 
-The classifier is fitted on a bounded sample of the labelled rows and keeps every word and n-gram of it. That bounds
-what is broadcast, and predicting is one scan without a shuffle.
+The classifier is fitted on a bounded sample of the labelled rows and keeps every word and n-gram of it, each with only
+the languages that have it. So the sample's size bounds what is broadcast, however many languages share it, and
+predicting is one scan without a shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,34 +25,42 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import per_text, share, text_or_empty
 from shoptrail.llm.counting import count_keys
-from shoptrail.llm.kernels.arrays import bounds_of, owners, ranges, reduce_runs, structs
+from shoptrail.llm.kernels.arrays import bounds_of, equal_runs, owners, ranges, reduce_runs, structs
 from shoptrail.llm.kernels.words import Words, folded_words, window_hashes
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.storage.scratch import scratch_tables
 
 UNDETERMINED = "und"
 
-# More labels than this are refused: they are hardly languages, and every word has a score for each.
-_MAX_LANGUAGES = 250
 # What a language lacks counts as if the language with most text had it so many times.
 _UNSEEN_COUNT = 0.1
+# Scores are summed as whole multiples of 1 / _UNIT, so that no sum or tie depends on the other texts of a batch.
+_UNIT = 1 << 24
+# A task holds about so many scores at once, of texts or of their words and n-grams, each in one language.
+_SCORES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
 class SampleBounds:
     """Each language is learned from its distinct texts of lowest hash: at most ``texts_per_language``, and no more
-    once they fill the language's equal share of ``total_bytes``. Texts are always taken whole.
+    once they fill the language's equal share of ``total_bytes``. Texts are always taken whole, and every language
+    gets one. So more than ``max_languages`` labels are refused; ISO 639-3 has about 8,000.
     """
 
     texts_per_language: int = 1000
     total_bytes: int = 16 << 20
+    max_languages: int = 10_000
 
 
 class _Table(NamedTuple):
-    """Hashed words, or n-grams of one size, with a row of log frequencies per language."""
+    """Hashed words, or n-grams of one size, and their ``bounds`` among the entries. An entry is a ``language`` that has
+    the feature, and the ``gain`` of its log frequency there over that in the languages which lack it.
+    """
 
     features: pd.Index
-    scores: np.ndarray
+    bounds: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
 
 
 class LanguageModel(NamedTuple):
@@ -82,13 +92,12 @@ def _labelled_features(batch: pa.RecordBatch, longest_ngram: int) -> pa.Table:
     return pa.concat_tables(tables)
 
 
-def _log_frequencies(counts: pa.Table, languages: int) -> _Table:
-    language, count = counts["language"].to_numpy(), counts["n"].to_numpy()
-    features, numbers = np.unique(counts["hash"].to_numpy(), return_inverse=True)
-    totals = np.bincount(language, count, minlength=languages)
-    scores = np.full((languages, len(features)), np.log(_UNSEEN_COUNT / totals.max(initial=1)), np.float32)
-    scores[language, numbers] = np.log(count / totals[language])
-    return _Table(pd.Index(features), scores)
+def _log_frequencies(counts: pa.Table) -> _Table:
+    by_feature = counts.sort_by([("hash", "ascending"), ("language", "ascending")])
+    hashes, language, count = (by_feature[name].to_numpy() for name in ("hash", "language", "n"))
+    bounds, totals = equal_runs(hashes), np.bincount(language, count)
+    gain = np.log(count / totals[language]) - np.log(_UNSEEN_COUNT / totals.max(initial=1))
+    return _Table(pd.Index(hashes[bounds[:-1]]), bounds, language, gain.astype(np.float32))
 
 
 def lowest_keys(texts: DataFrame, count: int) -> DataFrame:
@@ -115,9 +124,10 @@ def train_language_model(
     labelled = labelled.select("lang", "text", F.xxhash64("text").alias("key"))
     with scratch_tables(docs.sparkSession) as keep:
         distinct = keep(labelled.select("lang", "key", F.octet_length("text").alias("bytes")).distinct())
-        languages = sorted(lang for (lang,) in distinct.select("lang").distinct().limit(_MAX_LANGUAGES + 1).collect())
-        if len(languages) > _MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values")
+        labels = distinct.select("lang").distinct().limit(bounds.max_languages + 1)
+        languages = sorted(lang for (lang,) in labels.collect())
+        if len(languages) > bounds.max_languages:
+            raise ValueError(f"The column lang has more than {bounds.max_languages} values")
         if not languages:
             return LanguageModel([], [])
 
@@ -125,44 +135,59 @@ def train_language_model(
         bytes_before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("rank")) - F.col("bytes")
         drawn = lowest.withColumn("fits", bytes_before * len(languages) < bounds.total_bytes).where("fits")
         sample = labelled.join(F.broadcast(drawn), ["lang", "key"], "left_semi").distinct()
-        number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("short").alias("language")
+        number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("language")
         features = partial(_labelled_features, longest_ngram=longest_ngram)
-        counts = count_keys(sample.select(number, text_or_empty()), features, "size short, language short, hash long")
+        counts = count_keys(sample.select(number, text_or_empty()), features, "size int, language int, hash long")
         counts = counts.toArrow()
     by_size = (counts.filter(pc.field("size") == size) for size in range(longest_ngram + 1))
-    return LanguageModel(languages, [_log_frequencies(of_size, len(languages)) for of_size in by_size])
+    return LanguageModel(languages, list(map(_log_frequencies, by_size)))
 
 
-def _word_scores(words: Words, model: LanguageModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of words with their scores in each language: first the known ones, then those that n-grams of each
-    size settle. A word none of whose letters training has seen is in no group.
+def _evidence(words: Words, model: LanguageModel) -> Iterator[tuple[_Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each table with the features that it settles words by, their words and their weights: first for the known words,
+    then for ever shorter n-grams. A word none of whose letters training has seen gives no evidence.
     """
     found = model.tables[0].features.get_indexer(words.hashes().view(np.int64))
     known, waiting = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
-    yield known, model.tables[0].scores.take(found[known], axis=1)
+    yield model.tables[0], found[known], known, np.ones(len(known))
     for size in range(len(model.tables) - 1, 0, -1):
         hashes, bounds = _ngrams(words, waiting, size)
         found = model.tables[size].features.get_indexer(hashes)
         seen = reduce_runs(np.add, found >= 0, bounds)
-        found, counts = found[found >= 0], seen[seen > 0]
-        sums = np.add.reduceat(model.tables[size].scores.take(found, axis=1), bounds_of(counts)[:-1], axis=1)
-        yield waiting[seen > 0], sums / counts
+        yield model.tables[size], found[found >= 0], np.repeat(waiting, seen), 1 / np.repeat(seen, seen)
         waiting = waiting[seen == 0]
 
 
-def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
-    words = folded_words(texts, digits=False)
-    text, totals = owners(words.counts()), np.zeros((len(model.languages), len(texts)))
-    for group, by_language in _word_scores(words, model):
-        of_group = text[group]
-        totals += [np.bincount(of_group, scores, minlength=len(texts)) for scores in by_language]
+def _totals(words: Words, model: LanguageModel) -> np.ndarray:
+    """A row for each text with its gains in each language. What all languages score alike decides nothing."""
+    totals = np.zeros((len(words.counts()), len(model.languages)))
+    row_start = owners(words.counts()) * len(model.languages)
+    for table, features, word, weight in _evidence(words, model):
+        starts = table.bounds[features]
+        holders = table.bounds[features + 1] - starts
+        for first, after in pairwise(equal_runs(np.cumsum(holders) // _SCORES_AT_ONCE)):
+            counts = holders[first:after]
+            entries = ranges(starts[first:after], counts)
+            cells = np.repeat(row_start[word[first:after]], counts) + table.language[entries]
+            gains = np.rint(np.repeat(weight[first:after] * _UNIT, counts) * table.gain[entries])
+            totals += np.bincount(cells, gains, totals.size).reshape(totals.shape)
+    return totals / _UNIT
+
 
+def _best_languages(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+    words = folded_words(texts, digits=False)
+    totals = _totals(words, model).T
     odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts(), 1))).sum(axis=0)
     has_letter = pc.match_substring_regex(texts, r"\pL")
     best = pa.array(model.languages).take(totals.argmax(axis=0))
     return structs(lang_pred=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, 1 / odds, 0.0))
 
 
+def _identify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+    step = max(_SCORES_AT_ONCE // len(model.languages), 1)
+    return pa.concat_arrays([_best_languages(texts[at : at + step], model) for at in range(0, len(texts) or 1, step)])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Gives each row, from its text alone, the best language as ``lang_pred`` and a ``score`` from 0 to 1.
 
@@ -171,7 +196,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with the score 0, as is any text if the model knows no language.
     A tie goes to the first language by code point. Texts of any length are scored whole. Repeated rows and rows
-    without an id are scored like any other.
+    without an id are scored like any other, and no rows give no rows.
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

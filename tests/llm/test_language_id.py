@@ -1,6 +1,9 @@
 """Language identification, against a plain version and on held-out documents."""
 
+import pickle
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -78,7 +81,28 @@ def test_the_sample_is_bounded_in_texts_and_bytes_for_each_language(spark):
         (n, text(prose(n, 1)), "small") for n in range(50, 99)
     ]
     model = train_language_model(corpus(spark, given), SampleBounds(texts_per_language=5, total_bytes=2000))
-    assert [(scores > scores.min()).sum() for scores in model.tables[0].scores] == [pytest.approx(200, abs=3), 5]
+    assert np.bincount(model.tables[0].language).tolist() == [pytest.approx(200, abs=3), 5]
+
+
+def test_a_thousand_languages_are_told_apart_by_a_model_the_size_of_its_sample(spark):
+    # The languages are made up: each writes its words with six letters of its own choice.
+    def words(language, seed):
+        letters, chance = random.Random(language).sample(string.ascii_lowercase, 6), random.Random(f"{language} {seed}")
+        return " ".join("".join(chance.choices(letters, k=5)) for _ in range(60))
+
+    labelled = [(number, words(number, "learned"), f"l{number}") for number in range(1000)]
+    model = train_language_model(corpus(spark, labelled))
+    assert len(pickle.dumps(model)) < 100 * sum(len(whole) for _, whole, _ in labelled)
+
+    unseen = corpus(spark, [(number, words(number, "new")) for number in range(1000)])
+    found = rows(identify_languages(unseen.coalesce(1), model))
+    assert np.mean([language == f"l{number}" for number, language, _ in found]) > 0.95
+    assert rows(identify_languages(unseen.repartition(7), model)) == found
+
+
+def test_more_labels_than_the_bound_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 2 values"):
+        train_language_model(corpus(spark, LABELLED), SampleBounds(max_languages=2))
 
 
 def test_without_labels_nothing_is_determined(spark):
