@@ -2,4 +2,5 @@
 
 Every step is a join and an aggregate, so a node's neighbours are never gathered in one place. Steps are
 written to scratch tables, which keeps plans short and lets a lost executor cost one step at most.
+Edges that many steps join are stored once in buckets, and only the nodes' values move to them.
 """

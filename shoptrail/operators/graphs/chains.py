@@ -10,12 +10,14 @@ Only a core with several parts that walks seldom leave needs as many steps as th
 steps are then doubled in length again and again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Generator
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
+from shoptrail.operators.graphs.adjacency import stored_adjacency
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
@@ -78,7 +80,7 @@ def _not_adjacent(states: DataFrame, moves: DataFrame, turn: int) -> DataFrame:
     return states.union(waiting).groupBy("source").agg(F.min("total").alias("total")).where(F.col("total") > 0)
 
 
-def _walks(core: DataFrame, keep: Keep) -> Iterator[DataFrame]:
+def _walks(core: DataFrame, keep: Keep) -> Generator[DataFrame, None, None]:
     """After more and more steps, the chances that a walk from each source has ``won`` or is still ``going``, and that
     it has ``just_ended`` or ``just_won`` in the last step.
     """
@@ -89,11 +91,12 @@ def _walks(core: DataFrame, keep: Keep) -> Iterator[DataFrame]:
     first_step = steps.groupBy("source").agg(wins, going, ending, wins)
     state = first_step.toDF("source", "won", "going", "just_ended", "just_won")
     won, *others = (F.sum(weight * F.col(name)) for name in state.columns[1:])
-    while True:
-        for _ in range(STEPS_PER_CHECK):
-            reached = lookup_join(steps, state.withColumnRenamed("source", "target"), ["target"], "left")
-            state = reached.groupBy("source").agg(wins + won, *others).toDF(*state.columns)
-        yield (state := keep(state))
+    with stored_adjacency(steps, "target") as stored:
+        while True:
+            for _ in range(STEPS_PER_CHECK):
+                reached = stored.join(state.withColumnRenamed("source", "target"), "left")
+                state = reached.groupBy("source").agg(wins + won, *others).toDF(*state.columns)
+            yield (state := keep(state))
 
 
 def _as_ends(states: DataFrame, chance: Column) -> DataFrame:
@@ -116,17 +119,18 @@ def _iterated(core: DataFrame, tolerance: float, patience: int, keep: Keep) -> D
     won, going, proportion = F.col("won"), F.col("going"), F.try_divide("just_won", "just_ended")
     hopeful, were_hopeful = won > 0, None
     extremes = list(map(F.zeroifnull, (F.min(proportion), F.max(proportion), F.max(F.try_divide(going, won)))))
-    for check, state in enumerate(_walks(core, keep), 1):
-        states, are_hopeful, low, high, leverage = state.agg(F.count("*"), F.count_if(hopeful), *extremes).first()
-        if are_hopeful == states and (high - low) * leverage <= tolerance * (1 + low * leverage):
-            return _as_ends(state, won + going * (low + high) / 2)
-        if were_hopeful == are_hopeful < states:
-            lost = _as_ends(state.where(~hopeful), F.lit(0.0))
-            others = keep(_through(lookup_join(core, lost.select("source"), ["source"], "left_anti"), lost))
-            return lost.union(_iterated(others, tolerance, patience, keep))
-        if check == patience and _paths_of_two(core) <= DOUBLED_PATHS:
-            return _iterated(keep(_through(core, _shares(core, 1))), tolerance, 1 + (are_hopeful < states), keep)
-        were_hopeful = are_hopeful
+    with closing(_walks(core, keep)) as walks:
+        for check, state in enumerate(walks, 1):
+            states, are_hopeful, low, high, leverage = state.agg(F.count("*"), F.count_if(hopeful), *extremes).first()
+            if are_hopeful == states and (high - low) * leverage <= tolerance * (1 + low * leverage):
+                return _as_ends(state, won + going * (low + high) / 2)
+            if were_hopeful == are_hopeful < states:
+                lost = _as_ends(state.where(~hopeful), F.lit(0.0))
+                others = keep(_through(lookup_join(core, lost.select("source"), ["source"], "left_anti"), lost))
+                return lost.union(_iterated(others, tolerance, patience, keep))
+            if check == patience and _paths_of_two(core) <= DOUBLED_PATHS:
+                return _iterated(keep(_through(core, _shares(core, 1))), tolerance, 1 + (are_hopeful < states), keep)
+            were_hopeful = are_hopeful
 
 
 def success_chances(moves: DataFrame, tolerance: float = 1e-3) -> DataFrame:

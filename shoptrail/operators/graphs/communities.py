@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
+from shoptrail.operators.graphs.adjacency import Adjacency, stored_adjacency
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import Keep, materialize, scratch_tables
 
@@ -24,7 +25,7 @@ def _relabel(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     return lookup_join(rows, communities, [column]).withColumn(column, F.col("_community")).drop("_community")
 
 
-def _sweep(links: DataFrame, members: DataFrame, total_weight: float, only_upwards: bool) -> DataFrame:
+def _sweep(links: Adjacency, members: DataFrame, total_weight: float, only_upwards: bool) -> DataFrame:
     """Moves all nodes at once. Allowing only moves to larger communities keeps pairs from trading places.
 
     ``gain`` sums to the modularity before the moves, less that of every node alone.
@@ -36,7 +37,7 @@ def _sweep(links: DataFrame, members: DataFrame, total_weight: float, only_upwar
     choice, attraction = F.struct(volume, "community"), F.col("weight") - expected_weight
     moves = F.greatest("best", "own") if only_upwards else F.col("best")
     return (
-        lookup_join(links, neighbours, ["target"])
+        links.join(neighbours)
         .groupBy("source", "degree", "community", "volume")
         .agg(*sums("weight"), F.bool_or(F.col("source") == F.col("target")).alias("stays"))
         .groupBy(F.col("source").alias("node"), "degree")
@@ -54,19 +55,20 @@ def _group_nodes(edges: DataFrame, min_gain: float, keep: Keep) -> tuple[DataFra
     degrees = keep(edges.groupBy("source").agg(F.sum("weight").alias("degree")))
     (total_weight,) = degrees.agg(F.sum("degree")).first()
     loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
-    links = keep(lookup_join(edges.where(F.col("source") != F.col("target")), degrees, ["source"]).unionByName(loops))
+    links = lookup_join(edges.where(F.col("source") != F.col("target")), degrees, ["source"]).unionByName(loops)
 
     members = degrees.select(F.col("source").alias("node"), "degree", F.col("source").alias("community"))
     best, best_gain = members, 0.0
-    for sweep in itertools.count():
-        moved = keep(_sweep(links, members, total_weight, only_upwards=sweep % 2 == 0))
-        gain = moved.agg(F.sum("gain")).first()[0] or 0.0
-        settled = sweep > 0 and gain < best_gain + min_gain
-        if gain > best_gain:
-            best, best_gain = members, gain
-        if settled:
-            return best, best_gain
-        members = moved
+    with stored_adjacency(links, "target") as stored:
+        for sweep in itertools.count():
+            moved = keep(_sweep(stored, members, total_weight, only_upwards=sweep % 2 == 0))
+            gain = moved.agg(F.sum("gain")).first()[0] or 0.0
+            settled = sweep > 0 and gain < best_gain + min_gain
+            if gain > best_gain:
+                best, best_gain = members, gain
+            if settled:
+                return best, best_gain
+            members = moved
 
 
 def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:

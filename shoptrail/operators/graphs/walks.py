@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import sums
+from shoptrail.operators.graphs.adjacency import Adjacency, stored_adjacency
 from shoptrail.operators.joins import lookup_join
 from shoptrail.storage.scratch import materialize, scratch_tables
 
@@ -28,7 +29,7 @@ def with_loops(links: DataFrame, nodes: DataFrame, share: float) -> DataFrame:
     return links.select(loops.columns).union(loops)
 
 
-def _push(links: DataFrame, active: DataFrame, damping: float, threshold: float) -> DataFrame:
+def _push(links: Adjacency, active: DataFrame, damping: float, threshold: float) -> DataFrame:
     """Several steps that each add ``pending`` amounts above the threshold to the ``score`` and pass them on."""
     pending, is_loop = F.col("pending"), F.col("source") == F.col("target")
     pushed = F.when(F.abs(pending) > threshold, pending).otherwise(0)
@@ -38,7 +39,7 @@ def _push(links: DataFrame, active: DataFrame, damping: float, threshold: float)
         F.sum(F.when(is_loop, pending - pushed).otherwise(pushed * damping * F.col("share"))).alias("pending"),
     )
     for _ in range(STEPS_PER_CHECK):
-        sent = lookup_join(links, active.withColumnRenamed("node", "source"), ["source"]).where(carries_something)
+        sent = links.join(active.withColumnRenamed("node", "source")).where(carries_something)
         active = sent.groupBy(F.col("target").alias("node")).agg(*received)
     return active
 
@@ -52,8 +53,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     so later steps only involve the few nodes that do.
     """
     score, pending = F.col("score"), F.col("pending")
-    with scratch_tables(nodes.sparkSession) as keep:
-        links = keep(with_loops(with_shares(edges), nodes, 0.0))
+    with (
+        scratch_tables(nodes.sparkSession) as keep,
+        stored_adjacency(with_loops(with_shares(edges), nodes, 0.0), "source") as links,
+    ):
         jump = 1.0
         state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(jump).alias("pending"))
         for check in itertools.count():

@@ -6,7 +6,7 @@ they outlive a lost executor, take no memory from the jobs, and keep the plans t
 
 import logging
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +65,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
             return _write_and_read(rows, folder, spark)
 
         yield keep
+
+
+@contextmanager
+def bucketed_table(rows: DataFrame, keys: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """A scratch table, with one file per bucket, that joins on ``keys`` without a shuffle. It ends with the block.
+
+    Spark keeps a table's bucketing in the catalog, so it is listed in the current database meanwhile.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "shoptrail-scratch")
+    name = folder.name.replace("-", "_")
+    with ExitStack() as cleanup:
+        cleanup.callback(folder.remove)
+        cleanup.callback(spark.sql, f"DROP TABLE IF EXISTS {name}")
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, format="parquet", path=folder.uri())
+        yield spark.table(name)
