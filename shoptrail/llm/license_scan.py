@@ -5,14 +5,15 @@
    votes on one diagonal, and each word that is added or left out moves the later votes to the next.
 3. A diagonal with more votes than its neighbours takes in theirs. An edit destroys at most k of a template's k-grams,
    which gives the fewest votes that a match can have (Ukkonen, 1992).
-4. The spans with enough votes are verified: their words, not hashes, are compared with the template by edit distance.
+4. The spans with enough votes are verified: their words, not hashes, are compared with the template by edit distance,
+   which is exact for the best range of words around the diagonal.
 
 The texts are scanned twice. Only votes, and the words of texts that have a span to verify, are shuffled for the search.
 A *word* is a run of ASCII letters and digits and of any characters beyond ASCII, with A-Z in lower case.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ GRAM_WORDS = 3
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _ROW = ("doc_id", "content_key")
-_END_SLACK = 2
 
-# The code points from here on stand for the words of a template.
+# The code points from here on stand for the words of a template, and the padding for no word at all.
 _FIRST_SYMBOL = 0x10000
+_PADDING = "#"
 
 
 def _text() -> Column:
@@ -65,30 +66,17 @@ def _prepared(templates: DataFrame, gram_words: int) -> DataFrame:
 
 
 def _merged_diagonals(hits: DataFrame) -> DataFrame:
-    """The leading diagonals that have enough votes together with their neighbours.
-
-    The first and the last of those votes lie on the diagonals ``head`` and ``tail``.
-    """
-    position, diagonal, votes = F.col("position"), F.col("diagonal"), F.col("votes")
-    offset = (position - F.col("template_position")).alias("diagonal")
-    diagonals = hits.groupBy(*_ROW, "template_id", "length", "edits", "gram_size", offset).agg(
-        F.count("*").alias("votes"), F.min(position).alias("first"), F.max(position).alias("last")
-    )
+    """The leading diagonals that have enough votes together with their neighbours."""
+    diagonal, votes = F.col("diagonal"), F.col("count")
+    offset = (F.col("position") - F.col("template_position")).alias("diagonal")
+    diagonals = hits.groupBy(*_ROW, "template_id", "length", "edits", "gram_size", offset).count()
     # The bounds of a frame are constants, so diagonals are measured in units of just over the allowed edits.
     near = Window.partitionBy(*_ROW, "template_id").orderBy(diagonal / (F.col("edits") + 0.5)).rangeBetween(-1, 1)
     strength = F.struct(votes, (-diagonal).alias("earliness"))
-    merged = diagonals.withColumns(
-        {
-            "leads": F.max(strength).over(near) == strength,
-            "all_votes": F.sum(votes).over(near),
-            "earliest": F.min(F.struct("first", -votes, diagonal)).over(near),
-            "latest": F.max(F.struct("last", votes, diagonal)).over(near),
-        }
-    )
+    leads, all_votes = F.max(strength).over(near) == strength, F.sum(votes).over(near)
     needed = F.col("length") + 1 - F.col("gram_size") * (F.col("edits") + 1)
-    outermost = F.col("earliest.diagonal").alias("head"), F.col("latest.diagonal").alias("tail")
-    elected = merged.where(F.col("leads") & (F.col("all_votes") >= needed))
-    return elected.select(*_ROW, "template_id", diagonal, *outermost)
+    elected = diagonals.withColumn("elected", leads & (all_votes >= needed)).where("elected")
+    return elected.select(*_ROW, "template_id", diagonal)
 
 
 def _spelled(words: Column, template: Column) -> Column:
@@ -104,32 +92,43 @@ def _with_excerpt(span: Column) -> Column:
     return span.withField("offset", offset).withField("excerpt", _spelled(words, span["template_words"]))
 
 
-def _verified(spans: DataFrame) -> DataFrame:
-    """The ``match`` of each span that differs from its template in few enough words.
+def _spare_words() -> Column:
+    """The most words that an excerpt can have beside a match."""
+    return 3 * F.col("edits")
+
+
+def _fewest_edits(excerpt: Column) -> Column:
+    """The edit distance between the ``spelled`` template and the range of an excerpt that is nearest to it.
 
-    Each end of the template is tried on the leading diagonal and around that of the vote nearest to it, since the
-    outermost words may have moved without leaving a vote. Of equally good ranges the shortest is taken.
+    Padding costs one edit per character whether it replaces a word or is left out. So a padded template passes over
+    the words before and after that range at a fixed price.
     """
-    diagonal, length, edits, offset = map(F.col, ("diagonal", "length", "edits", "offset"))
+    padding = F.repeat(F.lit(_PADDING), _spare_words())
+    return F.levenshtein(F.concat(padding, "spelled", padding), excerpt) - 2 * _spare_words()
 
-    def places(voted: str, shift: Column | int) -> Column:
-        diagonals = F.array_append(F.sequence(F.col(voted) - _END_SLACK, F.col(voted) + _END_SLACK), diagonal)
-        last = F.length("excerpt")
-        inside = F.transform(diagonals, lambda at: F.least(F.greatest(at + shift - offset, F.lit(0)), last))
-        return F.array_distinct(inside)
 
-    def compared(start: Column, end: Column) -> Column:
-        distance = F.levenshtein(F.substr("excerpt", start + 1, end - start), "spelled")
-        first_word = (offset + start).cast("long").alias("start")
-        return F.struct(distance.alias("edits"), (end - start).alias("words"), first_word)
+def _longest_cut(remainder: Callable[[Column], Column]) -> Column:
+    """By bisection, the most words that can be cut off with a ``remainder`` that still has the same ``distance``."""
 
-    starts, ends = places("head", 0), places("tail", length)
-    tried = F.transform(starts, lambda start: F.transform(ends, lambda end: compared(start, end)))
-    best = F.col("best")
-    end, similarity = (best["start"] + best["words"]).alias("end"), (1 - best["edits"] / length).alias("similarity")
-    match = F.struct(best["start"].alias("start"), end, "template_id", "label", similarity).alias("match")
-    judged = spans.withColumn("best", computed_once(F.array_min(F.flatten(tried))))
-    return judged.where(best["edits"] <= edits).select("row", match, (edits > 0).alias("editable"))
+    def extended(cut: Column, bit: Column) -> Column:
+        longer = cut + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(_fewest_edits(remainder(longer)) == F.col("distance"), longer).otherwise(cut)
+
+    return F.aggregate(F.sequence(F.log2(_spare_words() + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extended)
+
+
+def _verified(spans: DataFrame) -> DataFrame:
+    """The ``match`` of each span that differs from its template in few enough words.
+
+    Of equally good ranges, the shortest of those that end first is taken.
+    """
+    distance, edits, end, size = F.col("distance"), F.col("edits"), F.col("end"), F.length("excerpt")
+    close = spans.withColumn("distance", computed_once(_fewest_edits(F.col("excerpt")))).where(distance <= edits)
+    ended = close.withColumn("end", computed_once(size - _longest_cut(lambda cut: F.left("excerpt", size - cut))))
+    start = _longest_cut(lambda cut: F.substr("excerpt", cut + 1, end - cut))
+    in_text = ((F.col("offset") + place).cast("long").alias(name) for name, place in (("start", start), ("end", end)))
+    match = F.struct(*in_text, "template_id", "label", (1 - distance / F.col("length")).alias("similarity"))
+    return ended.select("row", match.alias("match"), (edits > 0).alias("editable"))
 
 
 def _best_readings(matches: DataFrame) -> DataFrame:
@@ -149,8 +148,8 @@ def _best_readings(matches: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     """Gives each row its ``doc_id``, ``n_words`` and ``matches``, in order of their start and then of their end.
 
-    ``templates`` has a unique ``template_id``, a ``label``, a ``text`` and a ``min_similarity`` from 0.5 to 1, which
-    null stands for. A match says that the words ``start`` to ``end`` (from 0, end exclusive) hold that template. Its
+    ``templates`` has a unique ``template_id``, a ``label``, a ``text`` and a ``min_similarity`` from 0.5 to 1, with
+    null as 1. A match says that the words ``start`` to ``end`` (from 0, end exclusive) hold that template. Its
     ``similarity`` is 1 less the words replaced, added or left out, as a share of the template's. A template that must
     stand verbatim is matched at every place, overlapping ones included. Of templates that may be edited, only those
     that fit a span best are matched there, ties included.

@@ -35,9 +35,9 @@ def templates_of(spark, given):
 
 def fewest_edits(template, words):
     """The least edit distance between the template and any run of the words."""
-    row, steps = np.zeros(len(words) + 1, int), np.arange(len(words) + 1)
+    row, steps, words = np.zeros(len(words) + 1, int), np.arange(len(words) + 1), np.array(words)
     for number, word in enumerate(template, 1):
-        entered = np.append(number, np.minimum(row[:-1] + (np.array(words) != word), row[1:] + 1))
+        entered = np.append(number, np.minimum(row[:-1] + (words != word), row[1:] + 1))
         row = np.minimum.accumulate(entered - steps) + steps
     return row.min()
 
@@ -71,12 +71,27 @@ def test_edited_copies_are_those_of_an_exhaustive_search(spark):
         for number, template in enumerate(templates)
     }
     expected = {pair for pair, similarity in best.items() if similarity >= 0.8}
-    assert set(found) <= expected and len(found) >= 0.98 * len(expected) and 100 < len(expected) < len(given)
-    assert all(0.8 <= similarity <= best[pair] for pair, similarity in found.items())
-    assert np.mean([similarity == best[pair] for pair, similarity in found.items()]) > 0.9
+    assert found == {pair: best[pair] for pair in expected} and 100 < len(expected) < len(given)
+    for at, matches in scanned:
+        for match in matches:
+            template, span = templates[match["template_id"]], given[at][match["start"] : match["end"]]
+            edits = fewest_edits(template, given[at])
+            assert fewest_edits(template, span) == edits
+            assert fewest_edits(template, span[1:]) > edits and fewest_edits(template, span[:-1]) > edits
     assert all(len(matches) <= 1 for _, matches in scanned)
 
 
+def test_a_whole_license_text_is_found_although_its_ends_have_moved_without_a_vote(spark):
+    template = prose(1, 2000)
+    opening = [*template[:2], "new", *template[2:4], "new", *template[4:6], "new", *template[6:8], "new"]
+    copy = [*opening, *edited(template[8:-20], 1, 150), *template[-20:]]
+    words = [*prose(2, 700), *copy, *prose(3, 700)]
+    wanted = templates_of(spark, [(7, "x", text(template), 0.8)])
+    ((_, _, (match,)),) = rows(scan_licenses(corpus(spark, [(1, text(words))]), wanted))
+    assert (match["start"], match["end"]) == (700, 700 + len(copy))
+    assert match["similarity"] == 1 - fewest_edits(template, words) / 2000
+
+
 def test_copies_of_a_repetitive_template_that_follow_each_other_stay_apart(spark):
     refrain = prose(1, 4)
     template = [word for number, gap in enumerate([7, 11, 13, 9]) for word in (*prose(10 + number, gap), *refrain)]
