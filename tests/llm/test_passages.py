@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,12 +15,17 @@ from shoptrail.llm import seeding
 from shoptrail.llm.corpus import read_documents
 from shoptrail.llm.kernels.arrays import scramble
 from shoptrail.llm.kernels.chaining import ANCHOR_WORDS, Anchor, chain_scores
-from shoptrail.llm.kernels.seeds import minimizers
+from shoptrail.llm.kernels.seeds import long_seeds, minimizers
+from shoptrail.llm.kernels.words import split_words
 from shoptrail.llm.passages import remove_passages, repeated_passages
 from shoptrail.llm.queries import chained_passages
+from shoptrail.llm.regions import clusters, excerpts
+from shoptrail.operators import joins
+from shoptrail.sources.tables import small_frame
 from shoptrail.storage.scratch import materialize
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, edited, prose, text, words_of
 from tests.support.compare import rows
+from tests.support.plans import physical_plan
 
 SHARED, OTHER = prose(1, 120), prose(2, 60)
 
@@ -202,3 +209,50 @@ def test_nothing_repeats_in_nothing(spark, given_rows):
     docs = corpus(spark, given_rows)
     passages = repeated_passages(docs)
     assert rows(passages) == [] and rows(remove_passages(docs, passages)) == rows(docs)
+
+
+def test_the_seed_filter_grows_with_its_seeds(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "FEWEST_SLOTS", 1 << 14)
+    table = spark.range(500_000).select(F.xxhash64("id").alias("seed"))
+    known, others = table.toArrow()["seed"].to_numpy(), np.random.default_rng(0).integers(2**48, size=100_000)
+    seed_filter = seeding._SeedFilter(table)
+    assert len(seed_filter.passing(known)) == len(known)
+    assert len(seed_filter.passing(others)) < 0.05 * len(others)
+
+
+def test_more_long_seeds_than_a_filter_holds_are_each_matched_once(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "MOST_SLOTS", 1 << 14)
+    monkeypatch.setattr(seeding, "SEEDS_PER_SLOT", 1)
+    whole = " ".join(f"w{number}" for number in range(20_000))
+    words = split_words(pa.array([whole]))
+    _, windows = next(long_seeds(words.hashes().astype("<u4"), words.bounds, 50))
+    seeds = [(2, *placed) for placed in enumerate(windows.tolist())]
+    sought = small_frame(spark, seeds, "number long, position int, seed long")
+    texts = small_frame(spark, [(1, whole), (2, whole)], "number long, text string")
+    matches = seeding.match_long_seeds(texts, sought, 50, materialize)
+    assert rows(matches, "position", "holder", "held_at") == [(at, 1, at) for at in range(20_000 - 49)]
+
+
+def test_no_text_is_shuffled_however_many_are_asked_for(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = materialize(corpus(spark, enumerate([text(SHARED)] * 3)).withColumn("number", F.col("doc_id")))
+    matches = small_frame(spark, [(1, 5, 5, 0)], "number long, position int, held_at int, holder long")
+    of_few = excerpts(clusters(matches, 3, 64, 16), texts, 3, 64, materialize)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    of_many = excerpts(clusters(matches, 3, 64, 16), texts, 3, 64, materialize)
+    shuffles = [block for block in physical_plan(of_many).split("\n\n") if "hashpartitioning" in block]
+    assert shuffles and not any("text#" in block for block in shuffles)
+    assert rows(of_many, "holder", "words") == rows(of_few, "holder", "words") != []
+
+
+def test_the_search_leaves_no_shuffle_files_behind(spark):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    docs = corpus(spark, [(number, text(SHARED)) for number in range(2)])
+    earlier = shuffle_files()
+    passages = repeated_passages(docs)
+    assert passages.select("doc_id", "source_doc_id").collect() == [(1, 0)]
+    assert shuffle_files() <= earlier
