@@ -18,6 +18,7 @@ from shoptrail.operators.paths import browsed_together
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sessions import timed_actions
 from shoptrail.operators.skew import Lane, SessionLanes
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.files import replace_table
@@ -111,7 +112,7 @@ def predict_next_product(
     """
     log = read_log(spark, source).where(F.isnotnull("click_product_id"))
     folder, lanes = f"{output_folder(spark, output)}/next_product_model", SessionLanes(log)
-    with scratch_tables(spark) as keep:
+    with small_tasks(log), scratch_tables(spark) as keep:
         clicks = keep(lanes.run(log, _clicks_with_successors))
         learned = learn_successors(clicks, cutoff, size)._asdict()
         model = NextProductModel(*(replace_table(table, f"{folder}/{name}") for name, table in learned.items()))
