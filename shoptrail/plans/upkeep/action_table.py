@@ -113,7 +113,7 @@ class ActionTable:
         """
         self.finish_rewrites()
         with scratch_tables(self._spark) as keep:
-            own_rows = by_owner(self.actions(), erased_owners(accounts), "left_semi")
+            own_rows = by_owner(self.actions(), keep(erased_owners(accounts)), "left_semi")
             self._note(_ERASED_SESSIONS, own_rows)
             owners = keep(erased_owners(accounts, self._read(_ERASED_SESSIONS)))
             for table in (self.active, self.archive):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import log_date
 from shoptrail.functions.logic import sums
 from shoptrail.operators.accounts import closed_accounts
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import fits_broadcast, lookup_join
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import LOG_DATE, read_log, read_user_changes
 from shoptrail.storage.files import Location, empty_frame
@@ -32,10 +33,21 @@ def erased_owners(accounts: DataFrame, sessions: DataFrame | None = None) -> Dat
     return (owners if sessions is None else owners.union(sessions.select(_owner("session")))).distinct()
 
 
+def signed_out_of(log: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows of some sessions that have no user. Only the few sessions with such rows own any."""
+    return lookup_join(log.where(F.isnull("user_id")), sessions.select("session_id"), ["session_id"], "left_semi")
+
+
 def by_owner(log: DataFrame, owners: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with :func:`erased_owners`. A row belongs to its user, or else to its session."""
+    """A semi or anti join with stored :func:`erased_owners`. A row belongs to its user, or else to its session.
+
+    The rows stay where they are if the owners can be broadcast. Otherwise they are gathered by ``log_date`` again
+    after the join, so that not every task writes a file for every day.
+    """
     owned = log.withColumn("owner", F.coalesce(_owner("user"), _owner("session")))
-    return lookup_join(owned, owners, ["owner"], how).drop("owner")
+    if fits_broadcast(owners):
+        return owned.join(F.broadcast(owners), "owner", how).drop("owner")
+    return lookup_join(owned, owners, ["owner"], how).drop("owner").hint("rebalance", LOG_DATE)
 
 
 def _erasure_report(tally: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -53,17 +65,17 @@ def erase_closed_accounts(spark: SparkSession, source: str, output: str | None =
     """Writes a copy of the log without closed accounts and reports what was removed per logged day.
 
     The copy goes to ``<output>/without_closed_accounts``, stored by day, and replaces an earlier one, so the job
-    can be repeated. It refuses to replace the log that it reads. Three columns of that are read twice, the rest once.
+    can be repeated. It refuses to replace the log that it reads. Only three columns of that are read more than once.
     """
     log = read_log(spark, source)
     folder = f"{output_folder(spark, output)}/{CLEANED_FOLDER}"
     copy = Location(spark, f"{folder}/{LOG}.parquet")
     if copy.holds_any(log.inputFiles()):
         raise ValueError(f"The cleaned log would replace its own input in {copy.path}")
-    with scratch_tables(spark) as keep:
+    with small_tasks(log), scratch_tables(spark) as keep:
         tally = keep(_tally(log, closed_accounts(read_user_changes(spark, source))))
-        cleaned = by_owner(log, erased_owners(tally, tally), "left_anti")
-        by_day = cleaned.withColumn(LOG_DATE, log_date()).write.partitionBy(LOG_DATE)
+        owners = keep(erased_owners(tally, signed_out_of(log, tally)))
+        by_day = by_owner(log.withColumn(LOG_DATE, log_date()), owners, "left_anti").write.partitionBy(LOG_DATE)
         by_day.mode("overwrite").option("partitionOverwriteMode", "static").parquet(copy.path)
         if not any(name.startswith(LOG_DATE) for name in copy.names()):
             # Without any partition, readers need a file that tells them the columns.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shoptrail.operators import joins
 from shoptrail.plans.tasks import single
 from shoptrail.plans.tasks.analysis import Analysis
 from shoptrail.plans.upkeep.accounts import UserTable, user_profile_history
@@ -173,3 +174,9 @@ def test_erasure_spares_other_users_and_finds_nothing_the_second_time(spark, sho
     assert rows(erase_closed_accounts(spark, cleaned, f"{output}/again"), "rows_removed") == [(0,), (0,)]
     with pytest.raises(ValueError, match="its own input"):
         erase_closed_accounts(spark, cleaned, output)
+
+
+def test_more_closed_accounts_than_a_broadcast_holds_are_erased_alike(spark, odd_shop, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_matches_definition(erase_closed_accounts(spark, odd_shop), odd_shop, "erase_closed_accounts")
