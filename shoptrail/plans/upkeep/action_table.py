@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType
 
 from shoptrail.functions.actions import log_date
 from shoptrail.functions.clock import HOUR, slot_number
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.plans.upkeep.day_files import FILE_BYTES, DayFiles, days_of, on_days
 from shoptrail.plans.upkeep.erasure import by_owner, erased_owners
 from shoptrail.schemas import LONG, TEXT, TIME, schema_of
@@ -28,6 +29,17 @@ _SCHEMAS = {
 
 _ROWS_PER_TASK = 2_000_000
 
+# Rows are written as they come if that makes no more files than so many for each task and each day.
+_SCATTER = 3
+
+
+def _by_day(actions: DataFrame) -> DataFrame:
+    """Gathers the rows of each day by a shuffle, unless each task holds only a few days as it is."""
+    dates = actions.select(F.spark_partition_id().alias("task"), "date").distinct()
+    pieces = dates.select("task", log_date().alias(LOG_DATE)).distinct()
+    files, tasks, days = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(LOG_DATE)).first()
+    return actions if files <= _SCATTER * (tasks + days) else actions.hint("rebalance", LOG_DATE)
+
 
 def _by_hour(actions: DataFrame) -> DataFrame:
     """Gives each hour of arrival tasks of its own, and so files of its own."""
@@ -79,7 +91,8 @@ class ActionTable:
         else:
             self._load_begun.publish_text("")
         rows = log.withColumns({"message_id": F.lit(None), "received_at": F.lit(None), LOG_DATE: log_date()})
-        self.active.append(rows.hint("rebalance", LOG_DATE))
+        with small_tasks(rows):
+            self.active.append(_by_day(rows))
         if feed is not None:
             self.add_feed(feed, by_hour=True)
         self._load_done.publish_text("")

@@ -6,22 +6,26 @@ again.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.storage.files import Location, OwnFolder
+from shoptrail.storage.files import Location, OwnFolder, empty_frame
 
 _READY, _INSTALLED = "ready.json", "installed"
 
 
 class Rewriter:
-    """Keeps its copies in ``folder``. ``install`` writes them to the table and must be safe to repeat."""
+    """Keeps its copies in ``folder``, partitioned by the columns ``partitions``.
 
-    def __init__(self, spark: SparkSession, folder: str, install: Callable[..., None]):
+    ``install`` writes them to the table and must be safe to repeat.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, install: Callable[..., None], partitions: Sequence[str] = ()):
         self._spark = spark
         self._folder = Location(spark, folder)
         self._install = install
+        self._partitions = partitions
 
     def run(self, **arguments: object) -> None:
         """Calls ``install`` with these arguments, of which DataFrames are replaced by their copies."""
@@ -29,7 +33,7 @@ class Rewriter:
         copy = OwnFolder(self._spark, self._folder.path, "copy")
         try:
             for name, rows in frames.items():
-                rows.write.parquet(f"{copy.path}/{name}")
+                self._write(rows, copy / name)
         except Exception:
             copy.remove()
             raise
@@ -48,6 +52,12 @@ class Rewriter:
         for copy in self.unfinished():
             self._install_from(copy)
 
+    def _write(self, rows: DataFrame, target: Location) -> None:
+        rows.write.parquet(target.path, partitionBy=list(self._partitions) or None)
+        if self._partitions and not target.matching("*=*"):
+            # Without any partition, readers need a file that tells them the columns.
+            empty_frame(self._spark, rows.schema).write.mode("append").parquet(target.path)
+
     def _install_from(self, copy: Location) -> None:
         frames, values = json.loads((copy / _READY).read_text())
         self._install(**{name: self._spark.read.parquet(f"{copy.path}/{name}") for name in frames}, **values)

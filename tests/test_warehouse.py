@@ -5,6 +5,7 @@ from datetime import date
 from math import ceil
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.plans.tasks.filters import actions_in_date_range
 from shoptrail.plans.upkeep.action_table import ActionTable
@@ -95,3 +96,29 @@ def test_a_stopped_compaction_is_completed_and_leaves_compact_days_alone(spark,
     assert rows(read_log(spark, table.active.source)) == rows(frame(spark, LOG, recent))
     assert rows(read_log(spark, table.archive.source)) == rows(frame(spark, LOG, old))
     assert compact_day.exists() and len(table.actions().inputFiles()) == 3
+
+
+def test_a_log_in_order_of_days_is_loaded_and_merged_without_a_shuffle(spark, shop, output, monkeypatch):
+    source, plans, write = shop(), [], DataFrameWriter.parquet
+    for number in range(6):
+        add_file(source, LOG, [action(f"s{number}", number // 3 * DAY)] * 2)
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    table = ActionTable(spark, output)
+    table.load(read_log(spark, source))
+    table.active.append(table.active.read())
+    table.compact()
+    assert len(plans) == 4 and not any(re.search(r"\bExchange", plan) for plan in plans)
+    assert [files for files, _ in table.active.sizes().values()] == [1, 1]
+    assert rows(table.active.log()) == sorted(rows(read_log(spark, source)) * 2, key=lambda row: row[:3])
+
+
+def test_a_log_in_no_order_is_still_loaded_into_few_files(spark, output):
+    log = frame(spark, LOG, [action(f"s{number}", day * DAY) for number in range(40) for day in range(20)])
+    table = ActionTable(spark, output)
+    table.load(log.repartition(8, "session_id"))
+    assert [files for files, _ in table.active.sizes().values()] == [1] * 20
