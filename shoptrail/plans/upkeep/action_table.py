@@ -12,7 +12,7 @@ from shoptrail.functions.actions import log_date
 from shoptrail.functions.clock import HOUR, slot_number
 from shoptrail.operators.task_size import small_tasks
 from shoptrail.plans.upkeep.day_files import FILE_BYTES, DayFiles, days_of, on_days
-from shoptrail.plans.upkeep.erasure import by_owner, erased_owners
+from shoptrail.plans.upkeep.erasure import by_owner, erased_owners, signed_out_of
 from shoptrail.schemas import LONG, TEXT, TIME, schema_of
 from shoptrail.sources.feed import is_accepted, parse_lines, received_date
 from shoptrail.sources.tables import LOG_DATE, small_frame
@@ -125,10 +125,11 @@ class ActionTable:
         erasure finds the rows that such a session sends later.
         """
         self.finish_rewrites()
-        with scratch_tables(self._spark) as keep:
-            own_rows = by_owner(self.actions(), keep(erased_owners(accounts)), "left_semi")
+        actions = self.actions()
+        with small_tasks(actions), scratch_tables(self._spark) as keep:
+            own_rows = by_owner(actions, keep(erased_owners(accounts)), "left_semi")
             self._note(_ERASED_SESSIONS, own_rows)
-            owners = keep(erased_owners(accounts, self._read(_ERASED_SESSIONS)))
+            owners = keep(erased_owners(accounts, signed_out_of(actions, self._read(_ERASED_SESSIONS))))
             for table in (self.active, self.archive):
                 erased = keep(by_owner(table.read(), owners, "left_semi").select(LOG_DATE, "message_id").distinct())
                 if days := days_of(erased):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.logic import sums
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.selection import Selection
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.plans.tasks.analysis import store_results
 from shoptrail.plans.tasks.single import summarise_results
 from shoptrail.plans.upkeep.accounts import UserTable
@@ -51,8 +52,9 @@ def run_nightly_cycle(
     actions.compact(file_bytes=file_bytes)
 
     log = actions.active.log().union(actions.archive.log())
-    for batch in task_batches(tasks):
-        store_results(log, users.read(), batch, results)
+    with small_tasks(log):
+        for batch in task_batches(tasks):
+            store_results(log, users.read(), batch, results)
 
     stored = {name: table.read() for name, table in results.items()}
     top_detail = lookup_join(stored[SESSION_DETAIL], stored[TOP_SESSIONS], ["task_id", "session_id"], "left_semi")

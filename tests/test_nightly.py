@@ -1,8 +1,11 @@
 """A night's warehouse work, against the task definitions over tables that plain SQL has brought up to date."""
 
+import re
+
 import pytest
 
 from shoptrail.definitions import sql_definition
+from shoptrail.operators import joins
 from shoptrail.plans.upkeep.action_table import ActionTable
 from shoptrail.plans.upkeep.day_files import DayFiles
 from shoptrail.plans.upkeep.nightly import run_nightly_cycle
@@ -10,7 +13,9 @@ from shoptrail.schemas import FEED, INPUT_SCHEMAS, LOG, SESSION_DETAIL, TASKS, U
 from shoptrail.sources.tables import read_log, small_frame
 from shoptrail.storage.files import Location
 from shoptrail.storage.results import TaskTable
+from shoptrail.storage.rewrites import Rewriter
 from tests.support.compare import defined, rows, sql
+from tests.support.plans import physical_plan
 from tests.support.results import stopped_at, stored_results
 from tests.support.shop import DAY, action, frame, message
 
@@ -73,3 +78,31 @@ def test_erased_rows_are_not_loaded_again_and_their_session_stays_erased(spark,
     table.add_feed(frame(spark, FEED, [message(3, action("shared", 2 * DAY, user_id=None))]))
     table.erase(closed)
     assert rows(table.active.log()) == rows(frame(spark, LOG, kept))
+
+
+@pytest.mark.parametrize(("broadcast_rows", "shuffled"), [(2, False), (0, True)])
+def test_the_many_sessions_of_a_closed_account_do_not_make_the_erasure_shuffle_the_table(
+    spark, output, configure, monkeypatch, broadcast_rows, shuffled
+):
+    kept, plans, run = [action("other", user_id=None), action("s0", user_id=2)], [], Rewriter.run
+    erased = [action("s0", user_id=None), *(action(f"s{number}") for number in range(20))]
+
+    def noting_plan(rewriter, **arguments):
+        plans.append(physical_plan(arguments["rows"]))
+        run(rewriter, **arguments)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(Rewriter, "run", noting_plan)
+    table = ActionTable(spark, output)
+    table.load(frame(spark, LOG, kept + erased))
+    table.erase(small_frame(spark, [(1,)], "user_id long"))
+    assert [bool(re.search(r"\bExchange", plan)) for plan in plans] == [shuffled]
+    assert rows(table.active.log()) == rows(frame(spark, LOG, kept))
+
+
+def test_an_erasure_may_leave_no_row(spark, output):
+    table = ActionTable(spark, output)
+    table.load(frame(spark, LOG, [action("a"), action("a", date=None)]))
+    table.erase(small_frame(spark, [(1,)], "user_id long"))
+    assert rows(table.actions()) == []
