@@ -5,14 +5,17 @@ self-join of the users' histories and applied by a join, so it covers any number
 """
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import midnight
-from shoptrail.operators.joins import join_in_tiles, lookup_join
+from shoptrail.operators.joins import fits_broadcast, join_in_tiles, lookup_join
 from shoptrail.operators.ranking import rank_all, top_per_group
 from shoptrail.operators.sessions import timed_actions
+from shoptrail.operators.skew import shuffle_partitions
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.plans.models import DEFAULT_CUTOFF
 from shoptrail.sources.tables import read_log
 from shoptrail.storage.files import replace_table
@@ -24,6 +27,9 @@ _UNIT = 1 << 24
 # What a category says is discounted as if it had this many times the mean evidence more, all of it silent.
 SHRINKAGE = 1.0
 
+# A task scores the users of about so many rows of history, each of which votes for all its category's neighbours.
+_HISTORY_PER_TASK = 100_000
+
 
 def click_history(log: DataFrame, cutoff: date) -> DataFrame:
     """Each user's ``interest`` in each category that they clicked before the cutoff."""
@@ -60,22 +66,37 @@ def learn_weights(history: DataFrame, neighbours: int) -> DataFrame:
 
 
 def best_unseen(history: DataFrame, weights: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
-    """Each user's ``size`` unclicked categories of highest ``score``; ties and gaps go to the most popular ones."""
-    votes = lookup_join(history, weights, ["category_id"]).select(
-        "user_id", F.col("other_id").alias("category_id"), F.ceil(F.col("interest") * F.col("weight") * _UNIT)
-    )
+    """Each user's ``size`` unclicked categories of highest ``score``; ties and gaps go to the most popular ones.
+
+    All three tables are stored. If the model can be broadcast, the rows are gathered by user before they vote, so that
+    no vote is shuffled. Even a user who has clicked everything then casts only about as many as the model has rows.
+    """
+    small_model = fits_broadcast(weights.select("category_id").union(popularity.select("category_id")))
+
+    def with_model(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+        return rows.join(F.broadcast(table), list(keys)) if small_model else lookup_join(rows, table, keys)
+
     places = _breadth(history).select("user_id", F.explode(F.sequence(F.lit(1), F.col("seen") + size)).alias("place"))
-    popular = lookup_join(places, popularity, ["place"]).select("user_id", "category_id", F.lit(0))
-    clicked = history.select("user_id", "category_id", F.lit(-1).alias("vote"))
+    popular = with_model(places, popularity, "place").select("user_id", "category_id")
+    voters = history.unionByName(popular, allowMissingColumns=True)
+    if small_model:
+        tasks = max(shuffle_partitions(history), ceil(history.count() / _HISTORY_PER_TASK))
+        voters = voters.repartition(tasks, "user_id")
+
+    # Every category also leads to itself, without a weight: a clicked one to be ruled out, a popular one to fill gaps.
+    either = F.explode(F.lit([True, False])).alias("clicked")
+    loops = popularity.select("category_id", F.col("category_id").alias("other_id"), either)
+    links = weights.withColumn("clicked", F.lit(True)).unionByName(loops, allowMissingColumns=True)
+    vote = F.coalesce(F.ceil(F.col("interest") * F.col("weight") * _UNIT), -F.col("clicked").cast("long"))
     scored = (
-        clicked.union(votes)
-        .union(popular)
+        with_model(voters.withColumn("clicked", F.isnotnull("interest")), links, "category_id", "clicked")
+        .select("user_id", F.col("other_id").alias("category_id"), vote.alias("vote"))
         .groupBy("user_id", "category_id")
         .agg((F.sum("vote") / _UNIT).alias("score"), (F.min("vote") >= 0).alias("is_new"))
         .where("is_new")
     )
     order = [F.desc("score"), "place"]
-    ranked = top_per_group(lookup_join(scored, popularity, ["category_id"]), ["user_id"], order, size, "rec_rank")
+    ranked = top_per_group(with_model(scored, popularity, "category_id"), ["user_id"], order, size, "rec_rank")
     return ranked.select("user_id", "rec_rank", "category_id", "score")
 
 
@@ -88,9 +109,9 @@ def recommend_categories(
     neighbours: int = 50,
 ) -> DataFrame:
     """Learns from the clicks before the cutoff, stores the model, and lists ten unclicked categories per user."""
-    model = f"{output_folder(spark, output)}/category_recommender"
-    with scratch_tables(spark) as keep:
-        history = keep(click_history(read_log(spark, source), cutoff))
+    log, model = read_log(spark, source), f"{output_folder(spark, output)}/category_recommender"
+    with small_tasks(log), scratch_tables(spark) as keep:
+        history = keep(click_history(log, cutoff))
         by_users = rank_all(history.groupBy("category_id").count(), [F.desc("count"), "category_id"], "place")
         popularity = replace_table(by_users.select("category_id", "place"), f"{model}/popularity")
         weights = replace_table(learn_weights(history, neighbours), f"{model}/weight")

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators import joins
 from shoptrail.plans.models import forecast, next_product, payment, recommender, returns, search_intent, session_types
 from shoptrail.schemas import LOG
 from shoptrail.sources.tables import read_log, small_frame
 from tests.support.compare import defined, rows
 from tests.support.odd_shop import odd_tables
+from tests.support.plans import physical_plan
 from tests.support.shop import DAY, action, at, frame
 
 
@@ -108,6 +110,23 @@ def test_recommendations_end_only_when_the_candidates_do(spark, shop, output):
     ]
 
 
+def test_votes_are_not_shuffled_unless_the_model_is_too_large_to_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    clicked = [(1, 0, 1.0), (1, 1, 2.0), (2, 3, 1.0)]
+    history = small_frame(spark, clicked, "user_id long, category_id long, interest double")
+    links = [(0, 1, 0.5), (0, 3, 0.5), (1, 3, 0.25)]
+    weights = small_frame(spark, links, "category_id long, other_id long, weight double")
+    popularity = small_frame(spark, [(category, category + 1) for category in range(5)], "category_id long, place int")
+    expected = [(1, 1, 3, 1.0), (1, 2, 2, 0.0), (2, 1, 0, 0.0), (2, 2, 1, 0.0)]
+
+    best = recommender.best_unseen(history, weights, popularity, 2)
+    shuffles = [block for block in physical_plan(best).split("\n\n") if "hashpartitioning" in block]
+    assert len(shuffles) == 2 and not any("sum#" in block or "score#" in block for block in shuffles)
+    assert rows(best) == expected
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert rows(recommender.best_unseen(history, weights, popularity, 2)) == expected
+
+
 def test_weeks_long_past_outvote_a_recent_sale(spark):
     def forecast_from(days):
         noons = [(at((1 - age) * DAY), 900 if age < 14 else 100) for age in range(days)]
