@@ -7,10 +7,11 @@ from shoptrail.functions.actions import action_time, is_click, is_order, is_paym
 from shoptrail.functions.lists import has_junk
 from shoptrail.functions.logic import any_of, sums, total_of
 from shoptrail.operators.sessions import with_profiles
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.schemas import ACTION_COLUMNS, ID_LIST_COLUMNS
 from shoptrail.sources.tables import read_log, read_users
 from shoptrail.storage.files import read_or_empty
-from shoptrail.storage.scratch import output_folder
+from shoptrail.storage.scratch import materialize, output_folder
 
 COLLAPSED_LOG = "collapsed_action"
 
@@ -49,7 +50,9 @@ def count_defects(log: DataFrame, users: DataFrame) -> DataFrame:
 
 def action_log_audit(spark: SparkSession, source: str) -> DataFrame:
     """Counts, per logged day, the defects that would distort a task. Rows without a valid day share one."""
-    return count_defects(read_log(spark, source), read_users(spark, source))
+    log = read_log(spark, source)
+    with small_tasks(log):
+        return materialize(count_defects(log, read_users(spark, source)))
 
 
 def distinct_actions(log: DataFrame) -> DataFrame:

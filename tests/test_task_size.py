@@ -7,6 +7,7 @@ import pytest
 from shoptrail.operators import task_size
 from shoptrail.plans.models.next_product import predict_next_product
 from shoptrail.plans.upkeep.erasure import erase_closed_accounts
+from shoptrail.plans.upkeep.quality import action_log_audit
 from shoptrail.schemas import LOG
 from tests.support.compare import rows
 from tests.support.shop import DAY, action, add_file, task, user
@@ -15,6 +16,7 @@ FILES = 40
 JOBS = [
     predict_next_product,
     erase_closed_accounts,
+    action_log_audit,
 ]
 
 
