@@ -10,6 +10,7 @@ from shoptrail.operators.paths import path_steps
 from shoptrail.operators.selection import SESSION_KEY, Selection
 from shoptrail.operators.sessions import timed_actions
 from shoptrail.operators.skew import Lane, SessionLanes
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.sources.tables import read_log, read_tasks, read_users, small_frame
 from shoptrail.sources.tasks import Task, for_all_tasks, task_id_frame
 from shoptrail.storage.scratch import materialize
@@ -75,7 +76,8 @@ def flow_conversion(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) ->
 def page_flow_conversion(spark: SparkSession, source: str) -> DataFrame:
     """Step by step, how many of each task's sessions follow its target page flow."""
     log, users = read_log(spark, source), read_users(spark, source)
-    return for_all_tasks(read_tasks(spark, source), lambda tasks: flow_conversion(log, users, tasks))
+    with small_tasks(log):
+        return materialize(for_all_tasks(read_tasks(spark, source), lambda tasks: flow_conversion(log, users, tasks)))
 
 
 def _outer_stages(log: DataFrame, selection: Selection) -> DataFrame:

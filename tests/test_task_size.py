@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail.operators import task_size
+from shoptrail.plans.journeys.funnels import page_flow_conversion
 from shoptrail.plans.models.next_product import predict_next_product
 from shoptrail.plans.upkeep.erasure import erase_closed_accounts
 from shoptrail.plans.upkeep.quality import action_log_audit
@@ -17,6 +18,7 @@ JOBS = [
     predict_next_product,
     erase_closed_accounts,
     action_log_audit,
+    page_flow_conversion,
 ]
 
 
