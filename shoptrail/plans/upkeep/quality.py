@@ -63,7 +63,8 @@ def distinct_actions(log: DataFrame) -> DataFrame:
 
 def collapse_resent_actions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stores and returns the log without the resent rows that inflate step lengths and category counts."""
-    path = f"{output_folder(spark, output)}/{COLLAPSED_LOG}"
-    collapsed = distinct_actions(read_log(spark, source))
-    collapsed.write.mode("overwrite").parquet(path)
+    log, path = read_log(spark, source), f"{output_folder(spark, output)}/{COLLAPSED_LOG}"
+    collapsed = distinct_actions(log)
+    with small_tasks(log):
+        collapsed.write.mode("overwrite").parquet(path)
     return read_or_empty(spark, path, collapsed.schema)
