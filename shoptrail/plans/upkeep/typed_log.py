@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, DateType, StructType
 
 from shoptrail.functions.actions import action_time, keyword, log_date
 from shoptrail.functions.lists import has_id, has_junk, ids
+from shoptrail.operators.task_size import small_tasks
 from shoptrail.schemas import ID_LIST_COLUMNS, LONG, TEXT, TIME, schema_of
 from shoptrail.sources.tables import read_log, with_prunable_date
 from shoptrail.storage.files import read_or_empty
@@ -63,9 +64,9 @@ def load_action_log(spark: SparkSession, source: str, output: str | None = None,
     The log arrives in order of days, so each task writes few files and no shuffle is needed. Rows without a valid
     date belong to no day, so those of earlier loads stay, except where this load brings the very same rows again.
     """
-    path = f"{output_folder(spark, output)}/{TYPED_LOG}"
-    rows, undated = _stored_form(read_log(spark, source), strict), F.isnull("log_date")
-    with scratch_tables(spark) as keep:
+    log, path = read_log(spark, source), f"{output_folder(spark, output)}/{TYPED_LOG}"
+    rows, undated = _stored_form(log, strict), F.isnull("log_date")
+    with small_tasks(log), scratch_tables(spark) as keep:
         if not (earlier := read_or_empty(spark, path, _STORED).where(undated)).isEmpty():
             rows = rows.union(keep(earlier.exceptAll(rows.where(undated))))
         rows.write.partitionBy("log_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -9,6 +9,7 @@ from shoptrail.plans.journeys.funnels import page_flow_conversion
 from shoptrail.plans.models.next_product import predict_next_product
 from shoptrail.plans.upkeep.erasure import erase_closed_accounts
 from shoptrail.plans.upkeep.quality import action_log_audit, collapse_resent_actions
+from shoptrail.plans.upkeep.typed_log import load_action_log
 from shoptrail.schemas import LOG
 from tests.support.compare import rows
 from tests.support.shop import DAY, action, add_file, task, user
@@ -20,6 +21,7 @@ JOBS = [
     action_log_audit,
     page_flow_conversion,
     collapse_resent_actions,
+    load_action_log,
 ]
 
 
