@@ -6,6 +6,7 @@ import pytest
 
 from shoptrail.operators import task_size
 from shoptrail.plans.journeys.funnels import page_flow_conversion
+from shoptrail.plans.mining.page_paths import page_payment_chance
 from shoptrail.plans.models.next_product import predict_next_product
 from shoptrail.plans.upkeep.erasure import erase_closed_accounts
 from shoptrail.plans.upkeep.quality import action_log_audit, collapse_resent_actions
@@ -22,6 +23,7 @@ JOBS = [
     page_flow_conversion,
     collapse_resent_actions,
     load_action_log,
+    page_payment_chance,
 ]
 
 
