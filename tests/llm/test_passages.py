@@ -235,7 +235,7 @@ def test_more_long_seeds_than_a_filter_holds_are_each_matched_once(spark, monkey
 
 def test_no_text_is_shuffled_however_many_are_asked_for(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    texts = materialize(corpus(spark, enumerate([text(SHARED)] * 3)).withColumn("number", F.col("doc_id")))
+    texts = materialize(corpus(spark, enumerate([text(SHARED)] * 3)).selectExpr("doc_id", "text", "doc_id AS number"))
     matches = small_frame(spark, [(1, 5, 5, 0)], "number long, position int, held_at int, holder long")
     of_few = excerpts(clusters(matches, 3, 64, 16), texts, 3, 64, materialize)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
