@@ -6,22 +6,26 @@ The vectors are a table like any other, so their number is not limited by the me
 import itertools
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.graphs.walks import with_loops, with_shares
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.graphs.cells import nearest_in_cells
+from shoptrail.operators.graphs.parts import Parts, graph_parts
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.storage.scratch import materialize, scratch_tables
+from shoptrail.storage.scratch import Keep, bucketed_table, cached, materialize, scratch_tables
 
 DIMENSIONS = 32
 
 # How much a node's own vector weighs in a step, beside 1 for all its neighbours together.
 OWN_WEIGHT = 0.5
 
+# The plan of a cached step holds those of the steps before it, so after so many steps one is written instead.
+_CACHED_STEPS = 3
+
 # A pass of the search hashes the vectors in so many ways. Each digit of a hash names the nearest of some random
 # directions, and vectors are compared in blocks of similar hashes.
 HASHES_PER_PASS = 5
@@ -29,6 +33,9 @@ _DIRECTIONS = 16
 _DIGITS = 12
 _BLOCK_ROWS = 1000
 
+# Each pass shuffles every vector once per hash. Beyond so many vectors it pays to fit cells on a sample of them.
+MAX_HASHED_VECTORS = 200_000
+
 
 def _each_axis(expression: str) -> Column:
     """An array of a SQL expression in which ``{0}`` is the axis."""
@@ -43,29 +50,71 @@ def _random_vector(column: str, seed: int) -> Column:
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
     squares = " + ".join(f"vector[{axis}] * vector[{axis}]" for axis in range(DIMENSIONS))
-    scaled = _each_axis("float(vector[{0}] / length)").alias("vector")
-    return vectors.withColumn("length", F.sqrt(F.expr(squares))).select("node", scaled)
+    scaled = _each_axis("float(vector[{0}] / length)")
+    return vectors.withColumn("length", F.sqrt(F.expr(squares))).withColumn("vector", scaled).drop("length")
+
+
+def _sums(neighbours: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Adds up the neighbours' vectors in each part: to a unit ``vector``, or for a hub to a ``partial`` sum."""
+    by_part = neighbours.groupBy("part", F.col("source").alias("node"))
+    sums = by_part.agg(_each_axis("sum(vector[{0}] * weight)").alias("vector"))
+    described = sums.join(nodes.hint("shuffle_hash"), ["part", "node"], "left")
+    is_whole = F.col("is_hub").eqNullSafe(False)
+    scaled = _unit_length(described.withColumn("partial", F.when(~is_whole, F.col("vector"))))
+    return scaled.withColumn("vector", F.when(is_whole, F.col("vector")))
+
+
+def _completed(sums: DataFrame) -> DataFrame:
+    """One row per node. That of a hub is put together from all parts, and lies in no ``part`` afterwards."""
+    by_hub = sums.where(F.col("partial").isNotNull()).groupBy("node")
+    at_home = (F.first(name, ignorenulls=True).alias(name) for name in ("needed_in", "label"))
+    hubs = _unit_length(by_hub.agg(_each_axis("sum(partial[{0}])").alias("vector"), *at_home))
+    return sums.where(F.col("partial").isNull()).unionByName(hubs, allowMissingColumns=True)
 
 
-def node_vectors(edges: DataFrame, labels: DataFrame, steps: int = 3, seed: int = 0) -> DataFrame:
+def _with_target_vectors(links: DataFrame, sums: DataFrame, parts: Parts) -> DataFrame:
+    """Adds the ``vector`` of each link's target. It is sent only to those parts that do not hold it yet."""
+    lacking = F.explode(F.array_except("needed_in", F.array("part")))
+    for name, held in (("own", sums.hint("shuffle_hash")), ("copy", parts.sent(_completed(sums), lacking))):
+        vectors = held.select("part", "node", "vector").toDF("part", "target", name)
+        links = links.join(vectors, ["part", "target"], "left")
+    return links.withColumn("vector", F.coalesce("own", "copy"))
+
+
+def node_vectors(
+    edges: DataFrame, labels: DataFrame, steps: int = 3, seed: int = 0, store: Keep = materialize
+) -> DataFrame:
     """A unit ``vector`` per ``node``, close to those of nodes from which short walks reach the same places.
 
     This is a random projection of the walks (Chen et al., 2019): every node starts with a random vector,
     and then repeatedly mixes in those of its neighbours. Edges must be given in both directions. A node with one or
     two edges says little about itself, so the direction of its ``label``, if any, is added with equal weight.
+    The vectors are written once, by ``store``.
     """
+    with graph_parts(edges) as parts, scratch_tables(edges.sparkSession) as keep, ExitStack() as tables:
+
+        def in_parts(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(bucketed_table(rows, ["part"], len(parts.names)))
 
-    def average(neighbours: DataFrame) -> DataFrame:
-        mean = _each_axis("sum(vector[{0}] * share)").alias("vector")
-        return _unit_length(neighbours.groupBy(F.col("source").alias("node")).agg(mean))
+        def in_memory(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(cached(rows))
 
-    with scratch_tables(edges.sparkSession) as keep:
-        links = keep(with_loops(with_shares(edges), edges.select("source").distinct().toDF("node"), OWN_WEIGHT))
-        vectors = keep(average(links.withColumn("vector", _random_vector("target", seed))))
-        for _ in range(steps - 1):
-            vectors = keep(average(lookup_join(links, vectors.withColumnRenamed("node", "target"), ["target"])))
-        labelled = vectors.join(labels, "node", "left").withColumn("direction", _random_vector("label", seed + 1))
-        return materialize(_unit_length(labelled.withColumn("vector", _each_axis("vector[{0}] + direction[{0}]"))))
+        by_node = edges.groupBy(F.col("source").alias("node"))
+        totals = keep(by_node.agg(F.sum("weight").alias("weight"), parts.is_hub(F.count("*")).alias("is_hub")))
+        loops = totals.select("node", "node", F.col("weight") * OWN_WEIGHT)
+        links = in_parts(parts.placed(edges.select("source", "target", "weight").union(loops), totals.where("is_hub")))
+        needs = links.groupBy(F.col("target").alias("node")).agg(F.collect_set("part").alias("needed_in"))
+        described = totals.drop("weight").join(needs, "node").join(labels, "node", "left")
+        nodes = in_parts(described.withColumn("part", parts.home("node")))
+
+        sums = in_memory(_sums(links.withColumn("vector", _random_vector("target", seed)), nodes))
+        for step in range(1, steps):
+            hold = in_memory if step % _CACHED_STEPS else in_parts
+            earlier, sums = sums, hold(_sums(_with_target_vectors(links, sums, parts), nodes))
+            earlier.unpersist()
+        labelled = _completed(sums).withColumn("direction", _random_vector("label", seed + 1))
+        mixed = _each_axis("vector[{0}] + direction[{0}]").alias("vector")
+        return store(_unit_length(labelled.select("node", mixed)))
 
 
 def _compare_in_blocks(vectors: DataFrame, count: int, size: int, seed: int) -> DataFrame:
@@ -115,8 +164,12 @@ def nearest_neighbours(vectors: DataFrame, size: int, min_recall: float = 0.9) -
     Each pass searches with new hashes, independently of the others. Of the best pairs that it finds, the share that
     earlier passes had found too therefore estimates their recall. The search goes on until that reaches
     ``min_recall`` and every list is full. The work of a pass grows with the nodes, not with their pairs.
+
+    More than ``MAX_HASHED_VECTORS`` are searched in cells instead, where the recall is measured by brute force.
     """
     count = vectors.count()
+    if count > MAX_HASHED_VECTORS:
+        return nearest_in_cells(vectors, size, min_recall)
     with scratch_tables(vectors.sparkSession) as keep:
         best, barred = None, vectors.withColumn("bar", F.lit(-2.0))
         for number in itertools.count():

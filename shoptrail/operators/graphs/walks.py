@@ -17,9 +17,9 @@ STEPS_PER_CHECK = 6
 RECENTRED_CHECKS = 3
 
 
-def with_shares(edges: DataFrame) -> DataFrame:
-    """Adds each edge's ``share`` of the ``weight`` that leaves its source."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("_total"))
+def with_shares(edges: DataFrame, whole: DataFrame | None = None) -> DataFrame:
+    """Adds each edge's ``share`` of the ``weight`` that leaves its source, which is taken from ``whole`` if given."""
+    totals = (edges if whole is None else whole).groupBy("source").agg(F.sum("weight").alias("_total"))
     return lookup_join(edges, totals, ["source"]).withColumn("share", F.col("weight") / F.col("_total")).drop("_total")
 
 
