@@ -69,6 +69,12 @@ class ActionTable:
         """The active and the archived actions; those from the feed have their message's id and time."""
         return self.active.read().union(self.archive.read())
 
+    def rows_per_date(self) -> DataFrame:
+        """The ``count`` of actions for each text of ``date``. That column is read only where it is no valid date."""
+        actions, day = self.actions(), F.col(LOG_DATE)
+        dated = actions.where(day.isNotNull()).groupBy(day).count().select(day.cast("string").alias("date"), "count")
+        return dated.union(actions.where(day.isNull()).groupBy("date").count())
+
     def quarantine(self) -> DataFrame:
         """The lines that are not well-formed as they came, with the reason in ``status``."""
         return self._read(_QUARANTINE)
@@ -125,13 +131,17 @@ class ActionTable:
         erasure finds the rows that such a session sends later.
         """
         self.finish_rewrites()
-        actions = self.actions()
+        active, archive = self.active.read(), self.archive.read()
+        actions = active.withColumn("archived", F.lit(False)).union(archive.withColumn("archived", F.lit(True)))
+        trace = ("archived", LOG_DATE, "session_id", "message_id")
         with small_tasks(actions), scratch_tables(self._spark) as keep:
-            own_rows = by_owner(actions, keep(erased_owners(accounts)), "left_semi")
+            # These two searches meet every row that must go, so they also tell its day and its message.
+            own_rows = keep(by_owner(actions, keep(erased_owners(accounts)), "left_semi").select(*trace).distinct())
             self._note(_ERASED_SESSIONS, own_rows)
-            owners = keep(erased_owners(accounts, signed_out_of(actions, self._read(_ERASED_SESSIONS))))
+            signed_out = keep(signed_out_of(actions, self._read(_ERASED_SESSIONS)).select(*trace).distinct())
+            owners = keep(erased_owners(accounts, signed_out))
             for table in (self.active, self.archive):
-                erased = keep(by_owner(table.read(), owners, "left_semi").select(LOG_DATE, "message_id").distinct())
+                erased = own_rows.union(signed_out).where(F.col("archived") == (table is self.archive))
                 if days := days_of(erased):
                     self._note(_ERASED_MESSAGES, erased)
                     table.rewrite(days, file_bytes, lambda rows: by_owner(rows, owners, "left_anti"))

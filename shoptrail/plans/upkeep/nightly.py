@@ -18,13 +18,13 @@ from shoptrail.schemas import SESSION_DETAIL, TOP_SESSIONS
 from shoptrail.sources.tables import read_feed, read_log, read_tasks, read_user_changes, read_users
 from shoptrail.sources.tasks import Task, for_all_tasks, task_batches, task_id_frame
 from shoptrail.storage.results import result_tables
-from shoptrail.storage.scratch import output_folder
+from shoptrail.storage.scratch import materialize, output_folder
 
 
-def _actions_in_range(log: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+def _actions_in_range(per_date: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     selection = Selection(tasks)
-    per_day = selection.by_task(selection.by_range(log.groupBy("date").agg(F.count("*").alias("action_rows"))))
-    every_task = task_id_frame(log.sparkSession, tasks).withColumn("action_rows", F.lit(0))
+    per_day = selection.by_task(selection.by_range(per_date.withColumnRenamed("count", "action_rows")))
+    every_task = task_id_frame(per_date.sparkSession, tasks).withColumn("action_rows", F.lit(0))
     return every_task.union(per_day.select(every_task.columns)).groupBy("task_id").agg(*sums("action_rows"))
 
 
@@ -52,11 +52,12 @@ def run_nightly_cycle(
     actions.compact(file_bytes=file_bytes)
 
     log = actions.active.log().union(actions.archive.log())
-    with small_tasks(log):
+    per_date = materialize(actions.rows_per_date())
+    with small_tasks(log, shuffled_rows=per_date.agg(F.sum("count")).first()[0] or 0):
         for batch in task_batches(tasks):
             store_results(log, users.read(), batch, results)
 
     stored = {name: table.read() for name, table in results.items()}
     top_detail = lookup_join(stored[SESSION_DETAIL], stored[TOP_SESSIONS], ["task_id", "session_id"], "left_semi")
     figures = summarise_results(stored, top_detail_rows=top_detail).drop("top_session_rows")
-    return for_all_tasks(tasks, lambda batch: _actions_in_range(log, batch)).join(figures, "task_id")
+    return for_all_tasks(tasks, lambda batch: _actions_in_range(per_date, batch)).join(figures, "task_id")

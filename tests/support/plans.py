@@ -1,9 +1,11 @@
-"""Looks at physical plans."""
+"""Looks at physical plans, and at what they read."""
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -11,3 +13,18 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of some work read from files."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

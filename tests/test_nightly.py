@@ -1,6 +1,7 @@
 """A night's warehouse work, against the task definitions over tables that plain SQL has brought up to date."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -14,10 +15,10 @@ from shoptrail.sources.tables import read_log, small_frame
 from shoptrail.storage.files import Location
 from shoptrail.storage.results import TaskTable
 from shoptrail.storage.rewrites import Rewriter
-from tests.support.compare import defined, rows, sql
-from tests.support.plans import physical_plan
+from tests.support.compare import data_files, defined, rows, sql
+from tests.support.plans import physical_plan, rows_read
 from tests.support.results import stopped_at, stored_results
-from tests.support.shop import DAY, action, frame, message
+from tests.support.shop import DAY, action, frame, message, task, user
 
 # After the log is written but before that is noted, within the erasure, and before the first result.
 STOPS = [
@@ -106,3 +107,32 @@ def test_an_erasure_may_leave_no_row(spark, output):
     table.load(frame(spark, LOG, [action("a"), action("a", date=None)]))
     table.erase(small_frame(spark, [(1,)], "user_id long"))
     assert rows(table.actions()) == []
+
+
+def test_an_erasure_counts_the_table_once_and_searches_it_twice(spark, output):
+    table, kept = ActionTable(spark, output), [action("open", user_id=2), action("open", user_id=None)] * 1000
+    table.load(frame(spark, LOG, [*kept, action("closed", DAY)]))
+    assert len(kept) <= rows_read(spark, lambda: table.erase(small_frame(spark, [(1,)], "user_id long"))) < 7000
+    assert table.actions().count() == len(kept)
+
+
+def test_an_erasure_finds_odd_rows_in_both_tables_and_rewrites_only_their_days(spark, output):
+    kept = [action(None, user_id=None), action("a", -DAY, user_id=2), *[action("b", date="", user_id=None)] * 2]
+    erased = [action(None), *[action("a", -DAY)] * 2, action("a", date=None, user_id=None)]
+    table, late = ActionTable(spark, output), action("c", -DAY, user_id=2)
+    table.load(frame(spark, LOG, kept + erased))
+    table.active.move_to(table.archive, date(2024, 3, 9))
+    table.add_feed(frame(spark, FEED, [message(1, late), message(2, action("a", DAY, user_id=None))]))
+    untouched = data_files(f"{table.active.folder.path}/log_date=2024-03-08")
+
+    table.erase(small_frame(spark, [(1,), (1,), (None,)], "user_id long"))
+    assert rows(table.active.log().union(table.archive.log())) == rows(frame(spark, LOG, [*kept, late]))
+    assert rows(spark.read.parquet(f"{output}/erased_message")) == [(2,)]
+    assert untouched and untouched <= data_files(output)
+
+
+def test_the_figures_of_a_night_count_odd_rows_without_reading_the_actions_again(spark, shop, output):
+    log = [action(None)] * 1000 + [action("a", date=text) for text in ("2024-02-30", "2025-01-01", "", None)]
+    figures = run_nightly_cycle(spark, shop(log=log, users=[user(1)], tasks=[task(), task(2, "2024-04-01")]), output)
+    assert rows_read(spark, figures.collect) < len(log)
+    assert rows(figures, "task_id", "action_rows") == [(1, 1001), (2, 0)]
