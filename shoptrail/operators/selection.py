refresh_stale_tasks: analyse the log once for before and after

Symptom: The refresh rolled up, filtered and ranked every session of the stale tasks a second time, although only sessions with a late action can change.
Evidence: On 6.06 million log rows it read 39,743,071 rows in 23 scans and 63 stages, shuffled 557 MB, used 92 CPU seconds and held up to 134 MB in a task.
Fix: One analysis, in shuffle partitions of half the size, carries an old and a new version of just those sessions; both writes take their rows from it, and the report reuses the refresh's count of late actions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1308 -> 1051 s, shuffle 5.40 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.98 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 604 -> 839 MB; at 6 GB of input CPU 4389 -> 3701 s, shuffle 32.80 -> 22.49 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 11.91 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 894 -> 988 s, shuffle 5.28 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.98 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 604 -> 839 MB.

@@ -18,6 +18,7 @@ from shoptrail.functions.logic import all_of, any_of, sums, total_of
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.mentions import COUNTS, mentions
 from shoptrail.operators.sessions import merged_extent, single_steps, with_profiles, with_visit_length
+from shoptrail.operators.versions import LATE, VERSION, belongs_to_version, in_versions
 from shoptrail.sources.tables import small_frame
 from shoptrail.sources.tasks import TASKS_PER_PASS, Task
 
@@ -97,13 +98,18 @@ def _sql_array(numbers: Iterable[int], kind: str) -> str:
 
 
 class Selection:
-    """The filters of up to ``TASKS_PER_PASS`` tasks, as DataFrame transformations."""
+    """The filters of up to ``TASKS_PER_PASS`` tasks, as DataFrame transformations.
 
-    def __init__(self, tasks: Sequence[Task]):
+    If ``versioned``, the log's column ``late`` marks late actions, and sessions, their mentions and the category counts
+    are told apart by their ``version``; see :mod:`~shoptrail.operators.versions`.
+    """
+
+    def __init__(self, tasks: Sequence[Task], versioned: bool = False):
         if len(tasks) > TASKS_PER_PASS:
             raise ValueError(f"At most {TASKS_PER_PASS} tasks can share a pass; use task_batches")
         self.tasks = list(tasks)
         self.task_ids = [task.task_id for task in tasks]
+        self.version_key = [VERSION] if versioned else []
         self._ranges = sorted({task.date_range for task in tasks})
 
     def range_id(self, task: Task) -> int:
@@ -179,12 +185,15 @@ class Selection:
         """One row per date range and session. Further ``merges`` must accept their own output as input.
 
         Ranges overlap, so where there are several the rows are reduced to one per session and day before
-        they are copied.
+        they are copied. The same goes for versions.
         """
-        parts = self.steps(log)
-        if len(self._ranges) > 1:
+        parts, key = self.steps(log), [*SESSION_KEY, *self.version_key]
+        if self.version_key:
+            parts = self.in_any_range(parts).groupBy("date", "session_id", LATE).agg(*merged_facts(), *merges)
+            parts = in_versions(parts).repartition("session_id", VERSION)
+        elif len(self._ranges) > 1:
             parts = parts.groupBy("date", "session_id").agg(*merged_facts(), *merges).repartition("session_id")
-        return with_visit_length(self.by_range(parts).groupBy(*SESSION_KEY).agg(*merged_facts(), *merges))
+        return with_visit_length(self.by_range(parts).groupBy(*key).agg(*merged_facts(), *merges))
 
     def meeting(self, profiled: DataFrame, filters: Sequence[str] = FILTERS) -> DataFrame:
         """One row per task and session with a profile that meets the task's named filters."""
@@ -205,17 +214,18 @@ class Selection:
 
     def session_mentions(self, log: DataFrame, passing: DataFrame) -> DataFrame:
         """Each mention in a passing session once, with the mask of the ``tasks`` that it counts for."""
+        key, late = ["session_id", *self.version_key], [LATE] if self.version_key else []
         if len(self.tasks) == 1:
-            passed = passing.select("session_id", F.lit(1).cast("long").alias("passed"))
+            passed = passing.select(*key, F.lit(1).cast("long").alias("passed"))
         else:
-            passed = passing.groupBy("session_id").agg(F.bit_or(self._task_bit()).alias("passed"))
+            passed = passing.groupBy(*key).agg(F.bit_or(self._task_bit()).alias("passed"))
         in_range = self._by_date(self._task_mask).alias("in_range")
-        dated = mentions(self.in_any_range(log)).select("session_id", "category_id", *COUNTS, in_range)
-        return (
-            lookup_join(dated, passed, ["session_id"])
-            .select("session_id", "category_id", *COUNTS, F.col("passed").bitwiseAND(F.col("in_range")).alias("tasks"))
-            .where(F.col("tasks") != 0)
-        )
+        dated = mentions(self.in_any_range(log)).select("session_id", "category_id", *COUNTS, in_range, *late)
+        joined = lookup_join(dated, passed, ["session_id"])
+        if self.version_key:
+            joined = joined.where(belongs_to_version())
+        tasks = F.col("passed").bitwiseAND(F.col("in_range")).alias("tasks")
+        return joined.select(*key, "category_id", *COUNTS, tasks).where(F.col("tasks") != 0)
 
     def _for_each_task(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every task in its mask ``tasks``, with ``task_id``."""
@@ -226,9 +236,10 @@ class Selection:
 
     def category_counts(self, session_mentions: DataFrame) -> DataFrame:
         """The mention counts per task and category. They are summed per mask before they are copied."""
+        key = ["category_id", *self.version_key]
         if len(self.tasks) > 1:
-            session_mentions = session_mentions.groupBy("category_id", "tasks").agg(*sums(*COUNTS))
-        return self._for_each_task(session_mentions).groupBy("task_id", "category_id").agg(*sums(*COUNTS))
+            session_mentions = session_mentions.groupBy(*key, "tasks").agg(*sums(*COUNTS))
+        return self._for_each_task(session_mentions).groupBy("task_id", *key).agg(*sums(*COUNTS))
 
     def clicks_on_leaders(self, session_mentions: DataFrame, leaders: DataFrame) -> DataFrame:
         """Each session's clicks on each of its tasks' leading categories, of which there are a bounded number."""

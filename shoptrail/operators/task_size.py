@@ -22,7 +22,8 @@ PARTITION_ROWS = 500_000
 # A task writes to so many partitions of a table at once. Only if it meets more does it sort its rows.
 OPEN_FILES = 8
 
-_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_MERGED_SIZE, _DEFAULT_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"
+_SIZES = ("spark.sql.files.maxPartitionBytes", _MERGED_SIZE)
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -45,3 +46,11 @@ def small_tasks(log: DataFrame, shuffled_rows: int | None = None) -> AbstractCon
     settings[_PARTITIONS] = max(partitions, ceil(rows / PARTITION_ROWS))
     settings[_WRITERS] = conf.get(_WRITERS, None) or OPEN_FILES
     return changed_settings(log.sparkSession, settings)
+
+
+def halved_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
+    """Cuts the shuffles within the block into twice as many partitions of half the size, for rows that may double."""
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get(_PARTITIONS, None) or shuffle_partitions(rows))
+    size = _bytes(conf.get(_MERGED_SIZE, None) or _DEFAULT_MERGED_SIZE)
+    return changed_settings(rows.sparkSession, {_PARTITIONS: 2 * partitions, _MERGED_SIZE: ceil(size / 2)})

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.distribution import length_shares
@@ -43,11 +43,24 @@ SHARED_BY_RANKINGS = ("session_mentions", "top_categories")
 SHARED_BY_ALL = (*SHARED_BY_SAMPLE, *SHARED_BY_RANKINGS, "sample", "top_sessions")
 
 
+@dataclass(frozen=True)
+class Stages:
+    """The two stages of an analysis from which the report and the top categories follow without the log."""
+
+    passing: DataFrame
+    category_counts: DataFrame
+
+    def where(self, condition: Column) -> "Stages":
+        """The rows of both that meet a condition."""
+        return Stages(self.passing.where(condition), self.category_counts.where(condition))
+
+
 class Analysis:
     """The stages from the log to the five results, each built when it is first asked for.
 
     The stages named in ``shared`` are computed once and stored with ``keep``. The others stay lazy, so that
-    Spark drops from them whatever a result does not need.
+    Spark drops from them whatever a result does not need. Stages that are ``at_hand``, for these tasks or more, are
+    not built again. ``versioned`` is passed to the :class:`Selection`, and carries as far as ``category_counts``.
     """
 
     def __init__(
@@ -58,14 +71,19 @@ class Analysis:
         settings: Settings = DEFAULT_SETTINGS,
         shared: Collection[str] = (),
         keep: Keep = materialize,
+        at_hand: Stages | None = None,
+        versioned: bool = False,
     ):
         self.log = log
         self.users = users
         self.tasks = tasks
-        self.selection = Selection(tasks)
+        self.selection = Selection(tasks, versioned)
         self._settings = settings
         self._shared = shared
         self._keep = keep
+        if at_hand is not None:
+            own = at_hand.where(F.col("task_id").isin(self.selection.task_ids))
+            self.passing, self.category_counts = own.passing, own.category_counts
 
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
         return self._keep(rows) if name in self._shared else rows
@@ -75,7 +93,7 @@ class Analysis:
         """One row per task and passing session."""
         sessions = self.selection.passing(self.selection.sessions(self.log), self.users)
         columns = ("task_id", *SESSION_KEY, "user_id", "start_time", "visit_length", "step_length")
-        return self._stage("passing", sessions.select(*columns))
+        return self._stage("passing", sessions.select(*columns, *self.selection.version_key))
 
     @cached_property
     def session_mentions(self) -> DataFrame:
@@ -144,12 +162,13 @@ def store_results(
     tasks: Sequence[Task],
     tables: Mapping[str, TaskTable],
     settings: Settings = DEFAULT_SETTINGS,
+    at_hand: Stages | None = None,
 ) -> None:
     """Analyses a batch of tasks and replaces their rows in the given result tables."""
     task_ids = [task.task_id for task in tasks]
     sample_from_detail = SESSION_SAMPLE in tables and SESSION_DETAIL in tables
     with scratch_tables(log.sparkSession) as keep:
-        analysis = Analysis(log, users, tasks, settings, _shared_by(tables), keep)
+        analysis = Analysis(log, users, tasks, settings, _shared_by(tables), keep, at_hand)
         run_together(
             log.sparkSession,
             [

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from shoptrail.functions.logic import sums
 from shoptrail.operators.mentions import ranking_as_text
 from shoptrail.operators.selection import Selection
-from shoptrail.plans.tasks.analysis import store_results
+from shoptrail.operators.task_size import halved_shuffles
+from shoptrail.operators.versions import LATE, after_late_actions, before_late_actions
+from shoptrail.plans.tasks.analysis import Analysis, Stages, store_results
 from shoptrail.schemas import SESSION_STATS, TOP_CATEGORIES
 from shoptrail.sources.feed import feed_actions
-from shoptrail.sources.tables import read_feed, read_log, read_tasks, read_users
+from shoptrail.sources.tables import read_feed, read_log, read_tasks, read_users, small_frame
 from shoptrail.sources.tasks import Task, for_all_tasks, task_batches
 from shoptrail.storage.results import TaskTable, result_tables
-from shoptrail.storage.scratch import materialize, output_folder
+from shoptrail.storage.scratch import Keep, materialize, output_folder, scratch_tables
 
 
 def count_late_actions(late: DataFrame, tasks: Sequence[Task]) -> DataFrame:
@@ -25,14 +27,32 @@ def count_late_actions(late: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
 
 def refresh(
-    log: DataFrame, late: DataFrame, users: DataFrame, tasks: DataFrame, tables: Mapping[str, TaskTable]
-) -> None:
-    """Replaces the rows of the stale tasks by their results over the log and the late actions together."""
+    log: DataFrame,
+    late: DataFrame,
+    users: DataFrame,
+    tasks: DataFrame,
+    tables: Mapping[str, TaskTable],
+    at_hand: Stages | None = None,
+) -> dict[int, int]:
+    """Replaces the rows of the stale tasks by their results over the log and the late actions together.
+
+    Stages of that analysis that are ``at_hand`` are used. Returns the number of late actions of each stale task.
+    """
     complete_log = log.unionByName(late.select(log.columns))
+    late_actions = {}
     for batch in task_batches(tasks):
-        stale_ids = {row.task_id for row in count_late_actions(late, batch).collect()}
-        if stale := [task for task in batch if task.task_id in stale_ids]:
-            store_results(complete_log, users, stale, tables)
+        late_actions |= {row.task_id: row.late_actions for row in count_late_actions(late, batch).collect()}
+        if stale := [task for task in batch if task.task_id in late_actions]:
+            store_results(complete_log, users, stale, tables, at_hand=at_hand)
+    return late_actions
+
+
+def _versioned_stages(log: DataFrame, late: DataFrame, users: DataFrame, tasks: Sequence[Task], keep: Keep) -> Stages:
+    """One analysis that serves before and after the late actions. Only the sessions that got one are judged twice."""
+    marked = log.withColumn(LATE, F.lit(False)).union(late.select(*log.columns, F.lit(True)))
+    analysis = Analysis(marked, users, tasks, shared=["passing"], keep=keep, versioned=True)
+    with halved_shuffles(marked):
+        return Stages(analysis.passing, keep(analysis.category_counts))
 
 
 def _key_figures(tables: Mapping[str, TaskTable], moment: str) -> DataFrame:
@@ -48,14 +68,27 @@ def refresh_stale_tasks(spark: SparkSession, source: str, output: str | None = N
     all_tables = result_tables(spark, output_folder(spark, output))
     tables = {name: all_tables[name] for name in (SESSION_STATS, TOP_CATEGORIES)}
 
-    for batch in task_batches(tasks):
-        store_results(log, users, batch, tables)
-    before = materialize(_key_figures(tables, "before"))
-    refresh(log, late, users, tasks, tables)
+    def store_and_refresh(batch: Sequence[Task]) -> DataFrame:
+        if not batch:
+            return _key_figures(tables, "before").withColumn("late_actions", F.lit(0).cast("long"))
+        in_batch = F.col("task_id").isin([task.task_id for task in batch])
+        with scratch_tables(spark) as keep:
+            stages = _versioned_stages(log, late, users, batch, keep)
+            store_results(log, users, batch, tables, at_hand=stages.where(before_late_actions()))
+            before = materialize(_key_figures(tables, "before").where(in_batch))
+            counts = refresh(log, late, users, tasks.where(in_batch), tables, stages.where(after_late_actions()))
+        return before.join(small_frame(spark, counts.items(), "task_id long, late_actions long"), "task_id", "left")
 
+    refreshed = for_all_tasks(tasks, store_and_refresh)
+    # The tables may also hold tasks of earlier runs, whose rows stay as they were.
+    earlier = {
+        f"{name}_before": F.when(F.isnull("sessions_before"), F.col(f"{name}_after")).otherwise(F.col(f"{name}_before"))
+        for name in ("sessions", "top")
+    }
     return (
-        before.join(_key_figures(tables, "after"), "task_id")
-        .join(for_all_tasks(tasks, lambda batch: count_late_actions(late, batch)), "task_id", "left")
+        _key_figures(tables, "after")
+        .join(refreshed, "task_id", "left")
+        .withColumns(earlier)
         .fillna({"late_actions": 0})
         .withColumn("stale", F.col("late_actions") > 0)
         .select("task_id", "late_actions", "stale", "sessions_before", "sessions_after", "top_before", "top_after")

@@ -9,10 +9,12 @@ from shoptrail.plans.tasks.refresh import refresh, refresh_stale_tasks
 from shoptrail.plans.tasks.single import run_task
 from shoptrail.schemas import LOG, SESSION_STATS, TOP_CATEGORIES, TOP_SESSIONS
 from shoptrail.sources.tables import read_log, read_tasks, read_users
+from shoptrail.sources.tasks import TASKS_PER_PASS
 from shoptrail.storage.results import TaskTable, result_tables
 from tests.support.compare import assert_matches_definition, data_files, rows
+from tests.support.plans import rows_read
 from tests.support.results import WORKED_LOG, WORKED_USERS, stopped_at, stored_results
-from tests.support.shop import DAY, action, frame, task, user
+from tests.support.shop import DAY, action, frame, message, task, user
 
 
 def files_of_task(output, task_id):
@@ -55,6 +57,42 @@ def test_a_refresh_rewrites_only_stale_tasks_and_can_empty_them(spark, shop, out
         assert files_of_task(output, 1) == untouched
 
 
+def test_the_results_before_and_after_a_refresh_share_their_two_passes_over_the_log(spark, shop):
+    log, feed = [action("a", click_category_id=1)] * 2000, [message(1, action("b", click_category_id=2))]
+    source, figures = shop(log=log, users=[user(1)], feed=feed), []
+    read = rows_read(spark, lambda: figures.extend(rows(refresh_stale_tasks(spark, source))))
+    assert figures == [(1, 1, True, 1, 2, "1", "1,2")]
+    assert len(log) <= read < 3 * len(log)
+
+
+def test_odd_late_actions_count_only_after_the_refresh_in_every_batch(spark, shop):
+    log = [
+        *[action("passes", -DAY, click_category_id=1)] * 2,
+        action("fails", -DAY, click_category_id=2),
+        action("signs in", user_id=None, order_category_ids="3,3,x"),
+        action("unchanged", click_category_id=4, action_time=None),
+        action(None, click_category_id=5),
+    ]
+    late = [
+        action("passes", search_keyword="tea"),
+        action("fails", user_id=0),
+        *[action("signs in", click_category_id=6)] * 2,
+        action("unchanged", date=None, click_category_id=7),
+        action(None, -DAY, click_category_id=8),
+    ]
+    tasks = [task(1), task(2, keywords=["tea"]), task(3, last="2024-03-08")]
+    tasks += [*(task(4 + number, "never") for number in range(TASKS_PER_PASS)), task(100, first="2024-03-09")]
+    source = shop(log=log, users=[user(1)], tasks=tasks, feed=[message(*numbered) for numbered in enumerate(late)] * 2)
+    assert_matches_definition(refresh_stale_tasks(spark, source), source, "refresh_stale_tasks")
+
+
+def test_a_refresh_without_late_actions_reports_all_stored_tasks_as_unchanged(spark, shop, output):
+    for task_id in (1, 2):
+        source = shop(log=[action("a", click_category_id=task_id)], users=[user(1)], tasks=[task(task_id)])
+        figures = rows(refresh_stale_tasks(spark, source, output))
+    assert figures == [(1, 0, False, 1, 1, "1", "1"), (2, 0, False, 1, 1, "2", "2")]
+
+
 @pytest.mark.parametrize(
     "job",
     [

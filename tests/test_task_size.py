@@ -56,3 +56,12 @@ def test_shuffles_grow_with_the_log_and_the_session_gets_its_settings_back(spark
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
         raise InterruptedError
     assert spark.conf.getAll == earlier
+
+
+def test_halved_shuffles_follow_the_settings_of_the_session_and_give_them_back(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"})
+    earlier = spark.conf.getAll
+    with task_size.halved_shuffles(spark.range(1)):
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "60"
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(1 << 20)
+    assert spark.conf.getAll == earlier
