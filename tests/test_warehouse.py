@@ -1,23 +1,27 @@
 """The log as a catalog table, and as a compacted table with an archive."""
 
+import json
 import re
 from datetime import date
 from math import ceil
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from shoptrail.plans.tasks.filters import actions_in_date_range
 from shoptrail.plans.upkeep.action_table import ActionTable
 from shoptrail.plans.upkeep.compaction import compact_action_table
-from shoptrail.plans.upkeep.day_files import DayFiles
+from shoptrail.plans.upkeep.day_files import FILE_BYTES, DayFiles
 from shoptrail.plans.upkeep.ingest import ingest_action_feed
 from shoptrail.plans.upkeep.warehouse import Warehouse
 from shoptrail.schemas import FEED, LOG, TASKS
 from shoptrail.sources.tables import read_feed, read_log
 from shoptrail.storage.files import Location
+from shoptrail.storage.rewrites import Rewriter
 from tests.support.compare import assert_matches_definition, data_files, defined, rows
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, rows_read
 from tests.support.results import stopped_at
 from tests.support.shop import DAY, action, add_file, frame, message, task
 
@@ -98,6 +102,31 @@ def test_a_stopped_compaction_is_completed_and_leaves_compact_days_alone(spark,
     assert compact_day.exists() and len(table.actions().inputFiles()) == 3
 
 
+def test_merging_files_reads_each_row_only_to_copy_it_and_to_write_it_back(spark, output):
+    log = [action(None), action("a", DAY), action("a", date=""), action("a", user_id=None, date=None)]
+    table = ActionTable(spark, output)
+    table.load(frame(spark, LOG, log))
+    table.active.append(table.active.read())
+    stored = rows(table.actions())
+    assert rows_read(spark, lambda: table.compact(date(2024, 3, 10))) == 2 * len(stored)
+    assert rows(table.actions()) == stored and len(table.actions().inputFiles()) == 3
+
+
+@pytest.mark.parametrize("older_release", [False, True])
+def test_a_stopped_rewrite_is_completed_where_it_empties_a_day(spark, output, older_release):
+    kept, table = [action("a", DAY), action("a", date=None)] * 2, ActionTable(spark, output)
+    table.load(frame(spark, LOG, [action(None), *kept]))
+    with stopped_at(Rewriter, "_install_from"):
+        table.active.rewrite(table.active.sizes(), FILE_BYTES, lambda stored: stored.dropna(subset="session_id"))
+    if older_release:
+        (ready,) = Path(output).rglob("ready.json")
+        frames, values = json.loads(ready.read_text())
+        ready.write_text(json.dumps([frames, {name: values[name] for name in ("days", "files")}]))
+        ready.with_name(".ready.json.crc").unlink()
+    table.finish_rewrites()
+    assert rows(table.active.log()) == rows(frame(spark, LOG, kept))
+
+
 def test_a_log_in_order_of_days_is_loaded_and_merged_without_a_shuffle(spark, shop, output, monkeypatch):
     source, plans, write = shop(), [], DataFrameWriter.parquet
     for number in range(6):
